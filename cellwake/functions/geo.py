@@ -15,18 +15,21 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def distance_m(
-    lon_a: Column | str, lat_a: Column | str, lon_b: Column | str, lat_b: Column | str
-) -> Column:
-    """Haversine distance in metres; null if any coordinate is null."""
-    lon_a, lat_a, lon_b, lat_b = map(_column, (lon_a, lat_a, lon_b, lat_b))
-    north = F.pow(F.sin(F.radians(lat_b - lat_a) * 0.5), 2.0)
-    east = F.pow(F.sin(F.radians(lon_b - lon_a) * 0.5), 2.0)
-    haversine = north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east
+def distance_sql(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
+    """SQL for the haversine distance in metres between two positions, given as SQL themselves."""
+    haversine = (
+        f"pow(sin(radians(({lat_b}) - ({lat_a})) / 2), 2) + cos(radians({lat_a}))"
+        f" * cos(radians({lat_b})) * pow(sin(radians(({lon_b}) - ({lon_a})) / 2), 2)"
+    )
     # Rounding can lift the haversine of two antipodes above 1. ``least`` skips nulls, so the
     # ceiling has to be null together with the coordinates.
-    ceiling = F.when((lon_a + lat_a + lon_b + lat_b).isNotNull(), 1.0)
-    return F.asin(F.sqrt(F.least(haversine, ceiling))) * (2 * EARTH_RADIUS_M)
+    ceiling = f"if(isnull({lon_a} + {lat_a} + {lon_b} + {lat_b}), NULL, 1D)"
+    return f"({2 * EARTH_RADIUS_M}D * asin(sqrt(least({haversine}, {ceiling}))))"
+
+
+def distance_m(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
+    """Haversine distance in metres; null if any coordinate is null."""
+    return F.expr(distance_sql(lon_a, lat_a, lon_b, lat_b))
 
 
 def earth_centred_m(lon: Column | str, lat: Column | str) -> tuple[Column, Column, Column]:

@@ -66,7 +66,7 @@ def _fresh_pieces(
     points = points.join(stale, ["user_id", "day"], "left_semi")
     # Midnight becomes one more cut: both terms rise with time, so their sum numbers the slices.
     by_day = points.withColumn("slice_no", F.col("slice_no") + F.unix_date("day"))
-    return segmentation.open_ended_pieces(by_day, limits).withColumn("day", clock.day("ts"))
+    return segmentation.open_ended_pieces(by_day, limits).withColumn("day", clock.day("start_ts"))
 
 
 def _publish_stays(store: PartitionedStore, users: DataFrame, current: DataFrame) -> None:

@@ -57,15 +57,15 @@ def stay_features(stays: DataFrame) -> DataFrame:
         F.avg(dwell_s).alias("cell_dwell_s"),
     )
     user, own_cell = Window.partitionBy("user_id"), Window.partitionBy("user_id", "cell_id")
-    previous = (F.lag(name).over(timeline.in_user("start_ts")) for name in ("lon", "lat"))
-    described = anchors.with_anchors(stays).withColumns(
+    prior = F.lag(F.struct("lon", "lat")).over(timeline.in_user("start_ts"))
+    described = anchors.with_anchors(stays.withColumn("prior", prior)).withColumns(
         {
             "start_hour": clock.time_of_day_h("start_ts"),
             "is_weekday": clock.is_weekday("start_ts"),
             "dwell_s": dwell_s,
             "from_home_m": geo.distance_m("home.lon", "home.lat", "lon", "lat"),
             "from_work_m": geo.distance_m("work.lon", "work.lat", "lon", "lat"),
-            "from_previous_m": geo.distance_m(*previous, "lon", "lat"),
+            "from_previous_m": geo.distance_m("prior.lon", "prior.lat", "lon", "lat"),
             "own_time_share": F.sum(dwell_s).over(own_cell) / F.sum(dwell_s).over(user),
             "own_night_share": night_share.over(own_cell),
             "own_weekday_share": weekday_share.over(own_cell),

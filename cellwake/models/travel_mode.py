@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock, geo, text
 from cellwake.models.forest import Classifier
+from cellwake.operators import timeline
 
 MODES = ("walk", "bike", "bus", "car", "rail")
 SLOT_S = 300
@@ -33,8 +34,6 @@ MODE_CLASSIFIER = Classifier(
 
 def _slots(points: DataFrame) -> DataFrame:
     """Each user's mean position per five minutes, with the leg that leads to it."""
-    order = Window.partitionBy("user_id").orderBy("ts")
-    lon, lat, ts = (F.lag(name).over(order) for name in ("lon", "lat", "ts"))
     return (
         points.groupBy("user_id", clock.slot_start("ts", SLOT_S).alias("ts"))
         .agg(
@@ -43,8 +42,9 @@ def _slots(points: DataFrame) -> DataFrame:
             F.count("*").alias("n"),
             F.count_if(text.tidy("event_type") == "handover").alias("n_handovers"),
         )
-        .withColumn("leg_m", geo.distance_m(lon, lat, "lon", "lat"))
-        .withColumn("leg_kmh", F.col("leg_m") / clock.seconds_between(ts, "ts") * 3.6)
+        .withColumn("prior", F.lag(F.struct("ts", "lon", "lat")).over(timeline.in_user()))
+        .withColumn("leg_m", geo.distance_m("prior.lon", "prior.lat", "lon", "lat"))
+        .withColumn("leg_kmh", F.col("leg_m") / clock.seconds_between("prior.ts", "ts") * 3.6)
     )
 
 

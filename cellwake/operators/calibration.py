@@ -100,19 +100,18 @@ def threshold_sweep(
     keys = ["max_gap_s", "min_dwell_s"]
     every_dwell = F.explode(F.lit(list(min_dwells_s)))
     order = Window.partitionBy("user_id", *keys).orderBy("start_ts")
-    following = (F.lead(name).over(order) for name in ("cell_id", "start_ts"))
     counts = (
         reduce(DataFrame.union, map(longer_visits, max_gaps_s))
         .repartition("user_id")
         .withColumn("min_dwell_s", every_dwell)
         .where(segmentation.dwell_micros() >= F.col("min_dwell_s").cast("long") * clock.MICROS)
-        .withColumn("is_trip", segmentation.makes_trip(*following, max_travel_s))
+        .withColumn("dest", F.lead(F.struct("cell_id", "start_ts")).over(order))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_stays"),
             F.count_distinct("user_id").alias("n_users"),
             F.avg(clock.seconds_between("start_ts", "end_ts")).alias("mean_dwell_s"),
-            F.count_if("is_trip").alias("n_trips"),
+            F.count_if(F.expr(segmentation.makes_trip(max_travel_s))).alias("n_trips"),
         )
     )
     combinations = (

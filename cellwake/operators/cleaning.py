@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock, geo
+from cellwake.functions.columns import assign
 from cellwake.operators import timeline
 from cellwake.operators.timeline import Step
 from cellwake.settings import DEFAULTS, Thresholds
@@ -35,20 +36,22 @@ def _unique_in_slices(signals: DataFrame, cuts: timeline.Cuts) -> DataFrame:
     """Deduplicate within the shuffle and sort that the trajectory rules need anyway."""
     if timeline.has_crowded_instant(cuts):
         return timeline.apply_cuts(deduplicate(signals), cuts)
-    repeats = F.lag("ts").over(timeline.in_slice("record_id")).eqNullSafe(F.col("ts"))
-    flagged = timeline.apply_cuts(signals, cuts).withColumn("is_repeat", repeats)
+    repeats = f"ts <=> lag(ts) OVER ({timeline.IN_SLICE}, record_id)"
+    flagged = assign(timeline.apply_cuts(signals, cuts), is_repeat=repeats)
     return flagged.where("NOT is_repeat").drop("is_repeat")
 
 
 def usable_cells(cells: DataFrame) -> DataFrame:
     """The cells with a position and a zone."""
-    return cells.select("cell_id", "lon", "lat", "zone_id").dropna()
+    return cells.selectExpr("cell_id", "lon", "lat", "zone_id").where(
+        "lon IS NOT NULL AND lat IS NOT NULL AND zone_id IS NOT NULL"
+    )
 
 
 def locate(signals: DataFrame, cells: DataFrame) -> DataFrame:
     """Add ``lon``, ``lat`` and ``zone_id``; drop the records whose cell lacks any of them."""
     located = signals.join(usable_cells(cells), "cell_id")
-    return located.select(*signals.columns, "lon", "lat", "zone_id")
+    return located.selectExpr(*signals.columns, "lon", "lat", "zone_id")
 
 
 def sightings(signals: DataFrame, cells: DataFrame) -> DataFrame:
@@ -64,24 +67,25 @@ def raw_points(signals: DataFrame, cells: DataFrame) -> DataFrame:
 def drift(max_kmh: float = DEFAULTS.max_kmh) -> Step:
     """The rule that drops a point which is both reached and left faster than ``max_kmh``."""
 
-    def too_fast(neighbour: str) -> Column:
-        metres = geo.distance_m("lon", "lat", f"{neighbour}.lon", f"{neighbour}.lat")
-        seconds = F.abs(clock.seconds_between("ts", f"{neighbour}.ts"))
-        moved = F.expr(f"lon != {neighbour}.lon OR lat != {neighbour}.lat")
-        return moved & (metres * 3.6 > seconds * max_kmh)
-
-    return Step("drift", ("ts", "lon", "lat"), too_fast("before") & too_fast("after"), drops=True)
+    def too_fast(other: str) -> str:
+        metres = geo.distance_sql("lon", "lat", f"{other}.lon", f"{other}.lat")
+        seconds = f"abs(unix_micros({other}.ts) - unix_micros(ts)) / {clock.MICROS}"
+        # The way along a meridian and a parallel is never shorter, and takes no trigonometry.
+        at_most = f"(abs({other}.lon - lon) + abs({other}.lat - lat)) * {geo.METRES_PER_DEGREE}D"
+        reach = f"{seconds} * {max_kmh / 3.6}D"
+        return f"{at_most} > {reach} AND {metres} > {reach}"
 
-
-def is_bounce(max_span_s: int) -> Column:
-    """Whether the points ``before`` and ``after`` share another cell and are close in time."""
-    returns = F.expr("before.cell_id = after.cell_id AND before.cell_id != cell_id")
-    return returns & (clock.micros_between("before.ts", "after.ts") <= max_span_s * clock.MICROS)
+    jumps = f"{too_fast('before')} AND {too_fast('after')}"
+    return Step("drift", "ts, lon, lat", jumps, drops=True)
 
 
 def ping_pong(max_span_s: int = DEFAULTS.max_span_s) -> Step:
     """The rule that drops B from the cells A, B, A if they are seen within ``max_span_s``."""
-    return Step("ping_pong", ("ts", "cell_id"), is_bounce(max_span_s), drops=True)
+    bounces = (
+        "before.cell_id = after.cell_id AND before.cell_id != cell_id"
+        f" AND unix_micros(after.ts) - unix_micros(before.ts) <= {max_span_s * clock.MICROS}"
+    )
+    return Step("ping_pong", "ts, cell_id", bounces, drops=True)
 
 
 def noise_rules(limits: Thresholds = DEFAULTS) -> list[Step]:

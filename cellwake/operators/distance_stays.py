@@ -129,9 +129,8 @@ def stays_by_distance(
     so a group, which is why the walk can be over visits.
     """
     radius = geo.chord_m(radius_m)
-    gap = clock.micros_between("before.ts", "ts") > limits.max_gap_s * clock.MICROS
-    after_gap = Step("after_gap", ("ts",), F.coalesce(gap, F.lit(True)))
-    steps = [*noise, after_gap]
+    follows = f"unix_micros(ts) - unix_micros(before.ts) <= {limits.max_gap_s * clock.MICROS}"
+    steps = [*noise, Step("after_gap", "ts", f"({follows}) IS NOT TRUE")]
     visits = materialize(
         segmentation.visits(timeline.with_slices(points), limits.max_gap_s, steps)
         .withColumns({"start": F.unix_micros("start_ts"), "until": F.unix_micros("end_ts")})

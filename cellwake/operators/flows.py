@@ -44,7 +44,7 @@ def zone_flows(trips: DataFrame, slot_s: int = clock.HOUR_S) -> DataFrame:
 
 def moves(points: DataFrame, place: str, max_gap_s: int, noise: Sequence[Step] = ()) -> DataFrame:
     """The points whose ``place`` differs from the user's ``previous`` one within ``max_gap_s``."""
-    paired = timeline.scan(points, [*noise, timeline.previous("ts", place)])
+    paired = timeline.scan(points, [*noise, Step("previous", f"ts, {place}", "before")])
     in_time = clock.micros_between("previous.ts", "ts") <= max_gap_s * clock.MICROS
     return paired.where((F.col("previous")[place] != F.col(place)) & in_time)
 

@@ -37,7 +37,7 @@ def _bouncing(tiled: DataFrame, max_span_s: int) -> DataFrame:
         .where("before IS NOT NULL")
         .withColumn("after", latest_other("next").over(backward.rowsBetween(*so_far)))
         .where(F.col("tile") == clock.slot_no("ts", SPANS_PER_TILE * max_span_s))
-        .where(cleaning.is_bounce(max_span_s))
+        .where(cleaning.ping_pong(max_span_s).value)
     )
 
 

@@ -106,9 +106,7 @@ def kernel_shares(cells: DataFrame, radius_m: float, squares_per_degree: int) ->
     def square(degrees: Column) -> Column:
         return F.floor(degrees * squares_per_degree).cast("int")
 
-    def centre(index: str) -> Column:
-        return (F.col(index) + 0.5) / squares_per_degree
-
+    centre = (f"({index} + 0.5D) / {squares_per_degree}" for index in ("grid_x", "grid_y"))
     west = square(F.col("lon") - lon_reach)
     east = F.least(square(F.col("lon") + lon_reach), west + n_columns - 1)
     south, north = square(F.col("lat") - lat_reach), square(F.col("lat") + lat_reach)
@@ -120,7 +118,7 @@ def kernel_shares(cells: DataFrame, radius_m: float, squares_per_degree: int) ->
         .where(F.col("grid_y").between(-n_rows // 2, n_rows // 2 - 1))
         .withColumn("grid_x", F.explode(F.sequence(west, east)))
         .withColumn("grid_x", wrapped)
-        .withColumn("metres", geo.distance_m("lon", "lat", centre("grid_x"), centre("grid_y")))
+        .withColumn("metres", geo.distance_m("lon", "lat", *centre))
         .where(F.col("metres") < radius_m)
         .withColumn("share", weight / F.sum(weight).over(Window.partitionBy("cell_id")))
         .select("cell_id", "grid_x", "grid_y", "share")

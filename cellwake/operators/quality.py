@@ -56,7 +56,7 @@ def user_coverage(sightings: DataFrame) -> DataFrame:
     """How often, how long and with what gaps each user is observed."""
     times = sightings.select("user_id", "ts")
     sliced = timeline.apply_cuts(times.distinct(), timeline.plan_cuts(times))
-    gap = Step("gap_s", ("ts",), clock.seconds_between("before.ts", "ts"))
+    gap = Step("gap_s", "ts", f"(unix_micros(ts) - unix_micros(before.ts)) / {clock.MICROS}")
     gaps = materialize(timeline.scan(sliced, [gap]).select("user_id", "ts", "gap_s"))
     days = gaps.groupBy("user_id", clock.day("ts").alias("day")).agg(
         F.count("*").alias("n_times"),

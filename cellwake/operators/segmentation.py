@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock, geo
+from cellwake.functions.columns import assign
 from cellwake.operators import cleaning, timeline
 from cellwake.operators.timeline import Step
 from cellwake.settings import DEFAULTS, Thresholds
@@ -25,81 +26,72 @@ STAY_SCHEMA = (
 STAY_COLUMNS = ("user_id", "cell_id", "lon", "lat", "zone_id", "start_ts", "end_ts", "n_records")
 PIECE_SCHEMA = f"{STAY_SCHEMA}, opens BOOLEAN, closes BOOLEAN"
 
+_UNFINISHED = "is_split AND (is_pending OR opens IS NULL OR closes IS NULL)"
+"""Whether a piece that has been merged within its slice may yet be dropped or extended."""
 
-def dwell_micros(start: str = "start_ts") -> Column:
+
+def dwell_micros() -> Column:
     """The length of a visit or stay in whole microseconds."""
-    return clock.micros_between(start, "end_ts")
+    return F.expr("unix_micros(end_ts) - unix_micros(start_ts)")
+
+
+def _as_pieces(rows: DataFrame) -> DataFrame:
+    """Points or visits as pieces of visits from ``ts`` to ``end_ts``, with both ends unknown."""
+    unknown = dict.fromkeys(("opens", "closes"), "boolean(NULL)")
+    if "start_ts" in rows.columns:
+        return assign(rows.withColumnRenamed("start_ts", "ts"), **unknown)
+    return assign(rows, end_ts="ts", n_records="1L", **unknown)
 
 
-def _merge_runs(pieces: DataFrame, order: WindowSpec, whole: Column, max_gap_s: int) -> DataFrame:
+def _as_visits(pieces: DataFrame, *extra: str) -> DataFrame:
+    return pieces.withColumnRenamed("ts", "start_ts").selectExpr(*STAY_COLUMNS, *extra)
+
+
+def _merge_runs(pieces: DataFrame, order: str, whole: str, max_gap_s: int) -> DataFrame:
     """Merge the consecutive pieces of one visit into the first of them.
 
     ``opens`` and ``closes`` say whether a visit begins and ends with a piece. They stay null while
     the neighbour on that side is pending or, unless the window is ``whole``, out of sight.
     """
-    cell = F.when(~F.col("is_pending"), F.col("cell_id"))
-
-    def breaks(known: str, other_cell: Column, gap_micros: Column) -> Column:
-        differs = (other_cell != cell) | (gap_micros > max_gap_s * clock.MICROS)
-        return F.coalesce(F.col(known), differs, F.when(whole, True))
-
-    def of_last_piece(name: str) -> Column:
-        return F.when(~F.col("closes"), F.lead(name).over(order)).otherwise(F.col(name))
-
-    gap_before = clock.micros_between(F.lag("end_ts").over(order), "ts")
-    gap_after = clock.micros_between("end_ts", F.lead("ts").over(order))
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bounds = pieces.withColumns(
-        {
-            "opens": breaks("opens", F.lag(cell).over(order), gap_before),
-            "closes": breaks("closes", F.lead(cell).over(order), gap_after),
-            "n_so_far": F.sum("n_records").over(so_far),
-        }
-    ).where("opens IS NOT FALSE OR closes IS NOT FALSE")
-    merged = bounds.withColumns(
-        {
-            "end_ts": of_last_piece("end_ts"),
-            "closes": of_last_piece("closes"),
-            "n_records": F.col("n_records") + of_last_piece("n_so_far") - F.col("n_so_far"),
-        }
-    )
-    return merged.where("opens IS NOT FALSE").drop("n_so_far")
+    cell = "if(is_pending, NULL, cell_id)"
 
+    def breaks(known: str, look: str, own_end: str, facing_end: str) -> str:
+        gap = f"abs(unix_micros({look}({facing_end}) OVER ({order})) - unix_micros({own_end}))"
+        apart = f"{look}({cell}) OVER ({order}) != {cell} OR {gap} > {max_gap_s * clock.MICROS}"
+        return f"coalesce({known}, {apart}, if({whole}, true, NULL))"
 
-def _as_pieces(rows: DataFrame) -> DataFrame:
-    """Points or visits as pieces of visits, of which neither end is known yet."""
-    if "start_ts" in rows.columns:
-        rows = rows.withColumnRenamed("start_ts", "ts")
-    else:
-        rows = rows.withColumns({"end_ts": F.col("ts"), "n_records": F.lit(1).cast("long")})
-    return rows.withColumns(dict.fromkeys(("opens", "closes"), F.lit(None).cast("boolean")))
-
-
-def _merge_in_slices(pieces: DataFrame, max_gap_s: int, noise: Sequence[Step] = ()) -> DataFrame:
-    """The first pass: drop noise and merge pieces as far as each slice alone can tell."""
-    judged = timeline.first_pass(pieces, noise)
-    return _merge_runs(judged, timeline.in_slice(), ~F.col("is_split"), max_gap_s)
+    def of_last_piece(name: str) -> str:
+        return f"if(NOT closes, lead({name}) OVER ({order}), {name})"
 
-
-def _is_unfinished() -> Column:
-    """Whether a piece from :func:`_merge_in_slices` may yet be dropped or extended."""
-    return F.expr("is_split AND (is_pending OR opens IS NULL OR closes IS NULL)")
+    first_and_last = assign(
+        pieces,
+        opens=breaks("opens", "lag", "ts", "end_ts"),
+        closes=breaks("closes", "lead", "end_ts", "ts"),
+        n_so_far=f"sum(n_records) OVER ({order} ROWS UNBOUNDED PRECEDING)",
+    ).where("opens IS NOT FALSE OR closes IS NOT FALSE")
+    merged = assign(
+        first_and_last,
+        end_ts=of_last_piece("end_ts"),
+        closes=of_last_piece("closes"),
+        n_records=f"n_records + {of_last_piece('n_so_far')} - n_so_far",
+    )
+    return merged.where("opens IS NOT FALSE")
 
 
-def _may_be_stay(min_dwell_s: int) -> Column:
-    """Whether a piece from :func:`_merge_in_slices` is a stay or may become part of one."""
-    return _is_unfinished() | (dwell_micros("ts") >= min_dwell_s * clock.MICROS)
+def _merge_in_slices(rows: DataFrame, max_gap_s: int, noise: Sequence[Step] = ()) -> DataFrame:
+    """The first pass: drop noise and merge pieces as far as each slice alone can tell."""
+    judged = timeline.first_pass(_as_pieces(rows), noise)
+    return _merge_runs(judged, timeline.IN_SLICE, "NOT is_split", max_gap_s)
 
 
-def _merge_across_slices(pieces: DataFrame, max_gap_s: int, noise: Sequence[Step] = ()) -> DataFrame:
-    """The second pass: settle and merge ``pieces``, which must include all unfinished ones."""
-    settled = timeline.second_pass(pieces, noise)
-    return _merge_runs(settled, timeline.in_user(), F.lit(True), max_gap_s)
+def _merge_across_slices(rows: DataFrame, max_gap_s: int, noise: Sequence[Step] = ()) -> DataFrame:
+    """The second pass: settle and merge pieces, which must include all unfinished ones."""
+    return _merge_runs(timeline.second_pass(rows, noise), timeline.IN_USER, "true", max_gap_s)
 
 
-def _as_visits(pieces: DataFrame, *extra: str) -> DataFrame:
-    """Fully merged pieces in the columns of a visit."""
-    return pieces.withColumnRenamed("ts", "start_ts").select(*STAY_COLUMNS, *extra)
+def _may_be_stay(min_dwell_s: int) -> str:
+    """Whether a piece from the first pass is a stay or may become part of one."""
+    return f"{_UNFINISHED} OR unix_micros(end_ts) - unix_micros(ts) >= {min_dwell_s * clock.MICROS}"
 
 
 def visits(
@@ -112,9 +104,9 @@ def visits(
     """
     extra = [name for name in timeline.SLICE_COLUMNS if name in points.columns]
     extra += [step.name for step in noise if not step.drops]
-    pieces = _merge_in_slices(_as_pieces(points), max_gap_s, noise)
-    stitched = _merge_across_slices(pieces.where(_is_unfinished()), max_gap_s, noise)
-    return _as_visits(pieces.where(~_is_unfinished()).unionByName(stitched), *extra)
+    pieces = _merge_in_slices(points, max_gap_s, noise)
+    stitched = _merge_across_slices(pieces.where(_UNFINISHED), max_gap_s, noise)
+    return _as_visits(pieces.where(f"NOT ({_UNFINISHED})").unionByName(stitched), *extra)
 
 
 def stays(all_visits: DataFrame, min_dwell_s: int = DEFAULTS.min_dwell_s) -> DataFrame:
@@ -130,7 +122,7 @@ def detect_stays(
     Short visits are discarded within the slices, so the second shuffle carries only the stays and
     a few pieces per cut. ``points`` may also be visits that were formed with a smaller gap.
     """
-    pieces = _merge_in_slices(_as_pieces(points), limits.max_gap_s, noise)
+    pieces = _merge_in_slices(points, limits.max_gap_s, noise)
     candidates = pieces.where(_may_be_stay(limits.min_dwell_s))
     merged = _merge_across_slices(candidates, limits.max_gap_s, noise)
     return stays(_as_visits(merged), limits.min_dwell_s)
@@ -149,8 +141,8 @@ def open_ended_pieces(points: DataFrame, limits: Thresholds = DEFAULTS) -> DataF
     The result holds the stays inside the stretch and each user's first and last visit of any
     length. :func:`join_pieces` puts the pieces of consecutive stretches together.
     """
-    cut_off = timeline.with_slices(points).withColumn("is_split", F.lit(True))
-    pieces = _merge_in_slices(_as_pieces(cut_off), limits.max_gap_s)
+    cut_off = assign(timeline.with_slices(points), is_split="true")
+    pieces = _merge_in_slices(cut_off, limits.max_gap_s)
     return _as_visits(pieces.where(_may_be_stay(limits.min_dwell_s)), "opens", "closes")
 
 
@@ -160,20 +152,18 @@ def join_pieces(pieces: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     return _as_visits(_merge_across_slices(pieces, limits.max_gap_s))
 
 
-def makes_trip(next_cell: Column, next_start: Column, max_travel_s: int) -> Column:
-    """Whether a trip leads from this stay to the user's next one."""
-    in_time = clock.micros_between("end_ts", next_start) <= max_travel_s * clock.MICROS
-    return (next_cell != F.col("cell_id")) & in_time
+def makes_trip(max_travel_s: int) -> str:
+    """SQL for whether a trip leads from a stay to the user's next one, the struct ``dest``."""
+    travel = "unix_micros(dest.start_ts) - unix_micros(end_ts)"
+    return f"dest.cell_id != cell_id AND {travel} <= {max_travel_s * clock.MICROS}"
 
 
 def with_trip(user_stays: DataFrame, max_travel_s: int = DEFAULTS.max_travel_s) -> DataFrame:
     """Add to each stay the stay ``dest`` that its trip leads to and ``trip_m``, or nulls."""
-    following = F.lead(F.struct("cell_id", "zone_id", "lon", "lat", "start_ts"))
-    dest = F.col("dest")
-    is_trip = makes_trip(dest["cell_id"], dest["start_ts"], max_travel_s)
-    metres = geo.distance_m("lon", "lat", "dest.lon", "dest.lat")
-    paired = user_stays.withColumn("dest", following.over(timeline.in_user("start_ts")))
-    return paired.withColumns({"dest": F.when(is_trip, dest), "trip_m": F.when(is_trip, metres)})
+    following = "lead(struct(cell_id, zone_id, lon, lat, start_ts))"
+    paired = assign(user_stays, dest=f"{following} OVER (PARTITION BY user_id ORDER BY start_ts)")
+    paired = assign(paired, dest=f"if({makes_trip(max_travel_s)}, dest, NULL)")
+    return assign(paired, trip_m=geo.distance_sql("lon", "lat", "dest.lon", "dest.lat"))
 
 
 def trips(user_stays: DataFrame, max_travel_s: int = DEFAULTS.max_travel_s) -> DataFrame:

@@ -16,9 +16,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cellwake.functions.columns import assign
+
 SLICE_ROWS_SETTING = "spark.cellwake.minRowsPerSlice"
 MIN_ROWS_PER_SLICE = 4096
 SLICES_PER_PARTITION = 8
@@ -26,16 +28,13 @@ MAX_CUTS = 250_000
 SAMPLES_PER_SLICE = 32
 
 SLICE_COLUMNS = ("is_split", "slice_no")
+IN_SLICE = "PARTITION BY user_id, is_split, slice_no ORDER BY ts"
+IN_USER = "PARTITION BY user_id ORDER BY ts"
 
 Cuts = dict[int, list[int]]
 """For each busy user, the rising times in microseconds at which a new slice begins."""
 
 
-def in_slice(*tie_breakers: str) -> WindowSpec:
-    """The rows of one slice in time order."""
-    return Window.partitionBy("user_id", *SLICE_COLUMNS).orderBy("ts", *tie_breakers)
-
-
 def in_user(time: str = "ts") -> WindowSpec:
     """All rows of one user in time order. Only for relations with few rows per user."""
     return Window.partitionBy("user_id").orderBy(time)
@@ -55,13 +54,12 @@ def plan_cuts(rows: DataFrame) -> Cuts:
         return {}
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     cuts = (
-        rows.select("user_id", "ts")
-        .sample(stride / slice_rows, seed=0)
-        .dropna()
-        .withColumn("position", F.row_number().over(in_user()))
-        .where(F.col("position") % stride == 0)
+        rows.sample(stride / slice_rows, seed=0)
+        .where("user_id IS NOT NULL AND ts IS NOT NULL")
+        .selectExpr("user_id", "ts", f"row_number() OVER ({IN_USER}) AS position")
+        .where(f"position % {stride} = 0")
         .groupBy("user_id")
-        .agg(F.collect_list(F.unix_micros("ts")))
+        .agg(F.expr("collect_list(unix_micros(ts))"))
     )
     return {user: sorted(times) for user, times in cuts.collect()}
 
@@ -74,16 +72,15 @@ def has_crowded_instant(cuts: Cuts) -> bool:
 def apply_cuts(rows: DataFrame, cuts: Cuts) -> DataFrame:
     """Add ``is_split`` and ``slice_no``, the number of the user's cuts at or before the row."""
     if not cuts:
-        return rows.withColumns({"is_split": F.lit(False), "slice_no": F.lit(0)})
+        return assign(rows, is_split="false", slice_no="0")
     table = pa.table({"user_id": list(cuts), "cuts": list(cuts.values())})
     sliced = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "user_id", "left")
-    sliced = sliced.withColumns({"is_split": F.col("cuts").isNotNull(), "slice_no": F.lit(0)})
+    sliced = assign(sliced, is_split="cuts IS NOT NULL", slice_no="0")
     # A binary search, one projection per bit, which stays inside generated code.
     for bit in reversed(range(max(map(len, cuts.values())).bit_length())):
-        further = f"slice_no + {2**bit}"
-        step = f"if(get(cuts, {further} - 1) <= unix_micros(ts), {further}, slice_no)"
-        sliced = sliced.withColumn("slice_no", F.expr(step))
-    return sliced.select(*rows.columns, *SLICE_COLUMNS)
+        is_passed = f"get(cuts, slice_no + {2**bit - 1}) <= unix_micros(ts)"
+        sliced = assign(sliced, slice_no=f"slice_no + if({is_passed}, {2**bit}, 0)")
+    return sliced.selectExpr(*rows.columns, *SLICE_COLUMNS)
 
 
 def with_slices(rows: DataFrame) -> DataFrame:
@@ -95,14 +92,14 @@ def with_slices(rows: DataFrame) -> DataFrame:
 class Step:
     """A value that depends on a row and on its neighbours in time.
 
-    ``value`` finds the columns ``reads`` of the neighbours in the structs ``before`` and ``after``,
-    which are null at the ends of a trajectory. A step that ``drops`` removes the rows whose value
-    is true, so that later steps do not see them; any other step adds the column ``name``.
+    ``value`` is SQL. It finds the columns ``reads`` of the neighbours in the structs ``before`` and
+    ``after``, which are null at the ends of a trajectory. A step that ``drops`` removes the rows
+    whose value is true, so that later steps do not see them; any other adds the column ``name``.
     """
 
     name: str
-    reads: tuple[str, ...]
-    value: Column
+    reads: str
+    value: str
     drops: bool = False
 
     @property
@@ -117,54 +114,44 @@ def first_pass(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     A row is pending if a neighbour lies beyond a cut or is itself pending, so each step leaves
     one more row pending at either end of a slice.
     """
-    pending = F.col("is_pending")
-    lacks_neighbour = F.expr("is_split AND (before IS NULL OR after IS NULL)")
-    order = in_slice()
-    rows = with_slices(rows).withColumn("is_pending", F.lit(False))
+    waits = "is_split AND (is_pending OR before IS NULL OR after IS NULL)"
+    rows = assign(with_slices(rows), is_pending="false")
     for step in steps:
-        settled = F.when(~pending, F.struct(*step.reads))
-        rows = rows.withColumns(
-            {"before": F.lag(settled).over(order), "after": F.lead(settled).over(order)}
-        )
-        waits = pending | lacks_neighbour
-        rows = rows.withColumns(
-            {"is_pending": waits, step.context: F.when(waits, F.struct("before", "after"))}
+        settled = f"if(is_pending, NULL, struct({step.reads}))"
+        rows = assign(
+            rows,
+            before=f"lag({settled}) OVER ({IN_SLICE})",
+            after=f"lead({settled}) OVER ({IN_SLICE})",
         )
+        context = {step.context: f"if({waits}, struct(before, after), NULL)"}
+        rows = assign(rows, is_pending=waits, **context)
         if step.drops:
-            rows = rows.where(pending | ~step.value.eqNullSafe(True))
+            rows = rows.where(f"is_pending OR ({step.value}) IS NOT TRUE")
         else:
-            rows = rows.withColumn(step.name, step.value)
+            rows = assign(rows, **{step.name: step.value})
     return rows.drop("before", "after")
 
 
 def second_pass(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """Settle the pending rows that :func:`first_pass` left. Other rows pass through unchanged."""
-    order = in_user()
     for step in steps:
-        known, this = F.col(step.context), F.struct(*step.reads)
-        rows = rows.withColumns(
-            {
-                "before": F.coalesce(known["before"], F.lag(this).over(order)),
-                "after": F.coalesce(known["after"], F.lead(this).over(order)),
-            }
+        known, this = step.context, f"struct({step.reads})"
+        rows = assign(
+            rows,
+            before=f"coalesce({known}.before, lag({this}) OVER ({IN_USER}))",
+            after=f"coalesce({known}.after, lead({this}) OVER ({IN_USER}))",
         )
         if step.drops:
-            rows = rows.where(known.isNull() | ~step.value.eqNullSafe(True))
+            rows = rows.where(f"{known} IS NULL OR ({step.value}) IS NOT TRUE")
         else:
-            value = F.when(known.isNull(), F.col(step.name)).otherwise(step.value)
-            rows = rows.withColumn(step.name, value)
-    return rows.drop("before", "after").withColumn("is_pending", F.lit(False))
+            rows = assign(rows, **{step.name: f"if({known} IS NULL, {step.name}, {step.value})"})
+    return assign(rows.drop("before", "after"), is_pending="false")
 
 
 def scan(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """Apply ``steps`` one after the other to rows that are unique in ``user_id`` and ``ts``."""
     judged = first_pass(rows, steps)
-    # The test on ``is_split`` reaches the file scan, so the second branch handles busy users only.
+    # Spark moves the test on ``is_split`` below the shuffle, so this branch sorts busy users only.
     seams = second_pass(judged.where("is_split AND is_pending"), steps)
     added = [step.name for step in steps if not step.drops]
-    return judged.where("NOT is_pending").unionByName(seams).select(*rows.columns, *added)
-
-
-def previous(*columns: str) -> Step:
-    """A step that adds ``previous``, a struct of these columns of the user's preceding row."""
-    return Step("previous", columns, F.col("before"))
+    return judged.where("NOT is_pending").unionByName(seams).selectExpr(*rows.columns, *added)
