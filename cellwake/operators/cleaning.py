@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock, geo
-from cellwake.functions.columns import assign
 from cellwake.operators import timeline
 from cellwake.operators.timeline import Step
 from cellwake.settings import DEFAULTS, Thresholds
@@ -26,19 +25,23 @@ def drop_invalid(signals: DataFrame) -> DataFrame:
 
 
 def deduplicate(signals: DataFrame) -> DataFrame:
-    """Keep the lowest ``record_id`` per user and time, collapsing repeats before the shuffle."""
-    rest = [name for name in signals.columns if name not in ("user_id", "ts")]
-    lowest = [F.min_by(name, "record_id").alias(name) for name in rest]
-    return signals.groupBy("user_id", "ts").agg(*lowest).select(*signals.columns)
+    """Keep one record per user and time, the one with the lowest ``record_id``."""
+    keys = [name for name in ("user_id", *timeline.SLICE_COLUMNS, "ts") if name in signals.columns]
+    rest = (name for name in signals.columns if name not in keys)
+    lowest = (F.expr(f"min_by({name}, record_id) AS {name}") for name in rest)
+    return signals.groupBy(*keys).agg(*lowest).selectExpr(*signals.columns)
 
 
-def _unique_in_slices(signals: DataFrame, cuts: timeline.Cuts) -> DataFrame:
-    """Deduplicate within the shuffle and sort that the trajectory rules need anyway."""
-    if timeline.has_crowded_instant(cuts):
-        return timeline.apply_cuts(deduplicate(signals), cuts)
-    repeats = f"ts <=> lag(ts) OVER ({timeline.IN_SLICE}, record_id)"
-    flagged = assign(timeline.apply_cuts(signals, cuts), is_repeat=repeats)
-    return flagged.where("NOT is_repeat").drop("is_repeat")
+def _unique_in_slices(signals: DataFrame) -> DataFrame:
+    """The valid records, deduplicated within the shuffle that the trajectory rules need anyway.
+
+    Only a flood of rows at one instant gets a shuffle of its own, before which it collapses.
+    """
+    cuts = timeline.plan_cuts(signals)
+    sliced = timeline.apply_cuts(drop_invalid(signals), cuts)
+    if not timeline.has_crowded_instant(cuts):
+        sliced = sliced.repartition("user_id", *timeline.SLICE_COLUMNS)
+    return deduplicate(sliced)
 
 
 def usable_cells(cells: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def sightings(signals: DataFrame, cells: DataFrame) -> DataFrame:
 
 def raw_points(signals: DataFrame, cells: DataFrame) -> DataFrame:
     """The valid, unique, located records, cut into slices and still with their radio noise."""
-    return locate(_unique_in_slices(drop_invalid(signals), timeline.plan_cuts(signals)), cells)
+    return locate(_unique_in_slices(signals), cells)
 
 
 def drift(max_kmh: float = DEFAULTS.max_kmh) -> Step:
@@ -116,10 +119,7 @@ def outcomes(signals: DataFrame, cells: DataFrame, limits: Thresholds = DEFAULTS
     with that outcome. Of the copies of a valid row, all but one are duplicates.
     """
     drift_rule, ping_pong_rule = (replace(rule, drops=False) for rule in noise_rules(limits))
-    unique = _unique_in_slices(
-        drop_invalid(signals.select("record_id", "user_id", "ts", "cell_id")),
-        timeline.plan_cuts(signals),
-    )
+    unique = _unique_in_slices(signals.select("record_id", "user_id", "ts", "cell_id"))
     unique = materialize(unique.join(usable_cells(cells), "cell_id", "left"))
     located = materialize(timeline.scan(unique.where("zone_id IS NOT NULL"), [drift_rule]))
     steady = timeline.scan(located.where("NOT drift <=> true"), [ping_pong_rule])

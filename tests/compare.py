@@ -4,32 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cellwake.plans import catalog
-from cellwake.sources import schemas
 
+def haversine_m(lon_a, lat_a, lon_b, lat_b):
+    """The distance between positions given as numbers or arrays."""
+    lon_a, lat_a, lon_b, lat_b = map(np.radians, (lon_a, lat_a, lon_b, lat_b))
+    north, east = np.sin((lat_b - lat_a) / 2) ** 2, np.sin((lon_b - lon_a) / 2) ** 2
+    squared = np.minimum(north + np.cos(lat_a) * np.cos(lat_b) * east, 1)
+    return 2 * 6_371_008.8 * np.arcsin(np.sqrt(squared))
 
-class SqlTables:
-    """A folder of tables in DuckDB, in which the SQL definitions can be used as tables too."""
 
-    def __init__(self, folder: str) -> None:
-        self.connection = duckdb.connect()
-        self.connection.sql("SET TimeZone = 'UTC'")
-        for name in schemas.TABLES:
-            self.connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-
-    def defined(self, name: str) -> pa.Table:
-        return self.connection.sql(catalog.sql_definition(name)).to_arrow_table()
-
-    def frame(self, query: str, *uses: str) -> pd.DataFrame:
-        for name in uses:
-            definition = catalog.sql_definition(name)
-            self.connection.sql(f"CREATE TABLE IF NOT EXISTS {name} AS {definition}")
-        return self.connection.sql(query).df()
+def tuples(rows: pd.DataFrame) -> list[tuple]:
+    """The rows of a pandas frame as named tuples."""
+    return list(rows.itertuples(index=False))
 
 
 def plain(result: DataFrame | pa.Table) -> pa.Table:
@@ -40,6 +31,7 @@ def plain(result: DataFrame | pa.Table) -> pa.Table:
 
 
 def frame(result: DataFrame) -> pd.DataFrame:
+    """A result as a pandas frame."""
     return plain(result).to_pandas(date_as_object=False)
 
 
