@@ -27,13 +27,13 @@ _NO_ROUTE_COST = 1e9
 class MatchSettings:
     """The resolution and the likelihoods of the model."""
 
-    slot_s: int = 180
+    slot_s: int = 120
     """A trip has one waypoint per slot: the cell in which most of the slot's points lie."""
     n_candidates: int = 4
     """The junctions nearest to a cell that the device may have been at."""
-    position_error_m: float = 500.0
-    """Standard deviation of a device's distance from its cell."""
-    detour_s: float = 45.0
+    position_error_m: float = 300.0
+    """Standard deviation, per axis, of a device's offset from its cell: 0.85 of the median error."""
+    detour_s: float = 90.0
     """Every so many seconds of further driving make a route less likely by a factor of e."""
 
 

@@ -7,11 +7,9 @@ not on the number of trips.
 from __future__ import annotations
 
 import heapq
-from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +45,11 @@ def _adjacency(links: pd.DataFrame) -> dict[str, np.ndarray]:
     }
 
 
-def _routes_from_origin(pairs: pd.DataFrame, network: Broadcast) -> pd.DataFrame:
+def _routes_from_origin(pairs: pd.DataFrame, network: dict[str, np.ndarray]) -> pd.DataFrame:
     """Dijkstra's search from one origin, which stops when all its destinations are settled."""
-    node_ids = network.value["node_ids"]
+    node_ids = network["node_ids"]
     first_link, to, link_ms, link_id = (
-        memoryview(network.value[name]) for name in ("first_link", "to", "time_ms", "link_id")
+        memoryview(network[name]) for name in ("first_link", "to", "time_ms", "link_id")
     )
     origin_id = int(pairs["origin_node"].iloc[0])
     origin = int(np.searchsorted(node_ids, origin_id))
@@ -81,13 +79,17 @@ def _search_in_tasks(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """Search from many origins side by side, with a copy of the network in every executor."""
     context = pairs.sparkSession.sparkContext
     network = context.broadcast(_adjacency(links.toArrow().to_pandas()))
+
+    def search(from_origin: pd.DataFrame) -> pd.DataFrame:
+        return _routes_from_origin(from_origin, network.value)
+
     linked = links.selectExpr("explode(array(from_node, to_node))")
     return (
         pairs.join(linked.toDF("origin_node"), "origin_node", "left_semi")
         .join(linked.toDF("dest_node"), "dest_node", "left_semi")
         .repartition(context.defaultParallelism, "origin_node")
         .groupBy("origin_node")
-        .applyInPandas(partial(_routes_from_origin, network=network), _ROUTE_SCHEMA)
+        .applyInPandas(search, _ROUTE_SCHEMA)
     )
 
 
