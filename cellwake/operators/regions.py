@@ -23,10 +23,12 @@ MAX_EDGES_PER_TASK = 500_000
 _Graph = dict[int, dict[int, int]]
 
 
-def _move_nodes(graph: _Graph, shuffler: random.Random) -> dict[int, int]:
+def _move_nodes(graph: _Graph, group: dict[int, int], shuffler: random.Random) -> dict[int, int]:
     """Move single nodes to neighbouring groups until no move raises the modularity."""
     degree = {node: sum(edges.values()) for node, edges in graph.items()}
-    total, group_degree, group = sum(degree.values()), dict(degree), {n: n for n in graph}
+    total, group, size = sum(degree.values()), dict(group), defaultdict(int)
+    for node in graph:
+        size[group[node]] += degree[node]
     order = shuffler.sample(sorted(graph), len(graph))
     moved = True
     while moved:
@@ -36,12 +38,12 @@ def _move_nodes(graph: _Graph, shuffler: random.Random) -> dict[int, int]:
             for other, weight in graph[node].items():
                 if other != node:
                     pull[group[other]] += weight
-            group_degree[group[node]] -= degree[node]
-            gains = {g: weight * total - group_degree[g] * degree[node] for g, weight in pull.items()}
+            size[group[node]] -= degree[node]
+            gains = {g: weight * total - size[g] * degree[node] for g, weight in pull.items()}
             best = max(gains, key=gains.get)
-            group_degree[best] += degree[node]
+            size[best] += degree[node]
             moved, group[node] = moved or best != group[node], best
-    return group
+    return _connected_parts(graph, group)
 
 
 def _connected_parts(graph: _Graph, group: dict[int, int]) -> dict[int, int]:
@@ -57,22 +59,28 @@ def _connected_parts(graph: _Graph, group: dict[int, int]) -> dict[int, int]:
     return part
 
 
+def _contracted(graph: _Graph, region: dict[int, int]) -> _Graph:
+    merged: _Graph = defaultdict(lambda: defaultdict(int))
+    for node, edges in graph.items():
+        for other, weight in edges.items():
+            merged[region[node]][region[other]] += weight
+    return merged
+
+
 def _louvain(edges: pd.DataFrame) -> pd.DataFrame:
-    """One attempt on the contracted graph; the attempt's number seeds the order of the nodes."""
+    """One attempt, seeded by its number: move nodes, then whole regions, until neither helps."""
     attempt = int(edges["attempt"].iloc[0])
-    shuffler = random.Random(attempt)
-    rows = sorted(zip(*(edges[name].tolist() for name in ("node", "other", "weight"))))
-    region = {node: node for node, _, _ in rows}
-    while True:
-        graph: _Graph = defaultdict(lambda: defaultdict(int))
-        for node, other, weight in rows:
-            graph[region[node]][region[other]] += weight
-        merged = _connected_parts(graph, _move_nodes(graph, shuffler))
-        if len(set(merged.values())) == len(graph):
-            break
-        region = {node: merged[current] for node, current in region.items()}
-    total = sum(weight for _, _, weight in rows)
-    score = sum(row.get(r, 0) / total - (sum(row.values()) / total) ** 2 for r, row in graph.items())
+    shuffler, graph = random.Random(attempt), defaultdict(dict)
+    for node, other, weight in sorted(edges[["node", "other", "weight"]].to_numpy().tolist()):
+        graph[node][other] = weight
+    region, earlier = {node: node for node in graph}, None
+    while region != earlier:
+        earlier, refined = region, _move_nodes(graph, region, shuffler)
+        coarse = _contracted(graph, refined)
+        merged = _move_nodes(coarse, {name: name for name in coarse}, shuffler)
+        region = {node: merged[name] for node, name in refined.items()}
+    total = int(edges["weight"].sum())
+    score = sum(row[r] / total - (sum(row.values()) / total) ** 2 for r, row in coarse.items())
     found = {"node": list(region), "region_id": list(region.values())}
     return pd.DataFrame({**found, "modularity": score, "attempt": attempt})
 
@@ -80,24 +88,27 @@ def _louvain(edges: pd.DataFrame) -> pd.DataFrame:
 def _merge_partners(edges: DataFrame, total: int, seed: int) -> DataFrame:
     """Map every ``node`` to a ``merged`` one; ``can_gain`` if merging could raise modularity.
 
-    A node joins the neighbour with which it gains most, if a coin makes the first a guest and the
-    second a host. The coin keeps simultaneous choices from forming long chains.
+    A node asks to join the neighbour with which it gains most, if a coin makes the first a guest
+    and the second a host; the coin keeps simultaneous choices from forming chains. A host admits
+    only the guests that still gain after the better ones have joined, so modularity never falls.
     """
     degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    gain = F.col("weight") - F.col("degree") / total * F.col("other_degree")
-    choice = F.when((gain > 0) & (F.col("node") != F.col("other")), F.struct(gain, "other"))
-    is_guest, picks_guest = (F.xxhash64(F.lit(seed), name) < 0 for name in ("node", "best"))
+    gain = (F.col("weight") - F.col("degree") / total * F.col("other_degree")).alias("gain")
+    offer = F.struct(gain, "other", "degree")
+    is_guest, picks_guest = (F.xxhash64(F.lit(seed), name) < 0 for name in ("node", "other"))
+    queue = Window.partitionBy("host").orderBy(F.desc("gain"), "node")
+    joined_before = F.sum(F.expr("if(node = host, 0, degree)")).over(queue) - F.col("degree")
+    is_admitted = F.col("gain") > F.col("degree") / total * joined_before
     return (
         edges.join(degrees, "node")
         .join(degrees.toDF("other", "other_degree"), "other")
         .groupBy("node")
-        .agg(F.max(choice)["other"].alias("best"))
-        .withColumn("host", F.when(is_guest & ~picks_guest, F.col("best")))
-        .select(
-            "node",
-            F.min("node").over(Window.partitionBy(F.coalesce("host", "node"))).alias("merged"),
-            F.isnotnull("best").alias("can_gain"),
-        )
+        .agg(F.max(F.when((gain > 0) & (F.col("node") != F.col("other")), offer)).alias("best"))
+        .select("node", "best.*")
+        .withColumn("host", F.coalesce(F.when(is_guest & ~picks_guest, F.col("other")), "node"))
+        .withColumn("host", F.when(is_admitted, F.col("host")).otherwise(F.col("node")))
+        .withColumn("merged", F.min("node").over(Window.partitionBy("host")))
+        .select("node", "merged", F.isnotnull("other").alias("can_gain"))
     )
 
 

@@ -124,7 +124,8 @@ def _search_with_joins(pairs: DataFrame, links: DataFrame) -> DataFrame:
             )
         )
         best = F.min(F.struct("total_ms", "backwards", "is_new")).alias("best")
-        labels = materialize(labels.union(extended).groupBy(*key).agg(best).select(*key, "best.*"))
+        offers = labels.withColumn("is_new", F.lit(False)).union(extended)
+        labels = materialize(offers.groupBy(*key).agg(best).select(*key, "best.*"))
     found = labels.join(pairs, key, "left_semi")
     return found.selectExpr(*key, "total_ms AS time_ms", "reverse(backwards) AS link_ids")
 

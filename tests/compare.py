@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -59,3 +60,13 @@ def assert_same(
         exact = not pa.types.is_floating(field.type)
         limits = {"check_exact": True} if exact else {"rtol": rtol, "atol": 1e-9}
         pd.testing.assert_series_equal(found[field.name], wanted[field.name], **limits)
+
+
+def data_files(folder: Path) -> dict[str, set[str]]:
+    """The names of the Parquet files in each partition, which change when it is rewritten."""
+    return {part.name: {f.name for f in part.rglob("*.parquet")} for part in folder.glob("*=*")}
+
+
+def rewritten(before: dict[str, set[str]], folder: Path) -> set[str]:
+    """The partitions whose files differ from an earlier :func:`data_files`."""
+    return {part for part, files in data_files(folder).items() if files != before.get(part)}

@@ -69,3 +69,27 @@ def city(request, spark, tmp_path_factory):
 def result(city, query):
     """The result of the query that a test is marked to check, as a pandas frame."""
     return city.table(query).to_pandas(date_as_object=False)
+
+
+@pytest.fixture(scope="session")
+def cells(spark):
+    """The register of the cells that :func:`tests.build.track` names."""
+    return build.table(spark, "cells", build.CELLS)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Makes a job stop once, at the first call of ``owner.name`` that ``when`` accepts."""
+
+    def arrange(owner, name, when=lambda *args, **kwargs: True):
+        original = getattr(owner, name)
+
+        def stop_once(*args, **kwargs):
+            if not when(*args, **kwargs):
+                return original(*args, **kwargs)
+            monkeypatch.setattr(owner, name, original)
+            raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(owner, name, stop_once)
+
+    return arrange
