@@ -19,10 +19,11 @@ def tidy(label: Column | str) -> Column:
     return F.nullif(F.lower(F.trim(label)), F.lit(""))
 
 
-def one_of(label: Column | str, allowed: Sequence[str]) -> Column:
+def one_of(label: str, allowed: Sequence[str]) -> Column:
     """The tidied label if it is among ``allowed``, else null."""
     tidied = F.lower(F.trim(label))
-    return F.when(tidied.isin(*allowed), tidied)
+    # Changing case is slow, and most labels do not need it.
+    return F.when(F.col(label).isin(*allowed), F.col(label)).when(tidied.isin(*allowed), tidied)
 
 
 def hmac_keys(secret: str) -> tuple[bytes, bytes]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cellwake.functions import clock
 from cellwake.sources import exports, schemas, writers
+from cellwake.sources.workspace import cached
 
 _RECORDS = f"file_name STRING, {schemas.RECORD}, day DATE, batch BIGINT"
 _LEDGER = (
@@ -35,11 +36,8 @@ def read_ledger(spark: SparkSession, output: str) -> DataFrame:
 
 def load_batch(lines: DataFrame, batch: int, output: str) -> None:
     """Store, quarantine and account for the lines of whole files. Repeating it is harmless."""
-    parsed = exports.parse_lines(lines).withColumn("batch", F.lit(batch).cast("long")).persist()
-    try:
-        _store(parsed, batch, output)
-    finally:
-        parsed.unpersist()
+    with cached(exports.parse_lines(lines)) as parsed:
+        _store(parsed.withColumn("batch", F.lit(batch).cast("long")), batch, output)
 
 
 def _store(parsed: DataFrame, batch: int, output: str) -> None:

@@ -56,17 +56,15 @@ def _fresh_pieces(
             clock.shifted(clock.midnight("day"), clock.DAY_S + reach_s).alias("until_ts"),
         ).withColumn("needed_day", _each_day(F.col("from_ts"), F.col("until_ts")))
     )
-    context = records.read(partitions_of(needed, "needed_day")).join(
-        needed,
-        F.expr("user_id = needed_user AND day = needed_day AND ts BETWEEN from_ts AND until_ts"),
-        "left_semi",
-    )
-    located = cleaning.locate(context.select("user_id", "ts", "cell_id", "day"), cells)
-    points = timeline.scan(timeline.with_slices(located), cleaning.noise_rules(limits))
-    points = points.join(stale, ["user_id", "day"], "left_semi")
+    stored = records.read(partitions_of(needed, "needed_day"))
+    is_needed = "user_id = needed_user AND day = needed_day AND ts BETWEEN from_ts AND until_ts"
+    context = stored.join(needed, F.expr(is_needed), "left_semi")
+    points = timeline.apply_cuts(cleaning.locate(context, cells), timeline.plan_cuts(stored))
     # Midnight becomes one more cut: both terms rise with time, so their sum numbers the slices.
     by_day = points.withColumn("slice_no", F.col("slice_no") + F.unix_date("day"))
-    return segmentation.open_ended_pieces(by_day, limits).withColumn("day", clock.day("start_ts"))
+    pieces = segmentation.open_ended_pieces(by_day, limits, cleaning.noise_rules(limits))
+    dated = pieces.withColumn("day", clock.day("start_ts"))
+    return dated.join(stale, ["user_id", "day"], "left_semi")
 
 
 def _publish_stays(store: PartitionedStore, users: DataFrame, current: DataFrame) -> None:

@@ -18,8 +18,8 @@ MEASURES = ("n_days", "n_cells", "trips_per_day", "mean_trip_km")
 MAX_STARTS = 20
 
 
-def cluster(rows: DataFrame, vector: str, name: str, k: int, starts: int = 3) -> DataFrame:
-    """Add ``name``, a cluster number from 0, from the best of several runs of k-means.
+def cluster(rows: DataFrame, vector: str, name: str, k: int, starts: int = 1) -> DataFrame:
+    """Add ``name``, a cluster number from 0, from the best of ``starts`` runs of k-means.
 
     There are ``k`` non-empty clusters, or one per distinct ``vector`` if these are fewer.
     """

@@ -35,7 +35,7 @@ def device_features(signals: DataFrame, cells: DataFrame) -> DataFrame:
     hours = (
         signals.where("user_id IS NOT NULL")
         .join(cleaning.usable_cells(cells), "cell_id", "left")
-        .withColumn("event_type", text.tidy("event_type"))
+        .withColumn("event_type", text.one_of("event_type", EVENT_TYPES))
         .groupBy("user_id", clock.slot_start("ts").alias("hour"))
         .agg(
             F.count("*").alias("n"),

@@ -7,10 +7,11 @@ join, so it never has to fit on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock
+from cellwake.sources.workspace import materialize
 
 HOURS_PER_DAY_PART = 4
 
@@ -29,6 +30,10 @@ _FIELDS = ("user_id", "origin_zone", "origin_cell", "day_part")
 _CONTEXT_KEY = ["context_no", *(f"given_{field}" for field in _FIELDS)]
 
 
+def _is_shared() -> Column:
+    return F.col("context_no").isin([n for n, known in enumerate(CONTEXTS) if "user_id" not in known])
+
+
 def _in_every_context(trips: DataFrame) -> DataFrame:
     part_of_day = F.floor(clock.hour("depart_ts") / HOURS_PER_DAY_PART)
     day_part = part_of_day * 2 + clock.is_weekday("depart_ts").cast("long")
@@ -43,34 +48,35 @@ def _in_every_context(trips: DataFrame) -> DataFrame:
 
 
 def fit(trips: DataFrame) -> DataFrame:
-    """The ``evidence`` for each ``zone`` in each context. Rare contexts give less of it."""
+    """The ``evidence`` for each ``zone`` in each context. Rare contexts give less of it.
+
+    A context that all users share keeps only its likeliest zone. The candidates for a trip are
+    thus the user's own destinations and a few more, however many zones there are.
+    """
     weight = F.get(F.lit(list(CONTEXTS.values())), F.col("context_no"))
-    in_context = F.sum("count").over(Window.partitionBy(*_CONTEXT_KEY))
+    context = Window.partitionBy(*_CONTEXT_KEY)
     return (
         _in_every_context(trips)
         .groupBy(*_CONTEXT_KEY, F.col("dest_zone").alias("zone"))
         .count()
-        .withColumn("evidence", weight * F.col("count") / (in_context + 1))
-        .drop("count")
+        .withColumn("evidence", weight * F.col("count") / (F.sum("count").over(context) + 1))
+        .withColumn("rank_no", F.row_number().over(context.orderBy(F.desc("count"), "zone")))
+        .where((F.col("rank_no") == 1) | ~_is_shared())
+        .drop("count", "rank_no")
     )
 
 
 def predict(model: DataFrame, trips: DataFrame) -> DataFrame:
-    """Each trip's ends with its ``predicted_zone``, which is null only if the model is empty.
-
-    A context that all users share offers only its likeliest zone. The candidates of a trip are
-    thus the user's own destinations and a few more, however many zones there are.
-    """
-    shared = [number for number, known in enumerate(CONTEXTS) if "user_id" not in known]
-    likeliest = Window.partitionBy(*_CONTEXT_KEY).orderBy(F.desc("evidence"), "zone")
-    offers = model.withColumn("rank_no", F.row_number().over(likeliest)).where(
-        (F.col("rank_no") == 1) | ~F.col("context_no").isin(shared)
-    )
+    """Each trip's ends with its ``predicted_zone``, which is null only if the model is empty."""
+    asked = _in_every_context(trips)
+    personal = asked.where(~_is_shared()).join(model, _CONTEXT_KEY)
+    # The shared contexts are hot keys. Stored apart, they are small enough to be broadcast.
+    shared_model = materialize(model.where(_is_shared()))
+    shared = asked.where(_is_shared()).join(shared_model, _CONTEXT_KEY, "left")
     trip = ["user_id", "depart_ts", "origin_zone", "dest_zone"]
     # Rounding keeps ties independent of the order in which evidence is added up.
     return (
-        _in_every_context(trips)
-        .join(offers, _CONTEXT_KEY, "left")
+        personal.union(shared)
         .groupBy(*trip, "zone")
         .agg(F.round(F.sum("evidence"), 9).alias("evidence"))
         .groupBy(*trip)

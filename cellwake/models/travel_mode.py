@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cellwake.functions import clock, geo, text
 from cellwake.models.forest import Classifier
 from cellwake.operators import timeline
+from cellwake.sources.schemas import EVENT_TYPES
+from cellwake.sources.workspace import materialize
 
 MODES = ("walk", "bike", "bus", "car", "rail")
 SLOT_S = 300
@@ -34,13 +36,14 @@ MODE_CLASSIFIER = Classifier(
 
 def _slots(points: DataFrame) -> DataFrame:
     """Each user's mean position per five minutes, with the leg that leads to it."""
+    is_handover = text.one_of("event_type", EVENT_TYPES) == "handover"
     return (
         points.groupBy("user_id", clock.slot_start("ts", SLOT_S).alias("ts"))
         .agg(
             F.avg("lon").alias("lon"),
             F.avg("lat").alias("lat"),
             F.count("*").alias("n"),
-            F.count_if(text.tidy("event_type") == "handover").alias("n_handovers"),
+            F.count_if(is_handover).alias("n_handovers"),
         )
         .withColumn("prior", F.lag(F.struct("ts", "lon", "lat")).over(timeline.in_user()))
         .withColumn("leg_m", geo.distance_m("prior.lon", "prior.lat", "lon", "lat"))
@@ -92,7 +95,7 @@ def journey_features(journeys: DataFrame, points: DataFrame) -> DataFrame:
     duration_s = clock.seconds_between("start_ts", "end_ts")
     return (
         journeys.join(_movement(journeys, points), "entry_id", "left")
-        .join(habits, "user_id")
+        .join(materialize(habits), "user_id")
         .withColumns(
             {
                 "duration_s": duration_s,

@@ -24,24 +24,24 @@ def drop_invalid(signals: DataFrame) -> DataFrame:
     return signals.where(is_valid())
 
 
-def deduplicate(signals: DataFrame) -> DataFrame:
-    """Keep one record per user and time, the one with the lowest ``record_id``."""
+def deduplicate(signals: DataFrame, *aggregates: Column) -> DataFrame:
+    """Keep the lowest ``record_id`` per user and time, with any ``aggregates`` over that instant."""
     keys = [name for name in ("user_id", *timeline.SLICE_COLUMNS, "ts") if name in signals.columns]
     rest = (name for name in signals.columns if name not in keys)
     lowest = (F.expr(f"min_by({name}, record_id) AS {name}") for name in rest)
-    return signals.groupBy(*keys).agg(*lowest).selectExpr(*signals.columns)
+    unique = signals.groupBy(*keys).agg(*lowest, *aggregates)
+    return unique.selectExpr(*signals.columns, *unique.columns[len(signals.columns) :])
 
 
-def _unique_in_slices(signals: DataFrame) -> DataFrame:
-    """The valid records, deduplicated within the shuffle that the trajectory rules need anyway.
+def unique_in_slices(records: DataFrame, cuts: timeline.Cuts, *aggregates: Column) -> DataFrame:
+    """Slice valid records and deduplicate them in the shuffle that ordering them needs anyway.
 
     Only a flood of rows at one instant gets a shuffle of its own, before which it collapses.
     """
-    cuts = timeline.plan_cuts(signals)
-    sliced = timeline.apply_cuts(drop_invalid(signals), cuts)
+    sliced = timeline.apply_cuts(records, cuts)
     if not timeline.has_crowded_instant(cuts):
         sliced = sliced.repartition("user_id", *timeline.SLICE_COLUMNS)
-    return deduplicate(sliced)
+    return deduplicate(sliced, *aggregates)
 
 
 def usable_cells(cells: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def sightings(signals: DataFrame, cells: DataFrame) -> DataFrame:
 
 def raw_points(signals: DataFrame, cells: DataFrame) -> DataFrame:
     """The valid, unique, located records, cut into slices and still with their radio noise."""
-    return locate(_unique_in_slices(signals), cells)
+    return locate(unique_in_slices(drop_invalid(signals), timeline.plan_cuts(signals)), cells)
 
 
 def drift(max_kmh: float = DEFAULTS.max_kmh) -> Step:
@@ -115,31 +115,33 @@ def clean(signals: DataFrame, cells: DataFrame, limits: Thresholds = DEFAULTS) -
 def outcomes(signals: DataFrame, cells: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Tell for every raw row which cleaning rule drops it first, or that it is ``kept``.
 
-    Returns the columns of ``signals``, ``outcome`` and ``n_rows``, the number of identical rows
-    with that outcome. Of the copies of a valid row, all but one are duplicates.
+    Returns the columns of ``signals``, ``outcome`` and ``n_rows``. That is 1, except that identical
+    duplicates are counted in one row.
     """
-    drift_rule, ping_pong_rule = (replace(rule, drops=False) for rule in noise_rules(limits))
-    unique = _unique_in_slices(signals.select("record_id", "user_id", "ts", "cell_id"))
-    unique = materialize(unique.join(usable_cells(cells), "cell_id", "left"))
-    located = materialize(timeline.scan(unique.where("zone_id IS NOT NULL"), [drift_rule]))
-    steady = timeline.scan(located.where("NOT drift <=> true"), [ping_pong_rule])
-    fates = (
-        steady.selectExpr("record_id", "if(ping_pong, 'ping_pong', 'kept') AS fate")
-        .union(located.where("drift").selectExpr("record_id", "'drift'"))
-        .union(unique.where("zone_id IS NULL").selectExpr("record_id", "'unlocated'"))
+    drift_rule, ping_pong_rule = noise_rules(limits)
+    valid, cuts = drop_invalid(signals), timeline.plan_cuts(signals)
+    n_rivals = (F.count("*") - 1).alias("n_rivals")
+    unique = unique_in_slices(valid, cuts, n_rivals).join(usable_cells(cells), "cell_id", "left")
+    unique = materialize(unique)
+
+    contested = unique.where("n_rivals > 0").selectExpr("user_id", "ts", "record_id AS winner")
+    duplicates = (
+        valid.join(materialize(contested), ["user_id", "ts"])
+        .groupBy(*signals.columns, "winner")
+        .agg(F.expr("count(*) - if(record_id = winner, 1, 0) AS n_rows"))
+        .where("n_rows > 0")
     )
-    records = signals.groupBy(*signals.columns).agg(F.count("*").alias("n_copies"))
+    located = unique.where("zone_id IS NOT NULL")
+    drifting = timeline.scan(located, [replace(drift_rule, drops=False)]).where("drift")
+    steady = timeline.scan(located, [drift_rule, replace(ping_pong_rule, drops=False)])
+
+    def labelled(rows: DataFrame, outcome: str, n_rows: str = "1L") -> DataFrame:
+        return rows.selectExpr(*signals.columns, f"{outcome} AS outcome", f"{n_rows} AS n_rows")
+
     return (
-        records.join(fates, "record_id", "left")
-        .withColumns(
-            {
-                "n_judged": F.col("fate").isNotNull().cast("long"),
-                "fate_of_rest": F.when(is_valid(), "duplicate").otherwise("invalid"),
-            }
-        )
-        .selectExpr(
-            *signals.columns,
-            "stack(2, fate, n_judged, fate_of_rest, n_copies - n_judged) AS (outcome, n_rows)",
-        )
-        .where("n_rows > 0")
+        labelled(signals.where(~is_valid()), "'invalid'")
+        .union(labelled(duplicates, "'duplicate'", "n_rows"))
+        .union(labelled(unique.where("zone_id IS NULL"), "'unlocated'"))
+        .union(labelled(drifting, "'drift'"))
+        .union(labelled(steady, "if(ping_pong, 'ping_pong', 'kept')"))
     )

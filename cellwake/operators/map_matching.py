@@ -90,7 +90,7 @@ def _legs(steps: DataFrame, options: DataFrame, routes: DataFrame, detour_s: flo
     """The steps of every trip with the junctions that the model chooses for their ends."""
     driving = F.coalesce(F.col("time_ms") / (1000 * detour_s), F.lit(_NO_ROUTE_COST))
     entry = F.struct("i", "j", (driving + F.col("dest_cost")).alias("cost"), "origin_cost")
-    matrices = (
+    matrices = materialize(
         options.join(routes.drop("link_ids"), _NODES, "left")
         .groupBy("cell_id", "next_cell")
         .agg(F.sort_array(F.collect_list(entry)).alias("matrix"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock, text
-from cellwake.operators import ranking, timeline
+from cellwake.operators import cleaning, ranking, timeline
 from cellwake.operators.timeline import Step
 from cellwake.sources import schemas
 from cellwake.sources.workspace import materialize
@@ -54,10 +54,10 @@ def with_streak(user_days: DataFrame) -> DataFrame:
 
 def user_coverage(sightings: DataFrame) -> DataFrame:
     """How often, how long and with what gaps each user is observed."""
-    times = sightings.select("user_id", "ts")
-    sliced = timeline.apply_cuts(times.distinct(), timeline.plan_cuts(times))
+    records = sightings.select("record_id", "user_id", "ts")
+    times = cleaning.unique_in_slices(records, timeline.plan_cuts(records)).drop("record_id")
     gap = Step("gap_s", "ts", f"(unix_micros(ts) - unix_micros(before.ts)) / {clock.MICROS}")
-    gaps = materialize(timeline.scan(sliced, [gap]).select("user_id", "ts", "gap_s"))
+    gaps = timeline.scan(times, [gap], store=True)
     days = gaps.groupBy("user_id", clock.day("ts").alias("day")).agg(
         F.count("*").alias("n_times"),
         F.min("ts").alias("first_ts"),
@@ -79,8 +79,12 @@ def user_coverage(sightings: DataFrame) -> DataFrame:
             F.max("max_gap_s").alias("max_gap_s"),
         )
     )
-    median = ranking.percentiles(gaps, ["user_id"], "gap_s", {"median_gap_s": 50}, interpolate=True)
-    joined = users.join(median, "user_id", "left")
+    # Spark's own median gathers a user's gaps in one task, which suits all but the split users.
+    wanted = {"median_gap_s": 50}
+    medians = ranking.percentiles(gaps.where("is_split"), ["user_id"], "gap_s", wanted, True).union(
+        gaps.where("NOT is_split").groupBy("user_id").agg(F.median("gap_s"))
+    )
+    joined = users.join(medians, "user_id", "left")
     return joined.select(*users.columns[:-1], "median_gap_s", "max_gap_s")
 
 

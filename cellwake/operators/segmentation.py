@@ -135,15 +135,18 @@ def stays_from_signals(
     return detect_stays(cleaning.raw_points(signals, cells), limits, cleaning.noise_rules(limits))
 
 
-def open_ended_pieces(points: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
+def open_ended_pieces(
+    points: DataFrame, limits: Thresholds = DEFAULTS, noise: Sequence[Step] = ()
+) -> DataFrame:
     """Summarise a stretch of time, for jobs that see the time before and after it separately.
 
-    The result holds the stays inside the stretch and each user's first and last visit of any
-    length. :func:`join_pieces` puts the pieces of consecutive stretches together.
+    The result holds the stays inside each slice and the visits of any length at its two ends.
+    :func:`join_pieces` puts the pieces of consecutive stretches together.
     """
     cut_off = assign(timeline.with_slices(points), is_split="true")
-    pieces = _merge_in_slices(cut_off, limits.max_gap_s)
-    return _as_visits(pieces.where(_may_be_stay(limits.min_dwell_s)), "opens", "closes")
+    pieces = _merge_in_slices(cut_off, limits.max_gap_s, noise)
+    candidates = pieces.where(_may_be_stay(limits.min_dwell_s))
+    return _as_visits(timeline.second_pass(candidates, noise), "opens", "closes")
 
 
 def join_pieces(pieces: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:

@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.functions import geo
+from cellwake.functions.columns import assign
+from cellwake.sources.workspace import materialize
 
 # Grid sizes rise by a factor of four, up to a tile that holds the whole globe.
 TILE_DEGREES = [2.0**-7 * 4**level for level in range(9)]
 CUBE_METRES = [250.0 * 4**level for level in range(9)]
 
+_AXES = ("x", "y", "z")
+
 
 def _smallest_size(sizes: Sequence[float], at_least: Column) -> Column:
     fitting = (F.when(at_least <= size, size) for size in sizes[:-1])
@@ -55,6 +59,26 @@ def within(places: DataFrame, polygons: DataFrame, polygon_id: str, ring: str) -
     )
 
 
+def _with_position(rows: DataFrame) -> DataFrame:
+    """Add ``at``, in metres from a corner of the largest cube, which holds the whole globe."""
+    centred = zip(_AXES, geo.earth_centred_m("lon", "lat"))
+    shifted = ((metres + geo.EARTH_RADIUS_M + 1).alias(axis) for axis, metres in centred)
+    return rows.withColumn("at", F.struct(*shifted))
+
+
+def _in_every_cube(rows: DataFrame) -> DataFrame:
+    sized = rows.withColumn("size", F.explode(F.lit(CUBE_METRES)))
+    return assign(sized, **{axis: f"floor(at.{axis} / size)" for axis in _AXES})
+
+
+def _corner(extreme: str) -> Column:
+    return F.struct(*(F.expr(f"{extreme}(at.{axis}) AS {axis}") for axis in _AXES))
+
+
+def _squared_length(along_axis: str) -> Column:
+    return F.expr(" + ".join(f"pow({along_axis.format(axis)}, 2)" for axis in _AXES))
+
+
 def nearest(places: DataFrame, sites: DataFrame, site_id: str, k: int = 1) -> DataFrame:
     """The ``k`` nearest sites of every place, however far away; ties go to the lowest id.
 
@@ -64,40 +88,29 @@ def nearest(places: DataFrame, sites: DataFrame, site_id: str, k: int = 1) -> Da
     A first join with the smallest cube around the place that holds ``k`` sites bounds the distance.
     A second join compares only the sites in the cubes within that bound.
     """
-    axes = ["x", "y", "z"]
-    # Moved into the positive octant, so that the largest cube holds the whole globe.
-    position = [axis + geo.EARTH_RADIUS_M + 1 for axis in geo.earth_centred_m("lon", "lat")]
-
-    def in_every_cube(rows: DataFrame) -> DataFrame:
-        indices = {name: F.floor(axis / F.col("size")) for name, axis in zip(axes, position)}
-        return rows.withColumn("size", F.explode(F.lit(CUBE_METRES))).withColumns(indices)
-
-    indexed = in_every_cube(sites.select(site_id, "lon", "lat"))
-    occupied = indexed.groupBy("size", *axes).agg(
-        F.count("*").alias("n_sites"),
-        *(F.min(axis).alias(f"{name}_low") for name, axis in zip(axes, position)),
-        *(F.max(axis).alias(f"{name}_high") for name, axis in zip(axes, position)),
-    )
-    enough = (F.col("n_sites") >= k) | (F.col("size") == CUBE_METRES[-1])
-    to_far_corner = sum(
-        F.pow(F.greatest(axis - F.col(f"{name}_low"), F.col(f"{name}_high") - axis), 2.0)
-        for name, axis in zip(axes, position)
+    cube = ["size", *_AXES]
+    indexed = _in_every_cube(_with_position(sites.select(site_id, "lon", "lat")))
+    occupied = (
+        indexed.groupBy(*cube)
+        .agg(F.count("*").alias("n_sites"), _corner("min").alias("low"), _corner("max").alias("high"))
+        .where((F.col("n_sites") >= k) | (F.col("size") == CUBE_METRES[-1]))
     )
-    probes = (
-        in_every_cube(places)
-        .join(occupied.where(enough), ["size", *axes])
+    to_far_corner = _squared_length("greatest(at.{0} - low.{0}, high.{0} - at.{0})")
+    probes = _with_position(
+        _in_every_cube(_with_position(places))
+        .join(materialize(occupied), cube)
         .groupBy(*places.columns)
         .agg((F.sqrt(F.min(to_far_corner)) + 1).alias("reach_m"))
-        .withColumn("size", _smallest_size(CUBE_METRES, F.col("reach_m")))
+        .withColumn("size", _smallest_size(CUBE_METRES, F.col("reach_m") / 2))
     )
-    for name, axis in zip(axes, position):
-        probes = probes.withColumn(
-            name, _grid_range(axis - F.col("reach_m"), axis + F.col("reach_m"))
-        )
+    for axis in _AXES:
+        at, reach = F.col(f"at.{axis}"), F.col("reach_m")
+        probes = probes.withColumn(axis, _grid_range(at - reach, at + reach))
     by_distance = Window.partitionBy(*places.columns).orderBy("distance_m", site_id)
-    candidates = indexed.withColumnsRenamed({"lon": "site_lon", "lat": "site_lat"})
+    candidates = indexed.withColumnsRenamed({"lon": "site_lon", "lat": "site_lat", "at": "site"})
     return (
-        probes.join(candidates, ["size", *axes])
+        probes.join(materialize(candidates), cube)
+        .where(_squared_length("at.{0} - site.{0}") <= F.expr("reach_m * reach_m"))
         .withColumn("distance_m", geo.distance_m("lon", "lat", "site_lon", "site_lat"))
         .select(*places.columns, site_id, "distance_m")
         .withColumn("nearness", F.row_number().over(by_distance))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellwake.functions.columns import assign
+from cellwake.sources.workspace import materialize
 
 SLICE_ROWS_SETTING = "spark.cellwake.minRowsPerSlice"
 MIN_ROWS_PER_SLICE = 4096
@@ -148,10 +149,17 @@ def second_pass(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     return assign(rows.drop("before", "after"), is_pending="false")
 
 
-def scan(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Apply ``steps`` one after the other to rows that are unique in ``user_id`` and ``ts``."""
+def scan(rows: DataFrame, steps: Sequence[Step], store: bool = False) -> DataFrame:
+    """Apply ``steps`` one after the other to rows that are unique in ``user_id`` and ``ts``.
+
+    ``store`` writes the first pass to shared storage, for a result that is read more than once.
+    """
     judged = first_pass(rows, steps)
+    if store:
+        judged = materialize(judged)
     # Spark moves the test on ``is_split`` below the shuffle, so this branch sorts busy users only.
     seams = second_pass(judged.where("is_split AND is_pending"), steps)
+    if store:
+        seams = materialize(seams)
     added = [step.name for step in steps if not step.drops]
     return judged.where("NOT is_pending").unionByName(seams).selectExpr(*rows.columns, *added)

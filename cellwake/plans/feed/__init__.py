@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cellwake.functions import clock
-from cellwake.jobs import archive, corrections, deliveries, ingest
+from cellwake.jobs import archive, corrections, deliveries, funnel, ingest
 from cellwake.operators import cleaning, quality, sketches
 from cellwake.plans.tables import Tables
 from cellwake.sources import workspace, writers
-from cellwake.sources.workspace import materialize, output_folder
+from cellwake.sources.workspace import output_folder
 from cellwake.streaming import replay
 
 
@@ -40,12 +38,8 @@ def clean_points(spark: SparkSession, tables: str, output: str | None = None) ->
 def cleaning_funnel(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Count the rows of each delivery by the rule that drops them, and quarantine those dropped."""
     data = Tables(spark, tables)
-    judged = cleaning.outcomes(data["signals"], data["cells"])
-    judged = materialize(judged.withColumn("delivery_day", clock.day("received_ts")))
     output = output_folder(spark, output, "quarantine")
-    dropped = judged.where("outcome != 'kept'")
-    writers.write_partitions(dropped, output, "delivery_day", keep_others=False)
-    return judged.groupBy("delivery_day", "outcome").agg(F.sum("n_rows").alias("n_rows"))
+    return funnel.quarantine_dropped(cleaning.outcomes(data["signals"], data["cells"]), output)
 
 
 def merge_late_deliveries(

@@ -38,13 +38,13 @@ def travel_mode_model(
     spark: SparkSession, tables: str, output: str | None = None, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
     """Learn modes of travel from the earlier diary entries and predict those of the later ones."""
-    journeys = (
-        calibration.journeys(Tables(spark, tables)["travel_diaries"])
+    data = Tables(spark, tables)
+    journeys = materialize(
+        calibration.journeys(data["travel_diaries"])
         .where(F.col("travel_mode").isin(*travel_mode.MODES))
         .withColumn("is_training", F.col("start_ts") < clock.midnight(holdout_from))
     )
-    journeys = materialize(journeys)
-    points = Tables(spark, tables, users=journeys).points()
+    points = data.for_users_in(journeys).points()
     examples = materialize(travel_mode.journey_features(journeys, points))
     classifier = travel_mode.MODE_CLASSIFIER
     model = classifier.fit(examples.where("is_training"), output_folder(spark, output, "mode"))

@@ -65,11 +65,11 @@ def stratified_user_panel(
     spark: SparkSession, tables: str, output: str | None = None, seed: int = 0
 ) -> DataFrame:
     """Draw a tenth of every home zone's users and store their whole trajectories with weights."""
-    output = output_folder(spark, output, "panel")
-    homes = anchors.home_zones(Tables(spark, tables).anchors())
+    output, data = output_folder(spark, output, "panel"), Tables(spark, tables)
+    homes = anchors.home_zones(data.anchors())
     panel = writers.write_table(privacy.stratified_panel(homes, seed=seed), f"{output}/users")
     drawn = panel.where("is_drawn").select("user_id", "weight")
-    points = Tables(spark, tables, users=drawn).points().drop("received_ts").join(drawn, "user_id")
+    points = data.for_users_in(drawn).points().drop("received_ts").join(drawn, "user_id")
     writers.write_by_day(points, f"{output}/points", keep_others=False)
     return panel
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +14,7 @@ from cellwake.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class Tables:
-    """``Tables(spark, folder)["cells"]`` reads a table; the methods derive points, stays and so on.
-
-    With ``users``, only the records of the users in that DataFrame are derived from. Every rule
-    looks at one user at a time, so their results are the same as in a run over everybody.
-    """
+    """``Tables(spark, folder)["cells"]`` reads a table; methods derive points, stays and so on."""
 
     spark: SparkSession
     folder: str
@@ -32,6 +28,13 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return readers.read_table(self.spark, name, self.path(name))
 
+    def for_users_in(self, rows: DataFrame) -> Tables:
+        """The same tables, deriving only for the users that a later join with ``rows`` would keep.
+
+        Every rule looks at one user at a time, so these users' results do not change.
+        """
+        return replace(self, users=materialize(rows.select("user_id").distinct()))
+
     def _records(self) -> DataFrame:
         signals = self["signals"]
         return signals if self.users is None else signals.join(self.users, "user_id", "left_semi")
@@ -52,10 +55,13 @@ class Tables:
         """The fully cleaned points."""
         return cleaning.clean(self._records(), self["cells"], self.limits)
 
-    def stored_points(self) -> DataFrame:
-        """The cleaned points with their slices, computed once for queries that read them twice."""
-        points = timeline.scan(self.raw_points(), self.noise())
-        return materialize(points.drop("record_id", "event_type", "received_ts"))
+    def stored_points(self, *keep: str) -> DataFrame:
+        """The cleaned points with their slices, computed once for queries that read them twice.
+
+        Besides user, time and place they have only the columns named in ``keep``.
+        """
+        unwanted = {"record_id", "event_type", "received_ts"} - set(keep)
+        return timeline.scan(self.raw_points().drop(*unwanted), self.noise(), store=True)
 
     def visits(self) -> DataFrame:
         """The visits of any length."""

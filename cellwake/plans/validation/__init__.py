@@ -10,14 +10,16 @@ from cellwake.plans.tables import Tables
 
 def positioning_error(spark: SparkSession, tables: str) -> DataFrame:
     """Measure, per zone, how far cell positions lie from the volunteers' satellite positions."""
-    fixes = Tables(spark, tables)["gps_fixes"]
-    return calibration.positioning_error(Tables(spark, tables, users=fixes).points(), fixes)
+    data = Tables(spark, tables)
+    fixes = data["gps_fixes"]
+    return calibration.positioning_error(data.for_users_in(fixes).points(), fixes)
 
 
 def trip_detection_recall(spark: SparkSession, tables: str) -> DataFrame:
     """Check, by travel mode, what share of the journeys in the diaries is detected as a trip."""
-    diaries = Tables(spark, tables)["travel_diaries"]
-    return calibration.trip_recall(Tables(spark, tables, users=diaries).trips(), diaries)
+    data = Tables(spark, tables)
+    diaries = data["travel_diaries"]
+    return calibration.trip_recall(data.for_users_in(diaries).trips(), diaries)
 
 
 def stay_threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:

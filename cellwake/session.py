@@ -17,6 +17,8 @@ RECOMMENDED = {
     # size and falls back to a shuffle join, with skew handling, above it.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here are narrow and cost much work each, so even small partitions deserve a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The trajectory stages generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.windowExec.buffer.in.memory.threshold": "65536",

@@ -80,13 +80,10 @@ def for_each_batch(
     """Call ``process`` with every batch that has rows, computed once. It may see a batch twice."""
 
     def process_once(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
+        with workspace.cached(batch):
             # A count reads every partition, as the state stores need in order to commit.
             if batch.count():
                 process(batch, batch_no)
-        finally:
-            batch.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
     return writer.foreachBatch(process_once)

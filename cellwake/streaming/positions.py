@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cellwake.operators import cleaning
 from cellwake.sources import readers
 from cellwake.sources.store import PartitionedStore, partitions_of
-from cellwake.streaming import feed
+from cellwake.sources.workspace import cached
 
 _POSITIONS = (
     "user_id BIGINT, record_id BIGINT, ts TIMESTAMP, cell_id BIGINT, lon DOUBLE, lat DOUBLE, "
@@ -21,16 +21,20 @@ def _store(spark: SparkSession, output: str) -> PartitionedStore:
     return PartitionedStore(spark, f"{output}/positions", _POSITIONS, by="bucket")
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """Each user's row with the latest time and, among those, the lowest ``record_id``."""
+    latest = F.max_by(F.struct(*rows.columns), F.struct("ts", F.bitwise_not("record_id")))
+    return rows.groupBy("user_id").agg(latest.alias("row")).select("row.*")
+
+
 def upsert_positions(points: DataFrame, output: str, n_buckets: int) -> None:
-    """Keep each user's latest row, then lowest ``record_id``. Repeating it changes nothing."""
+    """Merge points into the stored table. Repeating it changes nothing."""
     store = _store(points.sparkSession, output)
     store.recover()
-    arrived = points.withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(n_buckets)))
-    buckets = partitions_of(arrived, "bucket")
-    stored = store.read(buckets)
-    latest = F.max_by(F.struct(*stored.columns), F.struct("ts", F.bitwise_not("record_id")))
-    merged = arrived.select(*stored.columns).union(stored).groupBy("user_id").agg(latest.alias("row"))
-    store.replace(buckets, merged.select("row.*"))
+    bucket = F.pmod(F.hash("user_id"), F.lit(n_buckets))
+    with cached(_latest(points).withColumn("bucket", bucket)) as arrived:
+        buckets = partitions_of(arrived, "bucket")
+        store.replace(buckets, _latest(arrived.unionByName(store.read(buckets))))
 
 
 def positions_job(
@@ -48,10 +52,10 @@ def positions_job(
     """
     signals = readers.read_signals(spark, landing, fmt, stream=True)
     points = cleaning.sightings(signals.where("ts <= received_ts"), cells)
-    return feed.for_each_batch(
-        points.drop("event_type", "received_ts"),
-        output,
-        lambda batch, _: upsert_positions(batch, output, n_buckets),
+    return (
+        points.drop("event_type", "received_ts")
+        .writeStream.option("checkpointLocation", f"{output}/checkpoint")
+        .foreachBatch(lambda batch, _: upsert_positions(batch, output, n_buckets))
     )
 
 

@@ -15,6 +15,7 @@ from cellwake.functions import clock
 from cellwake.operators import cleaning, flows, segmentation, timeline
 from cellwake.settings import DEFAULTS, Thresholds
 from cellwake.sources import readers
+from cellwake.sources.workspace import cached
 from cellwake.streaming import feed
 
 _CROSSINGS = "slot_start TIMESTAMP, from_zone BIGINT, to_zone BIGINT, n_crossings BIGINT"
@@ -45,13 +46,11 @@ def stays_job(
         pieces = pieces.unionByName(open_visits.before(batch_no), allowMissingColumns=True)
         is_last = F.lead("start_ts").over(timeline.in_user("start_ts")).isNull()
         is_open = is_last & _still_in_reach(stretch, "end_ts", limits.max_gap_s)
-        visits = segmentation.join_pieces(pieces, limits).withColumn("is_open", is_open).persist()
-        try:
+        visits = segmentation.join_pieces(pieces, limits).withColumn("is_open", is_open)
+        with cached(visits):
             closed = segmentation.stays(visits.where("NOT is_open"), limits.min_dwell_s)
             feed.append_once(closed.drop("is_open"), f"{output}/stays", batch_no)
             open_visits.save(batch_no, visits.where("is_open").drop("is_open"))
-        finally:
-            visits.unpersist()
 
     return feed.for_each_batch(feed.in_event_order(points), output, advance)
 
