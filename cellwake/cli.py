@@ -99,7 +99,8 @@ def _refresh_stays(spark: SparkSession, args: Namespace) -> None:
 
 def _run_on_feed(job: Callable, spark: SparkSession, args: Namespace, **options) -> None:
     cells = _read(spark, args, "cells")
-    _run_stream(job(spark, args.landing, cells, output=args.output, fmt=args.format, **options), args)
+    writer = job(spark, args.landing, cells, output=args.output, fmt=args.format, **options)
+    _run_stream(writer, args)
 
 
 def _live_presence(spark: SparkSession, args: Namespace) -> None:
@@ -181,7 +182,7 @@ def build_parser() -> ArgumentParser:
     trigger.add_argument("--every", help="such as '1 minute'; else stop when nothing is left")
     delay.add_argument("--delay-s", type=int, default=feed.ALLOWED_DELAY_S, help="allowed lateness")
 
-    parser = ArgumentParser(prog="cellwake", description="Mobility analytics on signalling records.")
+    parser = ArgumentParser(prog="cellwake", description="Analytics on signalling records.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
     def command(run: Callable, paths: str, *shared: ArgumentParser) -> ArgumentParser:
@@ -203,7 +204,8 @@ def build_parser() -> ArgumentParser:
     command(_refresh_stays, "signals cells output", fmt, days, limits)
     on_feed = "landing cells output"
     for run, slot_s in ((_live_presence, 3600), (_live_crossings, 900)):
-        command(run, on_feed, fmt, trigger, delay).add_argument("--slot-s", type=int, default=slot_s)
+        slotted = command(run, on_feed, fmt, trigger, delay)
+        slotted.add_argument("--slot-s", type=int, default=slot_s, help="length of a slot")
     command(_live_stays, on_feed, fmt, trigger, delay, limits)
     command(_live_surges, f"{on_feed} venues", fmt, trigger, delay)
     command(_live_positions, on_feed, fmt, trigger)

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
-MINUTE_S = 60
 QUARTER_S = 900
 HOUR_S = 3600
 DAY_S = 86400

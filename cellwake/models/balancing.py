@@ -27,8 +27,8 @@ _Product = Callable[[str, np.ndarray], np.ndarray]
 """Sums the observed users per zone of one side, weighted by the factors of the other side."""
 
 
-def _factor_table(spark: SparkSession, side: str, zones: pd.Index, factors: np.ndarray) -> DataFrame:
-    return spark.createDataFrame(pa.table({side: zones.to_numpy(), f"{side}_factor": factors}))
+def _factor_table(spark: SparkSession, side: str, ids: pd.Index, factors: np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({side: ids.to_numpy(), f"{side}_factor": factors}))
 
 
 def _local_product(observed: DataFrame, margins: _Margins) -> _Product:
@@ -91,8 +91,9 @@ def balance(
         return matrix.withColumn("commuters", F.lit(0.0))
     observed = matrix.where("n_users > 0")
     product = _local_product if observed.count() <= max_local_pairs else _joined_product
+    fitted = _fit_factors(product(observed, margins), margins, prior, tolerance)
     scaled = matrix
-    for side, factors in _fit_factors(product(observed, margins), margins, prior, tolerance).items():
+    for side, factors in fitted.items():
         table = _factor_table(zones.sparkSession, side, margins[side].index, factors)
         scaled = scaled.join(table, side)
     commuters = (F.col("n_users") + prior) * F.col("home_zone_factor") * F.col("work_zone_factor")

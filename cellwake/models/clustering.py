@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock
+from cellwake.models.training import feature_vector, in_fixed_order
 from cellwake.operators import presence, segmentation
 from cellwake.sources.workspace import materialize
 
@@ -24,14 +24,15 @@ def cluster(rows: DataFrame, vector: str, name: str, k: int, starts: int = 1) ->
     There are ``k`` non-empty clusters, or one per distinct ``vector`` if these are fewer.
     """
     rows = materialize(rows)
-    distinct = [row[0] for row in rows.select(vector).distinct().take(k + 1)]
+    rounded = F.col(vector).cast("array<float>")
+    distinct = [row[0] for row in rows.select(rounded).distinct().take(k + 1)]
     if len(distinct) <= k:
-        known = F.lit(sorted(distinct)).cast("array<array<double>>")
-        return rows.withColumn(name, (F.array_position(known, F.col(vector)) - 1).cast("int"))
-    described = rows.withColumn("features", array_to_vector(F.col(vector)))
+        known = F.lit(sorted(distinct)).cast("array<array<float>>")
+        return rows.withColumn(name, (F.array_position(known, rounded) - 1).cast("int"))
+    training = in_fixed_order(rows, F.col(vector))
     models = []
     for seed in range(MAX_STARTS):
-        model = KMeans(k=k, seed=seed, maxIter=100, predictionCol=name).fit(described)
+        model = KMeans(k=k, seed=seed, maxIter=100, predictionCol=name).fit(training)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             models.append(model)
         if len(models) == starts:
@@ -39,7 +40,7 @@ def cluster(rows: DataFrame, vector: str, name: str, k: int, starts: int = 1) ->
     if not models:
         raise RuntimeError(f"k-means found no {k} non-empty clusters in {MAX_STARTS} starts")
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(described).drop("features")
+    return best.transform(rows.select("*", feature_vector(F.col(vector)))).drop("features")
 
 
 def cell_profiles(points: DataFrame, min_user_hours: int = 100) -> DataFrame:

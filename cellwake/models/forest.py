@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellwake.models.training import feature_vector, in_fixed_order
+
 MISSING = -1.0
 """Stands for a null feature. Features are never negative, so a tree can split it off."""
 
@@ -24,9 +26,9 @@ class Classifier:
     n_trees: int = 40
     depth: int = 8
 
-    def _vector(self) -> Column:
-        values = (F.expr(f"coalesce(double({name}), {MISSING}D)") for name in self.features)
-        return array_to_vector(F.array(*values)).alias("features")
+    def _values(self) -> Column:
+        values = (f"coalesce(double({name}), {MISSING}D)" for name in self.features)
+        return F.expr(f"array({', '.join(values)})")
 
     def fit(self, examples: DataFrame, path: str, seed: int = 0) -> RandomForestClassificationModel:
         """Train on the labelled ``examples`` and save the model at ``path``.
@@ -34,13 +36,15 @@ class Classifier:
         Without any example the model is one that finds all classes equally likely.
         """
         index = F.array_position(F.lit(list(self.classes)), F.col(self.label)) - 1.0
-        training = examples.where(index >= 0).select(self._vector(), index.alias("label"))
-        forest = RandomForestClassifier(numTrees=self.n_trees, maxDepth=self.depth, seed=seed)
-        if training.isEmpty():
-            blank = array_to_vector(F.lit([MISSING] * len(self.features))).alias("features")
+        labelled = examples.where(index >= 0)
+        if labelled.isEmpty():
+            blank = feature_vector(F.lit([MISSING] * len(self.features)))
             one_of_each = examples.sparkSession.range(len(self.classes))
             training = one_of_each.select(blank, F.expr("double(id) AS label"))
             forest = RandomForestClassifier(numTrees=1, bootstrap=False)
+        else:
+            training = in_fixed_order(labelled, self._values(), index.alias("label"))
+            forest = RandomForestClassifier(numTrees=self.n_trees, maxDepth=self.depth, seed=seed)
         every_class = {"ml_attr": {"type": "nominal", "vals": list(self.classes)}}
         model = forest.fit(training.withMetadata("label", every_class))
         model.write().overwrite().save(path)
@@ -53,7 +57,7 @@ class Classifier:
 
     def predict(self, model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` class and ``probabilities``, in the order of the classes."""
-        return model.transform(rows.select("*", self._vector())).select(
+        return model.transform(rows.select("*", feature_vector(self._values()))).select(
             *rows.columns,
             F.get(F.lit(list(self.classes)), F.col("prediction").cast("int")).alias("predicted"),
             vector_to_array(F.col("probability")).alias("probabilities"),

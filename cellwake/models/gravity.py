@@ -50,13 +50,11 @@ def _newton(pairs: DataFrame, terms: list[str], start: np.ndarray) -> np.ndarray
     """
     gradient = ", ".join(f"sum((n_users - exp(eta)) * {term})" for term in terms)
     information = ", ".join(f"sum(exp(eta) * {a} * {b})" for a in terms for b in terms)
+    sums = ["sum(n_users * eta - exp(eta))", f"array({gradient})", f"array({information})"]
     weights, step, best = start, np.zeros(len(terms)), -np.inf
     for _ in range(MAX_STEPS):
-        likelihood, slope, curvature = (
-            pairs.withColumn("eta", F.expr(_linear(weights + step, terms)))
-            .selectExpr("sum(n_users * eta - exp(eta))", f"array({gradient})", f"array({information})")
-            .first()
-        )
+        trial = pairs.withColumn("eta", F.expr(_linear(weights + step, terms)))
+        likelihood, slope, curvature = trial.selectExpr(*sums).first()
         if not likelihood >= best - 1e-9 * abs(best):
             step = step / 2
             continue

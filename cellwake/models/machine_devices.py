@@ -58,7 +58,9 @@ def device_features(signals: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def label_devices(devices: DataFrame, subscribers: DataFrame, hold_out_one_in: int = 5) -> DataFrame:
+def label_devices(
+    devices: DataFrame, subscribers: DataFrame, hold_out_one_in: int = 5
+) -> DataFrame:
     """Add the registered ``device_class``, or null, and whether the user is ``held_out``."""
     label = text.one_of("device_class", DEVICE_CLASSES).alias("device_class")
     labelled = devices.join(subscribers.select("user_id", label), "user_id", "left")

@@ -31,7 +31,8 @@ _CONTEXT_KEY = ["context_no", *(f"given_{field}" for field in _FIELDS)]
 
 
 def _is_shared() -> Column:
-    return F.col("context_no").isin([n for n, known in enumerate(CONTEXTS) if "user_id" not in known])
+    shared = [number for number, known in enumerate(CONTEXTS) if "user_id" not in known]
+    return F.col("context_no").isin(shared)
 
 
 def _in_every_context(trips: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ ACTIVITY_CLASSIFIER = Classifier(
 
 
 def label_stays(stays: DataFrame, diaries: DataFrame, tolerance_s: int = 900) -> DataFrame:
-    """Add the ``activity`` of the user's journey that ends nearest to each stay's start, or null."""
+    """Add the ``activity`` of the user's journey that ends nearest each stay's start, or null."""
     arrivals = diaries.select(
         "user_id",
         "entry_id",

@@ -54,6 +54,7 @@ def _slots(points: DataFrame) -> DataFrame:
 def _movement(journeys: DataFrame, points: DataFrame) -> DataFrame:
     """What the records from shortly before to shortly after each journey say about it."""
     context = clock.shifted("start_ts", -CONTEXT_S), clock.shifted("end_ts", CONTEXT_S)
+    slots = _slots(points).withColumn("tile", clock.slot_no("ts", CONTEXT_S))
     position = F.struct("ts", "lon", "lat")
     before, after = F.col("ts") < F.col("start_ts"), F.col("ts") >= F.col("end_ts")
 
@@ -62,7 +63,7 @@ def _movement(journeys: DataFrame, points: DataFrame) -> DataFrame:
 
     return (
         journeys.withColumn("tile", F.explode(clock.slots_touched(*context, CONTEXT_S)))
-        .join(_slots(points).withColumn("tile", clock.slot_no("ts", CONTEXT_S)), ["user_id", "tile"])
+        .join(slots, ["user_id", "tile"])
         .groupBy("entry_id")
         .agg(
             F.coalesce(F.max(F.when(before, position)), F.min(position)).alias("a"),

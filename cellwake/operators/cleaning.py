@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock, geo
+from cellwake.functions.columns import assign
 from cellwake.operators import timeline
 from cellwake.operators.timeline import Step
 from cellwake.settings import DEFAULTS, Thresholds
@@ -24,24 +25,33 @@ def drop_invalid(signals: DataFrame) -> DataFrame:
     return signals.where(is_valid())
 
 
-def deduplicate(signals: DataFrame, *aggregates: Column) -> DataFrame:
-    """Keep the lowest ``record_id`` per user and time, with any ``aggregates`` over that instant."""
-    keys = [name for name in ("user_id", *timeline.SLICE_COLUMNS, "ts") if name in signals.columns]
-    rest = (name for name in signals.columns if name not in keys)
+def _lowest_per_instant(records: DataFrame) -> DataFrame:
+    rest = (name for name in records.columns if name not in ("user_id", "ts"))
     lowest = (F.expr(f"min_by({name}, record_id) AS {name}") for name in rest)
-    unique = signals.groupBy(*keys).agg(*lowest, *aggregates)
-    return unique.selectExpr(*signals.columns, *unique.columns[len(signals.columns) :])
+    unique = records.groupBy("user_id", "ts").agg(*lowest, F.expr("count(*) > 1 AS has_rivals"))
+    return unique.selectExpr(*records.columns, "has_rivals")
 
 
-def unique_in_slices(records: DataFrame, cuts: timeline.Cuts, *aggregates: Column) -> DataFrame:
-    """Slice valid records and deduplicate them in the shuffle that ordering them needs anyway.
+def deduplicate(signals: DataFrame) -> DataFrame:
+    """Keep one record per user and time, the one with the lowest ``record_id``."""
+    return _lowest_per_instant(signals).drop("has_rivals")
 
-    Only a flood of rows at one instant gets a shuffle of its own, before which it collapses.
+
+def unique_in_slices(records: DataFrame, cuts: timeline.Cuts) -> DataFrame:
+    """Slice and deduplicate valid records; ``has_rivals`` marks those that displaced others.
+
+    This happens in the shuffle and sort that the trajectory rules need anyway. Only a flood of rows
+    at one instant gets a shuffle of its own, before which it collapses.
     """
-    sliced = timeline.apply_cuts(records, cuts)
-    if not timeline.has_crowded_instant(cuts):
-        sliced = sliced.repartition("user_id", *timeline.SLICE_COLUMNS)
-    return deduplicate(sliced, *aggregates)
+    if timeline.has_crowded_instant(cuts):
+        return timeline.apply_cuts(_lowest_per_instant(records), cuts)
+    order = f"{timeline.IN_SLICE}, record_id"
+    marked = assign(
+        timeline.apply_cuts(records, cuts),
+        is_repeat=f"ts <=> lag(ts) OVER ({order})",
+        has_rivals=f"ts <=> lead(ts) OVER ({order})",
+    )
+    return marked.where("NOT is_repeat").drop("is_repeat")
 
 
 def usable_cells(cells: DataFrame) -> DataFrame:
@@ -64,7 +74,8 @@ def sightings(signals: DataFrame, cells: DataFrame) -> DataFrame:
 
 def raw_points(signals: DataFrame, cells: DataFrame) -> DataFrame:
     """The valid, unique, located records, cut into slices and still with their radio noise."""
-    return locate(unique_in_slices(drop_invalid(signals), timeline.plan_cuts(signals)), cells)
+    unique = unique_in_slices(drop_invalid(signals), timeline.plan_cuts(signals))
+    return locate(unique.drop("has_rivals"), cells)
 
 
 def drift(max_kmh: float = DEFAULTS.max_kmh) -> Step:
@@ -119,12 +130,11 @@ def outcomes(signals: DataFrame, cells: DataFrame, limits: Thresholds = DEFAULTS
     duplicates are counted in one row.
     """
     drift_rule, ping_pong_rule = noise_rules(limits)
-    valid, cuts = drop_invalid(signals), timeline.plan_cuts(signals)
-    n_rivals = (F.count("*") - 1).alias("n_rivals")
-    unique = unique_in_slices(valid, cuts, n_rivals).join(usable_cells(cells), "cell_id", "left")
-    unique = materialize(unique)
+    valid = drop_invalid(signals)
+    unique = unique_in_slices(valid, timeline.plan_cuts(signals))
+    unique = materialize(unique.join(usable_cells(cells), "cell_id", "left"))
 
-    contested = unique.where("n_rivals > 0").selectExpr("user_id", "ts", "record_id AS winner")
+    contested = unique.where("has_rivals").selectExpr("user_id", "ts", "record_id AS winner")
     duplicates = (
         valid.join(materialize(contested), ["user_id", "ts"])
         .groupBy(*signals.columns, "winner")

@@ -52,13 +52,13 @@ def location_entropy(visits: DataFrame) -> DataFrame:
 def _novelty_total(cells: np.ndarray) -> int:
     """Sum over all positions of the length of the shortest stretch not seen before it."""
     text = "".join(map(chr, np.unique(cells, return_inverse=True)[1]))
-    total = known = 0
+    total = end = 0
     for start in range(len(text)):
         # What matched at the previous position still matches without its first symbol.
-        known = max(known - 1, 0)
-        while start + known < len(text) and text[start : start + known + 1] in text[:start]:
-            known += 1
-        total += known + 1
+        end = max(end, start)
+        while end < len(text) and text.find(text[start : end + 1], 0, start) >= 0:
+            end += 1
+        total += end - start + 1
     return total
 
 

@@ -32,7 +32,7 @@ class MatchSettings:
     n_candidates: int = 4
     """The junctions nearest to a cell that the device may have been at."""
     position_error_m: float = 300.0
-    """Standard deviation, per axis, of a device's offset from its cell: 0.85 of the median error."""
+    """Standard deviation, per axis, of a device's offset from its cell (0.85 median errors)."""
     detour_s: float = 90.0
     """Every so many seconds of further driving make a route less likely by a factor of e."""
 
@@ -95,7 +95,8 @@ def _legs(steps: DataFrame, options: DataFrame, routes: DataFrame, detour_s: flo
         .groupBy("cell_id", "next_cell")
         .agg(F.sort_array(F.collect_list(entry)).alias("matrix"))
     )
-    costs = F.expr("if(ts = depart_ts, transform(matrix, m -> m.cost + m.origin_cost), matrix.cost)")
+    with_origin = "transform(matrix, m -> m.cost + m.origin_cost)"
+    costs = F.expr(f"if(ts = depart_ts, {with_origin}, matrix.cost)")
     step = F.struct("ts", "next_ts", "is_timed", "cell_id", "next_cell", costs.alias("costs"))
     return (
         steps.join(matrices, ["cell_id", "next_cell"])

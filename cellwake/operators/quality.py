@@ -55,9 +55,9 @@ def with_streak(user_days: DataFrame) -> DataFrame:
 def user_coverage(sightings: DataFrame) -> DataFrame:
     """How often, how long and with what gaps each user is observed."""
     records = sightings.select("record_id", "user_id", "ts")
-    times = cleaning.unique_in_slices(records, timeline.plan_cuts(records)).drop("record_id")
+    times = cleaning.unique_in_slices(records, timeline.plan_cuts(records))
     gap = Step("gap_s", "ts", f"(unix_micros(ts) - unix_micros(before.ts)) / {clock.MICROS}")
-    gaps = timeline.scan(times, [gap], store=True)
+    gaps = timeline.scan(times.drop("record_id", "has_rivals"), [gap], store=True)
     days = gaps.groupBy("user_id", clock.day("ts").alias("day")).agg(
         F.count("*").alias("n_times"),
         F.min("ts").alias("first_ts"),

@@ -35,10 +35,7 @@ def _day_routes(dated_stays: DataFrame, place: str) -> DataFrame:
     )
 
 
-def daily_mobility(
-    stays: DataFrame, max_travel_s: int = DEFAULTS.max_travel_s, hours: AnchorHours = DEFAULT_HOURS
-) -> DataFrame:
-    """Places, time at home, range and travel for every day that a user's stays touch."""
+def _user_days(stays: DataFrame, max_travel_s: int, hours: AnchorHours) -> DataFrame:
     begins = clock.midnight("day")
     in_day = clock.micros_between(
         F.greatest(F.col("start_ts"), begins),
@@ -49,7 +46,7 @@ def daily_mobility(
     described = anchors.with_anchors(segmentation.with_trip(stays, max_travel_s), hours)
     return (
         _per_day_touched(described)
-        .groupBy("user_id", "day")
+        .groupBy("user_id", "day", F.col("home.zone_id").alias("home_zone"))
         .agg(
             F.count_distinct("cell_id").alias("n_cells"),
             (F.sum(in_day) / clock.MICROS).alias("stay_s"),
@@ -61,8 +58,35 @@ def daily_mobility(
     )
 
 
+def daily_mobility(
+    stays: DataFrame, max_travel_s: int = DEFAULTS.max_travel_s, hours: AnchorHours = DEFAULT_HOURS
+) -> DataFrame:
+    """Places, time at home, range and travel for every day that a user's stays touch."""
+    return _user_days(stays, max_travel_s, hours).drop("home_zone")
+
+
+def stay_at_home_index(
+    stays: DataFrame,
+    radius_m: float = 1000.0,
+    max_travel_s: int = DEFAULTS.max_travel_s,
+    hours: AnchorHours = DEFAULT_HOURS,
+) -> DataFrame:
+    """Per home zone and day, the observed residents who stayed within ``radius_m`` of home."""
+    return (
+        _user_days(stays, max_travel_s, hours)
+        .where("home_zone IS NOT NULL")
+        .groupBy("home_zone", "day")
+        .agg(
+            F.count("*").alias("n_users"),
+            F.count_if(F.col("max_from_home_m") <= radius_m).alias("n_near_home"),
+            F.try_divide(F.sum("home_s"), F.sum("stay_s")).alias("home_time_share"),
+            F.avg("distance_m").alias("mean_distance_m"),
+        )
+    )
+
+
 def motifs(stays: DataFrame) -> DataFrame:
-    """Count user-days by their shape, such as ``1-2-1``, with cells numbered by first appearance."""
+    """Count user-days by shape, such as ``1-2-1``, with cells numbered by first appearance."""
     numbers = F.expr("transform(route, cell -> array_position(places, cell))")
     counts = materialize(
         _day_routes(_per_day_touched(stays), "cell_id")

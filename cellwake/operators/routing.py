@@ -7,6 +7,7 @@ not on the number of trips.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -120,7 +121,11 @@ def _search_with_joins(pairs: DataFrame, links: DataFrame) -> DataFrame:
             .where("horizon_ms IS NULL OR total_ms < horizon_ms")
             .join(links, F.col("dest_node") == F.col("from_node"))
             .selectExpr(
-                "origin_node", "to_node", "total_ms + time_ms", "array(link_id) || backwards", "true"
+                "origin_node",
+                "to_node AS dest_node",
+                "total_ms + time_ms AS total_ms",
+                "array(link_id) || backwards AS backwards",
+                "true AS is_new",
             )
         )
         best = F.min(F.struct("total_ms", "backwards", "is_new")).alias("best")
@@ -179,16 +184,33 @@ def free_flow_times(
     )
 
 
-def link_volumes(
-    trips: DataFrame, cells: DataFrame, nodes: DataFrame, links: DataFrame
+def _load_on_links(
+    trips: DataFrame, by: Sequence[str], cells: DataFrame, nodes: DataFrame, links: DataFrame
 ) -> DataFrame:
-    """Send every trip along its fastest route and count trips per link and hour of departure."""
-    hour = clock.hour("depart_ts").alias("hour_of_day")
-    demand = _between_nodes(trips.groupBy("origin_cell", "dest_cell", hour).count(), cells, nodes)
+    """Send every trip along its fastest route and count ``n_trips`` per link and ``by``."""
+    demand = _between_nodes(trips.groupBy("origin_cell", "dest_cell", *by).count(), cells, nodes)
     return (
         fastest_routes(demand, usable_links(links, nodes))
         .join(demand, ["origin_node", "dest_node"])
-        .select(F.explode("link_ids").alias("link_id"), "hour_of_day", "count")
-        .groupBy("link_id", "hour_of_day")
+        .select(F.explode("link_ids").alias("link_id"), *by, "count")
+        .groupBy("link_id", *by)
         .agg(F.sum("count").alias("n_trips"))
     )
+
+
+def link_volumes(
+    trips: DataFrame, cells: DataFrame, nodes: DataFrame, links: DataFrame
+) -> DataFrame:
+    """The trips whose fastest route uses each link, by their hour of departure."""
+    hourly = trips.withColumn("hour_of_day", clock.hour("depart_ts"))
+    return _load_on_links(hourly, ["hour_of_day"], cells, nodes, links)
+
+
+def busiest_link_flows(
+    trips: DataFrame, cells: DataFrame, nodes: DataFrame, links: DataFrame, k: int = 10
+) -> DataFrame:
+    """Split the trips on the ``k`` busiest links, ties going to the lowest id, by zone pair."""
+    flows = materialize(_load_on_links(trips, ["origin_zone", "dest_zone"], cells, nodes, links))
+    totals = flows.groupBy("link_id").agg(F.sum("n_trips").alias("total"))
+    busiest = totals.orderBy(F.desc("total"), "link_id").limit(k)
+    return flows.join(busiest, "link_id").selectExpr(*flows.columns, "n_trips / total AS share")

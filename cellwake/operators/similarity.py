@@ -40,12 +40,13 @@ def travel_companions(
     dates = clock.slots_touched(clock.shifted("depart_ts", -tolerance_s), "depart_ts", clock.DAY_S)
     crowds = partners.groupBy(*bucket).count().where(F.col("count") > crowd_size)
     by_crowd = Window.partitionBy("user_a").orderBy(F.desc("crowd"), "day_no")
+    is_deferred = F.isnotnull("crowd") & (F.dense_rank().over(by_crowd) < min_days)
     probes = materialize(
         probes.withColumn("day_no", F.explode(dates))
         .join(crowds, bucket, "left")
         .repartition("user_a")
         .withColumn("crowd", F.sum("count").over(Window.partitionBy("user_a", "day_no")))
-        .withColumn("is_deferred", F.isnotnull("crowd") & (F.dense_rank().over(by_crowd) < min_days))
+        .withColumn("is_deferred", is_deferred)
         .drop("count", "crowd")
     )
 

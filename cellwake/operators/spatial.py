@@ -90,9 +90,10 @@ def nearest(places: DataFrame, sites: DataFrame, site_id: str, k: int = 1) -> Da
     """
     cube = ["size", *_AXES]
     indexed = _in_every_cube(_with_position(sites.select(site_id, "lon", "lat")))
+    box = _corner("min").alias("low"), _corner("max").alias("high")
     occupied = (
         indexed.groupBy(*cube)
-        .agg(F.count("*").alias("n_sites"), _corner("min").alias("low"), _corner("max").alias("high"))
+        .agg(F.count("*").alias("n_sites"), *box)
         .where((F.col("n_sites") >= k) | (F.col("size") == CUBE_METRES[-1]))
     )
     to_far_corner = _squared_length("greatest(at.{0} - low.{0}, high.{0} - at.{0})")

@@ -29,13 +29,14 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _sql_files() -> dict[str, Path]:
+def sql_files() -> dict[str, Path]:
+    """The file of every query and intermediate relation that is defined in SQL, by name."""
     return {path.stem: path for path in _FOLDER.glob("*/*.sql")}
 
 
 def sql_definition(name: str) -> str:
     """One DuckDB statement for ``name``, including the definitions that its ``uses`` line names."""
-    files, parts = _sql_files(), {}
+    files, parts = sql_files(), {}
 
     def include(relation: str) -> None:
         text = files[relation].read_text(encoding="utf-8")
@@ -50,4 +51,4 @@ def sql_definition(name: str) -> str:
 
 def sql_definitions() -> dict[str, str]:
     """The definitions of all queries whose result SQL can state."""
-    return {name: sql_definition(name) for name in sorted(queries().keys() & _sql_files().keys())}
+    return {name: sql_definition(name) for name in sorted(queries().keys() & sql_files().keys())}

@@ -58,9 +58,10 @@ def merge_corrected_exports(
 ) -> DataFrame:
     """Upsert the re-exported lines into the stored feed and return the records that changed."""
     output, data = output_folder(spark, output, "corrections"), Tables(spark, tables)
-    if not workspace.exists(spark, f"{output}/merge"):
-        corrections.start_store(data["signals"], f"{output}/records")
-    return corrections.merge_corrections(data["signal_lines"], f"{output}/records", f"{output}/merge")
+    store, report = f"{output}/records", f"{output}/merge"
+    if not workspace.exists(spark, report):
+        corrections.start_store(data["signals"], store)
+    return corrections.merge_corrections(data["signal_lines"], store, report)
 
 
 def feed_quality_report(spark: SparkSession, tables: str) -> DataFrame:

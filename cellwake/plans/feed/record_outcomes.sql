@@ -4,8 +4,8 @@ WITH screened AS (
     SELECT *,
         CASE
             WHEN user_id IS NULL OR ts IS NULL OR cell_id IS NULL THEN 'invalid'
-            WHEN row_number() OVER (PARTITION BY user_id, ts, cell_id IS NULL ORDER BY record_id) > 1
-                THEN 'duplicate'
+            WHEN row_number() OVER (PARTITION BY user_id, ts, cell_id IS NULL ORDER BY record_id)
+                > 1 THEN 'duplicate'
             WHEN lon IS NULL OR lat IS NULL OR zone_id IS NULL THEN 'unlocated'
         END AS outcome
     FROM records LEFT JOIN cells USING (cell_id)

@@ -77,6 +77,11 @@ def daily_mobility(spark: SparkSession, tables: str) -> DataFrame:
     return routines.daily_mobility(Tables(spark, tables).stays())
 
 
+def stay_at_home_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Track, per home zone and day, how many residents keep near home and how far all travel."""
+    return routines.stay_at_home_index(Tables(spark, tables).stays())
+
+
 def daily_motifs(spark: SparkSession, tables: str) -> DataFrame:
     """Count the shapes of people's days, such as out and back, whatever the places."""
     return routines.motifs(Tables(spark, tables).stays())

@@ -1,6 +1,7 @@
 -- uses: stay_days
 WITH stops AS (
-    SELECT user_id, day, start_ts, min(start_ts) OVER (PARTITION BY user_id, day, cell_id) AS first_ts
+    SELECT user_id, day, start_ts,
+        min(start_ts) OVER (PARTITION BY user_id, day, cell_id) AS first_ts
     FROM stay_days
     QUALIFY cell_id IS DISTINCT FROM lag(cell_id) OVER (PARTITION BY user_id, day ORDER BY start_ts)
 ),

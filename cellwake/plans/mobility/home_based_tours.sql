@@ -6,7 +6,8 @@ WITH absences AS (
     WHERE cell_id = home_cell
 ),
 arrivals AS (
-    SELECT *, lag(cell_id) OVER (PARTITION BY user_id ORDER BY start_ts) AS came_from FROM user_stays
+    SELECT *, lag(cell_id) OVER (PARTITION BY user_id ORDER BY start_ts) AS came_from
+    FROM user_stays
 )
 SELECT user_id, leave_ts, return_ts, count(*) - 1 AS n_stops,
     first(cell_id ORDER BY end_ts - start_ts DESC, start_ts) FILTER (start_ts < return_ts)

@@ -20,7 +20,8 @@ placed AS (
         USING (user_id, cell_id)
 )
 SELECT user_id, place_id, count(DISTINCT cell_id) AS n_cells, count(*) AS n_stays,
-    sum(micros) / 1e6 AS dwell_s, weighted_avg(lon, micros) AS lon, weighted_avg(lat, micros) AS lat,
+    sum(micros) / 1e6 AS dwell_s,
+    weighted_avg(lon, micros) AS lon, weighted_avg(lat, micros) AS lat,
     (row_number() OVER (PARTITION BY user_id ORDER BY dwell_s DESC, place_id))::INT AS rank_no
 FROM placed
 GROUP BY user_id, place_id

@@ -6,7 +6,8 @@ WITH marked AS (
     WINDOW w AS (PARTITION BY user_id ORDER BY ts)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY ts) AS visit_no FROM marked
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY ts) AS visit_no
+    FROM marked
 )
 SELECT user_id, cell_id, lon, lat, zone_id, min(ts) AS start_ts, max(ts) AS end_ts,
     count(*) AS n_records

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwake.operators import centrality, flows, quality, regions, register
+from cellwake.operators import centrality, flows, quality, radio, regions, register
 from cellwake.plans.tables import Tables
 from cellwake.sources import writers
 from cellwake.sources.workspace import output_folder
@@ -43,6 +43,17 @@ def cell_outages(spark: SparkSession, tables: str) -> DataFrame:
     return quality.cell_outages(data["signals"], data["cells"])
 
 
+def cell_position_estimates(spark: SparkSession, tables: str) -> DataFrame:
+    """Locate cells by their handover neighbours, to find those that the register has wrong."""
+    data = Tables(spark, tables)
+    return radio.estimate_positions(data["signals"], data["cells"])
+
+
+def ping_pong_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Name the pairs of cells that devices bounce between, whose handover settings need tuning."""
+    return radio.ping_pong_pairs(Tables(spark, tables).raw_points())
+
+
 def cell_transitions(spark: SparkSession, tables: str) -> DataFrame:
     """Build the directed graph of moves from cell to cell."""
     data = Tables(spark, tables)

@@ -14,7 +14,8 @@ turns AS (
         lag(state) OVER (PARTITION BY cell_id ORDER BY valid_from NULLS FIRST)
 ),
 periods AS (
-    SELECT *, lead(valid_from) OVER (PARTITION BY cell_id ORDER BY valid_from NULLS FIRST) AS valid_to
+    SELECT *,
+        lead(valid_from) OVER (PARTITION BY cell_id ORDER BY valid_from NULLS FIRST) AS valid_to
     FROM turns
 )
 SELECT cell_id,

@@ -1,6 +1,7 @@
 -- uses: clean_points, user_weights
 WITH placed AS (
-    SELECT user_id, date_trunc('hour', ts) + to_hours(ahead) AS at_ts, arg_max(zone_id, ts) AS zone_id
+    SELECT user_id, date_trunc('hour', ts) + to_hours(ahead) AS at_ts,
+        arg_max(zone_id, ts) AS zone_id
     FROM clean_points, range(7) t(ahead)
     WHERE at_ts BETWEEN ts AND ts + INTERVAL 6 HOUR
     GROUP BY ALL

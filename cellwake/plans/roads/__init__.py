@@ -24,6 +24,12 @@ def road_link_volumes(spark: SparkSession, tables: str) -> DataFrame:
     return routing.link_volumes(data.trips(), *_network(data))
 
 
+def busiest_link_flows(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """Show whose trips load the busiest road links, and so whom a closure would affect."""
+    data = Tables(spark, tables)
+    return routing.busiest_link_flows(data.trips(), *_network(data), k)
+
+
 def map_match_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Recover the road links that each trip most likely followed, from the cells on its way."""
     data = Tables(spark, tables)

@@ -78,7 +78,8 @@ def _split(lines: DataFrame) -> DataFrame:
     is_one_object = line.rlike(r"\A\s*\{") & (_json_member("[1]", "long") == F.xxhash64(line))
     typed = F.lit(True)
     for name in RECORD_COLUMNS:
-        typed &= _json_type(f"[0].{name}").isin("VOID", "BIGINT" if name in ID_COLUMNS else "STRING")
+        expected = "BIGINT" if name in ID_COLUMNS else "STRING"
+        typed &= _json_type(f"[0].{name}").isin("VOID", expected)
     texts = {
         name: F.when(is_csv, _csv_text(i)).otherwise(_json_member(f"[0].{name}", "string"))
         for i, name in enumerate(RECORD_COLUMNS)
@@ -97,6 +98,10 @@ def _split(lines: DataFrame) -> DataFrame:
     )
 
 
+def _strict_cast(name: str, pattern: str, to_type: str) -> Column:
+    return F.when(F.col(name).rlike(pattern), F.col(name).try_cast(to_type))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the record's columns, ``status`` and, for rejected lines, the ``reason``.
 
@@ -104,10 +109,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     give a well-typed record with a ``record_id``, and else ``accepted``.
     """
     line = F.col("raw_line")
-    values = {
-        name: F.when(F.col(name).rlike(_INTEGER), F.col(name).try_cast("long")) for name in ID_COLUMNS
-    }
-    values["ts"] = F.when(F.col("ts").rlike(_INSTANT), F.col("ts").try_cast("timestamp"))
+    values = {name: _strict_cast(name, _INTEGER, "long") for name in ID_COLUMNS}
+    values["ts"] = _strict_cast("ts", _INSTANT, "timestamp")
     reason = (
         F.when(~F.col("fmt").isin("csv", "json"), "unknown_format")
         .when(~F.col("fits"), "malformed")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from cellwake.functions import clock
 from cellwake.sources import workspace
 
+_TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
+
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that it enters."""
@@ -23,8 +26,16 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
+def _require_table(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but a table that Spark wrote, in case of a mistyped path."""
+    names = (found.rsplit("/", 1)[1] for found in workspace.matching(spark, f"{path}/*"))
+    if workspace.is_file(spark, path) or not all(map(_TABLE_ENTRY.match, names)):
+        raise FileExistsError(f"{path} holds something other than a table; choose another path")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path``."""
+    _require_table(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
 
@@ -42,6 +53,8 @@ def write_partitions(
     Rebalancing lets Spark split large partitions and merge small ones, so a date is neither
     written by a single task nor scattered over one file per task.
     """
+    if not keep_others:
+        _require_table(rows.sparkSession, path)
     (
         (rows.hint("rebalance", *by) if rebalance else rows)
         .sortWithinPartitions(*by, *sort_by)

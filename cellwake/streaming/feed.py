@@ -43,7 +43,9 @@ def _is_marker() -> Column:
     return F.isnull("record_id") & (F.col("event_type") == END_OF_INPUT)
 
 
-def timely_points(signals: DataFrame, cells: DataFrame, delay_s: int = ALLOWED_DELAY_S) -> DataFrame:
+def timely_points(
+    signals: DataFrame, cells: DataFrame, delay_s: int = ALLOWED_DELAY_S
+) -> DataFrame:
     """The located records that arrive 0 to ``delay_s`` after their time, with a watermark.
 
     End markers pass as rows without a user, because they have to advance the watermark.

@@ -18,6 +18,7 @@ from tests.build import at, ring
 FLOODER = 2**63 - 1
 USERS = [-(2**63), -5, 0, *range(1, 22)]
 MINUTES = 14 * 24 * 60
+RESET_CLOCK = datetime(1969, 12, 31, 23, 40)
 STEP = 1 / 128
 
 MASTS = [(10 + x * STEP, 50 + y * STEP) for x, y in product(range(4), range(3))]
@@ -85,7 +86,7 @@ def _signals(rng: random.Random) -> list[tuple]:
             ts = at(minute, rng.choice([0] * 10 + [-1, 1]))
             received = at(minute + rng.choice([0, 5, 5, 5, 5, 120] * 8 + [-480, 125, 3000]))
             if rng.random() < 0.005:
-                ts = rng.choice([None, datetime(1969, 12, 31, 23, 40) + timedelta(0, minute % 2400)])
+                ts = rng.choice([None, RESET_CLOCK + timedelta(seconds=minute % 2400)])
             event = rng.choice(["periodic", "handover", " Data ", "SMS", "reject", None])
             row = (next(ids), user if rng.random() > 0.005 else None, ts, cell, event, received)
             rows += [row] * rng.choice([1] * 30 + [2, 3])
@@ -97,13 +98,15 @@ def _signal_lines(rng: random.Random, signals: list[tuple]) -> list[tuple]:
     lines = [("a+b 100%.csv", "csv", ",".join(names)), ("_blank", "csv", None), ("", "xml", "<a/>")]
     for record_id, user, ts, cell, event, _ in rng.choices(signals[:150], k=200):
         ts = rng.choice([ts, ts, ts, None, at(rng.randrange(MINUTES))])
-        values = [record_id + rng.choice([0, 0, 10**6]), user, ts and f"{ts.isoformat()}Z", cell, event]
+        record_id += rng.choice([0, 0, 10**6])
+        values = [record_id, user, ts and f"{ts.isoformat()}Z", cell, event]
         if rng.random() < 0.15:
             values[rng.randrange(4)] = rng.choice(["n/a", None, 2**63, "2025-02-30T00:00:00Z"])
         as_csv = ",".join("" if value is None else f'"{value}"' for value in values)
         as_json = json.dumps(dict(zip(names, values)))
         files = [("a+b 100%.csv", "csv", as_csv), ("探针/2=x.json", "json", as_json)]
-        lines.append(rng.choice([*files, ("mixed", "csv", as_csv[:-1]), ("mixed", "json", as_json)]))
+        files += [("mixed", "csv", as_csv[:-1]), ("mixed", "json", as_json)]
+        lines.append(rng.choice(files))
     return [(line_id, *line) for line_id, line in enumerate(lines)]
 
 
@@ -146,7 +149,7 @@ def _fixes(rng: random.Random) -> list[tuple]:
 def _cell_changes(rng: random.Random) -> list[tuple]:
     rows = []
     for change_id in range(80):
-        values = rng.choice([(*MASTS[0], 1), (*MASTS[1], 1), (10.5, 50.5, None), (None, None, None)])
+        values = rng.choice([(*MASTS[0], 1), (*MASTS[1], 1), (10.5, 50.5, None), (None,) * 3])
         effective = rng.choice([None, *(at(day * 1440 + 600) for day in range(0, 14, 2))])
         row = (change_id, rng.choice([0, 1, 2, 91, 999]), effective, rng.random() < 0.3, *values)
         rows += [row] * rng.choice([1, 2])
@@ -159,7 +162,7 @@ def _roads(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     ends = [(a, b) for a in spots for b in (a - 10, a - 1, a + 1, a + 10) if b in spots]
     ends = [*rng.sample(ends, len(ends) - 12), *rng.sample(ends, 10), (11, 11), (11, 404)]
     lengths, speeds = [400] * 30 + [0, None], [30] * 20 + [70] * 10 + [0, None]
-    links = [(i - 20, a, b, rng.choice(lengths), rng.choice(speeds)) for i, (a, b) in enumerate(ends)]
+    links = [(i - 20, *ab, rng.choice(lengths), rng.choice(speeds)) for i, ab in enumerate(ends)]
     spots |= {99: spots[22], 100: (11.9, 51.0)}
     return [(node, *spot) for node, spot in spots.items()], links
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 from concurrent.futures import Executor, Future
 from pathlib import Path
 
@@ -56,8 +57,8 @@ class City:
         """The result of an SQL definition in DuckDB."""
         return self._duckdb.sql(catalog.sql_definition(name)).to_arrow_table()
 
-    def sql(self, statement: str, *uses: str) -> pd.DataFrame:
-        """Run a statement in DuckDB, in which the SQL definitions ``uses`` are tables."""
-        for name in uses:
+    def sql(self, statement: str) -> pd.DataFrame:
+        """Run a statement in DuckDB, in which the SQL definitions can be named like tables."""
+        for name in catalog.sql_files().keys() & set(re.findall(r"\w+", statement)):
             self._duckdb.sql(f"CREATE TABLE IF NOT EXISTS {name} AS {catalog.sql_definition(name)}")
         return self._duckdb.sql(statement).df()

@@ -16,13 +16,13 @@ from tests.compare import assert_same, haversine_m, tuples
 
 @checks("stays_by_distance")
 def test_stays_by_distance(city, query):
-    points = tuples(city.sql("FROM clean_points", "clean_points"))
+    points = tuples(city.sql("FROM clean_points"))
     assert_same(city.table(query), brute_force.stays_by_distance(points))
 
 
 @checks("resolve_oscillations")
 def test_oscillations_are_dropped_and_the_rest_is_stored(city, query):
-    points = city.sql("SELECT record_id, user_id, ts, cell_id FROM clean_points", "clean_points")
+    points = city.sql("SELECT record_id, user_id, ts, cell_id FROM clean_points")
     dropped = list(brute_force.oscillations(tuples(points)))
     assert_same(city.table(query), dropped)
     stored = pd.read_parquet(city.output(query)).get("record_id", [])
@@ -31,7 +31,7 @@ def test_oscillations_are_dropped_and_the_rest_is_stored(city, query):
 
 @checks("movement_predictability")
 def test_predictability(city, query):
-    stays = tuples(city.sql("FROM user_stays", "user_stays"))
+    stays = tuples(city.sql("FROM user_stays"))
     lists = {u: [s.cell_id for s in own] for u, own in brute_force.per_user(stays, "start_ts")}
     expected = [
         (user, len(cells), len(set(cells)), *brute_force.predictability(cells))
@@ -45,8 +45,7 @@ def test_predictability(city, query):
 def test_frequent_sequences(city, query):
     days = city.sql(
         "SELECT list(zone_id ORDER BY start_ts) AS zones FROM user_stays"
-        " GROUP BY user_id, start_ts::DATE",
-        "user_stays",
+        " GROUP BY user_id, start_ts::DATE"
     )
     routes = [[zone for zone, _ in groupby(zones)] for zones in days.zones]
     found = brute_force.frequent_sequences(routes, max(3, math.ceil(len(routes) / 100)))
@@ -58,11 +57,10 @@ def test_frequent_sequences(city, query):
 def test_exposure(city, query):
     seeds = city.sql(
         "SELECT user_id FROM venue_stays JOIN venues USING (venue_id)"
-        " WHERE kind = 'stadium' AND start_ts::DATE = '2025-03-05'",
-        "venue_stays",
+        " WHERE kind = 'stadium' AND start_ts::DATE = '2025-03-05'"
     )
     exposed = dict.fromkeys(seeds.user_id, (pd.Timestamp("2025-03-05"), 0))
-    for user, other, day in tuples(city.sql("SELECT DISTINCT * FROM contacts ORDER BY day", "contacts")):
+    for user, other, day in tuples(city.sql("SELECT DISTINCT * FROM contacts ORDER BY day")):
         if other in exposed and exposed[other][0] < day:
             offer = (day, exposed[other][1] + 1)
             exposed[user] = min(exposed.get(user, offer), offer)
@@ -72,11 +70,12 @@ def test_exposure(city, query):
 
 @checks("cell_centrality")
 def test_centrality_is_the_walkers_long_run_share(city, query):
-    moves = city.sql("FROM cell_transitions", "cell_transitions")
+    moves = city.sql("FROM cell_transitions")
     cells = np.union1d(moves.from_cell, moves.to_cell)
     n = len(cells)
     weights = np.zeros((n, n), dtype=int)
-    weights[cells.searchsorted(moves.from_cell), cells.searchsorted(moves.to_cell)] = moves.n_transitions
+    ends = cells.searchsorted(moves.from_cell), cells.searchsorted(moves.to_cell)
+    weights[ends] = moves.n_transitions
     n_in, n_out = weights.sum(axis=0), weights.sum(axis=1)
     scores = uniform = np.ones(n) / max(n, 1)
     follow = np.where(n_out[:, None] > 0, weights / np.maximum(n_out, 1)[:, None], uniform)
@@ -92,7 +91,7 @@ def test_balanced_matrix_is_a_scaling_that_meets_the_census(city, result):
     assert len(result) == len(homes) * len(works)
     if result.empty:
         return
-    observed = {row[:2]: row[2] for row in tuples(city.sql("FROM commute_matrix_job", "commute_matrix_job"))}
+    observed = {row[:2]: row[2] for row in tuples(city.sql("FROM commute_matrix_job"))}
     assert all(row.n_users == observed.get(row[:2], 0) for row in tuples(result))
     matrix = result.pivot(index="home_zone", columns="work_zone")
     commuters = matrix.commuters.to_numpy()
@@ -109,7 +108,7 @@ def test_gravity_model_solves_the_likelihood_equations(city, result):
         "SELECT zone_id, population, jobs, avg(lon) AS lon, avg(lat) AS lat"
         " FROM zones JOIN cells USING (zone_id) WHERE lon + lat IS NOT NULL GROUP BY ALL"
     ).fillna(0)
-    observed = {row[:2]: row[2] for row in tuples(city.sql("FROM commute_matrix_job", "commute_matrix_job"))}
+    observed = {row[:2]: row[2] for row in tuples(city.sql("FROM commute_matrix_job"))}
     factors = {
         (a.zone_id, b.zone_id): (a.population, b.jobs, haversine_m(a.lon, a.lat, b.lon, b.lat))
         for a in tuples(zones)
@@ -146,10 +145,14 @@ def routed_trips(city):
     routes_from = cache(lambda origin: brute_force.fastest_routes(origin, links))
     return [
         (trip, routes_from(node_of[trip.origin_cell]).get(node_of[trip.dest_cell]))
-        for trip in tuples(city.sql("FROM user_trips", "user_trips"))
+        for trip in tuples(city.sql("FROM user_trips"))
     ]
 
 
+def link_uses(city):
+    return [(trip, link) for trip, route in routed_trips(city) if route for link in route[1]]
+
+
 @checks("trip_free_flow_times")
 def test_free_flow_times(city, query):
     n_trips, times = Counter(), defaultdict(list)
@@ -167,7 +170,18 @@ def test_free_flow_times(city, query):
 
 @checks("road_link_volumes")
 def test_link_volumes(city, query):
-    volumes = Counter(
-        (link, trip.depart_ts.hour) for trip, route in routed_trips(city) if route for link in route[1]
-    )
+    volumes = Counter((link, trip.depart_ts.hour) for trip, link in link_uses(city))
     assert_same(city.table(query), [(*key, n) for key, n in volumes.items()])
+
+
+@checks("busiest_link_flows")
+def test_flows_over_the_busiest_links(city, query):
+    totals = Counter(link for _, link in link_uses(city))
+    busiest = sorted(totals, key=lambda link: (-totals[link], link))[:10]
+    flows = Counter((link, trip.origin_zone, trip.dest_zone) for trip, link in link_uses(city))
+    expected = [
+        (link, origin, dest, n, n / totals[link])
+        for (link, origin, dest), n in flows.items()
+        if link in busiest
+    ]
+    assert_same(city.table(query), expected)

@@ -25,8 +25,7 @@ def test_reach(city, result):
         "SELECT ['zone_day', 'zone', 'day', 'all'][grouping(zone_id, day) + 1] AS level,"
         " zone_id, day, count(*) AS n_rows, count(DISTINCT user_id) AS n_users"
         " FROM (SELECT *, ts::DATE AS day FROM sightings)"
-        " GROUP BY CUBE (zone_id, day) HAVING n_rows > 0",
-        "sightings",
+        " GROUP BY CUBE (zone_id, day) HAVING n_rows > 0"
     )
     both = result.merge(exact)
     assert len(both) == len(result) == len(exact)
@@ -35,13 +34,14 @@ def test_reach(city, result):
 
 @checks("approx_zone_overlap")
 def test_zone_overlap(city, result):
-    audiences = city.sql("SELECT zone_id, list(DISTINCT user_id) FROM sightings GROUP BY 1", "sightings")
+    audiences = city.sql("SELECT zone_id, list(DISTINCT user_id) FROM sightings GROUP BY 1")
     users = {zone: set(ids) for zone, ids in tuples(audiences)}
     pairs = [row[:2] for row in tuples(result)]
     assert sorted(pairs) == list(combinations(sorted(users), 2))
     either = [len(users[a] | users[b]) for a, b in pairs]
+    both = [len(users[a] & users[b]) for a, b in pairs]
     assert_within_five_percent(result.est_either - either, either)
-    assert_within_five_percent(result.est_both - [len(users[a] & users[b]) for a, b in pairs], either)
+    assert_within_five_percent(result.est_both - both, either)
     assert result.est_both.between(0, result.est_either).all()
 
 
@@ -49,8 +49,7 @@ def test_zone_overlap(city, result):
 def test_dwell_quantiles(city, result):
     visits = city.sql(
         "SELECT zone_id, list_sort(list((epoch_us(end_ts) - epoch_us(start_ts)) / 1e6))"
-        " FROM user_visits GROUP BY 1",
-        "user_visits",
+        " FROM user_visits GROUP BY 1"
     )
     durations = dict(tuples(visits))
     wanted = [(zone, pct) for zone in sorted(durations) for pct in (25, 50, 75, 90, 99)]
@@ -79,8 +78,7 @@ def test_busy_devices(city, result):
 def test_similar_users(city, result):
     places = city.sql(
         "SELECT user_id, list(DISTINCT cell_id) AS cells FROM user_stays"
-        " GROUP BY 1 HAVING len(cells) >= 5 ORDER BY 1",
-        "user_stays",
+        " GROUP BY 1 HAVING len(cells) >= 5 ORDER BY 1"
     )
     qualifying = {
         (user_a, user_b, len(a & b), len(a & b) / len(a | b))
@@ -116,7 +114,7 @@ def test_coverage_shares_agree_with_random_spots(city, result):
 
 @checks("functional_regions")
 def test_regions_are_connected_and_beat_greedy_merging(city, result):
-    trips = tuples(city.sql("SELECT origin_cell, dest_cell FROM user_trips", "user_trips"))
+    trips = tuples(city.sql("SELECT origin_cell, dest_cell FROM user_trips"))
     ends = pd.Series([cell for trip in trips for cell in trip]).value_counts()
     assert dict(zip(result.cell_id, result.n_trip_ends)) == ends.to_dict()
     if result.empty:
@@ -140,8 +138,7 @@ def test_release_is_the_true_count_plus_laplace_noise(city, query, result):
         grid AS (SELECT zone_id, DATE '2025-03-03' + n::INT AS day FROM zones, range(14) t(n))
         SELECT day, zone_id, count(user_id) AS n_users
         FROM grid LEFT JOIN main USING (day, zone_id) GROUP BY ALL
-        """,
-        "sightings",
+        """
     )
     both = result.merge(exact)
     assert len(both) == len(result) == len(exact)
@@ -159,25 +156,26 @@ def test_each_pseudonym_stands_for_one_consenting_user_day(city, result):
         " time_bucket(INTERVAL 15 MINUTE, ts) AS slot_start, zone_id, count(*) AS n_points"
         " FROM clean_points"
         " WHERE user_id NOT IN (SELECT user_id FROM subscribers WHERE opted_out_ts IS NOT NULL)"
-        " GROUP BY ALL",
-        "clean_points",
+        " GROUP BY ALL"
     )
 
     def days(rows):
-        return sorted(sorted(row[1:] for row in tuples(day)) for _, day in rows.groupby("pseudonym"))
+        groups = rows.groupby("pseudonym")
+        return sorted(sorted(row[1:] for row in tuples(day)) for _, day in groups)
 
     assert days(result) == days(exact)
 
 
 @checks("stratified_user_panel")
 def test_panel_holds_a_tenth_of_each_zone_with_whole_trajectories(city, query, result):
-    homes = city.sql("SELECT user_id, zone_id FROM home_work_anchors WHERE kind = 'home'", "home_work_anchors")
+    homes = city.sql("SELECT user_id, zone_id FROM home_work_anchors WHERE kind = 'home'")
     assert sorted(row[:2] for row in tuples(result)) == sorted(tuples(homes))
     for _, stratum in result.groupby("home_zone"):
         n_drawn = math.ceil(len(stratum) / 10)
         assert stratum.is_drawn.sum() == n_drawn
-        assert {row[2:5] for row in tuples(stratum)} == {(len(stratum), n_drawn, len(stratum) / n_drawn)}
-    points = city.sql("SELECT record_id, user_id FROM clean_points", "clean_points")
+        sizes = len(stratum), n_drawn, len(stratum) / n_drawn
+        assert {row[2:5] for row in tuples(stratum)} == {sizes}
+    points = city.sql("SELECT record_id, user_id FROM clean_points")
     columns = ["record_id", "weight"]
     stored = pd.read_parquet(city.output(query) / "points").reindex(columns=columns)
     assert sorted(tuples(stored)) == sorted(tuples(points.merge(result[result.is_drawn])[columns]))

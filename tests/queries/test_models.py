@@ -33,7 +33,7 @@ def assert_good_clusters(vectors, labels, max_share):
 
 @checks("next_place_model")
 def test_next_place_beats_the_commonest_destination(city, result):
-    trips = city.sql("FROM user_trips", "user_trips")
+    trips = city.sql("FROM user_trips")
     assert_same_rows(result, trips[trips.depart_ts >= CUT])
     assert result.predicted_zone.isin(city.sql("FROM cells").zone_id.dropna()).all()
     if len(result) >= 1000:
@@ -68,8 +68,7 @@ def test_stay_activity_beats_the_commonest_activity(city, result):
             ON d.user_id = s.user_id AND lower(trim(activity)) IN {ACTIVITIES}
             AND abs(epoch_us(d.end_ts) - epoch_us(s.start_ts)) <= 900e6
         QUALIFY row_number() OVER (PARTITION BY s.user_id, s.start_ts ORDER BY gap, entry_id) = 1
-        """,
-        "user_stays",
+        """
     )
     assert_same_rows(result, stays[stays.start_ts >= CUT])
     assert result.predicted_activity.isin(ACTIVITIES).all()
@@ -101,8 +100,7 @@ def test_held_out_machines_outscore_handsets(city, result):
 def test_land_use_clusters_are_tight(city, query, result):
     counts = city.sql(
         "SELECT cell_id, hour(ts) + if(isodow(ts) > 5, 24, 0) AS bin,"
-        " count(DISTINCT (user_id, ts::DATE)) AS n FROM clean_points GROUP BY ALL",
-        "clean_points",
+        " count(DISTINCT (user_id, ts::DATE)) AS n FROM clean_points GROUP BY ALL"
     )
     counts = counts.pivot(index="cell_id", columns="bin", values="n").fillna(0)
     totals = counts.sum(axis=1)
@@ -119,13 +117,14 @@ def test_land_use_clusters_are_tight(city, query, result):
 def test_mobility_segments_are_tight(city, query, result):
     expected = city.sql(
         """
-        WITH travel AS (SELECT user_id, count(*) AS n, avg(distance_m) AS m FROM user_trips GROUP BY 1)
-        SELECT user_id, count(DISTINCT start_ts::DATE) AS n_days, count(DISTINCT cell_id) AS n_cells,
-            coalesce(max(n), 0) / n_days AS trips_per_day, coalesce(max(m), 0) / 1000 AS mean_trip_km
+        WITH travel AS (
+            SELECT user_id, count(*) AS n, avg(distance_m) AS m FROM user_trips GROUP BY 1
+        )
+        SELECT user_id, count(DISTINCT start_ts::DATE) AS n_days,
+            count(DISTINCT cell_id) AS n_cells, coalesce(max(n), 0) / n_days AS trips_per_day,
+            coalesce(max(m), 0) / 1000 AS mean_trip_km
         FROM user_stays LEFT JOIN travel USING (user_id) GROUP BY 1 ORDER BY 1
-        """,
-        "user_stays",
-        "user_trips",
+        """
     ).set_index("user_id")
     result = result.set_index("user_id").sort_index()
     pd.testing.assert_frame_equal(result.drop(columns="segment_no"), expected)
@@ -139,10 +138,10 @@ def test_mobility_segments_are_tight(city, query, result):
 
 @checks("presence_forecast")
 def test_forecast_beats_each_zones_mean(city, result):
-    series = city.sql("SELECT slot_start, zone_id, n_users FROM presence_anomalies", "presence_anomalies")
+    series = city.sql("SELECT slot_start, zone_id, n_users FROM presence_anomalies")
     assert_same_rows(result, series[series.slot_start >= CUT])
     assert result.forecast_users.between(0, np.inf, inclusive="left").all()
-    if city.sql("FROM clean_points", "clean_points").user_id.nunique() >= 100:
+    if city.sql("FROM clean_points").user_id.nunique() >= 100:
         flat = result.zone_id.map(series[series.slot_start < CUT].groupby("zone_id").n_users.mean())
         error = (result.forecast_users - result.n_users).abs().mean()
         assert error <= 0.75 * (flat - result.n_users).abs().mean()
@@ -150,7 +149,7 @@ def test_forecast_beats_each_zones_mean(city, result):
 
 @checks("map_match_trips")
 def test_matched_links_form_timed_paths_within_their_trips(city, result):
-    trips = city.sql("FROM user_trips", "user_trips")
+    trips = city.sql("FROM user_trips")
     links = city.sql("FROM road_links WHERE length_m > 0 AND speed_kmh > 0")
     matched = result.merge(trips).merge(links).sort_values(["user_id", "depart_ts", "seq_no"])
     assert len(matched) == len(result)
@@ -173,8 +172,7 @@ def test_matched_routes_lie_nearer_to_satellite_fixes_than_straight_lines(city,
         JOIN cells a ON a.cell_id = origin_cell JOIN cells b ON b.cell_id = dest_cell
         WHERE ts BETWEEN depart_ts AND arrive_ts AND accuracy_m <= 100 AND f.lon * f.lat != 0
             AND distance_m > 3000
-        """,
-        "user_trips",
+        """
     )
     passed = result.melt(["user_id", "depart_ts"], ["from_node", "to_node"], value_name="node_id")
     near = fixes.merge(passed).merge(city.sql("SELECT node_id, lon AS x, lat AS y FROM road_nodes"))

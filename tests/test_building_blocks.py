@@ -28,12 +28,13 @@ POSITIONS = "id BIGINT, lon DOUBLE, lat DOUBLE"
 @pytest.mark.parametrize(("interpolate", "method"), [(False, "inverted_cdf"), (True, "linear")])
 def test_percentiles_are_exact(spark, interpolate, method):
     rng = np.random.default_rng(0)
-    groups = [[5.0], [1.0, 2.0], [0.0] * 70 + [1.0] * 30, rng.normal(0, 1000, 999).round(-1).tolist()]
+    spread_out = rng.normal(0, 1000, 999).round(-1).tolist()
+    groups = [[5.0], [1.0, 2.0], [0.0] * 70 + [1.0] * 30, spread_out]
     rows = [(key, value) for key, values in enumerate(groups) for value in [*values, None]]
     wanted = {"p1": 1, "p50": 50, "p70": 70, "p100": 100}
-    found = ranking.percentiles(table(spark, "k INT, v DOUBLE", rows), ["k"], "v", wanted, interpolate)
-    percents = list(wanted.values())
-    assert_same(found, [(k, *np.percentile(v, percents, method=method)) for k, v in enumerate(groups)])
+    values, percents = table(spark, "k INT, v DOUBLE", rows), list(wanted.values())
+    expected = [(k, *np.percentile(v, percents, method=method)) for k, v in enumerate(groups)]
+    assert_same(ranking.percentiles(values, ["k"], "v", wanted, interpolate), expected)
 
 
 def test_nearest_in_time_takes_the_lowest_id_among_equally_near_marks(spark):
@@ -75,7 +76,7 @@ def test_polygons_of_any_size_hold_their_edges_but_not_their_notches(spark):
     places = table(spark, POSITIONS, [(i, *spot) for i, spot in enumerate(spots)])
     venues = table(spark, "venues", [(i, None, None, outline) for i, outline in polygons])
     found = spatial.within(places, venues, "venue_id", "outline").select("id", "venue_id")
-    assert_same(found, [(i, venue) for i, holders in enumerate(spots.values()) for venue in holders])
+    assert_same(found, [(i, venue) for i, ids in enumerate(spots.values()) for venue in ids])
 
 
 @pytest.mark.parametrize("k", [1, 3, 500])
@@ -135,7 +136,7 @@ def test_regions_recover_planted_groups(spark, max_edges):
 
 
 def test_pagerank_of_a_long_chain_that_ends_nowhere(spark):
-    chain = spark.range(29).selectExpr("id AS from_cell", "id + 1 AS to_cell", "3L AS n_transitions")
+    chain = spark.range(29).selectExpr("id from_cell", "id + 1 to_cell", "3L n_transitions")
     visits = np.cumsum(0.85 ** np.arange(30))
     found = centrality.pagerank(chain).select("cell_id", "score")
     assert_same(found, enumerate(visits / visits.sum()), rtol=1e-7)
@@ -144,7 +145,9 @@ def test_pagerank_of_a_long_chain_that_ends_nowhere(spark):
 @pytest.mark.parametrize("crowd_size", [0, 3, 1000])
 def test_deferring_crowded_dates_loses_no_companions(spark, crowd_size):
     rng, trip = random.Random(3), namedtuple("trip", "user depart arrive")
-    starts = {(rng.randrange(14), 1440 * rng.randrange(5) + rng.randrange(-15, 15)) for _ in range(90)}
+    starts = {
+        (rng.randrange(14), 1440 * rng.randrange(5) + rng.randrange(-15, 15)) for _ in range(90)
+    }
     trips = [trip(user, start, start + rng.choice([20, 30])) for user, start in sorted(starts)]
     days = {}
     for a, b in product(trips, trips):

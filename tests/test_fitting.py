@@ -4,24 +4,34 @@ from itertools import permutations
 
 import pytest
 
-from cellwake.models import balancing, clustering, forecast, gravity, next_place, population
+from cellwake.models import (
+    balancing,
+    clustering,
+    forecast,
+    gravity,
+    next_place,
+    population,
+    training,
+)
 from cellwake.models.forest import Classifier
 from tests.build import at, table
 from tests.compare import assert_same, frame
 
 PAIRS = "home_zone INT, work_zone INT, n_users DOUBLE, population INT, jobs INT, distance_m DOUBLE"
-TRIPS = "user_id BIGINT, origin_cell BIGINT, origin_zone BIGINT, dest_zone BIGINT, depart_ts TIMESTAMP"
+TRIPS = (
+    "user_id BIGINT, origin_cell BIGINT, origin_zone BIGINT, dest_zone BIGINT, depart_ts TIMESTAMP"
+)
 POWERS = list(gravity.FACTORS.values())
 
 
 def zone_pairs(spark, n_users, jobs=(5, 900, 40, 7, 300)):
-    residents = (100, 20, 3000, 50, 700)
-    pairs = [(a, b, residents[a], jobs[b], 500.0 * abs(a - b)) for a, b in permutations(range(5), 2)]
+    people = (100, 20, 3000, 50, 700)
+    pairs = [(a, b, people[a], jobs[b], 500.0 * abs(a - b)) for a, b in permutations(range(5), 2)]
     return table(spark, PAIRS, [(a, b, n_users(*rest), *rest) for a, b, *rest in pairs])
 
 
 def test_gravity_model_recovers_planted_powers(spark):
-    pairs = zone_pairs(spark, lambda people, jobs, metres: 3 * people**0.8 * jobs**1.1 / metres**1.5)
+    pairs = zone_pairs(spark, lambda people, jobs, m: 3 * people**0.8 * jobs**1.1 / m**1.5)
     assert gravity.fit_gravity(pairs).select(POWERS).first() == pytest.approx((0.8, 1.1, -1.5))
 
 
@@ -68,7 +78,8 @@ def test_a_forecast_does_not_see_the_hours_it_forecasts(spark):
 
 def test_next_place_prefers_own_habits_and_falls_back_on_everyones(spark):
     history = [(1, 5, 50, 60, at(0))] * 2 + [(user, 5, 50, 70, at(0)) for user in range(2, 9)]
-    later = table(spark, TRIPS, [(1, 5, 50, 0, at(1440)), (99, 5, 50, 0, at(0)), (98, 6, 51, 0, at(0))])
+    asked = [(1, 5, 50, 0, at(1440)), (99, 5, 50, 0, at(0)), (98, 6, 51, 0, at(0))]
+    later = table(spark, TRIPS, asked)
     for trips, expected in ((history, [60, 70, 70]), ([], [None] * 3)):
         predicted = next_place.predict(next_place.fit(table(spark, TRIPS, trips)), later)
         assert_same(predicted.select("user_id", "predicted_zone"), zip([1, 99, 98], expected))
@@ -83,6 +94,20 @@ def test_a_saved_classifier_can_be_reused_and_knows_classes_it_never_saw(spark,
     assert all(probabilities[2] == 0 for probabilities in found.probabilities)
 
 
+def test_training_does_not_depend_on_how_the_examples_are_partitioned(spark, tmp_path):
+    classifier = Classifier(features=["x"], label="kind", classes=["a", "b"], n_trees=3)
+    rows = spark.range(300).selectExpr("id % 40 AS x", "if(hash(id) > 0, 'a', 'b') AS kind")
+    models = (classifier.fit(rows.repartition(n), f"{tmp_path}/{n}") for n in (1, 7))
+    first, second = (classifier.predict(model, rows).collect() for model in models)
+    assert first == second
+
+
+def test_equal_examples_are_all_kept_for_training(spark):
+    rows = spark.range(25_000).selectExpr("array(least(id, 1)) AS v")
+    laid_out = training.in_fixed_order(rows, rows.v)
+    assert_same(laid_out.groupBy("features").count().select("count"), [(1,), (24_999,)])
+
+
 @pytest.mark.parametrize("n_distinct", [1, 3, 5, 6])
 def test_there_are_as_many_clusters_as_the_distinct_vectors_allow(spark, n_distinct):
     rows = spark.range(200).selectExpr(f"array(double(least(id, {n_distinct - 1})), 0D) AS v")

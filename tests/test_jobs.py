@@ -20,8 +20,8 @@ def test_ingest_loads_no_file_twice_even_after_a_stop(spark, tmp_path, stop_at):
     # The export lines are made up for the test, the damaged one included.
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()
-    lines = "record_id,user_id,ts,cell_id,event_type\r\n1,7,2025-03-03T08:00:00Z,1,sms\r\n\r\n1,7\r\n"
-    (landing / "probe 1+2.csv").write_bytes(lines.encode())
+    lines = ["record_id,user_id,ts,cell_id,event_type", "1,7,2025-03-03T08:00:00Z,1,sms", "", "1,7"]
+    (landing / "probe 1+2.csv").write_bytes("\r\n".join(lines).encode())
     ingest.ingest_folder(spark, str(landing), output)
 
     (landing / "b.json.gz").write_bytes(gzip.compress(b'{"record_id": 2}\n{"record_id": 2}\n'))
@@ -33,7 +33,8 @@ def test_ingest_loads_no_file_twice_even_after_a_stop(spark, tmp_path, stop_at):
 
     expected = [("probe 1+2.csv", "sms", DAYS[0]), *[("b.json.gz", None, None)] * 2]
     assert_same(records.select("file_name", "event_type", "day"), expected)
-    assert_same(spark.read.parquet(f"{output}/quarantine"), [("probe 1+2.csv", "1,7", "malformed", 0)])
+    quarantine = spark.read.parquet(f"{output}/quarantine")
+    assert_same(quarantine, [("probe 1+2.csv", "1,7", "malformed", 0)])
     counts = ingest.read_ledger(spark, output).select("n_lines", "n_accepted", "n_skipped")
     assert_same(counts, [(4, 1, 2), (2, 2, 0)])
 
@@ -80,7 +81,8 @@ def test_corrections_move_records_between_days_and_survive_a_stop(spark, tmp_pat
     changes = corrections.merge_corrections(lines, store, str(tmp_path / "first"))
     assert_same(changes.select("record_id", "action"), [(1001, "updated"), (7, "inserted")])
     stored = corrections.feed_store(spark, store).read().select("record_id", "cell_id", "day")
-    assert_same(stored, [(7, None, None), (1001, None, DAYS[1]), (1002, 1, DAYS[1]), (1003, 1, DAYS[2])])
+    expected = [(7, None, None), (1001, None, DAYS[1]), (1002, 1, DAYS[1]), (1003, 1, DAYS[2])]
+    assert_same(stored, expected)
     assert "day=2025-03-05" not in rewritten(before, tmp_path / "store")
     assert corrections.merge_corrections(lines, store, str(tmp_path / "second")).isEmpty()
 
@@ -94,7 +96,8 @@ def test_erasure_leaves_no_file_with_the_user_and_keeps_everyone_else(spark, tmp
     with pytest.raises(InterruptedError):
         archive.erase_users(str(tmp_path), users)
 
-    assert_same(archive.erase_users(str(tmp_path), users), [(DAYS[0], 2, 0, 0, 2), (DAYS[1], 1, 0, 0, 1)])
+    report = archive.erase_users(str(tmp_path), users)
+    assert_same(report, [(DAYS[0], 2, 0, 0, 2), (DAYS[1], 1, 0, 0, 1)])
     assert_same(spark.read.parquet(str(tmp_path)).drop("day"), kept)
     assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).where("user_id = 2").isEmpty()
     assert "day=2025-03-04" not in rewritten(before, tmp_path)

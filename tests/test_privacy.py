@@ -5,7 +5,7 @@ from tests.build import table, track
 from tests.compare import assert_same, frame
 
 
-def test_pseudonyms_depend_on_user_date_and_secret_and_the_plan_hides_the_keys(spark, cells, capsys):
+def test_pseudonyms_depend_on_user_date_and_a_secret_that_plans_hide(spark, cells, capsys):
     # The secrets are made up for the test.
     rows = track("A@0 C@1439 A@1440", 1) + track("A@0", 2)
     points = cleaning.locate(table(spark, "signals", rows), cells)

@@ -98,6 +98,15 @@ def test_rewriting_one_day_leaves_the_others_untouched(spark, tmp_path):
     assert_same(stored.select("record_id", "day"), expected)
 
 
+def test_a_mistyped_output_path_is_not_overwritten(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            writers.write_table(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     filled = PartitionedStore(spark, str(tmp_path), "value INT, part INT", by="part")
