@@ -14,13 +14,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwake.functions import clock
+from cellwake.functions import clock, geo
 from cellwake.operators import cleaning, routing, spatial
 from cellwake.sources.workspace import materialize
 
 _TRIP = ("user_id", "depart_ts")
 _NODES = ["origin_node", "dest_node"]
-_NO_ROUTE_COST = 1e9
 
 
 @dataclass(frozen=True)
@@ -33,6 +32,8 @@ class MatchSettings:
     """The junctions nearest to a cell that the device may have been at."""
     position_error_m: float = 300.0
     """Standard deviation, per axis, of a device's offset from its cell (0.85 median errors)."""
+    outlier_m: float = 5000.0
+    """A brief excursion that sticks out further than this is radio noise."""
     detour_s: float = 90.0
     """Every so many seconds of further driving make a route less likely by a factor of e."""
 
@@ -58,14 +59,34 @@ def _waypoints(points: DataFrame, trips: DataFrame, slot_s: int) -> DataFrame:
     return on_the_way.union(trips.selectExpr(*_TRIP, ends, "false"))
 
 
-def _cheapest_states(step_costs: np.ndarray) -> list[int]:
-    """Viterbi's algorithm: each step's costs are a flat square matrix from state to state."""
+def _without_outliers(waypoints: DataFrame, cells: DataFrame, outlier_m: float) -> DataFrame:
+    """Drop the jumps that cleaning cannot see: double ones, and those next to a silence.
+
+    Such a waypoint is much further from those two steps before and after it than they are from
+    each other.
+    """
+    trip = Window.partitionBy(*_TRIP).orderBy("ts").rowsBetween(-2, 2)
+    here = F.struct("lon", "lat")
+    from_both = F.least(*(geo.distance_m("lon", "lat", f"{end}.lon", f"{end}.lat") for end in "ab"))
+    sticks_out = from_both - geo.distance_m("a.lon", "a.lat", "b.lon", "b.lat")
+    return (
+        cleaning.locate(waypoints, cells)
+        .withColumns({"a": F.first(here).over(trip), "b": F.last(here).over(trip)})
+        .where(sticks_out <= outlier_m)
+        .select(*waypoints.columns)
+    )
+
+
+def _cheapest_states(step_costs: np.ndarray) -> list[int] | None:
+    """Viterbi's algorithm on one flat square matrix per step; ``None`` if no path is drivable."""
     n_states = round(len(step_costs[0]) ** 0.5)
     totals, came_from = np.zeros(n_states), []
     for costs in step_costs:
         options = totals[:, None] + costs.reshape(n_states, n_states)
         came_from.append(options.argmin(axis=0))
         totals = options.min(axis=0)
+    if np.isinf(totals.min()):
+        return None
     states = [totals.argmin()]
     for choices in reversed(came_from):
         states.append(choices[states[-1]])
@@ -88,7 +109,7 @@ def _step_options(steps: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _legs(steps: DataFrame, options: DataFrame, routes: DataFrame, detour_s: float) -> DataFrame:
     """The steps of every trip with the junctions that the model chooses for their ends."""
-    driving = F.coalesce(F.col("time_ms") / (1000 * detour_s), F.lit(_NO_ROUTE_COST))
+    driving = F.coalesce(F.col("time_ms") / (1000 * detour_s), F.lit(np.inf))
     entry = F.struct("i", "j", (driving + F.col("dest_cost")).alias("cost"), "origin_cost")
     matrices = materialize(
         options.join(routes.drop("link_ids"), _NODES, "left")
@@ -158,7 +179,8 @@ def match_trips(
     """The links of each trip in order of ``seq_no``, with estimated times of entry and exit.
 
     ``is_timed`` marks the links between two sightings on the way. Elsewhere the times include an
-    unknown wait at the origin or destination. A trip that never leaves one junction has no rows.
+    unknown wait at the origin or destination. A trip that never leaves one junction, or whose
+    waypoints no road connects, has no rows.
     """
     settings = settings or MatchSettings()
     links = materialize(routing.usable_links(links, nodes))
@@ -179,27 +201,34 @@ def match_trips(
         "is_timed": F.col("is_moving") & F.lead("is_moving").over(order),
     }
     waypoints = _waypoints(points, materialize(trips), settings.slot_s)
+    waypoints = _without_outliers(waypoints, cells, settings.outlier_m)
     steps = materialize(waypoints.withColumns(following).where("next_ts IS NOT NULL"))
     options = materialize(_step_options(steps, materialize(candidates)))
     routes = materialize(routing.fastest_routes(options, links))
     return _along_links(_legs(steps, options, routes, settings.detour_s), routes, links)
 
 
-def link_speeds(matched: DataFrame, links: DataFrame, slot_s: int = clock.QUARTER_S) -> DataFrame:
+def link_speeds(
+    matched: DataFrame, links: DataFrame, slot_s: int = clock.QUARTER_S, baseline_m: int = 5000
+) -> DataFrame:
     """The space-mean speed per link and slot of entry, from the timed rows of matched trips.
 
-    ``congestion`` is the share of the speed limit that is lost, from 0 to 1.
+    Cell positions are too coarse to time one link, so each pass takes the trip's pace over the
+    ``baseline_m`` around it. ``congestion`` is the share of the speed limit that is lost.
     """
+    trip = Window.partitionBy(*_TRIP)
+    around = trip.orderBy("driven_m").rangeBetween(-baseline_m // 2, baseline_m // 2)
+    seconds = clock.seconds_between("enter_ts", "exit_ts")
     return (
         matched.where("is_timed AND exit_ts > enter_ts")
-        .groupBy("link_id", clock.slot_start("enter_ts", slot_s).alias("slot_start"))
+        .join(links.selectExpr("link_id", "length_m", "speed_kmh AS limit_kmh"), "link_id")
+        .withColumn("driven_m", F.sum("length_m").over(trip.orderBy("seq_no")))
+        .withColumn("pace", F.sum(seconds).over(around) / F.sum("length_m").over(around))
+        .groupBy("link_id", clock.slot_start("enter_ts", slot_s).alias("slot_start"), "limit_kmh")
         .agg(
             F.count("*").alias("n_passes"),
             F.count_distinct("user_id").alias("n_users"),
-            F.avg(clock.seconds_between("enter_ts", "exit_ts")).alias("mean_time_s"),
+            (3.6 / F.avg("pace")).alias("speed_kmh"),
         )
-        .join(links.selectExpr("link_id", "length_m", "speed_kmh AS limit_kmh"), "link_id")
-        .withColumn("speed_kmh", F.col("length_m") / F.col("mean_time_s") * 3.6)
         .withColumn("congestion", F.expr("greatest(1 - speed_kmh / limit_kmh, 0)"))
-        .drop("length_m")
     )

@@ -9,7 +9,7 @@ import pytest
 
 from tests import brute_force
 from tests.city import checks
-from tests.compare import haversine_m, tuples
+from tests.compare import tuples
 
 
 def assert_within_five_percent(errors, sizes):
@@ -91,6 +91,11 @@ def test_similar_users(city, result):
     assert all(similarity < 1 for *_, similarity in qualifying - reported)
 
 
+def unit_vectors(lon, lat):
+    lon, lat = np.radians(lon), np.radians(lat)
+    return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
 @checks("mast_coverage_shares")
 def test_coverage_shares_agree_with_random_spots(city, result):
     masts = city.sql(
@@ -98,15 +103,14 @@ def test_coverage_shares_agree_with_random_spots(city, result):
     )
     zones = city.sql("SELECT zone_id, boundary FROM zones WHERE boundary IS NOT NULL")
     assert set(result.zone_id) == set(zones.zone_id)
-    rng = np.random.default_rng(0)
+    rng, towards_masts = np.random.default_rng(0), unit_vectors(masts.lon, masts.lat).T
     for zone, boundary in tuples(zones):
         box = pd.DataFrame(list(boundary))
         lon, lat = rng.uniform(box.min(), box.max(), (100_000, 2)).T
         within = brute_force.inside(list(boundary), lon, lat)
-        from_corner = haversine_m(masts.lon, masts.lat, *box.min())
-        near = masts[from_corner <= from_corner.min() + 2 * haversine_m(*box.min(), *box.max())]
-        distances = [haversine_m(m.lon, m.lat, lon[within], lat[within]) for m in tuples(near)]
-        expected = near.id.iloc[np.argmin(distances, axis=0)].value_counts(normalize=True)
+        spots = np.array_split(unit_vectors(lon[within], lat[within]), 100)
+        nearest = np.concatenate([(some @ towards_masts).argmax(axis=1) for some in spots])
+        expected = masts.id.iloc[nearest].value_counts(normalize=True)
         shares = result[result.zone_id == zone].set_index("mast_id").share
         assert shares.sum() == pytest.approx(1) and (shares > 0).all()
         assert shares.sub(expected, fill_value=0).abs().max() < 0.008

@@ -14,7 +14,7 @@ CUT = pd.Timestamp("2025-03-13")
 def assert_same_rows(result, expected):
     """``result`` has the rows of ``expected`` in the columns that the two have in common."""
     shared = [name for name in result if name in expected]
-    found, wanted = (rows[shared].astype(object).fillna("") for rows in (result, expected))
+    found, wanted = (rows[shared].fillna("") for rows in (result, expected))
     assert sorted(tuples(found)) == sorted(tuples(wanted))
 
 
@@ -163,7 +163,7 @@ def test_matched_links_form_timed_paths_within_their_trips(city, result):
 
 
 @checks("map_match_trips")
-def test_matched_routes_lie_nearer_to_satellite_fixes_than_straight_lines(city, result):
+def test_matched_routes_lie_nearer_to_satellite_fixes_than_cells_or_straight_lines(city, result):
     fixes = city.sql(
         """
         SELECT DISTINCT fix_id, user_id, depart_ts, f.lon, f.lat,
@@ -174,15 +174,28 @@ def test_matched_routes_lie_nearer_to_satellite_fixes_than_straight_lines(city,
             AND distance_m > 3000
         """
     )
-    passed = result.melt(["user_id", "depart_ts"], ["from_node", "to_node"], value_name="node_id")
-    near = fixes.merge(passed).merge(city.sql("SELECT node_id, lon AS x, lat AS y FROM road_nodes"))
-    if near.fix_id.nunique() < 100:
-        return
-    to_route = haversine_m(near.lon, near.lat, near.x, near.y).groupby(near.fix_id).min()
-    line = (np.linspace(fixes[f"{axis}_a"], fixes[f"{axis}_b"], 20) for axis in ("lon", "lat"))
-    to_line = haversine_m(fixes.lon.to_numpy(), fixes.lat.to_numpy(), *line).min(axis=0)
-    assert to_route.median() < 500
-    assert to_route.mean() < to_line.mean()
+    links = city.sql(
+        "SELECT link_id, a.lon AS lon_a, a.lat AS lat_a, b.lon AS lon_b, b.lat AS lat_b"
+        " FROM road_links JOIN road_nodes a ON a.node_id = from_node"
+        " JOIN road_nodes b ON b.node_id = to_node"
+    )
+    cells_seen = city.sql(
+        "SELECT user_id, depart_ts, lon AS lon_a, lat AS lat_a, lon AS lon_b, lat AS lat_b"
+        " FROM clean_points JOIN user_trips USING (user_id)"
+        " WHERE ts BETWEEN depart_ts AND arrive_ts"
+    )
+
+    def to_nearest(segments):
+        along = (np.linspace(segments[f"{x}_a"], segments[f"{x}_b"], 50) for x in ("lon", "lat"))
+        metres = haversine_m(segments.lon.to_numpy(), segments.lat.to_numpy(), *along).min(axis=0)
+        return pd.Series(metres).groupby(segments.fix_id).min()
+
+    positions = fixes[["fix_id", "user_id", "depart_ts", "lon", "lat"]]
+    to_route = to_nearest(positions.merge(result).merge(links))
+    if len(to_route) >= 100:
+        assert to_route.median() < 500
+        assert to_route.mean() < to_nearest(fixes).mean()
+        assert to_route.mean() < to_nearest(positions.merge(cells_seen)).mean()
 
 
 @checks("road_speeds")
