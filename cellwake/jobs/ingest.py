@@ -72,7 +72,12 @@ def ingest_folder(
 ) -> DataFrame:
     """Load the files under ``landing`` that the ledger does not list, and return all records."""
     ledger = read_ledger(spark, output)
-    batch = ledger.selectExpr("coalesce(max(batch) + 1, 0)").first()[0]
-    lines = exports.read_export_lines(spark, landing, line_sep=line_sep)
-    load_batch(lines.join(ledger, "file_name", "left_anti"), batch, output)
+    new_files = exports.list_exports(spark, landing).join(ledger, "file_name", "left_anti")
+    since = new_files.agg(F.unix_micros(F.min("landed_ts"))).first()[0]
+    if since is not None:
+        # The test on the time keeps the scan from opening the older files, which are all loaded.
+        lines = exports.read_export_lines(spark, landing, line_sep=line_sep)
+        recent = lines.where(F.unix_micros("landed_ts") >= since)
+        batch = ledger.selectExpr("coalesce(max(batch) + 1, 0)").first()[0]
+        load_batch(recent.join(ledger, "file_name", "left_anti"), batch, output)
     return read_records(spark, output)

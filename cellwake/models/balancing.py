@@ -82,7 +82,7 @@ def balance(
         "work_zone": zones.where("jobs > 0").selectExpr("zone_id AS work_zone", "jobs"),
     }
     matrix = materialize(
-        joins.zone_matrix(*totals.values(), "work_zone")
+        joins.zone_matrix(*totals.values())
         .join(commutes, list(totals), "left")
         .selectExpr(*totals, "coalesce(n_users, 0) AS n_users")
     )

@@ -29,7 +29,7 @@ def commuting_pairs(commutes: DataFrame, cells: DataFrame, zones: DataFrame) ->
     homes = centres.selectExpr("zone_id AS home_zone", "population", "centre AS home")
     workplaces = centres.selectExpr("zone_id AS work_zone", "jobs", "centre AS work")
     return (
-        joins.zone_matrix(homes.where("population > 0"), workplaces.where("jobs > 0"), "work_zone")
+        joins.zone_matrix(homes.where("population > 0"), workplaces.where("jobs > 0"))
         .withColumn("distance_m", geo.distance_m("home.lon", "home.lat", "work.lon", "work.lat"))
         .where("distance_m > 0")
         .join(commutes, ["home_zone", "work_zone"], "left")

@@ -11,7 +11,9 @@ from cellwake.functions import clock
 from cellwake.sources.workspace import materialize
 
 ROWS_PER_BLOCK = 2000
-MAX_MATRIX_ZONES = 50_000
+ZONES_PER_BLOCK = 250
+
+_BLOCKS = ("left_block", "right_block")
 
 
 def nearest_in_time(
@@ -55,6 +57,14 @@ def nearest_in_time(
     )
 
 
+def _dealt(n_own: Column, n_other: Column, own: str, other: str, by: list[str]) -> list[Column]:
+    """Put a row in one block of its own side, and copy it for each block of the other side."""
+    return [
+        F.pmod(F.xxhash64(*by), n_own).alias(own),
+        F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
+    ]
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = ROWS_PER_BLOCK
 ) -> DataFrame:
@@ -73,30 +83,22 @@ def spread_join(
         )
         .where("n_left * n_right > 1")
     )
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        n_own, n_other = (F.coalesce(f"n_{side}", F.lit(1)) for side in (own, other))
-        return rows.join(crowded, list(on), "left").select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), n_own).alias(f"{own}_block"),
-            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"{other}_block"),
-        )
-
-    blocks = ["left_block", "right_block"]
-    joined = dealt(left, "left", "right").join(dealt(right, "right", "left"), [*on, *blocks])
-    return joined.drop(*blocks)
+    n_left, n_right = (F.coalesce(name, F.lit(1)) for name in ("n_left", "n_right"))
+    left = left.join(crowded, list(on), "left").select(
+        *left.columns, *_dealt(n_left, n_right, *_BLOCKS, by=left.columns)
+    )
+    right = right.join(crowded, list(on), "left").select(
+        *right.columns, *_dealt(n_right, n_left, *reversed(_BLOCKS), by=right.columns)
+    )
+    return left.join(right, [*on, *_BLOCKS]).drop(*_BLOCKS)
 
 
-def zone_matrix(rows: DataFrame, columns: DataFrame, column_id: str) -> DataFrame:
-    """The cells of a full zone-by-zone matrix, for results that are defined as one.
+def zone_matrix(left: DataFrame, right: DataFrame, block_zones: int = ZONES_PER_BLOCK) -> DataFrame:
+    """The entries of a full zone-by-zone matrix, tile by tile, for results defined as one.
 
     Both inputs have one row per zone, so the size depends on the zoning and not on the traffic.
-    Only the zone ids are copied to every row, after a check of their number.
     """
-    ids = [row[0] for row in columns.select(column_id).take(MAX_MATRIX_ZONES + 1)]
-    if len(ids) > MAX_MATRIX_ZONES:
-        raise ValueError(f"a full matrix is limited to {MAX_MATRIX_ZONES} zones")
-    n_tasks = min(len(ids) // 100 + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    every_id = F.from_json(F.lit(str(ids)), "array<bigint>")
-    cells = rows.repartition(n_tasks).withColumn(column_id, F.explode(every_id))
-    return cells.join(columns, column_id).select(*rows.columns, *columns.columns)
+    n_left, n_right = (F.lit(side.count() // block_zones + 1) for side in (left, right))
+    left = left.select("*", *_dealt(n_left, n_right, *_BLOCKS, by=left.columns))
+    right = right.select("*", *_dealt(n_right, n_left, *reversed(_BLOCKS), by=right.columns))
+    return left.join(right, list(_BLOCKS)).drop(*_BLOCKS)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cellwake.functions import clock, geo
 from cellwake.operators import anchors, segmentation, timeline
 from cellwake.settings import DEFAULT_HOURS, DEFAULTS, AnchorHours
+from cellwake.sources import writers
 from cellwake.sources.workspace import materialize
 
 
@@ -143,7 +144,7 @@ def frequent_sequences(
     needed = max(min_user_days, math.ceil(n_days * Fraction(str(min_share))))
     if n_moving < needed:
         schema = "pattern STRING, n_zones INT, n_user_days BIGINT"
-        return stays.sparkSession.createDataFrame([], schema)
+        return writers.empty(stays.sparkSession, schema)
     # PrefixSpan rounds its share up to a count; half a day less is safe from rounding errors.
     miner = PrefixSpan(minSupport=(needed - 0.5) / n_moving, maxPatternLength=longest)
     return (

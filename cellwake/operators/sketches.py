@@ -80,7 +80,7 @@ def zone_overlap(sightings: DataFrame) -> DataFrame:
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", THETA_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
     return (
-        joins.zone_matrix(*sides, "zone_b")
+        joins.zone_matrix(*sides)
         .where("zone_a < zone_b")
         .withColumn("est_either", either)
         .select("zone_a", "zone_b", "est_either", F.least(both, "est_either").alias("est_both"))

@@ -24,10 +24,8 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
 
 
-def read_export_lines(
-    spark: SparkSession, folder: str, stream: bool = False, line_sep: str | None = None
-) -> DataFrame:
-    """Read ``file_name``, ``fmt`` and ``raw_line`` from all exports under ``folder``.
+def _export_columns() -> list[Column]:
+    """The ``file_name``, ``fmt`` and ``landed_ts`` of the export that a file is, or is part of.
 
     An export is a file, whose extension gives its format, or a folder of parts under
     ``fmt=.../file_name=...``.
@@ -38,20 +36,35 @@ def read_export_lines(
         return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
 
     def from_folder(key: str) -> Column:
+        # Escaped once as a folder name and once more as a URI.
         value = decoded(decoded(F.regexp_extract(path, f".*/{key}=([^/]*)/", 1)))
         value = F.when(value == "__HIVE_DEFAULT_PARTITION__", "").otherwise(value)
         return F.when(path.rlike("/fmt=[^/]*/file_name=[^/]*/[^/]*$"), value)
 
     name = decoded(F.col("_metadata.file_name"))
     extension = F.lower(F.regexp_extract(name, r"\.(\w+?)(\.gz|\.bz2|\.zst)?$", 1))
+    return [
+        F.coalesce(from_folder("file_name"), name).alias("file_name"),
+        F.coalesce(from_folder("fmt"), extension).alias("fmt"),
+        F.col("_metadata.file_modification_time").alias("landed_ts"),
+    ]
+
+
+def list_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The export files under ``folder``, without opening them."""
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    return files.select(*_export_columns())
+
+
+def read_export_lines(
+    spark: SparkSession, folder: str, stream: bool = False, line_sep: str | None = None
+) -> DataFrame:
+    """Each ``raw_line`` of the exports under ``folder``, with the columns of its export."""
     if stream:
         workspace.ensure_folder(spark, folder)
     reader = spark.readStream if stream else spark.read
-    return reader.text(folder, lineSep=line_sep, recursiveFileLookup=True).select(
-        F.coalesce(from_folder("file_name"), name).alias("file_name"),
-        F.coalesce(from_folder("fmt"), extension).alias("fmt"),
-        F.col("value").alias("raw_line"),
-    )
+    lines = reader.text(folder, lineSep=line_sep, recursiveFileLookup=True)
+    return lines.select(*_export_columns(), F.col("value").alias("raw_line"))
 
 
 def _csv_text(index: int) -> Column:

@@ -54,14 +54,17 @@ class PartitionedStore:
             workspace.touch(self.spark, f"{staging.path}/emptied/{name}")
         workspace.touch(self.spark, f"{staging.path}/ready")
         self._publish(staging.path)
+        # The marker goes first, so that a half-removed folder is never published.
+        staging.remove("ready")
         staging.remove()
 
     def recover(self) -> None:
         """Complete an update that stopped after staging. Writers call this before they read."""
         for ready in workspace.matching(self.spark, f"{self.path}/_staging/*/ready"):
             staged = ready.removesuffix("/ready")
-            if not workspace.exists(self.spark, f"{staged}.published"):
+            if not workspace.exists(self.spark, f"{staged}/recovered"):
                 self._publish(staged)
+                workspace.touch(self.spark, f"{staged}/recovered")
                 log.warning("completed a stopped update; %s is no longer needed", staged)
 
     def _publish(self, staged: str) -> None:
@@ -69,8 +72,6 @@ class PartitionedStore:
         writers.write_partitions(rows, self.path, self.by, rebalance=False)
         for name in self._folder_names(f"{staged}/emptied"):
             writers.write_table(rows.drop(self.by).where("false"), f"{self.path}/{name}")
-        # The marker lies outside the staged folder, so that a half-removed one is never published.
-        workspace.touch(self.spark, f"{staged}.published")
 
     def _folder_name(self, value: Partition) -> str:
         return f"{self.by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"

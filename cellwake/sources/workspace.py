@@ -73,16 +73,17 @@ class OwnFolder:
     """A folder under a new random name: the only kind of path that this library removes."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/{uuid.uuid4().hex}"
-        self._file_system, self._location = _file_system(spark, self.path)
+        self.spark, self.path = spark, f"{parent}/{uuid.uuid4().hex}"
 
-    def remove(self) -> None:
-        """Remove the folder now."""
-        self._file_system.delete(self._location, True)
+    def remove(self, entry: str = "") -> None:
+        """Remove the folder, or only one entry of it."""
+        file_system, location = _file_system(self.spark, f"{self.path}/{entry}")
+        file_system.delete(location, True)
 
     def remove_at_exit(self) -> None:
         """Remove the folder, which must exist by now, when the application ends."""
-        self._file_system.deleteOnExit(self._location)
+        file_system, location = _file_system(self.spark, self.path)
+        file_system.deleteOnExit(location)
 
 
 @contextmanager

@@ -6,11 +6,14 @@ and stopped again, as a scheduler would do it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellwake.jobs import deliveries
+from cellwake.sources import workspace, writers
 from cellwake.streaming import feed
 
 N_WAVES = 3
@@ -19,6 +22,13 @@ STORED_LINE_SEP = "\x1e\n"
 """Ends the lines of restored exports, so that a stray line break inside a line stays inside it."""
 
 
+def _land_once(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], object]) -> None:
+    """Land a wave, unless an earlier attempt at the same backfill has."""
+    if not workspace.exists(rows.sparkSession, f"{folder}/_landed"):
+        write(rows, folder)
+        workspace.touch(rows.sparkSession, f"{folder}/_landed")
+
+
 def replay_signals(
     signals: DataFrame, landing: str, job: DataStreamWriter, n_waves: int = N_WAVES
 ) -> None:
@@ -26,19 +36,20 @@ def replay_signals(
     for wave, days in enumerate(deliveries.in_runs(deliveries.delivery_days(signals), n_waves)):
         if wave:
             feed.run_available(job)
-        deliveries.delivered_on(signals, days).write.parquet(f"{landing}/{days[0]}")
+        _land_once(deliveries.delivered_on(signals, days), f"{landing}/{wave}", writers.write_table)
     feed.close_feed(signals.sparkSession, landing)
     feed.run_available(job)
 
 
-def restore_exports(lines: DataFrame, landing: str) -> None:
+def restore_exports(lines: DataFrame, folder: str) -> None:
     """Write stored export lines back as files, in the layout that the export reader knows."""
     (
         lines.select("fmt", "file_name", "raw_line")
         .hint("rebalance", "file_name")
-        .write.mode("append")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("fmt", "file_name")
-        .text(landing, lineSep=STORED_LINE_SEP)
+        .text(folder, lineSep=STORED_LINE_SEP)
     )
 
 
@@ -48,5 +59,5 @@ def replay_exports(
     """Feed all files of ``lines``, each of them whole, to the job that reads ``landing``."""
     wave_of_file = F.width_bucket(F.hash("file_name"), F.lit(-(2**31)), F.lit(2**31), n_waves)
     for wave in range(1, n_waves + 1):
-        restore_exports(lines.where(wave_of_file == wave), landing)
+        _land_once(lines.where(wave_of_file == wave), f"{landing}/{wave}", restore_exports)
         feed.run_available(job)

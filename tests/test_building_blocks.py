@@ -62,6 +62,11 @@ def test_spreading_a_crowded_key_keeps_every_pair_once(spark):
     assert_same(joins.spread_join(left, right, ["key"], block_rows=4), left.join(right, "key"))
 
 
+def test_a_tiled_zone_matrix_has_every_entry_once(spark):
+    matrix = joins.zone_matrix(spark.range(11).toDF("a"), spark.range(7).toDF("b"), block_zones=3)
+    assert_same(matrix, product(range(11), range(7)))
+
+
 def test_polygons_of_any_size_hold_their_edges_but_not_their_notches(spark):
     notched = [(0, 0), (4, 0), (4, 4), (2, 2), (0, 4)]
     polygons = [

@@ -118,7 +118,7 @@ def store(spark, tmp_path):
 def test_a_store_can_be_updated_from_itself_and_partitions_can_become_empty(store, tmp_path):
     store.replace([1, 2, None], store.read([1, 2, None]).where("value = 11"))
     assert_same(store.read(), [(11, 1), (40, 4)])
-    assert not list(tmp_path.glob("_staging/*/rows"))
+    assert not list(tmp_path.glob("_staging/*"))
 
 
 def test_an_update_that_stops_while_publishing_is_completed_exactly_once(store, tmp_path, stop_at):

@@ -5,11 +5,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cellwake.jobs import ingest
+from cellwake.plans import catalog
 from cellwake.sources import writers
 from cellwake.sources.store import PartitionedStore
 from cellwake.streaming import feed, file_ingest, positions, presence, trajectories
-from tests.build import arrow_table, at, ring, table, track
-from tests.compare import assert_same
+from tests.build import CELLS, arrow_table, at, ring, table, track, write_tables
+from tests.compare import assert_same, plain
 
 
 class Feed:
@@ -132,3 +133,18 @@ def test_files_are_ingested_exactly_once_across_a_stop(spark, live, stop_at):
     assert_same(ingest.read_records(spark, live.output).select("record_id"), [(1,), (1,), (2,)])
     ledger = ingest.read_ledger(spark, live.output).select("file_name", "n_rejected", "last_ts")
     assert_same(ledger, [("a.csv", 1, None), ("b.json", 0, at(0))])
+
+
+@pytest.mark.parametrize("name", ["stream_file_ingest", "live_presence_job"])
+def test_a_backfill_can_be_run_again_on_its_own_output(spark, tmp_path, name):
+    # The export lines are made up for the test; one has a line break inside a field.
+    lines = [(1, "a", "csv", '1,,,,"two\nlines"'), (2, "b", "csv", "2,,,,")]
+    folder = write_tables(tmp_path / "in", signals=track("A@0"), cells=CELLS, signal_lines=lines)
+    query = catalog.queries()[name]
+    first, second = (plain(query(spark, folder, str(tmp_path / "out"))) for _ in range(2))
+    assert_same(second, first)
+    expected = {
+        "stream_file_ingest": [(file, 1, 0, None, None) for file in "ab"],
+        "live_presence_job": [(at(0), 101, 1)],
+    }
+    assert_same(first, expected[name])
