@@ -209,12 +209,17 @@ def match_trips(
 
 
 def link_speeds(
-    matched: DataFrame, links: DataFrame, slot_s: int = clock.QUARTER_S, baseline_m: int = 5000
+    matched: DataFrame,
+    links: DataFrame,
+    slot_s: int = clock.QUARTER_S,
+    baseline_m: int = 5000,
+    max_kmh: float = 200.0,
 ) -> DataFrame:
     """The space-mean speed per link and slot of entry, from the timed rows of matched trips.
 
     Cell positions are too coarse to time one link, so each pass takes the trip's pace over the
-    ``baseline_m`` around it. ``congestion`` is the share of the speed limit that is lost.
+    ``baseline_m`` around it. A pass above ``max_kmh`` was not made by road and does not count.
+    ``congestion`` is the share of the speed limit that is lost.
     """
     trip = Window.partitionBy(*_TRIP)
     around = trip.orderBy("driven_m").rangeBetween(-baseline_m // 2, baseline_m // 2)
@@ -224,6 +229,7 @@ def link_speeds(
         .join(links.selectExpr("link_id", "length_m", "speed_kmh AS limit_kmh"), "link_id")
         .withColumn("driven_m", F.sum("length_m").over(trip.orderBy("seq_no")))
         .withColumn("pace", F.sum(seconds).over(around) / F.sum("length_m").over(around))
+        .where(F.col("pace") >= 3.6 / max_kmh)
         .groupBy("link_id", clock.slot_start("enter_ts", slot_s).alias("slot_start"), "limit_kmh")
         .agg(
             F.count("*").alias("n_passes"),
