@@ -20,6 +20,7 @@ ID_COLUMNS = ("record_id", "user_id", "cell_id")
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _CSV_LINE = r"\A" + ",".join([_CSV_FIELD] * len(RECORD_COLUMNS)) + r"\z"
 _CSV_HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in RECORD_COLUMNS) + r"\z"
+_JSON_MEMBERS = "STRUCT<" + ", ".join(f"{name}: VARIANT" for name in RECORD_COLUMNS) + ">"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
 
@@ -67,47 +68,44 @@ def read_export_lines(
     return lines.select(*_export_columns(), F.col("value").alias("raw_line"))
 
 
-def _csv_text(index: int) -> Column:
-    field = F.get("csv_fields", index)
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+def _csv_fields(line: Column) -> Column:
+    """The fields of a line without their quotes; null if quotes are misplaced."""
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def _json_member(path: str, as_type: str) -> Column:
-    return F.try_variant_get("json", f"${path}", as_type)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit("," + _CSV_FIELD))
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(line.rlike(_CSV_LINE), F.transform(quoted, unquoted))
 
 
-def _json_type(path: str) -> Column:
-    return F.coalesce(F.schema_of_variant(_json_member(path, "variant")), F.lit("VOID"))
+def _json_list(line: Column) -> Column:
+    """The line and its own hash, parsed as a list of two.
+
+    The parser stops after the first value. The hash is the second item only if the line is exactly
+    one value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line), F.lit("]")))
 
 
 def _split(lines: DataFrame) -> DataFrame:
     """Add the five fields as text, whether the line ``fits`` its format and if it is ``typed``."""
     line, is_csv, is_json = F.col("raw_line"), F.col("fmt") == "csv", F.col("fmt") == "json"
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit("," + _CSV_FIELD))
-    # The parser stops after the first value. Followed by its own hash in a list, a line passes
-    # only if it is exactly one value.
-    listed = F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line), F.lit("]"))
-    is_one_object = line.rlike(r"\A\s*\{") & (_json_member("[1]", "long") == F.xxhash64(line))
-    typed = F.lit(True)
-    for name in RECORD_COLUMNS:
+    is_one_value = F.try_variant_get("json", "$[1]", "long") == F.xxhash64(line)
+    members = F.try_variant_get("json", "$[0]", _JSON_MEMBERS)
+    typed, texts = F.lit(True), {}
+    for i, name in enumerate(RECORD_COLUMNS):
+        field, member = F.get("fields", i), F.col("members")[name]
         expected = "BIGINT" if name in ID_COLUMNS else "STRING"
-        typed &= _json_type(f"[0].{name}").isin("VOID", expected)
-    texts = {
-        name: F.when(is_csv, _csv_text(i)).otherwise(_json_member(f"[0].{name}", "string"))
-        for i, name in enumerate(RECORD_COLUMNS)
-    }
-    return lines.withColumns(
-        {
-            "csv_fields": F.when(is_csv & line.rlike(_CSV_LINE), fields),
-            "json": F.when(is_json, F.try_parse_json(listed)),
-        }
-    ).withColumns(
-        {
-            "fits": F.isnotnull("csv_fields") | is_one_object.eqNullSafe(True),
-            "typed": is_csv | typed,
-            **texts,
-        }
+        typed &= member.isNull() | F.schema_of_variant(member).isin("VOID", expected)
+        texts[name] = F.when(field != "", field).otherwise(member.try_cast("string"))
+    fits = F.size("fields").eqNullSafe(len(RECORD_COLUMNS)) | F.isnotnull("members")
+    return (
+        lines.withColumn("json", F.when(is_json, _json_list(line)))
+        .withColumn("members", F.when(is_one_value, members))
+        .withColumn("fields", F.when(is_csv, _csv_fields(line)))
+        .withColumns({"fits": fits, "typed": typed, **texts})
     )
 
 

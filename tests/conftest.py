@@ -17,7 +17,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--city",
         action="append",
-        help="check whole queries on 'awkward', 'empty' or a folder under TEST_DATA_DIR",
+        help="check whole queries on awkward[-SEED], empty or a folder under TEST_DATA_DIR",
     )
 
 
@@ -29,7 +29,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose time zone is not UTC and which cuts even small users into slices."""
+    """A session with a time zone other than UTC, small Arrow batches and small slices."""
     session = build_session(
         "tests",
         "local[*]",
@@ -37,6 +37,7 @@ def spark():
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
             "spark.ui.showConsoleProgress": "false",
             timeline.SLICE_ROWS_SETTING: "4",
         },
@@ -49,8 +50,9 @@ def spark():
 def city(request, spark, tmp_path_factory):
     """One folder of tables, on which the queries of all selected tests run side by side."""
     scratch = tmp_path_factory.mktemp("city")
-    if request.param == "awkward":
-        folder = build.write_tables(scratch / "tables", **awkward_city.tables())
+    if request.param.startswith("awkward"):
+        seed = map(int, request.param.split("-")[1:])
+        folder = build.write_tables(scratch / "tables", **awkward_city.tables(*seed))
     elif request.param == "empty":
         folder = build.write_tables(scratch / "tables")
     else:

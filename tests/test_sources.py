@@ -51,6 +51,8 @@ JSON_LINES = {
     '{"record_id": 1}, {"record_id": 2}': "malformed",
     '{"record_id": 1}]': "malformed",
     '[{"record_id": 1}]': "malformed",
+    "null": "malformed",
+    "7": "malformed",
     "{'record_id': 1}": "malformed",
     '{"record_id": "1"}': "wrong_type",
     '{"record_id": 1.5}': "wrong_type",
