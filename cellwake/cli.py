@@ -71,7 +71,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
-    """Store raw records by day, replacing only the days that they cover."""
+    """Store whole days of raw records, replacing these days and keeping the others."""
     writers.write_by_day(_read(spark, args, "signals"), args.archive)
 
 
@@ -86,6 +86,11 @@ def _merge_deliveries(spark: SparkSession, args: Namespace) -> None:
     deliveries.merge_deliveries(_read(spark, args, "signals"), args.days, args.output)
 
 
+def _start_store(spark: SparkSession, args: Namespace) -> None:
+    """Fill a store of one row per record, into which corrections can then be merged."""
+    corrections.start_store(_read(spark, args, "signals"), args.store)
+
+
 def _merge_corrections(spark: SparkSession, args: Namespace) -> None:
     """Upsert re-exported lines into a store of one row per record."""
     corrections.merge_corrections(_read(spark, args, "signal_lines"), args.store, args.report)
@@ -200,6 +205,7 @@ def build_parser() -> ArgumentParser:
     command(_archive, "signals archive", fmt)
     command(_erase, "archive subscribers report", fmt)
     command(_merge_deliveries, "signals output", fmt, days)
+    command(_start_store, "signals store", fmt)
     command(_merge_corrections, "signal_lines store report", fmt)
     command(_refresh_stays, "signals cells output", fmt, days, limits)
     on_feed = "landing cells output"

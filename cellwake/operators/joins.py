@@ -90,7 +90,8 @@ def spread_join(
     right = right.join(crowded, list(on), "left").select(
         *right.columns, *_dealt(n_right, n_left, *reversed(_BLOCKS), by=right.columns)
     )
-    return left.join(right, [*on, *_BLOCKS]).drop(*_BLOCKS)
+    # Size estimates do not know of the copies, so a broadcast has to be ruled out.
+    return left.join(right.hint("merge"), [*on, *_BLOCKS]).drop(*_BLOCKS)
 
 
 def zone_matrix(left: DataFrame, right: DataFrame, block_zones: int = ZONES_PER_BLOCK) -> DataFrame:
@@ -101,4 +102,4 @@ def zone_matrix(left: DataFrame, right: DataFrame, block_zones: int = ZONES_PER_
     n_left, n_right = (F.lit(side.count() // block_zones + 1) for side in (left, right))
     left = left.select("*", *_dealt(n_left, n_right, *_BLOCKS, by=left.columns))
     right = right.select("*", *_dealt(n_right, n_left, *reversed(_BLOCKS), by=right.columns))
-    return left.join(right, list(_BLOCKS)).drop(*_BLOCKS)
+    return left.join(right.hint("merge"), list(_BLOCKS)).drop(*_BLOCKS)

@@ -7,11 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED = {
+AT_START = {
     "spark.ui.enabled": "false",
+    # The trajectory stages generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",
     # Registers are joined without hints: Spark broadcasts them while their files are below this
     # size and falls back to a shuffle join, with skew handling, above it.
@@ -19,20 +24,17 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows here are narrow and cost much work each, so even small partitions deserve a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # The trajectory stages generate more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     name: str = "cellwake", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. ``conf`` and the cluster's own settings take precedence."""
-    settings = SparkConf().setAppName(name).setAll(list((conf or {}).items()))
-    if master:
-        settings.setMaster(master)
-    for key, value in RECOMMENDED.items():
-        settings.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=settings).getOrCreate()
+    """Start or reuse a session. ``conf`` overrides all of the settings above."""
+    builder = SparkSession.builder.appName(name).config(map={**AT_START, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in UNLESS_CONFIGURED.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -36,7 +36,7 @@ def close_feed(spark: SparkSession, landing: str, fmt: str = "parquet") -> None:
         "bigint(NULL) AS cell_id",
         f"'{END_OF_INPUT}' AS event_type",
         "timestamp(at) AS received_ts",
-    ).write.save(f"{landing}/{END_OF_INPUT}", format=fmt, mode="ignore", header="true")
+    ).write.save(f"{landing}/{END_OF_INPUT}", format=fmt, mode="append", header="true")
 
 
 def _is_marker() -> Column:

@@ -13,7 +13,15 @@ ROWS = track("A@0 A@30 C@60 C@70 C@600 C@630")
 @pytest.fixture
 def tables(spark, tmp_path):
     zones = [(101, None, None, None, None, None, None)]
-    return write_tables(tmp_path / "tables", signals=ROWS, cells=CELLS, zones=zones)
+    # The export line is made up for the test.
+    return write_tables(
+        tmp_path / "tables",
+        signals=ROWS,
+        cells=CELLS,
+        zones=zones,
+        subscribers=[(1, None, None, None, at(0))],
+        signal_lines=[(1, "a.csv", "csv", "7,,,,")],
+    )
 
 
 @pytest.fixture
@@ -56,6 +64,20 @@ def test_a_named_query_takes_its_own_parameters(spark, tables, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 48
 
 
+def test_an_archive_is_filled_and_erased_from(spark, tables, tmp_path):
+    archive = f"--archive {tmp_path}/archive"
+    run(f"archive {archive} --signals {tables}/signals.parquet")
+    run(f"erase {archive} --subscribers {tables}/subscribers.parquet --report {tmp_path}/out")
+    assert_same(spark.read.parquet(f"{tmp_path}/out"), [(at(0).date(), 6, 6, 1, 0)])
+
+
+def test_a_store_is_started_and_corrected(spark, tables, tmp_path):
+    store, lines = f"--store {tmp_path}/store", f"--signal-lines {tables}/signal_lines.parquet"
+    run(f"start-store {store} --signals {tables}/signals.parquet")
+    run(f"merge-corrections {store} {lines} --report {tmp_path}/report")
+    assert spark.read.parquet(f"{tmp_path}/store").count() == 7
+
+
 def test_help_lists_the_named_queries(capsys):
     with pytest.raises(SystemExit):
         run("query --help")

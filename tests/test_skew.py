@@ -1,16 +1,28 @@
-"""Busy devices are spread over tasks, and where they are cut never changes a result."""
+"""Busy devices and crowds are spread over tasks, and how they are split changes no result."""
 
 import random
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from cellwake.operators import cleaning, distance_stays, flows, segmentation, timeline
+from cellwake.operators import (
+    cleaning,
+    contacts,
+    distance_stays,
+    flows,
+    segmentation,
+    similarity,
+    timeline,
+)
 from cellwake.plans.tables import Tables
 from tests.build import CELLS, at, table, track, write_tables
 from tests.compare import assert_same
 
+CROWD = 200_000
+"""So many people that listing their pairs would not end in any reasonable time."""
+
 
 def restless_users(rng, n_users):
     """Rows of users who stay, flap and jump, with cuts at anything from none to all of them."""
@@ -88,3 +100,28 @@ def test_trips_take_one_pruned_scan_and_one_shuffle_of_the_records(spark, tmp_pa
     assert shuffles == ["user_id", "user_id, is_split, slice_no"]
     assert plan.count("FileScan") == 2 and "event_type" not in plan and "Python" not in plan
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(ts), IsNotNull(cell_id)]" in plan
+
+
+def test_a_crowds_contacts_are_counted_and_traced_without_listing_them(spark):
+    stays = spark.range(CROWD).selectExpr(
+        "id AS user_id",
+        "1L AS cell_id",
+        "timestamp_millis(86400000 + id * 20) AS start_ts",
+        "timestamp_seconds(86400 + 7200) AS end_ts",
+    )
+    matrix = contacts.contact_matrix(stays, table(spark, "subscribers", []))
+    assert_same(matrix.select("n_contacts"), [(CROWD * (CROWD - 1),)])
+    exposed = contacts.trace_exposure(stays, stays.where("user_id < 50000"), date(1970, 1, 1))
+    assert_same(exposed.groupBy("generation").count(), [(0, 50_000), (1, CROWD - 50_000)])
+
+
+def test_a_crowd_that_travels_together_twice_is_not_paired_with_itself(spark):
+    trips = spark.range(CROWD).selectExpr("id", "explode(sequence(0, if(id < 2, 2, 1))) AS day")
+    trips = trips.selectExpr(
+        "id AS user_id",
+        "1L AS origin_cell",
+        "2L AS dest_cell",
+        "timestamp_seconds(day * 86400 + 30000) AS depart_ts",
+        "timestamp_seconds(day * 86400 + 32000) AS arrive_ts",
+    )
+    assert_same(similarity.travel_companions(trips), [(0, 1, 3, 3)])
