@@ -145,7 +145,7 @@ def frequent_sequences(
     if n_moving < needed:
         schema = "pattern STRING, n_zones INT, n_user_days BIGINT"
         return writers.empty(stays.sparkSession, schema)
-    # PrefixSpan rounds its share up to a count; half a day less is safe from rounding errors.
+    # PrefixSpan takes the ceiling of share times days; half a day less keeps that exact.
     miner = PrefixSpan(minSupport=(needed - 0.5) / n_moving, maxPatternLength=longest)
     return (
         miner.findFrequentSequentialPatterns(days.where("size(sequence) > 1"))

@@ -13,44 +13,48 @@ from cellwake.sources.workspace import output_folder
 from cellwake.streaming import file_ingest, positions, presence, replay, trajectories
 
 
-def _backfill(data: Tables, output: str, job: Callable[..., DataStreamWriter], **inputs) -> None:
+def _backfill(
+    spark: SparkSession, tables: str, output: str, job: Callable[..., DataStreamWriter], *more: str
+) -> None:
+    """Replay ``signals`` through a job that takes the cells and ``more`` tables."""
+    data = Tables(replay.session_for(Tables(spark, tables)["signals"]), tables)
     landing = f"{output}/landing"
-    writer = job(data.spark, landing, data["cells"], output=output, **inputs)
+    writer = job(data.spark, landing, *(data[name] for name in ("cells", *more)), output)
     replay.replay_signals(data["signals"], landing, writer)
 
 
 def live_presence_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Count the users in each zone, hour by hour, from records at most two hours late."""
     output = output_folder(spark, output, "live-presence")
-    _backfill(Tables(spark, tables), output, presence.presence_job)
+    _backfill(spark, tables, output, presence.presence_job)
     return presence.read_presence(spark, output)
 
 
 def stream_stays(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Emit users' stays from the live feed, although records arrive out of order."""
     output = output_folder(spark, output, "live-stays")
-    _backfill(Tables(spark, tables), output, trajectories.stays_job)
+    _backfill(spark, tables, output, trajectories.stays_job)
     return trajectories.read_stays(spark, output)
 
 
 def stream_zone_crossings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Count movements between zones every quarter of an hour from the live feed."""
     output = output_folder(spark, output, "live-crossings")
-    _backfill(Tables(spark, tables), output, trajectories.crossings_job)
+    _backfill(spark, tables, output, trajectories.crossings_job)
     return trajectories.read_crossings(spark, output)
 
 
 def stream_last_position(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep a table of every user's latest known position current from the live feed."""
     output = output_folder(spark, output, "live-positions")
-    _backfill(Tables(spark, tables), output, positions.positions_job)
+    _backfill(spark, tables, output, positions.positions_job)
     return positions.read_positions(spark, output)
 
 
 def stream_venue_surges(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Watch venues over a sliding hour and raise an alert when the crowd doubles."""
-    output, data = output_folder(spark, output, "live-venues"), Tables(spark, tables)
-    _backfill(data, output, presence.surge_job, venues=data["venues"])
+    output = output_folder(spark, output, "live-venues")
+    _backfill(spark, tables, output, presence.surge_job, "venues")
     return presence.read_crowds(spark, output)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,11 +17,28 @@ from cellwake.sources import workspace, writers
 from cellwake.streaming import feed
 
 N_WAVES = 3
+ROWS_PER_PARTITION = 500_000
 
 STORED_LINE_SEP = "\x1e\n"
 """Ends the lines of restored exports, so that a stray line break inside a line stays inside it."""
 
 
+def session_for(history: DataFrame) -> SparkSession:
+    """A session with no more shuffle partitions than ``history`` can fill.
+
+    A stream's partitions are never coalesced, and each writes state files in every batch.
+    """
+    spark, setting = history.sparkSession, "spark.sql.shuffle.partitions"
+    enough = max(spark.sparkContext.defaultParallelism, history.count() // ROWS_PER_PARTITION)
+    if int(spark.conf.get(setting)) <= enough:
+        return spark
+    smaller = spark.newSession()
+    for key, value in {**spark.conf.getAll, setting: str(enough)}.items():
+        if smaller.conf.get(key, None) != value:
+            smaller.conf.set(key, value)
+    return smaller
+
+
 def _land_once(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], object]) -> None:
     """Land a wave, unless an earlier attempt at the same backfill has."""
     if not workspace.exists(rows.sparkSession, f"{folder}/_landed"):

@@ -8,7 +8,7 @@ from cellwake.jobs import ingest
 from cellwake.plans import catalog
 from cellwake.sources import writers
 from cellwake.sources.store import PartitionedStore
-from cellwake.streaming import feed, file_ingest, positions, presence, trajectories
+from cellwake.streaming import feed, file_ingest, positions, presence, replay, trajectories
 from tests.build import CELLS, arrow_table, at, ring, table, track, write_tables
 from tests.compare import assert_same, plain
 
@@ -148,3 +148,13 @@ def test_a_backfill_can_be_run_again_on_its_own_output(spark, tmp_path, name):
         "live_presence_job": [(at(0), 101, 1)],
     }
     assert_same(first, expected[name])
+
+
+def test_a_small_backfill_gets_few_partitions_and_the_callers_other_settings(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "5000")
+    wide.conf.set("spark.sql.streaming.minBatchesToRetain", "7")
+    sized = replay.session_for(wide.range(10))
+    assert int(sized.conf.get("spark.sql.shuffle.partitions")) < 5000
+    assert sized.conf.get("spark.sql.streaming.minBatchesToRetain") == "7"
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "5000"
