@@ -95,14 +95,48 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class Scratch:
+    """Intermediate tables on shared storage, removed at the end of a ``with`` block.
+
+    Loops release each table as soon as the next one is written, so their space stays constant.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def table(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute ``rows`` once into a table and read them from there."""
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, f"{shared_folder(spark)}/cellwake/intermediate")
+        rows.write.parquet(folder.path, partitionBy=partition_by)
+        folder.remove_at_exit()
+        stored = spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`table` returned. Other DataFrames are left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be derived from ``table``, and then release ``table``."""
+        stored = self.table(rows)
+        self.release(table)
+        return stored
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table on shared storage and read them from there.
 
     This cuts the lineage and gives the optimizer the true size of the rows, from which it decides
     whether they can be broadcast. The table is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/cellwake/intermediate")
-    rows.write.parquet(folder.path, partitionBy=partition_by)
-    folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return Scratch().table(rows, partition_by)
