@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwake.functions import clock
 from cellwake.jobs import archive
 from cellwake.operators import anchors, flows, privacy
 from cellwake.plans.tables import Tables
+from cellwake.session import pseudonym_secret
 from cellwake.settings import STUDY_PERIOD, Period
 from cellwake.sources import workspace, writers
 from cellwake.sources.workspace import output_folder
 
-SECRET_SETTING = "spark.cellwake.pseudonymSecret"
-
 
 def release_od_by_slot(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish hourly flows between zones, leaving out those of fewer than five users."""
@@ -35,20 +32,13 @@ def private_presence_release(
     return writers.write_table(privacy.add_laplace_noise(counts), output)
 
 
-def _session_secret(spark: SparkSession) -> str:
-    """The configured secret, or else a random one that lasts as long as the session."""
-    if not spark.conf.get(SECRET_SETTING, None):
-        spark.conf.set(SECRET_SETTING, secrets.token_hex())
-    return spark.conf.get(SECRET_SETTING)
-
-
 def pseudonymised_export(
     spark: SparkSession, tables: str, output: str | None = None, secret: str | None = None
 ) -> DataFrame:
     """Export consenting users' zones per quarter of an hour, under pseudonyms that change daily."""
     data = Tables(spark, tables)
     points = data.points().join(privacy.opted_out(data["subscribers"]), "user_id", "left_anti")
-    export = privacy.pseudonymise(points, secret or _session_secret(spark))
+    export = privacy.pseudonymise(points, secret or pseudonym_secret(spark))
     output = output_folder(spark, output, "export")
     # Sorted by pseudonym, the files' order cannot link a user's days either.
     order = ["pseudonym", "slot_start", "zone_id"]

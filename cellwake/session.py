@@ -5,10 +5,13 @@ The results do not depend on any of them, so an existing session works as well.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SECRET_SETTING = "spark.cellwake.pseudonymSecret"
+
 AT_START = {
     "spark.ui.enabled": "false",
     # The trajectory stages generate more classes than the default cache of 100 holds.
@@ -38,3 +41,10 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def pseudonym_secret(spark: SparkSession) -> str:
+    """The configured key for pseudonyms, or else a random one that lasts as long as the session."""
+    if not spark.conf.get(SECRET_SETTING, None):
+        spark.conf.set(SECRET_SETTING, secrets.token_hex())
+    return spark.conf.get(SECRET_SETTING)
