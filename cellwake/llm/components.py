@@ -1,0 +1,34 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al. 2014)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellwake.sources.workspace import Scratch
+
+
+def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """For undirected ``links(a, b)``: ``node, root`` for each node that can reach a smaller one.
+
+    The number of edges never grows and the rounds are about logarithmic in the largest component.
+    A node's neighbours are only aggregated and then joined back as a stored table, so Spark can
+    split the rows of a hub.
+    """
+    pointers = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    edges = scratch.table(pointers.distinct())
+    while True:
+        with Scratch() as step:
+            lowest = step.table(_lowest_neighbours(edges))
+            onward = lowest.selectExpr("node AS root", "lowest")
+            raised = step.table(edges.join(onward, "root", "left"))
+            if raised.where("lowest IS NOT NULL").isEmpty() and lowest.where("n > 1").isEmpty():
+                return edges
+            large_star = raised.selectExpr("node", "coalesce(lowest, root) AS root")
+            small_star = large_star.join(step.table(_lowest_neighbours(large_star)), "node")
+            small_star = small_star.selectExpr("if(root = lowest, node, root) node", "lowest root")
+            edges = scratch.replace(edges, small_star.distinct())
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("n"))

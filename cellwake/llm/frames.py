@@ -32,16 +32,11 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), valid_text())
 
 
-def arrow_schema(schema: str) -> pa.Schema:
-    """The Arrow form of a schema in DDL."""
-    return to_arrow_schema(StructType.fromDDL(schema))
-
-
 def map_chunks(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Columns],
     schema: str,
-    sized_by: str = "text",
+    sized_by: str | None = "text",
 ) -> DataFrame:
     """Apply ``work`` to chunks of rows, without a shuffle, and return the columns that it makes.
 
@@ -49,17 +44,22 @@ def map_chunks(
     memory does not depend on the size of its partition. Unless the session has its own limit for
     Arrow batches, it gets this one.
     """
-    spark, wanted = rows.sparkSession, arrow_schema(schema)
+    spark, wanted = rows.sparkSession, to_arrow_schema(StructType.fromDDL(schema))
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(CHUNK_BYTES))
     # Spark ends a batch after the row that reaches the limit; that row needs no chunk of its own.
     limit = CHUNK_BYTES * 9 // 8
 
+    def sizes(batch: pa.RecordBatch) -> np.ndarray:
+        if sized_by is None:
+            return np.ones(len(batch), np.int64)
+        is_list = pa.types.is_list(batch[sized_by].type)
+        size_of = pc.list_value_length if is_list else pc.binary_length
+        return size_of(batch[sized_by]).fill_null(0).to_numpy()
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch[sized_by]
-            size_of = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
-            for part in strings.slices(size_of(column).fill_null(0).to_numpy(), limit):
+            for part in strings.slices(sizes(batch), limit):
                 made = work(batch[part])
                 yield pa.record_batch([made[name] for name in wanted.names], schema=wanted)
 

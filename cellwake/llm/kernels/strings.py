@@ -50,12 +50,6 @@ def hashes(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, items), np.uint64, len(items))
 
 
-def count_matches(values: pa.Array, pattern: str) -> np.ndarray:
-    """How many characters of each string belong to the character class ``pattern``."""
-    others = pc.replace_substring_regex(values, f"{pattern}+", "")
-    return pc.subtract(pc.utf8_length(values), pc.utf8_length(others)).to_numpy()
-
-
 def contains(values: pa.Array, pattern: str) -> np.ndarray:
     """Whether each string has a match of ``pattern``; false for null."""
     found = pc.match_substring_regex(values, pattern).fill_null(False)

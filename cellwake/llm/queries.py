@@ -1,11 +1,29 @@
-"""The corpus operators applied to a folder of tables, with their production parameters."""
+"""The corpus operators applied to a folder of tables, with their production parameters.
+
+Where SQL can state a query's result, a DuckDB definition of the same name lies beside this file.
+"""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwake.llm import language, tokenizer
+from cellwake.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    main_text,
+    pseudonyms,
+    quality_classifier,
+    quality_rules,
+    randomness,
+    secret_scan,
+    simhash,
+    tokenizer,
+)
+from cellwake.session import pseudonym_secret
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -13,11 +31,21 @@ def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
+def sql_definition(name: str) -> str:
+    """The DuckDB statement of that name."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def is_held_out() -> Column:
     """Whether a document belongs to the third that the language model never learns from."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
+def pseudonymised_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Replace the personal data in every document by pseudonyms under the session's secret."""
+    return pseudonyms.pseudonymise(read(spark, tables, "documents"), pseudonym_secret(spark))
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Predict every document's language with a model learned from two thirds of the labels."""
     docs = read(spark, tables, "documents")
@@ -25,6 +53,76 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def line_deduplicated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Delete from every document the runs of lines that repeat earlier ones."""
+    return line_dedup.deduplicate_lines(read(spark, tables, "documents"))
+
+
+def page_articles(spark: SparkSession, tables: str) -> DataFrame:
+    """Extract the article of every web page."""
+    articles = main_text.extract_main_text(read(spark, tables, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return articles.select("page_id", "url", "text", n_chars, "n_blocks", "n_template_blocks")
+
+
+def document_quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document against both kinds of label, and keep the good ones that are not toxic."""
+    docs, labels = read(spark, tables, "documents"), read(spark, tables, "labels")
+    scores = quality_classifier.classify(docs, labels, targets=("quality", "toxic"))
+    return scores.withColumn("kept", F.expr("quality_score >= 0.5 AND toxic_score <= 0.5"))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """List the credentials in every document, with counts and a digest of those of known shape."""
+    docs = read(spark, tables, "documents")
+    found = secret_scan.find_secrets(docs, randomness.fit(randomness.labelled_samples(docs)))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    shapes = [shape.kind for shape in secret_scan.SHAPES]
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in shapes),
+        F.sha2(written(of_kind(*shapes)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+        F.size(of_kind(secret_scan.RANDOM)).cast("long").alias("n_random"),
+    )
+
+
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every document into SentencePiece ids, and verify that they decode to its text."""
     return tokenizer.encode(read(spark, tables, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Give every document its SimHash and the smallest id among its near duplicates."""
+    groups = simhash.near_duplicates(read(spark, tables, "documents"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Measure how much of every document repeats benchmark items, and digest which ones."""
+    docs, benchmark = read(spark, tables, "documents"), read(spark, tables, "benchmark")
+    return decontamination.find_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Judge every document by the standard policy, and show its measures and failed rules."""
+    ledger = quality_rules.build_ledger(read(spark, tables, "documents"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base_failed = ~quality_rules.MINIMAL.keeps(F.col("failure_bits"))
+    return quality_rules.apply_policy(ledger).select(
+        "doc_id", *measures, base_failed.alias("base_failed"), "kept", "failure_bits", "failed_rules"
+    )
