@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.sources import schemas
+from cellwake.sources import schemas, workspace, writers
 from cellwake.sources.store import PartitionedStore, partitions_of
 from cellwake.sources.workspace import materialize
 
@@ -30,9 +30,11 @@ def erase_users(archive_path: str, user_ids: DataFrame) -> DataFrame:
     """Delete all rows of these users from the archive, and account for every row per day.
 
     Only the days that hold such rows are rewritten. The archive is counted again afterwards, and
-    the job fails unless exactly these rows are gone.
+    the job fails unless exactly these rows are gone. The first count is kept in ``_erasure`` until
+    then, so a stopped erasure of the same users resumes with the report of an unbroken one.
     """
-    store = PartitionedStore(user_ids.sparkSession, archive_path, f"{schemas.SIGNALS}, day DATE")
+    spark = user_ids.sparkSession
+    store = PartitionedStore(spark, archive_path, f"{schemas.SIGNALS}, day DATE")
     store.recover()
     erased = materialize(user_ids.selectExpr("user_id", "user_id AS erased_user").distinct())
 
@@ -42,14 +44,23 @@ def erase_users(archive_path: str, user_ids: DataFrame) -> DataFrame:
             F.count("*"), F.count("erased_user"), F.count_distinct("erased_user")
         )
 
-    before = materialize(tally().toDF("day", "n_before", "n_erased", "n_users_erased"))
+    before = tally().toDF("day", "n_before", "n_erased", "n_users_erased")
+    saved = f"{archive_path}/_erasure/tally"
+    opened = f"{saved}/_opened_for_{erased.selectExpr('bit_xor(xxhash64(user_id))').first()[0]}"
+    if workspace.exists(spark, f"{saved}/_closed") or not workspace.exists(spark, opened):
+        writers.write_table(before, saved)
+        workspace.touch(spark, opened)
+    before = writers.read_stored(spark, saved, before.schema)
     days = partitions_of(before.where("n_erased > 0"))
     stored = store.read(days)
     store.replace(days, stored.join(erased, "user_id", "left_anti").select(*stored.columns))
 
     after = tally().toDF("same_day", "n_after", "n_missed", "n_users_missed")
-    report = materialize(before.join(after, F.expr("day <=> same_day"), "left").fillna(0))
+    report = materialize(before.join(after, F.expr("day <=> same_day"), "full").fillna(0))
+    workspace.touch(spark, f"{saved}/_closed")
     wrong = report.where("n_missed > 0 OR n_before != n_erased + n_after").first()
     if wrong:
         raise RuntimeError(f"erasure did not add up: {wrong}")
+    if leftovers := store.abandoned_writes():
+        raise RuntimeError(f"killed writes may hold erased rows; remove {', '.join(leftovers)}")
     return report.select(*before.columns, "n_after")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -11,8 +10,6 @@ from pyspark.sql import functions as F
 
 from cellwake.sources import workspace, writers
 
-log = logging.getLogger(__name__)
-
 Partition = date | int | None
 
 
@@ -26,11 +23,13 @@ class PartitionedStore:
 
     Overwriting a partition with rows derived from itself loses them if the job stops halfway. So
     the new content is first staged beside the data and marked ready, and only then copied into
-    place. :meth:`recover` repeats the copy after a stop.
+    place. :meth:`recover` repeats the copy after a stop. The staging tables are part of the store
+    and are empty between updates, so no old copy of a row stays behind.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, by: str = "day") -> None:
         self.spark, self.path, self.schema, self.by = spark, path, schema, by
+        self._staged, self._plan = f"{path}/_staging/rows", f"{path}/_staging/plan"
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The rows that are stored now, in all partitions or in the given ones."""
@@ -48,29 +47,30 @@ class PartitionedStore:
         if not stored:
             writers.write_partitions(rows, self.path, self.by)
             return
-        staging = workspace.OwnFolder(self.spark, f"{self.path}/_staging")
-        writers.write_partitions(rows, f"{staging.path}/rows", self.by)
-        for name in stored - self._folder_names(f"{staging.path}/rows"):
-            workspace.touch(self.spark, f"{staging.path}/emptied/{name}")
-        workspace.touch(self.spark, f"{staging.path}/ready")
-        self._publish(staging.path)
-        # The marker goes first, so that a half-removed folder is never published.
-        staging.remove("ready")
-        staging.remove()
+        writers.write_partitions(rows, self._staged, self.by, keep_others=False)
+        for name in stored - self._folder_names(self._staged):
+            workspace.touch(self.spark, f"{self._staged}/_emptied/{name}")
+        workspace.touch(self.spark, f"{self._plan}/_ready")
+        self.recover()
 
     def recover(self) -> None:
-        """Complete an update that stopped after staging. Writers call this before they read."""
-        for ready in workspace.matching(self.spark, f"{self.path}/_staging/*/ready"):
-            staged = ready.removesuffix("/ready")
-            if not workspace.exists(self.spark, f"{staged}/recovered"):
-                self._publish(staged)
-                workspace.touch(self.spark, f"{staged}/recovered")
-                log.warning("completed a stopped update; %s is no longer needed", staged)
-
-    def _publish(self, staged: str) -> None:
-        rows = writers.read_stored(self.spark, f"{staged}/rows", self.schema)
+        """Complete a staged update, or discard a half-staged one. Writers call this first."""
+        nothing = self.spark.range(0, numPartitions=1)
+        if workspace.exists(self.spark, f"{self._plan}/_ready"):
+            self._publish()
+            # The marker goes before the rows, so that half-cleared rows are never published.
+            writers.write_table(nothing, self._plan)
+        if workspace.matching(self.spark, f"{self._staged}/*/*"):
+            writers.write_table(nothing, self._staged)
+
+    def abandoned_writes(self) -> list[str]:
+        """The folders of Spark writes that were killed before they could clean up."""
+        return workspace.matching(self.spark, f"{self.path}/{{.spark-staging-*,_temporary}}")
+
+    def _publish(self) -> None:
+        rows = writers.read_stored(self.spark, self._staged, self.schema)
         writers.write_partitions(rows, self.path, self.by, rebalance=False)
-        for name in self._folder_names(f"{staged}/emptied"):
+        for name in self._folder_names(f"{self._staged}/_emptied"):
             writers.write_table(rows.drop(self.by).where("false"), f"{self.path}/{name}")
 
     def _folder_name(self, value: Partition) -> str:
