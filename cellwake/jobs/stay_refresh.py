@@ -3,8 +3,9 @@
 Besides the deduplicated records, the job stores ``pieces``: for each user and day the stays inside
 that day, and the visits at its two ends, which may go on across midnight. A new record can only
 change the pieces of the days within the reach of the cleaning rules, so only those user-days are
-cleaned again. The users' pieces are then joined into ``stays``, and only the days whose stays
-differ are rewritten. The register and the limits must stay the same from run to run.
+cleaned again. Their pieces are joined with those of the days that their visits run into, and only
+the days whose ``stays`` then differ are rewritten. No other partition is read. The register and the
+limits must stay the same from run to run.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from cellwake.jobs import deliveries
 from cellwake.operators import cleaning, segmentation, timeline
 from cellwake.settings import DEFAULTS, Thresholds
 from cellwake.sources.store import DeliveryLedger, PartitionedStore, partitions_of
-from cellwake.sources.workspace import materialize
+from cellwake.sources.workspace import Scratch, materialize
+
+_USER_DAY = ["user_id", "day"]
 
 
 def stay_store(spark: SparkSession, output: str) -> PartitionedStore:
@@ -64,16 +67,53 @@ def _fresh_pieces(
     by_day = points.withColumn("slice_no", F.col("slice_no") + F.unix_date("day"))
     pieces = segmentation.open_ended_pieces(by_day, limits, cleaning.noise_rules(limits))
     dated = pieces.withColumn("day", clock.day("start_ts"))
-    return dated.join(stale, ["user_id", "day"], "left_semi")
+    return dated.join(stale, _USER_DAY, "left_semi")
+
+
+def _days_near(visits: DataFrame, limits: Thresholds) -> DataFrame:
+    """Each visit once per ``day`` on which a record could extend or split it."""
+    reach = clock.shifted("start_ts", -limits.max_gap_s), clock.shifted("end_ts", limits.max_gap_s)
+    return visits.select(*segmentation.STAY_COLUMNS, _each_day(*reach).alias("day"))
+
+
+def _affected(visits: DataFrame, stale: DataFrame, limits: Thresholds) -> DataFrame:
+    """The visits that depend on a ``stale`` user-day, with the ``day`` on which they start."""
+    touching = _days_near(visits, limits).join(stale, _USER_DAY, "left_semi")
+    return touching.withColumn("day", clock.day("start_ts")).distinct()
 
 
-def _publish_stays(store: PartitionedStore, users: DataFrame, current: DataFrame) -> None:
-    """Make ``current`` the stays of ``users``, rewriting only the days on which they differ."""
-    current = materialize(current.withColumn("day", clock.day("start_ts")))
-    both = store.read().join(users, "user_id", "left_semi").unionByName(current)
+def _widened(user_days: DataFrame, by_days: int) -> DataFrame:
+    around = F.sequence(F.date_sub("day", by_days), F.date_add("day", by_days))
+    return user_days.select("user_id", F.explode(around).alias("day"))
+
+
+def _rejoined_visits(
+    pieces: PartitionedStore, stale: DataFrame, limits: Thresholds, scratch: Scratch
+) -> tuple[DataFrame, list[date]]:
+    """The current visits that depend on ``stale`` user-days, and the days that hold them.
+
+    The user-days that are read grow, in doubling steps, only where such a visit runs out of them.
+    """
+    step = math.ceil(limits.max_gap_s / clock.DAY_S)
+    scope = scratch.table(_widened(stale, step).distinct())
+    while True:
+        days = partitions_of(scope)
+        in_scope = pieces.read(days).join(scope, _USER_DAY, "left_semi")
+        visits = scratch.table(_affected(segmentation.join_pieces(in_scope, limits), stale, limits))
+        beyond = _days_near(visits, limits).join(scope, _USER_DAY, "left_anti")
+        if beyond.isEmpty():
+            return visits, days
+        scope = scratch.replace(scope, scope.union(_widened(beyond, step)).distinct())
+        scratch.release(visits)
+        step = 2 * step + 1
+
+
+def _publish_stays(store: PartitionedStore, former: DataFrame, current: DataFrame) -> None:
+    """Put ``current`` in place of the stored stays ``former``, on the days on which they differ."""
+    both = former.unionByName(current)
     days = partitions_of(both.groupBy(*both.columns).count().where("count = 1"))
-    others = store.read(days).join(users, "user_id", "left_anti")
-    store.replace(days, others.unionByName(current.where(F.col("day").isin(days))))
+    others = store.read(days).join(former, ["user_id", "start_ts"], "left_anti")
+    store.replace(days, current.where(F.col("day").isin(days)).unionByName(others))
 
 
 def refresh_stays(
@@ -103,10 +143,11 @@ def refresh_stays(
     stale = materialize(arrived.select("user_id", in_reach.alias("day")).distinct())
     stale_days = partitions_of(stale)
     fresh = _fresh_pieces(deliveries.record_store(spark, output), stale, cells, reach_s, limits)
-    still_valid = pieces.read(stale_days).join(stale, ["user_id", "day"], "left_anti")
+    still_valid = pieces.read(stale_days).join(stale, _USER_DAY, "left_anti")
     pieces.replace(stale_days, fresh.unionByName(still_valid))
 
-    users = stale.select("user_id").distinct()
-    visits = segmentation.join_pieces(pieces.read().join(users, "user_id", "left_semi"), limits)
-    _publish_stays(stays, users, segmentation.stays(visits, limits.min_dwell_s))
+    with Scratch() as scratch:
+        visits, days_read = _rejoined_visits(pieces, stale, limits, scratch)
+        former = scratch.table(_affected(stays.read(days_read), stale, limits))
+        _publish_stays(stays, former, segmentation.stays(visits, limits.min_dwell_s))
     ledger.record(new_days)
