@@ -46,6 +46,12 @@ def _changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def next_report(spark: SparkSession, reports: str) -> str:
+    """The numbered folder under ``reports`` of the unfinished merge, or else of a new one."""
+    applied = workspace.matching(spark, f"{reports}/*/_applied")
+    return f"{reports}/{max((int(path.split('/')[-2]) for path in applied), default=0) + 1}"
+
+
 def merge_corrections(lines: DataFrame, store_path: str, report: str) -> DataFrame:
     """Merge export lines into the store and return the records that this inserted or updated.
 

@@ -72,7 +72,9 @@ def ingest_folder(
 ) -> DataFrame:
     """Load the files under ``landing`` that the ledger does not list, and return all records."""
     ledger = read_ledger(spark, output)
-    new_files = exports.list_exports(spark, landing).join(ledger, "file_name", "left_anti")
+    known_as = F.array("file_name", exports.folder_label(F.col("file_name")))
+    loaded = ledger.select(F.explode(known_as).alias("file_name"))
+    new_files = exports.list_exports(spark, landing).join(loaded, "file_name", "left_anti")
     since = new_files.agg(F.unix_micros(F.min("landed_ts"))).first()[0]
     if since is not None:
         # The test on the time keeps the scan from opening the older files, which are all loaded.

@@ -15,9 +15,13 @@ from cellwake.streaming import replay
 def ingest_signal_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the CSV and JSON exports kept in ``signal_lines`` and return the accepted records."""
     output = output_folder(spark, output, "ingest")
-    landing = output_folder(spark, None, "exports")
-    replay.restore_exports(Tables(spark, tables)["signal_lines"], landing)
-    return ingest.ingest_folder(spark, landing, output, replay.STORED_LINE_SEP).drop("day", "batch")
+    landing = workspace.OwnFolder(spark, f"{workspace.shared_folder(spark)}/cellwake/exports")
+    try:
+        replay.restore_exports(Tables(spark, tables)["signal_lines"], landing.path)
+        records = ingest.ingest_folder(spark, landing.path, output, replay.STORED_LINE_SEP)
+    finally:
+        landing.remove()
+    return records.drop("day", "batch")
 
 
 def archive_signals_by_day(
@@ -58,9 +62,11 @@ def merge_corrected_exports(
 ) -> DataFrame:
     """Upsert the re-exported lines into the stored feed and return the records that changed."""
     output, data = output_folder(spark, output, "corrections"), Tables(spark, tables)
-    store, report = f"{output}/records", f"{output}/merge"
-    if not workspace.exists(spark, report):
+    store = f"{output}/records"
+    if not workspace.exists(spark, f"{store}/_filled"):
         corrections.start_store(data["signals"], store)
+        workspace.touch(spark, f"{store}/_filled")
+    report = corrections.next_report(spark, f"{output}/merges")
     return corrections.merge_corrections(data["signal_lines"], store, report)
 
 

@@ -37,10 +37,15 @@ def build_session(
     """Start or reuse a session. ``conf`` overrides all of the settings above."""
     builder = SparkSession.builder.appName(name).config(map={**AT_START, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in UNLESS_CONFIGURED.items():
+    set_unless_configured(spark, UNLESS_CONFIGURED)
+    return spark
+
+
+def set_unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of ``settings`` for which the session has no value of its own."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def pseudonym_secret(spark: SparkSession) -> str:

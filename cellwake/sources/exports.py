@@ -23,6 +23,18 @@ _CSV_HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in RECORD_COLUMNS
 _JSON_MEMBERS = "STRUCT<" + ", ".join(f"{name}: VARIANT" for name in RECORD_COLUMNS) + ">"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
+_HASHED_NAME = r"\A~[0-9a-f]{64}\z"
+# Escaping can triple a name, and file systems allow 255 bytes.
+_MAX_NAME_BYTES = 80
+
+
+def folder_label(file_name: Column) -> Column:
+    """What names an export's folder of parts: its name, or a hash of one that would not fit.
+
+    Under a hash, every line starts with the URL-encoded real name and a space.
+    """
+    is_unfit = (F.octet_length(file_name) > _MAX_NAME_BYTES) | file_name.rlike(_HASHED_NAME)
+    return F.when(is_unfit, F.concat(F.lit("~"), F.sha2(file_name, 256))).otherwise(file_name)
 
 
 def _export_columns() -> list[Column]:
@@ -52,7 +64,7 @@ def _export_columns() -> list[Column]:
 
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The export files under ``folder``, without opening them."""
+    """The export files under ``folder``, without opening them; a folder goes by its label."""
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     return files.select(*_export_columns())
 
@@ -65,7 +77,13 @@ def read_export_lines(
         workspace.ensure_folder(spark, folder)
     reader = spark.readStream if stream else spark.read
     lines = reader.text(folder, lineSep=line_sep, recursiveFileLookup=True)
-    return lines.select(*_export_columns(), F.col("value").alias("raw_line"))
+    named = F.when(F.col("file_name").rlike(_HASHED_NAME), F.split("raw_line", " ", 2))
+    return lines.select(*_export_columns(), F.col("value").alias("raw_line")).withColumns(
+        {
+            "file_name": F.coalesce(F.try_url_decode(F.get(named, 0)), "file_name"),
+            "raw_line": F.coalesce(F.get(named, 1), "raw_line"),
+        }
+    )
 
 
 def _csv_fields(line: Column) -> Column:
@@ -117,8 +135,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the record's columns, ``status`` and, for rejected lines, the ``reason``.
 
     The status is ``skipped`` for blank lines and CSV headers, ``rejected`` for lines that do not
-    give a well-typed record with a ``record_id``, and else ``accepted``.
+    give a well-typed record with a ``record_id``, and else ``accepted``. Of JSON members that
+    repeat a name the last counts, for which the session's JSON parser is set to allow them.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     line = F.col("raw_line")
     values = {name: _strict_cast(name, _INTEGER, "long") for name in ID_COLUMNS}
     values["ts"] = _strict_cast("ts", _INSTANT, "timestamp")

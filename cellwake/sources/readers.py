@@ -16,6 +16,15 @@ _FORMAT_OPTIONS = {
 }
 FORMATS = tuple(_FORMAT_OPTIONS)
 
+TRIGGER_BYTES_SETTING = "spark.cellwake.maxBytesPerTrigger"
+TRIGGER_BYTES_PER_CORE = 16 << 20
+
+
+def trigger_bytes(spark: SparkSession) -> int:
+    """How much input one micro-batch may take, so that a backlog never becomes one batch."""
+    default = TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(TRIGGER_BYTES_SETTING, str(default)))
+
 
 def read_table(
     spark: SparkSession, name: str, path: str, fmt: str = "parquet", stream: bool = False
@@ -26,7 +35,9 @@ def read_table(
     reader = spark.read
     if stream:
         workspace.ensure_folder(spark, path)
-        reader = spark.readStream.option("recursiveFileLookup", "true")
+        reader = spark.readStream.options(
+            recursiveFileLookup=True, maxBytesPerTrigger=trigger_bytes(spark)
+        )
     return reader.load(path, format=fmt, schema=schemas.TABLES[name], **_FORMAT_OPTIONS[fmt])
 
 

@@ -33,10 +33,10 @@ def _require_table(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds something other than a table; choose another path")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path``."""
+def write_table(rows: DataFrame, path: str, **options: int | str) -> DataFrame:
+    """Replace the table at ``path``; ``options`` go to Spark's writer."""
     _require_table(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.options(**options).mode("overwrite").parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 

@@ -1,11 +1,14 @@
 """Backfills: running a streaming job over stored history, in the order in which it arrived.
 
-The history lands in a few waves, unchanged. After each wave the job is started from its checkpoint
-and stopped again, as a scheduler would do it.
+The history lands in a few waves, unchanged, as files that follow each other in ``received_ts``.
+After each wave the job is started from its checkpoint, works through the files in micro-batches of
+bounded size, and is stopped again, as a scheduler would do it. The watermark advances with every
+batch, so the state follows the allowed delay and not the length of the history.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellwake.jobs import deliveries
-from cellwake.sources import workspace, writers
+from cellwake.sources import exports, readers, workspace, writers
 from cellwake.streaming import feed
 
 N_WAVES = 3
 ROWS_PER_PARTITION = 500_000
+# A generous estimate for a record in Parquet.
+BYTES_PER_ROW = 32
 
 STORED_LINE_SEP = "\x1e\n"
 """Ends the lines of restored exports, so that a stray line break inside a line stays inside it."""
@@ -46,6 +51,20 @@ def _land_once(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], o
         workspace.touch(rows.sparkSession, f"{folder}/_landed")
 
 
+def _write_in_arrival_order(rows: DataFrame, folder: str) -> None:
+    """Write files that a stream takes by ``received_ts``, about one per core and micro-batch."""
+    spark = rows.sparkSession
+    file_bytes = readers.trigger_bytes(spark) // spark.sparkContext.defaultParallelism
+    ordered = rows.orderBy("received_ts", "record_id")
+    writers.write_table(ordered, folder, maxRecordsPerFile=max(1, file_bytes // BYTES_PER_ROW))
+    files = workspace.matching(spark, f"{folder}/part-*")
+    workspace.date_in_order(spark, sorted(files, key=_task_and_file_number))
+
+
+def _task_and_file_number(path: str) -> tuple[int, ...]:
+    return tuple(map(int, re.search(r"/part-(\d+)-[^/]*[.-]c(\d+)\.[^/]*$", path).groups()))
+
+
 def replay_signals(
     signals: DataFrame, landing: str, job: DataStreamWriter, n_waves: int = N_WAVES
 ) -> None:
@@ -53,15 +72,19 @@ def replay_signals(
     for wave, days in enumerate(deliveries.in_runs(deliveries.delivery_days(signals), n_waves)):
         if wave:
             feed.run_available(job)
-        _land_once(deliveries.delivered_on(signals, days), f"{landing}/{wave}", writers.write_table)
+        delivered = deliveries.delivered_on(signals, days)
+        _land_once(delivered, f"{landing}/{wave}", _write_in_arrival_order)
     feed.close_feed(signals.sparkSession, landing)
     feed.run_available(job)
 
 
 def restore_exports(lines: DataFrame, folder: str) -> None:
     """Write stored export lines back as files, in the layout that the export reader knows."""
+    label = exports.folder_label(F.col("file_name"))
+    name = F.when(label != F.col("file_name"), F.url_encode("file_name"))
+    line = F.concat_ws(" ", name, F.coalesce("raw_line", F.lit("")))
     (
-        lines.select("fmt", "file_name", "raw_line")
+        lines.select(exports.folder_label(F.col("fmt")).alias("fmt"), label.alias("file_name"), line)
         .hint("rebalance", "file_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

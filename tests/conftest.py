@@ -46,6 +46,14 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def data_dir():
+    """The folder that holds the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def city(request, spark, tmp_path_factory):
     """One folder of tables, on which the queries of all selected tests run side by side."""
@@ -56,7 +64,7 @@ def city(request, spark, tmp_path_factory):
     elif request.param == "empty":
         folder = build.write_tables(scratch / "tables")
     else:
-        folder = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+        folder = os.path.join(request.getfixturevalue("data_dir"), request.param)
     pool = ThreadPoolExecutor(max_workers=6)
     this_city = City(spark, folder, scratch, pool)
     for item in request.session.items:

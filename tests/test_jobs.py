@@ -7,9 +7,10 @@ import pytest
 
 from cellwake.jobs import archive, corrections, deliveries, ingest, stay_refresh
 from cellwake.operators import segmentation
-from cellwake.sources import writers
+from cellwake.plans import feed
+from cellwake.sources import workspace, writers
 from cellwake.sources.store import DeliveryLedger, PartitionedStore
-from tests.build import at, table, track
+from tests.build import at, table, track, write_tables
 from tests.compare import assert_same, data_files, rewritten
 
 DAY = 1440
@@ -87,21 +88,84 @@ def test_corrections_move_records_between_days_and_survive_a_stop(spark, tmp_pat
     assert corrections.merge_corrections(lines, store, str(tmp_path / "second")).isEmpty()
 
 
-def test_erasure_leaves_no_file_with_the_user_and_keeps_everyone_else(spark, tmp_path, stop_at):
+def test_later_merges_into_the_same_output_store_their_new_lines(spark, tmp_path):
+    # The export lines are made up for the test.
+    lines, output = [(1, "f", "csv", "7,,,,"), (2, "f", "csv", "8,,,,")], str(tmp_path / "out")
+    first = write_tables(tmp_path / "first", signals=track("A@0"), signal_lines=lines[:1])
+    second = write_tables(tmp_path / "second", signals=track("A@0"), signal_lines=lines)
+    for tables, inserted in [(first, [(7,)]), (second, [(8,)]), (second, [])]:
+        changes = feed.merge_corrected_exports(spark, tables, output)
+        assert_same(changes.select("record_id"), inserted)
+    stored = corrections.feed_store(spark, f"{output}/records").read()
+    assert_same(stored.select("record_id"), [(7,), (8,), (1001,)])
+
+
+def test_exports_with_very_long_names_load_once(spark, tmp_path):
+    # The export lines are made up for the test.
+    names = ["é /" * 84, "x" * 250, "~" + "0" * 64, "short"]
+    lines = [(i, name, "csv", f"{i},,,,a b") for i, name in enumerate(names)]
+    lines += [(8, names[0], "csv", None), (9, "other", "y" * 300, "9,,,,")]
+    tables = write_tables(tmp_path / "in", signal_lines=lines)
+    for _ in range(2):
+        records = feed.ingest_signal_files(spark, tables, str(tmp_path / "out"))
+        assert_same(records.select("file_name", "event_type"), [(name, "a b") for name in names])
+
+
+@pytest.mark.parametrize(
+    "stop",
+    [
+        (workspace, "touch", lambda spark, path: path.endswith("_ready")),
+        (PartitionedStore, "_publish"),
+        (writers, "write_table", lambda rows, path: path.endswith("_staging/rows")),
+    ],
+    ids=["before ready", "after ready", "after publishing"],
+)
+def test_a_stopped_erasure_resumes_and_leaves_no_copy_behind(spark, tmp_path, stop_at, stop):
     kept = [*track(f"A@0 A@{DAY}", 1), (9, None, at(0), 1, None, at(0))]
     erased = [*track(f"A@0 A@{2 * DAY}", 2), (8, 2, None, 1, None, at(0))]
     writers.write_by_day(table(spark, "signals", kept + erased), str(tmp_path))
     before, users = data_files(tmp_path), table(spark, "user_id BIGINT", [(2,), (2,), (404,)])
-    stop_at(PartitionedStore, "_publish")
+
+    def users_in_any_file():
+        files = spark.read.schema("user_id BIGINT").parquet(*map(str, tmp_path.rglob("*.parquet")))
+        return {row.user_id for row in files.collect()}
+
+    stop_at(*stop)
     with pytest.raises(InterruptedError):
         archive.erase_users(str(tmp_path), users)
-
     report = archive.erase_users(str(tmp_path), users)
-    assert_same(report, [(DAYS[0], 2, 0, 0, 2), (DAYS[1], 1, 0, 0, 1)])
+    emptied = [(DAYS[2], 1, 1, 1, 0), (None, 1, 1, 1, 0)]
+    assert_same(report, [(DAYS[0], 3, 1, 1, 2), (DAYS[1], 1, 0, 0, 1), *emptied])
     assert_same(spark.read.parquet(str(tmp_path)).drop("day"), kept)
-    assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).where("user_id = 2").isEmpty()
+    assert users_in_any_file() == {1, None}
     assert "day=2025-03-04" not in rewritten(before, tmp_path)
 
+    assert archive.erase_users(str(tmp_path), users).where("n_erased > 0").isEmpty()
+    archive.erase_users(str(tmp_path), table(spark, "user_id BIGINT", [(1,)]))
+    assert users_in_any_file() == {None}
+
+
+def test_erasure_does_not_vouch_for_the_remains_of_a_killed_write(spark, tmp_path):
+    writers.write_by_day(table(spark, "signals", track("A@0")), str(tmp_path))
+    (tmp_path / ".spark-staging-0").mkdir()
+    with pytest.raises(RuntimeError, match="spark-staging-0"):
+        archive.erase_users(str(tmp_path), table(spark, "user_id BIGINT", [(2,)]))
+
+
+def test_one_delivery_reads_only_the_days_that_its_visits_reach(spark, cells, tmp_path, monkeypatch):
+    daily = " ".join(f"B@{day * DAY + 600} B@{day * DAY + 630}" for day in range(16))
+    long_stay = " ".join(f"A@{minute}" for minute in range(17 * DAY + 600, 20 * DAY + 700, 50))
+    signals = table(spark, "signals", track(f"{daily} {long_stay}"))
+    days = deliveries.delivery_days(signals)
+    stay_refresh.refresh_stays(signals, cells, days[:-1], str(tmp_path))
+    days_read, read = set(), PartitionedStore.read
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedStore, "read", lambda s, days: days_read.update(days) or read(s, days))
+        stay_refresh.refresh_stays(signals, cells, days, str(tmp_path))
+    assert min(days_read) >= DAYS[0] + timedelta(16)
+    stored = stay_refresh.stay_store(spark, str(tmp_path)).read().drop("day")
+    assert_same(stored, segmentation.stays_from_signals(signals, cells))
+
 
 def test_stored_stays_equal_a_full_computation_after_every_run(spark, cells, tmp_path, stop_at):
     late = f"+{4 * DAY}"
@@ -114,6 +178,8 @@ def test_stored_stays_equal_a_full_computation_after_every_run(spark, cells, tmp
         "mended by drift seen the next day": f"A@1390 A@1410 Z@1430 A@1450{late}",
         "shortened by ping-pong of the day before": f"B@1441 A@1442 A@1461 A@1439{late}",
         "several days long": " ".join(f"A@{m}" for m in range(0, 3 * DAY, 60)) + f" A@1470{late}",
+        "several days long and split": " ".join(f"A@{m}" for m in range(0, 3 * DAY, 60))
+        + f" C@2910{late}",
         "untouched": f"B@{3 * DAY + 600} B@{3 * DAY + 630}",
     }
     rows = [row for user, text in enumerate(tracks.values()) for row in track(text, user)]
@@ -126,7 +192,7 @@ def test_stored_stays_equal_a_full_computation_after_every_run(spark, cells, tmp
 
     refresh_and_compare(DAYS[:4])
     before = {name: data_files(tmp_path / name) for name in ("pieces", "stays")}
-    stop_at(PartitionedStore, "_publish", lambda store, staged: store.path.endswith("stays"))
+    stop_at(PartitionedStore, "_publish", lambda store: store.path.endswith("stays"))
     with pytest.raises(InterruptedError):
         stay_refresh.refresh_stays(signals, cells, DAYS, output)
     refresh_and_compare(DAYS)

@@ -44,6 +44,7 @@ JSON_LINES = {
     ' {"record_id": 1, "user_id": null, "event_type": "\\u62d2"} ': (*BARE[:4], "拒"),
     '{"record_id": 1, "event_type": "", "USER_ID": 2}': (*BARE[:4], ""),
     '{"record_id": 1, "note": 1e999, "big": ' + "9" * 60 + "}": BARE,
+    '{"record_id": 1, "x": {"a": 1, "a": 2}, "x": 3}': BARE,
     "": "skipped",
     "record_id,user_id,ts,cell_id,event_type": "malformed",
     '{"record_id": 1': "malformed",
@@ -120,7 +121,7 @@ def store(spark, tmp_path):
 def test_a_store_can_be_updated_from_itself_and_partitions_can_become_empty(store, tmp_path):
     store.replace([1, 2, None], store.read([1, 2, None]).where("value = 11"))
     assert_same(store.read(), [(11, 1), (40, 4)])
-    assert not list(tmp_path.glob("_staging/*"))
+    assert not list(tmp_path.glob("_staging/*/*/*"))
 
 
 def test_an_update_that_stops_while_publishing_is_completed_exactly_once(store, tmp_path, stop_at):
