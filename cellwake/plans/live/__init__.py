@@ -48,6 +48,7 @@ def stream_last_position(spark: SparkSession, tables: str, output: str | None =
     """Keep a table of every user's latest known position current from the live feed."""
     output = output_folder(spark, output, "live-positions")
     _backfill(spark, tables, output, positions.positions_job)
+    positions.compact(spark, output)
     return positions.read_positions(spark, output)
 
 

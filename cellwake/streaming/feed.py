@@ -14,10 +14,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cellwake.functions import clock
 from cellwake.operators import cleaning
+from cellwake.session import set_unless_configured
 from cellwake.sources import workspace, writers
 
 ALLOWED_DELAY_S = 2 * clock.HOUR_S
 
+# State grows with the users seen within the delay, so it is kept off the heap unless the session
+# says otherwise. A job that has a checkpoint keeps the store that it began with.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 END_OF_INPUT = "end_of_input"
 # The second time moves the watermark past the first, which thereby reaches the end of every job.
 _END_TIMES = ("9000-01-01T00:00:00Z", "9100-01-01T00:00:00Z")
@@ -50,6 +60,7 @@ def timely_points(
 
     End markers pass as rows without a user, because they have to advance the watermark.
     """
+    set_unless_configured(signals.sparkSession, STATE_STORE)
     on_time = clock.micros_between("ts", "received_ts").between(0, delay_s * clock.MICROS)
     counts = F.isnotnull("user_id") & F.isnotnull("zone_id") & on_time
     return (

@@ -1,4 +1,9 @@
-"""A stored table of every user's latest known position, kept current from the live feed."""
+"""A stored table of every user's latest known position, kept current from the live feed.
+
+The table is merged on reading. A batch writes only its own users' rows, into one of a few change
+folders that take turns. Before the turns begin again, the changes are compacted into ``positions``.
+The latest row of a user wins wherever it lies, so repeated batches and stale changes do no harm.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellwake.operators import cleaning
-from cellwake.sources import readers
+from cellwake.sources import readers, writers
 from cellwake.sources.store import PartitionedStore, partitions_of
-from cellwake.sources.workspace import cached
+
+# Both must stay the same for the life of a table.
+BATCHES_PER_COMPACTION = 32
+N_BUCKETS = 8
 
 _POSITIONS = (
     "user_id BIGINT, record_id BIGINT, ts TIMESTAMP, cell_id BIGINT, lon DOUBLE, lat DOUBLE, "
@@ -21,44 +29,46 @@ def _store(spark: SparkSession, output: str) -> PartitionedStore:
     return PartitionedStore(spark, f"{output}/positions", _POSITIONS, by="bucket")
 
 
+def _changes(spark: SparkSession, output: str) -> DataFrame:
+    return writers.read_stored(spark, f"{output}/changes", _POSITIONS).drop("turn")
+
+
 def _latest(rows: DataFrame) -> DataFrame:
     """Each user's row with the latest time and, among those, the lowest ``record_id``."""
     latest = F.max_by(F.struct(*rows.columns), F.struct("ts", F.bitwise_not("record_id")))
     return rows.groupBy("user_id").agg(latest.alias("row")).select("row.*")
 
 
-def upsert_positions(points: DataFrame, output: str, n_buckets: int) -> None:
-    """Merge points into the stored table. Repeating it changes nothing."""
-    store = _store(points.sparkSession, output)
+def upsert_positions(points: DataFrame, batch_no: int, output: str) -> None:
+    """Merge the points of one batch into the table. Repeating it changes nothing."""
+    turn = batch_no % BATCHES_PER_COMPACTION
+    arrived = _latest(points).withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(N_BUCKETS)))
+    writers.write_table(arrived, f"{output}/changes/turn={turn}")
+    if turn == BATCHES_PER_COMPACTION - 1:
+        compact(points.sparkSession, output)
+
+
+def compact(spark: SparkSession, output: str) -> None:
+    """Fold the changes into ``positions``, which then holds the one current row of every user."""
+    store, changes = _store(spark, output), _changes(spark, output)
     store.recover()
-    bucket = F.pmod(F.hash("user_id"), F.lit(n_buckets))
-    with cached(_latest(points).withColumn("bucket", bucket)) as arrived:
-        buckets = partitions_of(arrived, "bucket")
-        store.replace(buckets, _latest(arrived.unionByName(store.read(buckets))))
+    buckets = partitions_of(changes, "bucket")
+    store.replace(buckets, _latest(changes.unionByName(store.read(buckets))))
 
 
 def positions_job(
-    spark: SparkSession,
-    landing: str,
-    cells: DataFrame,
-    output: str,
-    n_buckets: int = 8,
-    fmt: str = "parquet",
+    spark: SparkSession, landing: str, cells: DataFrame, output: str, fmt: str = "parquet"
 ) -> DataStreamWriter:
-    """Upsert each batch into ``positions``. Records count however late, but not before their time.
-
-    Only the buckets of users that a batch touches are rewritten. ``n_buckets`` must stay the same
-    for the life of the table.
-    """
+    """Upsert each batch into the table. Records count however late, but not before their time."""
     signals = readers.read_signals(spark, landing, fmt, stream=True)
     points = cleaning.sightings(signals.where("ts <= received_ts"), cells)
     return (
         points.drop("event_type", "received_ts")
         .writeStream.option("checkpointLocation", f"{output}/checkpoint")
-        .foreachBatch(lambda batch, _: upsert_positions(batch, output, n_buckets))
+        .foreachBatch(lambda batch, batch_no: upsert_positions(batch, batch_no, output))
     )
 
 
 def read_positions(spark: SparkSession, output: str) -> DataFrame:
-    """The table that :func:`positions_job` maintains."""
-    return _store(spark, output).read().drop("bucket")
+    """The table that :func:`positions_job` maintains, with one row per user."""
+    return _latest(_store(spark, output).read().unionByName(_changes(spark, output))).drop("bucket")

@@ -1,16 +1,19 @@
 """The live jobs: when they emit, and that stops and batch boundaries change nothing."""
 
+from datetime import datetime, timedelta
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cellwake.jobs import ingest
 from cellwake.plans import catalog
-from cellwake.sources import writers
+from cellwake.sources import readers, writers
 from cellwake.sources.store import PartitionedStore
 from cellwake.streaming import feed, file_ingest, positions, presence, replay, trajectories
 from tests.build import CELLS, arrow_table, at, ring, table, track, write_tables
-from tests.compare import assert_same, plain
+from tests.compare import assert_same, data_files, plain, rewritten
 
 
 class Feed:
@@ -109,7 +112,8 @@ def test_a_surge_is_alerted_while_the_stream_runs_and_only_once(spark, cells, li
     assert_same(presence.read_crowds(spark, live.output).where("n_users = 5"), alerts + calm)
 
 
-def test_an_older_record_never_replaces_a_newer_position(spark, cells, live, stop_at):
+def test_an_older_record_never_replaces_a_newer_position(spark, cells, live, stop_at, monkeypatch):
+    monkeypatch.setattr(positions, "BATCHES_PER_COMPACTION", 1)
     job = positions.positions_job(spark, live.landing, cells, live.output)
     live.land(track("A@100", 1) + track("A@100", 2, 10) + track("A@100", 3))
     feed.run_available(job)
@@ -121,6 +125,50 @@ def test_an_older_record_never_replaces_a_newer_position(spark, cells, live, sto
     assert_same(found, [(1, 1), (2, 2), (3, 3)])
 
 
+def test_a_small_batch_leaves_the_compacted_positions_alone(spark, cells, live, monkeypatch):
+    monkeypatch.setattr(positions, "BATCHES_PER_COMPACTION", 2)
+    job, stored = positions.positions_job(spark, live.landing, cells, live.output), {}
+    for rows in (track("A@1", 1) + track("A@1", 2), track("B@2", 3), track("C@3", 2, 10)):
+        stored = data_files(Path(live.output, "positions"))
+        live.land(rows)
+        feed.run_available(job)
+    assert stored and not rewritten(stored, Path(live.output, "positions"))
+    found = positions.read_positions(spark, live.output).select("user_id", "cell_id")
+    assert_same(found, [(1, 1), (2, 3), (3, 2)])
+
+
+def test_a_backfill_in_many_bounded_batches_keeps_little_state(spark, live, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(readers.TRIGGER_BYTES_SETTING, "200000")
+    signals = session.range(144_000).selectExpr(
+        "id AS record_id",
+        "id % 500 AS user_id",
+        "timestamp_seconds(id DIV 500 * 1800) AS ts",
+        "1L AS cell_id",
+        "'data' AS event_type",
+        "timestamp_seconds(id DIV 500 * 1800 + pmod(hash(id), 7201)) AS received_ts",
+    )
+    batches = []
+
+    def run_and_watch(job):
+        running = job.trigger(availableNow=True).start()
+        running.awaitTermination()
+        batches.extend(running.recentProgress)
+
+    monkeypatch.setattr(feed, "run_available", run_and_watch)
+    job = presence.presence_job(session, live.landing, table(session, "cells", CELLS), live.output)
+    replay.replay_signals(signals, live.landing, job, n_waves=1)
+    expected = [(datetime(1970, 1, 1) + timedelta(hours=hour), 101, 500) for hour in range(144)]
+    assert_same(presence.read_presence(session, live.output), expected)
+    states = [state for batch in batches for state in batch.stateOperators]
+    assert len(batches) >= 8
+    # A batch is evicted by the next one, so the state holds one batch and the allowed delay.
+    hours_per_batch = max(batch.numInputRows for batch in batches) / 1000
+    assert max(state.numRowsTotal for state in states) <= 500 * (hours_per_batch + 3) < 500 * 20
+    assert all("rocksdbSstFileSize" in state.customMetrics for state in states)
+
+
 def test_files_are_ingested_exactly_once_across_a_stop(spark, live, stop_at):
     # The export lines are made up for the test, the damaged one included.
     job = file_ingest.ingest_job(spark, live.landing, live.output)
