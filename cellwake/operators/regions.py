@@ -1,160 +1,131 @@
 """Functional regions: groups of cells that exchange trips mostly among themselves.
 
-The method is multilevel. Spark reduces the trips to a weighted graph of cells and contracts that
-graph with joins until it has a checked number of edges. The Louvain method (Blondel et al., 2008)
-then finishes the partition on the contracted graph. Only neighbours are ever merged, so every
-region is connected.
+This is the Louvain method (Blondel et al., 2008) in joins and aggregations. Nodes move to the
+neighbouring region that raises the modularity most, the regions become the nodes of a smaller
+graph, and so on. In the end the single cells may move once more, and every region is split into its
+connected parts, which never lowers the modularity.
+
+Several attempts run in the same jobs, as disjoint copies of the graph with their own random draws.
 """
 
 from __future__ import annotations
 
-import random
-from collections import defaultdict
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwake.sources.workspace import materialize
-
-MAX_EDGES_PER_TASK = 500_000
-
-_Graph = dict[int, dict[int, int]]
-
-
-def _move_nodes(graph: _Graph, group: dict[int, int], shuffler: random.Random) -> dict[int, int]:
-    """Move single nodes to neighbouring groups until no move raises the modularity."""
-    degree = {node: sum(edges.values()) for node, edges in graph.items()}
-    total, group, size = sum(degree.values()), dict(group), defaultdict(int)
-    for node in graph:
-        size[group[node]] += degree[node]
-    order = shuffler.sample(sorted(graph), len(graph))
-    moved = True
-    while moved:
-        moved = False
-        for node in order:
-            pull = defaultdict(int, {group[node]: 0})
-            for other, weight in graph[node].items():
-                if other != node:
-                    pull[group[other]] += weight
-            size[group[node]] -= degree[node]
-            gains = {g: weight * total - size[g] * degree[node] for g, weight in pull.items()}
-            best = max(gains, key=gains.get)
-            size[best] += degree[node]
-            moved, group[node] = moved or best != group[node], best
-    return _connected_parts(graph, group)
-
-
-def _connected_parts(graph: _Graph, group: dict[int, int]) -> dict[int, int]:
-    """Split every group into its connected parts, each named after its lowest node."""
-    part: dict[int, int] = {}
-    for lowest in sorted(graph):
-        frontier = [lowest]
-        while frontier:
-            node = frontier.pop()
-            if node not in part:
-                part[node] = lowest
-                frontier.extend(other for other in graph[node] if group[other] == group[node])
-    return part
-
-
-def _contracted(graph: _Graph, region: dict[int, int]) -> _Graph:
-    merged: _Graph = defaultdict(lambda: defaultdict(int))
-    for node, edges in graph.items():
-        for other, weight in edges.items():
-            merged[region[node]][region[other]] += weight
-    return merged
-
-
-def _louvain(edges: pd.DataFrame) -> pd.DataFrame:
-    """One attempt, seeded by its number: move nodes, then whole regions, until neither helps."""
-    attempt = int(edges["attempt"].iloc[0])
-    shuffler, graph = random.Random(attempt), defaultdict(dict)
-    for node, other, weight in sorted(edges[["node", "other", "weight"]].to_numpy().tolist()):
-        graph[node][other] = weight
-    region, earlier = {node: node for node in graph}, None
-    while region != earlier:
-        earlier, refined = region, _move_nodes(graph, region, shuffler)
-        coarse = _contracted(graph, refined)
-        merged = _move_nodes(coarse, {name: name for name in coarse}, shuffler)
-        region = {node: merged[name] for node, name in refined.items()}
-    total = int(edges["weight"].sum())
-    score = sum(row[r] / total - (sum(row.values()) / total) ** 2 for r, row in coarse.items())
-    found = {"node": list(region), "region_id": list(region.values())}
-    return pd.DataFrame({**found, "modularity": score, "attempt": attempt})
-
-
-def _merge_partners(edges: DataFrame, total: int, seed: int) -> DataFrame:
-    """Map every ``node`` to a ``merged`` one; ``can_gain`` if merging could raise modularity.
-
-    A node asks to join the neighbour with which it gains most, if a coin makes the first a guest
-    and the second a host; the coin keeps simultaneous choices from forming chains. A host admits
-    only the guests that still gain after the better ones have joined, so modularity never falls.
+from cellwake.functions.columns import assign
+from cellwake.operators import components
+from cellwake.sources.workspace import Scratch, materialize
+
+
+def _sweep(edges: DataFrame, members: DataFrame, total: int, seed: int) -> DataFrame:
+    """Let all nodes choose at once: ``node, region, size`` after the moves, and the ``gain`` asked.
+
+    In one sweep nodes move only downwards in a random order of the regions, so two cannot swap
+    places. A region admits a node only if that still gains after the better moves into this region
+    and out of the node's own, so a crowd cannot rush in.
     """
-    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    gain = (F.col("weight") - F.col("degree") / total * F.col("other_degree")).alias("gain")
-    offer = F.struct(gain, "other", "degree")
-    is_guest, picks_guest = (F.xxhash64(F.lit(seed), name) < 0 for name in ("node", "other"))
-    queue = Window.partitionBy("host").orderBy(F.desc("gain"), "node")
-    joined_before = F.sum(F.expr("if(node = host, 0, degree)")).over(queue) - F.col("degree")
-    is_admitted = F.col("gain") > F.col("degree") / total * joined_before
-    return (
-        edges.join(degrees, "node")
-        .join(degrees.toDF("other", "other_degree"), "other")
-        .groupBy("node")
-        .agg(F.max(F.when((gain > 0) & (F.col("node") != F.col("other")), offer)).alias("best"))
-        .select("node", "best.*")
-        .withColumn("host", F.coalesce(F.when(is_guest & ~picks_guest, F.col("other")), "node"))
-        .withColumn("host", F.when(is_admitted, F.col("host")).otherwise(F.col("node")))
-        .withColumn("merged", F.min("node").over(Window.partitionBy("host")))
-        .select("node", "merged", F.isnotnull("other").alias("can_gain"))
+    offers = (
+        edges.join(members.selectExpr("node AS other", "region AS target", "size"), "other")
+        .selectExpr("node", "target", "size", "weight", "node = other AS is_own")
+        .union(members.selectExpr("node", "region", "size", "0L", "true"))
+        .repartition("node")
+        .groupBy("node", "target", "size")
+        .agg(*map(F.expr, ("sum(weight) weight", "sum(if(is_own, 0, weight)) pull", "any(is_own) own")))
     )
+    offers = assign(offers, degree="sum(weight) OVER (PARTITION BY node)")
+    offers = assign(offers, score=f"pull - degree / {total} * (size - if(own, degree, 0))")
+    choices = offers.groupBy("node", "degree").agg(
+        F.expr("max(if(own, target, NULL)) AS region"),
+        F.expr(f"max_by(target, (score, own, ~xxhash64({seed}, target))) AS target"),
+        F.expr("max(score) - max(if(own, score, NULL)) AS gain"),
+    )
+    is_free = f"xxhash64({seed}, target) < xxhash64({seed}, region) AND hash({seed}, node) % 8 != 0"
+    choices = assign(choices, moving=f"if({is_free}, degree, 0)")
+    ahead = " + ".join(
+        f"sum(moving) OVER (PARTITION BY {side} ORDER BY gain DESC, node) - moving"
+        for side in ("region", "target")
+    )
+    moved = assign(choices, new=f"if(moving > 0 AND gain > degree / {total} * ({ahead}), target, region)")
+    return moved.selectExpr("node", "new AS region", "sum(degree) OVER (PARTITION BY new) size", "gain")
 
 
-def _renamed(rows: DataFrame, partners: DataFrame, column: str) -> DataFrame:
-    names = partners.select(F.col("node").alias(column), "merged")
-    return rows.join(names, column).withColumn(column, F.col("merged")).select(*rows.columns)
+def _move_nodes(
+    edges: DataFrame, start: DataFrame, total: int, tolerance: float, scratch: Scratch
+) -> tuple[DataFrame, bool]:
+    """Sweep from ``start(node, region, degree)`` until all moves together promise too little.
 
+    Returns each node's region, and whether the start could be improved at all.
+    """
+    members = start.withColumn("size", F.sum("degree").over(Window.partitionBy("region")))
+    for sweep in count():
+        members = scratch.replace(members, _sweep(edges, members, total, sweep))
+        if 2 * members.agg(F.sum("gain")).first()[0] / total <= tolerance:
+            return members.select("node", "region"), sweep > 0
 
-def _modularity(edges: DataFrame, total: int) -> float:
-    """The modularity of the partition in which every node of ``edges`` is a region."""
-    inside = F.sum(F.expr("if(node = other, weight, 0)")) / total
-    per_region = edges.groupBy("node").agg((inside - F.pow(F.sum("weight") / total, 2)).alias("q"))
-    return per_region.agg(F.sum("q")).first()[0]
 
+def _between_regions(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The edges with the ``region`` and the ``other_region`` of their ends."""
+    regions = members.select("node", "region")
+    return edges.join(regions, "node").join(regions.toDF("other", "other_region"), "other")
 
-def functional_regions(
-    trips: DataFrame, attempts: int = 4, max_edges: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
-    """Partition the cells that have trips into regions of high modularity.
 
-    A region is named after its lowest cell. Of several parallel ``attempts`` the best is kept.
-    """
-    both_ways = "stack(2, origin_cell, dest_cell, dest_cell, origin_cell) AS (node, other)"
-    edges = materialize(
-        trips.selectExpr(both_ways).groupBy("node", "other").agg(F.count("*").alias("weight"))
-    )
-    cells = edges.groupBy("node").agg(F.sum("weight").alias("n_trip_ends"))
-    cells = cells.withColumn("cell_id", F.col("node"))
-    columns = ["cell_id", "n_trip_ends", "region_id", "modularity"]
-    for level in count():
-        n_edges, total = edges.selectExpr("count(*)", "sum(weight)").first()
-        if n_edges <= max_edges:
+def _partition(edges: DataFrame, total: int, tolerance: float, scratch: Scratch) -> DataFrame:
+    """The ``region`` of every ``node`` of a graph that lists each edge in both directions."""
+
+    def alone(graph: DataFrame) -> DataFrame:
+        return assign(graph.groupBy("node").agg(F.sum("weight").alias("degree")), region="node")
+
+    graph, cells = edges, alone(edges)
+    while True:
+        merged, improved = _move_nodes(graph, alone(graph), total, tolerance, scratch)
+        if not improved:
             break
-        partners = materialize(_merge_partners(edges, total, level))
-        if partners.where("can_gain").isEmpty():
-            final = {"region_id": F.col("node"), "modularity": F.lit(_modularity(edges, total))}
-            return cells.withColumns(final).select(*columns)
-        cells = materialize(_renamed(cells, partners, "node"))
-        edges = _renamed(_renamed(edges, partners, "node"), partners, "other")
-        edges = materialize(edges.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-    regions = (
-        edges.withColumn("attempt", F.explode(F.lit(list(range(attempts)))))
-        .repartitionById(attempts, "attempt")
-        .groupBy("attempt")
-        .applyInPandas(_louvain, "node BIGINT, region_id BIGINT, modularity DOUBLE, attempt INT")
-        .groupBy("node")
-        .agg(F.max(F.struct("modularity", "attempt", "region_id")).alias("best"))
-    )
-    return cells.join(regions.select("node", "best.*"), "node").select(*columns)
+        renamed = cells.join(merged.toDF("region", "merged"), "region")
+        cells = scratch.replace(cells, renamed.selectExpr("node", "degree", "merged AS region"))
+        contracted = _between_regions(graph, merged).groupBy("region", "other_region").sum("weight")
+        graph = scratch.table(contracted.toDF("node", "other", "weight"))
+    refined, _ = _move_nodes(edges, cells, total, tolerance, scratch)
+    inner = _between_regions(edges, refined).where("region = other_region")
+    parts = components.smallest_reachable(inner.selectExpr("node AS a", "other AS b"), scratch)
+    return refined.join(parts, "node", "left").selectExpr("node", "coalesce(root, node) AS region")
+
+
+def functional_regions(trips: DataFrame, attempts: int = 4, tolerance: float = 0.002) -> DataFrame:
+    """Partition the cells that have trips into connected regions of high modularity.
+
+    A region is named after its lowest cell. Of the ``attempts`` the best is kept. Moving stops at
+    each level when it could add no more than about ``tolerance`` to the modularity.
+    """
+    both_ways = "stack(2, origin_cell, dest_cell, dest_cell, origin_cell) AS (cell_id, other_cell)"
+    with Scratch() as scratch:
+        edges = trips.selectExpr(both_ways).groupBy("cell_id", "other_cell").count()
+        edges = scratch.table(
+            edges.withColumn("attempt", F.explode(F.lit(list(range(attempts))))).selectExpr(
+                "attempt",
+                "cell_id",
+                "xxhash64(attempt, cell_id) AS node",
+                "xxhash64(attempt, other_cell) AS other",
+                "count AS weight",
+            )
+        )
+        total = (edges.agg(F.sum("weight")).first()[0] or 0) // attempts
+        if not total:
+            return trips.limit(0).selectExpr("0L cell_id", "0L n_trip_ends", "0L region_id", "0D modularity")
+        members = _partition(edges, total, attempts * tolerance, scratch)
+        cells = _between_regions(edges, members).groupBy("attempt", "cell_id", "region").agg(
+            F.expr("sum(weight) AS n_trip_ends"),
+            F.expr("sum(if(region = other_region, weight, 0)) AS inside"),
+        )
+        cells = assign(
+            cells,
+            region_id="min(cell_id) OVER (PARTITION BY region)",
+            term=f"inside - n_trip_ends / {total} * sum(n_trip_ends) OVER (PARTITION BY region)",
+        )
+        cells = scratch.table(cells)
+        scores = cells.groupBy("attempt").agg(F.round(F.sum("term") / total, 12))
+        best, modularity = max(sorted(scores.collect()), key=lambda score: score[1])
+        chosen = cells.where(F.col("attempt") == best).withColumn("modularity", F.lit(modularity))
+        return materialize(chosen.select("cell_id", "n_trip_ends", "region_id", "modularity"))

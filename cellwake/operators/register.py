@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.functions import geo
+from cellwake.functions.columns import assign
 from cellwake.operators import cleaning, spatial
 from cellwake.sources.workspace import materialize
 
@@ -88,42 +89,69 @@ def zone_audit(cells: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _area_probes(zones: DataFrame, n_lines: int, per_chord: int) -> DataFrame:
-    """Positions inside each zone, with a ``weight`` in proportion to the area they stand for.
+def _trapezoids(zones: DataFrame) -> DataFrame:
+    """Each zone cut exactly into trapezoids by the parallels through its corners.
 
-    Evenly spaced parallels cut the zone into chords. The probes on successive lines are offset by
-    the golden ratio, which covers the area far more evenly than a square grid of that many probes.
+    ``west`` and ``east`` hold the longitude of a side at the ``bottom`` and at the ``top``.
     """
-    lat = F.col("lat")
+    middle = (F.col("south") + F.col("north")) / 2
 
-    def straddles(edge: Column) -> Column:
-        return (edge["a"]["lat"] > lat) != (edge["b"]["lat"] > lat)
+    def spans_band(edge: Column) -> Column:
+        a, b = edge["a"]["lat"], edge["b"]["lat"]
+        return (F.least(a, b) <= F.col("south")) & (F.greatest(a, b) >= F.col("north"))
 
-    def crossing(edge: Column) -> Column:
+    def side(edge: Column) -> Column:
         a, b = edge["a"], edge["b"]
-        return a["lon"] + (lat - a["lat"]) / (b["lat"] - a["lat"]) * (b["lon"] - a["lon"])
+        slope = (b["lon"] - a["lon"]) / (b["lat"] - a["lat"])
+        levels = {"middle": middle, "bottom": F.col("south"), "top": F.col("north")}
+        return F.struct(*((a["lon"] + (y - a["lat"]) * slope).alias(n) for n, y in levels.items()))
 
-    south, north = F.array_min("boundary.lat"), F.array_max("boundary.lat")
-    crossings = F.sort_array(F.transform(F.filter("edges", straddles), crossing))
-    along = (F.col("probe") + F.col("line") * _GOLDEN_RATIO % 1) / per_chord
     return (
         zones.where(F.size("boundary") >= 3)
         .repartition(zones.sparkSession.sparkContext.defaultParallelism, "zone_id")
-        .withColumns({"south": south, "height": north - south, "edges": geo.ring_edges("boundary")})
-        .withColumn("line", F.explode(F.sequence(F.lit(0), F.lit(n_lines - 1))))
-        .withColumn("lat", F.col("south") + F.col("height") * (F.col("line") + 0.5) / n_lines)
-        .select("zone_id", "line", "lat", crossings.alias("crossings"))
-        .select("*", F.posexplode("crossings").alias("i", "west"))
-        .withColumn("weight", F.expr("get(crossings, i + 1) - west"))
-        .where("i % 2 = 0 AND weight > 0")
-        .withColumn("probe", F.explode(F.sequence(F.lit(0), F.lit(per_chord - 1))))
-        .select("zone_id", (F.col("west") + along * F.col("weight")).alias("lon"), "lat", "weight")
+        .withColumn("edges", geo.ring_edges("boundary"))
+        .withColumn("parallels", F.sort_array(F.array_distinct("boundary.lat")))
+        .select("zone_id", "edges", "parallels", F.posexplode("parallels").alias("band", "south"))
+        .withColumn("north", F.expr("get(parallels, band + 1)"))
+        .withColumn("sides", F.sort_array(F.transform(F.filter("edges", spans_band), side)))
+        .select("zone_id", "south", "north", "sides", F.posexplode("sides").alias("i", "west"))
+        .where("i % 2 = 0")
+        .selectExpr("zone_id", "south", "north", "i", "west", "get(sides, i + 1) AS east")
     )
 
 
-def coverage_shares(
-    cells: DataFrame, zones: DataFrame, n_lines: int = 2584, per_chord: int = 2
-) -> DataFrame:
+def _area_probes(zones: DataFrame, n_probes: int) -> DataFrame:
+    """``n_probes`` positions in each zone, each standing for the same area whatever the shape.
+
+    The probes are dealt along the accumulated area of the trapezoids, and offset across them by the
+    golden ratio, which covers an area far more evenly than a square grid of that many probes.
+    """
+    zone = "PARTITION BY zone_id"
+    widths = {end: f"greatest(east.{end} - west.{end}, 0)" for end in ("bottom", "top")}
+    sized = assign(assign(_trapezoids(zones), **widths), area="(bottom + top) * (north - south)")
+    per_area = f"{n_probes} / sum(area) OVER ({zone})"
+    dealt = assign(
+        sized.where("area > 0"),
+        until=f"sum(area) OVER ({zone} ORDER BY south, i) * {per_area}",
+    )
+    dealt = assign(dealt, since=f"lag(until, 1, 0D) OVER ({zone} ORDER BY south, i)")
+    probes = assign(
+        dealt.where("floor(since + 0.5) < floor(until + 0.5)"),
+        probe="explode(sequence(floor(since + 0.5), floor(until + 0.5) - 1))",
+    )
+    probes = assign(probes, below="(probe + 0.5D - since) / (until - since)")
+    # The share of a trapezoid's height under which the share ``below`` of its area lies.
+    rise = "below * (bottom + top) / (bottom + sqrt((1 - below) * bottom * bottom + below * top * top))"
+    across = f"(probe * {_GOLDEN_RATIO}D % 1) * (bottom + rise * (top - bottom))"
+    return assign(probes, rise=rise).selectExpr(
+        "zone_id",
+        "probe",
+        f"west.bottom + rise * (west.top - west.bottom) + {across} AS lon",
+        "south + rise * (north - south) AS lat",
+    )
+
+
+def coverage_shares(cells: DataFrame, zones: DataFrame, n_probes: int = 10946) -> DataFrame:
     """The share of each zone's area that lies nearest to each mast, by numerical integration.
 
     A mast is a distinct position and is named after its lowest cell. The default resolution gives
@@ -134,11 +162,11 @@ def coverage_shares(
         .groupBy("lon", "lat")
         .agg(F.min("cell_id").alias("mast_id"))
     )
-    probes = _area_probes(zones, n_lines, per_chord)
+    probes = _area_probes(zones, n_probes)
     return (
         spatial.nearest(probes, materialize(masts), "mast_id")
         .groupBy("zone_id", "mast_id")
-        .agg(F.sum("weight").alias("area"))
+        .agg(F.count("*").alias("area"))
         .withColumn("share", F.col("area") / F.sum("area").over(Window.partitionBy("zone_id")))
         .drop("area")
     )

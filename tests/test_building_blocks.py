@@ -13,6 +13,7 @@ from cellwake.operators import (
     presence,
     ranking,
     regions,
+    register,
     routing,
     similarity,
     sketches,
@@ -128,18 +129,55 @@ def test_both_route_searches_break_ties_alike(spark, max_broadcast_links):
     assert sorted((a, b, ms, tuple(ids[::-1])) for a, b, ms, ids in found) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_edges", [10_000, 60, 0], ids=["direct", "contracted", "joins only"])
-def test_regions_recover_planted_groups(spark, max_edges):
+def test_regions_recover_planted_groups(spark):
     groups = [range(first, first + 5) for first in (0, 10, 20, 30)]
     trips = [pair for group in groups for pair in combinations(group, 2)] * 3
     trips += [(0, 11), (12, 23), (24, 30), (100, 101)]
     rows = table(spark, "origin_cell BIGINT, dest_cell BIGINT", trips)
-    found = frame(regions.functional_regions(rows, max_edges=max_edges))
+    found = frame(regions.functional_regions(rows))
     planted = {cell: cell // 10 * 10 for trip in trips for cell in trip}
     assert dict(zip(found.cell_id, found.region_id)) == planted
     np.testing.assert_allclose(found.modularity, brute_force.modularity(trips, planted))
 
 
+def all_partitions(size):
+    labellings = [[]]
+    for _ in range(size):
+        labellings = [[*old, new] for old in labellings for new in range(max(old, default=-1) + 2)]
+    return (dict(enumerate(labels)) for labels in labellings)
+
+
+@pytest.mark.parametrize("n_extra", [0, 16], ids=["ring", "tangle"])
+def test_regions_come_near_the_best_of_all_partitions(spark, n_extra):
+    rng = random.Random(5)
+    trips = [(i, (i + 1) % 9) for i in range(9)] + [rng.sample(range(9), 2) for _ in range(n_extra)]
+    found = regions.functional_regions(table(spark, "origin_cell BIGINT, dest_cell BIGINT", trips))
+    best = max(brute_force.modularity(trips, partition) for partition in all_partitions(9))
+    assert found.first().modularity >= best - 0.05
+
+
+def test_coverage_shares_hold_for_zones_with_long_thin_parts(spark):
+    outlines = {
+        1: [(0, 0), (0.1, 0), (0.1, 0.002), (0.0002, 0.002), (0.0002, 0.202), (0, 0.202)],
+        2: [(0, 0), (0.1, 0), (0.06, 0.003), (0.05001, 0.003), (0.05, 0.9), (0.05, 0.003), (0.02, 0.003)],
+    }
+    triangles = {1: [(0, 1, 2), (0, 2, 3), (0, 3, 4), (0, 4, 5)], 2: [(0, 1, 2), (0, 2, 6), (3, 4, 5)]}
+    rng = np.random.default_rng(1)
+    masts = rng.uniform((0, 0), (0.1, 0.01), (12, 2))
+    cells = table(spark, "cells", [(i, *mast, None) for i, mast in enumerate(masts)])
+    zones = table(spark, "zones", [(z, *[None] * 5, ring(*corners)) for z, corners in outlines.items()])
+    found = frame(register.coverage_shares(cells, zones))
+    for zone, outline in outlines.items():
+        corners = np.array(outline)[np.array(triangles[zone])]
+        areas = np.abs(np.linalg.det(corners[:, 1:] - corners[:, :1]))
+        drawn = rng.choice(corners, 300_000, p=areas / areas.sum())
+        lon, lat = np.einsum("nc,ncx->xn", rng.dirichlet([1, 1, 1], len(drawn)), drawn)
+        nearest = haversine_m(lon[:, None], lat[:, None], *masts.T).argmin(axis=1)
+        own = found[found.zone_id == zone]
+        shares = np.bincount(own.mast_id, own.share, 12)
+        np.testing.assert_allclose(shares, np.bincount(nearest, minlength=12) / len(drawn), atol=0.004)
+
+
 def test_pagerank_of_a_long_chain_that_ends_nowhere(spark):
     chain = spark.range(29).selectExpr("id from_cell", "id + 1 to_cell", "3L n_transitions")
     visits = np.cumsum(0.85 ** np.arange(30))
