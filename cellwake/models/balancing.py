@@ -1,100 +1,101 @@
 """Scaling the observed commuting matrix to census totals by iterative proportional fitting.
 
-The matrix is the observed pairs plus a constant, so one step is the product of a sparse matrix and
-a vector with one number per zone. Fitting can take thousands of steps. They are therefore done with
-numpy while a check shows that the observed zone pairs are few, and with Spark joins beyond that.
+The matrix and the logarithms of the work zones' factors are tables, and a step is a join of the
+two. Plain fitting can take thousands of steps, so each new start is mixed from the last steps
+(Anderson 1965). Only the few inner products that determine the mixture leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwake.functions.columns import assign
 from cellwake.operators import joins
-from cellwake.sources.workspace import materialize
+from cellwake.sources.workspace import Scratch, materialize
 
-MAX_LOCAL_PAIRS = 5_000_000
-MAX_STEPS = 1_000_000
+MAX_STEPS = 5000
+REMEMBERED_STEPS = 8
 
-_OTHER = {"home_zone": "work_zone", "work_zone": "home_zone"}
-_Margins = dict[str, pd.Series]
-_Product = Callable[[str, np.ndarray], np.ndarray]
-"""Sums the observed users per zone of one side, weighted by the factors of the other side."""
 
+def _flows(matrix: DataFrame, factors: DataFrame) -> DataFrame:
+    """The matrix scaled by the work zones' factors, and then to each home zone's ``workers``."""
+    scaled = matrix.join(factors.select("work_zone", "log_factor"), "work_zone")
+    scaled = assign(scaled, row_sum="sum(seed * exp(log_factor)) OVER (PARTITION BY home_zone)")
+    return assign(scaled, commuters="workers * seed * exp(log_factor) / row_sum")
 
-def _factor_table(spark: SparkSession, side: str, ids: pd.Index, factors: np.ndarray) -> DataFrame:
-    return spark.createDataFrame(pa.table({side: ids.to_numpy(), f"{side}_factor": factors}))
 
+def _step(matrix: DataFrame, factors: DataFrame) -> DataFrame:
+    """Put each zone's correction and its corrected factor first in ``misfits`` and ``fits``.
 
-def _local_product(observed: DataFrame, margins: _Margins) -> _Product:
-    pairs = observed.toArrow().to_pandas()
-    index = {side: margin.index.get_indexer(pairs[side]) for side, margin in margins.items()}
-    n_users = pairs["n_users"].to_numpy()
-    return lambda side, factors: np.bincount(
-        index[side], n_users * factors[index[_OTHER[side]]], len(margins[side])
+    ``cost`` sums to the convex function whose minimum is the balanced matrix.
+    """
+    arrivals = _flows(matrix, factors).groupBy("work_zone").agg(
+        F.expr("sum(commuters) AS arriving"), F.expr("sum(commuters * log(row_sum)) AS spent")
+    )
+    return factors.join(arrivals, "work_zone").selectExpr(
+        "work_zone",
+        "jobs",
+        "log_factor",
+        "spent - jobs * log_factor AS cost",
+        f"slice(array(log(jobs / arriving)) || misfits, 1, {REMEMBERED_STEPS}) AS misfits",
+        f"slice(array(log_factor + log(jobs / arriving)) || fits, 1, {REMEMBERED_STEPS}) AS fits",
     )
 
 
-def _joined_product(observed: DataFrame, margins: _Margins) -> _Product:
-    def product(side: str, factors: np.ndarray) -> np.ndarray:
-        other = _OTHER[side]
-        table = _factor_table(observed.sparkSession, other, margins[other].index, factors)
-        total = F.expr(f"sum(n_users * {other}_factor) AS total")
-        sums = observed.join(table, other).groupBy(side).agg(total).toArrow().to_pandas()
-        return sums.set_index(side)["total"].reindex(margins[side].index, fill_value=0).to_numpy()
-
-    return product
+def _mixture(products: np.ndarray) -> np.ndarray:
+    """The weights, summing to one, that give the smallest combination of the remembered misfits."""
+    scale = np.sqrt(np.diag(products))
+    correlations = products / np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
+    weights = np.linalg.solve(correlations, 1 / scale) / scale
+    return weights / weights.sum()
 
 
-def _fit_factors(
-    product: _Product, margins: _Margins, prior: float, tolerance: float
-) -> dict[str, np.ndarray]:
-    residents, jobs = (margins[side].to_numpy(dtype=float) for side in _OTHER)
-    workers = residents / residents.sum() * jobs.sum()
-    work = np.ones(len(jobs))
+def _fit_factors(matrix: DataFrame, jobs: DataFrame, tolerance: float, scratch: Scratch) -> DataFrame:
+    """Iterate until all work zones fit. A mixture that raises the cost gives way to a plain step."""
+    nothing = "CAST(array() AS ARRAY<DOUBLE>)"
+    accepted = start = assign(jobs, log_factor="log(jobs)", misfits=nothing, fits=nothing)
+    places = range(REMEMBERED_STEPS)
+    products = ", ".join(f"sum(jobs * get(misfits, {i}) * get(misfits, {j}))" for i in places for j in places)
+    summary = ["sum(cost) / sum(jobs)", "max(abs(misfits[0]))", "max(size(fits))", f"array({products})"]
+    lowest_cost, reach = np.inf, 1.0
     for _ in range(MAX_STEPS):
-        home = workers / (product("home_zone", work) + prior * work.sum())
-        earlier, work = work, jobs / (product("work_zone", home) + prior * home.sum())
-        if np.abs(work / earlier - 1).max() <= tolerance:
-            return {"home_zone": home, "work_zone": work}
+        trial = scratch.table(_step(matrix, start))
+        cost, worst_misfit, n, inner = trial.selectExpr(*summary).first()
+        if worst_misfit <= tolerance:
+            return trial
+        if cost > lowest_cost + 1e-12:
+            scratch.release(trial)
+            start = assign(accepted, log_factor="fits[0]", misfits=nothing, fits=nothing)
+            reach /= 2
+            continue
+        scratch.release(accepted)
+        accepted, lowest_cost, reach = trial, cost, min(1.5 * reach, 4.0)
+        weights = _mixture(np.reshape(inner, (len(places), -1))[:n, :n].astype(float))
+        leap = sum(w * (F.col("fits")[i] - F.col("fits")[0]) for i, w in enumerate(weights.tolist()))
+        leap = F.greatest(F.lit(-reach), F.least(leap, F.lit(reach)))
+        start = accepted.withColumn("log_factor", F.col("fits")[0] + leap)
     raise RuntimeError(f"the matrix did not balance in {MAX_STEPS} steps")
 
 
 def balance(
-    commutes: DataFrame,
-    zones: DataFrame,
-    prior: float = 0.01,
-    tolerance: float = 1e-12,
-    max_local_pairs: int = MAX_LOCAL_PAIRS,
+    commutes: DataFrame, zones: DataFrame, prior: float = 0.01, tolerance: float = 1e-12
 ) -> DataFrame:
     """Estimate ``commuters`` for every pair of a zone with residents and a zone with jobs.
 
     They sum to each work zone's jobs, and to each home zone's share of all jobs by population.
     ``prior`` is added to every observed count so that unobserved pairs can carry commuters too.
     """
-    totals = {
-        "home_zone": zones.where("population > 0").selectExpr("zone_id AS home_zone", "population"),
-        "work_zone": zones.where("jobs > 0").selectExpr("zone_id AS work_zone", "jobs"),
-    }
-    matrix = materialize(
-        joins.zone_matrix(*totals.values())
-        .join(commutes, list(totals), "left")
-        .selectExpr(*totals, "coalesce(n_users, 0) AS n_users")
-    )
-    margins = {side: pd.Series(dict(sorted(rows.collect()))) for side, rows in totals.items()}
-    if any(margin.empty for margin in margins.values()):
-        return matrix.withColumn("commuters", F.lit(0.0))
-    observed = matrix.where("n_users > 0")
-    product = _local_product if observed.count() <= max_local_pairs else _joined_product
-    fitted = _fit_factors(product(observed, margins), margins, prior, tolerance)
-    scaled = matrix
-    for side, factors in fitted.items():
-        table = _factor_table(zones.sparkSession, side, margins[side].index, factors)
-        scaled = scaled.join(table, side)
-    commuters = (F.col("n_users") + prior) * F.col("home_zone_factor") * F.col("work_zone_factor")
-    return scaled.select(*matrix.columns, commuters.alias("commuters"))
+    homes = zones.where("population > 0").selectExpr("zone_id AS home_zone", "population")
+    workplaces = zones.where("jobs > 0").selectExpr("zone_id AS work_zone", "jobs")
+    totals = zones.selectExpr("try_divide(sum(greatest(jobs, 0)), sum(greatest(population, 0)))")
+    jobs_per_resident = totals.first()[0]
+    pairs = joins.zone_matrix(homes, workplaces).join(commutes, ["home_zone", "work_zone"], "left")
+    pairs, columns = pairs.fillna({"n_users": 0}), ["home_zone", "work_zone", "n_users"]
+    if not jobs_per_resident:
+        return pairs.select(*columns, F.lit(0.0).alias("commuters"))
+    workers = (F.col("population") * jobs_per_resident).alias("workers")
+    matrix = materialize(pairs.select(*columns, (F.col("n_users") + prior).alias("seed"), workers))
+    factors = _fit_factors(matrix, workplaces, tolerance, Scratch())
+    return _flows(matrix, factors).select(*columns, "commuters")

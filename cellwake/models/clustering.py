@@ -15,6 +15,7 @@ N_BINS = 48
 """The hours of a weekday, followed by the hours of a day at the weekend."""
 
 MEASURES = ("n_days", "n_cells", "trips_per_day", "mean_trip_km")
+MAX_ITERATIONS = 1000
 MAX_STARTS = 20
 
 
@@ -32,13 +33,14 @@ def cluster(rows: DataFrame, vector: str, name: str, k: int, starts: int = 1) ->
     training = in_fixed_order(rows, F.col(vector))
     models = []
     for seed in range(MAX_STARTS):
-        model = KMeans(k=k, seed=seed, maxIter=100, predictionCol=name).fit(training)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, predictionCol=name).fit(training)
+        has_converged = model.summary.numIter < MAX_ITERATIONS
+        if has_converged and sum(size > 0 for size in model.summary.clusterSizes) == k:
             models.append(model)
         if len(models) == starts:
             break
     if not models:
-        raise RuntimeError(f"k-means found no {k} non-empty clusters in {MAX_STARTS} starts")
+        raise RuntimeError(f"k-means settled on no {k} non-empty clusters in {MAX_STARTS} starts")
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(rows.select("*", feature_vector(F.col(vector)))).drop("features")
 

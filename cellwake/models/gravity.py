@@ -64,7 +64,7 @@ def _newton(pairs: DataFrame, terms: list[str], start: np.ndarray) -> np.ndarray
         weights, best, step = weights + step, likelihood, np.linalg.solve(curvature, slope)
         if np.abs(step).max() < 1e-6:
             return weights + step
-    return None
+    raise RuntimeError(f"the gravity model did not converge in {MAX_STEPS} steps")
 
 
 def fit_gravity(pairs: DataFrame) -> DataFrame:

@@ -49,11 +49,7 @@ def _in_every_context(trips: DataFrame) -> DataFrame:
 
 
 def fit(trips: DataFrame) -> DataFrame:
-    """The ``evidence`` for each ``zone`` in each context. Rare contexts give less of it.
-
-    A context that all users share keeps only its likeliest zone. The candidates for a trip are
-    thus the user's own destinations and a few more, however many zones there are.
-    """
+    """The ``evidence`` for each ``zone`` in each context. Rare contexts give less of it."""
     weight = F.get(F.lit(list(CONTEXTS.values())), F.col("context_no"))
     context = Window.partitionBy(*_CONTEXT_KEY)
     return (
@@ -61,25 +57,34 @@ def fit(trips: DataFrame) -> DataFrame:
         .groupBy(*_CONTEXT_KEY, F.col("dest_zone").alias("zone"))
         .count()
         .withColumn("evidence", weight * F.col("count") / (F.sum("count").over(context) + 1))
-        .withColumn("rank_no", F.row_number().over(context.orderBy(F.desc("count"), "zone")))
-        .where((F.col("rank_no") == 1) | ~_is_shared())
-        .drop("count", "rank_no")
+        .drop("count")
     )
 
 
-def predict(model: DataFrame, trips: DataFrame) -> DataFrame:
-    """Each trip's ends with its ``predicted_zone``, which is null only if the model is empty."""
-    asked = _in_every_context(trips)
-    personal = asked.where(~_is_shared()).join(model, _CONTEXT_KEY)
-    # The shared contexts are hot keys. Stored apart, they are small enough to be broadcast.
-    shared_model = materialize(model.where(_is_shared()))
-    shared = asked.where(_is_shared()).join(shared_model, _CONTEXT_KEY, "left")
-    trip = ["user_id", "depart_ts", "origin_zone", "dest_zone"]
+def _likeliest(evidence: DataFrame, by: list[str]) -> DataFrame:
     # Rounding keeps ties independent of the order in which evidence is added up.
-    return (
-        personal.union(shared)
-        .groupBy(*trip, "zone")
-        .agg(F.round(F.sum("evidence"), 9).alias("evidence"))
-        .groupBy(*trip)
-        .agg(F.expr("max_by(zone, if(zone IS NULL, NULL, (evidence, zone))) AS predicted_zone"))
+    best = "max_by(zone, if(zone IS NULL, NULL, (round(evidence, 9), zone))) AS predicted_zone"
+    return evidence.groupBy(*by).agg(F.expr(best))
+
+
+def predict(model: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each trip's ends with its ``predicted_zone``, which is null only if the model is empty.
+
+    The evidence that all users share is mixed once per origin. The winner for a trip is then either
+    its origin's favourite or one of the user's own destinations, so no trip is joined to all zones.
+    """
+    origin = ["origin_cell", "origin_zone"]
+    trip = ["user_id", "depart_ts", *origin, "dest_zone"]
+    asked, total = _in_every_context(trips), F.sum("evidence").alias("evidence")
+    origins = asked.where(_is_shared()).select(*origin, *_CONTEXT_KEY).distinct()
+    shared = materialize(origins.join(model, _CONTEXT_KEY).groupBy(*origin, "zone").agg(total))
+    favourites = trips.join(materialize(_likeliest(shared, origin)), origin, "left")
+    personal = asked.where(~_is_shared()).join(model, _CONTEXT_KEY).select(*trip, "zone", "evidence")
+    candidates = personal.union(favourites.selectExpr(*trip, "predicted_zone", "0D"))
+    mixed = (
+        candidates.groupBy(*trip, "zone")
+        .agg(F.sum("evidence").alias("own"))
+        .join(shared, [*origin, "zone"], "left")
+        .withColumn("evidence", F.expr("own + coalesce(evidence, 0)"))
     )
+    return _likeliest(mixed, trip).drop("origin_cell")

@@ -2,6 +2,7 @@
 
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from cellwake.models import (
@@ -49,16 +50,26 @@ def test_gravity_model_is_null_without_a_unique_maximum(spark, arguments):
     assert_same(fitted.select("fitted_users", *POWERS), [(None,) * 4] * 20)
 
 
-def test_balancing_with_joins_equals_balancing_with_numpy(spark):
-    census = [(1, 100, 10), (2, 300, 50), (3, None, 40), (4, 50, 0)]
+def test_accelerated_balancing_reaches_what_plain_fitting_takes_thousands_of_steps_for(spark, monkeypatch):
+    monkeypatch.setattr(balancing, "MAX_STEPS", 60)
+    census = [(1, 100, 100), (2, 300, 290), (3, None, 10), (4, 1, 0)]
     zones = table(spark, "zones", [(z, None, None, p, j, None, None) for z, p, j in census])
-    observed = [(1, 1, 2), (1, 2, 1), (2, 3, 1), (3, 1, 9), (9, 9, 9)]
+    observed = [(1, 1, 2000), (1, 2, 1), (2, 2, 500), (2, 3, 1), (3, 1, 9), (9, 9, 9)]
     commutes = table(spark, "home_zone BIGINT, work_zone BIGINT, n_users BIGINT", observed)
-    local, joined = (
-        balancing.balance(commutes, zones, prior=5, tolerance=1e-9, max_local_pairs=limit)
-        for limit in (100, 0)
-    )
-    assert_same(joined, local)
+    matrix = np.array([[2000, 1, 0], [0, 500, 1], [0, 0, 0]]) + 0.01
+    for _ in range(20_000):
+        matrix *= (np.array([100, 300, 1]) * 400 / 401 / matrix.sum(axis=1))[:, None]
+        matrix *= np.array([100, 290, 10]) / matrix.sum(axis=0)
+    found = frame(balancing.balance(commutes, zones)).pivot(index="home_zone", columns="work_zone")
+    np.testing.assert_allclose(found.commuters, matrix, rtol=1e-8)
+
+
+def test_a_zone_that_is_second_in_each_shared_context_can_win_their_mixture(spark):
+    ends = [(5, 60)] * 10 + [(5, 70)] * 9 + [(6, 80)] * 30 + [(6, 70)] * 20
+    history = [(user, cell, 50, zone, at(0)) for user, (cell, zone) in enumerate(ends)]
+    model = next_place.fit(table(spark, TRIPS, history))
+    stranger = table(spark, TRIPS, [(999, 5, 50, 0, at(1440))])
+    assert next_place.predict(model, stranger).first().predicted_zone == 70
 
 
 def test_a_zone_has_no_holdout_estimate_if_the_others_share_one_density(spark):
