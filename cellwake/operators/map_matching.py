@@ -2,7 +2,8 @@
 
 A hidden Markov model, after Newson and Krumm (2009): the hidden states are the junctions near each
 cell that a trip passed. A junction is the likelier the nearer it is to the cell, and a step between
-two junctions the likelier the faster it can be driven.
+two junctions the likelier the faster it can be driven. The model may pass over a cell as radio
+noise, or break the route where no road leads on, each at a price.
 """
 
 from __future__ import annotations
@@ -14,157 +15,168 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwake.functions import clock, geo
+from cellwake.functions import clock
+from cellwake.functions.columns import assign
 from cellwake.operators import cleaning, routing, spatial
 from cellwake.sources.workspace import materialize
 
-_TRIP = ("user_id", "depart_ts")
+_TRIP = ["user_id", "depart_ts"]
+_IN_TRIP = "PARTITION BY user_id, depart_ts"
 _NODES = ["origin_node", "dest_node"]
+_BREAK_COST = 1e6
 
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """The resolution and the likelihoods of the model."""
+    """The likelihoods of the model."""
 
-    slot_s: int = 120
-    """A trip has one waypoint per slot: the cell in which most of the slot's points lie."""
-    n_candidates: int = 4
-    """The junctions nearest to a cell that the device may have been at."""
     position_error_m: float = 300.0
-    """Standard deviation, per axis, of a device's offset from its cell (0.85 median errors)."""
-    outlier_m: float = 5000.0
-    """A brief excursion that sticks out further than this is radio noise."""
+    """Standard deviation, per axis, of a device's offset from its cell (0.85 median errors). The
+    device may have been at any junction within 2.5 times this of being the nearest."""
     detour_s: float = 90.0
     """Every so many seconds of further driving make a route less likely by a factor of e."""
+    outlier_s: float = 270.0
+    """Passing over a cell is as unlikely as so many seconds of further driving."""
+    longest_jump: int = 2
+    """How many cells in a row radio noise can visit."""
 
 
-def _waypoints(points: DataFrame, trips: DataFrame, slot_s: int) -> DataFrame:
-    """Each trip's two ends and one cell per slot between them, which bounds a trip's rows."""
-    slots = (
-        points.groupBy("user_id", clock.slot_no("ts", slot_s).alias("slot"), "cell_id")
-        .agg(F.count("*").alias("n"), F.min("ts").alias("ts"))
-        .groupBy("user_id", "slot")
-        .agg(F.max(F.struct("n", "ts", "cell_id")).alias("main"))
-        .select("user_id", "main.ts", "main.cell_id")
+def _waypoints(points: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each trip's two ends and the middle of every run of points in one cell between them.
+
+    Points are ordered to the second: returns to a cell within one second are one run. So a trip's
+    rows are bounded by its duration, however many records the device sends.
+    """
+    seconds = (
+        points.groupBy("user_id", F.unix_seconds("ts"), "cell_id")
+        .agg(F.min("ts").alias("ts"), F.max("ts").alias("end_ts"))
         .withColumn("hour_no", clock.slot_no("ts", clock.HOUR_S))
     )
     hours = F.explode(clock.slots_touched("depart_ts", "arrive_ts", clock.HOUR_S))
     on_the_way = (
         trips.withColumn("hour_no", hours)
-        .join(slots, ["user_id", "hour_no"])
+        .join(seconds, ["user_id", "hour_no"])
         .where("depart_ts < ts AND ts < arrive_ts")
-        .selectExpr(*_TRIP, "ts", "cell_id", "true AS is_moving")
+        .selectExpr(*_TRIP, "ts", "end_ts", "cell_id", "true AS is_moving")
     )
-    ends = "stack(2, depart_ts, origin_cell, arrive_ts, dest_cell)"
-    return on_the_way.union(trips.selectExpr(*_TRIP, ends, "false"))
+    ends = "stack(2, depart_ts, depart_ts, origin_cell, arrive_ts, arrive_ts, dest_cell)"
+    order, run = f"OVER ({_IN_TRIP} ORDER BY ts)", "(cell_id, is_moving)"
+    seen = assign(
+        on_the_way.union(trips.selectExpr(*_TRIP, ends, "false")),
+        goes_on=f"{run} <=> lag({run}) {order}",
+        end_ts=f"least(end_ts, lead(ts) {order})",
+    )
+    middle = "timestamp_micros((unix_micros(min(ts)) + unix_micros(max(end_ts))) DIV 2) AS ts"
+    numbered = assign(seen, place=f"int(count_if(NOT goes_on) {order}) - 1")
+    return numbered.groupBy(*_TRIP, "place", "cell_id", "is_moving").agg(F.expr(middle))
 
 
-def _without_outliers(waypoints: DataFrame, cells: DataFrame, outlier_m: float) -> DataFrame:
-    """Drop the jumps that cleaning cannot see: double ones, and those next to a silence.
+def _cheapest_states(arrivals: np.ndarray, skip_cost: float) -> list[int]:
+    """Viterbi's algorithm: each waypoint's junction by its nearness, or 0 if it is passed over.
 
-    Such a waypoint is much further from those two steps before and after it than they are from
-    each other.
+    ``arrivals[t][k]`` is the matrix of costs from waypoint ``t - k`` to waypoint ``t + 1``.
     """
-    trip = Window.partitionBy(*_TRIP).orderBy("ts").rowsBetween(-2, 2)
-    here = F.struct("lon", "lat")
-    from_both = F.least(*(geo.distance_m("lon", "lat", f"{end}.lon", f"{end}.lat") for end in "ab"))
-    sticks_out = from_both - geo.distance_m("a.lon", "a.lat", "b.lon", "b.lat")
+    totals, came_from = [np.zeros(len(arrivals[0][0]))], [None]
+    for matrices in arrivals:
+        sources = [(len(totals) - 1 - k, i) for k, rows in enumerate(matrices) for i in range(len(rows))]
+        options = np.concatenate(
+            [(totals[-1 - k] + k * skip_cost)[:, None] + np.stack(m) for k, m in enumerate(matrices)]
+        )
+        came_from.append([sources[best] for best in options.argmin(axis=0)])
+        totals.append(options.min(axis=0))
+    states, place, state = [0] * len(totals), len(arrivals), int(totals[-1].argmin())
+    while True:
+        states[place] = state + 1
+        if not place:
+            return states
+        place, state = came_from[place][state]
+
+
+def _step_costs(options: DataFrame, routes: DataFrame, detour_s: float) -> DataFrame:
+    """Per pair of cells the matrix of ``costs`` between their junctions, and ``opening_costs``,
+    which also count the junction that a trip starts from."""
+    driving = F.coalesce(F.col("time_ms") / (1000 * detour_s), F.lit(_BREAK_COST))
+    entries = F.sort_array(F.collect_list(F.struct("j", (driving + F.col("dest_cost")).alias("cost"))))
     return (
-        cleaning.locate(waypoints, cells)
-        .withColumns({"a": F.first(here).over(trip), "b": F.last(here).over(trip)})
-        .where(sticks_out <= outlier_m)
-        .select(*waypoints.columns)
+        options.join(routes.drop("link_ids"), _NODES, "left")
+        .groupBy("from_cell", "cell_id", "i", "origin_cost")
+        .agg(entries["cost"].alias("row"))
+        .groupBy("from_cell", "cell_id")
+        .agg(F.sort_array(F.collect_list(F.struct("i", "origin_cost", "row"))).alias("rows"))
+        .selectExpr(
+            "from_cell",
+            "cell_id",
+            "rows.row AS costs",
+            "transform(rows, r -> transform(r.row, cost -> cost + r.origin_cost)) AS opening_costs",
+        )
     )
 
 
-def _cheapest_states(step_costs: np.ndarray) -> list[int] | None:
-    """Viterbi's algorithm on one flat square matrix per step; ``None`` if no path is drivable."""
-    n_states = round(len(step_costs[0]) ** 0.5)
-    totals, came_from = np.zeros(n_states), []
-    for costs in step_costs:
-        options = totals[:, None] + costs.reshape(n_states, n_states)
-        came_from.append(options.argmin(axis=0))
-        totals = options.min(axis=0)
-    if np.isinf(totals.min()):
-        return None
-    states = [totals.argmin()]
-    for choices in reversed(came_from):
-        states.append(choices[states[-1]])
-    return states[::-1]
-
+def _visited(steps: DataFrame, step_costs: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The ``place`` and ``nearness`` of the waypoints that each trip's likeliest route visits."""
+    skip_cost = settings.outlier_s / settings.detour_s
 
-def _decode(trips: pd.Series) -> pd.Series:
-    return trips.map(_cheapest_states)
+    @F.pandas_udf("array<int>")
+    def decode(trips: pd.Series) -> pd.Series:
+        return trips.map(lambda arrivals: _cheapest_states(arrivals, skip_cost))
 
-
-def _step_options(steps: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For each distinct step between cells, the candidate junctions of its two ends, combined."""
+    matrix = "if(place = n_skipped + 1, opening_costs, costs) AS costs"
     return (
-        steps.select("cell_id", "next_cell")
-        .distinct()
-        .join(candidates.toDF("cell_id", "origin_node", "origin_cost", "i"), "cell_id")
-        .join(candidates.toDF("next_cell", "dest_node", "dest_cost", "j"), "next_cell")
-    )
-
-
-def _legs(steps: DataFrame, options: DataFrame, routes: DataFrame, detour_s: float) -> DataFrame:
-    """The steps of every trip with the junctions that the model chooses for their ends."""
-    driving = F.coalesce(F.col("time_ms") / (1000 * detour_s), F.lit(np.inf))
-    entry = F.struct("i", "j", (driving + F.col("dest_cost")).alias("cost"), "origin_cost")
-    matrices = materialize(
-        options.join(routes.drop("link_ids"), _NODES, "left")
-        .groupBy("cell_id", "next_cell")
-        .agg(F.sort_array(F.collect_list(entry)).alias("matrix"))
-    )
-    with_origin = "transform(matrix, m -> m.cost + m.origin_cost)"
-    costs = F.expr(f"if(ts = depart_ts, {with_origin}, matrix.cost)")
-    step = F.struct("ts", "next_ts", "is_timed", "cell_id", "next_cell", costs.alias("costs"))
-    return (
-        steps.join(matrices, ["cell_id", "next_cell"])
+        steps.join(step_costs, ["from_cell", "cell_id"])
+        .repartition(*_TRIP)
+        .groupBy(*_TRIP, "place")
+        .agg(F.expr(f"sort_array(collect_list(struct(n_skipped, {matrix}))).costs AS matrices"))
         .groupBy(*_TRIP)
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .withColumn("states", F.pandas_udf(_decode, "array<int>")("steps.costs"))
-        .select(*_TRIP, "states", F.posexplode("steps").alias("n", "step"))
-        .selectExpr(*_TRIP, "step.*", "states[n] + 1 AS i", "states[n + 1] + 1 AS j")
-        .join(options, ["cell_id", "next_cell", "i", "j"])
-        .select(*_TRIP, "ts", "next_ts", "is_timed", *_NODES)
+        .agg(F.expr("sort_array(collect_list(struct(place, matrices))).matrices AS arrivals"))
+        .select(*_TRIP, F.posexplode_outer(decode("arrivals")).alias("place", "nearness"))
+        .where("nearness > 0")
     )
 
 
-def _along_links(legs: DataFrame, routes: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace legs with their links, sharing a leg's time in proportion to free-flow times.
+def _legs(visited: DataFrame) -> DataFrame:
+    """The moves between the junctions visited, each leaving when the one before has arrived."""
+    order = f"{_IN_TRIP} ORDER BY place"
+    steps = assign(
+        visited.withColumnRenamed("node_id", "dest_node"),
+        origin_node=f"lag(dest_node) OVER ({order})",
+        from_ts=f"lag(ts) OVER ({order})",
+        is_timed=f"is_moving AND lag(is_moving) OVER ({order})",
+    ).where("origin_node != dest_node")
+    legs = assign(steps, since=f"coalesce(lag(ts) OVER ({order}), from_ts)")
+    return legs.select(*_TRIP, "place", "since", "ts", "is_timed", *_NODES)
 
-    Time that passes at one junction is counted towards the leg that leaves it.
-    """
-    trip = Window.partitionBy(*_TRIP).orderBy("ts")
-    moved = F.col("origin_node") != F.col("dest_node")
-    arrival = F.when(moved, F.col("next_ts"))
-    earlier = trip.rowsBetween(Window.unboundedPreceding, -1)
-    leg = Window.partitionBy(*_TRIP, "ts")
+
+def _along_links(legs: DataFrame, trips: DataFrame, routes: DataFrame, links: DataFrame) -> DataFrame:
+    """Replace legs with their links, sharing a leg's time in proportion to free-flow times."""
 
     def at_share(driven_ms: Column) -> Column:
-        elapsed = clock.micros_between("since", "next_ts") * (driven_ms / F.col("route_ms"))
+        elapsed = clock.micros_between("since", "ts") * (driven_ms / F.col("route_ms"))
         return F.timestamp_micros(F.unix_micros("since") + elapsed.cast("long"))
 
-    return (
-        legs.withColumn("arrived", F.max(arrival).over(earlier))
-        .where(moved)
-        .withColumn("since", F.coalesce("arrived", "ts"))
-        .join(routes.withColumnRenamed("time_ms", "route_ms"), _NODES)
-        .select("*", F.posexplode("link_ids").alias("position", "link_id"))
-        .join(links, "link_id")
-        .withColumn("seq_no", F.row_number().over(trip.orderBy("ts", "position")))
-        .withColumn("driven_ms", F.sum("time_ms").over(leg.orderBy("position")))
-        .select(
-            *_TRIP,
-            "seq_no",
-            "link_id",
-            "from_node",
-            "to_node",
-            at_share(F.col("driven_ms") - F.col("time_ms")).alias("enter_ts"),
-            at_share(F.col("driven_ms")).alias("exit_ts"),
-            "is_timed",
-        )
+    passes = (
+        legs.join(routes.withColumnRenamed("time_ms", "route_ms"), _NODES, "left")
+        .select("*", F.posexplode_outer("link_ids").alias("position", "link_id"))
+        .join(links, "link_id", "left")
+        .join(trips.select(*_TRIP), _TRIP, "right")
+    )
+    n_links, n_rows = (f"count({name}) OVER ({_IN_TRIP})" for name in ("link_id", "place"))
+    passes = assign(
+        passes,
+        status=f"""CASE WHEN {n_rows} = 0 THEN 'stationary' WHEN {n_links} = 0 THEN 'unroutable'
+                   WHEN {n_links} < {n_rows} THEN 'partial' ELSE 'matched' END""",
+        seq_no=f"row_number() OVER ({_IN_TRIP} ORDER BY link_id IS NULL, place, position)",
+        driven_ms=f"sum(time_ms) OVER ({_IN_TRIP}, place ORDER BY position)",
+    )
+    return passes.where("link_id IS NOT NULL OR seq_no = 1").select(
+        *_TRIP,
+        "status",
+        "seq_no",
+        "link_id",
+        "from_node",
+        "to_node",
+        at_share(F.col("driven_ms") - F.col("time_ms")).alias("enter_ts"),
+        at_share(F.col("driven_ms")).alias("exit_ts"),
+        F.expr("link_id IS NOT NULL AND is_timed AS is_timed"),
     )
 
 
@@ -178,34 +190,43 @@ def match_trips(
 ) -> DataFrame:
     """The links of each trip in order of ``seq_no``, with estimated times of entry and exit.
 
+    Every trip has a ``status``: ``matched``, or ``partial`` if no road covers a part of it. A trip
+    that no road serves is ``unroutable``, and one that never leaves a junction is ``stationary``;
+    these have one row without a link.
+
     ``is_timed`` marks the links between two sightings on the way. Elsewhere the times include an
-    unknown wait at the origin or destination. A trip that never leaves one junction, or whose
-    waypoints no road connects, has no rows.
+    unknown wait at the origin or destination.
     """
-    settings = settings or MatchSettings()
+    settings, trips = settings or MatchSettings(), materialize(trips)
     links = materialize(routing.usable_links(links, nodes))
     linked = links.selectExpr("explode(array(from_node, to_node)) AS node_id")
     near = spatial.nearest(
         cleaning.usable_cells(cells),
         nodes.join(linked, "node_id", "left_semi"),
         "node_id",
-        settings.n_candidates,
+        slack_m=2.5 * settings.position_error_m,
     )
     position_cost = F.pow(F.col("distance_m") / settings.position_error_m, 2.0) / 2
-    candidates = near.select("cell_id", "node_id", position_cost.alias("cost"), "nearness")
-
-    order = Window.partitionBy(*_TRIP).orderBy("ts")
-    following = {
-        "next_ts": F.lead("ts").over(order),
-        "next_cell": F.lead("cell_id").over(order),
-        "is_timed": F.col("is_moving") & F.lead("is_moving").over(order),
-    }
-    waypoints = _waypoints(points, materialize(trips), settings.slot_s)
-    waypoints = _without_outliers(waypoints, cells, settings.outlier_m)
-    steps = materialize(waypoints.withColumns(following).where("next_ts IS NOT NULL"))
-    options = materialize(_step_options(steps, materialize(candidates)))
+    near = materialize(near.select("cell_id", "node_id", position_cost.alias("cost"), "nearness"))
+
+    waypoints = materialize(_waypoints(points, trips))
+    order = Window.partitionBy(*_TRIP).orderBy("place")
+    earlier = F.array(*(F.lag("cell_id", k + 1).over(order) for k in range(settings.longest_jump + 1)))
+    steps = (
+        waypoints.withColumn("earlier", earlier)
+        .select(*_TRIP, "place", "cell_id", F.posexplode("earlier").alias("n_skipped", "from_cell"))
+        .where("from_cell IS NOT NULL")
+    )
+    options = materialize(
+        steps.select("from_cell", "cell_id")
+        .distinct()
+        .join(near.toDF("from_cell", "origin_node", "origin_cost", "i"), "from_cell")
+        .join(near.toDF("cell_id", "dest_node", "dest_cost", "j"), "cell_id")
+    )
     routes = materialize(routing.fastest_routes(options, links))
-    return _along_links(_legs(steps, options, routes, settings.detour_s), routes, links)
+    visited = _visited(steps, materialize(_step_costs(options, routes, settings.detour_s)), settings)
+    visited = visited.join(waypoints, [*_TRIP, "place"]).join(near, ["cell_id", "nearness"])
+    return _along_links(_legs(visited), trips, routes, links)
 
 
 def link_speeds(
@@ -213,28 +234,34 @@ def link_speeds(
     links: DataFrame,
     slot_s: int = clock.QUARTER_S,
     baseline_m: int = 5000,
+    walking_kmh: float = 8.0,
     max_kmh: float = 200.0,
 ) -> DataFrame:
     """The space-mean speed per link and slot of entry, from the timed rows of matched trips.
 
     Cell positions are too coarse to time one link, so each pass takes the trip's pace over the
-    ``baseline_m`` around it. A pass above ``max_kmh`` was not made by road and does not count.
-    ``congestion`` is the share of the speed limit that is lost.
+    ``baseline_m`` around it. Every pass is counted once: in ``n_walking`` if its whole trip is no
+    faster than ``walking_kmh``, in ``n_too_fast`` above ``max_kmh``, and else in ``n_passes``. Only
+    the last kind gives ``n_users`` and ``speed_kmh``, which is null without any. ``congestion`` is
+    the share of the speed limit that is lost, and is negative above the limit.
     """
     trip = Window.partitionBy(*_TRIP)
     around = trip.orderBy("driven_m").rangeBetween(-baseline_m // 2, baseline_m // 2)
     seconds = clock.seconds_between("enter_ts", "exit_ts")
+    pace, trip_pace = (F.sum(seconds).over(w) / F.sum("length_m").over(w) for w in (around, trip))
+    kind = F.when(trip_pace >= 3.6 / walking_kmh, "walking").when(pace < 3.6 / max_kmh, "too_fast")
+    by_road = F.isnull("kind")
     return (
-        matched.where("is_timed AND exit_ts > enter_ts")
+        matched.where("is_timed")
         .join(links.selectExpr("link_id", "length_m", "speed_kmh AS limit_kmh"), "link_id")
         .withColumn("driven_m", F.sum("length_m").over(trip.orderBy("seq_no")))
-        .withColumn("pace", F.sum(seconds).over(around) / F.sum("length_m").over(around))
-        .where(F.col("pace") >= 3.6 / max_kmh)
+        .withColumns({"pace": pace, "kind": kind})
         .groupBy("link_id", clock.slot_start("enter_ts", slot_s).alias("slot_start"), "limit_kmh")
         .agg(
-            F.count("*").alias("n_passes"),
-            F.count_distinct("user_id").alias("n_users"),
-            (3.6 / F.avg("pace")).alias("speed_kmh"),
+            F.count_if(by_road).alias("n_passes"),
+            *(F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in ("walking", "too_fast")),
+            F.count_distinct(F.when(by_road, F.col("user_id"))).alias("n_users"),
+            (3.6 / F.avg(F.when(by_road, F.col("pace")))).alias("speed_kmh"),
         )
-        .withColumn("congestion", F.expr("greatest(1 - speed_kmh / limit_kmh, 0)"))
+        .withColumn("congestion", F.expr("1 - speed_kmh / limit_kmh"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cellwake.functions import clock
 from cellwake.operators import cleaning, spatial
-from cellwake.sources.workspace import materialize
+from cellwake.sources.workspace import Scratch, materialize
 
 MAX_BROADCAST_LINKS = 2_000_000
 
@@ -96,8 +96,8 @@ def _search_in_tasks(pairs: DataFrame, links: DataFrame) -> DataFrame:
 
 def _search_with_joins(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """Extend the routes that have just improved by one link, until none improves any more."""
-    key = ["origin_node", "dest_node"]
-    labels = materialize(
+    key, scratch = ["origin_node", "dest_node"], Scratch()
+    labels = scratch.table(
         pairs.select("origin_node")
         .distinct()
         .selectExpr(
@@ -130,7 +130,7 @@ def _search_with_joins(pairs: DataFrame, links: DataFrame) -> DataFrame:
         )
         best = F.min(F.struct("total_ms", "backwards", "is_new")).alias("best")
         offers = labels.withColumn("is_new", F.lit(False)).union(extended)
-        labels = materialize(offers.groupBy(*key).agg(best).select(*key, "best.*"))
+        labels = scratch.replace(labels, offers.groupBy(*key).agg(best).select(*key, "best.*"))
     found = labels.join(pairs, key, "left_semi")
     return found.selectExpr(*key, "total_ms AS time_ms", "reverse(backwards) AS link_ids")
 

@@ -79,9 +79,13 @@ def _squared_length(along_axis: str) -> Column:
     return F.expr(" + ".join(f"pow({along_axis.format(axis)}, 2)" for axis in _AXES))
 
 
-def nearest(places: DataFrame, sites: DataFrame, site_id: str, k: int = 1) -> DataFrame:
+def nearest(
+    places: DataFrame, sites: DataFrame, site_id: str, k: int = 1, slack_m: float = 0.0
+) -> DataFrame:
     """The ``k`` nearest sites of every place, however far away; ties go to the lowest id.
 
+    Beyond these come all sites that are less than ``slack_m`` further away than the nearest.
+
     Both inputs have a non-null ``lon`` and ``lat``, and ``places`` has no repeated rows. Adds
     ``site_id``, ``distance_m`` and ``nearness``, the rank from 1.
 
@@ -101,7 +105,7 @@ def nearest(places: DataFrame, sites: DataFrame, site_id: str, k: int = 1) -> Da
         _in_every_cube(_with_position(places))
         .join(materialize(occupied), cube)
         .groupBy(*places.columns)
-        .agg((F.sqrt(F.min(to_far_corner)) + 1).alias("reach_m"))
+        .agg((F.sqrt(F.min(to_far_corner)) + slack_m + 1).alias("reach_m"))
         .withColumn("size", _smallest_size(CUBE_METRES, F.col("reach_m") / 2))
     )
     for axis in _AXES:
@@ -109,11 +113,13 @@ def nearest(places: DataFrame, sites: DataFrame, site_id: str, k: int = 1) -> Da
         probes = probes.withColumn(axis, _grid_range(at - reach, at + reach))
     by_distance = Window.partitionBy(*places.columns).orderBy("distance_m", site_id)
     candidates = indexed.withColumnsRenamed({"lon": "site_lon", "lat": "site_lat", "at": "site"})
-    return (
+    ranked = (
         probes.join(materialize(candidates), cube)
         .where(_squared_length("at.{0} - site.{0}") <= F.expr("reach_m * reach_m"))
         .withColumn("distance_m", geo.distance_m("lon", "lat", "site_lon", "site_lat"))
         .select(*places.columns, site_id, "distance_m")
         .withColumn("nearness", F.row_number().over(by_distance))
-        .where(F.col("nearness") <= k)
     )
+    further_m = F.col("distance_m") - F.first("distance_m").over(by_distance)
+    is_near = (F.col("nearness") <= k) | (further_m < slack_m)
+    return ranked.withColumn("is_near", is_near).where("is_near").drop("is_near")

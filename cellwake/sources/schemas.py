@@ -35,4 +35,8 @@ TABLES = {
     "venues": f"venue_id BIGINT, venue_name STRING, kind STRING, outline {_RING}",
     "road_nodes": "node_id BIGINT, lon DOUBLE, lat DOUBLE",
     "road_links": "link_id BIGINT, from_node BIGINT, to_node BIGINT, length_m INT, speed_kmh INT",
+    "driven_links": (
+        "pass_id BIGINT, user_id BIGINT, link_id BIGINT, enter_ts TIMESTAMP, exit_ts TIMESTAMP"
+    ),
+    "cell_antennas": "cell_id BIGINT, azimuth_deg INT, beam_deg INT, range_m INT",
 }

@@ -152,14 +152,15 @@ def test_matched_links_form_timed_paths_within_their_trips(city, result):
     trips = city.sql("FROM user_trips")
     links = city.sql("FROM road_links WHERE length_m > 0 AND speed_kmh > 0")
     matched = result.merge(trips).merge(links).sort_values(["user_id", "depart_ts", "seq_no"])
-    assert len(matched) == len(result)
+    assert len(matched) == result.status.isin(["matched", "partial"]).sum()
+    assert result.groupby(["user_id", "depart_ts"]).ngroups == len(trips)
     assert matched.eval("depart_ts <= enter_ts <= exit_ts <= arrive_ts").all()
     by_trip = matched.groupby(["user_id", "depart_ts"])
     assert (matched.seq_no == by_trip.cumcount() + 1).all()
     assert by_trip.ngroups >= 0.9 * trips.distance_m.between(2000, 50_000).sum()
     later = matched.seq_no > 1
     assert (by_trip.exit_ts.shift() <= matched.enter_ts)[later].all()
-    assert (by_trip.to_node.shift() == matched.from_node)[later].all()
+    assert (by_trip.to_node.shift() == matched.from_node)[later & (matched.status == "matched")].all()
 
 
 @checks("map_match_trips")
@@ -198,8 +199,22 @@ def test_matched_routes_lie_nearer_to_satellite_fixes_than_cells_or_straight_lin
         assert to_route.mean() < to_nearest(positions.merge(cells_seen)).mean()
 
 
+@checks("map_match_trips")
+def test_matched_routes_contain_the_links_that_volunteers_logged(city, result):
+    logged = city.sql(
+        "SELECT DISTINCT user_id, depart_ts, link_id FROM driven_links JOIN user_trips USING (user_id)"
+        " JOIN road_links USING (link_id) WHERE enter_ts BETWEEN depart_ts AND arrive_ts"
+    )
+    found = logged.merge(result.dropna()[list(logged)].drop_duplicates())
+    assert len(found) >= 0.5 * len(logged)
+
+
 @checks("road_speeds")
-def test_road_speeds_are_plausible(result):
+def test_road_speeds_are_plausible_and_account_for_every_timed_pass(city, result):
+    n_timed = city.table("map_match_trips").to_pandas().is_timed.sum()
+    assert result.eval("n_passes + n_walking + n_too_fast").sum() == n_timed
+    assert (n_timed > 0) == (len(city.sql("FROM user_trips")) > 0)
     assert not result.duplicated(["link_id", "slot_start"]).any()
-    assert result.eval("speed_kmh > 0 and 0 <= congestion < 1 and 0 < n_users <= n_passes").all()
-    assert (result.speed_kmh > 2 * result.limit_kmh).sum() <= 0.05 * len(result)
+    measured = result[result.n_passes > 0]
+    assert measured.eval("speed_kmh > 0 and congestion < 1 and 0 < n_users <= n_passes").all()
+    assert (measured.speed_kmh > 2 * measured.limit_kmh).sum() <= 0.05 * len(measured)

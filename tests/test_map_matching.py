@@ -1,9 +1,11 @@
-"""Map matching and speeds on a planted drive: along three sides of a block, at 30 km/h."""
+"""Map matching and speeds on planted drives: around a block, and through a grid of noisy cells."""
 
+import numpy as np
 import pytest
 
 from cellwake.functions.geo import METRES_PER_DEGREE
 from cellwake.operators import cleaning, map_matching, segmentation
+from cellwake.sources.workspace import materialize
 from tests.build import at, table
 from tests.compare import assert_same, frame
 
@@ -11,6 +13,7 @@ KM = 1000 / METRES_PER_DEGREE
 # Ten junctions, 1 km apart, form a loop; the short way from 0 to 8 leads through 9.
 LOOP = [(0, 0), (0, 1), (0, 2), (0, 3), (1, 3), (2, 3), (2, 2), (2, 1), (2, 0), (1, 0)]
 ISLAND = 50
+NEXT_DOOR = 99
 SPOTS = {**dict(enumerate(LOOP)), **{ISLAND + i: (90 + i, 0) for i in range(4)}}
 ROADS = [*((i, (i + 1) % 10) for i in range(10)), *((ISLAND + i, ISLAND + i + 1) for i in range(3))]
 
@@ -20,6 +23,9 @@ SIGHTINGS = {
     "seen only at both ends": [(0, 0), (30, 0), (46, 8), (80, 8)],
     "with a double jump": [(m, ISLAND if cell in (3, 4) else cell) for m, cell in DRIVE],
     "to the island": [(0, 0), (30, 0), (200, ISLAND), (230, ISLAND)],
+    "half by road": [*DRIVE[:5], (200, ISLAND), (202, ISLAND + 1), (230, ISLAND + 1)],
+    "next door": [(0, 0), (30, 0), (35, NEXT_DOOR), (60, NEXT_DOOR)],
+    "two cells in a minute": [(0, 0), (30, 0), (30.2, 1), (30.8, 9), (33, 1), (60, 1)],
 }
 
 
@@ -34,6 +40,7 @@ def links(spark):
 def matched(spark, links):
     nodes = table(spark, "road_nodes", [(i, x * KM, y * KM) for i, (x, y) in SPOTS.items()])
     cells = nodes.selectExpr("node_id AS cell_id", "lon + 0.0005 AS lon", "lat", "1L AS zone_id")
+    cells = cells.union(table(spark, "cells", [(NEXT_DOOR, 0.0, 0.0, 1)]))
     rows = [(u, at(m), cell) for u, seen in enumerate(SIGHTINGS.values()) for m, cell in seen]
     records = table(spark, "user_id BIGINT, ts TIMESTAMP, cell_id BIGINT", rows)
     points = cleaning.locate(records, cells)
@@ -41,13 +48,62 @@ def matched(spark, links):
     return map_matching.match_trips(points, trips, cells, nodes, links)
 
 
-def test_the_cells_on_the_way_decide_between_routes(matched):
-    routes = frame(matched).sort_values("seq_no").groupby("user_id").to_node.agg(list)
+def test_the_cells_on_the_way_decide_between_routes_and_no_trip_is_lost(matched):
+    by_trip = frame(matched).sort_values("seq_no").groupby(["user_id", "status"])
     the_long_way = [1, 2, 3, 4, 5, 6, 7, 8]
-    assert routes.to_dict() == {0: the_long_way, 1: [9, 8], 2: the_long_way}
+    assert by_trip.to_node.agg(lambda nodes: list(nodes.dropna())).to_dict() == {
+        (0, "matched"): the_long_way,
+        (1, "matched"): [9, 8],
+        (2, "matched"): the_long_way,
+        (3, "unroutable"): [],
+        (4, "partial"): [1, 2, 3, ISLAND + 1],
+        (5, "stationary"): [],
+        (6, "matched"): [1, 0, 9, 0, 1],
+    }
 
 
 def test_speeds_come_from_the_links_between_sightings_on_the_way(matched, links):
-    speeds = map_matching.link_speeds(matched, links)
-    expected = [(100 * node + node + 1, at(30), 60, 2, 2, 30, 0.5) for node in range(1, 7)]
+    speeds = map_matching.link_speeds(matched.where("user_id < 4"), links)
+    expected = [(100 * node + node + 1, at(30), 60, 2, 0, 0, 2, 30, 0.5) for node in range(1, 7)]
     assert_same(speeds, expected, rtol=1e-6)
+
+
+def test_rejected_passes_are_counted_and_speeding_is_not_hidden(matched, links):
+    dash = matched.where("user_id = 6")
+    counted, rejected = (map_matching.link_speeds(dash, links, max_kmh=top) for top in (250, 150))
+    measures = ["n_passes", "n_too_fast", "speed_kmh", "congestion"]
+    assert_same(counted.select(*measures), [(1, 0, 200, 1 - 200 / 60)] * 2, rtol=1e-6)
+    assert_same(rejected.select(*measures), [(0, 1, None, None)] * 2)
+
+
+def test_noisy_drives_among_walkers_give_their_links_and_speeds(spark):
+    """Three streets of a grid are driven at their own speeds, and seen 250 m off on average."""
+    rng, kmh_of_street = np.random.default_rng(2), {2: 20, 5: 35, 8: 55}
+    spots = {100 * x + y: (x, y) for x in range(14) for y in range(11)}
+    roads = [(a, b) for a in spots for b in (a - 100, a - 1, a + 1, a + 100) if b in spots]
+    links = table(spark, "road_links", [(10_000 * a + b, a, b, 1000, 60) for a, b in roads])
+    nodes = table(spark, "road_nodes", [(i, x * KM, y * KM) for i, (x, y) in spots.items()])
+    masts = rng.uniform((-1, -1), (14, 11), (1500, 2))
+    cells = table(spark, "cells", [(i, *(mast * KM), 1) for i, mast in enumerate(masts)])
+    travellers = [(y, kmh) for y, driven in kmh_of_street.items() for kmh in [driven] * 12 + [5] * 4]
+    rows = []
+    for user, (y, kmh) in enumerate(travellers):
+        minutes = 13 / kmh * 60
+        on_the_way = np.sort(rng.uniform(0, minutes, 14))
+        seen = [(m, (m * kmh / 60, y) + rng.normal(0, 0.2, 2)) for m in on_the_way]
+        seen += [(-30, (0, y)), (0, (0, y)), (minutes, (13, y)), (minutes + 30, (13, y))]
+        rows += [(user, at(m), np.square(masts - spot).sum(axis=1).argmin()) for m, spot in seen]
+    points = cleaning.locate(table(spark, "user_id BIGINT, ts TIMESTAMP, cell_id BIGINT", rows), cells)
+    trips = segmentation.trips(segmentation.detect_stays(points))
+    matched = materialize(map_matching.match_trips(points, trips, cells, nodes, links))
+
+    street = {y: {10_000 * (100 * x + y) + 100 * (x + 1) + y for x in range(13)} for y in kmh_of_street}
+    drivers = {user: y for user, (y, kmh) in enumerate(travellers) if kmh > 5}
+    driven = {(user, link) for user, y in drivers.items() for link in street[y]}
+    found = {(row.user_id, row.link_id) for row in matched.collect() if row.user_id in drivers}
+    assert len(found & driven) > 0.9 * max(len(found), len(driven))
+    speeds = frame(map_matching.link_speeds(matched, links))
+    for y, kmh in kmh_of_street.items():
+        own = speeds[speeds.link_id.isin(street[y])]
+        assert own.speed_kmh.median() == pytest.approx(kmh, rel=0.15)
+        assert own.n_passes.sum() > 80 and own.n_walking.sum() > 20
