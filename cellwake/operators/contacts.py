@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellwake.functions import clock
 from cellwake.operators import ranking
-from cellwake.sources.workspace import materialize
+from cellwake.sources.workspace import Scratch, materialize
 
 MIN_OVERLAP_S = 900
 
@@ -115,7 +115,8 @@ def trace_exposure(
         partition_by="day",
     )
     shortest = F.floor(F.min(clock.seconds_between("start_ts", "last_ts")))
-    exposed = materialize(
+    scratch = Scratch()
+    exposed = scratch.table(
         seeds.select("user_id")
         .distinct()
         .withColumns({"exposed_on": F.lit(seed_day), "generation": F.lit(0)})
@@ -132,5 +133,5 @@ def trace_exposure(
             .groupBy("user_id")
             .agg(F.lit(day).alias("exposed_on"), (F.min("generation") + 1).alias("generation"))
         )
-        exposed = materialize(exposed.union(reached))
+        exposed = scratch.replace(exposed, exposed.union(reached))
     return exposed

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.functions import geo
+from cellwake.operators import timeline
 
 
-def radius_of_gyration(points: DataFrame) -> DataFrame:
+def radius_of_gyration(points: DataFrame, noise: Sequence[timeline.Step] = ()) -> DataFrame:
     """The root mean square distance of each user's points from their mean position.
 
-    Points are first counted per position, which leaves a user no more rows than there are masts.
+    The ``noise`` steps, if any, are applied first. Points are counted per position, which leaves a
+    user no more rows than there are masts.
     """
     user = Window.partitionBy("user_id")
     n = F.col("n")
@@ -21,8 +25,7 @@ def radius_of_gyration(points: DataFrame) -> DataFrame:
     centre = {f"mean_{axis}": F.expr(f"sum(share * {axis})").over(user) for axis in ("lon", "lat")}
     squared = F.pow(geo.distance_m("lon", "lat", "mean_lon", "mean_lat"), 2.0)
     return (
-        points.groupBy("user_id", "lon", "lat")
-        .agg(F.count("*").alias("n"))
+        timeline.count_per_user(points, noise, ["lon", "lat"])
         .withColumn("share", n / F.sum(n).over(user))
         .withColumns(centre)
         .groupBy("user_id")
@@ -34,12 +37,10 @@ def radius_of_gyration(points: DataFrame) -> DataFrame:
     )
 
 
-def location_entropy(visits: DataFrame) -> DataFrame:
-    """The Shannon entropy, in bits, of the shares of each user's visits per cell."""
+def location_entropy(visit_counts: DataFrame) -> DataFrame:
+    """The Shannon entropy, in bits, of the shares of each user's ``n`` visits per cell."""
     return (
-        visits.groupBy("user_id", "cell_id")
-        .agg(F.count("*").alias("n"))
-        .withColumn("total", F.sum("n").over(Window.partitionBy("user_id")))
+        visit_counts.withColumn("total", F.sum("n").over(Window.partitionBy("user_id")))
         .groupBy("user_id")
         .agg(
             F.sum("n").alias("n_visits"),

@@ -1,65 +1,93 @@
-"""Removal of nested and repeated ping-pong, which a single cleaning pass leaves behind."""
+"""Removal of nested and repeated ping-pong, which a single cleaning pass leaves behind.
+
+The sweeps work on *pieces*: runs of points in one cell within one time slice. A sweep finds the two
+points around each piece's run within the slice, and settles the runs at the cuts from two rows per
+slice, so a flooding device stays spread over tasks however short its flood is.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock
-from cellwake.operators import cleaning
+from cellwake.functions.columns import assign
+from cellwake.operators import cleaning, timeline
 from cellwake.settings import DEFAULTS
-from cellwake.sources.workspace import materialize
+from cellwake.sources.workspace import Scratch, materialize
+
+_SLICE = ["user_id", *timeline.SLICE_COLUMNS]
 
-SPANS_PER_TILE = 6
 
+def _with_piece(points: DataFrame) -> DataFrame:
+    """Add ``start_ts``, the time of the first point of each point's piece."""
+    order = f"({timeline.IN_SLICE})"
+    marked = assign(timeline.with_slices(points), goes_on=f"cell_id <=> lag(cell_id) OVER {order}")
+    return assign(marked, start_ts=f"max(if(goes_on, NULL, ts)) OVER {order}")
 
-def _tiles_in_reach(max_span_s: int) -> Column:
-    reach = clock.shifted("ts", -max_span_s), clock.shifted("ts", max_span_s)
-    return F.explode(clock.slots_touched(*reach, SPANS_PER_TILE * max_span_s))
+
+def _restless_pieces(points: DataFrame, max_span_s: int) -> DataFrame:
+    """The pieces without those that can neither be dropped nor border on one that can."""
+    pieces = points.groupBy(*_SLICE, "start_ts", "cell_id").agg(F.max("ts").alias("end_ts"))
+    order = f"OVER (PARTITION BY {', '.join(_SLICE)} ORDER BY start_ts)"
+    spans = (
+        f"unix_micros({later}) - unix_micros({earlier}) > {max_span_s * clock.MICROS}"
+        for earlier, later in [
+            (f"lag(start_ts) {order}", "start_ts"),
+            (f"lag(end_ts) {order}", f"lead(start_ts) {order}"),
+            ("end_ts", f"lead(end_ts) {order}"),
+        ]
+    )
+    return assign(pieces, is_calm=" AND ".join(spans)).where("is_calm IS NOT TRUE").drop("is_calm")
 
 
-def _bouncing(tiled: DataFrame, max_span_s: int) -> DataFrame:
-    """The points of the runs that are entered from and left for one cell within the span."""
-    tile = Window.partitionBy("user_id", "tile")
-    forward, backward = tile.orderBy("ts"), tile.orderBy(F.desc("ts"))
-    so_far = Window.unboundedPreceding, Window.currentRow
-    this = F.struct("ts", "cell_id")
+def _with_neighbours(pieces: DataFrame, within: list[str]) -> DataFrame:
+    """Fill in ``before`` and ``after``, the nearest points in another cell, where they are unknown."""
+    for name, look, direction in [("before", "end_ts", "ASC"), ("after", "start_ts", "DESC")]:
+        order = f"PARTITION BY {', '.join(within)} ORDER BY start_ts {direction}"
+        pieces = assign(pieces, adjacent=f"lag(struct({look} AS ts, cell_id)) OVER ({order})")
+        known = f"coalesce({name}, if(adjacent.cell_id != cell_id, adjacent, NULL))"
+        pieces = assign(pieces, **{name: f"last({known}, true) OVER ({order} ROWS UNBOUNDED PRECEDING)"})
+    return pieces.drop("adjacent")
 
-    def latest_other(neighbour: str) -> Column:
-        differs = F.col(neighbour)["cell_id"] != F.col("cell_id")
-        return F.last(F.when(differs, F.col(neighbour)), ignorenulls=True)
 
-    return (
-        tiled.withColumns({"prior": F.lag(this).over(forward), "next": F.lead(this).over(forward)})
-        .withColumn("before", latest_other("prior").over(forward.rowsBetween(*so_far)))
-        .where("before IS NOT NULL")
-        .withColumn("after", latest_other("next").over(backward.rowsBetween(*so_far)))
-        .where(F.col("tile") == clock.slot_no("ts", SPANS_PER_TILE * max_span_s))
-        .where(cleaning.ping_pong(max_span_s).value)
+def _sweep(pieces: DataFrame, max_span_s: int) -> DataFrame:
+    """Add ``bounces``: whether the piece's run is entered from and left for one cell in the span."""
+    bounces = f"coalesce({cleaning.ping_pong(max_span_s).value}, false)"
+    unknown = "CAST(NULL AS STRUCT<ts: TIMESTAMP, cell_id: BIGINT>)"
+    in_slices = _with_neighbours(assign(pieces, before=unknown, after=unknown), _SLICE)
+    in_slices = assign(in_slices, is_first="before IS NULL", is_last="after IS NULL")
+    run = [*_SLICE, "cell_id", "is_first", "is_last"]
+    at_cuts = (
+        in_slices.where("is_split AND (is_first OR is_last)")
+        .groupBy(*run, "before", "after")
+        .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
     )
+    across = _with_neighbours(at_cuts, ["user_id"]).selectExpr(*run, f"{bounces} AS bounces")
+    verdict = f"coalesce(bounces, {bounces}) AS bounces"
+    return in_slices.join(across, run, "left").selectExpr(*pieces.columns, verdict)
 
 
 def find_oscillations(points: DataFrame, max_span_s: int = DEFAULTS.max_span_s) -> DataFrame:
     """The points that repeated sweeps drop, each with ``round_no``, the number of its sweep.
 
     A sweep drops every run of points in one cell whose two neighbouring points share a cell and
-    are at most ``max_span_s`` apart. It never looks further than that span from a point, so it
-    works on overlapping tiles of time, and later sweeps revisit only the tiles that changed.
-    ``points`` is read once per sweep and should be stored.
+    are at most ``max_span_s`` apart. Only the restless pieces of users who have just lost one enter
+    the next sweep. ``points`` is read twice and should be stored.
     """
-    columns = ["record_id", "user_id", "ts", "cell_id"]
-    tiled = points.select(*columns, _tiles_in_reach(max_span_s).alias("tile"))
-    active, dropped = tiled, None
-    for sweep in count(1):
-        found = _bouncing(active, max_span_s).select(*columns, F.lit(sweep).alias("round_no"))
-        found = materialize(found)
-        dropped = found if dropped is None else dropped.union(found)
-        if found.isEmpty():
-            return dropped
-        if sweep % 16 == 0:
-            dropped = materialize(dropped)
-        changed = found.select("user_id", _tiles_in_reach(max_span_s).alias("tile"))
-        active = tiled.join(changed, ["user_id", "tile"], "left_semi")
-        active = active.join(dropped, "record_id", "left_anti")
+    points, dropped = _with_piece(points), []
+    active = _restless_pieces(points, max_span_s)
+    with Scratch() as scratch:
+        for sweep in count(1):
+            judged = scratch.table(_sweep(active, max_span_s))
+            found = judged.where("bounces").select("user_id", "start_ts", F.lit(sweep).alias("round_no"))
+            dropped.append(found)
+            if found.isEmpty():
+                break
+            active = judged.where("NOT bounces").drop("bounces").join(found, "user_id", "left_semi")
+        pieces = materialize(reduce(DataFrame.union, dropped))
+    columns = ["record_id", "user_id", "ts", "cell_id", "round_no"]
+    return points.join(pieces, ["user_id", "start_ts"]).select(*columns)

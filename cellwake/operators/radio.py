@@ -19,11 +19,13 @@ def estimate_positions(
     min_neighbours: int = 5,
     tolerance_m: float = 5000.0,
 ) -> DataFrame:
-    """Place each cell at the median of the located cells that devices switch to it from and to.
+    """Place every cell seen at the median of the located cells that devices switch with it.
 
     Each neighbour weighs as much as it has switches. ``spread_m`` is their median distance from the
-    estimate, and ``offset_m`` that of the registered position. ``status`` is ``scattered`` if the
-    spread exceeds the tolerance, as for placeholders; else ``unlocated``, ``misplaced`` or ``ok``.
+    estimate, and ``offset_m`` that of the registered position. ``status`` is the first that applies:
+    ``scattered`` (the spread exceeds the tolerance, as for placeholders), ``unlocated`` (the register
+    has no position), ``thin`` (fewer than ``min_neighbours``, too few to judge the register),
+    ``misplaced`` or ``ok``. A cell without a located neighbour has no estimate.
     """
     records = cleaning.unique_in_slices(cleaning.drop_invalid(signals), timeline.plan_cuts(signals))
     positions = cells.select("cell_id", "lon", "lat").dropna()
@@ -31,7 +33,8 @@ def estimate_positions(
     cell = Window.partitionBy("cell_id")
     status = (
         F.when(F.col("spread_m") > tolerance_m, "scattered")
-        .when(F.isnull("offset_m"), "unlocated")
+        .when(F.isnull("lon"), "unlocated")
+        .when(F.col("n_neighbours") < min_neighbours, "thin")
         .when(F.col("offset_m") > tolerance_m, "misplaced")
         .otherwise("ok")
     )
@@ -51,7 +54,8 @@ def estimate_positions(
             F.count("*").alias("n_neighbours"),
             median(geo.distance_m("lon", "lat", "est_lon", "est_lat")).alias("spread_m"),
         )
-        .where(F.col("n_neighbours") >= min_neighbours)
+        .join(cleaning.drop_invalid(signals).select("cell_id").distinct(), "cell_id", "right")
+        .fillna({"n_neighbours": 0})
         .join(positions, "cell_id", "left")
         .withColumn("offset_m", geo.distance_m("lon", "lat", "est_lon", "est_lat"))
         .withColumn("status", status)

@@ -109,6 +109,18 @@ def visits(
     return _as_visits(pieces.where(f"NOT ({_UNFINISHED})").unionByName(stitched), *extra)
 
 
+def visit_counts(
+    points: DataFrame, max_gap_s: int = DEFAULTS.max_gap_s, noise: Sequence[Step] = ()
+) -> DataFrame:
+    """The number ``n`` of :func:`visits` per user and cell, from one scan of the points."""
+    pieces = _merge_in_slices(points, max_gap_s, noise)
+    counted = timeline.count_settled(pieces, f"NOT ({_UNFINISHED})", ["cell_id"])
+    settled = timeline.second_pass(counted, noise, timeline.AMONG_UNCOUNTED)
+    whole = assign(settled, opens="is_counted OR opens", closes="is_counted OR closes")
+    merged = _merge_runs(whole, timeline.AMONG_UNCOUNTED, "true", max_gap_s)
+    return merged.groupBy("user_id", "cell_id").agg(F.sum("n").alias("n"))
+
+
 def stays(all_visits: DataFrame, min_dwell_s: int = DEFAULTS.min_dwell_s) -> DataFrame:
     """Keep the visits that last at least ``min_dwell_s``."""
     return all_visits.where(dwell_micros() >= min_dwell_s * clock.MICROS)

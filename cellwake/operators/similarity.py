@@ -4,86 +4,110 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock
 from cellwake.operators import joins
 from cellwake.sources.workspace import materialize
 
-HASHES_PER_BAND = 4
+MIN_HASHES_PER_BAND = 4
+# About the highest similarity that unrelated users commonly reach.
+CHANCE_SIMILARITY = 0.2
 
+_BUCKET = ["origin_cell", "dest_cell", "depart_slot", "arrive_slot"]
 
-def travel_companions(
-    trips: DataFrame, tolerance_s: int = 600, min_days: int = 3, crowd_size: int = 200
-) -> DataFrame:
-    """Pairs of users who make the same trip at nearly the same times on ``min_days`` dates.
 
-    Trips meet only within buckets of their route and both times. A qualifying pair still matches
-    when either user's ``min_days - 1`` most crowded dates are left out. Dates with more than
-    ``crowd_size`` possible partners are therefore looked up afterwards, for the pairs found
-    elsewhere, and a one-off crowd is never paired with itself.
-    """
-    bucket = ["origin_cell", "dest_cell", "depart_slot", "arrive_slot"]
+def _bucketed(trips: DataFrame, tolerance_s: int) -> tuple[DataFrame, DataFrame]:
+    """The trips of ``user_a`` in their bucket, and of ``user_b`` in all where they could match."""
     slot_s = 2 * tolerance_s
-    trips = materialize(trips.select("user_id", *bucket[:2], "depart_ts", "arrive_ts"))
-
-    partners = trips.toDF("user_b", *bucket[:2], "depart_b", "arrive_b")
-    probes = trips.withColumnRenamed("user_id", "user_a")
+    trips = materialize(trips.select("user_id", *_BUCKET[:2], "depart_ts", "arrive_ts"))
+    partners = trips.toDF("user_b", *_BUCKET[:2], "depart_b", "arrive_b")
+    probes = trips.toDF("user_a", *_BUCKET[:2], "depart_a", "arrive_a")
     for end in ("depart", "arrive"):
         reach = clock.shifted(f"{end}_b", -tolerance_s), clock.shifted(f"{end}_b", tolerance_s)
-        in_reach = F.explode(clock.slots_touched(*reach, slot_s))
-        partners = partners.withColumn(f"{end}_slot", in_reach)
-        probes = probes.withColumn(f"{end}_slot", clock.slot_no(f"{end}_ts", slot_s))
+        partners = partners.withColumn(f"{end}_slot", F.explode(clock.slots_touched(*reach, slot_s)))
+        probes = probes.withColumn(f"{end}_slot", clock.slot_no(f"{end}_a", slot_s))
+    return probes, partners
+
+
+def _is_match(tolerance_s: int) -> Column:
+    apart = (F.abs(clock.micros_between(f"{end}_a", f"{end}_b")) for end in ("depart", "arrive"))
+    return (F.col("user_a") < F.col("user_b")) & (F.greatest(*apart) <= tolerance_s * clock.MICROS)
+
+
+def _two_crowds(trips: DataFrame, user: str, crowds: DataFrame, n_spared: int = 0) -> DataFrame:
+    """Each user's combinations of two crowds on different dates, without the most crowded dates."""
+    by_size = Window.partitionBy(user).orderBy(F.desc("crowd"), "day_no")
+    own = (
+        trips.join(crowds, _BUCKET)
+        .repartition(user)
+        .withColumn("crowd", F.sum("count").over(Window.partitionBy(user, "day_no")))
+        .withColumn("rank_no", F.dense_rank().over(by_size))
+        .where(F.col("rank_no") > n_spared)
+        .select(user, "day_no", F.xxhash64(*_BUCKET, "day_no").alias("first"))
+    )
+    both = own.join(own.toDF(user, "later_day_no", "second"), user).where("day_no < later_day_no")
+    return materialize(both.select(user, "first", "second"))
+
 
+def _companion_candidates(
+    probes: DataFrame, partners: DataFrame, tolerance_s: int, min_days: int, crowd_size: int
+) -> DataFrame:
+    """The pairs that match in a bucket of at most ``crowd_size``, or share crowds on two dates.
+
+    A pair that matches only in crowds still has two such dates when one user's ``min_days - 2``
+    most crowded dates are left out. So strangers are not listed for sharing one crowded train.
+    """
+    slot_start = F.timestamp_seconds(F.col("depart_slot") * (2 * tolerance_s))
     # A match is dated by the earlier departure, which may be the partner's, before midnight.
-    dates = clock.slots_touched(clock.shifted("depart_ts", -tolerance_s), "depart_ts", clock.DAY_S)
-    crowds = partners.groupBy(*bucket).count().where(F.col("count") > crowd_size)
-    by_crowd = Window.partitionBy("user_a").orderBy(F.desc("crowd"), "day_no")
-    is_deferred = F.isnotnull("crowd") & (F.dense_rank().over(by_crowd) < min_days)
-    probes = materialize(
-        probes.withColumn("day_no", F.explode(dates))
-        .join(crowds, bucket, "left")
-        .repartition("user_a")
-        .withColumn("crowd", F.sum("count").over(Window.partitionBy("user_a", "day_no")))
-        .withColumn("is_deferred", is_deferred)
-        .drop("count", "crowd")
-    )
+    reach = clock.shifted(slot_start, -tolerance_s), clock.shifted(slot_start, 2 * tolerance_s - 1)
+    is_crowd = (F.col("count") > crowd_size) & (min_days >= 2)
+    crowds = partners.groupBy(*_BUCKET).count().where(is_crowd)
+    crowds = materialize(crowds.withColumn("day_no", F.explode(clock.slots_touched(*reach, clock.DAY_S))))
+    calm = joins.spread_join(probes.join(crowds, _BUCKET, "left_anti"), partners, _BUCKET)
+    sides = _two_crowds(probes, "user_a", crowds, min_days - 2), _two_crowds(partners, "user_b", crowds)
+    twice = joins.spread_join(*sides, ["first", "second"]).where("user_a < user_b")
+    pair = ["user_a", "user_b"]
+    return calm.where(_is_match(tolerance_s)).select(*pair).union(twice.select(*pair)).distinct()
 
-    def matches_per_day(pairs: DataFrame) -> DataFrame:
-        apart = (F.abs(clock.micros_between(f"{e}_ts", f"{e}_b")) for e in ("depart", "arrive"))
-        return (
-            pairs.where("user_a < user_b")
-            .where(F.greatest(*apart) <= tolerance_s * clock.MICROS)
-            .where(F.col("day_no") == clock.slot_no(F.least("depart_ts", "depart_b"), clock.DAY_S))
-            .groupBy("user_a", "user_b", "day_no")
-            .count()
-        )
 
-    found = matches_per_day(joins.spread_join(probes.where("NOT is_deferred"), partners, bucket))
-    found = materialize(found)
-    looked_up = matches_per_day(
-        probes.where("is_deferred")
-        .join(found.select("user_a", "user_b").distinct(), "user_a")
-        .join(partners, ["user_b", *bucket])
-    )
+def travel_companions(
+    trips: DataFrame, tolerance_s: int = 600, min_days: int = 3, crowd_size: int = 50
+) -> DataFrame:
+    """Pairs of users who make the same trip at nearly the same times on ``min_days`` dates.
+
+    Trips meet only within buckets of their route and both times. The matches of each candidate pair
+    are then looked up exactly, and dated by the earlier departure.
+    """
+    probes, partners = _bucketed(trips, tolerance_s)
+    day = clock.day(F.least("depart_a", "depart_b"))
     return (
-        found.union(looked_up)
+        _companion_candidates(probes, partners, tolerance_s, min_days, crowd_size)
+        .join(probes, "user_a")
+        .join(partners, ["user_b", *_BUCKET])
+        .where(_is_match(tolerance_s))
         .groupBy("user_a", "user_b")
-        .agg(F.sum("count").alias("n_matches"), F.count("*").alias("n_days"))
+        .agg(F.count("*").alias("n_matches"), F.count_distinct(day).alias("n_days"))
         .where(F.col("n_days") >= min_days)
     )
 
 
-def _candidate_sets(place_sets: DataFrame, min_similarity: float, miss_rate: float) -> DataFrame:
-    """The pairs of sets that agree in all MinHash values of at least one band."""
-    n_bands = math.ceil(-math.log(miss_rate) / min_similarity**HASHES_PER_BAND)
+def candidate_sets(place_sets: DataFrame, min_similarity: float, miss_rate: float) -> DataFrame:
+    """The pairs of sets that agree in all MinHash values of at least one band.
+
+    Bands lengthen with the number of sets, so that a set meets less than one stranger per band
+    (Indyk and Motwani 1998), and become more numerous, so that ``miss_rate`` stays the same.
+    """
+    needed = math.log(max(place_sets.count(), 1)) / -math.log(CHANCE_SIMILARITY)
+    hashes_per_band = max(MIN_HASHES_PER_BAND, math.ceil(needed))
+    n_bands = math.ceil(-math.log(miss_rate) / min_similarity**hashes_per_band)
     bands = materialize(
         place_sets.selectExpr(
             "set_id",
             "size(cells) AS size",
             f"""explode(transform(sequence(1, {n_bands}), band -> xxhash64(
-                transform(sequence(1, {HASHES_PER_BAND}),
+                transform(sequence(1, {hashes_per_band}),
                     i -> array_min(transform(cells, cell -> xxhash64(band, i, cell))))
             ))) AS bucket""",
         )
@@ -113,7 +137,7 @@ def similar_users(
     )
     place_sets = materialize(users.groupBy("cells").agg(F.min("user_id").alias("set_id")))
     alike = (
-        _candidate_sets(place_sets, min_similarity, miss_rate)
+        candidate_sets(place_sets, min_similarity, miss_rate)
         .union(place_sets.select("set_id", "set_id"))
         .join(place_sets.toDF("cells_a", "set_a"), "set_a")
         .join(place_sets.toDF("cells_b", "set_b"), "set_b")

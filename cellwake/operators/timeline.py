@@ -31,6 +31,7 @@ SAMPLES_PER_SLICE = 32
 SLICE_COLUMNS = ("is_split", "slice_no")
 IN_SLICE = "PARTITION BY user_id, is_split, slice_no ORDER BY ts"
 IN_USER = "PARTITION BY user_id ORDER BY ts"
+AMONG_UNCOUNTED = "PARTITION BY user_id, is_counted ORDER BY ts"
 
 Cuts = dict[int, list[int]]
 """For each busy user, the rising times in microseconds at which a new slice begins."""
@@ -133,14 +134,14 @@ def first_pass(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     return rows.drop("before", "after")
 
 
-def second_pass(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
+def second_pass(rows: DataFrame, steps: Sequence[Step], order: str = IN_USER) -> DataFrame:
     """Settle the pending rows that :func:`first_pass` left. Other rows pass through unchanged."""
     for step in steps:
         known, this = step.context, f"struct({step.reads})"
         rows = assign(
             rows,
-            before=f"coalesce({known}.before, lag({this}) OVER ({IN_USER}))",
-            after=f"coalesce({known}.after, lead({this}) OVER ({IN_USER}))",
+            before=f"coalesce({known}.before, lag({this}) OVER ({order}))",
+            after=f"coalesce({known}.after, lead({this}) OVER ({order}))",
         )
         if step.drops:
             rows = rows.where(f"{known} IS NULL OR ({step.value}) IS NOT TRUE")
@@ -163,3 +164,22 @@ def scan(rows: DataFrame, steps: Sequence[Step], store: bool = False) -> DataFra
         seams = materialize(seams)
     added = [step.name for step in steps if not step.drops]
     return judged.where("NOT is_pending").unionByName(seams).selectExpr(*rows.columns, *added)
+
+
+def count_settled(rows: DataFrame, is_settled: str, by: Sequence[str]) -> DataFrame:
+    """Collapse the settled rows of each slice into counts ``n`` per ``by``, and gather by user.
+
+    The other rows stay whole, with ``n`` = 1, for a second pass over ``AMONG_UNCOUNTED``. Both kinds
+    share one shuffle, so the first pass runs only once.
+    """
+    kept = ["user_id", *SLICE_COLUMNS, *by]
+    details = (f"if({is_settled}, NULL, {name}) AS {name}" for name in rows.columns if name not in kept)
+    blanked = rows.selectExpr(*kept, f"{is_settled} AS is_counted", *details)
+    return blanked.groupBy(*blanked.columns).agg(F.count("*").alias("n")).repartition("user_id")
+
+
+def count_per_user(rows: DataFrame, steps: Sequence[Step], by: Sequence[str]) -> DataFrame:
+    """The number ``n`` of rows of :func:`scan` per user and ``by``, from one scan of the input."""
+    counted = count_settled(first_pass(rows, steps), "NOT is_pending", by)
+    settled = second_pass(counted, steps, AMONG_UNCOUNTED)
+    return settled.groupBy("user_id", *by).agg(F.sum("n").alias("n"))

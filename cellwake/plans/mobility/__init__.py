@@ -59,12 +59,13 @@ def significant_places(spark: SparkSession, tables: str) -> DataFrame:
 
 def radius_of_gyration(spark: SparkSession, tables: str) -> DataFrame:
     """Measure how far each user typically ranges from their mean position."""
-    return individual.radius_of_gyration(Tables(spark, tables).points())
+    data = Tables(spark, tables)
+    return individual.radius_of_gyration(data.raw_positions(), data.noise())
 
 
 def location_entropy(spark: SparkSession, tables: str) -> DataFrame:
     """Measure how evenly each user's visits spread over cells."""
-    return individual.location_entropy(Tables(spark, tables).visits())
+    return individual.location_entropy(Tables(spark, tables).visit_counts())
 
 
 def movement_predictability(spark: SparkSession, tables: str) -> DataFrame:

@@ -20,17 +20,21 @@ estimates AS (
         ))) AS spread_m
     FROM neighbours
     GROUP BY cell_id, est_lon, est_lat
-    HAVING n_neighbours >= 5
+),
+seen AS (
+    SELECT DISTINCT cell_id FROM signals
+    WHERE user_id IS NOT NULL AND ts IS NOT NULL AND cell_id IS NOT NULL
 )
-SELECT estimates.*,
+SELECT cell_id, est_lon, est_lat, coalesce(n_neighbours, 0) AS n_neighbours, spread_m,
     2 * 6371008.8 * asin(sqrt(
         pow(sin(radians(est_lat - lat) / 2), 2)
         + cos(radians(lat)) * cos(radians(est_lat)) * pow(sin(radians(est_lon - lon) / 2), 2)
     )) AS offset_m,
     CASE
         WHEN spread_m > 5000 THEN 'scattered'
-        WHEN offset_m IS NULL THEN 'unlocated'
+        WHEN lon + lat IS NULL THEN 'unlocated'
+        WHEN coalesce(n_neighbours, 0) < 5 THEN 'thin'
         WHEN offset_m > 5000 THEN 'misplaced'
         ELSE 'ok'
     END AS status
-FROM estimates LEFT JOIN cells USING (cell_id)
+FROM seen LEFT JOIN estimates USING (cell_id) LEFT JOIN cells USING (cell_id)

@@ -51,6 +51,10 @@ class Tables:
         """The unique, located records, with their radio noise."""
         return cleaning.raw_points(self._records(), self["cells"])
 
+    def raw_positions(self) -> DataFrame:
+        """:meth:`raw_points` with nothing but user, time, place and slice."""
+        return self.raw_points().drop("record_id", "event_type", "received_ts")
+
     def points(self) -> DataFrame:
         """The fully cleaned points."""
         return cleaning.clean(self._records(), self["cells"], self.limits)
@@ -67,6 +71,10 @@ class Tables:
         """The visits of any length."""
         return segmentation.visits(self.raw_points(), self.limits.max_gap_s, self.noise())
 
+    def visit_counts(self) -> DataFrame:
+        """The number of visits per user and cell."""
+        return segmentation.visit_counts(self.raw_positions(), self.limits.max_gap_s, self.noise())
+
     def stays(self) -> DataFrame:
         """The stays, partitioned by user."""
         return segmentation.stays_from_signals(self._records(), self["cells"], self.limits)

@@ -12,13 +12,17 @@ from cellwake.operators import (
     contacts,
     distance_stays,
     flows,
+    individual,
+    oscillations,
     segmentation,
     similarity,
     timeline,
 )
+from cellwake.plans import mobility
 from cellwake.plans.tables import Tables
+from tests import brute_force
 from tests.build import CELLS, at, table, track, write_tables
-from tests.compare import assert_same
+from tests.compare import assert_same, frame, tuples
 
 CROWD = 200_000
 """So many people that listing their pairs would not end in any reasonable time."""
@@ -50,8 +54,10 @@ def restless_users(rng, n_users):
         segmentation.detect_stays,
         flows.cell_transitions,
         distance_stays.stays_by_distance,
+        individual.radius_of_gyration,
+        segmentation.visit_counts,
     ],
-    ids=["points", "visits", "stays", "transitions", "stays by distance"],
+    ids=["points", "visits", "stays", "transitions", "stays by distance", "radii", "visit counts"],
 )
 def test_any_cuts_give_the_result_of_no_cuts(spark, cells, operator):
     rows, cuts = restless_users(random.Random(1), n_users=150)
@@ -102,6 +108,48 @@ def test_trips_take_one_pruned_scan_and_one_shuffle_of_the_records(spark, tmp_pa
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(ts), IsNotNull(cell_id)]" in plan
 
 
+@pytest.mark.parametrize("measure", [mobility.radius_of_gyration, mobility.location_entropy])
+def test_measures_per_user_scan_the_records_once(spark, tmp_path, capsys, measure):
+    rows, _ = restless_users(random.Random(2), n_users=3)
+    measure(spark, write_tables(tmp_path / "tables", signals=rows, cells=CELLS)).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (2, 2)
+
+
+def test_a_flood_of_oscillations_within_one_hour_is_resolved_slice_by_slice(spark, cells):
+    rng = random.Random(4)
+    rows, cuts = restless_users(rng, n_users=40)
+    rows += [(10**6 + i, 99, at(i / 100), rng.choice([1, 1, 2, 3]), None, at(60)) for i in range(6000)]
+    cuts[99] = timeline.plan_cuts(table(spark, "signals", rows))[99]
+    points = timeline.apply_cuts(table(spark, "signals", rows), cuts)
+    assert points.groupBy("user_id", "slice_no").count().agg(F.max("count")).first()[0] < 300
+    expected = brute_force.oscillations(tuples(frame(points)))
+    assert_same(oscillations.find_oscillations(points), expected)
+
+
+def test_candidates_for_similar_users_grow_far_slower_than_all_pairs(spark):
+    def n_candidates(n_sets):
+        cells = "array_distinct(transform(sequence(1, 8), i -> pmod(hash(id, i), 100))) AS cells"
+        sets = spark.range(n_sets).selectExpr(cells, "id AS set_id")
+        return similarity.candidate_sets(sets, min_similarity=0.5, miss_rate=0.01).count()
+
+    assert n_candidates(6000) < 20 * n_candidates(600)
+
+
+def test_commuters_who_share_other_crowds_every_day_are_not_paired(spark):
+    # On each of six days there are 229 trains of 229 people, and no two share a train twice.
+    people = spark.range(229 * 229 + 1).selectExpr("id AS user_id", "id % (229 * 229) AS seat")
+    trips = people.withColumn("day", F.explode(F.lit(list(range(6))))).selectExpr(
+        "user_id",
+        "(seat + day * (seat DIV 229)) % 229 AS origin_cell",
+        "-1L AS dest_cell",
+        "timestamp_seconds(day * 86400 + 30000) AS depart_ts",
+        "timestamp_seconds(day * 86400 + 32000) AS arrive_ts",
+    )
+    candidates = similarity._companion_candidates(*similarity._bucketed(trips, 600), 600, 3, 50)
+    assert_same(candidates, [(0, 229 * 229)])
+
+
 def test_a_crowds_contacts_are_counted_and_traced_without_listing_them(spark):
     stays = spark.range(CROWD).selectExpr(
         "id AS user_id",
