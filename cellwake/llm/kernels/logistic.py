@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_TOKENS = 128
-# A token becomes a feature only if its chi-square against the label is beyond chance among millions.
-_MIN_CHI_SQUARE = 25.0
+MAX_TOKENS = 256
+# A token becomes a feature only if chance explains its labels with a probability below e^-8.
+_MIN_SURPRISE = 8.0
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -83,12 +83,13 @@ def _features(view: pa.StructArray, chosen: pa.Array) -> np.ndarray:
 
 def _telling_tokens(tokens: pa.ListArray, labels: np.ndarray) -> pa.Array:
     encoded = pc.dictionary_encode(tokens.flatten())
-    which, size, rate = encoded.indices.to_numpy(), len(labels), labels.mean()
+    which, rate = encoded.indices.to_numpy(), labels.mean()
     n_rows = np.bincount(which)
     n_positive = np.bincount(which, np.repeat(labels, tokens.value_lengths()))
-    variance = n_rows * (1 - n_rows / size) * rate * (1 - rate)
-    # The added constant keeps tokens of two or three rows from looking significant.
-    chi_square = np.square(n_positive - n_rows * rate) / (variance + 0.5)
-    telling = np.flatnonzero(chi_square >= _MIN_CHI_SQUARE)
-    best = np.lexsort((encoded.dictionary.to_numpy()[telling], -chi_square[telling]))
+    surprise = sum(
+        n * np.log(np.maximum(n, 1) / (n_rows * expected))
+        for n, expected in ((n_positive, rate), (n_rows - n_positive, 1 - rate))
+    )
+    telling = np.flatnonzero(surprise >= _MIN_SURPRISE)
+    best = np.lexsort((encoded.dictionary.to_numpy()[telling], -surprise[telling]))
     return encoded.dictionary.take(telling[best[:MAX_TOKENS]])

@@ -25,7 +25,7 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1)
 
     Returns ``doc_id``, the remaining ``text``, ``n_lines``, ``n_lines_removed`` and ``runs``: each
     maximal deleted run's ``first_line`` (from 0) and ``n_lines``, and the ``source_doc_id`` and
-    ``source_line`` of its first copy. A null text stays null and has no lines, an empty text has one,
+    ``source_line`` of an earlier copy. A null text stays null and has no lines, an empty text has one,
     and a wholly repeated text becomes empty. Rows that repeat both id and text are one document.
     """
     rows = frames.texts(docs)

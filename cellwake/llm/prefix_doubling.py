@@ -26,7 +26,7 @@ def suffix_array(symbols: DataFrame, scratch: Scratch) -> DataFrame:
 
     ``ranks[k]`` orders the suffixes by their first 2^k symbols, so the rows sorted by ``ranks`` are
     the suffix array. A sequence leaves the rounds as soon as its suffixes are ranked in full.
-    ``source`` is the earliest suffix in the deepest of these intervals that has an earlier one, and
+    ``source`` is an earlier suffix from the deepest of these intervals that has one, and
     ``shared`` is that interval's depth; both are null if the first symbol is new.
     """
     longest = symbols.agg(F.max(F.col("stop") - F.col("start"))).first()[0] or 0
@@ -66,9 +66,9 @@ def _intervals(suffixes: DataFrame, prefix: list[str]) -> DataFrame:
 def longest_earlier_matches(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     """For a :func:`suffix_array`: ``position, source, shared`` of each suffix with an earlier match.
 
-    ``shared`` is the longest common prefix with any earlier suffix, and ``source`` the earliest
-    suffix that reaches it. Doubling found it to a power of two. Each round here settles the next
-    lower bit, by splitting the intervals on the rank of the block that follows their common prefix.
+    ``shared`` is the longest common prefix with any earlier suffix, and ``source`` one that reaches
+    it. Doubling found it to a power of two. Each round here settles the next lower bit, by splitting
+    the intervals on the rank of the block that follows their common prefix.
     """
     matches = suffixes.where("source IS NOT NULL")
     is_settled = F.expr("shared = 1 OR shared = stop - position")

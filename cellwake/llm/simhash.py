@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwake.llm import components, frames, golay
+from cellwake.llm import frames, golay
 from cellwake.llm.kernels import arrays, strings
+from cellwake.operators import components
 from cellwake.sources.workspace import Scratch, materialize
 
 SEED = 42
