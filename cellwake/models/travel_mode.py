@@ -109,3 +109,58 @@ def journey_features(journeys: DataFrame, points: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def trips_as_journeys(trips: DataFrame, reported: DataFrame) -> DataFrame:
+    """Detected trips in the form of journeys, with the modes of the ``reported`` ones they match.
+
+    A match overlaps for at least half of both durations, and the lowest entry counts. A training
+    entry gives ``travel_mode``; any other gives ``checked_mode``, which the model never sees.
+    """
+    trips = trips.selectExpr(
+        "xxhash64(user_id, depart_ts) AS entry_id",
+        "user_id",
+        "depart_ts AS start_ts",
+        "arrive_ts AS end_ts",
+        "origin_zone",
+        "dest_zone",
+    )
+    entries = reported.selectExpr(
+        "user_id", "start_ts AS from_ts", "end_ts AS until_ts", "is_training", "(entry_id, travel_mode) AS entry"
+    )
+    # A match covers the middle of the entry, so the day of that instant can be part of the key.
+    middle = F.timestamp_micros(F.expr("(unix_micros(from_ts) + unix_micros(until_ts)) DIV 2"))
+    days = F.explode(clock.slots_touched("start_ts", "end_ts", clock.DAY_S))
+    overlap = clock.micros_between(F.greatest("start_ts", "from_ts"), F.least("end_ts", "until_ts"))
+    longer = F.greatest(clock.micros_between("start_ts", "end_ts"), clock.micros_between("from_ts", "until_ts"))
+    modes = (
+        trips.withColumn("day_no", days)
+        .join(entries.withColumn("day_no", clock.slot_no(middle, clock.DAY_S)), ["user_id", "day_no"])
+        .where(2 * overlap >= longer)
+        .groupBy("entry_id")
+        .agg(
+            F.expr("min(if(is_training, entry, NULL)).travel_mode AS travel_mode"),
+            F.expr("min(if(is_training, NULL, entry)).travel_mode AS checked_mode"),
+        )
+    )
+    return trips.join(modes, "entry_id", "left").withColumn("is_training", F.isnotnull("travel_mode"))
+
+
+def modal_split(predicted: DataFrame) -> DataFrame:
+    """Per zone pair and mode: the trips ``predicted`` so, and how many checked trips agree."""
+    pair, is_predicted = ["origin_zone", "dest_zone"], "predicted = travel_mode"
+    counts = {
+        "pair_trips": "true",
+        "n_trips": is_predicted,
+        "n_reported": "checked_mode = travel_mode",
+        "n_agreed": f"checked_mode = travel_mode AND {is_predicted}",
+    }
+    return (
+        predicted.groupBy(*pair, "predicted", "checked_mode")
+        .count()
+        .withColumn("travel_mode", F.explode(F.lit(list(MODES))))
+        .groupBy(*pair, "travel_mode")
+        .agg(*(F.expr(f"sum(if({holds}, count, 0)) AS {name}") for name, holds in counts.items()))
+        .withColumn("share", F.col("n_trips") / F.col("pair_trips"))
+        .select(*pair, "travel_mode", "pair_trips", "n_trips", "share", "n_reported", "n_agreed")
+    )

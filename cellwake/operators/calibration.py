@@ -16,17 +16,53 @@ from cellwake.settings import DEFAULTS
 from cellwake.sources.workspace import materialize
 
 
-def positioning_error(
+def with_nearest_fix(
     points: DataFrame, fixes: DataFrame, tolerance_s: int = 120, max_accuracy_m: float = 100.0
 ) -> DataFrame:
-    """Per zone, the distances between points' cells and the satellite fixes nearest in time."""
+    """The points with a good satellite fix close in time: the ``nearest``, and its ``error_m``."""
     usable = fixes.where(F.col("accuracy_m") <= max_accuracy_m).drop("accuracy_m").dropna()
-    errors = materialize(
+    return (
         joins.nearest_in_time(points, usable, "fix_id", tolerance_s)
         .where("nearest IS NOT NULL")
         .withColumn("error_m", geo.distance_m("lon", "lat", "nearest.lon", "nearest.lat"))
-        .select("zone_id", "user_id", "error_m")
     )
+
+
+def audit_antennas(
+    paired: DataFrame,
+    antennas: DataFrame,
+    range_m: tuple[float, float] = (100.0, 5000.0),
+    min_points: int = 5,
+) -> DataFrame:
+    """Compare each antenna's azimuth with the mean direction of :func:`with_nearest_fix` in range.
+
+    ``status`` is the first that applies: ``undirected`` (no azimuth or no sector), ``thin`` (too few
+    points, or no direction prevails), ``misdirected`` (the mean lies outside the beam) or ``ok``.
+    """
+    bearing = geo.bearing_rad("lon", "lat", "nearest.lon", "nearest.lat")
+    east, north = F.avg(F.sin(bearing)), F.avg(F.cos(bearing))
+    direction = F.when(F.hypot(east, north) >= 0.001, (F.degrees(F.atan2(east, north)) + 360) % 360)
+    observed = (
+        paired.where(F.col("error_m").between(*range_m))
+        .groupBy("cell_id")
+        .agg(F.count("*").alias("n_points"), direction.alias("observed_deg"))
+    )
+    status = """
+        CASE WHEN azimuth_deg IS NULL OR (beam_deg BETWEEN 1 AND 359) IS NOT TRUE THEN 'undirected'
+             WHEN n_points < {} OR observed_deg IS NULL THEN 'thin'
+             WHEN offset_deg > beam_deg / 2 THEN 'misdirected' ELSE 'ok' END"""
+    return (
+        antennas.join(observed, "cell_id", "left")
+        .fillna({"n_points": 0})
+        .withColumn("offset_deg", F.expr("abs(pmod(observed_deg - azimuth_deg % 360 + 180, 360) - 180)"))
+        .withColumn("status", F.expr(status.format(min_points)))
+        .select("cell_id", "azimuth_deg", "n_points", "observed_deg", "offset_deg", "status")
+    )
+
+
+def positioning_error(paired: DataFrame) -> DataFrame:
+    """Per zone, the distances between the cells and the fixes of :func:`with_nearest_fix`."""
+    errors = materialize(paired.select("zone_id", "user_id", "error_m"))
     totals = errors.groupBy("zone_id").agg(
         F.count("*").alias("n_points"),
         F.count_distinct("user_id").alias("n_users"),

@@ -89,6 +89,12 @@ def zone_audit(cells: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def masts(cells: DataFrame) -> DataFrame:
+    """The distinct positions of cells, each with its lowest cell as ``mast_id``."""
+    positioned = cells.dropna(subset=["lon", "lat"])
+    return positioned.groupBy("lon", "lat").agg(F.min("cell_id").alias("mast_id"))
+
+
 def _trapezoids(zones: DataFrame) -> DataFrame:
     """Each zone cut exactly into trapezoids by the parallels through its corners.
 
@@ -154,17 +160,11 @@ def _area_probes(zones: DataFrame, n_probes: int) -> DataFrame:
 def coverage_shares(cells: DataFrame, zones: DataFrame, n_probes: int = 10946) -> DataFrame:
     """The share of each zone's area that lies nearest to each mast, by numerical integration.
 
-    A mast is a distinct position and is named after its lowest cell. The default resolution gives
-    shares to about 0.002.
+    The default resolution gives shares to about 0.002.
     """
-    masts = (
-        cells.dropna(subset=["lon", "lat"])
-        .groupBy("lon", "lat")
-        .agg(F.min("cell_id").alias("mast_id"))
-    )
     probes = _area_probes(zones, n_probes)
     return (
-        spatial.nearest(probes, materialize(masts), "mast_id")
+        spatial.nearest(probes, materialize(masts(cells)), "mast_id")
         .groupBy("zone_id", "mast_id")
         .agg(F.count("*").alias("area"))
         .withColumn("share", F.col("area") / F.sum("area").over(Window.partitionBy("zone_id")))

@@ -11,12 +11,13 @@ from cellwake.functions import clock
 from cellwake.models import (
     clustering,
     forecast,
+    gap_filling,
     machine_devices,
     next_place,
     stay_activity,
     travel_mode,
 )
-from cellwake.operators import calibration, presence
+from cellwake.operators import calibration, presence, segmentation
 from cellwake.plans.tables import Tables
 from cellwake.settings import HOLDOUT_FROM, STUDY_PERIOD, Period
 from cellwake.sources import writers
@@ -34,16 +35,46 @@ def next_place_model(
     return next_place.predict(saved, trips.where(F.col("depart_ts") >= cut))
 
 
-def travel_mode_model(
-    spark: SparkSession, tables: str, output: str | None = None, holdout_from: date = HOLDOUT_FROM
-) -> DataFrame:
-    """Learn modes of travel from the earlier diary entries and predict those of the later ones."""
+def fill_trajectory_gaps(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store every user's zone for each hour of their days, estimating it where they were silent.
+
+    The daytime of every fifth date is estimated too, to show how often the estimates are right.
+    """
     data = Tables(spark, tables)
-    journeys = materialize(
+    is_fifth = F.dayofmonth(clock.day("slot_start")) % 5 == F.pmod("user_id", F.lit(5))
+    is_hidden = is_fifth & clock.in_hours("slot_start", (8, 20))
+    filled = gap_filling.fill_gaps(gap_filling.hourly_zones(data.points()), data["cells"], is_hidden)
+    output = output_folder(spark, output, "trajectories")
+    return writers.write_by_day(filled, output, "slot_start", keep_others=False).drop("day")
+
+
+def _reported_journeys(data: Tables, holdout_from: date) -> DataFrame:
+    return materialize(
         calibration.journeys(data["travel_diaries"])
         .where(F.col("travel_mode").isin(*travel_mode.MODES))
         .withColumn("is_training", F.col("start_ts") < clock.midnight(holdout_from))
     )
+
+
+def modal_split_by_zone(
+    spark: SparkSession, tables: str, output: str | None = None, holdout_from: date = HOLDOUT_FROM
+) -> DataFrame:
+    """Predict the mode of every detected trip, and report the modes' shares per pair of zones."""
+    data, classifier = Tables(spark, tables), travel_mode.MODE_CLASSIFIER
+    points = data.stored_points("event_type")
+    trips = materialize(segmentation.trips(segmentation.detect_stays(points)))
+    journeys = materialize(travel_mode.trips_as_journeys(trips, _reported_journeys(data, holdout_from)))
+    examples = materialize(travel_mode.journey_features(journeys, points))
+    model = classifier.fit(examples.where("is_training"), output_folder(spark, output, "trip-mode"))
+    return travel_mode.modal_split(classifier.predict(model, examples))
+
+
+def travel_mode_model(
+    spark: SparkSession, tables: str, output: str | None = None, holdout_from: date = HOLDOUT_FROM
+) -> DataFrame:
+    """Learn modes of travel from the earlier diary entries and predict those of the later ones."""
+    data = Tables(spark, tables)
+    journeys = _reported_journeys(data, holdout_from)
     points = data.for_users_in(journeys).points()
     examples = materialize(travel_mode.journey_features(journeys, points))
     classifier = travel_mode.MODE_CLASSIFIER

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwake.operators import centrality, flows, quality, radio, regions, register
+from cellwake.operators import calibration, centrality, flows, load, quality, radio, regions, register
 from cellwake.plans.tables import Tables
 from cellwake.sources import writers
 from cellwake.sources.workspace import output_folder
@@ -68,3 +68,15 @@ def cell_centrality(spark: SparkSession, tables: str) -> DataFrame:
 def functional_regions(spark: SparkSession, tables: str) -> DataFrame:
     """Divide the cells into regions that exchange trips mostly among themselves."""
     return regions.functional_regions(Tables(spark, tables).trips())
+
+
+def cell_busy_hours(spark: SparkSession, tables: str) -> DataFrame:
+    """Find each cell's busiest sixty minutes of every day, for which its capacity is planned."""
+    data = Tables(spark, tables)
+    return load.busy_hours(data["signals"], data["cells"])
+
+
+def antenna_direction_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Find antennas that serve another direction than the register says, like swapped sectors."""
+    data = Tables(spark, tables)
+    return calibration.audit_antennas(data.points_with_fixes(), data["cell_antennas"])

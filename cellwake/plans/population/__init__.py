@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwake.models import population
-from cellwake.operators import anchors, presence, segmentation, sketches, venues
+from cellwake.operators import anchors, presence, segmentation, siting, sketches, venues
 from cellwake.plans.tables import Tables
 from cellwake.settings import STUDY_PERIOD, Period
 from cellwake.sources import writers
@@ -78,3 +78,9 @@ def approx_reach_rollup(spark: SparkSession, tables: str, output: str | None = N
 def approx_zone_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate how many users each pair of zones has in common."""
     return sketches.zone_overlap(Tables(spark, tables).sightings())
+
+
+def site_selection(spark: SparkSession, tables: str, budget: int = 25) -> DataFrame:
+    """Choose sites that together reach many different people, not the same crowd again."""
+    data = Tables(spark, tables)
+    return siting.select_sites(data.stays(), data["cells"], budget)

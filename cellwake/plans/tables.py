@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwake.operators import anchors, cleaning, segmentation, timeline
+from cellwake.operators import anchors, calibration, cleaning, segmentation, timeline
 from cellwake.settings import DEFAULTS, Thresholds
 from cellwake.sources import readers
 from cellwake.sources.workspace import materialize
@@ -59,6 +59,11 @@ class Tables:
         """The fully cleaned points."""
         return cleaning.clean(self._records(), self["cells"], self.limits)
 
+    def points_with_fixes(self) -> DataFrame:
+        """The volunteers' cleaned points that have a satellite fix."""
+        fixes = self["gps_fixes"]
+        return calibration.with_nearest_fix(self.for_users_in(fixes).points(), fixes)
+
     def stored_points(self, *keep: str) -> DataFrame:
         """The cleaned points with their slices, computed once for queries that read them twice.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwake.jobs import matrices
 from cellwake.models import balancing, gravity
-from cellwake.operators import anchors, flows
+from cellwake.operators import anchors, flows, pooling
 from cellwake.plans.tables import Tables
 from cellwake.sources.workspace import output_folder
 
@@ -60,3 +60,9 @@ def gravity_model(spark: SparkSession, tables: str) -> DataFrame:
     data = Tables(spark, tables)
     commutes = anchors.commute_matrix(data.anchors())
     return gravity.fit_gravity(gravity.commuting_pairs(commutes, data["cells"], data["zones"]))
+
+
+def ride_pooling(spark: SparkSession, tables: str) -> DataFrame:
+    """Pair off trips that could have shared a vehicle, with the distance that this would save."""
+    data = Tables(spark, tables)
+    return pooling.pool_rides(data.trips(), data["cells"])

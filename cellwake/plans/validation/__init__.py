@@ -10,9 +10,7 @@ from cellwake.plans.tables import Tables
 
 def positioning_error(spark: SparkSession, tables: str) -> DataFrame:
     """Measure, per zone, how far cell positions lie from the volunteers' satellite positions."""
-    data = Tables(spark, tables)
-    fixes = data["gps_fixes"]
-    return calibration.positioning_error(data.for_users_in(fixes).points(), fixes)
+    return calibration.positioning_error(Tables(spark, tables).points_with_fixes())
 
 
 def trip_detection_recall(spark: SparkSession, tables: str) -> DataFrame:

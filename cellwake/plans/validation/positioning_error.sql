@@ -1,18 +1,8 @@
--- uses: clean_points
-WITH paired AS (
-    SELECT zone_id, user_id, abs(epoch_us(p.ts) - epoch_us(f.ts)) AS gap,
-        2 * 6371008.8 * asin(sqrt(
-            pow(sin(radians(f.lat - p.lat) / 2), 2)
-            + cos(radians(p.lat)) * cos(radians(f.lat)) * pow(sin(radians(f.lon - p.lon) / 2), 2)
-        )) AS error_m
-    FROM clean_points p JOIN gps_fixes f USING (user_id)
-    WHERE gap <= 120000000 AND accuracy_m <= 100 AND f.lon IS NOT NULL AND f.lat IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY gap, fix_id) = 1
-),
-ranked AS (
+-- uses: paired_fixes
+WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY error_m) AS position,
         count(*) OVER (PARTITION BY zone_id) AS n
-    FROM paired
+    FROM paired_fixes
 )
 SELECT zone_id, count(*) AS n_points, count(DISTINCT user_id) AS n_users,
     avg(error_m) AS mean_error_m,

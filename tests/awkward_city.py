@@ -167,6 +167,11 @@ def _roads(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     return [(node, *spot) for node, spot in spots.items()], links
 
 
+def _antennas(rng: random.Random) -> list[tuple]:
+    azimuths, beams = [None, -300, 0, 45, 200, 405], [None, 0, 360, 120, 120, 180, 359]
+    return [(cell, rng.choice(azimuths), rng.choice(beams), 0) for cell, *_ in [*_cells(), (404,)]]
+
+
 def tables(seed: int = 7) -> dict[str, list[tuple]]:
     """The rows of every input table."""
     rng = random.Random(seed)
@@ -184,4 +189,5 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "venues": _venues(),
         "road_nodes": nodes,
         "road_links": links,
+        "cell_antennas": _antennas(rng),
     }

@@ -185,3 +185,44 @@ def test_flows_over_the_busiest_links(city, query):
         if link in busiest
     ]
     assert_same(city.table(query), expected)
+
+
+@checks("site_selection")
+def test_sites_are_picked_greedily(city, query):
+    masts = city.sql(
+        "SELECT min(cell_id) AS id, lon, lat FROM cells WHERE lon + lat IS NOT NULL GROUP BY ALL"
+    )
+    stays = city.sql("FROM user_stays")
+    reach = {
+        mast: set(stays.user_id[haversine_m(stays.lon, stays.lat, mast.lon, mast.lat) <= 500])
+        for mast in sorted(tuples(masts))
+    }
+    expected, reached = [], set()
+    while len(expected) < 25 and any(users - reached for users in reach.values()):
+        best = max(reach, key=lambda mast: len(reach[mast] - reached))
+        n_new, reached = len(reach[best] - reached), reached | reach[best]
+        share = len(reached) / stays.user_id.nunique()
+        expected.append((len(expected) + 1, *best, len(reach[best]), n_new, share))
+    assert_same(city.table(query), expected)
+
+
+@checks("ride_pooling")
+def test_rides_are_pooled_in_the_order_of_all_compatible_pairs(city, query):
+    pairs = city.sql(
+        """
+        SELECT a.user_id, a.depart_ts, b.user_id, b.depart_ts,
+            abs(epoch_us(a.depart_ts) - epoch_us(b.depart_ts)) / 1e6 AS wait_s,
+            least(a.distance_m, b.distance_m) AS saved_m,
+            a.origin_cell, b.origin_cell, a.dest_cell, b.dest_cell
+        FROM user_trips a JOIN user_trips b ON a.user_id < b.user_id
+        WHERE wait_s <= 600 AND saved_m >= 2000 ORDER BY 5, 1, 2, 3, 4
+        """
+    )
+    position = {cell: spot for cell, *spot in tuples(city.sql("SELECT cell_id, lon, lat FROM cells"))}
+    expected, taken = [], set()
+    for pair in tuples(pairs):
+        walks = (haversine_m(*position[a], *position[b]) for a, b in (pair[6:8], pair[8:]))
+        if max(walks) <= 1000 and not taken & {pair[:2], pair[2:4]}:
+            taken |= {pair[:2], pair[2:4]}
+            expected.append(pair[:6])
+    assert_same(city.table(query), expected)

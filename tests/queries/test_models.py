@@ -218,3 +218,58 @@ def test_road_speeds_are_plausible_and_account_for_every_timed_pass(city, result
     measured = result[result.n_passes > 0]
     assert measured.eval("speed_kmh > 0 and congestion < 1 and 0 < n_users <= n_passes").all()
     assert (measured.speed_kmh > 2 * measured.limit_kmh).sum() <= 0.05 * len(measured)
+
+
+@checks("fill_trajectory_gaps")
+def test_filled_hours_beat_copying_the_nearest_sighting(city, result):
+    expected = city.sql(
+        """
+        WITH seen AS (
+            SELECT user_id, date_trunc('hour', ts::TIMESTAMP) AS slot_start, zone_id FROM clean_points
+            GROUP BY 1, 2, 3
+            QUALIFY row_number() OVER (PARTITION BY user_id, slot_start ORDER BY -count(*), zone_id) = 1
+        ),
+        hours AS (
+            SELECT DISTINCT user_id, slot_start::DATE + to_hours(h) AS slot_start,
+                h BETWEEN 8 AND 19 AND (day(slot_start) - user_id % 5) % 5 = 0 AS held_out
+            FROM seen, range(24) t(h)
+        )
+        SELECT hours.*, zone_id::DOUBLE AS observed_zone FROM hours LEFT JOIN seen USING (user_id, slot_start)
+        """
+    )
+    assert_same_rows(result, expected)
+    assert result.filled_zone.isin(city.sql("FROM cells").zone_id.dropna()).all()
+    observed = result.dropna().sort_values("slot_start")
+    known, hidden = observed[~observed.held_out], observed[observed.held_out]
+    assert (known.filled_zone == known.observed_zone).all()
+    if len(hidden) >= 1000:
+        copied = pd.merge_asof(hidden, known, on="slot_start", by="user_id", direction="nearest")
+        baseline = (copied.observed_zone_x == copied.observed_zone_y).mean()
+        assert (hidden.filled_zone == hidden.observed_zone).mean() >= baseline + 0.10
+
+
+@checks("modal_split_by_zone")
+def test_every_trip_has_a_mode_that_mostly_agrees_with_the_diaries(city, result):
+    expected = city.sql(
+        f"""
+        WITH checked AS (
+            SELECT t.user_id, depart_ts, arg_min(lower(trim(travel_mode)), entry_id) AS reported
+            FROM user_trips t JOIN travel_diaries USING (user_id)
+            WHERE start_ts >= '{CUT}' AND end_ts > start_ts AND lower(trim(travel_mode)) IN {MODES}
+                AND 2 * (least(arrive_ts, end_ts) - greatest(depart_ts, start_ts))
+                    >= greatest(arrive_ts - depart_ts, end_ts - start_ts)
+            GROUP BY 1, 2
+        )
+        SELECT origin_zone, dest_zone, travel_mode, count(*) AS pair_trips,
+            count(*) FILTER (reported = travel_mode) AS n_reported
+        FROM user_trips LEFT JOIN checked USING (user_id, depart_ts), unnest({list(MODES)}) m(travel_mode)
+        GROUP BY ALL
+        """
+    )
+    assert_same_rows(result, expected)
+    np.testing.assert_allclose(result.groupby(["origin_zone", "dest_zone"]).share.sum(), 1)
+    by_mode = result.groupby("travel_mode")[["n_trips", "n_reported"]].sum()
+    if (n_checked := result.n_reported.sum()) >= 100:
+        assert result.n_agreed.sum() >= by_mode.n_reported.max() + 0.2 * n_checked
+        overall = by_mode.n_reported @ by_mode.n_trips / by_mode.n_trips.sum()
+        assert result.n_reported @ result.share >= overall + 0.05 * n_checked
