@@ -46,8 +46,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A
     match has at least ``window`` consecutive words of an item, or all words of a shorter item.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any match), ``item_ids`` (of all matching
-    items, as sorted strings), ``longest_match`` (in words) and ``matches``: the ``start``,
+    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any match), ``item_ids`` (of all
+    matching items, as sorted strings), ``longest_match`` (in words) and ``matches``: the ``start``,
     ``n_words``, ``item_id`` and ``item_start`` of each match that lies in no longer one from the
     same block, counted in words from 0.
 
@@ -128,7 +128,9 @@ class _Block:
             "doc_id": shard["doc_id"],
             "digest": shard["digest"],
             "n_words": np.diff(words.bounds),
-            "item_ids": arrays.lists_by_owner(self.item_ids.take(hit_item), hit_document, len(shard)),
+            "item_ids": arrays.lists_by_owner(
+                self.item_ids.take(hit_item), hit_document, len(shard)
+            ),
             "matches": arrays.lists_by_owner(matches, document[starts], len(shard)),
         }
 

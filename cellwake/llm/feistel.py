@@ -30,14 +30,16 @@ class Feistel:
     inverse: bool = False
 
     def __call__(self, digits: Column, radices: Column, tweak: Column) -> Column:
-        """Permute an array with ``0 <= digits[i] < radices[i]``. Each tweak has its own permutation."""
+        """Permute an array with ``0 <= digits[i] < radices[i]``. Tweaks are independent."""
         keys = [F.lit(key) for key in hmac_keys(self.secret)]
         first, last, sign = (ROUNDS, 1, -1) if self.inverse else (1, ROUNDS, 1)
 
         def run(sizes: Column) -> Column:
             def one_round(state: Column, number: Column) -> Column:
                 resting = F.filter(state, lambda _, place: (place + number) % 2 == 1)
-                message = F.concat_ws("|", tweak, *(c.cast("string") for c in (sizes, number, resting)))
+                message = F.concat_ws(
+                    "|", tweak, *(c.cast("string") for c in (sizes, number, resting))
+                )
 
                 def shift(pad: Column) -> Column:
                     def moved(digit: Column, place: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellwake.llm.kernels import strings
+from cellwake.session import set_unless_configured
 from cellwake.sources.workspace import materialize
 
 CHUNK_BYTES = 4 << 20
@@ -44,9 +45,8 @@ def map_chunks(
     memory does not depend on the size of its partition. Unless the session has its own limit for
     Arrow batches, it gets this one.
     """
-    spark, wanted = rows.sparkSession, to_arrow_schema(StructType.fromDDL(schema))
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(CHUNK_BYTES))
+    wanted = to_arrow_schema(StructType.fromDDL(schema))
+    set_unless_configured(rows.sparkSession, {_BATCH_BYTES_SETTING: str(CHUNK_BYTES)})
     # Spark ends a batch after the row that reaches the limit; that row needs no chunk of its own.
     limit = CHUNK_BYTES * 9 // 8
 

@@ -36,7 +36,9 @@ def _index_corrections() -> list[list[int]]:
     error_of = {_syndrome(error): error for error in errors}
     steps = {step: _syndrome(step) for step in [0, *bits]}
     return [
-        sorted({(step ^ error_of[syndrome ^ shift]) >> _CHECK_BITS for step, shift in steps.items()})
+        sorted(
+            {(step ^ error_of[syndrome ^ shift]) >> _CHECK_BITS for step, shift in steps.items()}
+        )
         for syndrome in range(1 << _CHECK_BITS)
     ]
 

@@ -1,4 +1,4 @@
-"""Ragged arrays: flat values with *bounds*, so that row i is ``values[bounds[i]:bounds[i + 1]]``."""
+"""Ragged arrays: flat values with *bounds*; row i is ``values[bounds[i]:bounds[i + 1]]``."""
 
 from __future__ import annotations
 

@@ -23,8 +23,8 @@ _HEADINGS = frozenset([b"h1", b"h2", b"h3", b"h4", b"h5", b"h6"])
 def choose(page: Page, common: Sequence[float], pervasive: Sequence[float]) -> list[Block]:
     """The blocks of the article, in page order.
 
-    ``common`` and ``pervasive`` are the shares of each block that many, and nearly all, pages of the
-    host have. Among the article's own paragraphs only the latter counts as boilerplate, because
+    ``common`` and ``pervasive`` are the shares of each block that many, and nearly all, pages of
+    the host have. Among the article's own paragraphs only the latter counts as boilerplate, because
     articles quote and copy each other. An article that is itself repeated is kept whole.
     """
     weights = [
@@ -136,6 +136,8 @@ def _headline(
     fitting = (
         i
         for i in headings
-        if i < first_own and common[i] < _MOSTLY and not _is_furniture(page.blocks[i].element, marks)
+        if i < first_own and common[i] < _MOSTLY and not _is_furniture(
+            page.blocks[i].element, marks
+        )
     )
     return max(fitting, default=None)

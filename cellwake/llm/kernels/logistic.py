@@ -21,7 +21,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def solve(
     features: np.ndarray, labels: np.ndarray, ridge: float, prior: float = 0.0
 ) -> tuple[np.ndarray, float]:
-    """Weights and intercept by damped Newton steps. ``ridge`` draws the weights towards ``prior``."""
+    """Weights and intercept by damped Newton steps. ``ridge`` draws weights to ``prior``."""
     design = np.column_stack([features, np.ones(len(features))])
     centre = np.append(np.full(features.shape[1], prior), 0.0)
 

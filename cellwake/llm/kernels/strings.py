@@ -67,7 +67,7 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, in order. ``starts`` are offsets into :func:`raw` of the texts."""
+    """The words of several texts, in order. ``starts`` are offsets into their :func:`raw`."""
 
     values: pa.Array
     starts: np.ndarray

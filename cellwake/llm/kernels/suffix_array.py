@@ -57,7 +57,7 @@ class SuffixArray:
         return slots[~alone & (self.length[at] >= width)]
 
     def intervals(self) -> tuple[np.ndarray, np.ndarray]:
-        """The suffixes of at least ``depth`` symbols, grouped by their common prefix of that length.
+        """The suffixes of at least ``depth`` symbols, grouped by their prefix of that length.
 
         Returns their positions and the bounds of the groups.
         """
@@ -96,5 +96,7 @@ class SuffixArray:
 
 def _suffix_lengths(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     positions = np.arange(len(symbols), dtype=np.int32)
-    ends = np.where(symbols == 0, positions, np.repeat(bounds[1:].astype(np.int32), np.diff(bounds)))
+    ends = np.where(
+        symbols == 0, positions, np.repeat(bounds[1:].astype(np.int32), np.diff(bounds))
+    )
     return np.minimum.accumulate(ends[::-1])[::-1] - positions

@@ -48,7 +48,9 @@ class TokenStream:
 
     def locate(self, windows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The first token and the index in ``windows`` of all their occurrences."""
-        starts = arrays.ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - self.width + 1, 0))
+        starts = arrays.ranges(
+            self.bounds[:-1], np.maximum(np.diff(self.bounds) - self.width + 1, 0)
+        )
         which = pc.index_in(self._window_hashes(starts), windows).fill_null(-1).to_numpy()
         return starts[which >= 0], which[which >= 0]
 

@@ -49,7 +49,7 @@ class LanguageModel:
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different words as the vocabulary spells them, their occurrences, and the texts' bounds."""
+    """The different words as the vocabulary spells them, their occurrences, and text bounds."""
     found = strings.words(texts, _WORD_BYTES)
     as_written, written_which = strings.distinct(found.values)
     spelled = pc.utf8_replace_slice(pc.utf8_lower(as_written), 0, 0, " ")

@@ -18,15 +18,16 @@ from cellwake.sources.workspace import Scratch, materialize
 def deduplicate_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
     """Delete every run of lines that repeats an earlier run: one row per input row.
 
-    Lines end at ``\\n`` and are compared exactly. *Earlier* means a lower ``doc_id`` (null last), or
-    an earlier start in the same document, so the first copy of every line survives. A run counts if
-    it has at least ``min_lines`` lines and ``min_chars`` characters without the line ends; this
+    Lines end at ``\\n`` and are compared exactly. *Earlier* means a lower ``doc_id`` (null last),
+    or an earlier start in the same document, so the first copy of every line survives. A run counts
+    if it has at least ``min_lines`` lines and ``min_chars`` characters without the line ends; this
     spares blank lines, closing braces and short phrases that merely coincide.
 
     Returns ``doc_id``, the remaining ``text``, ``n_lines``, ``n_lines_removed`` and ``runs``: each
     maximal deleted run's ``first_line`` (from 0) and ``n_lines``, and the ``source_doc_id`` and
-    ``source_line`` of an earlier copy. A null text stays null and has no lines, an empty text has one,
-    and a wholly repeated text becomes empty. Rows that repeat both id and text are one document.
+    ``source_line`` of an earlier copy. A null text stays null and has no lines, an empty text has
+    one, and a wholly repeated text becomes empty. Rows that repeat both id and text are one
+    document.
     """
     rows = frames.texts(docs)
     return _with_outcome(rows, "outcome", min_chars, min_lines).select("doc_id", "outcome.*")
@@ -59,7 +60,9 @@ def maximal_repeats(docs: DataFrame) -> DataFrame:
         sources = lines.selectExpr(
             "position AS source", "doc_id AS source_doc_id", "line AS source_line"
         )
-        run = F.expr("struct(line AS first_line, int(shared) AS n_lines, source_doc_id, source_line)")
+        run = F.expr(
+            "struct(line AS first_line, int(shared) AS n_lines, source_doc_id, source_line)"
+        )
         by_document = maximal.join(sources, "source").groupBy("document")
         return materialize(by_document.agg(F.sort_array(F.collect_list(run)).alias("runs")))
 
@@ -67,7 +70,9 @@ def maximal_repeats(docs: DataFrame) -> DataFrame:
 def _stretches(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """The repeated lines, numbered in corpus order, with the bounds of their unbroken stretch."""
     keyed = frames.texts(docs).withColumn("document", frames.document_key())
-    split = keyed.select("doc_id", "document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    split = keyed.select(
+        "doc_id", "document", F.posexplode(F.split("text", "\n")).alias("line", "text")
+    )
     lines = scratch.table(split.withColumn("symbol", F.unhex(F.md5("text"))).drop("text"))
     repeated = scratch.table(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
     numbered = (
@@ -92,7 +97,8 @@ def _with_outcome(docs: DataFrame, name: str, min_chars: int, min_lines: int) ->
         content = F.array_join(F.slice(lines, run["first_line"] + 1, run["n_lines"]), "")
         return (run["n_lines"] >= min_lines) & (F.length(content) >= min_chars)
 
-    deleted = f"flatten(transform({runs}, r -> sequence(r.first_line, r.first_line + r.n_lines - 1)))"
+    lines_of_run = "run -> sequence(run.first_line, run.first_line + run.n_lines - 1)"
+    deleted = f"flatten(transform({runs}, {lines_of_run}))"
     kept = f"array_except(sequence(0, size({lines}) - 1), {deleted})"
     remaining = f"array_join(transform({kept}, line -> {lines}[line]), '\\n')"
     outcome = F.struct(

@@ -55,9 +55,10 @@ class Repetition:
 def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
     """Extract the article from the whole ``html`` of each row of ``pages(page_id, url, html)``.
 
-    Returns one row per input row: ``page_id``, ``url``, ``text``, and the page's ``n_blocks`` of text,
-    of which ``n_template_blocks`` are mostly repeated by its host. In ``text``, character references
-    are decoded, white space within a block is one space, and blocks are joined by ``\\n``.
+    Returns one row per input row: ``page_id``, ``url``, ``text``, and the page's ``n_blocks`` of
+    text, of which ``n_template_blocks`` are mostly repeated by its host. In ``text``, character
+    references are decoded, white space within a block is one space, and blocks are joined by
+    ``\\n``.
 
     Null or empty html, and a page without an article, give the empty text. Pages with equal html
     count once, and pages whose url is null or has no host are treated as one host. The only page of

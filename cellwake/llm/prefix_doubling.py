@@ -33,7 +33,10 @@ def suffix_array(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     along = Window.partitionBy("start").orderBy("position")
     with Scratch() as rounds:
         unranked = assign(
-            symbols, ranks="CAST(array() AS ARRAY<LONG>)", source="bigint(NULL)", shared="bigint(NULL)"
+            symbols,
+            ranks="CAST(array() AS ARRAY<LONG>)",
+            source="bigint(NULL)",
+            shared="bigint(NULL)",
         )
         prefix, width, finished = ["symbol"], 1, []
         while True:
@@ -64,11 +67,11 @@ def _intervals(suffixes: DataFrame, prefix: list[str]) -> DataFrame:
 
 
 def longest_earlier_matches(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
-    """For a :func:`suffix_array`: ``position, source, shared`` of each suffix with an earlier match.
+    """``position, source, shared`` of each row of a :func:`suffix_array` with an earlier match.
 
     ``shared`` is the longest common prefix with any earlier suffix, and ``source`` one that reaches
-    it. Doubling found it to a power of two. Each round here settles the next lower bit, by splitting
-    the intervals on the rank of the block that follows their common prefix.
+    it. Doubling found it to a power of two. Each round here settles the next lower bit, by
+    splitting the intervals on the rank of the block that follows their common prefix.
     """
     matches = suffixes.where("source IS NOT NULL")
     is_settled = F.expr("shared = 1 OR shared = stop - position")
@@ -81,7 +84,9 @@ def longest_earlier_matches(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
         members = scratch.table(_with_next_block(refined.unionByName(joining), suffixes, level))
         scratch.release(*spent)
         interval = ["source", "shared", "block"]
-        earliest = scratch.table(members.groupBy(*interval).agg(F.min("position").alias("earliest")))
+        earliest = scratch.table(
+            members.groupBy(*interval).agg(F.min("position").alias("earliest"))
+        )
         extends = f"block != {_END} AND earliest < position"
         refined = members.where("position != source").join(earliest, interval).selectExpr(
             "position",

@@ -41,7 +41,9 @@ def _joined(digits: Column) -> Column:
 
 def _refill(value: Column, places: str, filling: Column) -> Column:
     """``value`` with its characters of the class ``places`` replaced by those of ``filling``."""
-    parts = F.zip_with(F.split(value, places), _characters(filling), lambda a, b: F.concat_ws("", a, b))
+    parts = F.zip_with(
+        F.split(value, places), _characters(filling), lambda a, b: F.concat_ws("", a, b)
+    )
     return F.array_join(parts, "")
 
 
@@ -125,7 +127,9 @@ def _email(value: Column, permute: Feistel) -> Column:
     codes = F.transform(F.regexp_extract_all(mailbox, F.lit("[A-Za-z0-9]"), 0), F.ascii)
 
     def lowest_code(code: Column) -> Column:
-        return F.when(code >= ord("a"), ord("a")).when(code >= ord("A"), ord("A")).otherwise(ord("0"))
+        return F.when(code >= ord("a"), ord("a")).when(
+            code >= ord("A"), ord("A")
+        ).otherwise(ord("0"))
 
     digits = F.transform(codes, lambda code: code - lowest_code(code))
     radices = F.transform(codes, lambda code: F.when(code >= ord("A"), 26).otherwise(10))
@@ -144,7 +148,7 @@ def _date(layout: str, value: Column, permute: Feistel) -> Column:
 
 
 class Format(NamedTuple):
-    """A way to write personal data. ``rewrite`` gives the pseudonym, or null for an invalid value."""
+    """A way to write personal data. ``rewrite`` gives the pseudonym, or null if it is invalid."""
 
     kind: str
     pattern: str
@@ -182,9 +186,9 @@ _CANDIDATE = (
 def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     """Replace every valid value of ``FORMATS``: one row per input row.
 
-    Returns ``doc_id``, the new ``text``, ``n_replaced`` and ``pseudonyms``, the kind and new value of
-    each replacement in text order. Values that fail validation stay as they are. A null text stays
-    null and, like an empty one, has no replacements.
+    Returns ``doc_id``, the new ``text``, ``n_replaced`` and ``pseudonyms``, the kind and new value
+    of each replacement in text order. Values that fail validation stay as they are. A null text
+    stays null and, like an empty one, has no replacements.
     """
     return _rewrite(docs, Feistel(secret))
 

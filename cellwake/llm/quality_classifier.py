@@ -38,8 +38,8 @@ _WORD_BYTES = strings.byte_class(rb"[A-Za-z\x80-\xFF]")
 class Schedule:
     """The size of co-training.
 
-    The fits see at most ``max_labelled`` labelled documents, chosen by a hash of their id, of which a
-    third is held out for calibration. In each of the ``rounds``, a view passes on at most
+    The fits see at most ``max_labelled`` labelled documents, chosen by a hash of their id, of which
+    a third is held out for calibration. In each of the ``rounds``, a view passes on at most
     ``per_round`` documents, split between the classes like the labels, and only those to which it
     gives a calibrated probability of at least ``confidence``.
     """
@@ -220,7 +220,9 @@ class _Learner:
         for view, rows in self.training.items():
             new = found.filter(pc.equal(found["pupil"], view))
             self.received[view] += new["doc_id"].to_pylist()
-            self.training[view] = pa.concat_tables([rows, new.select(rows.column_names).cast(rows.schema)])
+            self.training[view] = pa.concat_tables(
+                [rows, new.select(rows.column_names).cast(rows.schema)]
+            )
 
 
 def _logits(views: DataFrame, models: dict[str, Model]) -> DataFrame:

@@ -83,9 +83,9 @@ STRICT = Policy("strict-1", (*STANDARD.rules, "under_fifty_words", "very_long"))
 def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Measure every whole text, evaluate all rules and store the result: one row per input row.
 
-    The ledger has ``doc_id``, the counts of ``text_measures.MEASURES`` and ``failure_bits``. A null or
-    empty text measures zero throughout and so fails only the rules on shortness. It is written to
-    ``path``, which must not exist yet, or else to shared scratch space.
+    The ledger has ``doc_id``, the counts of ``text_measures.MEASURES`` and ``failure_bits``. A null
+    or empty text measures zero throughout and so fails only the rules on shortness. It is written
+    to ``path``, which must not exist yet, or else to shared scratch space.
     """
 
     def measure_chunk(chunk: pa.RecordBatch) -> frames.Columns:
@@ -119,8 +119,9 @@ def ablations(
     """What each rule contributes to each policy: one row per ``policy`` and ``rule``.
 
     ``n_failing`` documents fail the rule. The policy keeps ``n_kept`` documents, and would keep
-    ``n_kept_if_toggled`` with ``words_kept_if_toggled`` words if the rule were dropped (``is_active``)
-    or added. ``implied_rules`` fail whenever this one does. An empty ledger gives no rows.
+    ``n_kept_if_toggled`` with ``words_kept_if_toggled`` words if the rule were dropped
+    (``is_active``) or added. ``implied_rules`` fail whenever this one does. An empty ledger gives
+    no rows.
     """
     patterns = ledger.groupBy("failure_bits").agg(
         F.count("*").alias("n_docs"), F.sum("n_words").alias("n_words")
@@ -143,4 +144,6 @@ def ablations(
 
 
 def _rule_names(bits: Column) -> Column:
-    return F.concat_ws(",", *(F.when(bits.bitwiseAND(bit) != 0, name) for name, bit in BITS.items()))
+    return F.concat_ws(
+        ",", *(F.when(bits.bitwiseAND(bit) != 0, name) for name, bit in BITS.items())
+    )

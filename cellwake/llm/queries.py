@@ -66,7 +66,7 @@ def page_articles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_quality_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Score every document against both kinds of label, and keep the good ones that are not toxic."""
+    """Score every document for quality and toxicity, and keep those that are good and not toxic."""
     docs, labels = read(spark, tables, "documents"), read(spark, tables, "labels")
     scores = quality_classifier.classify(docs, labels, targets=("quality", "toxic"))
     return scores.withColumn("kept", F.expr("quality_score >= 0.5 AND toxic_score <= 0.5"))
@@ -124,5 +124,10 @@ def quality_rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = ~quality_rules.MINIMAL.keeps(F.col("failure_bits"))
     return quality_rules.apply_policy(ledger).select(
-        "doc_id", *measures, base_failed.alias("base_failed"), "kept", "failure_bits", "failed_rules"
+        "doc_id",
+        *measures,
+        base_failed.alias("base_failed"),
+        "kept",
+        "failure_bits",
+        "failed_rules",
     )

@@ -127,8 +127,8 @@ def labelled_samples(docs: DataFrame, sample_bytes: int = 2_000_000) -> DataFram
     """Training samples ``token, is_random`` for a corpus that comes without any.
 
     Ordinary samples join three words of the corpus, or of common program words, in the usual styles
-    of identifiers. Random samples are digests in the usual encodings of keys. ``sample_bytes`` bounds
-    the expected size of the documents that lend their words, which are chosen by a hash.
+    of identifiers. Random samples are digests in the usual encodings of keys. ``sample_bytes``
+    bounds the expected size of the documents that lend their words, which are chosen by a hash.
     """
     rows = frames.texts(docs)
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1

@@ -32,13 +32,16 @@ _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Group the documents: one row of ``doc_id, fingerprint, component_id`` per input row.
 
-    Words are runs of anything but ASCII white space, with A to Z in lower case. A fingerprint bit is
-    set if it is set in the XXH64 of more than half the shingles, repeats included. A text shorter
-    than a shingle is one shingle; a null text or one without words has the fingerprint 0 and is
-    linked like any other. Fingerprints link at up to ``max_distance`` (0 to 2) differing bits, and
-    ``component_id`` is the smallest ``doc_id`` reachable; it is null only if all of those are.
+    Words are runs of anything but ASCII white space, with A to Z in lower case. A fingerprint bit
+    is set if it is set in the XXH64 of more than half the shingles, repeats included. A text
+    shorter than a shingle is one shingle; a null text or one without words has the fingerprint 0
+    and is linked like any other. Fingerprints link at up to ``max_distance`` (0 to 2) differing
+    bits, and ``component_id`` is the smallest ``doc_id`` reachable; it is null only if all of those
+    are.
     """
-    return _grouped(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_distance).select(
+        "doc_id", "fingerprint", "component_id"
+    )
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -86,7 +89,9 @@ def links(different: DataFrame, max_distance: int, scratch: Scratch) -> DataFram
     shared = scratch.table(keys.groupBy("key").count().where("count > 1"))
     members = scratch.replace(shared, keys.join(shared, "key"))
     small = members.where(F.col("count") <= MAX_JOINED_BUCKET)
-    pairs = small.selectExpr("key", "fingerprint a").join(small.selectExpr("key", "fingerprint b"), "key")
+    pairs = small.selectExpr("key", "fingerprint a").join(
+        small.selectExpr("key", "fingerprint b"), "key"
+    )
     crowded = members.where(F.col("count") > MAX_JOINED_BUCKET).select("fingerprint").distinct()
     candidates = pairs.where("a < b").drop("key").union(_crowd_links(crowded, max_distance))
     return candidates.where(f"bit_count(a ^ b) <= {max_distance}")
@@ -95,7 +100,7 @@ def links(different: DataFrame, max_distance: int, scratch: Scratch) -> DataFram
 def _keys(different: DataFrame) -> DataFrame:
     cuts = []
     for number, (lowest, width) in enumerate(_SEGMENTS):
-        turned = f"(shiftrightunsigned(fingerprint, {lowest}) | shiftleft(fingerprint, {64 - lowest}))"
+        turned = f"((fingerprint >>> {lowest}) | (fingerprint << {64 - lowest}))"
         segment = f"({turned} & {(1 << width) - 1}) * {len(_SEGMENTS)} + {number}"
         following = f"shiftrightunsigned({turned}, {width}) & {(1 << golay.WORD_BITS) - 1}"
         cuts.append(f"struct({segment} AS segment, {following} AS following)")
@@ -137,7 +142,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     with Scratch() as scratch:
         different = scratch.table(hashed.groupBy("fingerprint").agg(*first))
         roots = components.smallest_reachable(links(different, max_distance, scratch), scratch)
-        rooted = different.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        rooted = different.join(
+            roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
+        )
         rooted = scratch.table(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
         firsts = rooted.groupBy("root").agg(*first).toDF("root", "component_id", "first_document")
         groups = rooted.select("fingerprint", "root").join(scratch.table(firsts), "root")

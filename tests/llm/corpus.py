@@ -59,7 +59,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """Documents from ids and texts, with null metadata and clashing extra columns."""
     metadata = ["string(NULL) lang", "string(NULL) source", "bigint(length(text)) n_chars"]
-    return with_clashing_columns(table(spark, rows, "doc_id long, text string").selectExpr("*", *metadata))
+    return with_clashing_columns(
+        table(spark, rows, "doc_id long, text string").selectExpr("*", *metadata)
+    )
 
 
 def with_odd_rows(texts: Iterable[str | None]) -> list[tuple[int | None, str | None]]:

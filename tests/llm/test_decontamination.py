@@ -39,18 +39,24 @@ def test_matches_equal_brute_force(spark, monkeypatch, block_bytes):
         return " ".join(rng.choices(["a", "A,", "b", "é", "7"], k=size))
 
     items = [(number, babble(rng.randint(4, 25))) for number in range(20)]
-    items += [(3, babble(9)), items[0], (None, "Twice the"), (30, None), (31, "?!"), (32, "q " * 40)]
+    items += [
+        (3, babble(9)), items[0], (None, "Twice the"), (30, None), (31, "?!"), (32, "q " * 40)
+    ]
     texts = [babble(rng.randint(1, 50)) for _ in range(60)] + ["q " * 100, "q " * 7]
     texts += [f"{babble(5)} {text[rng.randrange(9) :]} other {text}" for _, text in items[:20]]
     rows = corpus.with_odd_rows(texts)
     benchmark = corpus.with_clashing_columns(corpus.table(spark, items, ITEMS))
-    found = decontamination.find_contamination(corpus.documents(spark, rows), benchmark, 6).collect()
+    found = decontamination.find_contamination(
+        corpus.documents(spark, rows), benchmark, 6
+    ).collect()
     assert len(found) == len(rows)
     for row in found:
         text = dict(rows)[row.doc_id]
         expected = brute_force(text, items, 6)
         spans = {(start, start + size) for start, size, *_ in expected}
-        outermost = {s for s in spans if not any(o != s and o[0] <= s[0] and s[1] <= o[1] for o in spans)}
+        outermost = {
+            s for s in spans if not any(o != s and o[0] <= s[0] and s[1] <= o[1] for o in spans)
+        }
         assert row.n_words == len(words(text))
         assert row.n_hit == len({place for span in spans for place in range(*span)})
         assert row.item_ids == sorted({match[2] for match in expected})

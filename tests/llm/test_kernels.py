@@ -64,7 +64,9 @@ def test_chunks_are_bounded_and_long_rows_stay_whole(spark, monkeypatch):
     monkeypatch.setattr(frames, "CHUNK_BYTES", 96)
     docs = corpus.documents(spark, enumerate(["x" * 40] * 9 + ["y" * 500, None])).coalesce(1)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
-    sizes = frames.map_chunks(docs, lambda chunk: {"n": [len(strings.raw(chunk["text"])[0])]}, "n long")
+    sizes = frames.map_chunks(
+        docs, lambda chunk: {"n": [len(strings.raw(chunk["text"])[0])]}, "n long"
+    )
     assert [row.n for row in sizes.collect()] == [80, 80, 80, 80, 40, 500, 0]
 
 

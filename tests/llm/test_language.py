@@ -27,7 +27,9 @@ def segmentations(word, ids):
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(2)
-    rows = [(corpus.prose(rng, 50, syllables), name) for name, syllables in [*SYLLABLES.items()] * 20]
+    rows = [
+        (corpus.prose(rng, 50, syllables), name) for name, syllables in [*SYLLABLES.items()] * 20
+    ]
     rows += [(None, "only null texts"), ("123", "no words"), ("ta ne mo", None)]
     labelled = corpus.table(spark, [(i, *row) for i, row in enumerate(rows)], LABELLED)
     return language.fit(corpus.with_clashing_columns(labelled), docs_per_language=10)
@@ -57,7 +59,9 @@ def test_only_labels_with_words_are_learned(model):
 def test_the_whole_text_decides(spark, model):
     rng = random.Random(3)
     texts = [corpus.prose(rng, 8, syllables).upper() for syllables in SYLLABLES.values()]
-    texts.append(corpus.prose(rng, 3000, SYLLABLES["aa"]) + " " + corpus.prose(rng, 9000, SYLLABLES["bb"]))
+    texts.append(
+        corpus.prose(rng, 3000, SYLLABLES["aa"]) + " " + corpus.prose(rng, 9000, SYLLABLES["bb"])
+    )
     found = sorted(language.identify(corpus.documents(spark, enumerate(texts)), model).collect())
     assert [row.lang_pred for row in found] == ["aa", "bb", "cc", "bb"]
 
@@ -86,7 +90,9 @@ def test_without_labels_everything_is_undetermined(spark):
     empty = corpus.documents(spark, [])
     ignorant = language.fit(empty)
     assert language.identify(empty, ignorant).collect() == []
-    assert language.identify(corpus.documents(spark, [(1, "a")]), ignorant).collect() == [(1, "und", 0)]
+    assert language.identify(
+        corpus.documents(spark, [(1, "a")]), ignorant
+    ).collect() == [(1, "und", 0)]
 
 
 def test_held_out_documents_are_identified(spark, tables):

@@ -49,7 +49,9 @@ def test_maximal_runs_and_deletions_equal_brute_force(spark):
     bodies += [body[rng.randrange(len(body)) :] + rng.choice(bodies)[:7] for body in bodies]
     bodies += [bodies[0], ["q"] * 21, ["q"] * 29, [*bodies[1][:5], "only here", *bodies[1][5:]]]
     rows = corpus.with_odd_rows(map("\n".join, bodies))
-    found = line_dedup.deduplicate_lines(corpus.documents(spark, rows).repartition(5), 12, 2).collect()
+    found = line_dedup.deduplicate_lines(
+        corpus.documents(spark, rows).repartition(5), 12, 2
+    ).collect()
     expected = brute_force(rows, min_chars=12, min_lines=2)
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
     assert {row.doc_id: (*row[:4], [run[:2] for run in row.runs]) for row in found} == expected
@@ -68,7 +70,9 @@ def test_a_line_in_most_documents_stays_only_in_the_first(spark):
     docs = corpus.documents(spark, reversed(rows))
     kept = line_dedup.without_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
-    expected = {i: f"own line {i}\nThanks" for i in range(300)} | {0: rows[0][1], 301: None, 302: ""}
+    expected = {i: f"own line {i}\nThanks" for i in range(300)} | {
+        0: rows[0][1], 301: None, 302: ""
+    }
     found = kept.collect()
     assert {row.doc_id: row.text for row in found} == expected
     assert all(row.n_chars == len(row.text) and row.runs == "extra" for row in found if row.text)

@@ -15,10 +15,11 @@ PAGES = "page_id long, url string, html string"
 # Layouts from telling markup to none. {fixed} texts recur on a host, {own} ones differ by page.
 LAYOUTS = {
     "semantic": """<header><h1>{fixed[0]}</h1></header><nav>{links}</nav><main><article>
-        <header><h1>{title}</h1></header>{first}<aside>{own[0]}</aside>{rest}<footer>{own[1]}</footer>
-        </article><section id="comments"><article><p>{own[2]}</p></article></section></main>""",
-    "named": """<form><div class="page has-sidebar"><div class="topNav">{links}</div><div id="story">
-        <h1>{title}</h1>{first}<div class="ad-slot">{own[0]}</div>{rest}</div>
+        <header><h1>{title}</h1></header>{first}<aside>{own[0]}</aside>{rest}
+        <footer>{own[1]}</footer></article>
+        <section id="comments"><article><p>{own[2]}</p></article></section></main>""",
+    "named": """<form><div class="page has-sidebar"><div class="topNav">{links}</div>
+        <div id="story"><h1>{title}</h1>{first}<div class="ad-slot">{own[0]}</div>{rest}</div>
         <div class="comment">{own[1]}</div><div class="sidebar">{fixed[0]}</div></div></form>""",
     "soup": """<div class="a1">{links}</div><div class="a2"><p>{fixed[0]}</p><p>{fixed[1]}</p></div>
         <div class="a3"><h1>{title}</h1><div class="a4">{first}<div class="a5">Advertisement</div>
@@ -38,8 +39,12 @@ def site(host, layout, n_pages, rng):
         paragraphs += [quote] * (number % 3 == 0)
         first, *rest = (f"<p>{paragraph}</p>" for paragraph in paragraphs)
         own = [corpus.prose(rng, 20) for _ in range(3)]
-        body = layout.format(fixed=fixed, own=own, links=links, title=title, first=first, rest="".join(rest))
-        yield f"https://{host}.example/{number}", f"<html><body>{body}", "\n".join([title, *paragraphs])
+        body = layout.format(
+            fixed=fixed, own=own, links=links, title=title, first=first, rest="".join(rest)
+        )
+        yield f"https://{host}.example/{number}", f"<html><body>{body}", "\n".join(
+            [title, *paragraphs]
+        )
 
 
 def alone(markup):
@@ -108,4 +113,6 @@ def test_the_sample_pages_give_the_text_of_their_article_element(spark, tables):
         blocks = [" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", inner)]
         text = "\n".join(filter(None, blocks))
         expected.append((page_id, url, text, len(text)))
-    assert sorted(row[:4] for row in queries.page_articles(spark, tables).collect()) == sorted(expected)
+    assert sorted(
+        row[:4] for row in queries.page_articles(spark, tables).collect()
+    ) == sorted(expected)

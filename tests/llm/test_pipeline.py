@@ -13,7 +13,9 @@ from tests.llm import corpus
 def write_tables(spark, folder, rows, items):
     docs = corpus.documents(spark, rows).fillna({"lang": "xx"})
     docs.write.parquet(f"{folder}/documents.parquet")
-    corpus.table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    corpus.table(spark, items, "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 
@@ -33,7 +35,9 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, model_pa
         9: f"as they say: {item.upper()}",
         None: "baba koko without an id",
     }
-    tables = write_tables(spark, tmp_path, [*texts.items(), (1, texts[1])], [(1, item), (None, None)])
+    tables = write_tables(
+        spark, tmp_path, [*texts.items(), (1, texts[1])], [(1, item), (None, None)]
+    )
     docs, removed = queries.read(spark, tables, "documents"), {}
     *cleaning, (_, encode) = corpus_pipeline.STAGES
     for name, stage in cleaning:

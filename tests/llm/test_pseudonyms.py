@@ -132,7 +132,9 @@ def test_an_empty_table_gives_no_rows_and_an_empty_key_is_refused(spark):
 
 def test_the_sample_corpus_loses_its_personal_data_without_python_or_a_shuffle(spark, tables):
     result = queries.pseudonymised_documents(spark, tables)
-    assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString()
+    )
     before = dict(queries.read(spark, tables, "documents").select("doc_id", "text").collect())
     personal = re.compile(r"\S+@\S+\.com|\+1 \(\d+\) \d+-\d+|\d+\.\d+\.\d+\.\d+")
     result = materialize(result)

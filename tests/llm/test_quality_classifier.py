@@ -40,7 +40,9 @@ def test_each_view_learns_from_the_other_what_the_labels_do_not_show(spark):
 
     alone = quality_classifier.co_train(views, labels, ["quality"], Schedule(rounds=0))
     together = quality_classifier.co_train(views, labels, ["quality"], Schedule(rounds=2))
-    assert together["quality"].n_received == pytest.approx({"content": 300, "metadata": 300}, abs=30)
+    assert together["quality"].n_received == pytest.approx(
+        {"content": 300, "metadata": 300}, abs=30
+    )
     assert accuracy_on_new_kinds(alone) < 0.7
     assert accuracy_on_new_kinds(together) > 0.97
 
@@ -60,19 +62,25 @@ def test_held_out_labels_are_predicted_with_honest_probabilities(spark, data_dir
 
 def test_odd_rows_and_labels_get_scores(spark):
     rng = random.Random(15)
-    rows = corpus.with_odd_rows(corpus.prose(rng, 30) + " $$$" * 20 * (i % 2 == 0) for i in range(60))
+    rows = corpus.with_odd_rows(
+        corpus.prose(rng, 30) + " $$$" * 20 * (i % 2 == 0) for i in range(60)
+    )
     labels = [(i, i % 2) for i in range(40)] + [(1, 1), (1, 0), (41, None), (None, 1), (9999, 0)]
     found = quality_classifier.classify(
         corpus.documents(spark, rows), corpus.table(spark, labels, LABELS), schedule=Schedule(30, 1)
     ).collect()
     assert len(found) == len(rows)
     assert all(0 <= score <= 1 for row in found for score in row[1:])
-    assert all((row.quality_score > 0.5) == row.doc_id % 2 for row in found if row.doc_id in range(60))
+    assert all(
+        (row.quality_score > 0.5) == row.doc_id % 2 for row in found if row.doc_id in range(60)
+    )
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(0, 1), (1, 1)], 0.75)])
 def test_too_few_labels_give_their_share(spark, labels, expected):
-    docs, labels = corpus.documents(spark, enumerate(["a", "b", None])), corpus.table(spark, labels, LABELS)
+    docs, labels = corpus.documents(spark, enumerate(["a", "b", None])), corpus.table(
+        spark, labels, LABELS
+    )
     found = quality_classifier.classify(docs, labels).collect()
     assert [row.quality_score for row in found] == pytest.approx([expected] * 3)
 

@@ -53,7 +53,9 @@ def test_ablations_equal_applying_the_changed_policies(ledger):
     for row in report:
         policy = policies[row.policy]
         rules, failing = set(policy.rules), [failed for failed, _ in docs if row.rule in failed]
-        toggled = [n for failed, n in docs if len(failed & (rules ^ {row.rule})) <= policy.tolerated]
+        toggled = [
+            n for failed, n in docs if len(failed & (rules ^ {row.rule})) <= policy.tolerated
+        ]
         assert (row.is_active, row.n_failing) == (row.rule in rules, len(failing))
         assert row.n_kept == sum(len(failed & rules) <= policy.tolerated for failed, _ in docs)
         assert (row.n_kept_if_toggled, row.words_kept_if_toggled) == (len(toggled), sum(toggled))
@@ -72,7 +74,8 @@ def test_a_stored_ledger_serves_later_policies(spark, tmp_path):
 
 def test_an_empty_table_gives_no_rows(spark):
     ledger = quality_rules.build_ledger(corpus.documents(spark, []))
-    assert quality_rules.apply_policy(ledger).isEmpty() and quality_rules.ablations(ledger).isEmpty()
+    assert quality_rules.apply_policy(ledger).isEmpty()
+    assert quality_rules.ablations(ledger).isEmpty()
 
 
 def test_odd_and_repetitive_texts_equal_sql(spark, tmp_path):
@@ -90,5 +93,7 @@ def test_odd_and_repetitive_texts_equal_sql(spark, tmp_path):
 def test_the_sample_corpus_equals_sql_and_agrees_with_its_labels(spark, tables):
     verdicts = queries.quality_rule_verdicts(spark, tables)
     assert_same(verdicts, corpus.by_sql(tables, "quality_rule_verdicts"))
-    labelled = verdicts.where("NOT base_failed").join(queries.read(spark, tables, "labels"), "doc_id")
+    labelled = verdicts.where("NOT base_failed").join(
+        queries.read(spark, tables, "labels"), "doc_id"
+    )
     assert labelled.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.98

@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, functions
 from cellwake.llm import queries, randomness, secret_scan
 from tests.llm import corpus
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+KEYWORDS = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = rf"""(?ai)({KEYWORDS})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+PLAIN_RULES = [
+    ("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+]
 
 
 def known_shapes(text):
@@ -36,9 +39,13 @@ def model(spark, tables):
 def test_known_shapes_equal_plain_matching(spark, model):
     rng = random.Random(12)
     # Fragments of made-up credentials.
-    parts = "token|API_KEY|apikey|PassWd|ſecret|=|: |'|\"| |é🦖|abc|hunter22|AKIA|ABCD1234".split("|")
-    texts = ["".join(rng.choices([*parts, "0123456789ab"] * 2 + ["f" * 23], k=40)) for _ in range(400)]
-    rows = corpus.with_odd_rows([*texts, "AKIA" + "A" * 15, "AKIA" + "A" * 16, "token=token = abcdefg"])
+    parts = "token|API_KEY|apikey|PassWd|ſecret|=|: |'|\"| |é🦖|abc|hunter|AKIA|ABCD1234".split("|")
+    texts = [
+        "".join(rng.choices([*parts, "0123456789ab"] * 2 + ["f" * 23], k=40)) for _ in range(400)
+    ]
+    rows = corpus.with_odd_rows(
+        [*texts, "AKIA" + "A" * 15, "AKIA" + "A" * 16, "token=token = abcdefg"]
+    )
     found = secret_scan.find_secrets(corpus.documents(spark, rows), model).collect()
     assert len(found) == len(rows)
     assert {span.kind for row in found for span in row.spans} == set(secret_scan.KINDS)
@@ -49,10 +56,14 @@ def test_known_shapes_equal_plain_matching(spark, model):
 
 def test_unseen_keys_score_high_and_real_identifiers_low(model):
     rng, digits = random.Random(13), string.digits
-    for alphabet in (string.ascii_letters + digits, string.ascii_lowercase + digits, "ABCDEF" + digits):
+    for alphabet in (
+        string.ascii_letters + digits, string.ascii_lowercase + digits, "ABCDEF" + digits
+    ):
         keys = ["".join(rng.choices(alphabet, k=32)) for _ in range(500)]
         assert np.mean(model.score(pa.array(keys)) >= 16) > 0.97
-    names = [name for source in (functions, DataFrame, pyspark.ml.feature, pa) for name in dir(source)]
+    names = [
+        name for source in (functions, DataFrame, pyspark.ml.feature, pa) for name in dir(source)
+    ]
     names = [name for name in names if len(name) >= 16]
     assert len(names) > 100
     assert np.mean(model.score(pa.array(names)) >= 16) < 0.01
@@ -71,7 +82,9 @@ def test_empty_tables(spark):
     samples = corpus.table(spark, [(None, True), ("abc", None)], "token string, is_random boolean")
     assert randomness.fit(samples).score(pa.array(["q7ZxK2", ""])).tolist() == [0, 0]
     empty = corpus.documents(spark, [])
-    assert secret_scan.find_secrets(empty, randomness.fit(randomness.labelled_samples(empty))).isEmpty()
+    assert secret_scan.find_secrets(
+        empty, randomness.fit(randomness.labelled_samples(empty))
+    ).isEmpty()
 
 
 def test_the_sample_corpus_equals_plain_matching_and_its_prose_is_left_alone(spark, tables):

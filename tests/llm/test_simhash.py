@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from cellwake.llm import components, golay, queries, simhash
+from cellwake.llm import golay, queries, simhash
+from cellwake.operators import components
 from cellwake.sources.workspace import Scratch
 from tests.llm import corpus
 
@@ -71,7 +72,9 @@ def test_links_connect_exactly_the_close_fingerprints(spark, monkeypatch, distan
     with Scratch() as scratch:
         different = corpus.table(spark, zip(values), "fingerprint long")
         found = simhash.links(different, distance, scratch).collect()
-    assert smallest_reachable(values, found) == smallest_reachable(values, close_pairs(values, distance))
+    assert smallest_reachable(values, found) == smallest_reachable(
+        values, close_pairs(values, distance)
+    )
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
@@ -80,7 +83,9 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     with Scratch() as scratch:
         found = components.smallest_reachable(corpus.table(spark, pairs, "a long, b long"), scratch)
         expected = smallest_reachable({node for pair in pairs for node in pair}, pairs)
-        assert sorted(found.collect()) == sorted(row for row in expected.items() if row[0] != row[1])
+        assert sorted(found.collect()) == sorted(
+            row for row in expected.items() if row[0] != row[1]
+        )
 
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):

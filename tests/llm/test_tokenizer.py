@@ -48,7 +48,9 @@ def test_unigram_ids_equal_the_library_s(model_path, tricky_texts, tmp_path):
 
 
 def test_lossy_models_are_refused(model_path, tmp_path):
-    path = altered_model(model_path, tmp_path, lambda m: setattr(m.trainer_spec, "byte_fallback", False))
+    path = altered_model(
+        model_path, tmp_path, lambda m: setattr(m.trainer_spec, "byte_fallback", False)
+    )
     with pytest.raises(ValueError, match="no byte fallback"):
         vocabulary.load(path)
 
