@@ -100,7 +100,8 @@ def links(different: DataFrame, max_distance: int, scratch: Scratch) -> DataFram
 def _keys(different: DataFrame) -> DataFrame:
     cuts = []
     for number, (lowest, width) in enumerate(_SEGMENTS):
-        turned = f"((fingerprint >>> {lowest}) | (fingerprint << {64 - lowest}))"
+        wrapped = f"shiftleft(fingerprint, {64 - lowest})"
+        turned = f"(shiftrightunsigned(fingerprint, {lowest}) | {wrapped})"
         segment = f"({turned} & {(1 << width) - 1}) * {len(_SEGMENTS)} + {number}"
         following = f"shiftrightunsigned({turned}, {width}) & {(1 << golay.WORD_BITS) - 1}"
         cuts.append(f"struct({segment} AS segment, {following} AS following)")
