@@ -1,79 +1,139 @@
 """Choosing a page's article from its blocks, given how much of each the host repeats.
 
-The article is the largest run of unique text: the container with the most text that other pages of
-the host lack, widened to the element around it that is declared an article, or else to its like
-neighbours and its headline. Repeated blocks within it are removed. Markup settles what repetition
-cannot show, since comments and adverts differ from page to page.
+The article is the page's main run of unique text. It is anchored in the *flow* with the most text
+that other pages of the host lack; a flow is a container together with its like siblings. From there
+the run extends until boilerplate ends it, and the boilerplate within it is removed. Markup settles
+what repetition cannot show, since comments and adverts differ from page to page.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import takewhile
 
-from cellwake.llm.kernels.page_tree import Block, Element, Page
+from cellwake.llm.kernels.page_tree import HEADINGS, Block, Element, Page
 
 # A block counts as repeated, or as a link, if this share of it is.
-_MOSTLY = 0.7
+MOSTLY = 0.7
 # Repeated text weighs this much against unique text, so that copies of an article still find it.
 _REPEATED_WEIGHT = 0.05
-_HEADINGS = frozenset([b"h1", b"h2", b"h3", b"h4", b"h5", b"h6"])
+# Text right after the headline is the article, not its lead, from this many unique characters on.
+_LEAD_CHARS = 400
 
 
-def choose(page: Page, common: Sequence[float], pervasive: Sequence[float]) -> list[Block]:
-    """The blocks of the article, in page order.
+class Article:
+    """The article of one page.
 
     ``common`` and ``pervasive`` are the shares of each block that many, and nearly all, pages of
-    the host have. Among the article's own paragraphs only the latter counts as boilerplate, because
-    articles quote and copy each other. An article that is itself repeated is kept whole.
+    the host have. Within the article's own flow only the latter is boilerplate, because articles
+    quote and copy each other. An article that is itself repeated is kept whole.
     """
-    weights = [
-        len(block.text) * (1.01 - block.link_share) * (1 - many + _REPEATED_WEIGHT * (1.01 - most))
-        for block, many, most in zip(page.blocks, common, pervasive)
-    ]
-    marks = _inherited_marks(page, weights)
-    content = [i for i, block in enumerate(page.blocks) if not marks[block.element]]
-    if not content:
-        return []
-    declared = _within(page, (element for element in page.elements if element.is_article))
-    by_container = Counter()
-    for i in [i for i in content if page.blocks[i].element in declared] or content:
-        by_container[page.blocks[i].element.container] += weights[i]
-    core = _best_container(page, by_container, common)
-    own = [i for i in content if page.blocks[i].element.container is core]
-    if core not in declared and all(pervasive[i] >= _MOSTLY for i in own):
-        return []
-    unique_chars = sum(len(page.blocks[i].text) for i in own if common[i] < _MOSTLY)
-    is_copy = 10 * unique_chars < sum(len(page.blocks[i].text) for i in own)
-    inside = _within(page, _roots(page, core, core in declared))
-    headline = _headline(page, own[0], inside, marks, common)
 
-    def belongs(i: int, block: Block) -> bool:
-        element = block.element
-        if i == headline:
-            return True
-        if element not in inside or _is_furniture(element, marks):
-            return False
-        if block.link_share >= _MOSTLY and not (
-            element.tag in _HEADINGS or (element.tag == b"p" and element.container is core)
-        ):
-            return False
-        return is_copy or (pervasive if element.container is core else common)[i] < _MOSTLY
+    def __init__(self, page: Page, common: Sequence[float], pervasive: Sequence[float]) -> None:
+        self._page, self._elements = page, [block.element for block in page.blocks]
+        self._is_common = [share >= MOSTLY for share in common]
+        self._is_pervasive = [share >= MOSTLY for share in pervasive]
+        self._weights = list(map(_weight, page.blocks, common, pervasive))
+        marks = _inherited_marks(page, self._weights)
+        self._is_furniture = [bool(marks[element]) for element in self._elements]
+        self._is_heading = [e.tag in HEADINGS and marks[e] <= {b"header"} for e in self._elements]
+        self._flows = _flows(self._elements)
+        self._declared = self._within(element for element in page.elements if element.is_article)
+
+    def blocks(self) -> list[Block]:
+        """The article's blocks in page order; none if the page has only boilerplate."""
+        content = [i for i, is_furniture in enumerate(self._is_furniture) if not is_furniture]
+        content = [i for i in content if self._elements[i] in self._declared] or content
+        if not content:
+            return []
+        flow = self._main_flow(content)
+        own = [i for i in content if self._flows[i] is flow]
+        if flow not in self._declared and all(self._is_pervasive[i] for i in own):
+            return []
+        run = self._run_around(own)
+        return [self._page.blocks[i] for i in (*self._headline(run), *run)]
+
+    def _within(self, roots: Iterable[Element]) -> set[Element]:
+        found = set(roots)
+        for element in self._page.elements:
+            if element.parent in found:
+                found.add(element)
+        return found
+
+    def _main_flow(self, content: list[int]) -> Element:
+        """The heaviest flow, unless a fair one comes between a unique headline and it."""
+        weights = Counter()
+        for i in content:
+            weights[self._flows[i]] += self._weights[i]
+        heaviest, most = weights.most_common(1)[0]
+        after_headline = False
+        for i, flow in enumerate(takewhile(lambda flow: flow is not heaviest, self._flows)):
+            if self._is_heading[i]:
+                after_headline |= self._elements[i].tag == b"h1" and not self._is_common[i]
+            elif after_headline and weights[flow] >= min(most / 3, _LEAD_CHARS):
+                return flow
+        return heaviest
+
+    def _run_around(self, own: list[int]) -> list[int]:
+        """The text within and next to the main flow; of an ``article`` element, all of its text."""
+        blocks, flow = self._page.blocks, self._flows[own[0]]
+        root = flow
+        while root in self._declared and not root.is_article:
+            root = root.parent
+        inside = self._within([root, *(self._elements[i].container for i in own)])
+        unique_chars = sum(len(blocks[i].text) for i in own if not self._is_common[i])
+        is_copy = 10 * unique_chars < sum(len(blocks[i].text) for i in own)
+
+        def is_text(i: int) -> bool:
+            in_flow, is_heading = self._flows[i] is flow, self._is_heading[i]
+            if self._elements[i] not in inside or (self._is_furniture[i] and not is_heading):
+                return False
+            may_be_link = is_heading or (in_flow and self._elements[i].tag == b"p")
+            if blocks[i].link_share >= MOSTLY and not may_be_link:
+                return False
+            return is_copy or not (self._is_pervasive if in_flow else self._is_common)[i]
+
+        if root.tag == b"article":
+            return list(filter(is_text, range(len(blocks))))
+        body = list(filter(is_text, own))
+        if not body:
+            return []
+        before = takewhile(is_text, reversed(range(body[0])))
+        after = takewhile(is_text, range(body[-1], len(blocks)))
+        return sorted([*before, *filter(is_text, range(body[0], body[-1])), *after])
+
+    def _headline(self, run: list[int]) -> list[int]:
+        """For a run without a heading of its own at the start, the unique one that precedes it."""
+        if not run or self._elements[run[0]].tag == b"h1":
+            return []
+        for i in reversed(range(run[0])):
+            is_near = run[0] - i <= 2 and self._page.blocks[i].link_share < MOSTLY
+            is_main = self._elements[i].tag == b"h1"
+            if self._is_heading[i] and not self._is_common[i] and (is_main or is_near):
+                return [i]
+        return []
 
-    return [block for i, block in enumerate(page.blocks) if belongs(i, block)]
 
+def _weight(block: Block, common: float, pervasive: float) -> float:
+    """A block's characters, of which links and repeats count for a little, never for nothing."""
+    uniqueness = 1 - common + _REPEATED_WEIGHT * (1.01 - pervasive)
+    return len(block.text) * (1.01 - block.link_share) * uniqueness
 
-def _is_furniture(element: Element, marks: dict[Element, frozenset[bytes]]) -> bool:
-    """Whether markup excludes a block. An article's heading may stand in a header."""
-    return bool(marks[element] - {b"header"} if element.tag in _HEADINGS else marks[element])
 
+def _flows(elements: Sequence[Element]) -> list[Element]:
+    """The flow of each block, named after its first container.
 
-def _within(page: Page, roots: Iterable[Element]) -> set[Element]:
-    found = set(roots)
-    for element in page.elements:
-        if element.parent in found:
-            found.add(element)
-    return found
+    Siblings of one tag and class are one flow if they are sections, have a class, or hold one block
+    each. Table cells and articles always stand alone.
+    """
+    first, flow_of = {}, {}
+    for container, n_blocks in Counter(element.container for element in elements).items():
+        joins = container.tag == b"section" or container.classes or n_blocks == 1
+        stands_alone = container.tag == b"td" or container.is_article or not joins
+        kind = container if stands_alone else (container.parent, container.tag, container.classes)
+        flow_of[container] = first.setdefault(kind, container)
+    return [flow_of[element.container] for element in elements]
 
 
 def _inherited_marks(page: Page, weights: Sequence[float]) -> dict[Element, frozenset[bytes]]:
@@ -96,48 +156,3 @@ def _inherited_marks(page: Page, weights: Sequence[float]) -> dict[Element, froz
         is_wrapper = element in has_heading and 2 * held[element] > held[None]
         marks[element] = marks[element.parent] | (frozenset() if is_wrapper else element.marks)
     return marks
-
-
-def _best_container(page: Page, weights: Counter, common: Sequence[float]) -> Element:
-    """The heaviest container; but the first fair one after a unique headline beats later ones."""
-    heaviest, most = weights.most_common(1)[0]
-    after_headline = False
-    for block, share in zip(page.blocks, common):
-        container = block.element.container
-        if container is heaviest:
-            break
-        if after_headline and block.element.tag == b"p" and 4 * weights[container] >= most:
-            return container
-        after_headline |= block.element.tag == b"h1" and share < _MOSTLY
-    return heaviest
-
-
-def _roots(page: Page, core: Element, is_declared: bool) -> list[Element]:
-    """The declared article around ``core``; else ``core``, or all sections of which it is one."""
-    if is_declared:
-        while not core.is_article:
-            core = core.parent
-    elif core.tag == b"section":
-        return [e for e in page.elements if e.parent is core.parent and e.tag == core.tag]
-    return [core]
-
-
-def _headline(
-    page: Page,
-    first_own: int,
-    inside: set[Element],
-    marks: dict[Element, frozenset[bytes]],
-    common: Sequence[float],
-) -> int | None:
-    """The last unique main heading before the article, if the article has none of its own."""
-    headings = [i for i, block in enumerate(page.blocks) if block.element.tag == b"h1"]
-    if any(page.blocks[i].element in inside for i in headings):
-        return None
-    fitting = (
-        i
-        for i in headings
-        if i < first_own and common[i] < _MOSTLY and not _is_furniture(
-            page.blocks[i].element, marks
-        )
-    )
-    return max(fitting, default=None)

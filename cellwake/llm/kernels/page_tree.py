@@ -12,6 +12,7 @@ def _names(listed: str) -> frozenset[bytes]:
     return frozenset(listed.encode().split())
 
 
+HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _CONTAINERS = _names("article aside body center div footer form header main nav section td")
 _BLOCKS = _CONTAINERS | _names(
@@ -67,6 +68,7 @@ class Element:
     tag: bytes
     parent: Element | None = None
     marks: frozenset[bytes] = frozenset()
+    classes: bytes = b""
     is_article: bool = False
     in_link: bool = False
     block: Element | None = None
@@ -130,12 +132,11 @@ class Page:
         if tag in _VOID or (attributes.endswith(b"/") and not is_block and tag != b"a"):
             return
         parent = self._current
-        marks, is_article = _describe(tag, attributes)
         in_link = parent.in_link or (tag == b"a" and b"href" in attributes.lower())
-        element = Element(tag, parent, marks, is_article, in_link)
+        element = Element(tag, parent, *_describe(tag, attributes), in_link)
         element.block = element if is_block else parent.block
         element.container = element if tag in _CONTAINERS else parent.container
-        if marks and not is_block and self._hidden_by is None:
+        if element.marks and not is_block and self._hidden_by is None:
             self._hidden_by = element
         self.elements.append(element)
         self._open[tag] += 1
@@ -156,15 +157,17 @@ class Page:
                 return
 
 
-def _describe(tag: bytes, attributes: bytes) -> tuple[frozenset[bytes], bool]:
-    """An element's furniture marks, and whether it declares itself to hold the article."""
-    marks, is_article = _FURNITURE_TAGS & {tag}, tag in (b"article", b"main")
+def _describe(tag: bytes, attributes: bytes) -> tuple[frozenset[bytes], bytes, bool]:
+    """An element's furniture marks, its class, and whether it declares itself the article."""
+    marks, classes, is_article = _FURNITURE_TAGS & {tag}, b"", tag in (b"article", b"main")
     for name, *quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), b"".join(quoted)
-        if name in (b"class", b"id", b"role"):
+        classes = value if name == b"class" else classes
+        # A heading's id is usually made from its text.
+        if name in (b"class", b"role") or (name == b"id" and tag not in HEADINGS):
             words = _NAME_WORD.findall(_QUALIFIED.sub(b"", value))
             marks |= _FURNITURE_WORDS.intersection(map(bytes.lower, words))
         elif name == b"hidden" or (name == b"style" and _INVISIBLE.search(value)):
             marks |= {b"hidden"}
         is_article |= (name, value) in ((b"role", b"main"), (b"itemprop", b"articleBody"))
-    return (frozenset() if tag in _NEVER_FURNITURE else marks), is_article
+    return (frozenset() if tag in _NEVER_FURNITURE else marks), classes, is_article

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.llm import frames
-from cellwake.llm.kernels import article
+from cellwake.llm.kernels.article import MOSTLY, Article
 from cellwake.llm.kernels.page_tree import Page
 from cellwake.llm.kernels.token_stream import TokenStream
 from cellwake.sources.workspace import Scratch, materialize
@@ -175,8 +175,9 @@ class _Passes:
                 (np.diff(np.interp(spans, cuts, before[tokens])) / np.diff(spans)).ravel().tolist()
                 for before in covered
             )
-            texts.append("\n".join(block.text for block in article.choose(page, common, pervasive)))
+            article = Article(page, common, pervasive)
+            texts.append("\n".join(block.text for block in article.blocks()))
             n_blocks.append(len(page.blocks))
-            n_template_blocks.append(sum(share > 0.5 for share in common))
+            n_template_blocks.append(sum(share >= MOSTLY for share in common))
         made = {"text": texts, "n_blocks": n_blocks, "n_template_blocks": n_template_blocks}
         return pa.table({"page_id": rows["page_id"], "url": rows["url"], **made})

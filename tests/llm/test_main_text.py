@@ -7,7 +7,7 @@ import re
 import pytest
 
 from cellwake.llm import main_text, queries
-from cellwake.llm.kernels import article
+from cellwake.llm.kernels.article import Article
 from cellwake.llm.kernels.page_tree import Page
 from tests.llm import corpus
 
@@ -25,6 +25,13 @@ LAYOUTS = {
         <div class="a3"><h1>{title}</h1><div class="a4">{first}<div class="a5">Advertisement</div>
         {rest}<p>{fixed[2]}</p></div></div><div class="a6"><div class="a7"><p>{own[0]}</p></div>
         <div class="a7"><p>{own[1]}</p></div></div>""",
+    "split": """<div class="b1">{fixed[0]}</div><h2>{title}</h2><div class="b2">{first}</div>
+        <div class="b3">{own[0]}</div><div class="b2">{rest}</div><div>{fixed[1]}</div>""",
+    "talkative": """<div>{links}</div><div><h1>{title}</h1>{first}{rest}<div><h3>What readers think
+        about it</h3><div>{own[0]} {own[1]} {own[2]}</div><div>{own[2]} {own[1]} {own[0]}</div>
+        <div>{own[1]} {own[0]} {own[2]}</div></div></div>""",
+    "leaves": """<div class="c1">{fixed[0]}</div><div class="c2"><h1>{title}</h1>{first}{rest}</div>
+        <div class="c3">{own[0]}</div>""",
     "table": """<table><tr><td>{links}<br>{fixed[0]}<br>{fixed[1]}<td><h2>{title}</h2>{first}{rest}
         <td>{own[0]}<tr><td>{fixed[2]}</table>""",
 }
@@ -37,7 +44,8 @@ def site(host, layout, n_pages, rng):
     for number in range(n_pages):
         title, *paragraphs = [corpus.prose(rng, size) for size in (6, 40, 30, 3)]
         paragraphs += [quote] * (number % 3 == 0)
-        first, *rest = (f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        tag = "div" if host == "leaves" else "p"
+        first, *rest = (f"<{tag}>{paragraph}</{tag}>" for paragraph in paragraphs)
         own = [corpus.prose(rng, 20) for _ in range(3)]
         body = layout.format(
             fixed=fixed, own=own, links=links, title=title, first=first, rest="".join(rest)
@@ -50,7 +58,7 @@ def site(host, layout, n_pages, rng):
 def alone(markup):
     page = Page(markup.encode())
     unique = [0.0] * len(page.blocks)
-    return "\n".join(block.text for block in article.choose(page, unique, unique))
+    return "\n".join(block.text for block in Article(page, unique, unique).blocks())
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from cellwake.llm import queries
+from cellwake.llm.__main__ import main
 from cellwake.sources.workspace import materialize
 from tests.llm import corpus
 
@@ -59,3 +60,9 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, model_pa
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
     assert (result.columns, result.count()) == (["doc_id", "ids", "n_tokens", "round_trip"], 0)
+
+
+def test_the_command_line_stores_a_query_s_result(spark, tmp_path):
+    tables = write_tables(spark, tmp_path, [(1, "two words")], [])
+    main(["quality_rule_verdicts", "--tables", tables, "--result", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).first().n_words == 2
