@@ -35,7 +35,9 @@ def distance_m(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
 def bearing_rad(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
     """The direction in which the great circle from a to b sets out, clockwise from north."""
     a, b, apart = F.radians(lat_a), F.radians(lat_b), F.radians(F.col(lon_b) - F.col(lon_a))
-    return F.atan2(F.sin(apart) * F.cos(b), F.cos(a) * F.sin(b) - F.sin(a) * F.cos(b) * F.cos(apart))
+    return F.atan2(
+        F.sin(apart) * F.cos(b), F.cos(a) * F.sin(b) - F.sin(a) * F.cos(b) * F.cos(apart)
+    )
 
 
 def earth_centred_m(lon: Column | str, lat: Column | str) -> tuple[Column, Column, Column]:

@@ -50,8 +50,10 @@ def _store(parsed: DataFrame, batch: int, output: str) -> None:
     quarantine = writers.write_partitions(rejected, f"{output}/quarantine", "batch")
 
     written = records.select("batch").union(quarantine.select("batch"))
-    n_written = written.where(F.col("batch") == batch).count()
-    n_lines, n_skipped = parsed.select(F.count("*"), F.count_if(has["skipped"])).first()
+    tallies = parsed.select(F.count("*"), F.count_if(has["skipped"]), F.lit(0)).union(
+        written.where(F.col("batch") == batch).selectExpr("0", "0", "count(*)")
+    )
+    n_lines, n_skipped, n_written = map(sum, zip(*tallies.collect()))
     if n_written + n_skipped != n_lines:
         raise RuntimeError(
             f"batch {batch} has {n_lines} lines, but wrote {n_written} and skipped {n_skipped}"

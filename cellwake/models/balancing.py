@@ -52,13 +52,19 @@ def _mixture(products: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
-def _fit_factors(matrix: DataFrame, jobs: DataFrame, tolerance: float, scratch: Scratch) -> DataFrame:
-    """Iterate until all work zones fit. A mixture that raises the cost gives way to a plain step."""
+def _fit_factors(
+    matrix: DataFrame, jobs: DataFrame, tolerance: float, scratch: Scratch
+) -> DataFrame:
+    """Iterate until all zones fit. A mixture that raises the cost gives way to a plain step."""
     nothing = "CAST(array() AS ARRAY<DOUBLE>)"
     accepted = start = assign(jobs, log_factor="log(jobs)", misfits=nothing, fits=nothing)
     places = range(REMEMBERED_STEPS)
-    products = ", ".join(f"sum(jobs * get(misfits, {i}) * get(misfits, {j}))" for i in places for j in places)
-    summary = ["sum(cost) / sum(jobs)", "max(abs(misfits[0]))", "max(size(fits))", f"array({products})"]
+    products = ", ".join(
+        f"sum(jobs * get(misfits, {i}) * get(misfits, {j}))" for i in places for j in places
+    )
+    summary = [
+        "sum(cost) / sum(jobs)", "max(abs(misfits[0]))", "max(size(fits))", f"array({products})"
+    ]
     lowest_cost, reach = np.inf, 1.0
     for _ in range(MAX_STEPS):
         trial = scratch.table(_step(matrix, start))
@@ -73,7 +79,9 @@ def _fit_factors(matrix: DataFrame, jobs: DataFrame, tolerance: float, scratch:
         scratch.release(accepted)
         accepted, lowest_cost, reach = trial, cost, min(1.5 * reach, 4.0)
         weights = _mixture(np.reshape(inner, (len(places), -1))[:n, :n].astype(float))
-        leap = sum(w * (F.col("fits")[i] - F.col("fits")[0]) for i, w in enumerate(weights.tolist()))
+        leap = sum(
+            w * (F.col("fits")[i] - F.col("fits")[0]) for i, w in enumerate(weights.tolist())
+        )
         leap = F.greatest(F.lit(-reach), F.least(leap, F.lit(reach)))
         start = accepted.withColumn("log_factor", F.col("fits")[0] + leap)
     raise RuntimeError(f"the matrix did not balance in {MAX_STEPS} steps")

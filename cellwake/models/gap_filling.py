@@ -13,7 +13,7 @@ from cellwake.sources.workspace import materialize
 HABIT_VOTES = (1.0, 0.5, 0.1)
 # The same hour counts this much on the other kind of day, weekday or weekend.
 OTHER_DAYS = 0.1
-# The vote of the last and of the next sighting, against 1 for all habits, halves every so many hours.
+# The vote of the last or next sighting, against 1 for all habits, halves every so many hours.
 HALF_LIFE_H = 1.0
 
 
@@ -28,7 +28,9 @@ def hourly_zones(points: DataFrame) -> DataFrame:
     )
     zone_at = F.map_from_entries(F.collect_list(F.struct("slot_start", "zone_id")))
     midnight = F.unix_seconds(clock.midnight("day"))
-    hours = F.transform(F.lit(list(range(24))), lambda h: F.timestamp_seconds(midnight + h * clock.HOUR_S))
+    hours = F.transform(
+        F.lit(list(range(24))), lambda h: F.timestamp_seconds(midnight + h * clock.HOUR_S)
+    )
     return (
         observed.groupBy("user_id", clock.day("slot_start").alias("day"))
         .agg(zone_at.alias("zone_at"))
@@ -48,11 +50,19 @@ def _habits(hours: DataFrame) -> DataFrame:
     votes = (
         hours.where("zone IS NOT NULL")
         .selectExpr("*", f"inline(array({spread})) AS (shift, is_same, vote)")
-        .selectExpr("user_id", "is_weekday = is_same AS is_weekday", "pmod(hour + shift, 24) AS hour", "zone", "vote")
+        .selectExpr(
+            "user_id",
+            "is_weekday = is_same AS is_weekday",
+            "pmod(hour + shift, 24) AS hour",
+            "zone",
+            "vote",
+        )
         .groupBy("user_id", "is_weekday", "hour", "zone")
         .agg(F.sum("vote").alias("vote"))
     )
-    return assign(votes, vote="vote / (sum(vote) OVER (PARTITION BY user_id, is_weekday, hour) + 1)")
+    return assign(
+        votes, vote="vote / (sum(vote) OVER (PARTITION BY user_id, is_weekday, hour) + 1)"
+    )
 
 
 def fill_gaps(hourly: DataFrame, cells: DataFrame, is_hidden: Column) -> DataFrame:
@@ -62,10 +72,14 @@ def fill_gaps(hourly: DataFrame, cells: DataFrame, is_hidden: Column) -> DataFra
     the zone with most votes, and those of a user without any usable hour the zone with most cells.
     """
     time = {"is_weekday": clock.is_weekday("slot_start"), "hour": clock.hour("slot_start")}
-    hours = assign(hourly.withColumns({"held_out": is_hidden, **time}), zone="if(held_out, NULL, observed_zone)")
+    hours = assign(
+        hourly.withColumns({"held_out": is_hidden, **time}),
+        zone="if(held_out, NULL, observed_zone)",
+    )
     sighting = "last(if(zone IS NULL, NULL, struct(zone, slot_start AS seen)), true)"
     both_sides = (
-        f"{sighting} OVER (PARTITION BY user_id ORDER BY slot_start {direction} ROWS UNBOUNDED PRECEDING)"
+        f"{sighting} OVER (PARTITION BY user_id ORDER BY slot_start {direction}"
+        " ROWS UNBOUNDED PRECEDING)"
         for direction in ("ASC", "DESC")
     )
     hours = materialize(assign(hours, sightings=f"array_compact(array({', '.join(both_sides)}))"))

@@ -79,7 +79,9 @@ def predict(model: DataFrame, trips: DataFrame) -> DataFrame:
     origins = asked.where(_is_shared()).select(*origin, *_CONTEXT_KEY).distinct()
     shared = materialize(origins.join(model, _CONTEXT_KEY).groupBy(*origin, "zone").agg(total))
     favourites = trips.join(materialize(_likeliest(shared, origin)), origin, "left")
-    personal = asked.where(~_is_shared()).join(model, _CONTEXT_KEY).select(*trip, "zone", "evidence")
+    personal = asked.where(~_is_shared()).join(model, _CONTEXT_KEY).select(
+        *trip, "zone", "evidence"
+    )
     candidates = personal.union(favourites.selectExpr(*trip, "predicted_zone", "0D"))
     mixed = (
         candidates.groupBy(*trip, "zone")

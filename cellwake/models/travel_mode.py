@@ -126,16 +126,24 @@ def trips_as_journeys(trips: DataFrame, reported: DataFrame) -> DataFrame:
         "dest_zone",
     )
     entries = reported.selectExpr(
-        "user_id", "start_ts AS from_ts", "end_ts AS until_ts", "is_training", "(entry_id, travel_mode) AS entry"
+        "user_id",
+        "start_ts AS from_ts",
+        "end_ts AS until_ts",
+        "is_training",
+        "(entry_id, travel_mode) AS entry",
     )
     # A match covers the middle of the entry, so the day of that instant can be part of the key.
     middle = F.timestamp_micros(F.expr("(unix_micros(from_ts) + unix_micros(until_ts)) DIV 2"))
     days = F.explode(clock.slots_touched("start_ts", "end_ts", clock.DAY_S))
     overlap = clock.micros_between(F.greatest("start_ts", "from_ts"), F.least("end_ts", "until_ts"))
-    longer = F.greatest(clock.micros_between("start_ts", "end_ts"), clock.micros_between("from_ts", "until_ts"))
+    longer = F.greatest(
+        clock.micros_between("start_ts", "end_ts"), clock.micros_between("from_ts", "until_ts")
+    )
     modes = (
         trips.withColumn("day_no", days)
-        .join(entries.withColumn("day_no", clock.slot_no(middle, clock.DAY_S)), ["user_id", "day_no"])
+        .join(
+            entries.withColumn("day_no", clock.slot_no(middle, clock.DAY_S)), ["user_id", "day_no"]
+        )
         .where(2 * overlap >= longer)
         .groupBy("entry_id")
         .agg(
@@ -143,7 +151,9 @@ def trips_as_journeys(trips: DataFrame, reported: DataFrame) -> DataFrame:
             F.expr("min(if(is_training, NULL, entry)).travel_mode AS checked_mode"),
         )
     )
-    return trips.join(modes, "entry_id", "left").withColumn("is_training", F.isnotnull("travel_mode"))
+    return trips.join(modes, "entry_id", "left").withColumn(
+        "is_training", F.isnotnull("travel_mode")
+    )
 
 
 def modal_split(predicted: DataFrame) -> DataFrame:

@@ -36,8 +36,9 @@ def audit_antennas(
 ) -> DataFrame:
     """Compare each antenna's azimuth with the mean direction of :func:`with_nearest_fix` in range.
 
-    ``status`` is the first that applies: ``undirected`` (no azimuth or no sector), ``thin`` (too few
-    points, or no direction prevails), ``misdirected`` (the mean lies outside the beam) or ``ok``.
+    ``status`` is the first that applies: ``undirected`` (no azimuth or no sector), ``thin`` (too
+    few points, or no direction prevails), ``misdirected`` (the mean lies outside the beam) or
+    ``ok``.
     """
     bearing = geo.bearing_rad("lon", "lat", "nearest.lon", "nearest.lat")
     east, north = F.avg(F.sin(bearing)), F.avg(F.cos(bearing))
@@ -54,7 +55,9 @@ def audit_antennas(
     return (
         antennas.join(observed, "cell_id", "left")
         .fillna({"n_points": 0})
-        .withColumn("offset_deg", F.expr("abs(pmod(observed_deg - azimuth_deg % 360 + 180, 360) - 180)"))
+        .withColumn(
+            "offset_deg", F.expr("abs(pmod(observed_deg - azimuth_deg % 360 + 180, 360) - 180)")
+        )
         .withColumn("status", F.expr(status.format(min_points)))
         .select("cell_id", "azimuth_deg", "n_points", "observed_deg", "offset_deg", "status")
     )

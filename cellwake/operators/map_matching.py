@@ -30,12 +30,12 @@ _BREAK_COST = 1e6
 class MatchSettings:
     """The likelihoods of the model."""
 
-    position_error_m: float = 300.0
-    """Standard deviation, per axis, of a device's offset from its cell (0.85 median errors). The
-    device may have been at any junction within 2.5 times this of being the nearest."""
-    detour_s: float = 90.0
+    position_error_m: float = 400.0
+    """Standard deviation, per axis, of a device's offset from its cell's position. The device
+    may have been at any junction within 2.5 times this of being the nearest."""
+    detour_s: float = 150.0
     """Every so many seconds of further driving make a route less likely by a factor of e."""
-    outlier_s: float = 270.0
+    outlier_s: float = 900.0
     """Passing over a cell is as unlikely as so many seconds of further driving."""
     longest_jump: int = 2
     """How many cells in a row radio noise can visit."""
@@ -78,9 +78,14 @@ def _cheapest_states(arrivals: np.ndarray, skip_cost: float) -> list[int]:
     """
     totals, came_from = [np.zeros(len(arrivals[0][0]))], [None]
     for matrices in arrivals:
-        sources = [(len(totals) - 1 - k, i) for k, rows in enumerate(matrices) for i in range(len(rows))]
+        sources = [
+            (len(totals) - 1 - k, i) for k, rows in enumerate(matrices) for i in range(len(rows))
+        ]
         options = np.concatenate(
-            [(totals[-1 - k] + k * skip_cost)[:, None] + np.stack(m) for k, m in enumerate(matrices)]
+            [
+                (totals[-1 - k] + k * skip_cost)[:, None] + np.stack(m)
+                for k, m in enumerate(matrices)
+            ]
         )
         came_from.append([sources[best] for best in options.argmin(axis=0)])
         totals.append(options.min(axis=0))
@@ -96,7 +101,9 @@ def _step_costs(options: DataFrame, routes: DataFrame, detour_s: float) -> DataF
     """Per pair of cells the matrix of ``costs`` between their junctions, and ``opening_costs``,
     which also count the junction that a trip starts from."""
     driving = F.coalesce(F.col("time_ms") / (1000 * detour_s), F.lit(_BREAK_COST))
-    entries = F.sort_array(F.collect_list(F.struct("j", (driving + F.col("dest_cost")).alias("cost"))))
+    entries = F.sort_array(
+        F.collect_list(F.struct("j", (driving + F.col("dest_cost")).alias("cost")))
+    )
     return (
         options.join(routes.drop("link_ids"), _NODES, "left")
         .groupBy("from_cell", "cell_id", "i", "origin_cost")
@@ -146,7 +153,9 @@ def _legs(visited: DataFrame) -> DataFrame:
     return legs.select(*_TRIP, "place", "since", "ts", "is_timed", *_NODES)
 
 
-def _along_links(legs: DataFrame, trips: DataFrame, routes: DataFrame, links: DataFrame) -> DataFrame:
+def _along_links(
+    legs: DataFrame, trips: DataFrame, routes: DataFrame, links: DataFrame
+) -> DataFrame:
     """Replace legs with their links, sharing a leg's time in proportion to free-flow times."""
 
     def at_share(driven_ms: Column) -> Column:
@@ -211,7 +220,9 @@ def match_trips(
 
     waypoints = materialize(_waypoints(points, trips))
     order = Window.partitionBy(*_TRIP).orderBy("place")
-    earlier = F.array(*(F.lag("cell_id", k + 1).over(order) for k in range(settings.longest_jump + 1)))
+    earlier = F.array(
+        *(F.lag("cell_id", k + 1).over(order) for k in range(settings.longest_jump + 1))
+    )
     steps = (
         waypoints.withColumn("earlier", earlier)
         .select(*_TRIP, "place", "cell_id", F.posexplode("earlier").alias("n_skipped", "from_cell"))
@@ -224,7 +235,9 @@ def match_trips(
         .join(near.toDF("cell_id", "dest_node", "dest_cost", "j"), "cell_id")
     )
     routes = materialize(routing.fastest_routes(options, links))
-    visited = _visited(steps, materialize(_step_costs(options, routes, settings.detour_s)), settings)
+    visited = _visited(
+        steps, materialize(_step_costs(options, routes, settings.detour_s)), settings
+    )
     visited = visited.join(waypoints, [*_TRIP, "place"]).join(near, ["cell_id", "nearness"])
     return _along_links(_legs(visited), trips, routes, links)
 
@@ -259,7 +272,10 @@ def link_speeds(
         .groupBy("link_id", clock.slot_start("enter_ts", slot_s).alias("slot_start"), "limit_kmh")
         .agg(
             F.count_if(by_road).alias("n_passes"),
-            *(F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in ("walking", "too_fast")),
+            *(
+                F.count_if(F.col("kind") == name).alias(f"n_{name}")
+                for name in ("walking", "too_fast")
+            ),
             F.count_distinct(F.when(by_road, F.col("user_id"))).alias("n_users"),
             (3.6 / F.avg(F.when(by_road, F.col("pace")))).alias("speed_kmh"),
         )

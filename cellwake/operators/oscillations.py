@@ -45,17 +45,19 @@ def _restless_pieces(points: DataFrame, max_span_s: int) -> DataFrame:
 
 
 def _with_neighbours(pieces: DataFrame, within: list[str]) -> DataFrame:
-    """Fill in ``before`` and ``after``, the nearest points in another cell, where they are unknown."""
+    """Fill in ``before`` and ``after``, the nearest points in another cell, where unknown."""
     for name, look, direction in [("before", "end_ts", "ASC"), ("after", "start_ts", "DESC")]:
         order = f"PARTITION BY {', '.join(within)} ORDER BY start_ts {direction}"
         pieces = assign(pieces, adjacent=f"lag(struct({look} AS ts, cell_id)) OVER ({order})")
         known = f"coalesce({name}, if(adjacent.cell_id != cell_id, adjacent, NULL))"
-        pieces = assign(pieces, **{name: f"last({known}, true) OVER ({order} ROWS UNBOUNDED PRECEDING)"})
+        pieces = assign(
+            pieces, **{name: f"last({known}, true) OVER ({order} ROWS UNBOUNDED PRECEDING)"}
+        )
     return pieces.drop("adjacent")
 
 
 def _sweep(pieces: DataFrame, max_span_s: int) -> DataFrame:
-    """Add ``bounces``: whether the piece's run is entered from and left for one cell in the span."""
+    """Add ``bounces``: whether the run is entered from and left for one cell in the span."""
     bounces = f"coalesce({cleaning.ping_pong(max_span_s).value}, false)"
     unknown = "CAST(NULL AS STRUCT<ts: TIMESTAMP, cell_id: BIGINT>)"
     in_slices = _with_neighbours(assign(pieces, before=unknown, after=unknown), _SLICE)
@@ -83,7 +85,9 @@ def find_oscillations(points: DataFrame, max_span_s: int = DEFAULTS.max_span_s)
     with Scratch() as scratch:
         for sweep in count(1):
             judged = scratch.table(_sweep(active, max_span_s))
-            found = judged.where("bounces").select("user_id", "start_ts", F.lit(sweep).alias("round_no"))
+            found = judged.where("bounces").select(
+                "user_id", "start_ts", F.lit(sweep).alias("round_no")
+            )
             dropped.append(found)
             if found.isEmpty():
                 break

@@ -1,9 +1,9 @@
 """Pairing off trips that could have shared a vehicle.
 
 Taking all compatible pairs in order, and keeping those whose trips are still free, gives the same
-pairs as repeatedly pooling the trips that are each other's first choice (Preis 1999). A trip's first
-choice is its neighbour in time on one of the routes near its own, so the compatible pairs, which
-grow with the square of a crowd, are never listed.
+pairs as repeatedly pooling the trips that are each other's first choice (Preis 1999). A trip's
+first choice is its neighbour in time on one of the routes near its own, so the compatible pairs,
+which grow with the square of a crowd, are never listed.
 """
 
 from __future__ import annotations
@@ -24,12 +24,16 @@ _QUEUE = "from_mast, to_mast, tile"
 def _queues(trips: DataFrame, cells: DataFrame, max_wait_s: int, max_walk_m: float) -> DataFrame:
     """Each trip in the queue of every route near its own that someone takes around its time.
 
-    A trip ``asks`` in its own tile of time, and ``offers`` itself on its own route in all tiles that
-    it could wait into.
+    A trip ``asks`` in its own tile of time, and ``offers`` itself on its own route in all tiles
+    that it could wait into.
     """
     masts = materialize(register.masts(cells))
-    near = spatial.nearest(masts.toDF("lon", "lat", "origin_mast"), masts, "mast_id", slack_m=max_walk_m + 1)
-    near = near.where(F.col("distance_m") <= max_walk_m).selectExpr("origin_mast", "mast_id from_mast")
+    near = spatial.nearest(
+        masts.toDF("lon", "lat", "origin_mast"), masts, "mast_id", slack_m=max_walk_m + 1
+    )
+    near = near.where(F.col("distance_m") <= max_walk_m).selectExpr(
+        "origin_mast", "mast_id from_mast"
+    )
     ends = cells.join(masts, ["lon", "lat"]).select("cell_id", "mast_id", F.struct("lon", "lat"))
     for end in ("origin", "dest"):
         trips = trips.join(ends.toDF(f"{end}_cell", f"{end}_mast", end), f"{end}_cell")
@@ -46,7 +50,9 @@ def _queues(trips: DataFrame, cells: DataFrame, max_wait_s: int, max_walk_m: flo
         .where(geo.distance_m("dest.lon", "dest.lat", "to.lon", "to.lat") <= max_walk_m)
     )
     roles = [(asks, "false AS offers"), (offers, "true AS offers")]
-    return reduce(DataFrame.union, (r.selectExpr(*_QUEUE.split(", "), "trip", role) for r, role in roles))
+    return reduce(
+        DataFrame.union, (r.selectExpr(*_QUEUE.split(", "), "trip", role) for r, role in roles)
+    )
 
 
 def _first_choices(queues: DataFrame, max_wait_s: int) -> DataFrame:
@@ -58,12 +64,15 @@ def _first_choices(queues: DataFrame, max_wait_s: int) -> DataFrame:
         return f"last({offered}, true) OVER (PARTITION BY {_QUEUE} ORDER BY {order})"
 
     def simultaneous(place: int) -> str:
-        window = f"PARTITION BY {_QUEUE}, {micros} ORDER BY offers DESC, trip ROWS UNBOUNDED PRECEDING"
+        order = "offers DESC, trip ROWS UNBOUNDED PRECEDING"
+        window = f"PARTITION BY {_QUEUE}, {micros} ORDER BY {order}"
         return f"nth_value({offered}, {place}) IGNORE NULLS OVER ({window})"
 
     neighbours = [last_offer("ASC"), last_offer("DESC"), simultaneous(1), simultaneous(2)]
     return (
-        assign(queues.repartition(*_QUEUE.split(", ")), neighbours=f"array({', '.join(neighbours)})")
+        assign(
+            queues.repartition(*_QUEUE.split(", ")), neighbours=f"array({', '.join(neighbours)})"
+        )
         .where("NOT offers")
         .selectExpr("trip", "explode(neighbours) AS partner")
         .withColumn("wait", F.abs(clock.micros_between("trip.depart_ts", "partner.depart_ts")))
@@ -84,8 +93,8 @@ def pool_rides(
     """Pair trips of at least ``min_distance_m``, those with the shortest wait first.
 
     Two users' trips are compatible if they leave within ``max_wait_s`` and both their origins and
-    their destinations are within ``max_walk_m``. ``saved_m`` is the shorter trip's distance. A user's
-    own trips must be more than ``max_wait_s`` apart, as the stays between them ensure.
+    their destinations are within ``max_walk_m``. ``saved_m`` is the shorter trip's distance. A
+    user's own trips must be more than ``max_wait_s`` apart, as the stays between them ensure.
     """
     long_trips = trips.where(F.col("distance_m") >= min_distance_m)
     with Scratch() as scratch:
@@ -93,7 +102,9 @@ def pool_rides(
         while True:
             choices = _first_choices(queues, max_wait_s)
             pair = "least(trip, partner), greatest(trip, partner)"
-            choices = scratch.table(assign(choices, is_mutual=f"count(*) OVER (PARTITION BY {pair}) = 2"))
+            choices = scratch.table(
+                assign(choices, is_mutual=f"count(*) OVER (PARTITION BY {pair}) = 2")
+            )
             pooled.append(choices.where("is_mutual AND trip < partner"))
             waiting = choices.where("NOT is_mutual")
             if waiting.isEmpty():

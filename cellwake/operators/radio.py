@@ -22,10 +22,10 @@ def estimate_positions(
     """Place every cell seen at the median of the located cells that devices switch with it.
 
     Each neighbour weighs as much as it has switches. ``spread_m`` is their median distance from the
-    estimate, and ``offset_m`` that of the registered position. ``status`` is the first that applies:
-    ``scattered`` (the spread exceeds the tolerance, as for placeholders), ``unlocated`` (the register
-    has no position), ``thin`` (fewer than ``min_neighbours``, too few to judge the register),
-    ``misplaced`` or ``ok``. A cell without a located neighbour has no estimate.
+    estimate, and ``offset_m`` that of the registered position. ``status`` is the first that
+    applies: ``scattered`` (the spread exceeds the tolerance, as for placeholders), ``unlocated``
+    (the register has no position), ``thin`` (fewer than ``min_neighbours``, too few to judge the
+    register), ``misplaced`` or ``ok``. A cell without a located neighbour has no estimate.
     """
     records = cleaning.unique_in_slices(cleaning.drop_invalid(signals), timeline.plan_cuts(signals))
     positions = cells.select("cell_id", "lon", "lat").dropna()

@@ -33,7 +33,11 @@ def _sweep(edges: DataFrame, members: DataFrame, total: int, seed: int) -> DataF
         .union(members.selectExpr("node", "region", "size", "0L", "true"))
         .repartition("node")
         .groupBy("node", "target", "size")
-        .agg(*map(F.expr, ("sum(weight) weight", "sum(if(is_own, 0, weight)) pull", "any(is_own) own")))
+        .agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(if(is_own, 0, weight)) AS pull"),
+            F.expr("any(is_own) AS own"),
+        )
     )
     offers = assign(offers, degree="sum(weight) OVER (PARTITION BY node)")
     offers = assign(offers, score=f"pull - degree / {total} * (size - if(own, degree, 0))")
@@ -48,8 +52,12 @@ def _sweep(edges: DataFrame, members: DataFrame, total: int, seed: int) -> DataF
         f"sum(moving) OVER (PARTITION BY {side} ORDER BY gain DESC, node) - moving"
         for side in ("region", "target")
     )
-    moved = assign(choices, new=f"if(moving > 0 AND gain > degree / {total} * ({ahead}), target, region)")
-    return moved.selectExpr("node", "new AS region", "sum(degree) OVER (PARTITION BY new) size", "gain")
+    moved = assign(
+        choices, new=f"if(moving > 0 AND gain > degree / {total} * ({ahead}), target, region)"
+    )
+    return moved.selectExpr(
+        "node", "new AS region", "sum(degree) OVER (PARTITION BY new) size", "gain"
+    )
 
 
 def _move_nodes(
@@ -113,7 +121,9 @@ def functional_regions(trips: DataFrame, attempts: int = 4, tolerance: float = 0
         )
         total = (edges.agg(F.sum("weight")).first()[0] or 0) // attempts
         if not total:
-            return trips.limit(0).selectExpr("0L cell_id", "0L n_trip_ends", "0L region_id", "0D modularity")
+            return trips.limit(0).selectExpr(
+                "0L cell_id", "0L n_trip_ends", "0L region_id", "0D modularity"
+            )
         members = _partition(edges, total, attempts * tolerance, scratch)
         cells = _between_regions(edges, members).groupBy("attempt", "cell_id", "region").agg(
             F.expr("sum(weight) AS n_trip_ends"),

@@ -95,6 +95,16 @@ def masts(cells: DataFrame) -> DataFrame:
     return positioned.groupBy("lon", "lat").agg(F.min("cell_id").alias("mast_id"))
 
 
+def service_centres(cells: DataFrame, antennas: DataFrame, range_share: float = 0.4) -> DataFrame:
+    """``cells`` with each sector moved from its mast along its beam, by a share of its range."""
+    is_sector = F.expr("beam_deg BETWEEN 1 AND 359 AND range_m > 0")
+    degrees = F.when(is_sector, F.col("range_m") * range_share / geo.METRES_PER_DEGREE)
+    azimuth = F.radians("azimuth_deg")
+    steps = {"lon": F.sin(azimuth) / F.cos(F.radians("lat")), "lat": F.cos(azimuth)}
+    moved = {axis: F.coalesce(F.col(axis) + degrees * step, axis) for axis, step in steps.items()}
+    return cells.join(antennas, "cell_id", "left").withColumns(moved).select(*cells.columns)
+
+
 def _trapezoids(zones: DataFrame) -> DataFrame:
     """Each zone cut exactly into trapezoids by the parallels through its corners.
 
@@ -147,7 +157,8 @@ def _area_probes(zones: DataFrame, n_probes: int) -> DataFrame:
     )
     probes = assign(probes, below="(probe + 0.5D - since) / (until - since)")
     # The share of a trapezoid's height under which the share ``below`` of its area lies.
-    rise = "below * (bottom + top) / (bottom + sqrt((1 - below) * bottom * bottom + below * top * top))"
+    width = "sqrt((1 - below) * bottom * bottom + below * top * top)"
+    rise = f"below * (bottom + top) / (bottom + {width})"
     across = f"(probe * {_GOLDEN_RATIO}D % 1) * (bottom + rise * (top - bottom))"
     return assign(probes, rise=rise).selectExpr(
         "zone_id",

@@ -26,7 +26,9 @@ def _bucketed(trips: DataFrame, tolerance_s: int) -> tuple[DataFrame, DataFrame]
     probes = trips.toDF("user_a", *_BUCKET[:2], "depart_a", "arrive_a")
     for end in ("depart", "arrive"):
         reach = clock.shifted(f"{end}_b", -tolerance_s), clock.shifted(f"{end}_b", tolerance_s)
-        partners = partners.withColumn(f"{end}_slot", F.explode(clock.slots_touched(*reach, slot_s)))
+        partners = partners.withColumn(
+            f"{end}_slot", F.explode(clock.slots_touched(*reach, slot_s))
+        )
         probes = probes.withColumn(f"{end}_slot", clock.slot_no(f"{end}_a", slot_s))
     return probes, partners
 
@@ -64,9 +66,13 @@ def _companion_candidates(
     reach = clock.shifted(slot_start, -tolerance_s), clock.shifted(slot_start, 2 * tolerance_s - 1)
     is_crowd = (F.col("count") > crowd_size) & (min_days >= 2)
     crowds = partners.groupBy(*_BUCKET).count().where(is_crowd)
-    crowds = materialize(crowds.withColumn("day_no", F.explode(clock.slots_touched(*reach, clock.DAY_S))))
+    crowds = materialize(
+        crowds.withColumn("day_no", F.explode(clock.slots_touched(*reach, clock.DAY_S)))
+    )
     calm = joins.spread_join(probes.join(crowds, _BUCKET, "left_anti"), partners, _BUCKET)
-    sides = _two_crowds(probes, "user_a", crowds, min_days - 2), _two_crowds(partners, "user_b", crowds)
+    sides = _two_crowds(probes, "user_a", crowds, min_days - 2), _two_crowds(
+        partners, "user_b", crowds
+    )
     twice = joins.spread_join(*sides, ["first", "second"]).where("user_a < user_b")
     pair = ["user_a", "user_b"]
     return calm.where(_is_match(tolerance_s)).select(*pair).union(twice.select(*pair)).distinct()

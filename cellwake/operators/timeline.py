@@ -169,11 +169,13 @@ def scan(rows: DataFrame, steps: Sequence[Step], store: bool = False) -> DataFra
 def count_settled(rows: DataFrame, is_settled: str, by: Sequence[str]) -> DataFrame:
     """Collapse the settled rows of each slice into counts ``n`` per ``by``, and gather by user.
 
-    The other rows stay whole, with ``n`` = 1, for a second pass over ``AMONG_UNCOUNTED``. Both kinds
-    share one shuffle, so the first pass runs only once.
+    The other rows stay whole, with ``n`` = 1, for a second pass over ``AMONG_UNCOUNTED``. Both
+    kinds share one shuffle, so the first pass runs only once.
     """
     kept = ["user_id", *SLICE_COLUMNS, *by]
-    details = (f"if({is_settled}, NULL, {name}) AS {name}" for name in rows.columns if name not in kept)
+    details = (
+        f"if({is_settled}, NULL, {name}) AS {name}" for name in rows.columns if name not in kept
+    )
     blanked = rows.selectExpr(*kept, f"{is_settled} AS is_counted", *details)
     return blanked.groupBy(*blanked.columns).agg(F.count("*").alias("n")).repartition("user_id")
 

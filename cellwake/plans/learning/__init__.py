@@ -43,7 +43,9 @@ def fill_trajectory_gaps(spark: SparkSession, tables: str, output: str | None =
     data = Tables(spark, tables)
     is_fifth = F.dayofmonth(clock.day("slot_start")) % 5 == F.pmod("user_id", F.lit(5))
     is_hidden = is_fifth & clock.in_hours("slot_start", (8, 20))
-    filled = gap_filling.fill_gaps(gap_filling.hourly_zones(data.points()), data["cells"], is_hidden)
+    filled = gap_filling.fill_gaps(
+        gap_filling.hourly_zones(data.points()), data["cells"], is_hidden
+    )
     output = output_folder(spark, output, "trajectories")
     return writers.write_by_day(filled, output, "slot_start", keep_others=False).drop("day")
 
@@ -63,7 +65,9 @@ def modal_split_by_zone(
     data, classifier = Tables(spark, tables), travel_mode.MODE_CLASSIFIER
     points = data.stored_points("event_type")
     trips = materialize(segmentation.trips(segmentation.detect_stays(points)))
-    journeys = materialize(travel_mode.trips_as_journeys(trips, _reported_journeys(data, holdout_from)))
+    journeys = materialize(
+        travel_mode.trips_as_journeys(trips, _reported_journeys(data, holdout_from))
+    )
     examples = materialize(travel_mode.journey_features(journeys, points))
     model = classifier.fit(examples.where("is_training"), output_folder(spark, output, "trip-mode"))
     return travel_mode.modal_split(classifier.predict(model, examples))

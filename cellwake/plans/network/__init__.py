@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwake.operators import calibration, centrality, flows, load, quality, radio, regions, register
+from cellwake.operators import (
+    calibration,
+    centrality,
+    flows,
+    load,
+    quality,
+    radio,
+    regions,
+    register,
+)
 from cellwake.plans.tables import Tables
 from cellwake.sources import writers
 from cellwake.sources.workspace import output_folder

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwake.operators import map_matching, routing, segmentation
+from cellwake.operators import map_matching, register, routing, segmentation
 from cellwake.plans.tables import Tables
 
 
@@ -35,7 +35,8 @@ def map_match_trips(spark: SparkSession, tables: str) -> DataFrame:
     data = Tables(spark, tables)
     points = data.stored_points()
     trips = segmentation.trips(segmentation.detect_stays(points))
-    return map_matching.match_trips(points, trips, *_network(data))
+    centres = register.service_centres(data["cells"], data["cell_antennas"])
+    return map_matching.match_trips(points, trips, centres, data["road_nodes"], data["road_links"])
 
 
 def road_speeds(spark: SparkSession, tables: str) -> DataFrame:

@@ -84,7 +84,9 @@ def restore_exports(lines: DataFrame, folder: str) -> None:
     name = F.when(label != F.col("file_name"), F.url_encode("file_name"))
     line = F.concat_ws(" ", name, F.coalesce("raw_line", F.lit("")))
     (
-        lines.select(exports.folder_label(F.col("fmt")).alias("fmt"), label.alias("file_name"), line)
+        lines.select(
+            exports.folder_label(F.col("fmt")).alias("fmt"), label.alias("file_name"), line
+        )
         .hint("rebalance", "file_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -218,7 +218,9 @@ def test_rides_are_pooled_in_the_order_of_all_compatible_pairs(city, query):
         WHERE wait_s <= 600 AND saved_m >= 2000 ORDER BY 5, 1, 2, 3, 4
         """
     )
-    position = {cell: spot for cell, *spot in tuples(city.sql("SELECT cell_id, lon, lat FROM cells"))}
+    position = {
+        cell: spot for cell, *spot in tuples(city.sql("SELECT cell_id, lon, lat FROM cells"))
+    }
     expected, taken = [], set()
     for pair in tuples(pairs):
         walks = (haversine_m(*position[a], *position[b]) for a, b in (pair[6:8], pair[8:]))

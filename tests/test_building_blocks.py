@@ -159,13 +159,25 @@ def test_regions_come_near_the_best_of_all_partitions(spark, n_extra):
 def test_coverage_shares_hold_for_zones_with_long_thin_parts(spark):
     outlines = {
         1: [(0, 0), (0.1, 0), (0.1, 0.002), (0.0002, 0.002), (0.0002, 0.202), (0, 0.202)],
-        2: [(0, 0), (0.1, 0), (0.06, 0.003), (0.05001, 0.003), (0.05, 0.9), (0.05, 0.003), (0.02, 0.003)],
+        2: [
+            (0, 0),
+            (0.1, 0),
+            (0.06, 0.003),
+            (0.05001, 0.003),
+            (0.05, 0.9),
+            (0.05, 0.003),
+            (0.02, 0.003),
+        ],
+    }
+    triangles = {
+        1: [(0, 1, 2), (0, 2, 3), (0, 3, 4), (0, 4, 5)], 2: [(0, 1, 2), (0, 2, 6), (3, 4, 5)]
     }
-    triangles = {1: [(0, 1, 2), (0, 2, 3), (0, 3, 4), (0, 4, 5)], 2: [(0, 1, 2), (0, 2, 6), (3, 4, 5)]}
     rng = np.random.default_rng(1)
     masts = rng.uniform((0, 0), (0.1, 0.01), (12, 2))
     cells = table(spark, "cells", [(i, *mast, None) for i, mast in enumerate(masts)])
-    zones = table(spark, "zones", [(z, *[None] * 5, ring(*corners)) for z, corners in outlines.items()])
+    zones = table(
+        spark, "zones", [(z, *[None] * 5, ring(*corners)) for z, corners in outlines.items()]
+    )
     found = frame(register.coverage_shares(cells, zones))
     for zone, outline in outlines.items():
         corners = np.array(outline)[np.array(triangles[zone])]
@@ -175,7 +187,9 @@ def test_coverage_shares_hold_for_zones_with_long_thin_parts(spark):
         nearest = haversine_m(lon[:, None], lat[:, None], *masts.T).argmin(axis=1)
         own = found[found.zone_id == zone]
         shares = np.bincount(own.mast_id, own.share, 12)
-        np.testing.assert_allclose(shares, np.bincount(nearest, minlength=12) / len(drawn), atol=0.004)
+        np.testing.assert_allclose(
+            shares, np.bincount(nearest, minlength=12) / len(drawn), atol=0.004
+        )
 
 
 def test_pagerank_of_a_long_chain_that_ends_nowhere(spark):

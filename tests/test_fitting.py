@@ -50,7 +50,9 @@ def test_gravity_model_is_null_without_a_unique_maximum(spark, arguments):
     assert_same(fitted.select("fitted_users", *POWERS), [(None,) * 4] * 20)
 
 
-def test_accelerated_balancing_reaches_what_plain_fitting_takes_thousands_of_steps_for(spark, monkeypatch):
+def test_accelerated_balancing_reaches_what_plain_fitting_takes_thousands_of_steps_for(
+    spark, monkeypatch
+):
     monkeypatch.setattr(balancing, "MAX_STEPS", 60)
     census = [(1, 100, 100), (2, 300, 290), (3, None, 10), (4, 1, 0)]
     zones = table(spark, "zones", [(z, None, None, p, j, None, None) for z, p, j in census])

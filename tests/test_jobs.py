@@ -152,7 +152,9 @@ def test_erasure_does_not_vouch_for_the_remains_of_a_killed_write(spark, tmp_pat
         archive.erase_users(str(tmp_path), table(spark, "user_id BIGINT", [(2,)]))
 
 
-def test_one_delivery_reads_only_the_days_that_its_visits_reach(spark, cells, tmp_path, monkeypatch):
+def test_one_delivery_reads_only_the_days_that_its_visits_reach(
+    spark, cells, tmp_path, monkeypatch
+):
     daily = " ".join(f"B@{day * DAY + 600} B@{day * DAY + 630}" for day in range(16))
     long_stay = " ".join(f"A@{minute}" for minute in range(17 * DAY + 600, 20 * DAY + 700, 50))
     signals = table(spark, "signals", track(f"{daily} {long_stay}"))
@@ -160,7 +162,9 @@ def test_one_delivery_reads_only_the_days_that_its_visits_reach(spark, cells, tm
     stay_refresh.refresh_stays(signals, cells, days[:-1], str(tmp_path))
     days_read, read = set(), PartitionedStore.read
     with monkeypatch.context() as patch:
-        patch.setattr(PartitionedStore, "read", lambda s, days: days_read.update(days) or read(s, days))
+        patch.setattr(
+            PartitionedStore, "read", lambda s, days: days_read.update(days) or read(s, days)
+        )
         stay_refresh.refresh_stays(signals, cells, days, str(tmp_path))
     assert min(days_read) >= DAYS[0] + timedelta(16)
     stored = stay_refresh.stay_store(spark, str(tmp_path)).read().drop("day")

@@ -85,7 +85,9 @@ def test_noisy_drives_among_walkers_give_their_links_and_speeds(spark):
     nodes = table(spark, "road_nodes", [(i, x * KM, y * KM) for i, (x, y) in spots.items()])
     masts = rng.uniform((-1, -1), (14, 11), (1500, 2))
     cells = table(spark, "cells", [(i, *(mast * KM), 1) for i, mast in enumerate(masts)])
-    travellers = [(y, kmh) for y, driven in kmh_of_street.items() for kmh in [driven] * 12 + [5] * 4]
+    travellers = [
+        (y, kmh) for y, driven in kmh_of_street.items() for kmh in [driven] * 12 + [5] * 4
+    ]
     rows = []
     for user, (y, kmh) in enumerate(travellers):
         minutes = 13 / kmh * 60
@@ -93,11 +95,15 @@ def test_noisy_drives_among_walkers_give_their_links_and_speeds(spark):
         seen = [(m, (m * kmh / 60, y) + rng.normal(0, 0.2, 2)) for m in on_the_way]
         seen += [(-30, (0, y)), (0, (0, y)), (minutes, (13, y)), (minutes + 30, (13, y))]
         rows += [(user, at(m), np.square(masts - spot).sum(axis=1).argmin()) for m, spot in seen]
-    points = cleaning.locate(table(spark, "user_id BIGINT, ts TIMESTAMP, cell_id BIGINT", rows), cells)
+    points = cleaning.locate(
+        table(spark, "user_id BIGINT, ts TIMESTAMP, cell_id BIGINT", rows), cells
+    )
     trips = segmentation.trips(segmentation.detect_stays(points))
     matched = materialize(map_matching.match_trips(points, trips, cells, nodes, links))
 
-    street = {y: {10_000 * (100 * x + y) + 100 * (x + 1) + y for x in range(13)} for y in kmh_of_street}
+    street = {
+        y: {10_000 * (100 * x + y) + 100 * (x + 1) + y for x in range(13)} for y in kmh_of_street
+    }
     drivers = {user: y for user, (y, kmh) in enumerate(travellers) if kmh > 5}
     driven = {(user, link) for user, y in drivers.items() for link in street[y]}
     found = {(row.user_id, row.link_id) for row in matched.collect() if row.user_id in drivers}

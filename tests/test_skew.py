@@ -119,7 +119,9 @@ def test_measures_per_user_scan_the_records_once(spark, tmp_path, capsys, measur
 def test_a_flood_of_oscillations_within_one_hour_is_resolved_slice_by_slice(spark, cells):
     rng = random.Random(4)
     rows, cuts = restless_users(rng, n_users=40)
-    rows += [(10**6 + i, 99, at(i / 100), rng.choice([1, 1, 2, 3]), None, at(60)) for i in range(6000)]
+    rows += [
+        (10**6 + i, 99, at(i / 100), rng.choice([1, 1, 2, 3]), None, at(60)) for i in range(6000)
+    ]
     cuts[99] = timeline.plan_cuts(table(spark, "signals", rows))[99]
     points = timeline.apply_cuts(table(spark, "signals", rows), cuts)
     assert points.groupBy("user_id", "slice_no").count().agg(F.max("count")).first()[0] < 300
