@@ -64,7 +64,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     merged = reduce(DataFrame.union, passes).groupBy("doc_id", "digest", "n_words")
     merged = merged.agg(
         F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
-        F.expr("sort_array(array_distinct(flatten(collect_set(matches)))) AS matches"),
+        F.expr("sort_array(flatten(collect_set(matches))) AS matches"),
         F.expr(f"count(*) DIV {len(passes)} AS n_rows"),
     )
     return merged.withColumn("copy", F.expr("explode(sequence(1, n_rows))")).selectExpr(
@@ -111,7 +111,8 @@ class _Block:
         words = _words(shard["text"])
         symbols = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy() + 1
         index = SuffixArray(symbols, words.bounds, int(np.diff(self.bounds).max(initial=1)))
-        windows, longest, suffix = self._descend(index)
+        windows, endings = self._descend(index)
+        longest, suffix = _longest_by_position(index, endings)
         document = arrays.owners(words.bounds)
         starts = np.flatnonzero(longest)
         starts = starts[arrays.changes(np.maximum.accumulate(starts + longest[starts]))]
@@ -134,13 +135,13 @@ class _Block:
             "matches": arrays.lists_by_owner(matches, document[starts], len(shard)),
         }
 
-    def _descend(self, index: SuffixArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _descend(self, index: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
         """Narrow the range of every test suffix one word at a time.
 
-        Returns the rows (low, high, item) of the ranges that match a whole window, and for each
-        training position the length of its longest match and the test suffix that has it.
+        Returns the rows (low, high, item) of the ranges that match a whole window, and the rows
+        (low, high, length, test suffix) of the ranges in which a match ends, by rising length.
         """
-        longest, best_suffix = np.zeros((2, len(index.symbols)), np.int64)
+        endings = [np.zeros((0, 4), np.int64)]
         suffix = np.arange(len(self.symbols))
         suffix = suffix[suffix + self.windows[self.item] <= self.bounds[self.item + 1]]
         (low, high), depth, windows = index.whole(len(suffix)), 0, [np.zeros((0, 3), np.int64)]
@@ -154,13 +155,13 @@ class _Block:
             # If the previous suffix precedes all occurrences, its matches contain this one's.
             is_tail = counts & (np.roll(suffix, 1) == suffix - 1) & (np.roll(item, 1) == item)
             is_tail &= np.roll(n_next, 1) == high - low
-            for ending in np.flatnonzero(counts & ~is_tail & (n_next < high - low))[::-1]:
-                positions = index.order[low[ending] : high[ending]]
-                longest[positions], best_suffix[positions] = depth, suffix[ending]
+            ends = np.flatnonzero(counts & ~is_tail & (n_next < high - low))
+            ends = ends[np.unique(low[ends], return_index=True)[1]]
+            endings.append(np.column_stack([low, high, np.full_like(low, depth), suffix])[ends])
             goes_on = (n_next > 0) & ~is_tail
             suffix, low, high = suffix[goes_on], next_low[goes_on], next_high[goes_on]
             depth += 1
-        return np.unique(np.concatenate(windows), axis=0), longest, best_suffix
+        return np.unique(np.concatenate(windows), axis=0), np.concatenate(endings)
 
     def _items_by_document(
         self, windows: np.ndarray, document_at: np.ndarray
@@ -177,5 +178,19 @@ class _Block:
         return np.divmod(np.unique(pairs), len(self.item_ids))
 
 
+def _longest_by_position(index: SuffixArray, endings: np.ndarray) -> np.ndarray:
+    """For each training position, the length of its longest match and the test suffix that has it.
+
+    Ranges may nest deeply, so they are painted onto the stretches between their ends first.
+    """
+    cuts = np.union1d(endings[:, :2], [0, len(index.order)])
+    by_stretch = np.zeros((len(cuts) - 1, 2), np.int64)
+    for (first, last), match in zip(np.searchsorted(cuts, endings[:, :2]), endings[:, 2:]):
+        by_stretch[first:last] = match
+    by_position = np.zeros((len(index.symbols), 2), np.int64)
+    by_position[index.order] = np.repeat(by_stretch, np.diff(cuts), axis=0)
+    return by_position.T
+
+
 def _words(texts: pa.Array) -> strings.Words:
     return strings.words(pc.ascii_lower(texts), _WORD_BYTES)

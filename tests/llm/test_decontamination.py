@@ -75,6 +75,13 @@ def test_only_documents_with_a_whole_window_are_removed(spark):
     assert {row.doc_id for row in kept.collect()} == {0, 2, 3, None}
 
 
+def test_one_word_repeated_endlessly_on_both_sides_is_one_long_overlap(spark):
+    docs = corpus.documents(spark, [(1, "la " * 200_000)])
+    benchmark = corpus.table(spark, [(1, "la " * 2000)], ITEMS)
+    found = decontamination.find_contamination(docs, benchmark)
+    assert found.select("n_hit", "longest_match").collect() == [(200_000, 2000)]
+
+
 def test_empty_tables(spark):
     no_items, one_item = corpus.table(spark, [], ITEMS), corpus.table(spark, [(1, "a")], ITEMS)
     docs = corpus.documents(spark, [(1, "a b")])
