@@ -66,19 +66,22 @@ class Lattice:
         self.last_nodes = cuts[1:] + np.arange(len(cuts) - 1)
         self.word_segments = np.searchsorted(cuts, bounds)
         self._word_nodes = bounds + self.word_segments
-        self._steps = np.append(np.flatnonzero(arrays.changes(step[order])), len(order)).tolist()
+        self._steps = np.append(np.flatnonzero(arrays.changes(step[order])), len(order))
 
-    def steps(self) -> list[slice]:
+    def steps(self, direction: int = 1) -> Iterator[slice]:
         """Slices of the edges, such that all edges into a node come before those out of it."""
-        return list(map(slice, self._steps, self._steps[1:]))
+        return map(slice, self._steps[:-1][::direction], self._steps[1:][::direction])
 
     def forward(self, weights: np.ndarray, combine: np.ufunc = np.logaddexp) -> np.ndarray:
-        """For each node, the path weights from the start of its segment, folded by ``combine``."""
-        total = np.zeros(self.n_nodes)
+        """For each node, the path weights from the start of its segment, folded by ``combine``.
+
+        ``weights`` has one row per piece, and may have a column for each of several models.
+        """
+        total = np.zeros((self.n_nodes, *weights.shape[1:]))
         is_first = arrays.changes(self.head)
         for edges in self.steps():
             firsts = is_first[edges].nonzero()[0]
-            arriving = total[self.tail[edges]] + weights[self.piece[edges]]
+            arriving = total.take(self.tail[edges], 0) + weights.take(self.piece[edges], 0)
             total[self.head[edges][firsts]] = combine.reduceat(arriving, firsts)
         return total
 
@@ -92,7 +95,7 @@ class Lattice:
         flow = np.exp(total[self.tail] + log_probabilities[self.piece] - total[self.head])
         through = np.zeros(self.n_nodes)
         through[self.last_nodes] = word_counts[arrays.owners(self.word_segments)]
-        for edges in reversed(self.steps()):
+        for edges in self.steps(direction=-1):
             flow[edges] *= through[self.head[edges]]
             through[self.tail[edges]] += flow[edges]
         return np.bincount(self.piece, flow, len(log_probabilities))

@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _WORD_BYTES = strings.byte_class(rb"[A-Za-z\x80-\xFF]")
+_LANGUAGES_PER_PASS = 8
 _HASH_RANGE = 1 << 40
 
 
@@ -43,8 +44,8 @@ class LanguageModel:
         different, which, bounds = _words(texts)
         by_word = np.zeros((len(self.languages), len(different)), np.float32)
         for part, graph in lattice.lattices(different, self.pieces):
-            for row, weights in zip(by_word, self.log_probabilities):
-                row[part] = graph.log_likelihoods(weights)
+            for some in strings.slices(np.ones(len(self.languages), int), _LANGUAGES_PER_PASS):
+                by_word[some, part] = graph.log_likelihoods(self.log_probabilities[some].T.copy()).T
         return np.column_stack([arrays.row_sums(row[which], bounds) for row in by_word])
 
 

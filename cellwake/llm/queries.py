@@ -131,3 +131,8 @@ def quality_rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
         "failure_bits",
         "failed_rules",
     )
+
+
+def quality_rule_ablations(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how many documents and words each policy would keep with or without each rule."""
+    return quality_rules.ablations(quality_rules.build_ledger(read(spark, tables, "documents")))

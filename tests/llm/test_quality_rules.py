@@ -93,6 +93,8 @@ def test_odd_and_repetitive_texts_equal_sql(spark, tmp_path):
 def test_the_sample_corpus_equals_sql_and_agrees_with_its_labels(spark, tables):
     verdicts = queries.quality_rule_verdicts(spark, tables)
     assert_same(verdicts, corpus.by_sql(tables, "quality_rule_verdicts"))
+    report = queries.quality_rule_ablations(spark, tables).where(f"policy = '{STANDARD.version}'")
+    assert {row.n_kept for row in report.collect()} == {verdicts.where("kept").count()}
     labelled = verdicts.where("NOT base_failed").join(
         queries.read(spark, tables, "labels"), "doc_id"
     )
