@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock
@@ -115,6 +115,12 @@ def trace_exposure(
         partition_by="day",
     )
     shortest = F.floor(F.min(clock.seconds_between("start_ts", "last_ts")))
+
+    def tiles(start: str, end: str, day: date) -> Column:
+        midnight = clock.midnight(day)
+        today = F.greatest(start, midnight), F.least(end, clock.shifted(midnight, clock.DAY_S))
+        return F.explode(clock.slots_touched(*today, 3 * clock.HOUR_S))
+
     scratch = Scratch()
     exposed = scratch.table(
         seeds.select("user_id")
@@ -128,7 +134,10 @@ def trace_exposure(
         reached = (
             present.where("generation IS NULL")
             .selectExpr("user_id", "cell_id", "start_ts", "last_ts", "is_new AS arrived_today")
-            .join(periods, "cell_id")
+            .withColumn("tile", tiles("start_ts", "last_ts", day))
+            .join(
+                periods.withColumn("tile", tiles("from_ts", "until_ts", day)), ["cell_id", "tile"]
+            )
             .where("start_ts <= until_ts AND from_ts <= last_ts AND (arrived_today OR is_new)")
             .groupBy("user_id")
             .agg(F.lit(day).alias("exposed_on"), (F.min("generation") + 1).alias("generation"))

@@ -23,7 +23,7 @@ def nearest_in_time(
 
     ``marks`` has ``user_id``, ``ts`` and ``id_col``, whose lowest value wins a tie; ``nearest`` is
     a struct of its columns. Both sides are sorted together in short tiles of time, so the work is
-    linear however densely a user is observed.
+    linear however densely a user is observed. If ``rows`` is cut into slices, so is each tile.
     """
     fields = [id_col, *(name for name in marks.columns if name not in ("user_id", id_col))]
     tile_s = 4 * tolerance_s
@@ -35,10 +35,14 @@ def nearest_in_time(
         .withColumnRenamed("ts", time)
     )
     asks = rows.withColumn("tile", clock.slot_no(time, tile_s))
+    together = ["user_id", "tile"]
+    if "slice_no" in rows.columns:
+        offers = offers.join(asks.select(*together, "slice_no").distinct(), together)
+        together.append("slice_no")
 
     def closest_from(side: Column) -> Column:
         passed = (
-            Window.partitionBy("user_id", "tile")
+            Window.partitionBy(*together)
             .orderBy(side, F.col("mark").isNull())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )

@@ -62,7 +62,7 @@ class Tables:
     def points_with_fixes(self) -> DataFrame:
         """The volunteers' cleaned points that have a satellite fix."""
         fixes = self["gps_fixes"]
-        return calibration.with_nearest_fix(self.for_users_in(fixes).points(), fixes)
+        return calibration.with_nearest_fix(self.for_users_in(fixes).stored_points(), fixes)
 
     def stored_points(self, *keep: str) -> DataFrame:
         """The cleaned points with their slices, computed once for queries that read them twice.

@@ -19,7 +19,7 @@ from cellwake.jobs import deliveries
 from cellwake.sources import exports, readers, workspace, writers
 from cellwake.streaming import feed
 
-N_WAVES = 3
+N_WAVES = 2
 ROWS_PER_PARTITION = 500_000
 # A generous estimate for a record in Parquet.
 BYTES_PER_ROW = 32
