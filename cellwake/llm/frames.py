@@ -62,6 +62,8 @@ def map_chunks(
             for part in strings.slices(sizes(batch), limit):
                 made = work(batch[part])
                 yield pa.record_batch([made[name] for name in wanted.names], schema=wanted)
+            # Python workers are reused, and would keep the peak of their most demanding task.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 

@@ -12,7 +12,7 @@ from cellwake.llm.kernels.suffix_array import SuffixArray
 from cellwake.llm.kernels.vocabulary import Vocabulary
 
 # A lattice takes about 150 bytes of memory for each byte of its words.
-LATTICE_BYTES = 600_000
+LATTICE_BYTES = 300_000
 
 
 def occurrences(

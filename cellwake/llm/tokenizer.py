@@ -52,19 +52,18 @@ class Codec:
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids; empty for a null list."""
         ids = id_lists.flatten().fill_null(-1).to_numpy()
+        is_known = (ids >= 0) & (ids < len(self.pieces))
+        spells = is_known & (self.pieces.sizes > 0).take(ids, mode="clip")
         id_bounds = arrays.bounds_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-        starts = self.pieces.bounds.take(ids, mode="clip")
-        sizes = self.pieces.sizes.take(ids, mode="clip") * ((ids >= 0) & (ids < len(self.pieces)))
+        spellings = strings.from_raw(self.pieces.data, self.pieces.bounds)
+        id_bounds, ids = arrays.bounds_of(arrays.row_sums(spells, id_bounds)), ids[spells]
+        data, bounds = strings.raw(spellings.take(ids))
+        starts, ends = bounds[id_bounds[:-1]], bounds[id_bounds[1:]]
         if self.pieces.adds_space:
-            spelled = np.flatnonzero(sizes)
-            firsts = spelled[arrays.changes(arrays.owners(id_bounds)[spelled])]
-            firsts = firsts[np.isin(ids[firsts], self.pieces.searchable)]
-            padded = firsts[self.pieces.data[starts[firsts]] == _SPACE]
-            starts[padded] += 1
-            sizes[padded] -= 1
-        data = self.pieces.data[arrays.ranges(starts, sizes)].tobytes()
-        bounds = arrays.bounds_of(sizes)[id_bounds].tolist()
-        decoded = [data[a:b].decode(errors="replace") for a, b in zip(bounds, bounds[1:])]
+            filled = np.flatnonzero(starts < ends)
+            is_ordinary = np.isin(ids[id_bounds[filled]], self.pieces.searchable)
+            starts[filled] += is_ordinary & (data[starts[filled]] == _SPACE)
+        decoded = [data[a:b].tobytes().decode(errors="replace") for a, b in zip(starts, ends)]
         return pa.array(decoded, pa.string())
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
