@@ -27,7 +27,7 @@ from cellwake.llm.kernels.page_tree import Page
 from cellwake.llm.kernels.token_stream import TokenStream
 from cellwake.sources.workspace import Scratch, materialize
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 # In a shard of very few pages every substring would have a large share and be proposed.
 MIN_SHARD_PAGES = 16
 
