@@ -53,6 +53,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     Null texts have no words, on either side. Items that share an id count as one, and a null id
     reads as the empty string. With an empty benchmark nothing matches.
+
+    Texts and items of any length are searched whole. Of items with equally long matches,
+    ``matches`` names the first by id. Repeated rows get equal results. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -78,7 +82,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs`` for whose id :func:`find_contamination` finds no match."""
+    """The rows of ``docs`` for whose id :func:`find_contamination` finds no match.
+
+    They keep all their columns. Rows that share an id, or have none, go together if one has a
+    match.
+    """
     return frames.without(docs, find_contamination(docs, benchmark, window).where("n_hit > 0"))
 
 

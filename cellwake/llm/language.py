@@ -134,6 +134,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the posterior of the best language under equal priors; ties go to the first name.
     A text that is null or has no letter gets ``und`` with score 0, as do all texts if the model
     knows no language.
+
+    Very long texts and words are scored in full, and repeated rows get equal results. Other columns
+    are ignored, and an empty table gives no rows.
     """
 
     def predict(chunk: pa.RecordBatch) -> frames.Columns:
@@ -150,6 +153,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is identified with at least ``min_score``."""
+    """The rows of ``docs`` whose language is identified with at least ``min_score``.
+
+    They keep all their columns. Rows that share an id, or have none, go together if one is
+    rejected.
+    """
     unsure = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
     return frames.without(docs, identify(docs, model).where(unsure))

@@ -28,6 +28,9 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1)
     ``source_line`` of an earlier copy. A null text stays null and has no lines, an empty text has
     one, and a wholly repeated text becomes empty. Rows that repeat both id and text are one
     document.
+
+    Lines and runs may have any length. Different texts under one id are ordered by their hash.
+    Other columns are ignored, and an empty table gives no rows.
     """
     rows = frames.texts(docs)
     return _with_outcome(rows, "outcome", min_chars, min_lines).select("doc_id", "outcome.*")

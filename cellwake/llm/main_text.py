@@ -63,6 +63,9 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     Null or empty html, and a page without an article, give the empty text. Pages with equal html
     count once, and pages whose url is null or has no host are treated as one host. The only page of
     a host has no repeats, so its markup alone decides.
+
+    Pages of any size are read whole, and of equally large runs of text the first is the article.
+    Repeated rows get equal results. Other columns are ignored, and an empty table gives no rows.
     """
     sharded, n_pages = _shard(pages)
     shards = materialize(sharded.select(*_SHARD).distinct())

@@ -189,6 +189,10 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     Returns ``doc_id``, the new ``text``, ``n_replaced`` and ``pseudonyms``, the kind and new value
     of each replacement in text order. Values that fail validation stay as they are. A null text
     stays null and, like an empty one, has no replacements.
+
+    Texts of any length are rewritten whole. Where formats overlap, the leftmost match wins and then
+    the first format. Repeated rows get equal results. Other columns are ignored, and an empty table
+    gives no rows.
     """
     return _rewrite(docs, Feistel(secret))
 

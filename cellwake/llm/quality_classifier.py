@@ -85,6 +85,10 @@ def classify(
     labels of unknown documents are ignored; repeated labels are decided by majority, a tie as 1.
     With fewer than three labels in either class, all documents get the smoothed share of ones,
     which is 0.5 if there are no labels at all.
+
+    Texts of any length are viewed whole, and repeated rows get equal scores. Of equally confident
+    documents the lowest id is passed on first. Other columns are ignored, and an empty table gives
+    no rows.
     """
     views = document_views(docs, metadata)
     return score(views, co_train(views, labels, targets, schedule))

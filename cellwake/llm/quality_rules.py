@@ -86,6 +86,9 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     The ledger has ``doc_id``, the counts of ``text_measures.MEASURES`` and ``failure_bits``. A null
     or empty text measures zero throughout and so fails only the rules on shortness. It is written
     to ``path``, which must not exist yet, or else to shared scratch space.
+
+    Texts of any length are measured whole, a measure exactly at a limit passes, and repeated rows
+    get equal entries. Other columns are ignored, and an empty table gives no rows.
     """
 
     def measure_chunk(chunk: pa.RecordBatch) -> frames.Columns:

@@ -38,6 +38,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     and is linked like any other. Fingerprints link at up to ``max_distance`` (0 to 2) differing
     bits, and ``component_id`` is the smallest ``doc_id`` reachable; it is null only if all of those
     are.
+
+    All shingles of a text of any length count, and a tied bit is 0. Repeated rows get equal
+    results. Other columns are ignored, and an empty table gives no rows.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "doc_id", "fingerprint", "component_id"
@@ -45,7 +48,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Of each group of :func:`near_duplicates`, the one row of ``docs`` with the smallest id."""
+    """Of each group of :func:`near_duplicates`, the one row of ``docs`` with the smallest id.
+
+    It keeps all its columns, and stays once if it is repeated. A null id counts as the largest.
+    Texts without words form one group.
+    """
     document, copy = frames.unused_name(docs, "document"), frames.unused_name(docs, "copy")
     grouped = _grouped(docs, shingle_words, max_distance)
     tally = grouped.groupBy(F.col("document").alias(document)).agg(

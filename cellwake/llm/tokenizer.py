@@ -86,6 +86,9 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     A null or empty text has no ids, and the names of control pieces in a text are ordinary text.
     ``round_trip`` tells whether decoding the ids gives the text back. It is false only for texts
     with U+2581, which SentencePiece reads as a space.
+
+    Texts of any length are encoded whole, ties between pieces fall as in the library, and repeated
+    rows get equal ids. Other columns are ignored, and an empty table gives no rows.
     """
     codec = Codec(vocabulary.load(model_path))
 
