@@ -1,8 +1,12 @@
 """From raw documents to token ids that are ready for training.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables.
-All but the last return the columns of ``documents``. The operators' docstrings say what becomes of
-nulls, empty texts and repeated rows; an empty input gives an empty output in every stage.
+All but the last return the columns of ``documents``, extra ones included whatever their names.
+
+Null and empty texts go in the first stage, and repeated rows become one in the third. Nulls in
+other columns pass through. Where documents tie the smallest id stays, a null id counting as the
+largest. Every stage works on whole texts of any length, and turns an empty table into an empty
+table.
 """
 
 from __future__ import annotations
@@ -20,22 +24,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents of which that leaves nothing."""
+    """Delete later copies of runs of lines, and the documents of which that leaves nothing.
+
+    Null and empty texts stay, and rows that repeat both id and text are no copies of each other.
+    """
     return line_dedup.without_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
+    """Keep the document with the smallest id of each group of near duplicates, once.
+
+    Null and empty texts are one group.
+    """
     return simhash.keep_one_per_group(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of the table ``benchmark``."""
+    """Drop documents that repeat a passage of the table ``benchmark``.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.decontaminate(docs, read(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into its SentencePiece ids."""
+    """Turn each row into its SentencePiece ids; a null or empty text has none."""
     return tokenizer.encode(docs)
 
 
