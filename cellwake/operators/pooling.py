@@ -95,6 +95,9 @@ def pool_rides(
     Two users' trips are compatible if they leave within ``max_wait_s`` and both their origins and
     their destinations are within ``max_walk_m``. ``saved_m`` is the shorter trip's distance. A
     user's own trips must be more than ``max_wait_s`` apart, as the stays between them ensure.
+
+    The rounds are about logarithmic in the largest crowd, but trips that compete with exactly equal
+    waits are settled one pair per round.
     """
     long_trips = trips.where(F.col("distance_m") >= min_distance_m)
     with Scratch() as scratch:

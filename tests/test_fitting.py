@@ -5,10 +5,12 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from cellwake.functions import clock
 from cellwake.models import (
     balancing,
     clustering,
     forecast,
+    gap_filling,
     gravity,
     next_place,
     population,
@@ -126,3 +128,15 @@ def test_there_are_as_many_clusters_as_the_distinct_vectors_allow(spark, n_disti
     rows = spark.range(200).selectExpr(f"array(double(least(id, {n_distinct - 1})), 0D) AS v")
     labels = frame(clustering.cluster(rows, "v", "label", k=5, starts=1)).label
     assert set(labels) == set(range(min(n_distinct, 5)))
+
+
+def test_filled_hours_do_not_depend_on_the_hidden_ones(spark, cells):
+    def filled(hidden_zone):
+        rows = [
+            (1, at(0), 101), (1, at(60), hidden_zone), (1, at(120), None), (2, at(60), hidden_zone)
+        ]
+        hourly = table(spark, "user_id BIGINT, slot_start TIMESTAMP, observed_zone BIGINT", rows)
+        return gap_filling.fill_gaps(hourly, cells, clock.hour("slot_start") == 1)
+
+    for hidden_zone in (102, 126):
+        assert_same(filled(hidden_zone).select("filled_zone"), [(101,)] * 4)

@@ -13,7 +13,9 @@ from cellwake.operators import (
     distance_stays,
     flows,
     individual,
+    load,
     oscillations,
+    pooling,
     segmentation,
     similarity,
     timeline,
@@ -175,3 +177,20 @@ def test_a_crowd_that_travels_together_twice_is_not_paired_with_itself(spark):
         "timestamp_seconds(day * 86400 + 32000) AS arrive_ts",
     )
     assert_same(similarity.travel_companions(trips), [(0, 1, 3, 3)])
+
+
+def test_a_crowd_is_pooled_without_listing_its_pairs(spark, cells):
+    trips = spark.range(20_000).selectExpr(
+        "id AS user_id",
+        "id % 2 + 1 AS origin_cell",
+        "3L AS dest_cell",
+        "timestamp_micros(pmod(xxhash64(id), 600000000)) AS depart_ts",
+        "2100D AS distance_m",
+    )
+    pooled = pooling.pool_rides(trips, cells).selectExpr("explode(array(user_a, user_b))")
+    assert pooled.count() == pooled.distinct().count() == 20_000
+
+
+def test_the_busy_hour_of_a_flooded_cell_is_found_across_slices(spark, cells):
+    found = load.busy_hours(feed_with_a_flood(spark, "7200000000 + id"), cells)
+    assert_same(found.select("n_records", "busy_records"), [(87_600, 32_400), (2_400, 2_400)])

@@ -145,3 +145,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert workspace.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:/x/"})) == "hdfs:/x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster({}))
+
+
+def test_scratch_tables_are_released_when_replaced_and_at_the_end(spark):
+    with workspace.Scratch() as scratch:
+        first = scratch.table(spark.range(3))
+        second = scratch.replace(first, first.where("id > 0"))
+        assert not workspace.exists(spark, first.inputFiles()[0])
+        assert second.count() == 2
+    assert not workspace.exists(spark, second.inputFiles()[0])
