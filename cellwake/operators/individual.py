@@ -50,21 +50,65 @@ def location_entropy(visit_counts: DataFrame) -> DataFrame:
     )
 
 
-def _novelty_total(cells: np.ndarray) -> int:
+class _SuffixAutomaton:
+    """All stretches of a sequence, in linear time and space (Blumer et al. 1985).
+
+    A state holds the stretches that end at the same positions. It has its ``moves`` by symbol, the
+    length of its ``longest`` stretch, its ``first_end``, and the state of its ``shorter`` suffixes.
+    """
+
+    def __init__(self, symbols: Sequence[int]) -> None:
+        self.moves, self.longest, self.first_end, self.shorter = [{}], [0], [-1], [-1]
+        whole = 0
+        for position, symbol in enumerate(symbols):
+            state, whole = whole, self._add({}, position + 1, position, 0)
+            while state >= 0 and symbol not in self.moves[state]:
+                self.moves[state][symbol] = whole
+                state = self.shorter[state]
+            if state >= 0:
+                self.shorter[whole] = self._exactly_after(state, symbol)
+
+    def _add(self, moves: dict[int, int], longest: int, first_end: int, shorter: int) -> int:
+        self.moves.append(moves)
+        self.longest.append(longest)
+        self.first_end.append(first_end)
+        self.shorter.append(shorter)
+        return len(self.moves) - 1
+
+    def _exactly_after(self, state: int, symbol: int) -> int:
+        """The state whose longest stretch is that of ``state`` followed by ``symbol``."""
+        target, length = self.moves[state][symbol], self.longest[state] + 1
+        if self.longest[target] == length:
+            return target
+        moves = dict(self.moves[target])
+        part = self._add(moves, length, self.first_end[target], self.shorter[target])
+        self.shorter[target] = part
+        while state >= 0 and self.moves[state][symbol] == target:
+            self.moves[state][symbol] = part
+            state = self.shorter[state]
+        return part
+
+
+def novelty_total(cells: Sequence[int]) -> int:
     """Sum over all positions of the length of the shortest stretch not seen before it."""
-    text = "".join(map(chr, np.unique(cells, return_inverse=True)[1]))
-    total = end = 0
-    for start in range(len(text)):
-        # What matched at the previous position still matches without its first symbol.
-        end = max(end, start)
-        while end < len(text) and text.find(text[start : end + 1], 0, start) >= 0:
-            end += 1
-        total += end - start + 1
+    seen = _SuffixAutomaton(cells)
+    total = state = length = 0
+    for start in range(len(cells)):
+        while start + length < len(cells):
+            longer = seen.moves[state][cells[start + length]]
+            if seen.first_end[longer] >= start:
+                break
+            state, length = longer, length + 1
+        total += length + 1
+        # What matched at this position still matches at the next without its first symbol.
+        length = max(length - 1, 0)
+        if state and length == seen.longest[seen.shorter[state]]:
+            state = seen.shorter[state]
     return total
 
 
 def _novelty_totals(sequences: pd.Series) -> pd.Series:
-    return sequences.map(_novelty_total)
+    return sequences.map(lambda cells: novelty_total(cells.tolist()))
 
 
 def _fano_limit(entropy_bits: pd.Series, n_cells: pd.Series) -> pd.Series:
@@ -83,7 +127,7 @@ def predictability(stays: DataFrame) -> DataFrame:
 
     See Song et al., "Limits of predictability in human mobility", Science, 2010.
     """
-    novelty_total = F.pandas_udf(_novelty_totals, "long")
+    novelty = F.pandas_udf(_novelty_totals, "long")
     fano_limit = F.pandas_udf(_fano_limit, "double")
     return (
         stays.groupBy("user_id")
@@ -95,7 +139,7 @@ def predictability(stays: DataFrame) -> DataFrame:
             "bigint(size(array_distinct(cells))) AS n_cells",
         )
         .where("n_stays >= 2")
-        .withColumn("entropy_bits", F.expr("n_stays * log2(n_stays)") / novelty_total("cells"))
+        .withColumn("entropy_bits", F.expr("n_stays * log2(n_stays)") / novelty("cells"))
         .withColumn("predictability", fano_limit("entropy_bits", "n_cells"))
         .drop("cells")
     )

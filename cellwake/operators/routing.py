@@ -95,8 +95,17 @@ def _search_in_tasks(pairs: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _search_with_joins(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """Extend the routes that have just improved by one link, until none improves any more."""
-    key, scratch = ["origin_node", "dest_node"], Scratch()
+    """Search a network of any size. Routes are spelled out only for the wanted pairs."""
+    with Scratch() as scratch:
+        return materialize(_trace_back(pairs, _arrivals(pairs, links, scratch), scratch))
+
+
+def _arrivals(pairs: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The fastest arrival at each junction: ``total_ms``, by ``link_id`` from ``previous``.
+
+    Arrivals that have just improved are extended by one link, until none improves any more.
+    """
+    key = ["origin_node", "dest_node"]
     labels = scratch.table(
         pairs.select("origin_node")
         .distinct()
@@ -104,7 +113,8 @@ def _search_with_joins(pairs: DataFrame, links: DataFrame) -> DataFrame:
             "origin_node",
             "origin_node AS dest_node",
             "0L AS total_ms",
-            "CAST(array() AS ARRAY<BIGINT>) AS backwards",
+            "bigint(NULL) AS link_id",
+            "bigint(NULL) AS previous",
             "true AS is_new",
         )
     )
@@ -117,6 +127,7 @@ def _search_with_joins(pairs: DataFrame, links: DataFrame) -> DataFrame:
         )
         extended = (
             labels.where("is_new")
+            .drop("link_id")
             .join(horizons, "origin_node")
             .where("horizon_ms IS NULL OR total_ms < horizon_ms")
             .join(links, F.col("dest_node") == F.col("from_node"))
@@ -124,15 +135,32 @@ def _search_with_joins(pairs: DataFrame, links: DataFrame) -> DataFrame:
                 "origin_node",
                 "to_node AS dest_node",
                 "total_ms + time_ms AS total_ms",
-                "array(link_id) || backwards AS backwards",
+                "link_id",
+                "from_node AS previous",
                 "true AS is_new",
             )
         )
-        best = F.min(F.struct("total_ms", "backwards", "is_new")).alias("best")
+        best = F.min(F.struct("total_ms", "link_id", "previous", "is_new")).alias("best")
         offers = labels.withColumn("is_new", F.lit(False)).union(extended)
         labels = scratch.replace(labels, offers.groupBy(*key).agg(best).select(*key, "best.*"))
-    found = labels.join(pairs, key, "left_semi")
-    return found.selectExpr(*key, "total_ms AS time_ms", "reverse(backwards) AS link_ids")
+    return labels
+
+
+def _trace_back(pairs: DataFrame, arrivals: DataFrame, scratch: Scratch) -> DataFrame:
+    """Follow the arrivals from each pair's destination back to its origin."""
+    key = ["origin_node", "dest_node"]
+    steps = arrivals.selectExpr("origin_node", "dest_node AS reached", "link_id", "previous")
+    routes = scratch.table(
+        arrivals.join(pairs, key, "left_semi").selectExpr(
+            *key, "total_ms AS time_ms", "array(link_id) AS link_ids", "previous AS reached"
+        )
+    )
+    while not (unfinished := routes.where("reached != origin_node")).isEmpty():
+        longer = unfinished.join(steps, ["origin_node", "reached"]).selectExpr(
+            *key, "time_ms", "array(link_id) || link_ids", "previous"
+        )
+        routes = scratch.replace(routes, routes.where("reached = origin_node").union(longer))
+    return routes.drop("reached")
 
 
 def fastest_routes(

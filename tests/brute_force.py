@@ -52,9 +52,9 @@ def oscillations(points):
             own = [point for point in own if point not in dropped]
 
 
-def predictability(cells):
-    """The Lempel-Ziv entropy of a list and the limit that Fano's inequality gives for it."""
-    n, n_cells = len(cells), len(set(cells))
+def novelty_total(cells):
+    """The lengths of the shortest stretches that are new at each position, summed."""
+    n = len(cells)
 
     def common(earlier, start):
         length = 0
@@ -66,8 +66,13 @@ def predictability(cells):
             length += 1
         return length
 
-    total = sum(1 + max((common(e, start) for e in range(start)), default=0) for start in range(n))
-    entropy = n * math.log2(n) / total
+    return sum(1 + max((common(e, start) for e in range(start)), default=0) for start in range(n))
+
+
+def predictability(cells):
+    """The Lempel-Ziv entropy of a list and the limit that Fano's inequality gives for it."""
+    n, n_cells = len(cells), len(set(cells))
+    entropy = n * math.log2(n) / novelty_total(cells)
     if entropy >= math.log2(n_cells):
         return entropy, 1 / n_cells
     low, high = 1 / n_cells, 1

@@ -9,6 +9,7 @@ import pytest
 
 from cellwake.operators import (
     centrality,
+    individual,
     joins,
     presence,
     ranking,
@@ -129,6 +130,19 @@ def test_both_route_searches_break_ties_alike(spark, max_broadcast_links):
     assert sorted((a, b, ms, tuple(ids[::-1])) for a, b, ms, ids in found) == sorted(expected)
 
 
+def test_novelty_equals_a_search_of_all_earlier_stretches():
+    rng = random.Random(3)
+    for _ in range(500):
+        cells = rng.choices(range(rng.randint(1, 4)), k=rng.randrange(20)) * rng.randint(1, 3)
+        assert individual.novelty_total(cells) == brute_force.novelty_total(cells)
+
+
+def test_novelty_of_a_very_long_history_needs_no_quadratic_search():
+    n = 400_000
+    assert individual.novelty_total([7] * n) == sum(min(i, n - i) + 1 for i in range(n))
+    assert individual.novelty_total(range(n)) == n
+
+
 def test_regions_recover_planted_groups(spark):
     groups = [range(first, first + 5) for first in (0, 10, 20, 30)]
     trips = [pair for group in groups for pair in combinations(group, 2)] * 3
