@@ -17,6 +17,8 @@ from cellwake.operators import ranking
 from cellwake.sources.workspace import Scratch, materialize
 
 MIN_OVERLAP_S = 900
+# A cell is summed in blocks of this length, so the rush into a stadium spreads over many tasks.
+BLOCK_S = 300
 
 
 def _contact_spans(stays: DataFrame, min_overlap_s: int) -> DataFrame:
@@ -61,7 +63,7 @@ def contact_matrix(
     found = ranking.running_total(
         changes.union(lookups),
         keys=["cell_id", "other_band"],
-        block=clock.slot_no("ts", clock.HOUR_S),
+        block=clock.slot_no("ts", BLOCK_S),
         order=["ts", "band", "change"],
         amount="change",
     )

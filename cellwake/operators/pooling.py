@@ -83,6 +83,35 @@ def _first_choices(queues: DataFrame, max_wait_s: int) -> DataFrame:
     )
 
 
+def _simultaneous_crowds(queues: DataFrame) -> DataFrame:
+    """The ``partner`` of each trip in a closed crowd, whose members pair off in order.
+
+    A closed crowd leaves at one instant, and its members suit each other and no other trip of that
+    instant. Its trips all see the same offers, and are as many as those. First choices would take a
+    round for each of its pairs.
+    """
+    at_once = f"PARTITION BY {_QUEUE}, trip.depart_ts"
+    seen = (
+        assign(queues, n=f"count_if(offers) OVER ({at_once})")
+        .where("NOT offers AND n > 0")
+        .groupBy("trip")
+        .agg(
+            F.expr("sort_array(collect_list(struct(from_mast, to_mast))) AS routes"),
+            F.expr("sum(n) AS n_offers"),
+        )
+        .where("n_offers > 1")
+    )
+    crowd = "PARTITION BY trip.depart_ts, routes"
+    in_turn = f"OVER ({crowd} ORDER BY trip)"
+    paired = assign(
+        seen,
+        n_members=f"count(*) OVER ({crowd})",
+        partner=f"if(row_number() {in_turn} % 2 = 1, lead(trip) {in_turn}, lag(trip) {in_turn})",
+    )
+    closed = paired.where("n_members = n_offers AND partner IS NOT NULL")
+    return closed.selectExpr("trip", "0L AS wait", "partner")
+
+
 def pool_rides(
     trips: DataFrame,
     cells: DataFrame,
@@ -96,19 +125,24 @@ def pool_rides(
     their destinations are within ``max_walk_m``. ``saved_m`` is the shorter trip's distance. A
     user's own trips must be more than ``max_wait_s`` apart, as the stays between them ensure.
 
-    The rounds are about logarithmic in the largest crowd, but trips that compete with exactly equal
-    waits are settled one pair per round.
+    The rounds are about logarithmic in the largest crowd, and a crowd that leaves at one instant
+    and all suits each other takes none. Other trips that compete with exactly equal waits are
+    settled one pair per round.
     """
     long_trips = trips.where(F.col("distance_m") >= min_distance_m)
     with Scratch() as scratch:
-        queues, pooled = scratch.table(_queues(long_trips, cells, max_wait_s, max_walk_m)), []
+        queues = scratch.table(_queues(long_trips, cells, max_wait_s, max_walk_m))
+        at_once = scratch.table(_simultaneous_crowds(queues))
+        pooled = [at_once.where("trip < partner")]
+        if not at_once.isEmpty():
+            queues = scratch.replace(queues, queues.join(at_once, "trip", "left_anti"))
         while True:
             choices = _first_choices(queues, max_wait_s)
             pair = "least(trip, partner), greatest(trip, partner)"
             choices = scratch.table(
                 assign(choices, is_mutual=f"count(*) OVER (PARTITION BY {pair}) = 2")
             )
-            pooled.append(choices.where("is_mutual AND trip < partner"))
+            pooled.append(choices.where("is_mutual AND trip < partner").drop("is_mutual"))
             waiting = choices.where("NOT is_mutual")
             if waiting.isEmpty():
                 break

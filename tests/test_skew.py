@@ -191,6 +191,26 @@ def test_a_crowd_is_pooled_without_listing_its_pairs(spark, cells):
     assert pooled.count() == pooled.distinct().count() == 20_000
 
 
+def test_a_crowd_that_leaves_at_one_instant_pairs_off_in_order(spark, cells):
+    trips = spark.range(20_002).selectExpr(
+        "id AS user_id",
+        "pmod(xxhash64(id), 2) + 1 AS origin_cell",
+        "3L AS dest_cell",
+        "timestamp_seconds(if(id = 0, 5, 0)) AS depart_ts",
+        "2100D AS distance_m",
+    )
+    pooled = pooling.pool_rides(trips, cells).select("user_a", "user_b", "wait_s")
+    assert_same(pooled, [(0, 20_001, 5.0), *((a, a + 1, 0.0) for a in range(1, 20_000, 2))])
+
+
+def test_a_crowd_whose_ends_are_too_far_apart_is_pooled_by_first_choices(spark):
+    in_a_row = table(spark, "cells", [*((n, 10 + n / 100, 50.0, 1) for n in range(3)), CELLS[-1]])
+    schema = "user_id LONG, origin_cell LONG, dest_cell LONG, depart_ts TIMESTAMP, distance_m DOUBLE"
+    rows = [(user, origin, 26, at(0), 9000.0) for user, origin in enumerate([0, 2, 1, 0, 2, 1])]
+    pooled = pooling.pool_rides(table(spark, schema, rows), in_a_row)
+    assert_same(pooled.select("user_a", "user_b"), [(0, 2), (1, 4), (3, 5)])
+
+
 def test_the_busy_hour_of_a_flooded_cell_is_found_across_slices(spark, cells):
     found = load.busy_hours(feed_with_a_flood(spark, "7200000000 + id"), cells)
     assert_same(found.select("n_records", "busy_records"), [(87_600, 32_400), (2_400, 2_400)])
