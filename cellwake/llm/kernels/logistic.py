@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from cellwake.llm.kernels import lexicon
+
 MAX_TOKENS = 256
 # A token becomes a feature only if chance explains its labels with a probability below e^-8.
 _MIN_SURPRISE = 8.0
+# Such tokens were picked by the labels that they then fit, so their weights are held back more.
+_TOKEN_SPREAD = 3.0
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -48,37 +52,44 @@ class Classifier:
     """A linear model of one view: a struct of ``measures`` and ``tokens``, both lists."""
 
     tokens: pa.Array
+    leans: lexicon.Lexicon
     weights: np.ndarray
     intercept: float
 
     @classmethod
     def fit(cls, view: pa.StructArray, labels: np.ndarray, ridge: float = 0.1) -> Classifier:
-        """Fit on the measures and on the presence of the most telling tokens."""
+        """Fit on the strongest leans, the measures and the presence of the most telling tokens."""
         tokens = _telling_tokens(view.field("tokens"), labels)
-        features = _features(view, tokens)
+        leans, strongest = lexicon.learn(view.field("tokens"), labels)
+        features = _features(view, tokens, strongest)
         mean, spread = features.mean(axis=0), features.std(axis=0) + 0.01
-        spread[features.shape[1] - len(tokens) :] = 1
+        spread[features.shape[1] - len(tokens) :] = _TOKEN_SPREAD
         weights, intercept = solve((features - mean) / spread, labels, ridge)
-        return cls(tokens, weights / spread, intercept - float(mean @ (weights / spread)))
+        return cls(tokens, leans, weights / spread, intercept - float(mean @ (weights / spread)))
 
     def logits(self, view: pa.StructArray) -> np.ndarray:
         """The log-odds of the label 1."""
-        return _features(view, self.tokens) @ self.weights + self.intercept
+        strongest = self.leans.features(view.field("tokens"))
+        return _features(view, self.tokens, strongest) @ self.weights + self.intercept
 
-    def calibrated(self, view: pa.StructArray, labels: np.ndarray) -> Classifier:
-        """The model rescaled so that its probabilities suit held-out rows (Platt 1999)."""
+    def calibration(self, view: pa.StructArray, labels: np.ndarray) -> tuple[float, float]:
+        """The slope and shift that make the log-odds suit held-out rows (Platt 1999)."""
         (slope,), shift = solve(self.logits(view)[:, None], labels, ridge=1.0, prior=1.0)
-        return Classifier(self.tokens, slope * self.weights, slope * self.intercept + shift)
+        return slope, shift
+
+    def rescaled(self, slope: float, shift: float) -> Classifier:
+        """The model with a :meth:`calibration` applied."""
+        return replace(self, weights=slope * self.weights, intercept=slope * self.intercept + shift)
 
 
-def _features(view: pa.StructArray, chosen: pa.Array) -> np.ndarray:
+def _features(view: pa.StructArray, chosen: pa.Array, strongest: np.ndarray) -> np.ndarray:
     measures = view.field("measures").flatten().to_numpy().reshape(len(view), -1)
     tokens = view.field("tokens")
     column = pc.index_in(tokens.flatten(), chosen).fill_null(-1).to_numpy()
     row = np.repeat(np.arange(len(view)), tokens.value_lengths())
     present = np.zeros((len(view), len(chosen)))
     present[row[column >= 0], column[column >= 0]] = 1
-    return np.column_stack([measures, present])
+    return np.column_stack([strongest, measures, present])
 
 
 def _telling_tokens(tokens: pa.ListArray, labels: np.ndarray) -> pa.Array:

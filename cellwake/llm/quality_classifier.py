@@ -2,7 +2,8 @@
 
 Two classifiers see a document through separate views:
 
-* **content**: which words it uses, and the shares of symbols, capitals and repetition among them;
+* **content**: which words and word stems it uses, and its shares of symbols, capitals and
+  repetition;
 * **metadata**: where it comes from, its declared language, its size, its layout in lines and how
   well it compresses, but none of its words.
 
@@ -29,6 +30,8 @@ from cellwake.llm.kernels import arrays, logistic, strings, text_measures
 from cellwake.sources.workspace import Scratch, materialize
 
 VIEWS = ("content", "metadata")
+# The first letters of a word stand for all its inflected forms, in any language.
+STEM_LETTERS = 4
 
 _VIEW_TYPE = "struct<measures: array<float>, tokens: array<int>>"
 _WORD_BYTES = strings.byte_class(rb"[A-Za-z\x80-\xFF]")
@@ -123,8 +126,11 @@ def _view(measures: list[np.ndarray], tokens: pa.Array) -> pa.StructArray:
 def _content_view(texts: pa.Array, counts: dict[str, np.ndarray]) -> pa.StructArray:
     words = strings.words(texts, _WORD_BYTES)
     different, which = strings.distinct(words.values)
-    hashes = (strings.hashes(pc.utf8_lower(different)) >> np.uint64(33)).astype(np.int64)
-    pairs = np.sort(arrays.owners(words.bounds).astype(np.int64) << 31 | hashes[which])
+    lowered = pc.utf8_lower(different)
+    forms = [lowered, pc.utf8_slice_codeunits(lowered, 0, STEM_LETTERS)]
+    hashes = (np.stack([strings.hashes(form) for form in forms]) >> np.uint64(33)).astype(np.int64)
+    pairs = (arrays.owners(words.bounds).astype(np.int64) << 31 | hashes[:, which]).ravel()
+    pairs.sort()
     document, tokens = np.divmod(pairs[arrays.changes(pairs)], 1 << 31)
     shares = [
         np.sqrt(values / np.maximum(counts["n_lines" if name.endswith("_lines") else "n_words"], 1))
@@ -153,8 +159,8 @@ def co_train(
         chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(schedule.max_labelled)
         sample = _fetch(views, chosen.withColumn("draw", F.xxhash64("doc_id"))).sort_by("draw")
         learners = {target: _Learner(sample, target) for target in targets}
-        models = {target: learner.fit() for target, learner in learners.items()}
         for _ in range(schedule.rounds):
+            models = {target: learner.fit() for target, learner in learners.items()}
             logits = scratch.table(_logits(views, models).join(known, "doc_id", "left"))
             picks = [learner.most_confident(logits, schedule) for learner in learners.values()]
             found = _fetch(views, reduce(DataFrame.union, picks))
@@ -163,8 +169,7 @@ def co_train(
                 break
             for target, learner in learners.items():
                 learner.receive(found.filter(pc.equal(found["target"], target)))
-                models[target] = learner.fit()
-    return models
+    return {target: learner.fit(is_final=True) for target, learner in learners.items()}
 
 
 def _fetch(views: DataFrame, bounded: DataFrame) -> pa.Table:
@@ -173,6 +178,10 @@ def _fetch(views: DataFrame, bounded: DataFrame) -> pa.Table:
     return joined.dropDuplicates(bounded.columns).toArrow().sort_by("doc_id")
 
 
+def _fit_view(rows: pa.Table, view: str) -> logistic.Classifier:
+    return logistic.Classifier.fit(rows[view].combine_chunks(), rows["label"].to_numpy())
+
+
 class _Learner:
     """The labelled, held-out and pseudo-labelled documents of one target."""
 
@@ -186,8 +195,11 @@ class _Learner:
         self.training = dict.fromkeys(VIEWS, rows.filter(~is_held_out))
         self.received: dict[str, list[int]] = {view: [] for view in VIEWS}
 
-    def fit(self) -> Model:
-        """Train each view on its own rows; calibrate and combine them on the held-out ones."""
+    def fit(self, is_final: bool = False) -> Model:
+        """Train each view on its own rows; calibrate and combine them on the held-out ones.
+
+        The final model then learns from the held-out rows too, and keeps that calibration.
+        """
         n_received = {view: len(ids) for view, ids in self.received.items()}
         if self.class_sizes.min() < 3:
             odds = (self.class_sizes[1] + 1) / (self.class_sizes[0] + 1)
@@ -195,9 +207,12 @@ class _Learner:
         truth, classifiers, logits = self.held_out["label"].to_numpy(), {}, []
         for view, rows in self.training.items():
             held_out = self.held_out[view].combine_chunks()
-            fitted = logistic.Classifier.fit(rows[view].combine_chunks(), rows["label"].to_numpy())
-            classifiers[view] = fitted.calibrated(held_out, truth)
-            logits.append(classifiers[view].logits(held_out))
+            fitted = _fit_view(rows, view)
+            calibration = fitted.calibration(held_out, truth)
+            logits.append(fitted.rescaled(*calibration).logits(held_out))
+            if is_final:
+                fitted = _fit_view(pa.concat_tables([rows, self.held_out]), view)
+            classifiers[view] = fitted.rescaled(*calibration)
         weights, intercept = logistic.solve(np.column_stack(logits), truth, ridge=1.0, prior=0.5)
         return Model(classifiers, weights, intercept, n_received)
 

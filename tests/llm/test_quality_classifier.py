@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cellwake.llm import quality_classifier, queries
-from cellwake.llm.kernels import logistic
+from cellwake.llm.kernels import lexicon, logistic
 from cellwake.llm.quality_classifier import Schedule
 from tests.llm import corpus
 
@@ -21,6 +22,28 @@ def test_the_solver_recovers_known_weights():
     np.testing.assert_allclose([*weights, intercept], [2.0, -1.0, 0.5], atol=0.08)
 
 
+def test_rare_tokens_pool_their_evidence_however_long_the_row():
+    rows = [[100 + i % 50, 200 + i % 49, 1] for i in range(150)] + [[1, 2]] * 850
+    leans, _ = lexicon.learn(pa.array(rows), np.arange(1000) < 150)
+    short, long, unknown, empty = leans.features(
+        pa.array([[100, 230], [*range(1000, 90_000), 100, 230], [7], []])
+    )
+    assert (short > 0.3).sum() == 2
+    assert long.tolist() == short.tolist()
+    assert not unknown.any() and not empty.any()
+
+
+def test_training_features_do_not_give_their_own_label_away(monkeypatch):
+    monkeypatch.setattr(lexicon, "MAX_ENTRIES", 5000)
+    rng = np.random.default_rng(1)
+    rows = pa.array([rng.choice(20_000, 30, replace=False) for _ in range(2000)])
+    labels = rng.integers(2, size=2000)
+    leans, features = lexicon.learn(rows, labels)
+    assert 0 < len(leans.tokens) <= 5000
+    assert abs(np.corrcoef(features.sum(axis=1), labels)[0, 1]) < 0.1
+    assert np.corrcoef(leans.features(rows).sum(axis=1), labels)[0, 1] > 0.5
+
+
 def test_each_view_learns_from_the_other_what_the_labels_do_not_show(spark):
     """Labels cover one word and one source per class; a second of each comes only with those."""
     rng, rows = random.Random(14), []
@@ -53,7 +76,7 @@ def test_held_out_labels_are_predicted_with_honest_probabilities(spark, data_dir
     scores = quality_classifier.classify(docs, labels.where("doc_id % 4 > 0"), targets)
     found = scores.join(labels.where("doc_id % 4 = 0"), "doc_id").toPandas()
     # Many toxic words are too rare for 3,000 labels to show them, which limits that recall.
-    for target, least_recall, most_error in [("quality", 0.95, 0.01), ("toxic", 0.8, 0.025)]:
+    for target, least_recall, most_error in [("quality", 0.95, 0.01), ("toxic", 0.89, 0.015)]:
         score, truth = found[f"{target}_score"], found[target]
         assert (score[truth == 1] > 0.5).mean() > least_recall
         assert (score[truth == 0] < 0.5).mean() > 0.95
