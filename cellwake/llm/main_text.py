@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cellwake.llm import frames
@@ -30,9 +30,12 @@ from cellwake.sources.workspace import Scratch, materialize
 SHARD_BYTES = 1 << 20
 # In a shard of very few pages every substring would have a large share and be proposed.
 MIN_SHARD_PAGES = 16
+# Parsing costs far more than reading, so the number of tasks follows the size of the pages.
+TASK_BYTES = 8 << 20
+MAX_TASKS = 100_000
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_SHARD = ("host", "shard")
+_SHARD = ("task", "host", "shard")
 _PROPOSALS = "host string, window long"
 _COUNTS = "host string, window long, n_having long"
 _TEXTS = "page_id long, url string, text string, n_blocks long, n_template_blocks long"
@@ -67,14 +70,15 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     Pages of any size are read whole, and of equally large runs of text the first is the article.
     Repeated rows get equal results. Other columns are ignored, and an empty table gives no rows.
     """
-    sharded, n_pages = _shard(pages)
-    shards = materialize(sharded.select(*_SHARD).distinct())
-    passes = _Passes(repetition)
+    sharded, hosts = _shard(pages)
+    shards = materialize(sharded.select("host", "shard").distinct())
+    passes, n_tasks = _Passes(repetition), _n_tasks(hosts)
+    by_shard = _deal(sharded, n_tasks)
 
     def with_each_shard(by_host: DataFrame):
-        return sharded.groupBy(*_SHARD).cogroup(by_host.join(shards, "host").groupBy(*_SHARD))
+        return by_shard.cogroup(_deal(by_host.join(shards, "host"), n_tasks))
 
-    proposed = sharded.groupBy(*_SHARD).applyInArrow(lambda rows: passes.propose(rows), _PROPOSALS)
+    proposed = by_shard.applyInArrow(lambda rows: passes.propose(rows), _PROPOSALS)
     counted = with_each_shard(proposed.distinct()).applyInArrow(
         lambda rows, windows: passes.count(rows, windows), _COUNTS
     )
@@ -82,7 +86,7 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     n_having, share = F.col("n_having"), F.col("n_having") / F.col("n_pages")
     is_pervasive = (n_having >= repetition.pervasive_pages) & (share >= repetition.pervasive_share)
     template = (
-        totals.join(n_pages, "host")
+        totals.join(hosts, "host")
         .where((n_having >= 2) & (share >= repetition.common_share))
         .select("host", "window", is_pervasive.alias("is_pervasive"))
     )
@@ -91,8 +95,20 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     )
 
 
+def _n_tasks(hosts: DataFrame) -> int:
+    size = hosts.agg(F.sum("size")).first()[0] or 0
+    configured = int(hosts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, min(size // TASK_BYTES, MAX_TASKS))
+
+
+def _deal(rows: DataFrame, n_tasks: int) -> GroupedData:
+    """Group by shard. A host's shards go to the tasks in turn; hashing would let them meet."""
+    task = F.expr(f"int(pmod(hash(host) + shard, {n_tasks}))")
+    return rows.withColumn("task", task).repartitionById(n_tasks, "task").groupBy(*_SHARD)
+
+
 def _shard(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pages with their ``host`` and ``shard``, and each host's number of distinct pages.
+    """The pages with ``host`` and ``shard``, and each host's distinct ``n_pages`` and ``size``.
 
     Equal pages share a shard, where they count once. If they would overflow it, all but the first
     are spread over shards with negative numbers, which take no part in counting.
@@ -119,10 +135,11 @@ def _shard(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         by_size = f"ceil(sum(least(size, {SHARD_BYTES})) / {SHARD_BYTES})"
         hosts = distinct.groupBy("host").agg(
             F.expr("count(*) AS n_pages"),
+            F.expr("sum(size) AS size"),
             F.expr(f"least({by_size}, count(*) DIV {MIN_SHARD_PAGES}) AS n_shards"),
         )
         floods, hosts = materialize(floods), materialize(hosts)
-    split_hosts = materialize(hosts.where("n_shards > 1").drop("n_pages"))
+    split_hosts = materialize(hosts.where("n_shards > 1").select("host", "n_shards"))
     spare = "-1 - shiftrightunsigned(xxhash64(digest, pmod(row, n_spare)), 2)"
     sharded = (
         rows.join(split_hosts, "host", "left")
@@ -136,7 +153,7 @@ def _shard(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
             "coalesce(html, '') AS html",
         )
     )
-    return sharded, hosts.select("host", "n_pages")
+    return sharded, hosts.drop("n_shards")
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -110,6 +111,21 @@ def test_articles_are_found_however_hosts_are_sharded(spark, monkeypatch, shard_
         assert row.n_template_blocks == 5 + has_quote
 
 
+def test_pages_are_shuffled_once_into_even_tasks_that_follow_their_size(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "SHARD_BYTES", 100_000)
+    monkeypatch.setattr(main_text, "TASK_BYTES", 200_000)
+    pages = spark.range(4000).selectExpr(
+        "id AS page_id", "'https://one.example/' AS url", "rpad('<p>' || id, 900, ' text') AS html"
+    )
+    found = main_text.extract_main_text(pages).selectExpr("spark_partition_id() AS task")
+    sizes = Counter(row.task for row in found.collect())
+    assert len(sizes) == 20
+    assert max(sizes.values()) < 1.3 * 4000 / 20
+    final_plan = found._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert final_plan.count("Range (0, 4000") == 1
+    assert "hashpartitioning(task" not in final_plan
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert main_text.extract_main_text(corpus.table(spark, [], PAGES)).collect() == []
 
