@@ -39,28 +39,41 @@ class Lexicon:
         return _strongest(np.append(self.leans, np.int16(0))[entry], _bounds(rows))
 
 
-def learn(rows: pa.ListArray, labels: np.ndarray) -> tuple[Lexicon, np.ndarray]:
+class TokenCounts:
+    """Labelled ``rows`` of indices into ``tokens``, counted fold by fold to keep memory low."""
+
+    def __init__(self, rows: pa.ListArray, labels: np.ndarray) -> None:
+        encoded = pc.dictionary_encode(rows.flatten())
+        self.tokens, self.labels = encoded.dictionary, labels
+        self.rows = arrays.lists(encoded.indices, _bounds(rows))
+        self.folds = [np.arange(first, len(rows), _FOLDS) for first in range(_FOLDS)]
+        self.totals = sum(map(self.of_fold, self.folds))
+
+    def of_fold(self, fold: np.ndarray) -> np.ndarray:
+        """For each token, how many of these rows have it, and how many of those are labelled 1."""
+        found = (self.rows.take(some).flatten() for some in (fold, fold[self.labels[fold] == 1]))
+        return np.stack([np.bincount(f.to_numpy(), minlength=len(self.tokens)) for f in found])
+
+
+def learn(counts: TokenCounts) -> tuple[Lexicon, np.ndarray]:
     """The lexicon of labelled sets of tokens, and the features to train on for these same rows.
 
     Those come from the other folds alone, or every rare token would give its own row's label away.
     """
-    encoded, bounds = pc.dictionary_encode(rows.flatten()), _bounds(rows)
-    which, row = encoded.indices.to_numpy(), arrays.owners(bounds)
-    in_fold = which * np.int64(_FOLDS) + row % _FOLDS
-    n_rows, n_ones = np.bincount(which), np.bincount(which, labels[row])
+    n_rows, n_ones = counts.totals
     min_rows = max(_MIN_ROWS, np.sort(n_rows)[:-MAX_ENTRIES].max(initial=0) + 1)
 
     def lean(n: np.ndarray, ones: np.ndarray) -> np.ndarray:
-        excess = (ones - n * labels.mean()) / (n + _PRIOR_ROWS)
+        excess = (ones - n * counts.labels.mean()) / (n + _PRIOR_ROWS)
         return np.rint(_UNIT * excess * (n >= min_rows)).astype(np.int16)
 
-    unbiased = lean(
-        n_rows[which] - np.bincount(in_fold)[in_fold],
-        n_ones[which] - np.bincount(in_fold, labels[row])[in_fold],
-    )
+    features = np.zeros((len(counts.labels), 2 * N_STRONGEST))
+    for fold in counts.folds:
+        own, (n_own, n_own_ones) = counts.rows.take(fold), counts.of_fold(fold)
+        elsewhere = lean(n_rows - n_own, n_ones - n_own_ones)
+        features[fold] = _strongest(elsewhere[own.flatten().to_numpy()], _bounds(own))
     known = np.flatnonzero(n_rows >= min_rows)
-    lexicon = Lexicon(encoded.dictionary.take(known), lean(n_rows[known], n_ones[known]))
-    return lexicon, _strongest(unbiased, bounds)
+    return Lexicon(counts.tokens.take(known), lean(n_rows[known], n_ones[known])), features
 
 
 def _bounds(rows: pa.ListArray) -> np.ndarray:

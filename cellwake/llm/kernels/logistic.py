@@ -59,12 +59,14 @@ class Classifier:
     @classmethod
     def fit(cls, view: pa.StructArray, labels: np.ndarray, ridge: float = 0.1) -> Classifier:
         """Fit on the strongest leans, the measures and the presence of the most telling tokens."""
-        tokens = _telling_tokens(view.field("tokens"), labels)
-        leans, strongest = lexicon.learn(view.field("tokens"), labels)
+        counts = lexicon.TokenCounts(view.field("tokens"), labels)
+        tokens, (leans, strongest) = _telling_tokens(counts), lexicon.learn(counts)
         features = _features(view, tokens, strongest)
         mean, spread = features.mean(axis=0), features.std(axis=0) + 0.01
         spread[features.shape[1] - len(tokens) :] = _TOKEN_SPREAD
-        weights, intercept = solve((features - mean) / spread, labels, ridge)
+        features -= mean
+        features /= spread
+        weights, intercept = solve(features, labels, ridge)
         return cls(tokens, leans, weights / spread, intercept - float(mean @ (weights / spread)))
 
     def logits(self, view: pa.StructArray) -> np.ndarray:
@@ -85,22 +87,20 @@ class Classifier:
 def _features(view: pa.StructArray, chosen: pa.Array, strongest: np.ndarray) -> np.ndarray:
     measures = view.field("measures").flatten().to_numpy().reshape(len(view), -1)
     tokens = view.field("tokens")
-    column = pc.index_in(tokens.flatten(), chosen).fill_null(-1).to_numpy()
-    row = np.repeat(np.arange(len(view)), tokens.value_lengths())
-    present = np.zeros((len(view), len(chosen)))
-    present[row[column >= 0], column[column >= 0]] = 1
+    column = pc.index_in(tokens.flatten(), chosen)
+    ends = np.cumsum(tokens.value_lengths().to_numpy())
+    row = np.searchsorted(ends, np.flatnonzero(column.is_valid()), side="right")
+    present = np.zeros((len(view), len(chosen)), bool)
+    present[row, column.drop_null().to_numpy()] = True
     return np.column_stack([strongest, measures, present])
 
 
-def _telling_tokens(tokens: pa.ListArray, labels: np.ndarray) -> pa.Array:
-    encoded = pc.dictionary_encode(tokens.flatten())
-    which, rate = encoded.indices.to_numpy(), labels.mean()
-    n_rows = np.bincount(which)
-    n_positive = np.bincount(which, np.repeat(labels, tokens.value_lengths()))
+def _telling_tokens(counts: lexicon.TokenCounts) -> pa.Array:
+    (n_rows, n_positive), rate = counts.totals, counts.labels.mean()
     surprise = sum(
         n * np.log(np.maximum(n, 1) / (n_rows * expected))
         for n, expected in ((n_positive, rate), (n_rows - n_positive, 1 - rate))
     )
     telling = np.flatnonzero(surprise >= _MIN_SURPRISE)
-    best = np.lexsort((encoded.dictionary.to_numpy()[telling], -surprise[telling]))
-    return encoded.dictionary.take(telling[best[:MAX_TOKENS]])
+    best = np.lexsort((counts.tokens.to_numpy()[telling], -surprise[telling]))
+    return counts.tokens.take(telling[best[:MAX_TOKENS]])

@@ -179,7 +179,9 @@ def _fetch(views: DataFrame, bounded: DataFrame) -> pa.Table:
 
 
 def _fit_view(rows: pa.Table, view: str) -> logistic.Classifier:
-    return logistic.Classifier.fit(rows[view].combine_chunks(), rows["label"].to_numpy())
+    fitted = logistic.Classifier.fit(rows[view].combine_chunks(), rows["label"].to_numpy())
+    pa.default_memory_pool().release_unused()
+    return fitted
 
 
 class _Learner:

@@ -24,7 +24,7 @@ def test_the_solver_recovers_known_weights():
 
 def test_rare_tokens_pool_their_evidence_however_long_the_row():
     rows = [[100 + i % 50, 200 + i % 49, 1] for i in range(150)] + [[1, 2]] * 850
-    leans, _ = lexicon.learn(pa.array(rows), np.arange(1000) < 150)
+    leans, _ = lexicon.learn(lexicon.TokenCounts(pa.array(rows), np.arange(1000) < 150))
     short, long, unknown, empty = leans.features(
         pa.array([[100, 230], [*range(1000, 90_000), 100, 230], [7], []])
     )
@@ -38,7 +38,7 @@ def test_training_features_do_not_give_their_own_label_away(monkeypatch):
     rng = np.random.default_rng(1)
     rows = pa.array([rng.choice(20_000, 30, replace=False) for _ in range(2000)])
     labels = rng.integers(2, size=2000)
-    leans, features = lexicon.learn(rows, labels)
+    leans, features = lexicon.learn(lexicon.TokenCounts(rows, labels))
     assert 0 < len(leans.tokens) <= 5000
     assert abs(np.corrcoef(features.sum(axis=1), labels)[0, 1]) < 0.1
     assert np.corrcoef(leans.features(rows).sum(axis=1), labels)[0, 1] > 0.5
