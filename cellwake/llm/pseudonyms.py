@@ -12,8 +12,6 @@ The key is part of the query plan, so plans and event logs need the same protect
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +20,38 @@ from pyspark.sql import functions as F
 from cellwake.llm import frames
 from cellwake.llm.feistel import Feistel, let
 
-# The 73,049 days of the years 1900 to 2099, as a number with two digits.
-_FIRST_DAY = date(1900, 1, 1)
-_DAY_RADICES = (17, 4297)
+# The first layout that fits decides, so 03/04/2024 is in March and 25/12/2024 in December.
+_DATE_LAYOUTS = (
+    "yyyy-MM-dd",
+    "yyyy/MM/dd",
+    "MM/dd/yyyy",
+    "M/d/yyyy",
+    "dd/MM/yyyy",
+    "d/M/yyyy",
+    "dd.MM.yyyy",
+    "d.M.yyyy",
+    "MMMM d, yyyy",
+    "d MMMM yyyy",
+)
+# A step hits a day that does not exist with a chance below 1 in 25, and all steps below 1e-33.
+_MAX_DATE_STEPS = 24
+# The countries of the single euro payments area by the length of their IBANs (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|VA",
+    23: "GI",
+    24: "AD|CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS",
+    27: "FR|GR|IT|MC|SM",
+    28: "CY|HU|PL",
+    31: "MT",
+}
 
 
 def _characters(value: Column) -> Column:
@@ -51,6 +78,22 @@ def _permute_decimal(permute: Feistel, digits: Column, tweak: Column) -> Column:
     return _joined(permute(_numbers(digits), F.array_repeat(F.lit(10), F.length(digits)), tweak))
 
 
+def _permute_ranges(permute: Feistel, value: Column, ranges: list[str], tweak: Column) -> Column:
+    """``value`` with each character in one of ``ranges``, such as ``a-z``, moved within that."""
+    places = f"[{''.join(ranges)}]"
+    firsts = F.lit(sorted(ord(one[0]) for one in ranges))
+    sizes = F.lit([ord(one[-1]) - ord(one[0]) + 1 for one in sorted(ranges)])
+
+    def which(code: Column) -> Column:
+        return F.size(F.filter(firsts, lambda first: first <= code)) - 1
+
+    codes = F.transform(F.regexp_extract_all(value, F.lit(places), 0), F.ascii)
+    digits = F.transform(codes, lambda code: code - firsts[which(code)])
+    permuted = permute(digits, F.transform(codes, lambda code: sizes[which(code)]), tweak)
+    written = F.zip_with(permuted, codes, lambda digit, code: F.char(digit + firsts[which(code)]))
+    return _refill(value, places, F.array_join(written, ""))
+
+
 def _with_luhn_digit(payload: Column) -> Column:
     def weigh(digit: Column, place: Column) -> Column:
         return F.when((place % 2 == 0) & (digit < 9), digit * 2 % 9).otherwise(digit)
@@ -61,9 +104,9 @@ def _with_luhn_digit(payload: Column) -> Column:
 
 
 def _card(value: Column, permute: Feistel) -> Column:
-    """Valid by its Luhn digit. The first digit, which names the card scheme, stays."""
+    """Valid by its Luhn digit. The first two digits, which name the card scheme, stay."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    scheme, account = digits.substr(1, 1), digits.substr(F.lit(2), F.length(digits) - 2)
+    scheme, account = digits.substr(1, 2), digits.substr(F.lit(3), F.length(digits) - 3)
     payload = F.concat(scheme, _permute_decimal(permute, account, F.concat(F.lit("card"), scheme)))
     is_valid = _with_luhn_digit(F.concat(scheme, account)) == digits
     return F.when(is_valid, _refill(value, "[0-9]", let(payload, _with_luhn_digit)))
@@ -78,7 +121,7 @@ def _iban_remainder(iban: Column) -> Column:
 
 
 def _iban(value: Column, permute: Feistel) -> Column:
-    """Valid by its two check digits. The country and any letters of the bank code stay."""
+    """Valid by its two check digits. The country and any other letters stay."""
 
     def checked(iban: Column) -> Column:
         digits = 98 - _iban_remainder(F.overlay(iban, F.lit("00"), 3))
@@ -121,30 +164,59 @@ def _ipv4(value: Column, permute: Feistel) -> Column:
     return F.when(F.array_max(octets) <= 255, F.array_join(written, "."))
 
 
+def _hex_address(value: Column, permute: Feistel) -> Column:
+    """Zeros stay, so the long and the short spelling of an address remain one address."""
+    return _permute_ranges(permute, value, ["1-9", "A-F", "a-f"], F.lit("hex"))
+
+
 def _email(value: Column, permute: Feistel) -> Column:
     """Before the @, ASCII letters become letters of the same case and digits become digits."""
-    mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    codes = F.transform(F.regexp_extract_all(mailbox, F.lit("[A-Za-z0-9]"), 0), F.ascii)
+    mailbox = F.substring_index(value, "@", 1)
+    domain = F.substr(value, F.length(mailbox) + 1)
+    permuted = _permute_ranges(permute, mailbox, ["0-9", "A-Z", "a-z"], F.lower(domain))
+    return F.concat(permuted, domain)
+
+
+def _permute_day(permute: Feistel, day: Column) -> Column:
+    """Another day of the years 1900 to 2099, by cycle walking (Black and Rogaway 2002).
+
+    Month and day keep their number of digits, and a day above 12 stays above 12. So a pseudonym is
+    read in the same layout as its original.
+    """
+    year, month, number = F.year(day), F.month(day), F.dayofmonth(day)
+    first_day = F.when(number < 10, 1).when(number <= 12, 10).otherwise(13)
+    n_days = F.when(number < 10, 9).when(number <= 12, 3).otherwise(19)
+    parts = F.array(F.floor(year / 10), year % 10, number, month)
+    lowest = F.array(F.lit(190), F.lit(0), first_day, F.when(month < 10, 1).otherwise(10))
+    radices = F.array(F.lit(20), F.lit(10), n_days, F.when(month < 10, 9).otherwise(3))
+
+    def as_day(digits: Column) -> Column:
+        new = [digits[place] + lowest[place] for place in range(4)]
+        return F.format_string("%1$d%2$d-%4$d-%3$d", *new).try_cast("date")
 
-    def lowest_code(code: Column) -> Column:
-        return F.when(code >= ord("a"), ord("a")).when(
-            code >= ord("A"), ord("A")
-        ).otherwise(ord("0"))
+    def walk(digits: Column, step: Column) -> Column:
+        has_arrived = (step > 1) & as_day(digits).isNotNull()
+        return F.when(has_arrived, digits).otherwise(permute(digits, radices, F.lit("date")))
 
-    digits = F.transform(codes, lambda code: code - lowest_code(code))
-    radices = F.transform(codes, lambda code: F.when(code >= ord("A"), 26).otherwise(10))
-    permuted = permute(digits, radices, F.concat(F.lit("@"), F.lower(domain)))
-    written = F.zip_with(permuted, codes, lambda digit, code: F.char(digit + lowest_code(code)))
-    return F.concat(_refill(mailbox, "[A-Za-z0-9]", F.array_join(written, "")), F.lit("@"), domain)
+    start = F.zip_with(parts, lowest, lambda a, b: a - b)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_DATE_STEPS)), start, walk, as_day)
 
 
-def _date(layout: str, value: Column, permute: Feistel) -> Column:
+def _date(value: Column, permute: Feistel) -> Column:
     """Valid if the day exists. All layouts share one permutation of the days."""
-    day, radix = F.datediff(F.try_to_date(value, layout), F.lit(_FIRST_DAY)), _DAY_RADICES[1]
-    digits = F.array(F.floor(day / radix), day % radix)
-    permuted = permute(digits, F.lit(list(_DAY_RADICES)), F.lit("date"))
-    new_day = let(permuted, lambda new: (new[0] * radix + new[1]).cast("int"))
-    return F.when(day.isNotNull(), F.date_format(F.date_add(F.lit(_FIRST_DAY), new_day), layout))
+
+    def rewrite(day: Column) -> Column:
+        def write(new: Column) -> Column:
+            return F.coalesce(
+                *(
+                    F.when(F.date_format(day, layout) == value, F.date_format(new, layout))
+                    for layout in _DATE_LAYOUTS
+                )
+            )
+
+        return F.when(day.isNotNull(), let(_permute_day(permute, day), write))
+
+    return let(F.coalesce(*(F.try_to_date(value, layout) for layout in _DATE_LAYOUTS)), rewrite)
 
 
 class Format(NamedTuple):
@@ -158,21 +230,43 @@ class Format(NamedTuple):
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-_NORTH_AMERICAN = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-_INTERNATIONAL = r"\+(?:[17](?:[ -]?\d){10}|[2-689]\d(?:[ -]?\d){6,12})"
+_DATES = (
+    rf"{_YEAR}[/-]\d\d[/-]\d\d",
+    rf"\d\d?[./]\d\d?[./]{_YEAR}",
+    rf"{_MONTH} [1-9]\d?, {_YEAR}",
+    rf"[1-9]\d? {_MONTH} {_YEAR}",
+)
+_PHONES = (
+    r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}",
+    r"\+(?:[17](?:[ -]?\d){10}|[2-689]\d(?:[ -]?\d){6,12})",
+    r"\+(?:7|[2-689]\d\d?) ?\(\d{1,4}\)(?:[ -]?\d){6,10}",
+)
+_CARDS = (
+    # Other lengths than 16 need a scheme's prefix, which spares timestamps and book numbers.
+    r"(?:2[2-7]|[3-6]\d)\d{11,17}|\d{16}",
+    # A year before four groups is not the first of them.
+    rf"(?!{_YEAR}(?:[ -]\d{{4}}){{4}})\d{{4}}(?:[ -]\d{{4}}){{3}}",
+    r"\d{4}[ -]\d{6}[ -]\d{4,5}",
+)
+_IBANS = (
+    *(rf"(?:{names})\d\d(?: ?[A-Z\d]){{{size - 4}}}" for size, names in _IBAN_COUNTRIES.items()),
+    r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
+)
+_HEX = r"\p{XDigit}"
+_GROUP = rf"(?::{_HEX}{{1,4}})"
+_IPV6 = rf"{_HEX}{{4}}(?:{_GROUP}{{7}}|{_GROUP}{{1,5}}:(?:{_GROUP}{{1,5}}|:)|:{_GROUP}{{2,6}})"
+_MAC = rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}"
 
 FORMATS = (
     Format("email", r"[\pL\d._%+-]{1,64}+@(?:[\pL\d-]{1,63}+\.){1,8}\pL{2,63}", _email),
-    Format("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", _iban),
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBANS)})", _iban),
+    Format("card", "|".join(_CARDS), _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
-    Format("phone", f"{_NORTH_AMERICAN}|{_INTERNATIONAL}", _phone),
+    Format("phone", "|".join(_PHONES), _phone),
     Format("ipv4", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ipv4),
-    Format("date", rf"{_YEAR}-\d\d-\d\d", partial(_date, "yyyy-MM-dd")),
-    Format("date", rf"\d\d/\d\d/{_YEAR}", partial(_date, "MM/dd/yyyy")),
-    Format("date", rf"\d\d\.\d\d\.{_YEAR}", partial(_date, "dd.MM.yyyy")),
-    Format("date", rf"{_MONTH} [1-9]\d?, {_YEAR}", partial(_date, "MMMM d, yyyy")),
-    Format("date", rf"[1-9]\d? {_MONTH} {_YEAR}", partial(_date, "d MMMM yyyy")),
+    Format("ipv6", _IPV6, _hex_address),
+    Format("mac", _MAC, _hex_address),
+    Format("date", "|".join(_DATES), _date),
 )
 
 # A value is no part of a longer word or decimal number; a time may follow a date directly.

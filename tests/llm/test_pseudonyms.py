@@ -3,7 +3,7 @@
 import ipaddress
 import re
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +22,14 @@ VALID = {
     "3782-822463-10005": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "FR14 2004 1010 0505 0001 3M02 606": "iban",
+    "BE68 5390 0754 7034": "iban",
     "123-45-6789": "ssn",
+    "(202) 555 0147": "phone",
+    "+44 (20) 7946 0958": "phone",
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ipv6",
+    "00:00:5e:00:53:af": "mac",
     "+1 (202) 555-0147": "phone",
     "202.555.0147": "phone",
     "+44 20 7946 0958": "phone",
@@ -46,7 +53,11 @@ INVALID = [
     "0.4111111111111111",
     "x4111111111111111",
     "version 4.0, 1999",
+    "1700000000004",
+    "items[1000::2] at 10:20:30",
 ]
+# Each valid value stands next to a number that could be taken for a part of it.
+BESIDE_NUMBERS = {"4111 1111 1111 1111": "since 2024 {}", "BE68 5390 0754 7034": "{} 100 EUR"}
 
 
 def shape(value):
@@ -60,7 +71,9 @@ def digits(value):
 @pytest.fixture(scope="module")
 def rows():
     crowded = " ".join(["+1 (202) 555-0147 198.51.100.7,", "; ".join(VALID), "2024-02-29T10:00"])
-    return corpus.with_odd_rows([crowded, *VALID, *INVALID, "9" * 50_000 + "@" + "a." * 50_000])
+    beside = (around.format(value) for value, around in BESIDE_NUMBERS.items())
+    endless = "9" * 50_000 + "@" + "a." * 50_000
+    return corpus.with_odd_rows([crowded, *VALID, *INVALID, *beside, endless])
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +123,29 @@ def test_equal_values_stay_linked_across_formats_and_documents(new, rows):
     assert [found.value for found in new[rows[0][1]].pseudonyms] == [new[v].text for v in in_order]
 
 
+def test_a_neighbouring_number_hides_no_value(new):
+    for value, around in BESIDE_NUMBERS.items():
+        assert new[around.format(value)].text == around.format(new[value].text)
+
+
+def test_both_spellings_of_an_ipv6_address_stay_one_address(new):
+    spellings = [new[value].text for value, kind in VALID.items() if kind == "ipv6"]
+    assert len(set(map(ipaddress.IPv6Address, spellings))) == 1
+
+
+def test_every_day_of_a_leap_year_keeps_its_layouts_and_is_restored(spark):
+    def written(day):
+        layouts = ["%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y", "%-m/%-d/%Y", "%-d.%-m.%Y", "%-d %B %Y"]
+        return day.strftime(", ".join(layouts + ["%d/%m/%Y", "%d/%-m/%Y"] * (day.day > 12)))
+
+    texts = {n: written(datetime(2024, 1, 1) + timedelta(n)) for n in range(366)}
+    result = materialize(pseudonyms.pseudonymise(corpus.documents(spark, texts.items()), SECRET))
+    found = [row.text for row in result.collect()]
+    assert found == [written(datetime.fromisoformat(text[:10])) for text in found]
+    assert len(set(found)) == 366 and len({text[:4] for text in found}) > 120
+    assert dict(pseudonyms.restore(result, SECRET).collect()) == texts
+
+
 def test_only_the_right_key_restores_the_texts(result, rows):
     assert Counter(map(tuple, pseudonyms.restore(result, SECRET).collect())) == Counter(rows)
     assert not {row.text for row in pseudonyms.restore(result, "other").collect()} & set(VALID)
