@@ -19,6 +19,7 @@ MEASURES = {
     "n_letter_words": "words with a letter",
     "n_shouted_words": "words with two capitals in a row and no small letter",
     "n_exclaimed_words": "words with two exclamation or question marks in a row",
+    "n_doubled_words": "words equal to the word before",
     "n_stuttered_words": "words equal to both of the two words before",
     "n_repeat_words": "words in five-word windows that the text has twice or more",
     "n_lines": "lines",
@@ -46,6 +47,7 @@ def _word_measures(texts: pa.Array) -> dict[str, np.ndarray]:
     }
     by_word = {name: values[which] for name, values in by_spelling.items()}
     repeats_last = ~arrays.changes(which) & ~arrays.changes(document)
+    by_word["n_doubled_words"] = repeats_last
     by_word["n_stuttered_words"] = repeats_last & np.roll(repeats_last, 1)
     by_word["n_repeat_words"] = _in_repeated_window(which, words.bounds, document)
     sums = {name: arrays.row_sums(values, words.bounds) for name, values in by_word.items()}

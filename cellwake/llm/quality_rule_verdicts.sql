@@ -4,7 +4,8 @@ WITH split AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
 ), phrases AS (
     SELECT *, string_agg(word, ' ') OVER next_five AS phrase, count(*) OVER next_five AS width,
-           word = lag(word) OVER along AND word = lag(word, 2) OVER along AS stutters
+           word = lag(word) OVER along AND word = lag(word, 2) OVER along AS stutters,
+           word = lag(word) OVER along AS doubles
     FROM words
     WINDOW along AS (PARTITION BY doc_id ORDER BY place),
            next_five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
@@ -21,7 +22,8 @@ WITH split AS (
            count_if(regexp_matches(word, '\pL')) AS n_letter_words,
            count_if(regexp_matches(word, '\p{Lu}{2}') AND NOT regexp_matches(word, '\p{Ll}')) AS n_shouted,
            count_if(regexp_matches(word, '[!?]{2}')) AS n_exclaimed,
-           count_if(stutters) AS n_stuttered
+           count_if(stutters) AS n_stuttered,
+           count_if(doubles AND stutters IS NOT TRUE) AS n_first_echoes
     FROM phrases
     GROUP BY doc_id
 ), line_counts AS (
@@ -45,7 +47,8 @@ WITH split AS (
         if(n_bullets * 10 > n_lines * 9, 'bullet_list', NULL),
         if(n_ellipses * 10 > n_lines * 3, 'teasers', NULL),
         if(n_words IS NULL OR n_words < 50, 'under_fifty_words', NULL),
-        if(n_words > 100000, 'very_long', NULL)] AS failed
+        if(n_words > 100000, 'very_long', NULL),
+        if(n_first_echoes * 20 > n_words * 7, 'doubled_words', NULL)] AS failed
     FROM documents
     LEFT JOIN word_counts USING (doc_id)
     LEFT JOIN repeat_counts USING (doc_id)
@@ -54,8 +57,9 @@ WITH split AS (
 SELECT doc_id, coalesce(n_words, 0) AS n_words, coalesce(word_chars, 0)::BIGINT AS word_chars,
        coalesce(n_symbols, 0)::BIGINT AS n_symbols, coalesce(n_dup_lines, 0) AS n_dup_lines,
        coalesce(n_repeat_words, 0) AS n_repeat_words,
-       list_count(failed[1:2]) > 0 AS base_failed, list_count(failed[1:11]) = 0 AS kept,
+       list_count(failed[1:2]) > 0 AS base_failed,
+       list_count(failed[1:11] || failed[14:14]) = 0 AS kept,
        list_sum(list_transform(failed, lambda name, i: if(name IS NULL, 0, 1 << (i - 1))))::BIGINT
            AS failure_bits,
-       coalesce(array_to_string(failed[1:11], ','), '') AS failed_rules
+       coalesce(array_to_string(failed[1:11] || failed[14:14], ','), '') AS failed_rules
 FROM judged

@@ -35,6 +35,7 @@ RULES = {
     "teasers": "100 * n_ellipsis_lines > 30 * n_lines",
     "under_fifty_words": "n_words < 50",
     "very_long": "n_words > 100000",
+    "doubled_words": "100 * (n_doubled_words - n_stuttered_words) > 35 * n_words",
 }
 BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
@@ -62,7 +63,7 @@ class Policy:
 
 
 MINIMAL = Policy("minimal-1", ("too_short", "repeated_phrases"))
-STANDARD = Policy(
+STANDARD_1 = Policy(
     "standard-1",
     (
         *MINIMAL.rules,
@@ -77,15 +78,19 @@ STANDARD = Policy(
         "teasers",
     ),
 )
-STRICT = Policy("strict-1", (*STANDARD.rules, "under_fifty_words", "very_long"))
+STANDARD = Policy("standard-2", (*STANDARD_1.rules, "doubled_words"))
+STRICT_1 = Policy("strict-1", (*STANDARD_1.rules, "under_fifty_words", "very_long"))
+STRICT = Policy("strict-2", (*STRICT_1.rules, "doubled_words"))
+POLICIES = (MINIMAL, STANDARD_1, STANDARD, STRICT_1, STRICT)
 
 
 def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Measure every whole text, evaluate all rules and store the result: one row per input row.
 
-    The ledger has ``doc_id``, the counts of ``text_measures.MEASURES`` and ``failure_bits``. A null
-    or empty text measures zero throughout and so fails only the rules on shortness. It is written
-    to ``path``, which must not exist yet, or else to shared scratch space.
+    The ledger has ``doc_id``, the counts of ``text_measures.MEASURES``, ``failure_bits`` and the
+    ``evaluated_bits`` of the rules that existed at the time. A null or empty text measures zero
+    throughout and so fails only the rules on shortness. The ledger is written to ``path``, which
+    must not exist yet, or else to shared scratch space.
 
     Texts of any length are measured whole, a measure exactly at a limit passes, and repeated rows
     get equal entries. Other columns are ignored, and an empty table gives no rows.
@@ -97,7 +102,8 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     schema = ", ".join(f"{name} long" for name in ["doc_id", *text_measures.MEASURES])
     bits = " | ".join(f"if({fails}, {BITS[name]}L, 0L)" for name, fails in RULES.items())
     measured = frames.map_chunks(frames.texts(docs), measure_chunk, schema)
-    ledger = measured.withColumn("failure_bits", F.expr(bits))
+    evaluated = F.lit(sum(BITS.values())).cast("long")
+    ledger = measured.withColumns({"failure_bits": F.expr(bits), "evaluated_bits": evaluated})
     if path is None:
         return materialize(ledger)
     ledger.write.parquet(path)
@@ -105,8 +111,11 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The ledger with the ``policy`` version, the ``failed_rules`` among its own, and ``kept``."""
-    bits = F.col("failure_bits")
+    """The ledger with the ``policy`` version, the ``failed_rules`` among its own, and ``kept``.
+
+    An entry that is older than one of the policy's rules is an error, not a pass.
+    """
+    bits = _failure_bits(policy.mask)
     return ledger.withColumns(
         {
             "policy": F.lit(policy.version),
@@ -116,17 +125,15 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
-def ablations(
-    ledger: DataFrame, policies: Sequence[Policy] = (MINIMAL, STANDARD, STRICT)
-) -> DataFrame:
+def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:
     """What each rule contributes to each policy: one row per ``policy`` and ``rule``.
 
     ``n_failing`` documents fail the rule. The policy keeps ``n_kept`` documents, and would keep
     ``n_kept_if_toggled`` with ``words_kept_if_toggled`` words if the rule were dropped
     (``is_active``) or added. ``implied_rules`` fail whenever this one does. An empty ledger gives
-    no rows.
+    no rows, and one that is older than any rule is an error.
     """
-    patterns = ledger.groupBy("failure_bits").agg(
+    patterns = ledger.groupBy(_failure_bits(sum(BITS.values())).alias("failure_bits")).agg(
         F.count("*").alias("n_docs"), F.sum("n_words").alias("n_words")
     )
     versions = [F.struct(*map(F.lit, (p.version, p.mask, p.tolerated))) for p in policies]
@@ -146,6 +153,12 @@ def ablations(
     return report.withColumn("implied_rules", _rule_names(F.col("implied_rules")))
 
 
+def _failure_bits(needed: int) -> Column:
+    missing = F.bitwise_not("evaluated_bits").bitwiseAND(needed)
+    complaint = F.concat(F.lit("the ledger has not evaluated "), _rule_names(missing))
+    return F.when(missing == 0, F.col("failure_bits")).otherwise(F.raise_error(complaint))
+
+
 def _rule_names(bits: Column) -> Column:
     return F.concat_ws(
         ",", *(F.when(bits.bitwiseAND(bit) != 0, name) for name, bit in BITS.items())

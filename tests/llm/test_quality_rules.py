@@ -4,9 +4,11 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cellwake.llm import quality_rules, queries
-from cellwake.llm.quality_rules import BITS, STANDARD, STRICT, Policy
+from cellwake.llm.quality_rules import BITS, STANDARD, STANDARD_1, STRICT, Policy
 from tests.compare import assert_same
 from tests.llm import corpus
 
@@ -25,6 +27,7 @@ SPOILED = {
     "stuttering": " ".join(word for word in WORDS for _ in range(3)),
     "bullet_list": "\n".join(f"• {word}s {word}ed {word}ing" for word in WORDS),
     "teasers": "...\n".join(WORDS),
+    "doubled_words": " ".join(f"{word} {word}" for word in WORDS),
 }
 
 
@@ -72,6 +75,14 @@ def test_a_stored_ledger_serves_later_policies(spark, tmp_path):
         Policy("broken", ("typo",))
 
 
+def test_a_ledger_serves_no_policy_with_a_rule_that_it_never_evaluated(ledger):
+    older = ledger.withColumn("evaluated_bits", F.lit(BITS["doubled_words"] - 1))
+    assert any(row.kept for row in quality_rules.apply_policy(older, STANDARD_1).collect())
+    for report in (quality_rules.apply_policy(older, STANDARD), quality_rules.ablations(older)):
+        with pytest.raises(PySparkException, match="has not evaluated doubled_words"):
+            report.collect()
+
+
 def test_an_empty_table_gives_no_rows(spark):
     ledger = quality_rules.build_ledger(corpus.documents(spark, []))
     assert quality_rules.apply_policy(ledger).isEmpty()
