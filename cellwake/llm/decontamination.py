@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cellwake.llm import frames
 from cellwake.llm.kernels import arrays, strings
 from cellwake.llm.kernels.suffix_array import SuffixArray
-from cellwake.sources.workspace import materialize
+from cellwake.sources.workspace import Scratch, materialize
 
 BLOCK_BYTES = 8 << 20
 
@@ -58,49 +58,60 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     ``matches`` names the first by id. Repeated rows get equal results. Other columns are ignored,
     and an empty table gives no rows.
     """
-    if window < 1:
-        raise ValueError("window must be positive")
     rows = frames.texts(docs).withColumn("digest", F.xxhash64("text"))
-    passes = [
-        materialize(frames.map_chunks(rows, _Block(items, window).search, _FINDINGS))
-        for items in _blocks(benchmark)
-    ]
-    merged = reduce(DataFrame.union, passes).groupBy("doc_id", "digest", "n_words")
-    merged = merged.agg(
-        F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
-        F.expr("sort_array(flatten(collect_set(matches))) AS matches"),
-        F.expr(f"count(*) DIV {len(passes)} AS n_rows"),
+    passes = (
+        frames.map_chunks(rows, block.search, _FINDINGS) for block in _blocks(benchmark, window)
     )
-    return merged.withColumn("copy", F.expr("explode(sequence(1, n_rows))")).selectExpr(
+    first, others = next(passes), list(map(materialize, passes))
+    return (_merged([first, *others]) if others else first).selectExpr(
         "doc_id",
         "n_words",
         f"{_WORDS_COVERED} AS n_hit",
-        "item_ids",
+        "sort_array(array_distinct(item_ids)) AS item_ids",
         "coalesce(array_max(matches.n_words), 0) AS longest_match",
         "matches",
     )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs`` for whose id :func:`find_contamination` finds no match.
+    """The rows of ``docs`` in which :func:`find_contamination` finds no match.
 
-    They keep all their columns. Rows that share an id, or have none, go together if one has a
-    match.
+    They keep all their columns. Each row is judged by its own text, whatever its id, and nothing is
+    shuffled. What one block of the benchmark leaves is stored before the next block searches it.
     """
-    return frames.without(docs, find_contamination(docs, benchmark, window).where("n_hit > 0"))
+    blocks, scratch = _blocks(benchmark, window), Scratch()
+    kept = frames.keep_where(docs, next(blocks).is_clean)
+    for block in blocks:
+        docs = scratch.replace(docs, kept)
+        kept = frames.keep_where(docs, block.is_clean)
+    return kept
+
+
+def _merged(passes: list[DataFrame]) -> DataFrame:
+    """The findings of several blocks as those of one, with repeated rows as often as in each."""
+    by_document = reduce(DataFrame.union, passes).groupBy("doc_id", "digest", "n_words")
+    merged = by_document.agg(
+        F.expr("flatten(collect_set(item_ids)) AS item_ids"),
+        F.expr("sort_array(flatten(collect_set(matches))) AS matches"),
+        F.expr(f"count(*) DIV {len(passes)} AS n_rows"),
+    )
+    return merged.withColumn("copy", F.expr("explode(sequence(1, n_rows))"))
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
+def _blocks(benchmark: DataFrame, window: int) -> Iterator[_Block]:
+    """The benchmark, a block at a time; an empty one is one block."""
+    if window < 1:
+        raise ValueError("window must be positive")
     items = benchmark.select(F.col("item_id").cast("string"), frames.valid_text()).fillna("")
     block, size = set(), 0
     for item_id, text in items.toLocalIterator():
         item_size = len(f"{item_id} {text}".encode())
         if block and size + item_size > BLOCK_BYTES:
-            yield sorted(block)
+            yield _Block(sorted(block), window)
             block, size = set(), 0
         block.add((item_id, text))
         size += item_size
-    yield sorted(block)
+    yield _Block(sorted(block), window)
 
 
 class _Block:
@@ -117,8 +128,7 @@ class _Block:
     def search(self, shard: pa.RecordBatch) -> frames.Columns:
         """The findings for one shard of documents."""
         words = _words(shard["text"])
-        symbols = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy() + 1
-        index = SuffixArray(symbols, words.bounds, int(np.diff(self.bounds).max(initial=1)))
+        index = self._index(words)
         windows, endings = self._descend(index)
         longest, suffix = _longest_by_position(index, endings)
         document = arrays.owners(words.bounds)
@@ -143,6 +153,19 @@ class _Block:
             "matches": arrays.lists_by_owner(matches, document[starts], len(shard)),
         }
 
+    def is_clean(self, texts: pa.Array) -> np.ndarray:
+        """Whether each text of a shard is free of all windows."""
+        words = _words(texts)
+        index = self._index(words)
+        windows, _ = self._descend(index)
+        is_hit = np.zeros(len(index.symbols), bool)
+        is_hit[index.order] = arrays.covered(windows[:, 0], windows[:, 1], len(index.order))
+        return arrays.row_sums(is_hit, words.bounds) == 0
+
+    def _index(self, words: strings.Words) -> SuffixArray:
+        symbols = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy() + 1
+        return SuffixArray(symbols, words.bounds, int(np.diff(self.bounds).max(initial=1)))
+
     def _descend(self, index: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
         """Narrow the range of every test suffix one word at a time.
 

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from cellwake.llm.kernels import strings
 from cellwake.session import set_unless_configured
-from cellwake.sources.workspace import materialize
 
 CHUNK_BYTES = 4 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -47,27 +46,46 @@ def map_chunks(
     """
     wanted = to_arrow_schema(StructType.fromDDL(schema))
     set_unless_configured(rows.sparkSession, {_BATCH_BYTES_SETTING: str(CHUNK_BYTES)})
-    # Spark ends a batch after the row that reaches the limit; that row needs no chunk of its own.
-    limit = CHUNK_BYTES * 9 // 8
-
-    def sizes(batch: pa.RecordBatch) -> np.ndarray:
-        if sized_by is None:
-            return np.ones(len(batch), np.int64)
-        is_list = pa.types.is_list(batch[sized_by].type)
-        size_of = pc.list_value_length if is_list else pc.binary_length
-        return size_of(batch[sized_by]).fill_null(0).to_numpy()
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in strings.slices(sizes(batch), limit):
+            sizes = _sizes(batch[sized_by]) if sized_by else np.ones(len(batch), np.int64)
+            for part in _chunks(sizes):
                 made = work(batch[part])
                 yield pa.record_batch([made[name] for name in wanted.names], schema=wanted)
-            # Python workers are reused, and would keep the peak of their most demanding task.
-            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
 
+def keep_where(docs: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text ``passes``, judged in chunks as above.
+
+    Only the texts travel to Python, and nothing is shuffled however many rows go.
+    """
+    set_unless_configured(docs.sparkSession, {_BATCH_BYTES_SETTING: str(CHUNK_BYTES)})
+
+    @F.arrow_udf("boolean")
+    def judge(batch: pa.Array) -> pa.Array:
+        verdicts = np.zeros(len(batch), bool)
+        for part in _chunks(_sizes(batch)):
+            verdicts[part] = passes(batch[part])
+        return pa.array(verdicts)
+
+    return docs.where(judge(valid_text()))
+
+
+def _sizes(column: pa.Array) -> np.ndarray:
+    size_of = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    return size_of(column).fill_null(0).to_numpy()
+
+
+def _chunks(sizes: np.ndarray) -> Iterator[slice]:
+    # Spark ends a batch after the row that reaches the limit; that row needs no chunk of its own.
+    yield from strings.slices(sizes, CHUNK_BYTES * 9 // 8)
+    # Python workers are reused, and would keep the peak of their most demanding task.
+    pa.default_memory_pool().release_unused()
+
+
 def document_key() -> Column:
     """What identifies and orders documents: the id, a null id last, and then a hash of the text.
 
@@ -83,12 +101,3 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
-
-
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``rejected``.
-
-    The ids are stored first, so Spark knows their size and shuffles texts only if they are many.
-    """
-    ids = materialize(rejected.select("doc_id").distinct())
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")

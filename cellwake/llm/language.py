@@ -48,6 +48,16 @@ class LanguageModel:
                 by_word[some, part] = graph.log_likelihoods(self.log_probabilities[some].T.copy()).T
         return np.column_stack([arrays.row_sums(row[which], bounds) for row in by_word])
 
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The most likely language of each text, and its posterior."""
+        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        if self.languages:
+            has_letter = strings.contains(texts, r"\pL")
+            evidence = self.log_likelihoods(texts)[has_letter]
+            names[has_letter] = np.array(self.languages, object)[evidence.argmax(axis=1)]
+            scores[has_letter] = 1 / np.exp(evidence - evidence.max(axis=1)[:, None]).sum(axis=1)
+        return names, scores
+
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different words as the vocabulary spells them, their occurrences, and text bounds."""
@@ -140,12 +150,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict(chunk: pa.RecordBatch) -> frames.Columns:
-        names, scores = np.full(len(chunk), UNDETERMINED, object), np.zeros(len(chunk))
-        if model.languages:
-            has_letter = strings.contains(chunk["text"], r"\pL")
-            evidence = model.log_likelihoods(chunk["text"])[has_letter]
-            names[has_letter] = np.array(model.languages, object)[evidence.argmax(axis=1)]
-            scores[has_letter] = 1 / np.exp(evidence - evidence.max(axis=1)[:, None]).sum(axis=1)
+        names, scores = model.predict(chunk["text"])
         return {"doc_id": chunk["doc_id"], "lang_pred": names, "score": scores}
 
     schema = "doc_id long, lang_pred string, score double"
@@ -155,8 +160,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose language is identified with at least ``min_score``.
 
-    They keep all their columns. Rows that share an id, or have none, go together if one is
-    rejected.
+    They keep all their columns. Each row is judged by its own text, whatever its id, in one pass
+    without a shuffle.
     """
-    unsure = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
-    return frames.without(docs, identify(docs, model).where(unsure))
+
+    def is_identified(texts: pa.Array) -> np.ndarray:
+        names, scores = model.predict(texts)
+        return (names != UNDETERMINED) & (scores >= min_score)
+
+    return frames.keep_where(docs, is_identified)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -64,6 +65,9 @@ def test_matches_equal_brute_force(spark, monkeypatch, block_bytes):
         assert set(row.matches) <= expected
         reported = {(match.start, match.start + match.n_words) for match in row.matches}
         assert reported == outermost if block_bytes > 1000 else reported >= outermost
+    kept = decontamination.decontaminate(corpus.documents(spark, rows), benchmark, 6).collect()
+    assert 0 < len(kept) < len(rows)
+    assert Counter(row.doc_id for row in kept) == Counter(r.doc_id for r in found if not r.n_hit)
 
 
 def test_only_documents_with_a_whole_window_are_removed(spark):
