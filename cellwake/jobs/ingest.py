@@ -74,14 +74,21 @@ def ingest_folder(
 ) -> DataFrame:
     """Load the files under ``landing`` that the ledger does not list, and return all records."""
     ledger = read_ledger(spark, output)
-    known_as = F.array("file_name", exports.folder_label(F.col("file_name")))
-    loaded = ledger.select(F.explode(known_as).alias("file_name"))
-    new_files = exports.list_exports(spark, landing).join(loaded, "file_name", "left_anti")
-    since = new_files.agg(F.unix_micros(F.min("landed_ts"))).first()[0]
-    if since is not None:
+    last_batch = ledger.agg(F.max("batch")).first()[0]
+    if last_batch is None:
+        load_batch(exports.read_export_lines(spark, landing, line_sep=line_sep), 0, output)
+    elif (since := _first_new_landing(landing, ledger)) is not None:
         # The test on the time keeps the scan from opening the older files, which are all loaded.
         lines = exports.read_export_lines(spark, landing, line_sep=line_sep)
         recent = lines.where(F.unix_micros("landed_ts") >= since)
-        batch = ledger.selectExpr("coalesce(max(batch) + 1, 0)").first()[0]
-        load_batch(recent.join(ledger, "file_name", "left_anti"), batch, output)
+        load_batch(recent.join(ledger, "file_name", "left_anti"), last_batch + 1, output)
     return read_records(spark, output)
+
+
+def _first_new_landing(landing: str, ledger: DataFrame) -> int | None:
+    """When, in microseconds, the earliest of the files landed that the ledger does not list."""
+    known_as = F.array("file_name", exports.folder_label(F.col("file_name")))
+    loaded = ledger.select(F.explode(known_as).alias("file_name"))
+    files = exports.list_exports(ledger.sparkSession, landing)
+    new_files = files.join(loaded, "file_name", "left_anti")
+    return new_files.agg(F.unix_micros(F.min("landed_ts"))).first()[0]
