@@ -15,13 +15,16 @@ from cellwake.llm import frames, prefix_doubling
 from cellwake.sources.workspace import Scratch, materialize
 
 
-def deduplicate_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def deduplicate_lines(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_copies: int = 3
+) -> DataFrame:
     """Delete every run of lines that repeats an earlier run: one row per input row.
 
     Lines end at ``\\n`` and are compared exactly. *Earlier* means a lower ``doc_id`` (null last),
     or an earlier start in the same document, so the first copy of every line survives. A run counts
-    if it has at least ``min_lines`` lines and ``min_chars`` characters without the line ends; this
-    spares blank lines, closing braces and short phrases that merely coincide.
+    if it has at least ``min_lines`` lines, and either ``min_chars`` characters without the line
+    ends or a frequent line: one that is not blank and occurs ``min_copies`` times in the corpus.
+    So the length only spares blank lines and rare short phrases that merely coincide.
 
     Returns ``doc_id``, the remaining ``text``, ``n_lines``, ``n_lines_removed`` and ``runs``: each
     maximal deleted run's ``first_line`` (from 0) and ``n_lines``, and the ``source_doc_id`` and
@@ -33,38 +36,57 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1)
     Other columns are ignored, and an empty table gives no rows.
     """
     rows = frames.texts(docs)
-    return _with_outcome(rows, "outcome", min_chars, min_lines).select("doc_id", "outcome.*")
+    outcomes = _with_outcome(rows, "outcome", min_chars, min_lines, min_copies)
+    return outcomes.select("doc_id", "outcome.*")
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_copies: int = 3
+) -> DataFrame:
     """``docs`` with the texts of :func:`deduplicate_lines` and, if present, ``n_chars`` to match.
 
     A document is dropped if the deletions leave nothing of it but white space.
     """
     name = frames.unused_name(docs, "outcome")
     text, is_changed = F.col(name)["text"], F.col(name)["n_lines_removed"] > 0
-    rows = _with_outcome(docs, name, min_chars, min_lines).where(~is_changed | text.rlike(r"\S"))
+    rows = _with_outcome(docs, name, min_chars, min_lines, min_copies)
+    rows = rows.where(~is_changed | text.rlike(r"\S"))
     if "n_chars" in docs.columns:
         n_chars = F.length(text).cast(docs.schema["n_chars"].dataType)
         rows = rows.withColumn("n_chars", F.when(is_changed, n_chars).otherwise(F.col("n_chars")))
     return rows.withColumn("text", text).drop(name)
 
 
-def maximal_repeats(docs: DataFrame) -> DataFrame:
-    """Per ``document`` that repeats an earlier line: its maximal repeated ``runs`` of any size."""
+def maximal_repeats(docs: DataFrame, min_copies: int = 3) -> DataFrame:
+    """Per ``document`` that repeats an earlier line: its maximal repeated ``runs`` of any size.
+
+    A run ``has_frequent_line`` if a line of it is not blank and occurs ``min_copies`` times.
+    """
     with Scratch() as scratch:
         lines = scratch.table(_stretches(docs, scratch))
         symbols = lines.select("position", "symbol", "start", "stop")
         suffixes = prefix_doubling.suffix_array(symbols, scratch)
-        matches = prefix_doubling.longest_earlier_matches(suffixes, scratch).join(lines, "position")
+        copies = lines.where("NOT is_blank").groupBy("symbol").count()
+        frequent = scratch.table(copies.where(F.col("count") >= min_copies))
+        matches = prefix_doubling.longest_earlier_matches(suffixes, scratch).join(
+            lines.join(frequent, "symbol", "left"), "position"
+        )
         end = F.col("position") + F.col("shared")
         previous_end = F.lag(end, 1, -1).over(Window.partitionBy("document").orderBy("position"))
-        maximal = matches.withColumn("is_maximal", end > previous_end).where("is_maximal")
+        backwards = Window.partitionBy("document").orderBy(F.desc("position"))
+        next_frequent = F.min(F.expr("if(count IS NULL, NULL, position)")).over(backwards)
+        maximal = matches.withColumns(
+            {
+                "is_maximal": end > previous_end,
+                "has_frequent_line": F.coalesce(next_frequent, end) < end,
+            }
+        ).where("is_maximal")
         sources = lines.selectExpr(
             "position AS source", "doc_id AS source_doc_id", "line AS source_line"
         )
         run = F.expr(
-            "struct(line AS first_line, int(shared) AS n_lines, source_doc_id, source_line)"
+            "struct(line AS first_line, int(shared) AS n_lines, source_doc_id, source_line, "
+            "has_frequent_line)"
         )
         by_document = maximal.join(sources, "source").groupBy("document")
         return materialize(by_document.agg(F.sort_array(F.collect_list(run)).alias("runs")))
@@ -76,7 +98,8 @@ def _stretches(docs: DataFrame, scratch: Scratch) -> DataFrame:
     split = keyed.select(
         "doc_id", "document", F.posexplode(F.split("text", "\n")).alias("line", "text")
     )
-    lines = scratch.table(split.withColumn("symbol", F.unhex(F.md5("text"))).drop("text"))
+    described = {"symbol": F.unhex(F.md5("text")), "is_blank": ~F.col("text").rlike(r"\S")}
+    lines = scratch.table(split.withColumns(described).drop("text"))
     repeated = scratch.table(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
     numbered = (
         lines.join(repeated, "symbol", "left_semi")
@@ -91,15 +114,19 @@ def _stretches(docs: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _with_outcome(docs: DataFrame, name: str, min_chars: int, min_lines: int) -> DataFrame:
+def _with_outcome(
+    docs: DataFrame, name: str, min_chars: int, min_lines: int, min_copies: int
+) -> DataFrame:
     """``docs`` with a struct column ``name`` that describes the deletions and what they leave."""
     document, lines, runs = (frames.unused_name(docs, n) for n in ("document", "lines", "runs"))
-    repeats = maximal_repeats(docs).toDF(document, runs)
+    repeats = maximal_repeats(docs, min_copies).toDF(document, runs)
 
     def counts(run: Column) -> Column:
         content = F.array_join(F.slice(lines, run["first_line"] + 1, run["n_lines"]), "")
-        return (run["n_lines"] >= min_lines) & (F.length(content) >= min_chars)
+        is_no_coincidence = run["has_frequent_line"] | (F.length(content) >= min_chars)
+        return (run["n_lines"] >= min_lines) & is_no_coincidence
 
+    counting = F.filter(F.coalesce(runs, F.array()), counts)
     lines_of_run = "run -> sequence(run.first_line, run.first_line + run.n_lines - 1)"
     deleted = f"flatten(transform({runs}, {lines_of_run}))"
     kept = f"array_except(sequence(0, size({lines}) - 1), {deleted})"
@@ -114,7 +141,7 @@ def _with_outcome(docs: DataFrame, name: str, min_chars: int, min_lines: int) ->
         docs.withColumn(document, frames.document_key())
         .join(repeats, document, "left")
         .withColumn(lines, F.split("text", "\n"))
-        .withColumn(runs, F.filter(F.coalesce(runs, F.array()), counts))
+        .withColumn(runs, F.transform(counting, lambda run: run.dropFields("has_frequent_line")))
         # A generator keeps later filters from being pushed down and splitting the text per line.
         .withColumn(name, F.explode_outer(F.array(outcome)))
         .drop(document, lines, runs)

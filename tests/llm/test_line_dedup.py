@@ -4,20 +4,25 @@ import random
 from collections import Counter
 from os.path import commonprefix
 
+import pytest
+
 from cellwake.llm import line_dedup, prefix_doubling
 from cellwake.sources.workspace import Scratch
 from tests.llm import corpus
 
 
-def brute_force(rows, min_chars, min_lines):
+def brute_force(rows, min_chars, min_lines, min_copies):
     """For each document its remaining text, its counts of lines and its maximal deleted runs."""
     earlier, outcomes = [], {}
+    copies = Counter(line for _, text in set(rows) for line in (text or "").split("\n"))
+    frequent = {line for line, n in copies.items() if line.strip() and n >= min_copies}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines, runs, reach = [] if text is None else text.split("\n"), [], 0
         for start in range(len(lines)):
             size = max((len(commonprefix([lines[start:], other])) for other in earlier), default=0)
             n_chars = len("".join(lines[start : start + size]))
-            if start + size > reach and size >= min_lines and n_chars >= min_chars:
+            counts = n_chars >= min_chars or frequent.intersection(lines[start : start + size])
+            if start + size > reach and size >= min_lines and counts:
                 runs.append((start, size))
             reach = max(reach, start + size)
             earlier.append(lines[start:])
@@ -42,7 +47,8 @@ def test_the_ranks_sort_the_suffixes(spark):
     assert found == sorted(text[place:] for text in texts for place in range(len(text)))
 
 
-def test_maximal_runs_and_deletions_equal_brute_force(spark):
+@pytest.mark.parametrize("min_copies", [3, 10_000])
+def test_maximal_runs_and_deletions_equal_brute_force(spark, min_copies):
     rng = random.Random(5)
     pool = ["", "}", "ab", "ab", "abc", "a long line é漢", "another long line"]
     bodies = [rng.choices(pool, k=rng.randint(1, 24)) for _ in range(25)]
@@ -50,9 +56,9 @@ def test_maximal_runs_and_deletions_equal_brute_force(spark):
     bodies += [bodies[0], ["q"] * 21, ["q"] * 29, [*bodies[1][:5], "only here", *bodies[1][5:]]]
     rows = corpus.with_odd_rows(map("\n".join, bodies))
     found = line_dedup.deduplicate_lines(
-        corpus.documents(spark, rows).repartition(5), 12, 2
+        corpus.documents(spark, rows).repartition(5), 12, 2, min_copies
     ).collect()
-    expected = brute_force(rows, min_chars=12, min_lines=2)
+    expected = brute_force(rows, min_chars=12, min_lines=2, min_copies=min_copies)
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
     assert {row.doc_id: (*row[:4], [run[:2] for run in row.runs]) for row in found} == expected
     lines = {doc_id: (text or "").split("\n") for doc_id, text in rows}
@@ -70,13 +76,27 @@ def test_a_line_in_most_documents_stays_only_in_the_first(spark):
     docs = corpus.documents(spark, reversed(rows))
     kept = line_dedup.without_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
-    expected = {i: f"own line {i}\nThanks" for i in range(300)} | {
-        0: rows[0][1], 301: None, 302: ""
-    }
+    expected = {i: f"own line {i}" for i in range(300)} | {0: rows[0][1], 301: None, 302: ""}
     found = kept.collect()
     assert {row.doc_id: row.text for row in found} == expected
     assert all(row.n_chars == len(row.text) and row.runs == "extra" for row in found if row.text)
 
 
+def test_short_lines_go_if_frequent_and_stay_if_blank_or_rare(spark):
+    rows = [(i, f"a{i}\nRead more\nb{i}\n\nc{i}\n \nd{i}") for i in range(3)]
+    rows += [(3, "Yes\ne"), (4, "f\nYes"), (4, "f\nYes")]
+    rows += [(5, "g\nor\nRead more"), (6, "or\nRead more\nh")]
+    found = line_dedup.deduplicate_lines(corpus.documents(spark, rows)).collect()
+    assert {row.doc_id: (row.text, list(map(tuple, row.runs))) for row in found} == {
+        0: (rows[0][1], []),
+        1: ("a1\nb1\n\nc1\n \nd1", [(1, 1, 0, 1)]),
+        2: ("a2\nb2\n\nc2\n \nd2", [(1, 1, 0, 1)]),
+        3: ("Yes\ne", []),
+        4: ("f\nYes", []),
+        5: ("g\nor", [(2, 1, 0, 1)]),
+        6: ("h", [(0, 2, 5, 1)]),
+    }
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert line_dedup.deduplicate_lines(corpus.documents(spark, [])).collect() == []
