@@ -2,8 +2,9 @@
 
 The article is the page's main run of unique text. It is anchored in the *flow* with the most text
 that other pages of the host lack; a flow is a container together with its like siblings. From there
-the run extends until boilerplate ends it, and the boilerplate within it is removed. Markup settles
-what repetition cannot show, since comments and adverts differ from page to page.
+the run extends until boilerplate ends it, taking in a lead and further parts in containers of their
+own, and the boilerplate within it is removed. Markup settles what repetition cannot show, since
+comments and adverts differ from page to page.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from cellwake.llm.kernels.page_tree import HEADINGS, Block, Element, Page
 MOSTLY = 0.7
 # Repeated text weighs this much against unique text, so that copies of an article still find it.
 _REPEATED_WEIGHT = 0.05
-# Text right after the headline is the article, not its lead, from this many unique characters on.
+# Text between the headline and the heaviest flow starts the article from so many unique characters.
 _LEAD_CHARS = 400
 
 
@@ -47,11 +48,19 @@ class Article:
         content = [i for i in content if self._elements[i] in self._declared] or content
         if not content:
             return []
-        flow = self._main_flow(content)
+        flow, heaviest = self._main_flows(content)
         own = [i for i in content if self._flows[i] is flow]
         if flow not in self._declared and all(self._is_pervasive[i] for i in own):
             return []
-        run = self._run_around(own)
+        root = flow
+        while root in self._declared and not root.is_article:
+            root = root.parent
+        if root.tag == b"article":
+            inside = self._within([root])
+            content = [i for i in content if self._elements[i] in inside]
+        if flow is not heaviest:
+            own = sorted({*own, *self._continuation(own, heaviest, content)})
+        run = self._run_around(sorted({*own, *self._further_parts(own, content)}), root)
         return [self._page.blocks[i] for i in (*self._headline(run), *run)]
 
     def _within(self, roots: Iterable[Element]) -> set[Element]:
@@ -61,8 +70,11 @@ class Article:
                 found.add(element)
         return found
 
-    def _main_flow(self, content: list[int]) -> Element:
-        """The heaviest flow, unless a fair one comes between a unique headline and it."""
+    def _main_flows(self, content: list[int]) -> tuple[Element, Element]:
+        """The flow that starts the article, and the heaviest one.
+
+        They differ if a fair flow comes between a unique headline and the heaviest.
+        """
         weights = Counter()
         for i in content:
             weights[self._flows[i]] += self._weights[i]
@@ -72,21 +84,56 @@ class Article:
             if self._is_heading[i]:
                 after_headline |= self._elements[i].tag == b"h1" and not self._is_common[i]
             elif after_headline and weights[flow] >= min(most / 3, _LEAD_CHARS):
-                return flow
-        return heaviest
+                return flow, heaviest
+        return heaviest, heaviest
 
-    def _run_around(self, own: list[int]) -> list[int]:
-        """The text within and next to the main flow; of an ``article`` element, all of its text."""
-        blocks, flow = self._page.blocks, self._flows[own[0]]
-        root = flow
-        while root in self._declared and not root.is_article:
-            root = root.parent
+    def _continuation(self, lead: list[int], heaviest: Element, content: list[int]) -> list[int]:
+        """The unique blocks from the lead up to the heaviest flow, and that flow's blocks.
+
+        A repeated heading that opens a box or a list around that flow, as over readers' comments,
+        ends the article instead.
+        """
+        body = [i for i in content if self._flows[i] is heaviest]
+        if not body:
+            return []
+        end, boxes = body[0], _around(heaviest.parent)
+        if all(self._elements[i].container is heaviest for i in body):
+            boxes -= _around(self._elements[lead[0]])
+        for i in range(max((i for i in lead if i < end), default=end), end):
+            if self._is_heading[i] and self._is_common[i] and self._elements[i].container in boxes:
+                end, body = i, []
+                break
+        return [*(i for i in content if lead[0] < i < end and self._is_prose(i)), *body]
+
+    def _further_parts(self, own: list[int], content: list[int]) -> list[int]:
+        """The paragraphs in like siblings that only furniture separates from ``own``."""
+        kinds = {_kind(self._flows[i]) for i in own if not _stands_alone(self._flows[i])}
+        flows, allowed, parts = {self._flows[i] for i in own}, set(content), []
+        flows |= {
+            self._flows[i]
+            for i in content
+            if _kind(self._flows[i]) in kinds
+            and self._elements[i] is not self._elements[i].container
+            and self._is_prose(i)
+        }
+        (headline,) = self._headline(own) or own[:1]
+        for side in (range(own[0] - 1, headline, -1), range(own[-1] + 1, len(self._flows))):
+            unmarked = (i for i in side if not self._is_furniture[i])
+            parts += takewhile(lambda i: i in allowed and self._flows[i] in flows, unmarked)
+        return parts
+
+    def _is_prose(self, i: int) -> bool:
+        return not self._is_common[i] and self._page.blocks[i].link_share < MOSTLY
+
+    def _run_around(self, own: list[int], root: Element) -> list[int]:
+        """The text within and next to ``own``; of an ``article`` element, all of its text."""
+        blocks, flows = self._page.blocks, {self._flows[i] for i in own}
         inside = self._within([root, *(self._elements[i].container for i in own)])
         unique_chars = sum(len(blocks[i].text) for i in own if not self._is_common[i])
         is_copy = 10 * unique_chars < sum(len(blocks[i].text) for i in own)
 
         def is_text(i: int) -> bool:
-            in_flow, is_heading = self._flows[i] is flow, self._is_heading[i]
+            in_flow, is_heading = self._flows[i] in flows, self._is_heading[i]
             if self._elements[i] not in inside or (self._is_furniture[i] and not is_heading):
                 return False
             may_be_link = is_heading or (in_flow and self._elements[i].tag == b"p")
@@ -121,6 +168,23 @@ def _weight(block: Block, common: float, pervasive: float) -> float:
     return len(block.text) * (1.01 - block.link_share) * uniqueness
 
 
+def _around(element: Element | None) -> set[Element]:
+    """``element`` and the elements that enclose it."""
+    found = set()
+    while element is not None:
+        found.add(element)
+        element = element.parent
+    return found
+
+
+def _kind(container: Element) -> tuple:
+    return container.parent, container.tag, container.classes
+
+
+def _stands_alone(container: Element) -> bool:
+    return container.tag == b"td" or container.is_article
+
+
 def _flows(elements: Sequence[Element]) -> list[Element]:
     """The flow of each block, named after its first container.
 
@@ -130,8 +194,7 @@ def _flows(elements: Sequence[Element]) -> list[Element]:
     first, flow_of = {}, {}
     for container, n_blocks in Counter(element.container for element in elements).items():
         joins = container.tag == b"section" or container.classes or n_blocks == 1
-        stands_alone = container.tag == b"td" or container.is_article or not joins
-        kind = container if stands_alone else (container.parent, container.tag, container.classes)
+        kind = container if _stands_alone(container) or not joins else _kind(container)
         flow_of[container] = first.setdefault(kind, container)
     return [flow_of[element.container] for element in elements]
 

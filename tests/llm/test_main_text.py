@@ -82,6 +82,30 @@ def test_markup_is_read_like_a_browser_does(markup, expected):
     assert alone(markup) == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<h1>T</h1><div class=intro><p>{0}</div><div class=body><p>{1}<p>{2}<p>{3}<p>{4}</div>",
+        """<div class=top><h1>T</h1><p>{0}</div><div class=ad>Buy</div><div class=more><p>{1}</div>
+        <div class=wrap><div class=body><p>{2}<p>{3}<p>{4}</div></div>""",
+        """<h1>T</h1><div><p>{0}<p>{1}</div><div><p>{2}<p>{3}</div><aside>Buy</aside>
+        <div><p>{4}</div>""",
+    ],
+    ids=["intro", "interrupted", "classless"],
+)
+def test_a_lead_is_followed_by_the_whole_body(layout):
+    rng = random.Random(18)
+    texts = [corpus.prose(rng, size) for size in (200, 10, 20_000, 30, 30)]
+    texts[0] = texts[0][:499] + "."
+    markup = f"<div class=post>{layout.format(*texts)}</div><div class=other><p>Elsewhere</div>"
+    assert alone(markup).split("\n") == ["T", *texts]
+
+
+def test_an_article_element_does_not_continue_into_a_longer_one():
+    first, second = (corpus.prose(random.Random(size), size) for size in (100, 1000))
+    assert alone(f"<article><h1>T</h1><p>{first}</article><article><p>{second}") == f"T\n{first}"
+
+
 def test_markup_alone_cannot_find_the_article_in_a_soup_of_divs():
     ((_, markup, expected),) = site("soup", LAYOUTS["soup"], 1, random.Random(16))
     assert alone(markup) != expected
