@@ -9,19 +9,24 @@ A large host is split into shards, yet its counts are exact (Savasere, Omiecinsk
 a substring that a share of all pages has, has that share in some shard. So the shards' suffix
 arrays propose substrings, all shards count them, and a third pass extracts the texts. The passes
 read one shuffle of the pages, and the result does not depend on the sharding.
+
+A host may have many templates, none on a large share of its pages. So every *passage* (the text
+between two tags) is counted as well: over the host, and within each path section and layout.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cellwake.llm import frames
+from cellwake.llm.kernels import passages
 from cellwake.llm.kernels.article import MOSTLY, Article
 from cellwake.llm.kernels.page_tree import Page
 from cellwake.llm.kernels.token_stream import TokenStream
@@ -35,7 +40,15 @@ TASK_BYTES = 8 << 20
 MAX_TASKS = 100_000
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_SECTION = _HOST + r"[^/?#]*(?:/([^/?#]+)/[^?#])?"
+# A layout is a page's language and its set of container classes, without serial numbers.
+_LAYOUT = (
+    r"(?i)<(?:html(?=\s)[^<>]*?\slang|(?:div|section|main|article|aside|td)(?=\s)[^<>]*?\sclass)"
+    r"""\s*=\s*["']?([^"'<>\d]*+(?:\d(?!\d))?)"""
+)
+_GROUPS = {"n_section": ["section"], "n_layout": ["layout"], "n_both": ["section", "layout"]}
 _SHARD = ("task", "host", "shard")
+_PASSAGES = "host string, shard long, section int, layout int, passage long, is_long boolean, n int"
 _PROPOSALS = "host string, window long"
 _COUNTS = "host string, window long, n_having long"
 _TEXTS = "page_id long, url string, text string, n_blocks long, n_template_blocks long"
@@ -47,12 +60,17 @@ class Repetition:
 
     Anywhere on a page it takes ``common_share`` of the host's distinct pages, and two at least.
     Among an article's own paragraphs it takes ``pervasive_share`` and ``pervasive_pages``.
+
+    For a passage on ``pervasive_pages`` pages, the shares also count within a path section, a
+    layout, or both. Outside the article's own paragraphs, a passage of ``min_tokens`` tokens needs
+    no share at all once it is on ``recurrent_pages`` pages, however large the host is.
     """
 
     min_tokens: int = 6
     common_share: float = 0.3
     pervasive_share: float = 0.8
     pervasive_pages: int = 5
+    recurrent_pages: int = 10
 
 
 def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
@@ -70,16 +88,16 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     Pages of any size are read whole, and of equally large runs of text the first is the article.
     Repeated rows get equal results. Other columns are ignored, and an empty table gives no rows.
     """
-    sharded, hosts = _shard(pages)
+    sharded, hosts, groups = _shard(pages)
     shards = materialize(sharded.select("host", "shard").distinct())
     passes, n_tasks = _Passes(repetition), _n_tasks(hosts)
     by_shard = _deal(sharded, n_tasks)
 
-    def with_each_shard(by_host: DataFrame):
-        return by_shard.cogroup(_deal(by_host.join(shards, "host"), n_tasks))
+    def with_each_shard(rows: DataFrame):
+        return by_shard.cogroup(_deal(rows, n_tasks))
 
     proposed = by_shard.applyInArrow(lambda rows: passes.propose(rows), _PROPOSALS)
-    counted = with_each_shard(proposed.distinct()).applyInArrow(
+    counted = with_each_shard(proposed.distinct().join(shards, "host")).applyInArrow(
         lambda rows, windows: passes.count(rows, windows), _COUNTS
     )
     totals = counted.groupBy("host", "window").agg(F.sum("n_having").alias("n_having"))
@@ -90,8 +108,41 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
         .where((n_having >= 2) & (share >= repetition.common_share))
         .select("host", "window", is_pervasive.alias("is_pervasive"))
     )
-    return with_each_shard(template).applyInArrow(
-        lambda rows, windows: passes.extract(rows, windows), _TEXTS
+    listed = by_shard.applyInArrow(lambda rows: passes.list_passages(rows), _PASSAGES)
+    repeats = template.join(shards, "host").unionByName(
+        _recurrent(listed, groups, repetition, n_tasks), allowMissingColumns=True
+    )
+    return with_each_shard(repeats).applyInArrow(
+        lambda rows, repeats: passes.extract(rows, repeats), _TEXTS
+    )
+
+
+def _recurrent(
+    listed: DataFrame, groups: DataFrame, repetition: Repetition, n_tasks: int
+) -> DataFrame:
+    """The passages that recur on a host, judged for each shard, section and layout having them."""
+    having = {
+        f"{size}_having": F.sum("n").over(Window.partitionBy("passage", "host", *keys))
+        for size, keys in _GROUPS.items()
+    }
+
+    def reaches(share: float) -> Column:
+        least = repetition.pervasive_pages
+        tests = (f"{n}_having >= {least} AND {n}_having / {n} >= {share}" for n in _GROUPS)
+        return F.expr(f"coalesce({' OR '.join(tests)}, false)")
+
+    is_recurrent = F.col("is_long") & (F.col("n_having") >= repetition.recurrent_pages)
+    return (
+        listed.repartition(n_tasks, "passage", "host")
+        .withColumn("n_having", F.sum("n").over(Window.partitionBy("passage", "host")))
+        .where(F.col("n_having") >= repetition.pervasive_pages)
+        .withColumns(having)
+        .join(groups, ["host", "section", "layout"], "left")
+        .select(
+            *("host", "shard", "section", "layout", "passage", "n_having"),
+            (is_recurrent | reaches(repetition.common_share)).alias("is_common"),
+            reaches(repetition.pervasive_share).alias("is_pervasive"),
+        )
     )
 
 
@@ -107,17 +158,20 @@ def _deal(rows: DataFrame, n_tasks: int) -> GroupedData:
     return rows.withColumn("task", task).repartitionById(n_tasks, "task").groupBy(*_SHARD)
 
 
-def _shard(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pages with ``host`` and ``shard``, and each host's distinct ``n_pages`` and ``size``.
+def _shard(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sharded pages, each host's distinct ``n_pages`` and ``size``, and its groups' pages.
 
     Equal pages share a shard, where they count once. If they would overflow it, all but the first
     are spread over shards with negative numbers, which take no part in counting.
     """
+    classes = F.regexp_extract_all("html", F.lit(_LAYOUT))
     rows = pages.select(
         F.col("page_id").cast("long"), frames.valid_text("url"), frames.valid_text("html")
     ).withColumns(
         {
             "host": F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)),
+            "section": F.hash(F.regexp_extract("url", _SECTION, 2)),
+            "layout": F.hash(F.sort_array(F.array_distinct(classes))),
             "digest": F.xxhash64("html"),
             "row": F.xxhash64("page_id", "url"),
         }
@@ -126,7 +180,11 @@ def _shard(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     with Scratch() as scratch:
         distinct = scratch.table(
             rows.groupBy("host", "digest").agg(
-                F.sum(size).alias("size"), F.min("row").alias("first_row"), F.count("*").alias("n")
+                F.sum(size).alias("size"),
+                F.expr("min(row) AS first_row"),
+                F.expr("count(*) AS n"),
+                F.expr("min_by(section, row) AS section"),
+                F.expr("min(layout) AS layout"),
             )
         )
         floods = distinct.where(f"n > 1 AND size > {SHARD_BYTES}").selectExpr(
@@ -138,7 +196,10 @@ def _shard(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.expr("sum(size) AS size"),
             F.expr(f"least({by_size}, count(*) DIV {MIN_SHARD_PAGES}) AS n_shards"),
         )
-        floods, hosts = materialize(floods), materialize(hosts)
+        sizes = {n: F.sum("count").over(Window.partitionBy("host", *_GROUPS[n])) for n in _GROUPS}
+        groups = distinct.groupBy("host", "section", "layout").count().withColumns(sizes)
+        groups = groups.where("n_section > 1 OR n_layout > 1").drop("count")
+        floods, hosts, groups = materialize(floods), materialize(hosts), materialize(groups)
     split_hosts = materialize(hosts.where("n_shards > 1").select("host", "n_shards"))
     spare = "-1 - shiftrightunsigned(xxhash64(digest, pmod(row, n_spare)), 2)"
     sharded = (
@@ -148,17 +209,20 @@ def _shard(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
             "host",
             f"if(row != first_row, {spare}, pmod(digest, coalesce(n_shards, 1))) AS shard",
             "n_shards IS NOT NULL AS is_split",
+            "section",
+            "layout",
+            "row",
             "page_id",
             "url",
             "coalesce(html, '') AS html",
         )
     )
-    return sharded, hosts.drop("n_shards")
+    return sharded, hosts.drop("n_shards"), groups
 
 
 @dataclass(frozen=True)
 class _Passes:
-    """What each of the three passes does with the pages of one shard."""
+    """What each of the passes does with the pages of one shard."""
 
     repetition: Repetition
 
@@ -179,8 +243,38 @@ class _Passes:
         counts = proposed.select(["host", "window"]).append_column("n_having", [n_having])
         return counts.filter(n_having > 0)
 
-    def extract(self, rows: pa.Table, template: pa.Table) -> pa.Table:
+    def list_passages(self, rows: pa.Table) -> pa.Table:
+        """This shard's passages, and how many distinct pages of a section and layout have each."""
+        counts, is_long, seen = {}, {}, set()
+        is_counting, n_words = rows["shard"][0].as_py() >= 0, self.repetition.min_tokens - 1
+        columns = (rows["row"], rows["section"], rows["layout"], rows["html"].cast("large_binary"))
+        for _, section, layout, markup in sorted(zip(*(c.to_pylist() for c in columns))):
+            is_new, found = is_counting and markup not in seen, dict(passages.find(markup))
+            seen.add(markup)
+            for passage, match in found.items():
+                key = (section, layout, passage)
+                counts[key] = counts.get(key, 0) + is_new
+                is_long[key] = passages.is_long(match[1], n_words)
+        sections, layouts, hashes = np.array(list(counts), np.int64).reshape(-1, 3).T
+        return pa.table(
+            {
+                **{name: pa.repeat(rows[name][0], len(counts)) for name in ("host", "shard")},
+                "section": sections.astype(np.int32),
+                "layout": layouts.astype(np.int32),
+                "passage": hashes,
+                "is_long": pa.array(is_long.values(), pa.bool_()),
+                "n": pa.array(counts.values(), pa.int32()),
+            }
+        )
+
+    def extract(self, rows: pa.Table, repeats: pa.Table) -> pa.Table:
         """The articles of this shard's pages."""
+        template, recurrent = repeats.filter(pc.is_valid(repeats["window"])), {}
+        judged = ["section", "layout", "passage", "n_having", "is_common", "is_pervasive"]
+        judged = repeats.select(judged).filter(pc.is_valid(repeats["passage"])).to_pydict()
+        for section, layout, passage, *verdict in zip(*judged.values()):
+            recurrent.setdefault((section, layout), {})[passage] = verdict
+        groups = list(zip(rows["section"].to_pylist(), rows["layout"].to_pylist()))
         stream = TokenStream(rows["html"].combine_chunks(), self.repetition.min_tokens)
         starts, which = stream.locate(template["window"].combine_chunks())
         is_pervasive = template["is_pervasive"].to_numpy()[which]
@@ -195,9 +289,35 @@ class _Passes:
                 (np.diff(np.interp(spans, cuts, before[tokens])) / np.diff(spans)).ravel().tolist()
                 for before in covered
             )
+            if verdicts := recurrent.get(groups[number]):
+                found = passages.find(markup.as_buffer().to_pybytes())
+                found = [(match.span(), *verdicts[key]) for key, match in found if key in verdicts]
+                common, pervasive = _with_passages(page, spans, common, pervasive, found)
             article = Article(page, common, pervasive)
             texts.append("\n".join(block.text for block in article.blocks()))
             n_blocks.append(len(page.blocks))
             n_template_blocks.append(sum(share >= MOSTLY for share in common))
         made = {"text": texts, "n_blocks": n_blocks, "n_template_blocks": n_template_blocks}
         return pa.table({"page_id": rows["page_id"], "url": rows["url"], **made})
+
+
+def _with_passages(
+    page: Page, spans: np.ndarray, common: list[float], pervasive: list[float], found: list[tuple]
+) -> tuple[list[float], list[float]]:
+    """The blocks' shares, raised by the passages ``(range, n_having, is_common, is_pervasive)``.
+
+    An article that is published on many pages recurs about as often as its headline. That does not
+    make it template, so a passage counts only if it is on twice as many pages as the headline.
+    """
+    ends, n_copies = [span[1] for span, *_ in found], []
+    for block, share in zip(page.blocks, common):
+        if block.element.tag in (b"h1", b"h2") and share < MOSTLY:
+            within = found[bisect_right(ends, block.start) : bisect_right(ends, block.end)]
+            n_copies.append(min((n_having for _, n_having, *_ in within), default=0))
+    needed = 2 * min(n_copies, default=0)
+    many = [span for span, n_having, is_common, _ in found if is_common and n_having >= needed]
+    most = [span for span, n_having, _, in_most in found if in_most and n_having >= needed]
+    return (
+        np.maximum(common, passages.covered_shares(spans, many)).tolist(),
+        np.maximum(pervasive, passages.covered_shares(spans, most)).tolist(),
+    )

@@ -135,6 +135,29 @@ def test_articles_are_found_however_hosts_are_sharded(spark, monkeypatch, shard_
         assert row.n_template_blocks == 5 + has_quote
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 22, 30_000])
+def test_a_host_may_have_many_templates(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(main_text, "SHARD_BYTES", shard_bytes)
+    rng, soup, pages = random.Random(19), LAYOUTS["soup"], []
+    for name in "vwxyz":
+        for prefix, layout in (
+            (f"sections.example/{name}/", soup),
+            (f"layouts.example/{name}", soup.replace('class="a', f'class="{name}')),
+            (f"alike.example/{name}", soup.replace("<p>{fixed[2]}</p>", "")),
+        ):
+            made = list(site(name, layout, 14, rng))
+            pages += [(f"https://{prefix}{i}", *page[1:]) for i, page in enumerate(made)]
+    # One article on many pages is not template, not even in a section of its own.
+    made = list(site("copies", soup, 60, rng))
+    _, markup, text = made.pop()
+    pages += made
+    pages += [(f"https://copies.example/a/{i}", f"{markup}<!-- {i} -->", text) for i in range(12)]
+    rows = [(number, *page) for number, page in enumerate(pages)]
+    found = main_text.extract_main_text(corpus.table(spark, rows, f"{PAGES}, text string"))
+    texts = {row.page_id: row.text for row in found.collect()}
+    assert sum(texts[page_id] != text for page_id, _, _, text in rows) == 0
+
+
 def test_pages_are_shuffled_once_into_even_tasks_that_follow_their_size(spark, monkeypatch):
     monkeypatch.setattr(main_text, "SHARD_BYTES", 100_000)
     monkeypatch.setattr(main_text, "TASK_BYTES", 200_000)
