@@ -11,9 +11,12 @@
 ``simhash``                group near duplicates
 ``decontamination``        find and remove benchmark passages
 ``quality_rules``          keep a ledger of failed rules, and apply policies to it
+``prefix_trie``            find the openings that conversations share
+``spelling``               group spelling variants under their usual form
+``neighbours``             search embeddings for their nearest neighbours
 =========================  =================================================================
 
-The operators take DataFrames with ``doc_id`` (an integer) and ``text``. They read only the columns
+Most operators take DataFrames with ``doc_id`` (an integer) and ``text``. All read only the columns
 that they name, so other columns never clash with their work. ``queries`` applies them to a folder
 of tables; ``kernels`` holds the array routines that run inside tasks.
 """

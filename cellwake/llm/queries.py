@@ -15,12 +15,15 @@ from cellwake.llm import (
     language,
     line_dedup,
     main_text,
+    neighbours,
+    prefix_trie,
     pseudonyms,
     quality_classifier,
     quality_rules,
     randomness,
     secret_scan,
     simhash,
+    spelling,
     tokenizer,
 )
 from cellwake.session import pseudonym_secret
@@ -136,3 +139,19 @@ def quality_rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def quality_rule_ablations(spark: SparkSession, tables: str) -> DataFrame:
     """Show how many documents and words each policy would keep with or without each rule."""
     return quality_rules.ablations(quality_rules.build_ledger(read(spark, tables, "documents")))
+
+
+def shared_openings(spark: SparkSession, tables: str) -> DataFrame:
+    """List the distinct openings of all conversations, and the text that sharing them saves."""
+    return prefix_trie.with_ending_digests(prefix_trie.build(read(spark, tables, "conversations")))
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Link every word of the documents to its usual spelling."""
+    return spelling.group_variants(read(spark, tables, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Find for every twentieth embedding the twenty others with the largest inner product."""
+    vectors = read(spark, tables, "embeddings")
+    return neighbours.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
