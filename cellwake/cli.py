@@ -17,7 +17,7 @@ from cellwake.plans import catalog
 from cellwake.session import build_session
 from cellwake.settings import DEFAULT_HOURS, DEFAULTS, AnchorHours, Period, Thresholds
 from cellwake.sources import readers, writers
-from cellwake.streaming import feed, file_ingest, positions, presence, trajectories
+from cellwake.streaming import feed, file_ingest, positions, presence, silence, trajectories
 
 
 def _summary(function: Callable) -> str:
@@ -134,6 +134,14 @@ def _live_positions(spark: SparkSession, args: Namespace) -> None:
     _run_on_feed(positions.positions_job, spark, args)
 
 
+def _live_machines(spark: SparkSession, args: Namespace) -> None:
+    """Raise an alarm when a machine falls silent, and clear it when the machine returns."""
+    subscribers = readers.read_table(spark, "subscribers", args.subscribers)
+    limits = args.silence_s, args.delay_s
+    job = silence.alarm_job(spark, args.landing, subscribers, args.output, *limits, args.format)
+    _run_stream(job, args)
+
+
 def _live_ingest(spark: SparkSession, args: Namespace) -> None:
     """Load export files as they land."""
     _run_stream(file_ingest.ingest_job(spark, args.landing, args.output), args)
@@ -215,6 +223,8 @@ def build_parser() -> ArgumentParser:
     command(_live_stays, on_feed, fmt, trigger, delay, limits)
     command(_live_surges, f"{on_feed} venues", fmt, trigger, delay)
     command(_live_positions, on_feed, fmt, trigger)
+    watch = command(_live_machines, "landing subscribers output", fmt, trigger, delay)
+    watch.add_argument("--silence-s", type=int, default=silence.SILENCE_S, help="allowed silence")
     command(_live_ingest, "landing output", trigger)
     command(_close_feed, "landing", fmt)
     return parser

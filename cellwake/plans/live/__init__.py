@@ -10,44 +10,46 @@ from pyspark.sql.streaming import DataStreamWriter
 from cellwake.jobs import ingest
 from cellwake.plans.tables import Tables
 from cellwake.sources.workspace import output_folder
-from cellwake.streaming import file_ingest, positions, presence, replay, trajectories
+from cellwake.streaming import file_ingest, positions, presence, replay, silence, trajectories
 
 
 def _backfill(
-    spark: SparkSession, tables: str, output: str, job: Callable[..., DataStreamWriter], *more: str
+    spark: SparkSession, tables: str, output: str, job: Callable[..., DataStreamWriter], *uses: str
 ) -> None:
-    """Replay ``signals`` through a job that takes the cells and ``more`` tables."""
-    data = Tables(replay.session_for(Tables(spark, tables)["signals"]), tables)
+    """Replay ``signals`` through a job that takes the tables named in ``uses``."""
     landing = f"{output}/landing"
-    writer = job(data.spark, landing, *(data[name] for name in ("cells", *more)), output)
-    replay.replay_signals(data["signals"], landing, writer)
+
+    def make_job(session: SparkSession) -> DataStreamWriter:
+        return job(session, landing, *(Tables(session, tables)[name] for name in uses), output)
+
+    replay.replay_signals(Tables(spark, tables)["signals"], landing, make_job)
 
 
 def live_presence_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Count the users in each zone, hour by hour, from records at most two hours late."""
     output = output_folder(spark, output, "live-presence")
-    _backfill(spark, tables, output, presence.presence_job)
+    _backfill(spark, tables, output, presence.presence_job, "cells")
     return presence.read_presence(spark, output)
 
 
 def stream_stays(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Emit users' stays from the live feed, although records arrive out of order."""
     output = output_folder(spark, output, "live-stays")
-    _backfill(spark, tables, output, trajectories.stays_job)
+    _backfill(spark, tables, output, trajectories.stays_job, "cells")
     return trajectories.read_stays(spark, output)
 
 
 def stream_zone_crossings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Count movements between zones every quarter of an hour from the live feed."""
     output = output_folder(spark, output, "live-crossings")
-    _backfill(spark, tables, output, trajectories.crossings_job)
+    _backfill(spark, tables, output, trajectories.crossings_job, "cells")
     return trajectories.read_crossings(spark, output)
 
 
 def stream_last_position(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep a table of every user's latest known position current from the live feed."""
     output = output_folder(spark, output, "live-positions")
-    _backfill(spark, tables, output, positions.positions_job)
+    _backfill(spark, tables, output, positions.positions_job, "cells")
     positions.compact(spark, output)
     return positions.read_positions(spark, output)
 
@@ -55,10 +57,19 @@ def stream_last_position(spark: SparkSession, tables: str, output: str | None =
 def stream_venue_surges(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Watch venues over a sliding hour and raise an alert when the crowd doubles."""
     output = output_folder(spark, output, "live-venues")
-    _backfill(spark, tables, output, presence.surge_job, "venues")
+    _backfill(spark, tables, output, presence.surge_job, "cells", "venues")
     return presence.read_crowds(spark, output)
 
 
+def stream_silent_machines(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Raise an alarm when a machine has been silent for six hours, and clear it on its return."""
+    output = output_folder(spark, output, "live-machines")
+    _backfill(spark, tables, output, silence.alarm_job, "subscribers")
+    return silence.read_alarms(spark, output)
+
+
 def stream_file_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load export files as they land, exactly once, and return the ledger of files."""
     output = output_folder(spark, output, "live-ingest")

@@ -7,7 +7,6 @@ loss of an executor never loses them.
 from __future__ import annotations
 
 import tempfile
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -47,16 +46,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
-def date_in_order(spark: SparkSession, paths: list[str]) -> None:
-    """Give new files rising modification times, by which a stream orders what it reads."""
-    first_ms = time.time_ns() // 1_000_000 - len(paths)
-    for stamp, path in enumerate(paths, first_ms):
-        file_system, location = _file_system(spark, path)
-        file_system.setTimes(location, stamp, -1)
-        if file_system.getFileStatus(location).getModificationTime() != stamp:
-            raise OSError(f"the storage of {path} does not keep modification times")
-
-
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create a folder if it is missing, so that a stream can watch it before anything lands."""
     file_system, location = _file_system(spark, path)

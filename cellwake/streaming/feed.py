@@ -53,21 +53,23 @@ def _is_marker() -> Column:
     return F.isnull("record_id") & (F.col("event_type") == END_OF_INPUT)
 
 
-def timely_points(
-    signals: DataFrame, cells: DataFrame, delay_s: int = ALLOWED_DELAY_S
-) -> DataFrame:
-    """The located records that arrive 0 to ``delay_s`` after their time, with a watermark.
+def timely(signals: DataFrame, delay_s: int = ALLOWED_DELAY_S, wanted: str = "true") -> DataFrame:
+    """The ``wanted`` records that arrive 0 to ``delay_s`` after their time.
 
     End markers pass as rows without a user, because they have to advance the watermark.
     """
     set_unless_configured(signals.sparkSession, STATE_STORE)
     on_time = clock.micros_between("ts", "received_ts").between(0, delay_s * clock.MICROS)
-    counts = F.isnotnull("user_id") & F.isnotnull("zone_id") & on_time
-    return (
-        signals.join(cleaning.usable_cells(cells), "cell_id", "left")
-        .where(counts | _is_marker())
-        .withWatermark("ts", f"{delay_s} seconds")
-    )
+    return signals.where(F.expr(wanted) & on_time | _is_marker())
+
+
+def timely_points(
+    signals: DataFrame, cells: DataFrame, delay_s: int = ALLOWED_DELAY_S
+) -> DataFrame:
+    """The :func:`timely` records that have a user and a located cell, with a watermark."""
+    located = signals.join(cleaning.usable_cells(cells), "cell_id", "left")
+    points = timely(located, delay_s, "user_id IS NOT NULL AND zone_id IS NOT NULL")
+    return points.withWatermark("ts", f"{delay_s} seconds")
 
 
 def in_event_order(points: DataFrame, slot_s: int = clock.QUARTER_S) -> DataFrame:

@@ -1,83 +1,92 @@
 """Backfills: running a streaming job over stored history, in the order in which it arrived.
 
-The history lands in a few waves, unchanged, as files that follow each other in ``received_ts``.
-After each wave the job is started from its checkpoint, works through the files in micro-batches of
-bounded size, and is stopped again, as a scheduler would do it. The watermark advances with every
-batch, so the state follows the allowed delay and not the length of the history.
+The history is cut into ranges of ``received_ts`` of about one micro-batch each, which land in turn
+and unchanged. After each range the job is started from its checkpoint, takes the range as one batch
+and stops, as a scheduler would have it. So the order rests on no file's name or time, and the state
+follows the allowed delay and not the length of the history.
 """
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cellwake.jobs import deliveries
+from cellwake.functions import clock
 from cellwake.sources import exports, readers, workspace, writers
 from cellwake.streaming import feed
 
 N_WAVES = 2
 ROWS_PER_PARTITION = 500_000
-# A generous estimate for a record in Parquet.
-BYTES_PER_ROW = 32
+# An estimate for a record in Parquet.
+BYTES_PER_ROW = 16
 
 STORED_LINE_SEP = "\x1e\n"
 """Ends the lines of restored exports, so that a stray line break inside a line stays inside it."""
 
 
-def session_for(history: DataFrame) -> SparkSession:
-    """A session with no more shuffle partitions than ``history`` can fill.
+def session_for(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A session whose streams take all that has landed at once, in partitions that ``n_rows`` fill.
 
     A stream's partitions are never coalesced, and each writes state files in every batch.
     """
-    spark, setting = history.sparkSession, "spark.sql.shuffle.partitions"
-    enough = max(spark.sparkContext.defaultParallelism, history.count() // ROWS_PER_PARTITION)
-    if int(spark.conf.get(setting)) <= enough:
-        return spark
-    smaller = spark.newSession()
-    for key, value in {**spark.conf.getAll, setting: str(enough)}.items():
-        if smaller.conf.get(key, None) != value:
-            smaller.conf.set(key, value)
-    return smaller
-
-
-def _land_once(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], object]) -> None:
-    """Land a wave, unless an earlier attempt at the same backfill has."""
-    if not workspace.exists(rows.sparkSession, f"{folder}/_landed"):
-        write(rows, folder)
-        workspace.touch(rows.sparkSession, f"{folder}/_landed")
-
-
-def _write_in_arrival_order(rows: DataFrame, folder: str) -> None:
-    """Write files that a stream takes by ``received_ts``, about one per core and micro-batch."""
-    spark = rows.sparkSession
-    file_bytes = readers.trigger_bytes(spark) // spark.sparkContext.defaultParallelism
-    ordered = rows.orderBy("received_ts", "record_id")
-    writers.write_table(ordered, folder, maxRecordsPerFile=max(1, file_bytes // BYTES_PER_ROW))
-    files = workspace.matching(spark, f"{folder}/part-*")
-    workspace.date_in_order(spark, sorted(files, key=_task_and_file_number))
-
-
-def _task_and_file_number(path: str) -> tuple[int, ...]:
-    return tuple(map(int, re.search(r"/part-(\d+)-[^/]*[.-]c(\d+)\.[^/]*$", path).groups()))
+    setting, session = "spark.sql.shuffle.partitions", spark.newSession()
+    enough = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_PARTITION)
+    own = {setting: min(int(spark.conf.get(setting)), enough), readers.TRIGGER_BYTES_SETTING: 2**62}
+    for key, value in {**spark.conf.getAll, **own}.items():
+        if session.conf.get(key, None) != str(value):
+            session.conf.set(key, str(value))
+    return session
 
 
 def replay_signals(
-    signals: DataFrame, landing: str, job: DataStreamWriter, n_waves: int = N_WAVES
+    signals: DataFrame,
+    landing: str,
+    make_job: Callable[[SparkSession], DataStreamWriter],
+    n_waves: int = N_WAVES,
 ) -> None:
-    """Feed all of ``signals`` to the job that reads ``landing``, and close the feed."""
-    for wave, days in enumerate(deliveries.in_runs(deliveries.delivery_days(signals), n_waves)):
-        if wave:
-            feed.run_available(job)
-        delivered = deliveries.delivered_on(signals, days)
-        _land_once(delivered, f"{landing}/{wave}", _write_in_arrival_order)
-    feed.close_feed(signals.sparkSession, landing)
+    """Feed all of ``signals``, in ``n_waves`` ranges or more, to a job that reads ``landing``.
+
+    ``make_job`` builds the job in the session that it is given. The feed is closed at the end. A
+    backfill that was stopped goes on after the last range that landed whole.
+    """
+    spark, columns = signals.sparkSession, signals.columns
+    markers = workspace.matching(spark, f"{landing}/*/_landed_through_*")
+    landed = [int(marker.rpartition("_")[2]) for marker in markers]
+    waiting = signals.withColumn("minute", clock.slot_no("received_ts", 60))
+    waiting = waiting.withColumn("hour", clock.slot_no("received_ts", clock.HOUR_S))
+    if landed:
+        waiting = waiting.where(F.col("minute") > max(landed))
+    sizes = dict(waiting.where("minute IS NOT NULL").groupBy("minute").count().collect())
+    n_rows = sum(sizes.values())
+    n_ranges = max(n_waves, math.ceil(n_rows * BYTES_PER_ROW / readers.trigger_bytes(spark)))
+    job = make_job(session_for(spark, n_rows // n_ranges))
+    with workspace.Scratch() as scratch:
+        if n_ranges > n_waves:
+            waiting = scratch.table(waiting.hint("rebalance", "hour"), partition_by="hour")
+        for number, (first, last) in enumerate(_even_ranges(sizes, n_ranges), len(landed)):
+            if number:
+                feed.run_available(job)
+            in_range = F.col("minute").between(first, last)
+            rows = waiting.where(in_range & F.col("hour").between(first // 60, last // 60))
+            writers.write_table(rows.select(*columns), f"{landing}/{number}")
+            workspace.touch(spark, f"{landing}/{number}/_landed_through_{last}")
+    feed.close_feed(spark, landing)
     feed.run_available(job)
 
 
+def _even_ranges(sizes: dict[int, int], n_ranges: int) -> list[tuple[int, int]]:
+    """The first and last minute of up to ``n_ranges`` ranges that hold about equally many rows."""
+    ranges, n_before, n_rows = {}, 0, sum(sizes.values())
+    for minute, size in sorted(sizes.items()):
+        ranges.setdefault(n_before * n_ranges // n_rows, []).append(minute)
+        n_before += size
+    return [(minutes[0], minutes[-1]) for minutes in ranges.values()]
+
+
 def restore_exports(lines: DataFrame, folder: str) -> None:
     """Write stored export lines back as files, in the layout that the export reader knows."""
     label = exports.folder_label(F.col("file_name"))
@@ -101,5 +110,7 @@ def replay_exports(
     """Feed all files of ``lines``, each of them whole, to the job that reads ``landing``."""
     wave_of_file = F.width_bucket(F.hash("file_name"), F.lit(-(2**31)), F.lit(2**31), n_waves)
     for wave in range(1, n_waves + 1):
-        _land_once(lines.where(wave_of_file == wave), f"{landing}/{wave}", restore_exports)
+        if not workspace.exists(lines.sparkSession, f"{landing}/{wave}/_landed"):
+            restore_exports(lines.where(wave_of_file == wave), f"{landing}/{wave}")
+            workspace.touch(lines.sparkSession, f"{landing}/{wave}/_landed")
         feed.run_available(job)

@@ -1,5 +1,7 @@
 """The live jobs: when they emit, and that stops and batch boundaries change nothing."""
 
+import os
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from cellwake.jobs import ingest
 from cellwake.plans import catalog
-from cellwake.sources import readers, writers
+from cellwake.sources import readers, workspace, writers
 from cellwake.sources.store import PartitionedStore
-from cellwake.streaming import feed, file_ingest, positions, presence, replay, trajectories
+from cellwake.streaming import feed, file_ingest, positions, presence, replay, silence, trajectories
 from tests.build import CELLS, arrow_table, at, ring, table, track, write_tables
 from tests.compare import assert_same, data_files, plain, rewritten
 
@@ -137,7 +139,51 @@ def test_a_small_batch_leaves_the_compacted_positions_alone(spark, cells, live,
     assert_same(found, [(1, 1), (2, 3), (3, 2)])
 
 
-def test_a_backfill_in_many_bounded_batches_keeps_little_state(spark, live, monkeypatch):
+def test_alarms_are_raised_and_cleared_while_the_feed_runs_and_survive_a_stop(spark, live, stop_at):
+    classes = {1: "machine", 2: " Machine ", 3: "machine", 4: "handset", 5: "machine", 6: "machine"}
+    subscribers = table(spark, "subscribers", [(*row, None, None, None) for row in classes.items()])
+    job = silence.alarm_job(spark, live.landing, subscribers, live.output)
+    live.land(track("A@0", 1) + track("A@0", 2) + track("A@0", 4) + track("Z@480", 9))
+    feed.run_available(job)
+    assert silence.read_alarms(spark, live.output).isEmpty()
+
+    live.land(track("A@360+120", 2, 10) + track("A@300+181 A@900-1", 1, 10) + track("A@482", 3))
+    stop_at(feed, "append_once")
+    run_until_stopped(job)
+    feed.run_available(job)
+    assert_same(silence.read_alarms(spark, live.output), [(1, at(0), at(360), None)])
+
+    live.land(track("A@600 A@500+110", 1, 20))
+    feed.run_available(job)
+    cleared = (1, at(0), at(360), at(500))
+    assert_same(silence.read_alarms(spark, live.output), [cleared])
+
+    live.land(track("A@842", 5))
+    live.close(job)
+    assert_same(silence.read_alarms(spark, live.output), [cleared, (2, at(360), at(720), None)])
+    assert spark.read.parquet(f"{live.output}/alarms").count() == 3
+
+
+def test_a_flooding_machine_reaches_its_state_as_a_few_spans(spark):
+    flood = spark.range(200_000).selectExpr("7L AS user_id", "timestamp_millis(id) AS ts")
+    modem = table(spark, "subscribers", [(7, "machine", None, None, None)])
+    spans = silence._spans(flood, modem, silence.SILENCE_S).collect()
+    assert len(spans) < 500
+    assert silence._merged([list(span[2:]) for span in spans], 1000) == [[0, 199_999_000]]
+
+
+class TimelessStorage:
+    """A file system that cannot set modification times, like an object store."""
+
+    def __init__(self, file_system):
+        self._file_system = file_system
+
+    def __getattr__(self, name):
+        assert name != "setTimes"
+        return getattr(self._file_system, name)
+
+
+def test_a_backfill_keeps_little_state_and_needs_no_file_times(spark, live, monkeypatch, stop_at):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     session.conf.set(readers.TRIGGER_BYTES_SETTING, "200000")
@@ -151,14 +197,26 @@ def test_a_backfill_in_many_bounded_batches_keeps_little_state(spark, live, monk
     )
     batches = []
 
+    def without_times(spark, path, handles=workspace._file_system):
+        file_system, location = handles(spark, path)
+        return TimelessStorage(file_system), location
+
+    def make_job(own):
+        return presence.presence_job(own, live.landing, table(own, "cells", CELLS), live.output)
+
     def run_and_watch(job):
+        for file in live.folder.rglob("*.parquet"):
+            os.utime(file, (0, file.stat().st_mtime - random.uniform(0, 3600)))
         running = job.trigger(availableNow=True).start()
         running.awaitTermination()
         batches.extend(running.recentProgress)
 
     monkeypatch.setattr(feed, "run_available", run_and_watch)
-    job = presence.presence_job(session, live.landing, table(session, "cells", CELLS), live.output)
-    replay.replay_signals(signals, live.landing, job, n_waves=1)
+    monkeypatch.setattr(workspace, "_file_system", without_times)
+    stop_at(workspace, "touch", lambda spark, path: "/3/_landed" in path)
+    with pytest.raises(InterruptedError):
+        replay.replay_signals(signals, live.landing, make_job, n_waves=1)
+    replay.replay_signals(signals, live.landing, make_job, n_waves=1)
     expected = [(datetime(1970, 1, 1) + timedelta(hours=hour), 101, 500) for hour in range(144)]
     assert_same(presence.read_presence(session, live.output), expected)
     states = [state for batch in batches for state in batch.stateOperators]
@@ -202,7 +260,7 @@ def test_a_small_backfill_gets_few_partitions_and_the_callers_other_settings(spa
     wide = spark.newSession()
     wide.conf.set("spark.sql.shuffle.partitions", "5000")
     wide.conf.set("spark.sql.streaming.minBatchesToRetain", "7")
-    sized = replay.session_for(wide.range(10))
+    sized = replay.session_for(wide, n_rows=10)
     assert int(sized.conf.get("spark.sql.shuffle.partitions")) < 5000
     assert sized.conf.get("spark.sql.streaming.minBatchesToRetain") == "7"
     assert wide.conf.get("spark.sql.shuffle.partitions") == "5000"
