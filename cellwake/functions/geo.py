@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +33,14 @@ def distance_m(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
     return F.expr(distance_sql(lon_a, lat_a, lon_b, lat_b))
 
 
+def distance_table_m(spots_a: np.ndarray, spots_b: np.ndarray) -> np.ndarray:
+    """For use inside a task: the distances between two arrays of longitude and latitude rows."""
+    (lon, lat), (to_lon, to_lat) = np.radians(spots_a).T[:, :, None], np.radians(spots_b).T
+    across = np.cos(lat) * np.cos(to_lat) * np.sin((to_lon - lon) / 2) ** 2
+    haversine = np.minimum(np.sin((to_lat - lat) / 2) ** 2 + across, 1)
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine))
+
+
 def bearing_rad(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
     """The direction in which the great circle from a to b sets out, clockwise from north."""
     a, b, apart = F.radians(lat_a), F.radians(lat_b), F.radians(F.col(lon_b) - F.col(lon_a))

@@ -4,21 +4,31 @@ Taking all compatible pairs in order, and keeping those whose trips are still fr
 pairs as repeatedly pooling the trips that are each other's first choice (Preis 1999). A trip's
 first choice is its neighbour in time on one of the routes near its own, so the compatible pairs,
 which grow with the square of a crowd, are never listed.
+
+Equal waits can form long chains, of which first choices settle only one pair a round. When that
+happens, the waiting trips are also swept in short blocks of time, each in the order of its pairs.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock, geo
 from cellwake.functions.columns import assign
-from cellwake.operators import register, spatial
+from cellwake.operators import ranking, register, spatial
 from cellwake.sources.workspace import Scratch, materialize
 
+SWEEP_TRIPS = 1024
+# Sweeps begin when a round pools less than this share of the trips that have a choice.
+MIN_PROGRESS = 0.2
+
 _QUEUE = "from_mast, to_mast, tile"
+_TRIP = "struct(user_id, depart_ts, distance_m)"
 
 
 def _queues(trips: DataFrame, cells: DataFrame, max_wait_s: int, max_walk_m: float) -> DataFrame:
@@ -37,7 +47,7 @@ def _queues(trips: DataFrame, cells: DataFrame, max_wait_s: int, max_walk_m: flo
     ends = cells.join(masts, ["lon", "lat"]).select("cell_id", "mast_id", F.struct("lon", "lat"))
     for end in ("origin", "dest"):
         trips = trips.join(ends.toDF(f"{end}_cell", f"{end}_mast", end), f"{end}_cell")
-    trips = materialize(trips.withColumn("trip", F.struct("user_id", "depart_ts", "distance_m")))
+    trips = materialize(trips.withColumn("trip", F.expr(_TRIP)))
     tile_s = 4 * max_wait_s
     reach = clock.shifted("depart_ts", -max_wait_s), clock.shifted("depart_ts", max_wait_s)
     offers = trips.withColumn("tile", F.explode(clock.slots_touched(*reach, tile_s))).selectExpr(
@@ -112,6 +122,64 @@ def _simultaneous_crowds(queues: DataFrame) -> DataFrame:
     return closed.selectExpr("trip", "0L AS wait", "partner")
 
 
+def _with_ends(trips: DataFrame, cells: DataFrame) -> DataFrame:
+    trips = trips.selectExpr(f"{_TRIP} AS trip", "user_id", "origin_cell", "dest_cell")
+    return register.with_positions(trips, cells, "origin", "dest")
+
+
+def _swept(waiting: DataFrame, max_wait_s: int, max_walk_m: float, scratch: Scratch) -> DataFrame:
+    """The ``partner`` of each trip whose pair can be told from its block of ``SWEEP_TRIPS`` alone.
+
+    A block also gets the trips just before and after it, which show how near the other blocks are.
+    """
+    timed = assign(waiting, micros="unix_micros(trip.depart_ts)", one="1")
+    hour = clock.slot_no("trip.depart_ts", clock.HOUR_S)
+    numbered = ranking.running_total(timed, [], hour, ["micros", "user_id"], "one")
+    numbered = scratch.table(numbered.withColumnRenamed("running_total", "turn"))
+    blocks = ", ".join(f"(turn + {step}) DIV {SWEEP_TRIPS}" for step in (-1, 0, 1))
+    pairs = (
+        assign(numbered.drop("trip"), block=f"explode(array_distinct(array({blocks})))")
+        .withColumn("is_own", F.expr(f"block = turn DIV {SWEEP_TRIPS}"))
+        .groupBy("block")
+        .applyInPandas(
+            lambda block: _certain_pairs(block.sort_values("turn"), max_wait_s, max_walk_m),
+            "turn BIGINT, other BIGINT, wait BIGINT",
+        )
+    )
+    named = numbered.select("turn", "trip")
+    paired = pairs.join(named, "turn").join(named.toDF("other", "partner"), "other")
+    return paired.select("trip", "wait", "partner")
+
+
+def _certain_pairs(block: pd.DataFrame, max_wait_s: int, max_walk_m: float) -> pd.DataFrame:
+    """Pool a block's pairs in order. A trip that another block might take casts doubt on its pairs."""
+    own = block[block["is_own"]].sort_values(["user_id", "micros"])
+    turns, users, micros = (own[name].to_numpy() for name in ("turn", "user_id", "micros"))
+    waits = np.abs(micros[:, None] - micros)
+    suits = (users[:, None] < users) & (waits <= max_wait_s * clock.MICROS)
+    for end in ("origin", "dest"):
+        spots = own[[f"{end}_lon", f"{end}_lat"]].to_numpy()
+        suits &= geo.distance_table_m(spots, spots) <= max_walk_m
+    # Below this wait a trip has no pair in another block that comes first. A later trip of the
+    # same instant has a higher user, so it comes after all pairs without a wait.
+    safe_below = np.full(len(own), np.inf)
+    if not block["is_own"].iloc[0]:
+        safe_below = np.minimum(safe_below, micros - block["micros"].iloc[0])
+    if not block["is_own"].iloc[-1]:
+        safe_below = np.minimum(safe_below, np.maximum(block["micros"].iloc[-1] - micros, 1))
+    in_order = np.argwhere(suits)[np.argsort(waits[suits], kind="stable")]
+    partners = {}
+    for a, b in in_order.tolist():
+        if a in partners or b in partners:
+            continue
+        if waits[a, b] < min(safe_below[a], safe_below[b]):
+            partners |= {a: b, b: a}
+        else:
+            safe_below[a] = safe_below[b] = 0
+    found = [(turns[a], turns[b], waits[a, b]) for a, b in partners.items()]
+    return pd.DataFrame(found, columns=["turn", "other", "wait"])
+
+
 def pool_rides(
     trips: DataFrame,
     cells: DataFrame,
@@ -126,11 +194,11 @@ def pool_rides(
     user's own trips must be more than ``max_wait_s`` apart, as the stays between them ensure.
 
     The rounds are about logarithmic in the largest crowd, and a crowd that leaves at one instant
-    and all suits each other takes none. Other trips that compete with exactly equal waits are
-    settled one pair per round.
+    and all suits each other takes none. A chain of exactly equal waits takes about one round for
+    every ``SWEEP_TRIPS`` of its trips.
     """
-    long_trips = trips.where(F.col("distance_m") >= min_distance_m)
     with Scratch() as scratch:
+        long_trips = scratch.table(trips.where(F.col("distance_m") >= min_distance_m))
         queues = scratch.table(_queues(long_trips, cells, max_wait_s, max_walk_m))
         at_once = scratch.table(_simultaneous_crowds(queues))
         pooled = [at_once.where("trip < partner")]
@@ -143,9 +211,15 @@ def pool_rides(
                 assign(choices, is_mutual=f"count(*) OVER (PARTITION BY {pair}) = 2")
             )
             pooled.append(choices.where("is_mutual AND trip < partner").drop("is_mutual"))
-            waiting = choices.where("NOT is_mutual")
-            if waiting.isEmpty():
+            waiting = choices.where("NOT is_mutual").select("trip")
+            n_choosing, n_waiting = choices.selectExpr("count(*)", "count_if(NOT is_mutual)").first()
+            if not n_waiting:
                 break
+            if n_waiting > (1 - MIN_PROGRESS) * n_choosing:
+                stuck = _with_ends(long_trips, cells).join(waiting, "trip", "left_semi")
+                swept = scratch.table(_swept(stuck, max_wait_s, max_walk_m, scratch))
+                pooled.append(swept.where("trip < partner"))
+                waiting = waiting.join(swept, "trip", "left_anti")
             queues = scratch.replace(queues, queues.join(waiting, "trip", "left_semi"))
         return materialize(
             reduce(DataFrame.union, pooled).selectExpr(

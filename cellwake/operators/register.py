@@ -95,6 +95,14 @@ def masts(cells: DataFrame) -> DataFrame:
     return positioned.groupBy("lon", "lat").agg(F.min("cell_id").alias("mast_id"))
 
 
+def with_positions(rows: DataFrame, cells: DataFrame, *ends: str) -> DataFrame:
+    """Add ``<end>_lon`` and ``<end>_lat`` for the column ``<end>_cell`` of each of ``ends``."""
+    for end in ends:
+        names = f"{end}_cell", f"{end}_lon", f"{end}_lat"
+        rows = rows.join(cells.select("cell_id", "lon", "lat").toDF(*names), names[0])
+    return rows
+
+
 def service_centres(cells: DataFrame, antennas: DataFrame, range_share: float = 0.4) -> DataFrame:
     """``cells`` with each sector moved from its mast along its beam, by a share of its range."""
     is_sector = F.expr("beam_deg BETWEEN 1 AND 359 AND range_m > 0")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from cellwake.functions import clock
 from cellwake.operators import joins
 from cellwake.sources.workspace import materialize
 
-MIN_HASHES_PER_BAND = 4
-# About the highest similarity that unrelated users commonly reach.
-CHANCE_SIMILARITY = 0.2
+# How many places make a key, by the most places that the smaller of two sets may have. Longer keys
+# are rarer, but a large set has too many combinations of them.
+KEY_PLACES = {8: 4, 16: 3, 64: 2, 2**31 - 1: 1}
 
+_ROUNDING = 1e-9
 _BUCKET = ["origin_cell", "dest_cell", "depart_slot", "arrive_slot"]
 
 
@@ -99,42 +101,61 @@ def travel_companions(
     )
 
 
-def candidate_sets(place_sets: DataFrame, min_similarity: float, miss_rate: float) -> DataFrame:
-    """The pairs of sets that agree in all MinHash values of at least one band.
+def _rarest_first(place_sets: DataFrame) -> DataFrame:
+    places = place_sets.selectExpr("set_id", "explode(cells) AS cell_id")
+    in_order = F.expr("sort_array(collect_list(struct(count, cell_id))).cell_id AS cells")
+    counted = places.join(materialize(places.groupBy("cell_id").count()), "cell_id")
+    return counted.groupBy("set_id").agg(in_order, F.count("*").cast("int").alias("size"))
 
-    Bands lengthen with the number of sets, so that a set meets less than one stranger per band
-    (Indyk and Motwani 1998), and become more numerous, so that ``miss_rate`` stays the same.
+
+def prefix_keys(ordered: DataFrame, n_places: int, least_share: float) -> DataFrame:
+    """A ``key`` for all ``n_places`` that could be the first ones that a set shares with another.
+
+    The other has at least ``least_share`` of its places. ``at_most`` is how many they can then
+    share. The number of a set's keys depends on its own size alone.
     """
-    needed = math.log(max(place_sets.count(), 1)) / -math.log(CHANCE_SIMILARITY)
-    hashes_per_band = max(MIN_HASHES_PER_BAND, math.ceil(needed))
-    n_bands = math.ceil(-math.log(miss_rate) / min_similarity**hashes_per_band)
-    bands = materialize(
-        place_sets.selectExpr(
-            "set_id",
-            "size(cells) AS size",
-            f"""explode(transform(sequence(1, {n_bands}), band -> xxhash64(
-                transform(sequence(1, {hashes_per_band}),
-                    i -> array_min(transform(cells, cell -> xxhash64(band, i, cell))))
-            ))) AS bucket""",
-        )
+    least_shared = f"greatest({n_places}, ceil(size * {least_share - _ROUNDING}D))"
+    keys = ordered.where(f"size >= {n_places}").selectExpr("*", f"{n_places}L AS key", "-1L AS place")
+    for step in range(n_places):
+        later = f"explode(sequence(place + 1, size - {least_shared} + {step}))"
+        keys = keys.withColumn("place", F.expr(later))
+        keys = keys.withColumn("key", F.expr("xxhash64(key, cells[place])"))
+    return keys.selectExpr("set_id", "size", f"{n_places} + size - place - 1 AS at_most", "key")
+
+
+def candidate_sets(place_sets: DataFrame, min_similarity: float, min_places: int) -> DataFrame:
+    """Pairs of sets among which are all similar ones, by a prefix filter (Wang, Li and Feng 2012).
+
+    Similar sets share most of their places, so the rarest few that they share are among the rarest
+    of each. Sets meet on combinations of those, which even a crowded place cannot make common.
+    """
+    ordered, smaller, larger = materialize(_rarest_first(place_sets)), [], []
+    share_of_smaller, first = 2 * min_similarity / (1 + min_similarity), min_places
+    for last, n_places in KEY_PLACES.items():
+        n_places = min(n_places, math.ceil(first * share_of_smaller - _ROUNDING))
+        own = ordered.where(F.col("size").between(first, last))
+        partners = ordered.where(F.col("size").between(first, last / min_similarity + _ROUNDING))
+        smaller.append(prefix_keys(own, n_places, share_of_smaller))
+        larger.append(prefix_keys(partners, n_places, min_similarity))
+        first = max(first, last + 1)
+    sides = (
+        reduce(DataFrame.union, keys).toDF(f"set_{side}", f"size_{side}", f"at_most_{side}", "key")
+        for side, keys in (("a", smaller), ("b", larger))
     )
-    sides = (bands.toDF(f"set_{side}", f"size_{side}", "bucket") for side in "ab")
-    comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity
+    needed = f"(size_a + size_b) * {share_of_smaller / 2 - _ROUNDING}D"
     return (
-        joins.spread_join(*sides, ["bucket"])
-        .where((F.col("set_a") < F.col("set_b")) & comparable)
+        joins.spread_join(*sides, ["key"])
+        .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
+        .where(f"least(at_most_a, at_most_b) >= {needed}")
         .select("set_a", "set_b")
         .distinct()
     )
 
 
-def similar_users(
-    stays: DataFrame, min_similarity: float = 0.5, min_places: int = 5, miss_rate: float = 0.01
-) -> DataFrame:
-    """Pairs of users whose sets of stay cells have a Jaccard similarity of ``min_similarity``.
+def similar_users(stays: DataFrame, min_similarity: float = 0.5, min_places: int = 5) -> DataFrame:
+    """All pairs of users whose sets of stay cells have a Jaccard similarity of ``min_similarity``.
 
-    Users with equal sets are searched as one and are always paired. Other candidates come from
-    MinHash bands and are verified exactly; a pair at the limit is missed with ``miss_rate``.
+    Users with equal sets are searched as one. Other candidates are verified exactly.
     """
     users = materialize(
         stays.groupBy("user_id")
@@ -143,7 +164,7 @@ def similar_users(
     )
     place_sets = materialize(users.groupBy("cells").agg(F.min("user_id").alias("set_id")))
     alike = (
-        candidate_sets(place_sets, min_similarity, miss_rate)
+        candidate_sets(place_sets, min_similarity, min_places)
         .union(place_sets.select("set_id", "set_id"))
         .join(place_sets.toDF("cells_a", "set_a"), "set_a")
         .join(place_sets.toDF("cells_b", "set_b"), "set_b")

@@ -86,9 +86,7 @@ def test_similar_users(city, result):
         if 2 * len(a & b) >= len(a | b)
     }
     reported = set(tuples(result))
-    assert len(reported) == len(result) and reported <= qualifying
-    assert len(qualifying - reported) <= math.ceil(len(qualifying) / 10)
-    assert all(similarity < 1 for *_, similarity in qualifying - reported)
+    assert len(reported) == len(result) and reported == qualifying
 
 
 def unit_vectors(lon, lat):

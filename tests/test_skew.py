@@ -1,5 +1,6 @@
 """Busy devices and crowds are spread over tasks, and how they are split changes no result."""
 
+import itertools
 import random
 import re
 from datetime import date
@@ -131,13 +132,28 @@ def test_a_flood_of_oscillations_within_one_hour_is_resolved_slice_by_slice(spar
     assert_same(oscillations.find_oscillations(points), expected)
 
 
-def test_candidates_for_similar_users_grow_far_slower_than_all_pairs(spark):
-    def n_candidates(n_sets):
-        cells = "array_distinct(transform(sequence(1, 8), i -> pmod(hash(id, i), 100))) AS cells"
-        sets = spark.range(n_sets).selectExpr(cells, "id AS set_id")
-        return similarity.candidate_sets(sets, min_similarity=0.5, miss_rate=0.01).count()
+def test_similar_users_need_few_keys_and_candidates_although_all_share_one_place(spark):
+    def sets(n_sets):
+        places = "transform(sequence(0, 7), i -> i * 1000 + pmod(hash(id, i), 1 + 30 * i))"
+        return spark.range(n_sets).selectExpr(f"{places} AS cells", "id AS set_id", "8 AS size")
 
-    assert n_candidates(6000) < 20 * n_candidates(600)
+    assert [similarity.prefix_keys(sets(n), 4, 0.5).count() / n for n in (10, 10_000)] == [70, 70]
+    assert similarity.candidate_sets(sets(6000), min_similarity=0.5, min_places=5).count() < 60
+
+
+@pytest.mark.parametrize(("min_similarity", "min_places"), [(0.5, 5), (0.6, 1)])
+def test_no_similar_pair_is_lost_between_sets_of_any_size(spark, min_similarity, min_places):
+    rng = random.Random(7)
+    sizes = [size for size in (1, 2, 5, 6, 8, 9, 12, 16, 17, 32, 64, 65, 128) for _ in range(20)]
+    places = [set(rng.sample(range(size + rng.randint(0, size)), size)) for size in sizes]
+    rows = [(user, cell) for user, own in enumerate(places) for cell in own]
+    expected = [
+        (user_a, user_b, len(a & b), len(a & b) / len(a | b))
+        for (user_a, a), (user_b, b) in itertools.combinations(enumerate(places), 2)
+        if len(a & b) / len(a | b) >= min_similarity and min(len(a), len(b)) >= min_places
+    ]
+    stays = table(spark, "user_id LONG, cell_id LONG", rows)
+    assert_same(similarity.similar_users(stays, min_similarity, min_places), expected)
 
 
 def test_commuters_who_share_other_crowds_every_day_are_not_paired(spark):
@@ -203,6 +219,37 @@ def test_a_crowd_that_leaves_at_one_instant_pairs_off_in_order(spark, cells):
     assert_same(pooled, [(0, 20_001, 5.0), *((a, a + 1, 0.0) for a in range(1, 20_000, 2))])
 
 
+def test_evenly_spaced_trips_are_pooled_in_a_few_rounds(spark, cells, monkeypatch):
+    rounds, choose = [], pooling._first_choices
+    monkeypatch.setattr(pooling, "_first_choices", lambda *args: rounds.append(1) or choose(*args))
+    trips = spark.range(2000).selectExpr(
+        "id AS user_id",
+        "1L AS origin_cell",
+        "3L AS dest_cell",
+        "timestamp_seconds(id) AS depart_ts",
+        "2100D AS distance_m",
+    )
+    pooled = pooling.pool_rides(trips, cells).select("user_a", "user_b")
+    assert_same(pooled, [(user, user + 1) for user in range(0, 2000, 2)])
+    assert len(rounds) <= 4
+
+
+def test_sweeps_in_tiny_blocks_keep_the_order_of_tied_pairs(spark, monkeypatch):
+    monkeypatch.setattr(pooling, "SWEEP_TRIPS", 25)
+    monkeypatch.setattr(pooling, "MIN_PROGRESS", 1)
+    rng, taken, expected = random.Random(8), set(), []
+    in_a_row = table(spark, "cells", [*((n, 10 + n / 100, 50.0, 1) for n in range(5)), CELLS[-1]])
+    rows = [(user, rng.randrange(5), 26, at(2 * rng.randrange(40)), 9e3) for user in range(200)]
+    pairs = [(abs(a[3] - b[3]), a, b) for a, b in itertools.combinations(rows, 2)]
+    for wait, a, b in sorted(pairs):
+        if wait.seconds <= 600 and abs(a[1] - b[1]) <= 1 and not taken & {a, b}:
+            taken |= {a, b}
+            expected.append((a[0], b[0]))
+    schema = "user_id LONG, origin_cell LONG, dest_cell LONG, depart_ts TIMESTAMP, distance_m DOUBLE"
+    pooled = pooling.pool_rides(table(spark, schema, rows), in_a_row)
+    assert_same(pooled.select("user_a", "user_b"), expected)
+
+
 def test_a_crowd_whose_ends_are_too_far_apart_is_pooled_by_first_choices(spark):
     in_a_row = table(spark, "cells", [*((n, 10 + n / 100, 50.0, 1) for n in range(3)), CELLS[-1]])
     schema = "user_id LONG, origin_cell LONG, dest_cell LONG, depart_ts TIMESTAMP, distance_m DOUBLE"
