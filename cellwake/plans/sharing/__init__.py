@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwake.functions import clock
 from cellwake.jobs import archive
-from cellwake.operators import anchors, flows, privacy
+from cellwake.operators import anchors, anonymity, flows, privacy
 from cellwake.plans.tables import Tables
 from cellwake.session import pseudonym_secret
 from cellwake.settings import STUDY_PERIOD, Period
@@ -22,6 +22,21 @@ def release_od_by_slot(spark: SparkSession, tables: str, output: str | None = No
     return writers.write_by_day(release, output, "slot_start", keep_others=False).drop("day")
 
 
+def k_anonymous_trip_release(
+    spark: SparkSession, tables: str, output: str | None = None, k: int = privacy.MIN_GROUP_USERS
+) -> DataFrame:
+    """Publish all consenting users' trips, blurred just enough that each hides among ``k`` users.
+
+    The release holds only each group's ranges and counts. The result, which puts every trip beside
+    its group, is for internal audit.
+    """
+    data = Tables(spark, tables)
+    trips = data.trips().join(privacy.opted_out(data["subscribers"]), "user_id", "left_anti")
+    blurred = anonymity.blur_trips(trips, data["cells"], k)
+    writers.write_table(blurred.release, output_folder(spark, output, "trip-release"))
+    return blurred.audit
+
+
 def private_presence_release(
     spark: SparkSession, tables: str, output: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
