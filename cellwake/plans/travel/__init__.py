@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwake.jobs import matrices
 from cellwake.models import balancing, gravity
-from cellwake.operators import anchors, flows, pooling
+from cellwake.operators import (
+    anchors,
+    corridors,
+    flows,
+    job_swaps,
+    local_moran,
+    pooling,
+    segmentation,
+)
 from cellwake.plans.tables import Tables
+from cellwake.sources import writers
 from cellwake.sources.workspace import output_folder
 
 
@@ -66,3 +75,27 @@ def ride_pooling(spark: SparkSession, tables: str) -> DataFrame:
     """Pair off trips that could have shared a vehicle, with the distance that this would save."""
     data = Tables(spark, tables)
     return pooling.pool_rides(data.trips(), data["cells"])
+
+
+def shared_travel_corridors(
+    spark: SparkSession, tables: str, output: str | None = None, min_distance_m: int = 5000
+) -> DataFrame:
+    """Bundle long trips with nearly the same course, to show where a line would find riders."""
+    points = Tables(spark, tables).stored_points()
+    trips = segmentation.trips(segmentation.detect_stays(points))
+    paths = corridors.trip_paths(points, trips.where(f"distance_m >= {min_distance_m}"))
+    bundles = corridors.bundle(paths)
+    writers.write_table(bundles.corridors, output_folder(spark, output, "corridors"))
+    return bundles.trips
+
+
+def excess_commuting(spark: SparkSession, tables: str) -> DataFrame:
+    """Measure the share of commuting that swapping jobs among the commuters would save."""
+    data = Tables(spark, tables)
+    return job_swaps.excess_commuting(anchors.homes_and_workplaces(data.stays()), data["cells"])
+
+
+def demand_spatial_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Test, for each hour of the day, where high or low travel demand clusters beyond chance."""
+    data = Tables(spark, tables)
+    return local_moran.demand_clusters(data.trips(), data["cells"])
