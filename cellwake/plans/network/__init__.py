@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cellwake.operators import (
     calibration,
     centrality,
+    change_points,
+    code_plan,
     flows,
     load,
     quality,
@@ -15,6 +17,7 @@ from cellwake.operators import (
     register,
 )
 from cellwake.plans.tables import Tables
+from cellwake.settings import STUDY_PERIOD, Period
 from cellwake.sources import writers
 from cellwake.sources.workspace import output_folder
 
@@ -89,3 +92,19 @@ def antenna_direction_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Find antennas that serve another direction than the register says, like swapped sectors."""
     data = Tables(spark, tables)
     return calibration.audit_antennas(data.points_with_fixes(), data["cell_antennas"])
+
+
+def cell_code_plan(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Plan few radio identity codes from the handovers, so that no device confuses two cells."""
+    cells = Tables(spark, tables)["cells"]
+    plan = code_plan.plan_codes(code_plan.neighbourhoods(cells, cell_transitions(spark, tables)))
+    return writers.write_table(plan, output_folder(spark, output, "code-plan"))
+
+
+def cell_load_change_points(
+    spark: SparkSession, tables: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Find when each cell's load moved to a new level for a day or longer."""
+    data = Tables(spark, tables)
+    loads = change_points.hourly_loads(data["signals"], data["cells"], period)
+    return change_points.load_levels(loads)
