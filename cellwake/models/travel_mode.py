@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock, geo, text
 from cellwake.models.forest import Classifier
-from cellwake.operators import timeline
+from cellwake.operators import calibration, timeline
 from cellwake.sources.schemas import EVENT_TYPES
 from cellwake.sources.workspace import materialize
 
@@ -111,6 +113,15 @@ def journey_features(journeys: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
+def reported_journeys(diaries: DataFrame, holdout_from: date) -> DataFrame:
+    """The diaries' journeys with a known mode, stored. ``is_training`` marks the earlier ones."""
+    return materialize(
+        calibration.journeys(diaries)
+        .where(F.col("travel_mode").isin(*MODES))
+        .withColumn("is_training", F.col("start_ts") < clock.midnight(holdout_from))
+    )
+
+
 def trips_as_journeys(trips: DataFrame, reported: DataFrame) -> DataFrame:
     """Detected trips in the form of journeys, with the modes of the ``reported`` ones they match.
 
@@ -156,6 +167,14 @@ def trips_as_journeys(trips: DataFrame, reported: DataFrame) -> DataFrame:
     )
 
 
+def trip_modes(trips: DataFrame, points: DataFrame, reported: DataFrame, path: str) -> DataFrame:
+    """Every trip with its ``predicted`` mode, by a model that is trained and saved at ``path``."""
+    journeys = materialize(trips_as_journeys(trips, reported))
+    examples = materialize(journey_features(journeys, points))
+    model = MODE_CLASSIFIER.fit(examples.where("is_training"), path)
+    return MODE_CLASSIFIER.predict(model, examples)
+
+
 def modal_split(predicted: DataFrame) -> DataFrame:
     """Per zone pair and mode: the trips ``predicted`` so, and how many checked trips agree."""
     pair, is_predicted = ["origin_zone", "dest_zone"], "predicted = travel_mode"

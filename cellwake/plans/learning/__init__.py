@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellwake.functions import clock
 from cellwake.models import (
     clustering,
+    departure,
     forecast,
     gap_filling,
     machine_devices,
@@ -17,7 +18,7 @@ from cellwake.models import (
     stay_activity,
     travel_mode,
 )
-from cellwake.operators import calibration, presence, segmentation
+from cellwake.operators import presence, segmentation
 from cellwake.plans.tables import Tables
 from cellwake.settings import HOLDOUT_FROM, STUDY_PERIOD, Period
 from cellwake.sources import writers
@@ -35,6 +36,16 @@ def next_place_model(
     return next_place.predict(saved, trips.where(F.col("depart_ts") >= cut))
 
 
+def time_until_departure(
+    spark: SparkSession, tables: str, output: str | None = None, holdout_from: date = HOLDOUT_FROM
+) -> DataFrame:
+    """Learn how soon users leave a place, and give each later stay its chances of ending soon."""
+    data, output = Tables(spark, tables), output_folder(spark, output, "departure")
+    model = departure.fit(departure.episodes(data.before(holdout_from).stays()), output)
+    is_later = F.col("start_ts") >= clock.midnight(holdout_from)
+    return departure.predict(model, departure.episodes(data.stays()).where(is_later))
+
+
 def fill_trajectory_gaps(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store every user's zone for each hour of their days, estimating it where they were silent.
 
@@ -50,27 +61,15 @@ def fill_trajectory_gaps(spark: SparkSession, tables: str, output: str | None =
     return writers.write_by_day(filled, output, "slot_start", keep_others=False).drop("day")
 
 
-def _reported_journeys(data: Tables, holdout_from: date) -> DataFrame:
-    return materialize(
-        calibration.journeys(data["travel_diaries"])
-        .where(F.col("travel_mode").isin(*travel_mode.MODES))
-        .withColumn("is_training", F.col("start_ts") < clock.midnight(holdout_from))
-    )
-
-
 def modal_split_by_zone(
     spark: SparkSession, tables: str, output: str | None = None, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
     """Predict the mode of every detected trip, and report the modes' shares per pair of zones."""
-    data, classifier = Tables(spark, tables), travel_mode.MODE_CLASSIFIER
+    data, output = Tables(spark, tables), output_folder(spark, output, "trip-mode")
     points = data.stored_points("event_type")
     trips = materialize(segmentation.trips(segmentation.detect_stays(points)))
-    journeys = materialize(
-        travel_mode.trips_as_journeys(trips, _reported_journeys(data, holdout_from))
-    )
-    examples = materialize(travel_mode.journey_features(journeys, points))
-    model = classifier.fit(examples.where("is_training"), output_folder(spark, output, "trip-mode"))
-    return travel_mode.modal_split(classifier.predict(model, examples))
+    reported = travel_mode.reported_journeys(data["travel_diaries"], holdout_from)
+    return travel_mode.modal_split(travel_mode.trip_modes(trips, points, reported, output))
 
 
 def travel_mode_model(
@@ -78,7 +77,7 @@ def travel_mode_model(
 ) -> DataFrame:
     """Learn modes of travel from the earlier diary entries and predict those of the later ones."""
     data = Tables(spark, tables)
-    journeys = _reported_journeys(data, holdout_from)
+    journeys = travel_mode.reported_journeys(data["travel_diaries"], holdout_from)
     points = data.for_users_in(journeys).points()
     examples = materialize(travel_mode.journey_features(journeys, points))
     classifier = travel_mode.MODE_CLASSIFIER

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellwake.functions import clock
 from cellwake.operators import anchors, calibration, cleaning, segmentation, timeline
 from cellwake.settings import DEFAULTS, Thresholds
 from cellwake.sources import readers
@@ -20,6 +22,7 @@ class Tables:
     folder: str
     limits: Thresholds = DEFAULTS
     users: DataFrame | None = None
+    end_day: date | None = None
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""
@@ -35,8 +38,14 @@ class Tables:
         """
         return replace(self, users=materialize(rows.select("user_id").distinct()))
 
+    def before(self, day: date) -> Tables:
+        """The same tables, deriving only from what had been seen when ``day`` began."""
+        return replace(self, end_day=day)
+
     def _records(self) -> DataFrame:
         signals = self["signals"]
+        if self.end_day is not None:
+            signals = signals.where(signals["ts"] < clock.midnight(self.end_day))
         return signals if self.users is None else signals.join(self.users, "user_id", "left_semi")
 
     def noise(self) -> list[timeline.Step]:
