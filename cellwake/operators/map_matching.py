@@ -147,10 +147,10 @@ def _legs(visited: DataFrame) -> DataFrame:
         visited.withColumnRenamed("node_id", "dest_node"),
         origin_node=f"lag(dest_node) OVER ({order})",
         from_ts=f"lag(ts) OVER ({order})",
-        is_timed=f"is_moving AND lag(is_moving) OVER ({order})",
+        is_sighted=f"is_moving AND lag(is_moving) OVER ({order})",
     ).where("origin_node != dest_node")
     legs = assign(steps, since=f"coalesce(lag(ts) OVER ({order}), from_ts)")
-    return legs.select(*_TRIP, "place", "since", "ts", "is_timed", *_NODES)
+    return legs.select(*_TRIP, "place", "since", "ts", "is_sighted", *_NODES)
 
 
 def _along_links(
@@ -176,16 +176,19 @@ def _along_links(
         seq_no=f"row_number() OVER ({_IN_TRIP} ORDER BY link_id IS NULL, place, position)",
         driven_ms=f"sum(time_ms) OVER ({_IN_TRIP}, place ORDER BY position)",
     )
-    return passes.where("link_id IS NOT NULL OR seq_no = 1").select(
+    is_matched = F.col("status") == "matched"
+    of_link = {
+        **{name: F.col(name) for name in ("link_id", "from_node", "to_node")},
+        "enter_ts": at_share(F.col("driven_ms") - F.col("time_ms")),
+        "exit_ts": at_share(F.col("driven_ms")),
+    }
+    return passes.where(is_matched | (F.col("seq_no") == 1)).select(
         *_TRIP,
         "status",
-        "seq_no",
-        "link_id",
-        "from_node",
-        "to_node",
-        at_share(F.col("driven_ms") - F.col("time_ms")).alias("enter_ts"),
-        at_share(F.col("driven_ms")).alias("exit_ts"),
-        F.expr("link_id IS NOT NULL AND is_timed AS is_timed"),
+        F.when(is_matched, F.col("seq_no")).otherwise(0).alias("seq_no"),
+        *(F.when(is_matched, value).alias(name) for name, value in of_link.items()),
+        (is_matched & (of_link["exit_ts"] > of_link["enter_ts"])).alias("is_timed"),
+        (is_matched & F.col("is_sighted")).alias("is_sighted"),
     )
 
 
@@ -199,12 +202,12 @@ def match_trips(
 ) -> DataFrame:
     """The links of each trip in order of ``seq_no``, with estimated times of entry and exit.
 
-    Every trip has a ``status``: ``matched``, or ``partial`` if no road covers a part of it. A trip
-    that no road serves is ``unroutable``, and one that never leaves a junction is ``stationary``;
-    these have one row without a link.
+    Only a trip with the ``status`` ``matched`` has links. Any other has one row with ``seq_no`` 0:
+    it is ``partial`` if no road covers a part of it, ``unroutable`` if no road serves it at all,
+    and ``stationary`` if it never leaves a junction.
 
-    ``is_timed`` marks the links between two sightings on the way. Elsewhere the times include an
-    unknown wait at the origin or destination.
+    A link ``is_timed`` if it takes any time, and ``is_sighted`` if it lies between two sightings on
+    the way. Elsewhere the times may include a wait at the origin or destination.
     """
     settings, trips = settings or MatchSettings(), materialize(trips)
     links = materialize(routing.usable_links(links, nodes))
@@ -242,42 +245,25 @@ def match_trips(
     return _along_links(_legs(visited), trips, routes, links)
 
 
-def link_speeds(
-    matched: DataFrame,
-    links: DataFrame,
-    slot_s: int = clock.QUARTER_S,
-    baseline_m: int = 5000,
-    walking_kmh: float = 8.0,
-    max_kmh: float = 200.0,
-) -> DataFrame:
-    """The space-mean speed per link and slot of entry, from the timed rows of matched trips.
+def agreement(matched: DataFrame, trips: DataFrame, driven_links: DataFrame) -> DataFrame:
+    """One row that compares the matched routes with the links logged during the same trips.
 
-    Cell positions are too coarse to time one link, so each pass takes the trip's pace over the
-    ``baseline_m`` around it. Every pass is counted once: in ``n_walking`` if its whole trip is no
-    faster than ``walking_kmh``, in ``n_too_fast`` above ``max_kmh``, and else in ``n_passes``. Only
-    the last kind gives ``n_users`` and ``speed_kmh``, which is null without any. ``congestion`` is
-    the share of the speed limit that is lost, and is negative above the limit.
+    Links count once per trip, and only trips with a logged link count. ``agreement`` is twice the
+    shared links over the logged and matched ones together, or null without any.
     """
-    trip = Window.partitionBy(*_TRIP)
-    around = trip.orderBy("driven_m").rangeBetween(-baseline_m // 2, baseline_m // 2)
-    seconds = clock.seconds_between("enter_ts", "exit_ts")
-    pace, trip_pace = (F.sum(seconds).over(w) / F.sum("length_m").over(w) for w in (around, trip))
-    kind = F.when(trip_pace >= 3.6 / walking_kmh, "walking").when(pace < 3.6 / max_kmh, "too_fast")
-    by_road = F.isnull("kind")
-    return (
-        matched.where("is_timed")
-        .join(links.selectExpr("link_id", "length_m", "speed_kmh AS limit_kmh"), "link_id")
-        .withColumn("driven_m", F.sum("length_m").over(trip.orderBy("seq_no")))
-        .withColumns({"pace": pace, "kind": kind})
-        .groupBy("link_id", clock.slot_start("enter_ts", slot_s).alias("slot_start"), "limit_kmh")
-        .agg(
-            F.count_if(by_road).alias("n_passes"),
-            *(
-                F.count_if(F.col("kind") == name).alias(f"n_{name}")
-                for name in ("walking", "too_fast")
-            ),
-            F.count_distinct(F.when(by_road, F.col("user_id"))).alias("n_users"),
-            (3.6 / F.avg(F.when(by_road, F.col("pace")))).alias("speed_kmh"),
-        )
-        .withColumn("congestion", F.expr("1 - speed_kmh / limit_kmh"))
+    hours = F.explode(clock.slots_touched("depart_ts", "arrive_ts", clock.HOUR_S))
+    logged = (
+        driven_links.withColumn("hour_no", clock.slot_no("enter_ts", clock.HOUR_S))
+        .join(trips.withColumn("hour_no", hours), ["user_id", "hour_no"])
+        .where("link_id IS NOT NULL AND enter_ts BETWEEN depart_ts AND arrive_ts")
+    )
+    logged = materialize(logged.selectExpr(*_TRIP, "link_id", "true AS is_logged").distinct())
+    found = matched.where("link_id IS NOT NULL").join(logged, _TRIP, "left_semi")
+    found = found.selectExpr(*_TRIP, "link_id", "true AS is_found").distinct()
+    counts = logged.join(found, [*_TRIP, "link_id"], "full").agg(
+        F.count_distinct(*_TRIP).alias("n_trips"),
+        F.count("is_logged").alias("n_logged"),
+        F.count("is_found").alias("n_matched"),
+        F.expr("count_if(is_logged AND is_found) AS n_shared"),
     )
+    return assign(counts, agreement="try_divide(2 * n_shared, n_logged + n_matched)")

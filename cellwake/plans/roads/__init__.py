@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cellwake.models import road_speed, travel_mode
 from cellwake.operators import map_matching, register, routing, segmentation
 from cellwake.plans.tables import Tables
+from cellwake.settings import HOLDOUT_FROM
+from cellwake.sources import writers
+from cellwake.sources.workspace import materialize, output_folder
 
 
 def _network(data: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -30,16 +36,37 @@ def busiest_link_flows(spark: SparkSession, tables: str, k: int = 10) -> DataFra
     return routing.busiest_link_flows(data.trips(), *_network(data), k)
 
 
-def map_match_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Recover the road links that each trip most likely followed, from the cells on its way."""
+def _trips_and_routes(data: Tables, points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    trips = materialize(segmentation.trips(segmentation.detect_stays(points)))
+    cells, *roads = _network(data)
+    centres = register.service_centres(cells, data["cell_antennas"])
+    return trips, materialize(map_matching.match_trips(points, trips, centres, *roads))
+
+
+def map_match_trips(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Recover the road links that each trip most likely followed, from the cells on its way.
+
+    Stores how well these routes agree with the drives that volunteers logged.
+    """
     data = Tables(spark, tables)
-    points = data.stored_points()
-    trips = segmentation.trips(segmentation.detect_stays(points))
-    centres = register.service_centres(data["cells"], data["cell_antennas"])
-    return map_matching.match_trips(points, trips, centres, data["road_nodes"], data["road_links"])
+    trips, matched = _trips_and_routes(data, data.stored_points())
+    agreement = map_matching.agreement(matched, trips, data["driven_links"])
+    writers.write_table(agreement, output_folder(spark, output, "route-agreement"))
+    return matched.drop("is_sighted")
+
 
+def road_speeds(
+    spark: SparkSession, tables: str, output: str | None = None, holdout_from: date = HOLDOUT_FROM
+) -> DataFrame:
+    """Estimate the speed of cars and the congestion per road link and quarter of an hour.
 
-def road_speeds(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimate speed and congestion per road link and quarter of an hour from moving devices."""
-    links = Tables(spark, tables)["road_links"]
-    return map_matching.link_speeds(map_match_trips(spark, tables), links)
+    Only the drives logged by users with odd ids are learned from, so the others can test it.
+    """
+    data, output = Tables(spark, tables), output_folder(spark, output, "road-speeds")
+    points = data.stored_points("event_type")
+    trips, matched = _trips_and_routes(data, points)
+    reported = travel_mode.reported_journeys(data["travel_diaries"], holdout_from)
+    modes = travel_mode.trip_modes(trips, points, reported, f"{output}/modes")
+    modes = modes.selectExpr("user_id", "start_ts AS depart_ts", "predicted AS travel_mode")
+    logged = data["driven_links"].where("user_id % 2 != 0")
+    return road_speed.link_speeds(matched, modes, data["road_links"], logged, f"{output}/usual")

@@ -152,7 +152,11 @@ def test_matched_links_form_timed_paths_within_their_trips(city, result):
     trips = city.sql("FROM user_trips")
     links = city.sql("FROM road_links WHERE length_m > 0 AND speed_kmh > 0")
     matched = result.merge(trips).merge(links).sort_values(["user_id", "depart_ts", "seq_no"])
-    assert len(matched) == result.status.isin(["matched", "partial"]).sum()
+    others = result[result.status != "matched"]
+    assert len(matched) + len(others) == len(result) and (others.seq_no == 0).all()
+    assert others.loc[:, "link_id":"exit_ts"].isna().all(axis=None) and not others.is_timed.any()
+    assert (matched.is_timed == (matched.enter_ts < matched.exit_ts)).all()
+    assert 2 * matched.is_timed.sum() >= len(matched)
     assert result.groupby(["user_id", "depart_ts"]).ngroups == len(trips)
     assert matched.eval("depart_ts <= enter_ts <= exit_ts <= arrive_ts").all()
     by_trip = matched.groupby(["user_id", "depart_ts"])
@@ -160,9 +164,7 @@ def test_matched_links_form_timed_paths_within_their_trips(city, result):
     assert by_trip.ngroups >= 0.9 * trips.distance_m.between(2000, 50_000).sum()
     later = matched.seq_no > 1
     assert (by_trip.exit_ts.shift() <= matched.enter_ts)[later].all()
-    assert (by_trip.to_node.shift() == matched.from_node)[
-        later & (matched.status == "matched")
-    ].all()
+    assert (by_trip.to_node.shift() == matched.from_node)[later].all()
 
 
 @checks("map_match_trips")
@@ -202,7 +204,7 @@ def test_matched_routes_lie_nearer_to_satellite_fixes_than_cells_or_straight_lin
 
 
 @checks("map_match_trips")
-def test_matched_routes_contain_the_links_that_volunteers_logged(city, result):
+def test_matched_routes_contain_the_links_that_volunteers_logged(city, query, result):
     logged = city.sql(
         "SELECT DISTINCT user_id, depart_ts, link_id FROM driven_links"
         " JOIN user_trips USING (user_id) JOIN road_links USING (link_id)"
@@ -211,17 +213,33 @@ def test_matched_routes_contain_the_links_that_volunteers_logged(city, result):
     found = logged.merge(result.dropna()[list(logged)].drop_duplicates())
     # Logs are snapped to a coarse map: the fastest route between a log's own ends has 40% of it.
     assert len(found) >= 0.45 * len(logged)
+    (stored,) = tuples(pd.read_parquet(city.output(query)))
+    assert stored.n_shared == len(found) and stored.n_logged >= len(logged)
 
 
 @checks("road_speeds")
-def test_road_speeds_are_plausible_and_account_for_every_timed_pass(city, result):
+def test_road_speeds_count_every_pass_and_beat_a_constant_on_unseen_drives(city, result):
     n_timed = city.table("map_match_trips").to_pandas().is_timed.sum()
-    assert result.eval("n_passes + n_walking + n_too_fast").sum() == n_timed
+    assert result.eval("n_passes + n_other_modes + n_too_fast").sum() == n_timed
     assert (n_timed > 0) == (len(city.sql("FROM user_trips")) > 0)
     assert not result.duplicated(["link_id", "slot_start"]).any()
-    measured = result[result.n_passes > 0]
-    assert measured.eval("speed_kmh > 0 and congestion < 1 and 0 < n_users <= n_passes").all()
-    assert (measured.speed_kmh > 2 * measured.limit_kmh).sum() <= 0.05 * len(measured)
+    assert (result.speed_kmh.isna() == (result.n_passes == 0)).all()
+    measured = result.dropna().merge(city.sql("SELECT link_id, speed_kmh AS top FROM road_links"))
+    assert measured.eval("speed_kmh > 0 and 0 < n_users <= n_passes").all()
+    np.testing.assert_allclose(measured.congestion * measured.speed_kmh, measured.top.astype(float))
+    tests = city.sql(
+        """
+        SELECT DISTINCT pass_id, link_id, 3.6 * length_m / epoch(exit_ts - enter_ts) AS kmh,
+            time_bucket(INTERVAL 15 MINUTE, enter_ts::TIMESTAMP) AS slot_start
+        FROM driven_links JOIN road_links USING (link_id)
+        WHERE user_id % 2 = 0 AND length_m > 0 AND exit_ts > enter_ts
+        """
+    )
+    if len(tests) >= 1000:
+        met = tests.merge(measured)
+        assert len(met) >= 0.25 * len(tests)
+        error, constant = ((met.kmh - kmh).abs().mean() for kmh in (met.speed_kmh, met.kmh.median()))
+        assert error <= (0.9 if len(tests) >= 10_000 else 0.95) * constant
 
 
 @checks("fill_trajectory_gaps")

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from cellwake.functions.geo import METRES_PER_DEGREE
+from cellwake.models import road_speed
 from cellwake.operators import cleaning, map_matching, segmentation
 from cellwake.sources.workspace import materialize
 from tests.build import at, table
@@ -45,7 +46,7 @@ def matched(spark, links):
     records = table(spark, "user_id BIGINT, ts TIMESTAMP, cell_id BIGINT", rows)
     points = cleaning.locate(records, cells)
     trips = segmentation.trips(segmentation.detect_stays(points))
-    return map_matching.match_trips(points, trips, cells, nodes, links)
+    return materialize(map_matching.match_trips(points, trips, cells, nodes, links))
 
 
 def test_the_cells_on_the_way_decide_between_routes_and_no_trip_is_lost(matched):
@@ -56,27 +57,34 @@ def test_the_cells_on_the_way_decide_between_routes_and_no_trip_is_lost(matched)
         (1, "matched"): [9, 8],
         (2, "matched"): the_long_way,
         (3, "unroutable"): [],
-        (4, "partial"): [1, 2, 3, ISLAND + 1],
+        (4, "partial"): [],
         (5, "stationary"): [],
         (6, "matched"): [1, 0, 9, 0, 1],
     }
 
 
-def test_speeds_come_from_the_links_between_sightings_on_the_way(matched, links):
-    speeds = map_matching.link_speeds(matched.where("user_id < 4"), links)
-    expected = [(100 * node + node + 1, at(30), 60, 2, 0, 0, 2, 30, 0.5) for node in range(1, 7)]
-    assert_same(speeds, expected, rtol=1e-6)
+def speeds_without_logs(matched, links, folder, mode="'car'", **limits):
+    modes = matched.selectExpr("user_id", "depart_ts", f"{mode} AS travel_mode").distinct()
+    no_logs = table(links.sparkSession, "driven_links", [])
+    return road_speed.link_speeds(matched, modes, links, no_logs, str(folder), **limits)
 
 
-def test_rejected_passes_are_counted_and_speeding_is_not_hidden(matched, links):
-    dash = matched.where("user_id = 6")
-    counted, rejected = (map_matching.link_speeds(dash, links, max_kmh=top) for top in (250, 150))
-    measures = ["n_passes", "n_too_fast", "speed_kmh", "congestion"]
-    assert_same(counted.select(*measures), [(1, 0, 200, 1 - 200 / 60)] * 2, rtol=1e-6)
-    assert_same(rejected.select(*measures), [(0, 1, None, None)] * 2)
+def test_only_cars_and_buses_give_a_speed(matched, links, tmp_path):
+    mode = "element_at(array('car', 'bike', 'bus', 'car'), int(user_id) + 1)"
+    speeds = speeds_without_logs(matched.where("user_id < 4"), links, tmp_path, mode)
+    driven = [(100 * node + node + 1, at(30), 2, 2, 0, 0, 30, 2) for node in range(8)]
+    cycled = [(link, at(30), 0, 0, 1, 0, None, None) for link in (9, 908)]
+    assert_same(speeds, driven + cycled, rtol=1e-6)
 
 
-def test_noisy_drives_among_walkers_give_their_links_and_speeds(spark):
+def test_impossibly_fast_passes_are_counted_apart(matched, links, tmp_path):
+    dash = matched.where("user_id = 6 AND is_sighted")
+    speeds = speeds_without_logs(dash, links, tmp_path, max_kmh=150)
+    measures = speeds.selectExpr("n_passes", "n_too_fast", "speed_kmh IS NULL")
+    assert_same(measures, [(0, 1, True)] * 2)
+
+
+def test_noisy_drives_among_walkers_give_their_links_and_speeds(spark, tmp_path):
     """Three streets of a grid are driven at their own speeds, and seen 250 m off on average."""
     rng, kmh_of_street = np.random.default_rng(2), {2: 20, 5: 35, 8: 55}
     spots = {100 * x + y: (x, y) for x in range(14) for y in range(11)}
@@ -108,8 +116,9 @@ def test_noisy_drives_among_walkers_give_their_links_and_speeds(spark):
     driven = {(user, link) for user, y in drivers.items() for link in street[y]}
     found = {(row.user_id, row.link_id) for row in matched.collect() if row.user_id in drivers}
     assert len(found & driven) > 0.9 * max(len(found), len(driven))
-    speeds = frame(map_matching.link_speeds(matched, links))
+    mode = f"if(user_id IN {tuple(drivers)}, 'car', 'walk')"
+    speeds = frame(speeds_without_logs(matched, links, tmp_path, mode))
     for y, kmh in kmh_of_street.items():
         own = speeds[speeds.link_id.isin(street[y])]
         assert own.speed_kmh.median() == pytest.approx(kmh, rel=0.15)
-        assert own.n_passes.sum() > 80 and own.n_walking.sum() > 20
+        assert own.n_passes.sum() > 80 and own.n_other_modes.sum() > 20
