@@ -152,3 +152,80 @@ def lowest_connected(trips, region):
             if region[a] == region[b]:
                 lowest[a] = lowest[b] = min(lowest[a], lowest[b])
     return lowest
+
+
+def median_split_groups(rows: list[tuple], units: list[float], k: int) -> list[list[tuple]]:
+    """Split rows of a user and measures at lower medians, widest measure first, recursively."""
+    columns = [sorted(values) for values in list(zip(*rows))[1:]]
+    widths = [(values[-1] - values[0]) / unit for values, unit in zip(columns, units)]
+    for measure in sorted(range(len(widths)), key=lambda measure: -widths[measure]):
+        median = columns[measure][(len(rows) - 1) // 2]
+        sides = [[row for row in rows if (row[measure + 1] > median) == high] for high in (0, 1)]
+        if all(len({row[0] for row in side}) >= k for side in sides):
+            return [group for side in sides for group in median_split_groups(side, units, k)]
+    return [rows] if rows else []
+
+
+def frechet_m(path_a: np.ndarray, path_b: np.ndarray) -> float:
+    """The discrete Fréchet distance of two arrays of longitude and latitude, by its recurrence."""
+    metres = haversine_m(*path_a.T[:, :, None], *path_b.T).tolist()
+    leash = {(-1, -1): 0.0}
+    for i, row in enumerate(metres):
+        for j, apart in enumerate(row):
+            before = (leash.get(at, np.inf) for at in ((i - 1, j), (i, j - 1), (i - 1, j - 1)))
+            leash[i, j] = max(apart, min(before))
+    return leash[len(path_a) - 1, len(path_b) - 1]
+
+
+def greedy_codes(conflicts: dict[int, set[int]]) -> dict[int, int]:
+    """Give the cells, those with most conflicts first, the lowest code that is free."""
+    codes = {}
+    for cell in sorted(conflicts, key=lambda cell: (-len(conflicts[cell]), cell)):
+        taken = {codes.get(other) for other in conflicts[cell]}
+        codes[cell] = min(set(range(len(taken) + 1)) - taken)
+    return codes
+
+
+def least_assignment_cost(costs: np.ndarray, tolerance: float) -> float:
+    """The least total of one entry per row and column, within ``tolerance`` a row, by auction."""
+    prices, step = np.zeros(len(costs)), max(costs.max(initial=0), tolerance)
+    while len(costs) > 1:
+        step, holder, bidders = step / 4, {}, list(range(len(costs)))
+        while bidders:
+            offers = costs[bidder := bidders.pop()] + prices
+            best, second = np.argpartition(offers, 1)[:2]
+            prices[best] += offers[second] - offers[best] + step
+            bidders += [holder[best]] if best in holder else []
+            holder[best] = bidder
+        if step <= tolerance:
+            return sum(costs[row, column] for column, row in holder.items())
+    return costs.sum()
+
+
+def least_segmentation_costs(series: np.ndarray, min_size: int, penalty: float) -> np.ndarray:
+    """For each row of values, the least cost of cutting it, trying every start of a last segment."""
+    sums, squares = (np.pad(np.cumsum(series**power, axis=1), ((0, 0), (1, 0))) for power in (1, 2))
+    least = np.full(sums.shape, np.inf)
+    least[:, 0] = -penalty
+    for end in range(min_size, series.shape[1] + 1):
+        starts = np.arange(end - min_size + 1)
+        spread = squares[:, [end]] - squares[:, starts]
+        spread -= (sums[:, [end]] - sums[:, starts]) ** 2 / (end - starts)
+        least[:, end] = (least[:, starts] + spread).min(axis=1) + penalty
+    return least[:, -1]
+
+
+def subset_sum_chances(values: list[int], size: int) -> np.ndarray:
+    """The exact distribution of the sum of ``size`` of the values, drawn without replacement."""
+    ways = np.zeros((size + 1, sum(sorted(values)[::-1][:size]) + 1))
+    ways[0, 0] = 1
+    for value in values:
+        ways[1:, value:] += ways[:-1, : ways.shape[1] - value].copy()
+    return ways[size] / ways[size].sum()
+
+
+def kaplan_meier(durations: np.ndarray, ended: np.ndarray, horizon: float) -> float:
+    """The estimated share of the durations, some of them censored, that end by the horizon."""
+    times, n_ending = np.unique(durations[ended & (durations <= horizon)], return_counts=True)
+    n_at_risk = len(durations) - np.searchsorted(np.sort(durations), times)
+    return 1 - np.prod(1 - n_ending / n_at_risk)
