@@ -1,17 +1,16 @@
 """Choosing a page's article from its blocks, given how much of each the host repeats.
 
-The article is the page's main run of unique text. It is anchored in the *flow* with the most text
-that other pages of the host lack; a flow is a container together with its like siblings. From there
-the run extends until boilerplate ends it, taking in a lead and further parts in containers of their
-own, and the boilerplate within it is removed. Markup settles what repetition cannot show, since
-comments and adverts differ from page to page.
+The article is the run of unique text that leads from the headline through the *body*: the flow with
+the most text that other pages of the host lack. A *flow* is a container with its like siblings. The
+run crosses containers, loses the repeated blocks on its way, and ends where repeated text opens
+something else. Markup only adds what repetition cannot show, as adverts differ from page to page.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 
 from cellwake.llm.kernels.page_tree import HEADINGS, Block, Element, Page
 
@@ -19,16 +18,16 @@ from cellwake.llm.kernels.page_tree import HEADINGS, Block, Element, Page
 MOSTLY = 0.7
 # Repeated text weighs this much against unique text, so that copies of an article still find it.
 _REPEATED_WEIGHT = 0.05
-# Text between the headline and the heaviest flow starts the article from so many unique characters.
-_LEAD_CHARS = 400
+# Articles have headers of their own, so this mark counts only before the headline.
+_HEADER = frozenset([b"header"])
 
 
 class Article:
     """The article of one page.
 
     ``common`` and ``pervasive`` are the shares of each block that many, and nearly all, pages of
-    the host have. Within the article's own flow only the latter is boilerplate, because articles
-    quote and copy each other. An article that is itself repeated is kept whole.
+    the host have. Within the body only the latter is boilerplate, because articles quote and copy
+    each other. An article that is itself repeated is kept whole.
     """
 
     def __init__(self, page: Page, common: Sequence[float], pervasive: Sequence[float]) -> None:
@@ -36,130 +35,113 @@ class Article:
         self._is_common = [share >= MOSTLY for share in common]
         self._is_pervasive = [share >= MOSTLY for share in pervasive]
         self._weights = list(map(_weight, page.blocks, common, pervasive))
-        marks = _inherited_marks(page, self._weights)
-        self._is_furniture = [bool(marks[element]) for element in self._elements]
-        self._is_heading = [e.tag in HEADINGS and marks[e] <= {b"header"} for e in self._elements]
+        self._titles = {
+            i: element.tag
+            for i, element in enumerate(self._elements)
+            if element.tag in HEADINGS and not self._is_common[i]
+        }
+        self._marks = _furniture_marks(page, self._weights, self._titles)
         self._flows = _flows(self._elements)
-        self._declared = self._within(element for element in page.elements if element.is_article)
 
     def blocks(self) -> list[Block]:
         """The article's blocks in page order; none if the page has only boilerplate."""
-        content = [i for i, is_furniture in enumerate(self._is_furniture) if not is_furniture]
-        content = [i for i in content if self._elements[i] in self._declared] or content
-        if not content:
-            return []
-        flow, heaviest = self._main_flows(content)
-        own = [i for i in content if self._flows[i] is flow]
-        if flow not in self._declared and all(self._is_pervasive[i] for i in own):
+        declared = (i for i, element in enumerate(self._elements) if element.article)
+        body = self._body(declared) or self._body(range(len(self._elements)))
+        if all(self._is_pervasive[i] and not self._elements[i].article for i in body):
             return []
-        root = flow
-        while root in self._declared and not root.is_article:
-            root = root.parent
-        if root.tag == b"article":
-            inside = self._within([root])
-            content = [i for i in content if self._elements[i] in inside]
-        if flow is not heaviest:
-            own = sorted({*own, *self._continuation(own, heaviest, content)})
-        run = self._run_around(sorted({*own, *self._further_parts(own, content)}), root)
-        return [self._page.blocks[i] for i in (*self._headline(run), *run)]
-
-    def _within(self, roots: Iterable[Element]) -> set[Element]:
-        found = set(roots)
-        for element in self._page.elements:
-            if element.parent in found:
-                found.add(element)
-        return found
-
-    def _main_flows(self, content: list[int]) -> tuple[Element, Element]:
-        """The flow that starts the article, and the heaviest one.
-
-        They differ if a fair flow comes between a unique headline and the heaviest.
-        """
-        weights = Counter()
+        first = self._headline(body[0])
+        titled = self._elements[first].article
+        if titled and titled.tag == b"article":
+            body = self._body(titled.blocks) or body
+        run = self._run(self._stretch(min(first, body[0]), body), body)
+        return [self._page.blocks[i] for i in run]
+
+    def _body(self, among: Iterable[int]) -> list[int]:
+        """The blocks of the heaviest flow, of which the first wins a tie."""
+        content, weights = [i for i in among if not self._marks[i]], Counter()
         for i in content:
             weights[self._flows[i]] += self._weights[i]
-        heaviest, most = weights.most_common(1)[0]
-        after_headline = False
-        for i, flow in enumerate(takewhile(lambda flow: flow is not heaviest, self._flows)):
-            if self._is_heading[i]:
-                after_headline |= self._elements[i].tag == b"h1" and not self._is_common[i]
-            elif after_headline and weights[flow] >= min(most / 3, _LEAD_CHARS):
-                return flow, heaviest
-        return heaviest, heaviest
-
-    def _continuation(self, lead: list[int], heaviest: Element, content: list[int]) -> list[int]:
-        """The unique blocks from the lead up to the heaviest flow, and that flow's blocks.
-
-        A repeated heading that opens a box or a list around that flow, as over readers' comments,
-        ends the article instead.
-        """
-        body = [i for i in content if self._flows[i] is heaviest]
-        if not body:
-            return []
-        end, boxes = body[0], _around(heaviest.parent)
-        if all(self._elements[i].container is heaviest for i in body):
-            boxes -= _around(self._elements[lead[0]])
-        for i in range(max((i for i in lead if i < end), default=end), end):
-            if self._is_heading[i] and self._is_common[i] and self._elements[i].container in boxes:
-                end, body = i, []
-                break
-        return [*(i for i in content if lead[0] < i < end and self._is_prose(i)), *body]
-
-    def _further_parts(self, own: list[int], content: list[int]) -> list[int]:
-        """The paragraphs in like siblings that only furniture separates from ``own``."""
-        kinds = {_kind(self._flows[i]) for i in own if not _stands_alone(self._flows[i])}
-        flows, allowed, parts = {self._flows[i] for i in own}, set(content), []
-        flows |= {
-            self._flows[i]
-            for i in content
-            if _kind(self._flows[i]) in kinds
-            and self._elements[i] is not self._elements[i].container
-            and self._is_prose(i)
-        }
-        (headline,) = self._headline(own) or own[:1]
-        for side in (range(own[0] - 1, headline, -1), range(own[-1] + 1, len(self._flows))):
-            unmarked = (i for i in side if not self._is_furniture[i])
-            parts += takewhile(lambda i: i in allowed and self._flows[i] in flows, unmarked)
-        return parts
-
-    def _is_prose(self, i: int) -> bool:
-        return not self._is_common[i] and self._page.blocks[i].link_share < MOSTLY
-
-    def _run_around(self, own: list[int], root: Element) -> list[int]:
-        """The text within and next to ``own``; of an ``article`` element, all of its text."""
-        blocks, flows = self._page.blocks, {self._flows[i] for i in own}
-        inside = self._within([root, *(self._elements[i].container for i in own)])
-        unique_chars = sum(len(blocks[i].text) for i in own if not self._is_common[i])
-        is_copy = 10 * unique_chars < sum(len(blocks[i].text) for i in own)
-
-        def is_text(i: int) -> bool:
-            in_flow, is_heading = self._flows[i] in flows, self._is_heading[i]
-            if self._elements[i] not in inside or (self._is_furniture[i] and not is_heading):
-                return False
-            may_be_link = is_heading or (in_flow and self._elements[i].tag == b"p")
-            if blocks[i].link_share >= MOSTLY and not may_be_link:
-                return False
-            return is_copy or not (self._is_pervasive if in_flow else self._is_common)[i]
-
-        if root.tag == b"article":
-            return list(filter(is_text, range(len(blocks))))
-        body = list(filter(is_text, own))
-        if not body:
-            return []
-        before = takewhile(is_text, reversed(range(body[0])))
-        after = takewhile(is_text, range(body[-1], len(blocks)))
-        return sorted([*before, *filter(is_text, range(body[0], body[-1])), *after])
+        heaviest = max(weights, key=weights.get, default=None)
+        return [i for i in content if self._flows[i] is heaviest]
 
-    def _headline(self, run: list[int]) -> list[int]:
-        """For a run without a heading of its own at the start, the unique one that precedes it."""
-        if not run or self._elements[run[0]].tag == b"h1":
-            return []
-        for i in reversed(range(run[0])):
-            is_near = run[0] - i <= 2 and self._page.blocks[i].link_share < MOSTLY
-            is_main = self._elements[i].tag == b"h1"
-            if self._is_heading[i] and not self._is_common[i] and (is_main or is_near):
-                return [i]
-        return []
+    def _headline(self, start: int) -> int:
+        """The highest unique heading up to the body's ``start``, the nearest of equally high ones.
+
+        Any but an ``h1`` has to be connected with the body by unique text.
+        """
+        candidates, is_connected = [], True
+        for i in range(start, -1, -1):
+            if self._marks[i] <= _HEADER:
+                is_connected &= not self._is_common[i] and not self._is_link(i)
+                if i in self._titles and (is_connected or self._titles[i] == b"h1"):
+                    candidates.append(i)
+        return min(candidates, key=self._titles.get, default=start)
+
+    def _is_link(self, i: int) -> bool:
+        return self._page.blocks[i].link_share >= MOSTLY and self._elements[i].tag not in HEADINGS
+
+    def _stretch(self, first: int, body: list[int]) -> range:
+        """The blocks that the article may span: from its headline to the end of what encloses it.
+
+        An element that declares itself the article sets the end. Otherwise the containers directly
+        beside the body belong to it too.
+        """
+        flow, around = self._flows[body[0]], self._elements[body[-1]].container
+        while around.first > first:
+            around = around.parent.container
+        end = min(around.end, (flow.article or around).end)
+        if flow.article and flow.article.tag == b"article":
+            return range(min(first, flow.article.first), flow.article.end)
+
+        def is_beside(i: int) -> bool:
+            is_sibling = self._elements[i].container.parent is flow.parent
+            return bool(self._marks[i] - _HEADER) or is_sibling and not _stands_alone(flow)
+
+        if first not in self._titles:
+            first = around.first if around is flow else first
+            while first and is_beside(first - 1) and not self._marks[first - 1]:
+                first -= 1
+        while end < len(self._elements) and is_beside(end):
+            end += 1
+        return range(first, end)
+
+    def _run(self, stretch: range, body: list[int]) -> list[int]:
+        """The unique text of ``stretch``, without what repeated text introduces.
+
+        A repeated heading, or any repeated block after the body, opens a box such as the readers'
+        comments. The box lasts until the text returns to a flow of the article. If that happens at
+        once, the heading was the article's own.
+        """
+        blocks, flow = self._page.blocks, self._flows[body[0]]
+        n_unique = sum(len(blocks[i].text) for i in body if not self._is_common[i])
+        is_copy = 10 * n_unique < sum(len(blocks[i].text) for i in body)
+        is_enclosed = flow.article and flow.article.tag == b"article"
+        # Like sections that follow each other are chapters, whatever their headings.
+        later_parts = (i for i in stretch if self._flows[i] is not self._elements[i].container)
+        chapters = {self._flows[i] for i in later_parts if self._flows[i].tag == b"section"}
+        run, own_flows, heading, in_box = [], set(), [], False
+        for i in stretch:
+            element = self._elements[i]
+            in_body = self._flows[i] is flow or self._flows[i] in own_flows
+            if self._marks[i] - _HEADER or self._is_insert(i, body):
+                continue
+            if not is_copy and (self._is_pervasive if in_body else self._is_common)[i]:
+                heading = [i] if element.tag in HEADINGS else []
+                in_box |= bool(own_flows and (heading or i > body[-1] and not is_enclosed))
+            elif in_box and self._flows[i] not in own_flows and self._flows[i] not in chapters:
+                heading = []
+            elif not self._is_link(i) or (in_body and element.tag == b"p"):
+                run += [*heading, i]
+                heading, in_box = [], False
+                if element.tag not in HEADINGS:
+                    own_flows.add(self._flows[i])
+        return run
+
+    def _is_insert(self, i: int, body: list[int]) -> bool:
+        """Whether a block is bare text in a container of another kind between two of the body."""
+        element, flow = self._elements[i], self._flows[body[0]]
+        is_between = body[0] < i < body[-1] and element.parent is flow.parent
+        return is_between and element is element.container and self._flows[i] is not flow
 
 
 def _weight(block: Block, common: float, pervasive: float) -> float:
@@ -168,21 +150,8 @@ def _weight(block: Block, common: float, pervasive: float) -> float:
     return len(block.text) * (1.01 - block.link_share) * uniqueness
 
 
-def _around(element: Element | None) -> set[Element]:
-    """``element`` and the elements that enclose it."""
-    found = set()
-    while element is not None:
-        found.add(element)
-        element = element.parent
-    return found
-
-
-def _kind(container: Element) -> tuple:
-    return container.parent, container.tag, container.classes
-
-
 def _stands_alone(container: Element) -> bool:
-    return container.tag == b"td" or container.is_article
+    return container.tag == b"td" or container.article is container
 
 
 def _flows(elements: Sequence[Element]) -> list[Element]:
@@ -194,28 +163,47 @@ def _flows(elements: Sequence[Element]) -> list[Element]:
     first, flow_of = {}, {}
     for container, n_blocks in Counter(element.container for element in elements).items():
         joins = container.tag == b"section" or container.classes or n_blocks == 1
-        kind = container if _stands_alone(container) or not joins else _kind(container)
-        flow_of[container] = first.setdefault(kind, container)
+        kind = container.parent, container.tag, container.classes
+        is_alone = _stands_alone(container) or not joins
+        flow_of[container] = container if is_alone else first.setdefault(kind, container)
     return [flow_of[element.container] for element in elements]
 
 
-def _inherited_marks(page: Page, weights: Sequence[float]) -> dict[Element, frozenset[bytes]]:
-    """The furniture marks on and around each element.
+def _furniture_marks(
+    page: Page, weights: Sequence[float], titles: dict[int, bytes]
+) -> list[frozenset[bytes]]:
+    """The marks around each block, as far as the page's unique text does not overrule them.
 
-    Marks are ignored on a wrapper, which holds a main heading and most of the other unique text.
+    No mark counts on an element with a main heading and most of the text. Nor does a mere hint
+    on one with most of the remaining text, or with a unique heading at its start.
     """
-    held, has_heading = Counter(), set()
-    for block, weight in zip(page.blocks, weights):
-        if block.element.tag == b"h1":
-            has_heading.add(block.element)
-        else:
-            held[block.element] += weight
-    for element in reversed(page.elements):
-        held[element.parent] += held[element]
-        if element in has_heading or element.tag == b"main":
-            has_heading.add(element.parent)
-    marks = {None: frozenset()}
-    for element in page.elements:
-        is_wrapper = element in has_heading and 2 * held[element] > held[None]
-        marks[element] = marks[element.parent] | (frozenset() if is_wrapper else element.marks)
-    return marks
+
+    def holding_most(marks: Sequence[frozenset]) -> Callable[[Element], bool]:
+        counted = (0 if marks[i] or i in titles else weight for i, weight in enumerate(weights))
+        before = list(accumulate(counted, initial=0))
+        return lambda element: 2 * (before[element.end] - before[element.first]) > before[-1]
+
+    def inherited(own: Callable[[Element], frozenset]) -> list[frozenset[bytes]]:
+        marks = {None: frozenset()}
+        for element in page.elements:
+            marks[element] = marks[element.parent]
+            if element.marks or element.hints:
+                marks[element] |= own(element)
+        return [marks[block.element] for block in page.blocks]
+
+    top_rank = min(titles.values(), default=b"h1")
+    main = {e.first for e in page.elements if e.tag in (b"h1", b"main") and e.blocks}
+    is_main = (i in main or titles.get(i) == top_rank for i in range(len(weights)))
+    n_main, holds_most = list(accumulate(is_main, initial=0)), holding_most([()] * len(weights))
+
+    def own_marks(element: Element) -> frozenset[bytes]:
+        is_wrapper = n_main[element.end] > n_main[element.first] and holds_most(element)
+        return frozenset() if is_wrapper else element.marks
+
+    holds_most_left = holding_most(inherited(own_marks))
+
+    def own_hints(element: Element) -> frozenset[bytes]:
+        is_text = holds_most_left(element) or element.first in titles
+        return frozenset() if is_text else element.hints
+
+    return inherited(lambda element: own_marks(element) | own_hints(element))

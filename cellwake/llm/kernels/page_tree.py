@@ -40,7 +40,15 @@ _FURNITURE_WORDS = _names(
     "share sharing social cookie cookies consent gdpr notice disclaimer alert dialog modal popup "
     "newsletter subscribe signup login search comment comments replies reply responses disqus"
 )
+# Words that only say where a thing is or how it is built, as in "top-nav" and "comment-list".
+_LAYOUT_WORDS = _names(
+    "area articles bar block bottom box buttons container form global inner item items left links "
+    "list main outer page panel posts primary reader right section site slot stories thread top "
+    "unit user wrap wrapper"
+)
 _NEVER_FURNITURE = _names("html body main")
+# These are named after their text, as in "binary-search", so a word in a longer name says nothing.
+_NAMED_BY_TEXT = HEADINGS | _names("article section")
 
 _ATTRIBUTES = rb"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -60,19 +68,28 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with the nearest ``block`` and ``container`` around it, itself included.
+    """An element, with the nearest ``block``, ``container`` and ``article`` around it or itself.
 
-    ``marks`` are the words by which its own tag or attributes call it furniture.
+    ``marks`` are the words by which its tag or a whole name calls it furniture, and ``hints`` are
+    such words within other names. It holds the page's blocks from ``first`` up to ``end``.
     """
 
     tag: bytes
     parent: Element | None = None
+    first: int = 0
+    end: int = 0
     marks: frozenset[bytes] = frozenset()
+    hints: frozenset[bytes] = frozenset()
     classes: bytes = b""
-    is_article: bool = False
     in_link: bool = False
     block: Element | None = None
     container: Element | None = None
+    article: Element | None = None
+
+    @property
+    def blocks(self) -> range:
+        """The numbers of the blocks within the element."""
+        return range(self.first, self.end)
 
 
 @dataclass(slots=True)
@@ -95,6 +112,7 @@ class Page:
         self.elements, self.blocks = [top], []
         self._markup, self._current, self._open, self._runs = markup, top, Counter(), []
         self._hidden_by: Element | None = None
+        self._has_words = False
         position = 0
         for match in _MARKUP.finditer(markup):
             self._text(position, match.start())
@@ -106,15 +124,18 @@ class Page:
                 self._start(name.lower(), attributes)
         self._text(position, len(markup))
         self._flush()
+        while self._current:
+            self._current.end, self._current = len(self.blocks), self._current.parent
 
     def _text(self, start: int, end: int) -> None:
         if start < end and self._hidden_by is None:
             self._runs.append((start, end, self._current.in_link))
+            self._has_words = self._has_words or not self._markup[start:end].isspace()
 
     def _flush(self) -> None:
         if not self._runs:
             return
-        runs, self._runs = self._runs, []
+        runs, self._runs, self._has_words = self._runs, [], False
         written = b"".join([self._markup[start:end] for start, end, _ in runs])
         text = written.decode(errors="replace")
         if "&" in text:
@@ -132,12 +153,18 @@ class Page:
         if tag in _VOID or (attributes.endswith(b"/") and not is_block and tag != b"a"):
             return
         parent = self._current
-        in_link = parent.in_link or (tag == b"a" and b"href" in attributes.lower())
-        element = Element(tag, parent, *_describe(tag, attributes), in_link)
+        element = Element(tag, parent, len(self.blocks), article=parent.article)
+        _describe(element, attributes)
+        element.in_link = parent.in_link or (tag == b"a" and b"href" in attributes.lower())
         element.block = element if is_block else parent.block
         element.container = element if tag in _CONTAINERS else parent.container
-        if element.marks and not is_block and self._hidden_by is None:
-            self._hidden_by = element
+        # Names never cut words out of a paragraph, a listing or a sentence that has begun.
+        in_prose = parent.block is not parent.container or self._has_words
+        is_hidden = tag in _FURNITURE_TAGS or b"hidden" in element.marks
+        if element.marks and not is_block and (is_hidden or not in_prose):
+            self._hidden_by = self._hidden_by or element
+        elif not is_block:
+            element.marks = element.hints = frozenset()
         self.elements.append(element)
         self._open[tag] += 1
         self._current = element
@@ -152,22 +179,36 @@ class Page:
             if closed is self._hidden_by:
                 self._hidden_by = None
             self._open[closed.tag] -= 1
-            self._current = closed.parent
+            closed.end, self._current = len(self.blocks), closed.parent
             if closed.tag == tag:
                 return
 
 
-def _describe(tag: bytes, attributes: bytes) -> tuple[frozenset[bytes], bytes, bool]:
-    """An element's furniture marks, its class, and whether it declares itself the article."""
-    marks, classes, is_article = _FURNITURE_TAGS & {tag}, b"", tag in (b"article", b"main")
+def _describe(element: Element, attributes: bytes) -> None:
+    """Set an element's class, marks and hints, and whether it declares itself the article."""
+    marks, hints = _FURNITURE_TAGS & {element.tag}, frozenset()
+    is_article = element.tag in (b"article", b"main")
     for name, *quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), b"".join(quoted)
-        classes = value if name == b"class" else classes
-        # A heading's id is usually made from its text.
-        if name in (b"class", b"role") or (name == b"id" and tag not in HEADINGS):
-            words = _NAME_WORD.findall(_QUALIFIED.sub(b"", value))
-            marks |= _FURNITURE_WORDS.intersection(map(bytes.lower, words))
+        if name == b"class":
+            element.classes = value
+        if name in (b"class", b"role") or (name == b"id" and element.tag not in HEADINGS):
+            named, hinted = _furniture_words(value)
+            marks, hints = marks | named, hints | hinted
         elif name == b"hidden" or (name == b"style" and _INVISIBLE.search(value)):
             marks |= {b"hidden"}
         is_article |= (name, value) in ((b"role", b"main"), (b"itemprop", b"articleBody"))
-    return (frozenset() if tag in _NEVER_FURNITURE else marks), classes, is_article
+    if is_article:
+        element.article = element
+    if element.tag not in _NEVER_FURNITURE:
+        element.marks = marks
+        element.hints = frozenset() if element.tag in _NAMED_BY_TEXT else hints
+
+
+def _furniture_words(names: bytes) -> tuple[set[bytes], set[bytes]]:
+    """The furniture words of the names that say nothing else, and those of the other names."""
+    named, hinted = set(), set()
+    for name in _QUALIFIED.sub(b"", names).split():
+        words = set(map(bytes.lower, _NAME_WORD.findall(name))) - _LAYOUT_WORDS
+        (named if words <= _FURNITURE_WORDS else hinted).update(words & _FURNITURE_WORDS)
+    return named, hinted

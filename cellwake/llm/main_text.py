@@ -11,7 +11,8 @@ arrays propose substrings, all shards count them, and a third pass extracts the
 read one shuffle of the pages, and the result does not depend on the sharding.
 
 A host may have many templates, none on a large share of its pages. So every *passage* (the text
-between two tags) is counted as well: over the host, and within each path section and layout.
+between two tags) is counted as well: over the host, and within each path section and layout. Those
+counts are plain aggregations, so no task sees all pages of a host or of a passage.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cellwake.llm import frames
@@ -39,6 +40,7 @@ MIN_SHARD_PAGES = 16
 TASK_BYTES = 8 << 20
 MAX_TASKS = 100_000
 
+_ROW_BYTES = 100
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _SECTION = _HOST + r"[^/?#]*(?:/([^/?#]+)/[^?#])?"
 # A layout is a page's language and its set of container classes, without serial numbers.
@@ -46,9 +48,13 @@ _LAYOUT = (
     r"(?i)<(?:html(?=\s)[^<>]*?\slang|(?:div|section|main|article|aside|td)(?=\s)[^<>]*?\sclass)"
     r"""\s*=\s*["']?([^"'<>\d]*+(?:\d(?!\d))?)"""
 )
-_GROUPS = {"n_section": ["section"], "n_layout": ["layout"], "n_both": ["section", "layout"]}
+_GROUP = """explode(array(xxhash64(1, host, section), xxhash64(2, host, layout),
+                          xxhash64(3, host, section, layout))) AS group"""
 _SHARD = ("task", "host", "shard")
-_PASSAGES = "host string, shard long, section int, layout int, passage long, is_long boolean, n int"
+_OUTLINES = (
+    "host string, section int, layout int, digest long, row long, size long, "
+    "passages array<struct<passage: long, is_long: boolean>>"
+)
 _PROPOSALS = "host string, window long"
 _COUNTS = "host string, window long, n_having long"
 _TEXTS = "page_id long, url string, text string, n_blocks long, n_template_blocks long"
@@ -88,10 +94,15 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     Pages of any size are read whole, and of equally large runs of text the first is the article.
     Repeated rows get equal results. Other columns are ignored, and an empty table gives no rows.
     """
-    sharded, hosts, groups = _shard(pages)
-    shards = materialize(sharded.select("host", "shard").distinct())
-    passes, n_tasks = _Passes(repetition), _n_tasks(hosts)
-    by_shard = _deal(sharded, n_tasks)
+    rows, passes = _described(pages), _Passes(repetition)
+    with Scratch() as scratch:
+        outlines = scratch.table(frames.map_chunks(rows, passes.outline, _OUTLINES, "html"))
+        distinct = scratch.table(_distinct_pages(outlines))
+        sharding = _Sharding(distinct)
+        shards = materialize(sharding.place(outlines).select("host", "shard").distinct())
+        recurrent = materialize(_recurrent(distinct, sharding.place(outlines), repetition, scratch))
+    hosts, n_tasks = sharding.hosts, _n_tasks(sharding.hosts)
+    by_shard = _deal(sharding.place(rows).drop("digest", "row"), n_tasks)
 
     def with_each_shard(rows: DataFrame):
         return by_shard.cogroup(_deal(rows, n_tasks))
@@ -108,40 +119,39 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
         .where((n_having >= 2) & (share >= repetition.common_share))
         .select("host", "window", is_pervasive.alias("is_pervasive"))
     )
-    listed = by_shard.applyInArrow(lambda rows: passes.list_passages(rows), _PASSAGES)
-    repeats = template.join(shards, "host").unionByName(
-        _recurrent(listed, groups, repetition, n_tasks), allowMissingColumns=True
-    )
+    repeats = template.join(shards, "host").unionByName(recurrent, allowMissingColumns=True)
     return with_each_shard(repeats).applyInArrow(
         lambda rows, repeats: passes.extract(rows, repeats), _TEXTS
     )
 
 
 def _recurrent(
-    listed: DataFrame, groups: DataFrame, repetition: Repetition, n_tasks: int
+    distinct: DataFrame, placed: DataFrame, repetition: Repetition, scratch: Scratch
 ) -> DataFrame:
     """The passages that recur on a host, judged for each shard, section and layout having them."""
-    having = {
-        f"{size}_having": F.sum("n").over(Window.partitionBy("passage", "host", *keys))
-        for size, keys in _GROUPS.items()
-    }
 
-    def reaches(share: float) -> Column:
-        least = repetition.pervasive_pages
-        tests = (f"{n}_having >= {least} AND {n}_having / {n} >= {share}" for n in _GROUPS)
-        return F.expr(f"coalesce({' OR '.join(tests)}, false)")
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        counts = rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+        return scratch.table(counts.where(F.col(name) >= repetition.pervasive_pages))
 
+    place, passage = ["host", "shard", "section", "layout"], ["host", "passage"]
+    listed = distinct.selectExpr("host", "section", "layout", "inline(passages)")
+    frequent = counted(listed.select(*passage), "n_having")
+    in_groups = counted(listed.join(frequent, passage).selectExpr(_GROUP, "passage"), "n_in_group")
+    shares = in_groups.join(counted(distinct.selectExpr(_GROUP), "group_size"), "group")
     is_recurrent = F.col("is_long") & (F.col("n_having") >= repetition.recurrent_pages)
     return (
-        listed.repartition(n_tasks, "passage", "host")
-        .withColumn("n_having", F.sum("n").over(Window.partitionBy("passage", "host")))
-        .where(F.col("n_having") >= repetition.pervasive_pages)
-        .withColumns(having)
-        .join(groups, ["host", "section", "layout"], "left")
+        placed.selectExpr(*place, "inline(passages)")
+        .join(frequent, passage)
+        .distinct()
+        .selectExpr("*", _GROUP)
+        .join(scratch.table(shares), ["group", "passage"], "left")
+        .groupBy(*place, "passage", "n_having", "is_long")
+        .agg(F.expr("coalesce(max(n_in_group / group_size), 0) AS share"))
         .select(
-            *("host", "shard", "section", "layout", "passage", "n_having"),
-            (is_recurrent | reaches(repetition.common_share)).alias("is_common"),
-            reaches(repetition.pervasive_share).alias("is_pervasive"),
+            *(*place, "passage", "n_having"),
+            (is_recurrent | (F.col("share") >= repetition.common_share)).alias("is_common"),
+            (F.col("share") >= repetition.pervasive_share).alias("is_pervasive"),
         )
     )
 
@@ -158,35 +168,42 @@ def _deal(rows: DataFrame, n_tasks: int) -> GroupedData:
     return rows.withColumn("task", task).repartitionById(n_tasks, "task").groupBy(*_SHARD)
 
 
-def _shard(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The sharded pages, each host's distinct ``n_pages`` and ``size``, and its groups' pages.
+def _described(pages: DataFrame) -> DataFrame:
+    classes = F.regexp_extract_all("html", F.lit(_LAYOUT))
+    columns = F.col("page_id").cast("long"), frames.valid_text("url"), frames.valid_text("html")
+    return (
+        pages.select(*columns)
+        .fillna({"html": ""})
+        .withColumns(
+            {
+                "host": F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)),
+                "section": F.hash(F.regexp_extract("url", _SECTION, 2)),
+                "layout": F.hash(F.sort_array(F.array_distinct(classes))),
+                "digest": F.xxhash64("html"),
+                "row": F.xxhash64("page_id", "url"),
+            }
+        )
+    )
+
+
+def _distinct_pages(outlines: DataFrame) -> DataFrame:
+    """One outline for equal pages of a host, with their number ``n`` and their total ``size``."""
+    return outlines.groupBy("host", "digest", "layout", "passages").agg(
+        F.sum("size").alias("size"),
+        F.expr("min(row) AS first_row"),
+        F.expr("count(*) AS n"),
+        F.expr("min_by(section, row) AS section"),
+    )
+
+
+class _Sharding:
+    """How pages are dealt into shards. ``hosts`` has each host's distinct ``n_pages`` and ``size``.
 
     Equal pages share a shard, where they count once. If they would overflow it, all but the first
     are spread over shards with negative numbers, which take no part in counting.
     """
-    classes = F.regexp_extract_all("html", F.lit(_LAYOUT))
-    rows = pages.select(
-        F.col("page_id").cast("long"), frames.valid_text("url"), frames.valid_text("html")
-    ).withColumns(
-        {
-            "host": F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)),
-            "section": F.hash(F.regexp_extract("url", _SECTION, 2)),
-            "layout": F.hash(F.sort_array(F.array_distinct(classes))),
-            "digest": F.xxhash64("html"),
-            "row": F.xxhash64("page_id", "url"),
-        }
-    )
-    size = F.coalesce(F.octet_length("html"), F.lit(0)) + 100
-    with Scratch() as scratch:
-        distinct = scratch.table(
-            rows.groupBy("host", "digest").agg(
-                F.sum(size).alias("size"),
-                F.expr("min(row) AS first_row"),
-                F.expr("count(*) AS n"),
-                F.expr("min_by(section, row) AS section"),
-                F.expr("min(layout) AS layout"),
-            )
-        )
+
+    def __init__(self, distinct: DataFrame) -> None:
         floods = distinct.where(f"n > 1 AND size > {SHARD_BYTES}").selectExpr(
             "host", "digest", "first_row", f"ceil(size / {SHARD_BYTES}) AS n_spare"
         )
@@ -196,28 +213,21 @@ def _shard(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
             F.expr("sum(size) AS size"),
             F.expr(f"least({by_size}, count(*) DIV {MIN_SHARD_PAGES}) AS n_shards"),
         )
-        sizes = {n: F.sum("count").over(Window.partitionBy("host", *_GROUPS[n])) for n in _GROUPS}
-        groups = distinct.groupBy("host", "section", "layout").count().withColumns(sizes)
-        groups = groups.where("n_section > 1 OR n_layout > 1").drop("count")
-        floods, hosts, groups = materialize(floods), materialize(hosts), materialize(groups)
-    split_hosts = materialize(hosts.where("n_shards > 1").select("host", "n_shards"))
-    spare = "-1 - shiftrightunsigned(xxhash64(digest, pmod(row, n_spare)), 2)"
-    sharded = (
-        rows.join(split_hosts, "host", "left")
-        .join(floods, ["host", "digest"], "left")
-        .selectExpr(
-            "host",
-            f"if(row != first_row, {spare}, pmod(digest, coalesce(n_shards, 1))) AS shard",
-            "n_shards IS NOT NULL AS is_split",
-            "section",
-            "layout",
-            "row",
-            "page_id",
-            "url",
-            "coalesce(html, '') AS html",
+        self._floods, self.hosts = materialize(floods), materialize(hosts)
+        self._split = materialize(self.hosts.where("n_shards > 1").select("host", "n_shards"))
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add each page's ``shard``, and whether its host ``is_split``."""
+        spare = "-1 - shiftrightunsigned(xxhash64(digest, pmod(row, n_spare)), 2)"
+        return (
+            rows.join(self._split, "host", "left")
+            .join(self._floods, ["host", "digest"], "left")
+            .selectExpr(
+                *rows.columns,
+                f"if(row != first_row, {spare}, pmod(digest, coalesce(n_shards, 1))) AS shard",
+                "n_shards IS NOT NULL AS is_split",
+            )
         )
-    )
-    return sharded, hosts.drop("n_shards"), groups
 
 
 @dataclass(frozen=True)
@@ -226,47 +236,32 @@ class _Passes:
 
     repetition: Repetition
 
-    def _distinct_pages(self, rows: pa.Table) -> TokenStream:
+    def _stream(self, rows: pa.Table) -> TokenStream:
         counting = rows["html"].filter(pc.greater_equal(rows["shard"], 0))
         return TokenStream(pc.unique(counting), self.repetition.min_tokens)
 
+    def outline(self, chunk: pa.RecordBatch) -> frames.Columns:
+        """Pages of any shards with their size and their different passages in place of the html."""
+        n_words, listed = self.repetition.min_tokens - 1, []
+        for markup in chunk["html"].cast(pa.large_binary()).to_pylist():
+            found = dict(passages.find(markup)).items()
+            listed.append([(key, passages.is_long(match[1], n_words)) for key, match in found])
+        size = pc.add(pc.binary_length(chunk["html"]), _ROW_BYTES)
+        return {**dict(zip(chunk.column_names, chunk.columns)), "size": size, "passages": listed}
+
     def propose(self, rows: pa.Table) -> pa.Table:
         """The windows that are common in this shard."""
-        stream = self._distinct_pages(rows)
+        stream = self._stream(rows)
         needed = self.repetition.common_share * (len(stream.bounds) - 1) - 1e-9
         windows = stream.repeated_windows(needed if rows["is_split"][0].as_py() else max(needed, 2))
         return pa.table({"host": pa.repeat(rows["host"][0], len(windows)), "window": windows})
 
     def count(self, rows: pa.Table, proposed: pa.Table) -> pa.Table:
         """How many of this shard's distinct pages have each proposed window."""
-        n_having = self._distinct_pages(rows).pages_having(proposed["window"].combine_chunks())
+        n_having = self._stream(rows).pages_having(proposed["window"].combine_chunks())
         counts = proposed.select(["host", "window"]).append_column("n_having", [n_having])
         return counts.filter(n_having > 0)
 
-    def list_passages(self, rows: pa.Table) -> pa.Table:
-        """This shard's passages, and how many distinct pages of a section and layout have each."""
-        counts, is_long, seen = {}, {}, set()
-        is_counting, n_words = rows["shard"][0].as_py() >= 0, self.repetition.min_tokens - 1
-        columns = (rows["row"], rows["section"], rows["layout"], rows["html"].cast("large_binary"))
-        for _, section, layout, markup in sorted(zip(*(c.to_pylist() for c in columns))):
-            is_new, found = is_counting and markup not in seen, dict(passages.find(markup))
-            seen.add(markup)
-            for passage, match in found.items():
-                key = (section, layout, passage)
-                counts[key] = counts.get(key, 0) + is_new
-                is_long[key] = passages.is_long(match[1], n_words)
-        sections, layouts, hashes = np.array(list(counts), np.int64).reshape(-1, 3).T
-        return pa.table(
-            {
-                **{name: pa.repeat(rows[name][0], len(counts)) for name in ("host", "shard")},
-                "section": sections.astype(np.int32),
-                "layout": layouts.astype(np.int32),
-                "passage": hashes,
-                "is_long": pa.array(is_long.values(), pa.bool_()),
-                "n": pa.array(counts.values(), pa.int32()),
-            }
-        )
-
     def extract(self, rows: pa.Table, repeats: pa.Table) -> pa.Table:
         """The articles of this shard's pages."""
         template, recurrent = repeats.filter(pc.is_valid(repeats["window"])), {}

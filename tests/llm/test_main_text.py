@@ -71,6 +71,7 @@ def alone(markup):
         ('<title>t</title><script>s="</p>"</script><style>p{}</style><!-- <p> --><p a=">">x', "x"),
         ("<p>a<span hidden>h</span><button>b</button><svg/> b<p style='display: none'>c", "a b"),
         ("<article><ul><li>one<li>two</ul><div><a href=x>more</a></div></article>", "one\ntwo"),
+        ("<div>a <b class=ad>b</b> <pre><i class=comment># c</i></pre></div>", "a b\n# c"),
         ("<p>cut <a href='never closed", "cut"),
         ("</div></p><p>stray</b></span> ends", "stray ends"),
         ("<nav>only a menu</nav><form><p>and a form</form>", ""),
@@ -101,6 +102,65 @@ def test_a_lead_is_followed_by_the_whole_body(layout):
     assert alone(markup).split("\n") == ["T", *texts]
 
 
+# {0} is the title and {1} to {4} are the article; {own} differs by page but is no part of it.
+MISLEADING = [
+    "<article class='post comments-open'><h2>{0}</h2><p>{1}<p>{2}<p>{3}<p>{4}</article>",
+    "<div class='post comments-open'><h2>{0}</h2><p>{1}<p>{2}<p>{3}<p>{4}</div>"
+    "<div class=comments><p>{own}</div>",
+    "<h1>{0}</h1><p>{1}<div class=content-sidebar-wrap><p>{2}<p>{3}<p>{4}</div>",
+    "<article><h1>{0}</h1><p>{1}<p>{2}<section id=related-work><p>{3}</section>"
+    "<section id=binary-search><p>{4}</section></article>",
+    "<article><h1>{0}</h1><p>{1}<p>{2}<div id=binary-search><h2>{3}</h2><p>{4}</div></article>",
+    "<h1>{0}</h1><div class=lead>{1}</div><div class=body><p>{2}<p>{3}</div>"
+    "<div class=conclusion>{4}</div>",
+    "<div class=body><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><div class=ad>{own}</div>"
+    "<div class=conclusion><p>{4}</div>",
+    "<article><header><h1>{0}</h1><p>{1}</header><p>{2}</p><span class=ad>{own}</span>"
+    "<p><a class=related-link>{3}</a><pre><span class=hljs-comment>{4}</span></pre></article>",
+    "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}<h3>Kommentare</h3>"
+    "<div class=kommentare><p>{own}</div></article>",
+    "<article><h1>{0}</h1><p>{1}<p>{2}<div class=kasten><h3>Lesen Sie auch</h3><p>{own}</div>"
+    "<p>{3}<p>{4}</article>",
+]
+
+
+def test_repetition_decides_against_misleading_names_and_across_containers(spark):
+    rng, rows = random.Random(20), []
+    top, bottom = (f"<div>{corpus.prose(rng, 40)}</div>" for _ in range(2))
+    recipe = "<article><h1>{0}</h1><p>{1}<section><h2>Take</h2><p>{2}</section><section>"
+    for host, layout in enumerate([*MISLEADING, recipe + "<h2>{3}</h2><p>{4}</section></article>"]):
+        for number in range(30):
+            texts = [corpus.prose(rng, size) for size in (6, 35, 400, 5, 150)]
+            markup = top + layout.format(*texts, own=corpus.prose(rng, 30 * number + 5)) + bottom
+            texts[2:2] = ["Take"] * layout.startswith(recipe)
+            rows.append((len(rows), f"//host{host}.example/{number}", markup, "\n".join(texts)))
+    found = main_text.extract_main_text(corpus.table(spark, rows, f"{PAGES}, text string"))
+    wrong = (row.url.split("/")[2] for row in found.collect() if row.text != rows[row.page_id][3])
+    assert Counter(wrong) == {}
+
+
+def test_of_equally_heavy_runs_the_first_is_the_article():
+    assert alone("<article><p>one two</article><article><p>two one</article>") == "one two"
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 22, 4000])
+def test_template_blocks_equal_a_plain_count_of_a_hosts_repeats(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(main_text, "SHARD_BYTES", shard_bytes)
+    rng = random.Random(21)
+    # Each notice has a page's own mark, so that only the suffix array can find it.
+    notices = {corpus.prose(rng, 30): rng.uniform(0.15, 0.45) for _ in range(25)}
+    pages = [[text for text, share in notices.items() if rng.random() < share] for _ in range(100)]
+    n_having = Counter(text for page in pages for text in page)
+    rows = [
+        (n, f"//one.example/page-{n}/index.html", "".join(f"<p>{text} {n}</p>" for text in page))
+        for n, page in enumerate(pages)
+    ]
+    found = main_text.extract_main_text(corpus.table(spark, rows, PAGES))
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+    expected = {n: sum(n_having[text] >= 30 for text in page) for n, page in enumerate(pages)}
+    assert {row.page_id: row.n_template_blocks for row in found.collect()} == expected
+
+
 def test_an_article_element_does_not_continue_into_a_longer_one():
     first, second = (corpus.prose(random.Random(size), size) for size in (100, 1000))
     assert alone(f"<article><h1>T</h1><p>{first}</article><article><p>{second}") == f"T\n{first}"
