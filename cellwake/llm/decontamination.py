@@ -5,14 +5,14 @@ Every suffix of every benchmark item is binary-searched in it, word by word, unt
 That gives the longest verbatim matches and where they are. Words are compared exactly, not by hash,
 and no text is shuffled.
 
-The benchmark travels to the tasks in blocks of at most ``BLOCK_BYTES`` (or one longer item), with
-one pass over the corpus per block.
+The benchmark is prepared in blocks of about ``BLOCK_BYTES``. A single block travels with the tasks,
+and several are streamed from shared storage. Either way the corpus is read and indexed once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,19 @@ from pyspark.sql import functions as F
 from cellwake.llm import frames
 from cellwake.llm.kernels import arrays, strings
 from cellwake.llm.kernels.suffix_array import SuffixArray
-from cellwake.sources.workspace import Scratch, materialize
+from cellwake.llm.side_table import SideTable
+from cellwake.sources.workspace import materialize
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _WORD_BYTES = strings.byte_class(rb"[0-9a-z\x80-\xFF]")
-_MATCH_FIELDS = ("start", "n_words", "item_id", "item_start")
+_MATCHES = pa.schema(
+    {"start": pa.int64(), "n_words": pa.int64(), "item_id": pa.string(), "item_start": pa.int64()}
+)
+_HITS = pa.schema({"document": pa.int64(), "item_id": pa.string()})
+_BLOCKS = "item_ids array<string>, vocabulary array<string>, words array<int>, bounds array<long>"
 _FINDINGS = (
-    "doc_id long, digest long, n_words long, item_ids array<string>, "
+    "doc_id long, n_words long, item_ids array<string>, "
     "matches array<struct<start: long, n_words: long, item_id: string, item_start: long>>"
 )
 _WORDS_COVERED = """
@@ -48,8 +53,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any match), ``item_ids`` (of all
     matching items, as sorted strings), ``longest_match`` (in words) and ``matches``: the ``start``,
-    ``n_words``, ``item_id`` and ``item_start`` of each match that lies in no longer one from the
-    same block, counted in words from 0.
+    ``n_words``, ``item_id`` and ``item_start`` of each match that lies in no longer one, counted in
+    words from 0.
 
     Null texts have no words, on either side. Items that share an id count as one, and a null id
     reads as the empty string. With an empty benchmark nothing matches.
@@ -58,12 +63,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     ``matches`` names the first by id. Repeated rows get equal results. Other columns are ignored,
     and an empty table gives no rows.
     """
-    rows = frames.texts(docs).withColumn("digest", F.xxhash64("text"))
-    passes = (
-        frames.map_chunks(rows, block.search, _FINDINGS) for block in _blocks(benchmark, window)
-    )
-    first, others = next(passes), list(map(materialize, passes))
-    return (_merged([first, *others]) if others else first).selectExpr(
+    search = _Benchmark(benchmark, window).search
+    return frames.map_chunks(frames.texts(docs), search, _FINDINGS).selectExpr(
         "doc_id",
         "n_words",
         f"{_WORDS_COVERED} AS n_hit",
@@ -77,109 +78,123 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     """The rows of ``docs`` in which :func:`find_contamination` finds no match.
 
     They keep all their columns. Each row is judged by its own text, whatever its id, and nothing is
-    shuffled. What one block of the benchmark leaves is stored before the next block searches it.
+    shuffled.
     """
-    blocks, scratch = _blocks(benchmark, window), Scratch()
-    kept = frames.keep_where(docs, next(blocks).is_clean)
-    for block in blocks:
-        docs = scratch.replace(docs, kept)
-        kept = frames.keep_where(docs, block.is_clean)
-    return kept
-
-
-def _merged(passes: list[DataFrame]) -> DataFrame:
-    """The findings of several blocks as those of one, with repeated rows as often as in each."""
-    by_document = reduce(DataFrame.union, passes).groupBy("doc_id", "digest", "n_words")
-    merged = by_document.agg(
-        F.expr("flatten(collect_set(item_ids)) AS item_ids"),
-        F.expr("sort_array(flatten(collect_set(matches))) AS matches"),
-        F.expr(f"count(*) DIV {len(passes)} AS n_rows"),
-    )
-    return merged.withColumn("copy", F.expr("explode(sequence(1, n_rows))"))
-
-
-def _blocks(benchmark: DataFrame, window: int) -> Iterator[_Block]:
-    """The benchmark, a block at a time; an empty one is one block."""
-    if window < 1:
-        raise ValueError("window must be positive")
-    items = benchmark.select(F.col("item_id").cast("string"), frames.valid_text()).fillna("")
-    block, size = set(), 0
-    for item_id, text in items.toLocalIterator():
-        item_size = len(f"{item_id} {text}".encode())
-        if block and size + item_size > BLOCK_BYTES:
-            yield _Block(sorted(block), window)
-            block, size = set(), 0
-        block.add((item_id, text))
-        size += item_size
-    yield _Block(sorted(block), window)
-
-
-class _Block:
-    """Benchmark items as one sequence of word numbers; a test suffix is a position in it."""
-
-    def __init__(self, items: list[tuple[str, str]], window: int) -> None:
-        self.item_ids = pa.array([item_id for item_id, _ in items], pa.string())
-        words = _words(pa.array([text for _, text in items], pa.string()))
-        self.vocabulary, which = strings.distinct(words.values)
-        self.symbols, self.bounds = which + 1, words.bounds
-        self.item = arrays.owners(self.bounds)
-        self.windows = np.minimum(np.diff(self.bounds), window)
+    return frames.keep_where(docs, _Benchmark(benchmark, window).is_clean)
+
+
+class _Benchmark:
+    """All items, sorted by id and text, as blocks that any task can search in its shards."""
+
+    def __init__(self, benchmark: DataFrame, window: int) -> None:
+        if window < 1:
+            raise ValueError("window must be positive")
+        items = benchmark.select(F.col("item_id").cast("string"), frames.valid_text()).fillna("")
+        sizes = items.selectExpr("octet_length(item_id) + octet_length(text) + 1 AS size")
+        total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+        n_blocks = math.ceil((total or 1) / BLOCK_BYTES)
+        ordered = items.distinct().repartitionByRange(n_blocks, *items.columns)
+        blocks = frames.map_chunks(ordered.sortWithinPartitions(*items.columns), _pack, _BLOCKS)
+        self._window, self._most_words = window, largest or 1
+        self._stored = SideTable(materialize(blocks)) if n_blocks > 1 else None
+        self._shipped = None if self._stored else blocks.toArrow().to_batches(1)
+
+    def _blocks(self) -> Iterator[_Block]:
+        rows = self._stored.batches(1) if self._stored else self._shipped
+        return (_Block(row, self._window) for row in rows if len(row))
+
+    def _index(self, words: strings.Words) -> tuple[SuffixArray, pa.Array]:
+        """A shard's suffix array and its alphabet. Words that no item has end a suffix."""
+        different, which = strings.distinct(words.values)
+        is_asked = np.zeros(len(different), bool)
+        for block in self._blocks():
+            is_asked |= pc.is_in(different, block.vocabulary).to_numpy(zero_copy_only=False)
+        symbols = (np.cumsum(is_asked, dtype=np.int32) * is_asked)[which]
+        return SuffixArray(symbols, words.bounds, self._most_words), different.filter(is_asked)
 
     def search(self, shard: pa.RecordBatch) -> frames.Columns:
         """The findings for one shard of documents."""
         words = _words(shard["text"])
-        index = self._index(words)
-        windows, endings = self._descend(index)
-        longest, suffix = _longest_by_position(index, endings)
-        document = arrays.owners(words.bounds)
-        starts = np.flatnonzero(longest)
-        starts = starts[arrays.changes(np.maximum.accumulate(starts + longest[starts]))]
-        item = self.item[suffix[starts]]
-        fields = [
-            starts - words.bounds[document[starts]],
-            longest[starts],
-            self.item_ids.take(item),
-            suffix[starts] - self.bounds[item],
-        ]
-        matches = pa.StructArray.from_arrays(fields, _MATCH_FIELDS)
-        hit_document, hit_item = self._items_by_document(windows, document[index.order])
+        (index, alphabet), document = self._index(words), arrays.owners(words.bounds)
+        matches, hits = _MATCHES.empty_table(), [_HITS.empty_table()]
+        for block in self._blocks():
+            windows, endings = block.descend(index, alphabet)
+            matches = _outermost(pa.concat_tables([matches, block.matches(index, endings)]))
+            hits.append(block.hits(windows, document[index.order]))
+        hits, starts = pa.concat_tables(hits).sort_by("document"), matches["start"].to_numpy()
+        matches = matches.set_column(0, "start", [starts - words.bounds[document[starts]]])
+        fields = [column.combine_chunks() for column in matches.columns]
         return {
             "doc_id": shard["doc_id"],
-            "digest": shard["digest"],
             "n_words": np.diff(words.bounds),
             "item_ids": arrays.lists_by_owner(
-                self.item_ids.take(hit_item), hit_document, len(shard)
+                hits["item_id"].combine_chunks(), hits["document"].to_numpy(), len(shard)
+            ),
+            "matches": arrays.lists_by_owner(
+                pa.StructArray.from_arrays(fields, _MATCHES.names), document[starts], len(shard)
             ),
-            "matches": arrays.lists_by_owner(matches, document[starts], len(shard)),
         }
 
     def is_clean(self, texts: pa.Array) -> np.ndarray:
         """Whether each text of a shard is free of all windows."""
         words = _words(texts)
-        index = self._index(words)
-        windows, _ = self._descend(index)
+        index, alphabet = self._index(words)
         is_hit = np.zeros(len(index.symbols), bool)
-        is_hit[index.order] = arrays.covered(windows[:, 0], windows[:, 1], len(index.order))
+        for block in self._blocks():
+            windows, _ = block.descend(index, alphabet)
+            is_hit[index.order] |= arrays.covered(windows[:, 0], windows[:, 1], len(index.order))
         return arrays.row_sums(is_hit, words.bounds) == 0
 
-    def _index(self, words: strings.Words) -> SuffixArray:
-        symbols = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy() + 1
-        return SuffixArray(symbols, words.bounds, int(np.diff(self.bounds).max(initial=1)))
 
-    def _descend(self, index: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
+def _pack(items: pa.RecordBatch) -> frames.Columns:
+    """One row that holds the items as a sequence of word numbers."""
+    words = _words(items["text"])
+    vocabulary, which = strings.distinct(words.values)
+    parts = items["item_id"], vocabulary.cast(pa.string()), which, words.bounds
+    lists = (arrays.lists(part, np.array([0, len(part)])) for part in parts)
+    return dict(zip(("item_ids", "vocabulary", "words", "bounds"), lists))
+
+
+def _outermost(matches: pa.Table) -> pa.Table:
+    """The matches that lie in no other, by their start. Of equal ones the first listed stays."""
+    matches = matches.sort_by([("start", "ascending"), ("n_words", "descending")])
+    ends = matches["start"].to_numpy() + matches["n_words"].to_numpy()
+    return matches.filter(arrays.changes(np.maximum.accumulate(ends)))
+
+
+class _Block:
+    """Benchmark items as one sequence of word numbers; a test suffix is a position in it."""
+
+    def __init__(self, packed: pa.RecordBatch, window: int) -> None:
+        self.item_ids, vocabulary, words, bounds = (column.flatten() for column in packed.columns)
+        self.vocabulary = vocabulary.cast(pa.large_string())
+        self.words, self.bounds = words.to_numpy(), bounds.to_numpy()
+        self.item = arrays.owners(self.bounds)
+        self.windows = np.minimum(np.diff(self.bounds), window)
+
+    def matches(self, index: SuffixArray, endings: np.ndarray) -> pa.Table:
+        """The longest match that starts at each position of the shard, where there is one."""
+        longest, suffix = _longest_by_position(index, endings)
+        starts = np.flatnonzero(longest)
+        item = self.item[suffix[starts]]
+        item_starts = suffix[starts] - self.bounds[item]
+        return pa.table([starts, longest[starts], self.item_ids.take(item), item_starts], _MATCHES)
+
+    def descend(self, index: SuffixArray, alphabet: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Narrow the range of every test suffix one word at a time.
 
         Returns the rows (low, high, item) of the ranges that match a whole window, and the rows
         (low, high, length, test suffix) of the ranges in which a match ends, by rising length.
         """
         endings = [np.zeros((0, 4), np.int64)]
-        suffix = np.arange(len(self.symbols))
+        letters = pc.index_in(self.vocabulary, alphabet).fill_null(len(alphabet)).to_numpy() + 1
+        symbols, suffix = letters[self.words], np.arange(len(self.words))
         suffix = suffix[suffix + self.windows[self.item] <= self.bounds[self.item + 1]]
         (low, high), depth, windows = index.whole(len(suffix)), 0, [np.zeros((0, 3), np.int64)]
         while len(suffix):
             item = self.item[suffix]
             windows.append(np.column_stack([low, high, item])[self.windows[item] == depth])
-            wanted = self.symbols.take(suffix + depth, mode="clip")
+            wanted = symbols.take(suffix + depth, mode="clip")
             next_low, next_high = index.narrow(low, high, depth, wanted)
             n_next = (next_high - next_low) * (suffix + depth < self.bounds[item + 1])
             counts = self.windows[item] <= depth
@@ -194,10 +209,8 @@ class _Block:
             depth += 1
         return np.unique(np.concatenate(windows), axis=0), np.concatenate(endings)
 
-    def _items_by_document(
-        self, windows: np.ndarray, document_at: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted different pairs of a document and an item that has a window in it."""
+    def hits(self, windows: np.ndarray, document_at: np.ndarray) -> pa.Table:
+        """The different pairs of a document and an item that has a window in it."""
         low, high, item = windows.T
         firsts = np.flatnonzero(arrays.changes(low) | arrays.changes(high))
         sizes, n_items = (high - low)[firsts], np.diff(firsts, append=len(item))
@@ -206,7 +219,8 @@ class _Block:
         documents, interval = np.divmod(hits, len(firsts))
         items = item[arrays.ranges(firsts[interval], n_items[interval])]
         pairs = np.repeat(documents, n_items[interval]) * len(self.item_ids) + items
-        return np.divmod(np.unique(pairs), len(self.item_ids))
+        documents, items = np.divmod(np.unique(pairs), len(self.item_ids))
+        return pa.table([documents, self.item_ids.take(items)], _HITS)
 
 
 def _longest_by_position(index: SuffixArray, endings: np.ndarray) -> np.ndarray:

@@ -109,7 +109,7 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure how much of every document repeats benchmark items, and digest which ones."""
+    """Measure how much of every document repeats benchmark items, which ones, and where."""
     docs, benchmark = read(spark, tables, "documents"), read(spark, tables, "benchmark")
     return decontamination.find_contamination(docs, benchmark).selectExpr(
         "doc_id",
@@ -118,6 +118,8 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
+        "longest_match",
+        "matches",
     )
 
 

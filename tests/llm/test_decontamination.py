@@ -64,12 +64,30 @@ def test_matches_equal_brute_force(spark, monkeypatch, block_bytes):
         assert row.longest_match == max((match[1] for match in expected), default=0)
         assert set(row.matches) <= expected
         reported = {(match.start, match.start + match.n_words) for match in row.matches}
-        assert reported == outermost if block_bytes > 1000 else reported >= outermost
+        assert reported == outermost and len(reported) == len(row.matches)
+        for match in row.matches:
+            assert match.item_id == min(tied[2] for tied in expected if tied[:2] == match[:2])
     kept = decontamination.decontaminate(corpus.documents(spark, rows), benchmark, 6).collect()
     assert 0 < len(kept) < len(rows)
     assert Counter(row.doc_id for row in kept) == Counter(r.doc_id for r in found if not r.n_hit)
 
 
+@pytest.mark.parametrize("operator", ["find_contamination", "decontaminate"])
+def test_the_corpus_is_read_once_however_many_blocks_there_are(spark, monkeypatch, operator):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 20)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = corpus.documents(spark, [(n, f"item {n}") for n in range(20)])
+    benchmark = corpus.table(spark, [(n, f"item {n}") for n in range(10)], ITEMS)
+    getattr(decontamination, operator)(docs.mapInArrow(counted, docs.schema), benchmark).collect()
+    assert n_read.value == 20
+
+
 def test_only_documents_with_a_whole_window_are_removed(spark):
     item = corpus.prose(random.Random(10), 2000).split()
     texts = [item[5:14], item[5:15], item[:5], item[5:12], ["x"] * 50_000 + item]
@@ -96,4 +114,6 @@ def test_empty_tables(spark):
 def test_the_sample_corpus_equals_sql(spark, tables):
     expected = corpus.by_sql(tables, "benchmark_overlap")
     assert any(expected["contaminated"].to_pylist())
-    assert_same(queries.benchmark_overlap(spark, tables), expected)
+    found = queries.benchmark_overlap(spark, tables).toArrow()
+    assert_same(found.select(expected.column_names), expected)
+    assert list(map(bool, found["matches"].to_pylist())) == found["contaminated"].to_pylist()
