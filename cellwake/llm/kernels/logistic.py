@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cellwake.llm.kernels import lexicon
+from cellwake.llm.kernels import arrays, lexicon
 
-MAX_TOKENS = 256
 # A token becomes a feature only if chance explains its labels with a probability below e^-8.
 _MIN_SURPRISE = 8.0
 # Such tokens were picked by the labels that they then fit, so their weights are held back more.
 _TOKEN_SPREAD = 3.0
+_STEP_TOLERANCE = 0.1
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -22,24 +22,52 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+@dataclass(frozen=True)
+class Design:
+    """A matrix of ``dense`` columns followed by ``n_sparse`` that are mostly zero.
+
+    Those are ``value`` in the given ``columns`` of each row, which ``bounds`` delimit.
+    """
+
+    dense: np.ndarray
+    columns: np.ndarray
+    bounds: np.ndarray
+    n_sparse: int = 0
+    value: float = 1.0
+
+    @classmethod
+    def of(cls, dense: np.ndarray) -> Design:
+        """A matrix without sparse columns."""
+        return cls(dense, np.zeros(0, np.intp), np.zeros(len(dense) + 1, np.intp))
+
+    def logits(self, weights: np.ndarray) -> np.ndarray:
+        """The product with ``weights``, of which the last is the intercept."""
+        own, sparse = np.split(weights[:-1], [self.dense.shape[1]])
+        present = arrays.row_sums(sparse[self.columns], self.bounds)
+        return self.dense @ own + self.value * present + weights[-1]
+
+    def sums(self, by_row: np.ndarray) -> np.ndarray:
+        """The transposed product: each column's sum, the intercept's last, with weighted rows."""
+        sparse = np.bincount(self.columns, np.repeat(by_row, np.diff(self.bounds)), self.n_sparse)
+        return np.concatenate([by_row @ self.dense, self.value * sparse, [by_row.sum()]])
+
+
 def solve(
-    features: np.ndarray, labels: np.ndarray, ridge: float, prior: float = 0.0
+    features: Design | np.ndarray, labels: np.ndarray, ridge: float, prior: float = 0.0
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept by damped Newton steps. ``ridge`` draws weights to ``prior``."""
-    design = np.column_stack([features, np.ones(len(features))])
-    centre = np.append(np.full(features.shape[1], prior), 0.0)
+    design = features if isinstance(features, Design) else Design.of(features)
+    centre = np.append(np.full(design.dense.shape[1] + design.n_sparse, prior), 0.0)
 
     def loss(weights: np.ndarray) -> float:
-        misfit = np.logaddexp(0, (1 - 2 * labels) * (design @ weights)).sum()
+        misfit = np.logaddexp(0, (1 - 2 * labels) * design.logits(weights)).sum()
         return misfit + ridge * np.square(weights - centre).sum() / 2
 
     weights = np.zeros_like(centre)
     while True:
-        fitted = sigmoid(design @ weights)
-        gradient = design.T @ (fitted - labels) + ridge * (weights - centre)
-        scaled = design * np.sqrt(fitted * (1 - fitted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + ridge * np.eye(len(weights)), gradient)
-        before = loss(weights)
+        fitted = sigmoid(design.logits(weights))
+        gradient = design.sums(fitted - labels) + ridge * (weights - centre)
+        step, before = _newton_step(design, fitted * (1 - fitted), ridge, gradient), loss(weights)
         while (after := loss(weights - step)) > before:
             step /= 2
         weights = weights - step
@@ -47,6 +75,25 @@ def solve(
             return weights[:-1], float(weights[-1])
 
 
+def _newton_step(
+    design: Design, curvature: np.ndarray, ridge: float, gradient: np.ndarray
+) -> np.ndarray:
+    """Divide the gradient by the Hessian with conjugate gradients, which never form it."""
+    step, rest, direction = np.zeros_like(gradient), gradient, gradient
+    while (size := rest @ rest) > _STEP_TOLERANCE**2 * (gradient @ gradient):
+        bent = design.sums(curvature * design.logits(direction)) + ridge * direction
+        length = size / (direction @ bent)
+        step, rest = step + length * direction, rest - length * bent
+        direction = rest + rest @ rest / size * direction
+    return step
+
+
+def calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The slope and shift that make log-odds suit rows that were not learned from (Platt 1999)."""
+    (slope,), shift = solve(logits[:, None], labels, ridge=1.0, prior=1.0)
+    return slope, shift
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A linear model of one view: a struct of ``measures`` and ``tokens``, both lists."""
@@ -58,41 +105,34 @@ class Classifier:
 
     @classmethod
     def fit(cls, view: pa.StructArray, labels: np.ndarray, ridge: float = 0.1) -> Classifier:
-        """Fit on the strongest leans, the measures and the presence of the most telling tokens."""
+        """Fit on the strongest leans, the measures and the presence of all telling tokens."""
         counts = lexicon.TokenCounts(view.field("tokens"), labels)
         tokens, (leans, strongest) = _telling_tokens(counts), lexicon.learn(counts)
         features = _features(view, tokens, strongest)
-        mean, spread = features.mean(axis=0), features.std(axis=0) + 0.01
-        spread[features.shape[1] - len(tokens) :] = _TOKEN_SPREAD
-        features -= mean
-        features /= spread
-        weights, intercept = solve(features, labels, ridge)
-        return cls(tokens, leans, weights / spread, intercept - float(mean @ (weights / spread)))
+        mean, spread = features.dense.mean(axis=0), features.dense.std(axis=0) + 0.01
+        scaled = replace(features, dense=(features.dense - mean) / spread, value=1 / _TOKEN_SPREAD)
+        weights, intercept = solve(scaled, labels, ridge)
+        weights /= np.append(spread, np.full(len(tokens), _TOKEN_SPREAD))
+        return cls(tokens, leans, weights, intercept - float(mean @ weights[: len(mean)]))
 
     def logits(self, view: pa.StructArray) -> np.ndarray:
         """The log-odds of the label 1."""
-        strongest = self.leans.features(view.field("tokens"))
-        return _features(view, self.tokens, strongest) @ self.weights + self.intercept
-
-    def calibration(self, view: pa.StructArray, labels: np.ndarray) -> tuple[float, float]:
-        """The slope and shift that make the log-odds suit held-out rows (Platt 1999)."""
-        (slope,), shift = solve(self.logits(view)[:, None], labels, ridge=1.0, prior=1.0)
-        return slope, shift
+        features = _features(view, self.tokens, self.leans.features(view.field("tokens")))
+        return features.logits(np.append(self.weights, self.intercept))
 
     def rescaled(self, slope: float, shift: float) -> Classifier:
-        """The model with a :meth:`calibration` applied."""
+        """The model with a :func:`calibration` applied."""
         return replace(self, weights=slope * self.weights, intercept=slope * self.intercept + shift)
 
 
-def _features(view: pa.StructArray, chosen: pa.Array, strongest: np.ndarray) -> np.ndarray:
+def _features(view: pa.StructArray, chosen: pa.Array, strongest: np.ndarray) -> Design:
     measures = view.field("measures").flatten().to_numpy().reshape(len(view), -1)
     tokens = view.field("tokens")
     column = pc.index_in(tokens.flatten(), chosen)
-    ends = np.cumsum(tokens.value_lengths().to_numpy())
-    row = np.searchsorted(ends, np.flatnonzero(column.is_valid()), side="right")
-    present = np.zeros((len(view), len(chosen)), bool)
-    present[row, column.drop_null().to_numpy()] = True
-    return np.column_stack([strongest, measures, present])
+    bounds = arrays.bounds_of(tokens.value_lengths().to_numpy())
+    bounds = np.searchsorted(np.flatnonzero(column.is_valid()), bounds)
+    columns = column.drop_null().to_numpy().astype(np.intp)
+    return Design(np.column_stack([strongest, measures]), columns, bounds, len(chosen))
 
 
 def _telling_tokens(counts: lexicon.TokenCounts) -> pa.Array:
@@ -101,6 +141,4 @@ def _telling_tokens(counts: lexicon.TokenCounts) -> pa.Array:
         n * np.log(np.maximum(n, 1) / (n_rows * expected))
         for n, expected in ((n_positive, rate), (n_rows - n_positive, 1 - rate))
     )
-    telling = np.flatnonzero(surprise >= _MIN_SURPRISE)
-    best = np.lexsort((counts.tokens.to_numpy()[telling], -surprise[telling]))
-    return counts.tokens.take(telling[best[:MAX_TOKENS]])
+    return counts.tokens.filter(surprise >= _MIN_SURPRISE)

@@ -2,14 +2,13 @@
 
 Two classifiers see a document through separate views:
 
-* **content**: which words and word stems it uses, and its shares of symbols, capitals and
-  repetition;
-* **metadata**: where it comes from, its declared language, its size, its layout in lines and how
-  well it compresses, but none of its words.
+* **content**: its text alone: which words and word stems it uses, its shares of symbols, capitals
+  and repetition, its layout in lines and how well it compresses;
+* **metadata**: its other columns alone, such as its source, declared language and size.
 
 In each round both score all unlabelled documents, and each hands its most confident verdicts to the
-other as labels. In the end, both are calibrated on held-out labels and combined. Spark computes the
-views once and searches them for pseudo-labels; the fits use only a bounded sample.
+other as labels. In the end, both are calibrated on out-of-fold scores and combined. Spark computes
+the views once and searches them for pseudo-labels; the fits use only a bounded sample.
 """
 
 from __future__ import annotations
@@ -22,8 +21,9 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cellwake.llm import frames
 from cellwake.llm.kernels import arrays, logistic, strings, text_measures
@@ -32,6 +32,8 @@ from cellwake.sources.workspace import Scratch, materialize
 VIEWS = ("content", "metadata")
 # The first letters of a word stand for all its inflected forms, in any language.
 STEM_LETTERS = 4
+N_FOLDS = 3
+METADATA = ("source", "lang", "n_chars")
 
 _VIEW_TYPE = "struct<measures: array<float>, tokens: array<int>>"
 _WORD_BYTES = strings.byte_class(rb"[A-Za-z\x80-\xFF]")
@@ -41,10 +43,9 @@ _WORD_BYTES = strings.byte_class(rb"[A-Za-z\x80-\xFF]")
 class Schedule:
     """The size of co-training.
 
-    The fits see at most ``max_labelled`` labelled documents, chosen by a hash of their id, of which
-    a third is held out for calibration. In each of the ``rounds``, a view passes on at most
-    ``per_round`` documents, split between the classes like the labels, and only those to which it
-    gives a calibrated probability of at least ``confidence``.
+    The fits see at most ``max_labelled`` labelled documents, chosen by a hash of their id. In each
+    of the ``rounds``, a view passes on at most ``per_round`` documents, split between the classes
+    like the labels, and only those to which it gives a calibrated probability of ``confidence``.
     """
 
     max_labelled: int = 9000
@@ -57,13 +58,13 @@ class Schedule:
 class Model:
     """A calibrated classifier per view, and the weights that combine their log-odds.
 
-    ``n_received`` counts the pseudo-labels that each view got from the other.
+    ``received`` holds the pseudo-labels that each view got from the other, by ``doc_id``.
     """
 
     classifiers: dict[str, logistic.Classifier]
     weights: np.ndarray
     intercept: float
-    n_received: dict[str, int]
+    received: dict[str, dict[int, int]]
 
     def logits(self, chunk: pa.RecordBatch) -> np.ndarray:
         """One row per document and one column per view."""
@@ -76,7 +77,7 @@ def classify(
     docs: DataFrame,
     labels: DataFrame,
     targets: Sequence[str] = ("quality",),
-    metadata: Sequence[str] = ("source", "lang"),
+    metadata: Sequence[str] = METADATA,
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Co-train on ``labels(doc_id, <target>...)`` and score every row of ``docs``.
@@ -97,34 +98,39 @@ def classify(
     return score(views, co_train(views, labels, targets, schedule))
 
 
-def document_views(docs: DataFrame, metadata: Sequence[str] = ("source", "lang")) -> DataFrame:
+def document_views(docs: DataFrame, metadata: Sequence[str] = METADATA) -> DataFrame:
     """A stored table of ``doc_id`` and the two views of every document."""
 
     def view_chunk(chunk: pa.RecordBatch) -> frames.Columns:
-        texts = chunk["text"].fill_null("")
-        counts = text_measures.measure(texts)
-        return {
-            "doc_id": chunk["doc_id"],
-            "content": _content_view(texts, counts),
-            "metadata": _metadata_view(texts, counts["n_lines"], chunk["tags"]),
-        }
-
-    tags = F.array(*(F.hash(F.lit(name), F.col(name).cast("string")) for name in metadata))
-    rows = docs.select(
-        F.col("doc_id").cast("long"), frames.valid_text(), tags.cast("array<int>").alias("tags")
-    )
+        content = _content_view(chunk["text"].fill_null(""))
+        return {"doc_id": chunk["doc_id"], "content": content, "metadata": chunk["metadata"]}
+
+    described = _metadata_view(docs, metadata).cast(_VIEW_TYPE).alias("metadata")
+    rows = docs.select(F.col("doc_id").cast("long"), frames.valid_text(), described)
     schema = f"doc_id long, content {_VIEW_TYPE}, metadata {_VIEW_TYPE}"
     return materialize(frames.map_chunks(rows, view_chunk, schema))
 
 
+def _metadata_view(docs: DataFrame, metadata: Sequence[str]) -> Column:
+    """A number gives its logarithm as a measure and its magnitude as a token; others a token."""
+    measures, tokens = [], []
+    for name in metadata:
+        value = F.col(name)
+        if isinstance(docs.schema[name].dataType, NumericType):
+            measures.append(F.coalesce(F.asinh(value.try_cast("long")), F.lit(0.0)))
+            value = F.floor(F.asinh(value.try_cast("long")))
+        tokens.append(F.hash(F.lit(name), value.cast("string")))
+    return F.struct(F.array(*measures), F.array(*tokens))
+
+
 def _view(measures: list[np.ndarray], tokens: pa.Array) -> pa.StructArray:
     matrix = np.column_stack(measures).astype(np.float32)
     lists = arrays.lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
     return pa.StructArray.from_arrays([lists, tokens], ["measures", "tokens"])
 
 
-def _content_view(texts: pa.Array, counts: dict[str, np.ndarray]) -> pa.StructArray:
-    words = strings.words(texts, _WORD_BYTES)
+def _content_view(texts: pa.Array) -> pa.StructArray:
+    counts, words = text_measures.measure(texts), strings.words(texts, _WORD_BYTES)
     different, which = strings.distinct(words.values)
     lowered = pc.utf8_lower(different)
     forms = [lowered, pc.utf8_slice_codeunits(lowered, 0, STEM_LETTERS)]
@@ -137,14 +143,15 @@ def _content_view(texts: pa.Array, counts: dict[str, np.ndarray]) -> pa.StructAr
         for name, values in counts.items()
         if name not in ("n_words", "n_lines")
     ]
-    return _view(shares, arrays.lists_by_owner(tokens.astype(np.int32), document, len(texts)))
+    tokens = arrays.lists_by_owner(tokens.astype(np.int32), document, len(texts))
+    return _view([*shares, *_layout(texts, counts["n_lines"])], tokens)
 
 
-def _metadata_view(texts: pa.Array, n_lines: np.ndarray, tags: pa.Array) -> pa.StructArray:
+def _layout(texts: pa.Array, n_lines: np.ndarray) -> list[np.ndarray]:
     size = np.log1p(pc.binary_length(texts).to_numpy())
     packed = np.log1p([len(zlib.compress(text.as_buffer(), 1)) for text in texts]) - size
     characters = np.log1p(pc.utf8_length(texts).to_numpy()) - size
-    return _view([size, size**2, np.log1p(n_lines), characters, packed, packed * size], tags)
+    return [size, size**2, np.log1p(n_lines), characters, packed, packed * size]
 
 
 def co_train(
@@ -178,45 +185,48 @@ def _fetch(views: DataFrame, bounded: DataFrame) -> pa.Table:
     return joined.dropDuplicates(bounded.columns).toArrow().sort_by("doc_id")
 
 
-def _fit_view(rows: pa.Table, view: str) -> logistic.Classifier:
-    fitted = logistic.Classifier.fit(rows[view].combine_chunks(), rows["label"].to_numpy())
-    pa.default_memory_pool().release_unused()
-    return fitted
-
-
 class _Learner:
-    """The labelled, held-out and pseudo-labelled documents of one target."""
+    """The labelled and the pseudo-labelled documents of one target."""
 
     def __init__(self, sample: pa.Table, target: str) -> None:
         self.target = target
         rows = sample.select([*VIEWS, target]).rename_columns([*VIEWS, "label"]).drop_null()
         rows = rows.sort_by("label")
         self.class_sizes = np.bincount(rows["label"].to_numpy(), minlength=2)
-        is_held_out = np.arange(len(rows)) % 3 == 0
-        self.held_out = rows.filter(is_held_out)
-        self.training = dict.fromkeys(VIEWS, rows.filter(~is_held_out))
-        self.received: dict[str, list[int]] = {view: [] for view in VIEWS}
+        self.folds = [rows.filter(np.arange(len(rows)) % N_FOLDS == n) for n in range(N_FOLDS)]
+        self.taught = dict.fromkeys(VIEWS, rows.schema.empty_table())
+        self.received: dict[str, dict[int, int]] = {view: {} for view in VIEWS}
 
     def fit(self, is_final: bool = False) -> Model:
-        """Train each view on its own rows; calibrate and combine them on the held-out ones.
+        """Train each view on the labels and its pseudo-labels, then calibrate and combine them.
 
-        The final model then learns from the held-out rows too, and keeps that calibration.
+        During the rounds, one fold is held out for that. The final model learns from all folds, and
+        is calibrated on the scores that each fold gets from the others.
         """
-        n_received = {view: len(ids) for view, ids in self.received.items()}
-        if self.class_sizes.min() < 3:
+        received = {view: dict(labels) for view, labels in self.received.items()}
+        if self.class_sizes.min() < N_FOLDS:
             odds = (self.class_sizes[1] + 1) / (self.class_sizes[0] + 1)
-            return Model({}, np.zeros(len(VIEWS)), float(np.log(odds)), n_received)
-        truth, classifiers, logits = self.held_out["label"].to_numpy(), {}, []
-        for view, rows in self.training.items():
-            held_out = self.held_out[view].combine_chunks()
-            fitted = _fit_view(rows, view)
-            calibration = fitted.calibration(held_out, truth)
-            logits.append(fitted.rescaled(*calibration).logits(held_out))
-            if is_final:
-                fitted = _fit_view(pa.concat_tables([rows, self.held_out]), view)
-            classifiers[view] = fitted.rescaled(*calibration)
-        weights, intercept = logistic.solve(np.column_stack(logits), truth, ridge=1.0, prior=0.5)
-        return Model(classifiers, weights, intercept, n_received)
+            return Model({}, np.zeros(len(VIEWS)), float(np.log(odds)), received)
+        held_out = self.folds if is_final else self.folds[:1]
+        truth = np.concatenate([fold["label"].to_numpy() for fold in held_out])
+        classifiers, calibrated = {}, []
+        for view in VIEWS:
+            scores = []
+            for fold in held_out:
+                fitted = self._fit_view(view, without=fold)
+                scores.append(fitted.logits(fold[view].combine_chunks()))
+            slope, shift = logistic.calibration(np.concatenate(scores), truth)
+            calibrated.append(slope * np.concatenate(scores) + shift)
+            fitted = self._fit_view(view) if is_final else fitted
+            classifiers[view] = fitted.rescaled(slope, shift)
+        weights, intercept = logistic.solve(np.column_stack(calibrated), truth, ridge=1, prior=0.5)
+        return Model(classifiers, weights, intercept, received)
+
+    def _fit_view(self, view: str, without: pa.Table | None = None) -> logistic.Classifier:
+        rows = pa.concat_tables([*(f for f in self.folds if f is not without), self.taught[view]])
+        fitted = logistic.Classifier.fit(rows[view].combine_chunks(), rows["label"].to_numpy())
+        pa.default_memory_pool().release_unused()
+        return fitted
 
     def most_confident(self, logits: DataFrame, schedule: Schedule) -> DataFrame:
         """The pseudo-labels ``doc_id, target, pupil, label`` that each view offers the other."""
@@ -238,12 +248,11 @@ class _Learner:
 
     def receive(self, found: pa.Table) -> None:
         """Add pseudo-labelled documents to the training rows of their pupils."""
-        for view, rows in self.training.items():
+        for view, rows in self.taught.items():
             new = found.filter(pc.equal(found["pupil"], view))
-            self.received[view] += new["doc_id"].to_pylist()
-            self.training[view] = pa.concat_tables(
-                [rows, new.select(rows.column_names).cast(rows.schema)]
-            )
+            self.received[view] |= zip(new["doc_id"].to_pylist(), new["label"].to_pylist())
+            new = new.select(rows.column_names).cast(rows.schema)
+            self.taught[view] = pa.concat_tables([rows, new])
 
 
 def _logits(views: DataFrame, models: dict[str, Model]) -> DataFrame:

@@ -63,13 +63,57 @@ def test_each_view_learns_from_the_other_what_the_labels_do_not_show(spark):
 
     alone = quality_classifier.co_train(views, labels, ["quality"], Schedule(rounds=0))
     together = quality_classifier.co_train(views, labels, ["quality"], Schedule(rounds=2))
-    assert together["quality"].n_received == pytest.approx(
-        {"content": 300, "metadata": 300}, abs=30
-    )
+    assert list(map(len, together["quality"].received.values())) == pytest.approx([300] * 2, abs=30)
     assert accuracy_on_new_kinds(alone) < 0.7
     assert accuracy_on_new_kinds(together) > 0.97
 
 
+def plain_co_training(views, labels, draws, schedule):
+    """The pseudo-labels of each view, from a loop over lists. Rows of ``views`` are in id order."""
+    labelled = sorted(labels, key=lambda doc_id: (labels[doc_id], draws[doc_id]))
+    held_out, received = labelled[::3], {"content": {}, "metadata": {}}
+    for _ in range(schedule.rounds):
+        chances = {}
+        for view, taught in received.items():
+            known = {i: labels[i] for i in labelled if i not in held_out} | taught
+            rows = views[view].combine_chunks()
+            fitted = logistic.Classifier.fit(rows.take(list(known)), np.array([*known.values()]))
+            logits, truth = fitted.logits(rows), np.array([labels[i] for i in held_out])
+            slope, shift = logistic.calibration(logits[held_out], truth)
+            chances[view] = logistic.sigmoid(slope * logits + shift)
+        for teacher, pupil in (("content", "metadata"), ("metadata", "content")):
+            new = {}
+            for label, sure in enumerate([1 - chances[teacher], chances[teacher]]):
+                confident = set(np.flatnonzero(sure >= schedule.confidence))
+                fresh = confident - {*labels, *received[pupil]}
+                best = sorted(fresh, key=lambda doc_id: (-round(sure[doc_id], 12), doc_id))
+                new |= dict.fromkeys(best[: schedule.per_round // 2], label)
+            received[pupil] |= sorted(new.items())
+    return received
+
+
+def test_pseudo_labels_equal_those_of_a_plain_loop_ties_included(spark):
+    rng, words = random.Random(16), ["casino bonanza jackpot".split(), "theory lemma proof".split()]
+    rows = [(i, rng.choice(words[i % 2]), f"s{i % 2}{rng.randrange(3)}") for i in range(900)]
+    docs = corpus.table(spark, rng.sample(rows, 900), "doc_id long, text string, source string")
+    views = quality_classifier.document_views(docs, ["source"])
+    labels, schedule = {i: i % 2 for i in range(300)}, Schedule(rounds=2, per_round=30)
+    draws = docs.selectExpr("doc_id", "xxhash64(doc_id)")
+    stored = corpus.table(spark, [*labels.items(), (1, 0)], LABELS)
+    (model,) = quality_classifier.co_train(views, stored, ["quality"], schedule).values()
+    in_order = views.toArrow().sort_by("doc_id")
+    assert model.received == plain_co_training(in_order, labels, dict(draws.collect()), schedule)
+    assert list(map(len, model.received.values())) == [60, 60]
+
+
+def test_every_telling_token_gets_a_weight():
+    labels = np.arange(15_000) % 2
+    tokens = pa.array([[row % 1000] for row in range(15_000)])
+    view = pa.StructArray.from_arrays([pa.array([[0.0]] * 15_000), tokens], ["measures", "tokens"])
+    fitted = logistic.Classifier.fit(view, labels)
+    assert len(fitted.tokens) == 1000 and ((fitted.logits(view) > 0) == labels).all()
+
+
 def test_held_out_labels_are_predicted_with_honest_probabilities(spark, data_dir):
     docs, labels = (queries.read(spark, f"{data_dir}/sf0.1", n) for n in ("documents", "labels"))
     targets = ("quality", "toxic")
