@@ -12,6 +12,7 @@ The key is part of the query plan, so plans and event logs need the same protect
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,19 +23,35 @@ from cellwake.llm.feistel import Feistel, let
 
 # The first layout that fits decides, so 03/04/2024 is in March and 25/12/2024 in December.
 _DATE_LAYOUTS = (
-    "yyyy-MM-dd",
-    "yyyy/MM/dd",
-    "MM/dd/yyyy",
-    "M/d/yyyy",
-    "dd/MM/yyyy",
-    "d/M/yyyy",
-    "dd.MM.yyyy",
-    "d.M.yyyy",
-    "MMMM d, yyyy",
-    "d MMMM yyyy",
+    "yyyy-{M}-{d}",
+    "yyyy/{M}/{d}",
+    "{M}/{d}/yyyy",
+    "{d}/{M}/yyyy",
+    "{M}-{d}-yyyy",
+    "{d}-{M}-yyyy",
+    "{d}.{M}.yyyy",
+    "MMMM {d}, yyyy",
+    "{d} MMMM yyyy",
+    "MMM {d}, yyyy",
+    "{d} MMM yyyy",
 )
 # A step hits a day that does not exist with a chance below 1 in 25, and all steps below 1e-33.
 _MAX_DATE_STEPS = 24
+# Unbroken ranges of digits and of letters: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic,
+# Devanagari, Thai, Georgian, kana, Chinese and Hangul.
+_MAILBOX_RANGES = (
+    "0-9 A-Z a-z À-Ö Ø-Þ ß-ö ø-ÿ Ā-ſ Α-Ρ Σ-Ω ά-ώ Ѐ-Я а-џ Ա-Ֆ ա-ֆ \u05d0-\u05ea \u0621-\u064a "
+    "अ-ह ก-ฮ ა-ჰ ぁ-ゖ ァ-ヺ 一-龥 가-힣"
+).split()
+# The first two digits of payment cards.
+_CARD_SCHEME = r"(?:2[2-7]|[3-6]\d)"
+_CARD_CHARS = len("1234 1234 1234 1234")
+# Calling codes of two digits by the usual length of the number that follows (ITU-T E.164).
+_CALLING_CODES = {
+    8: "45|47|65",
+    9: "27|31|32|33|34|36|40|41|46|48|51|56|61|66|84|94",
+    10: "20|30|39|44|49|52|54|55|57|58|63|81|82|86|90|91|92|98",
+}
 # The countries of the single euro payments area by the length of their IBANs (ISO 13616).
 _IBAN_COUNTRIES = {
     15: "NO",
@@ -79,7 +96,10 @@ def _permute_decimal(permute: Feistel, digits: Column, tweak: Column) -> Column:
 
 
 def _permute_ranges(permute: Feistel, value: Column, ranges: list[str], tweak: Column) -> Column:
-    """``value`` with each character in one of ``ranges``, such as ``a-z``, moved within that."""
+    """``value`` with each character in one of ``ranges``, such as ``a-z``, moved within that.
+
+    It is null if there is no such character.
+    """
     places = f"[{''.join(ranges)}]"
     firsts = F.lit(sorted(ord(one[0]) for one in ranges))
     sizes = F.lit([ord(one[-1]) - ord(one[0]) + 1 for one in sorted(ranges)])
@@ -90,26 +110,65 @@ def _permute_ranges(permute: Feistel, value: Column, ranges: list[str], tweak: C
     codes = F.transform(F.regexp_extract_all(value, F.lit(places), 0), F.ascii)
     digits = F.transform(codes, lambda code: code - firsts[which(code)])
     permuted = permute(digits, F.transform(codes, lambda code: sizes[which(code)]), tweak)
-    written = F.zip_with(permuted, codes, lambda digit, code: F.char(digit + firsts[which(code)]))
-    return _refill(value, places, F.array_join(written, ""))
+    moved = F.zip_with(permuted, codes, lambda digit, code: digit + firsts[which(code)])
+    written = F.transform(moved, lambda code: F.format_string("%c", code.cast("int")))
+    return F.when(value.rlike(places), _refill(value, places, F.array_join(written, "")))
 
 
-def _with_luhn_digit(payload: Column) -> Column:
+def _luhn_sum(digits: Column) -> Column:
     def weigh(digit: Column, place: Column) -> Column:
-        return F.when((place % 2 == 0) & (digit < 9), digit * 2 % 9).otherwise(digit)
+        return F.when((place % 2 == 1) & (digit < 9), digit * 2 % 9).otherwise(digit)
 
-    weighed = F.transform(F.reverse(_numbers(payload)), weigh)
-    total = F.aggregate(weighed, F.lit(0).cast("long"), lambda a, b: a + b)
-    return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
+    weighed = F.transform(F.reverse(_numbers(digits)), weigh)
+    return F.aggregate(weighed, F.lit(0).cast("long"), lambda a, b: a + b) % 10
 
 
 def _card(value: Column, permute: Feistel) -> Column:
-    """Valid by its Luhn digit. The first two digits, which name the card scheme, stay."""
-    digits = F.regexp_replace(value, "[^0-9]", "")
-    scheme, account = digits.substr(1, 2), digits.substr(F.lit(3), F.length(digits) - 3)
-    payload = F.concat(scheme, _permute_decimal(permute, account, F.concat(F.lit("card"), scheme)))
-    is_valid = _with_luhn_digit(F.concat(scheme, account)) == digits
-    return F.when(is_valid, _refill(value, "[0-9]", let(payload, _with_luhn_digit)))
+    """Valid by its Luhn sum. The first two digits, which name the card scheme, stay.
+
+    Each group of four digits from the right keeps its own share of that sum, through its last
+    digit. So a pseudonym never forms a valid number with a neighbouring group unless its original
+    does.
+    """
+
+    def rewrite(digits: Column) -> Column:
+        scheme, closes_group = digits.substr(1, 2), r".(?=(?:.{4})*$)"
+        free = F.regexp_replace(digits, f"^..|{closes_group}", "")
+        permuted = _permute_decimal(permute, free, F.concat(F.lit("card"), scheme))
+        changed = _refill(digits, f"(?<=..)(?!{closes_group}).", permuted)
+        group = F.lit(f".*?{closes_group}")
+        groups = (F.regexp_extract_all(number, group, 0) for number in (digits, changed))
+        return F.array_join(F.zip_with(*groups, rebalanced), "")
+
+    def rebalanced(old: Column, new: Column) -> Column:
+        last = F.pmod(new.substr(-1, 1).cast("int") + _luhn_sum(old) - _luhn_sum(new), F.lit(10))
+        return F.overlay(new, last.cast("string"), F.length(new))
+
+    rewritten = let(F.regexp_replace(value, "[^0-9]", ""), rewrite)
+    is_valid = (F.length(value) <= _CARD_CHARS) & (_luhn_sum(value) == 0)
+    return F.when(is_valid, _refill(value, "[0-9]", rewritten))
+
+
+def _values(candidate: Column) -> Column:
+    """The candidate as one value, or a longer row of groups of four cut around the cards in it."""
+    step, size = len("1234 "), _CARD_CHARS
+
+    def is_card(start: Column) -> Column:
+        window = F.substring(candidate.cast("binary"), start + 1, size).cast("string")
+        return window.rlike(f"^{_CARD_SCHEME}") & (_luhn_sum(window) == 0)
+
+    def cut(cuts: Column, start: Column) -> Column:
+        is_next = (start >= F.element_at(cuts, -1)) & is_card(start)
+        return F.when(is_next, F.concat(cuts, F.array(start, start + size))).otherwise(cuts)
+
+    def between(cuts: Column) -> Column:
+        ends = F.array_append(F.slice(cuts, 2, F.size(cuts)), F.length(candidate))
+        return F.zip_with(cuts, ends, lambda first, end: candidate.substr(first + 1, end - first))
+
+    starts = F.sequence(F.lit(0), F.length(candidate) - size, F.lit(step))
+    is_row = candidate.rlike(r"^\d{4}(?:[ -]\d{4}){4,}+$")
+    pieces = F.aggregate(starts, F.array(F.lit(0)), cut, between)
+    return F.when(is_row, pieces).otherwise(F.array(candidate))
 
 
 def _iban_remainder(iban: Column) -> Column:
@@ -140,7 +199,8 @@ def _ssn(value: Column, permute: Feistel) -> Column:
 
     def write(new: Column) -> Column:
         new_area = new[0] + 1 + (new[0] >= 665).cast("int")
-        return F.format_string("%03d-%02d-%04d", new_area, new[1] + 1, new[2] + 1)
+        written = F.format_string("%03d%02d%04d", new_area, new[1] + 1, new[2] + 1)
+        return _refill(value, "[0-9]", written)
 
     is_valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
     return F.when(is_valid, let(permute(digits, F.lit([898, 99, 9999]), F.lit("ssn")), write))
@@ -170,29 +230,31 @@ def _hex_address(value: Column, permute: Feistel) -> Column:
 
 
 def _email(value: Column, permute: Feistel) -> Column:
-    """Before the @, ASCII letters become letters of the same case and digits become digits."""
+    """Before the @, digits become digits, and letters become letters of their script and case."""
     mailbox = F.substring_index(value, "@", 1)
     domain = F.substr(value, F.length(mailbox) + 1)
-    permuted = _permute_ranges(permute, mailbox, ["0-9", "A-Z", "a-z"], F.lower(domain))
+    permuted = _permute_ranges(permute, mailbox, _MAILBOX_RANGES, F.lower(domain))
     return F.concat(permuted, domain)
 
 
 def _permute_day(permute: Feistel, day: Column) -> Column:
     """Another day of the years 1900 to 2099, by cycle walking (Black and Rogaway 2002).
 
-    Month and day keep their number of digits, and a day above 12 stays above 12. So a pseudonym is
-    read in the same layout as its original.
+    Month and day keep their number of digits, a day above 12 stays above 12, and May, whose name is
+    its own abbreviation, stays May. So a pseudonym is read in the same layout as its original.
     """
     year, month, number = F.year(day), F.month(day), F.dayofmonth(day)
     first_day = F.when(number < 10, 1).when(number <= 12, 10).otherwise(13)
     n_days = F.when(number < 10, 9).when(number <= 12, 3).otherwise(19)
-    parts = F.array(F.floor(year / 10), year % 10, number, month)
-    lowest = F.array(F.lit(190), F.lit(0), first_day, F.when(month < 10, 1).otherwise(10))
-    radices = F.array(F.lit(20), F.lit(10), n_days, F.when(month < 10, 9).otherwise(3))
+    alike = ([1, 2, 3, 4, 6, 7, 8, 9], [5], [10, 11, 12])
+    months = F.coalesce(*(F.when(month.isin(some), F.lit(some)) for some in alike))
+    parts = F.array(F.floor(year / 10), year % 10, number, F.array_position(months, month))
+    lowest = F.array(F.lit(190), F.lit(0), first_day, F.lit(1))
+    radices = F.array(F.lit(20), F.lit(10), n_days, F.size(months))
 
     def as_day(digits: Column) -> Column:
-        new = [digits[place] + lowest[place] for place in range(4)]
-        return F.format_string("%1$d%2$d-%4$d-%3$d", *new).try_cast("date")
+        new = [digits[place] + lowest[place] for place in range(3)]
+        return F.format_string("%1$d%2$d-%4$d-%3$d", *new, months[digits[3]]).try_cast("date")
 
     def walk(digits: Column, step: Column) -> Column:
         has_arrived = (step > 1) & as_day(digits).isNotNull()
@@ -207,16 +269,15 @@ def _date(value: Column, permute: Feistel) -> Column:
 
     def rewrite(day: Column) -> Column:
         def write(new: Column) -> Column:
-            return F.coalesce(
-                *(
-                    F.when(F.date_format(day, layout) == value, F.date_format(new, layout))
-                    for layout in _DATE_LAYOUTS
-                )
-            )
+            widths = product(_DATE_LAYOUTS, ("MM", "M"), ("dd", "d"))
+            exact = dict.fromkeys(layout.format(M=m, d=d) for layout, m, d in widths)
+            spellings = ((F.date_format(day, way), F.date_format(new, way)) for way in exact)
+            return F.coalesce(*(F.when(before == value, after) for before, after in spellings))
 
         return F.when(day.isNotNull(), let(_permute_day(permute, day), write))
 
-    return let(F.coalesce(*(F.try_to_date(value, layout) for layout in _DATE_LAYOUTS)), rewrite)
+    readings = (F.try_to_date(value, layout.format(M="M", d="d")) for layout in _DATE_LAYOUTS)
+    return let(F.coalesce(*readings), rewrite)
 
 
 class Format(NamedTuple):
@@ -229,23 +290,32 @@ class Format(NamedTuple):
 
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _YEAR = r"(?:19|20)\d\d"
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_MONTH = (
+    "(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?"
+    "|Sep(?:tember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?)"
+)
 _DATES = (
-    rf"{_YEAR}[/-]\d\d[/-]\d\d",
-    rf"\d\d?[./]\d\d?[./]{_YEAR}",
-    rf"{_MONTH} [1-9]\d?, {_YEAR}",
-    rf"[1-9]\d? {_MONTH} {_YEAR}",
+    rf"{_YEAR}[/-]\d\d?[/-]\d\d?",
+    rf"\d\d?[./-]\d\d?[./-]{_YEAR}",
+    rf"{_MONTH} \d\d?, {_YEAR}",
+    rf"\d\d? {_MONTH} {_YEAR}",
 )
+# Four digits that do not begin a date or an address, and four that do not begin a card either.
+_FOUR = r"\d{4}(?![/-]\d\d?[/-]|:\p{XDigit})"
+_LAST_FOUR = rf"{_FOUR}(?!(?: \d{{4}}){{3}}(?! \d{{4}}))"
 _PHONES = (
-    r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}",
-    r"\+(?:[17](?:[ -]?\d){10}|[2-689]\d(?:[ -]?\d){6,12})",
+    r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}",
+    rf"\d{{3}} \d{{3}} {_LAST_FOUR}",
+    r"\+[17](?:[ ()-]{0,2}\d){10}",
+    # A number ends with the group that completes its usual length, whatever numbers follow.
+    *(rf"\+(?:{codes})(?:[ ()-]{{0,2}}\d){{{n}}}\d{{0,3}}" for n, codes in _CALLING_CODES.items()),
+    r"\+[2-689]\d(?:[ -]?\d){6,12}",
     r"\+(?:7|[2-689]\d\d?) ?\(\d{1,4}\)(?:[ -]?\d){6,10}",
 )
 _CARDS = (
     # Other lengths than 16 need a scheme's prefix, which spares timestamps and book numbers.
-    r"(?:2[2-7]|[3-6]\d)\d{11,17}|\d{16}",
-    # A year before four groups is not the first of them.
-    rf"(?!{_YEAR}(?:[ -]\d{{4}}){{4}})\d{{4}}(?:[ -]\d{{4}}){{3}}",
+    rf"{_CARD_SCHEME}\d{{11,17}}|\d{{16}}",
+    rf"\d{{4}}(?:[ -]{_FOUR}){{3,}}",
     r"\d{4}[ -]\d{6}[ -]\d{4,5}",
 )
 _IBANS = (
@@ -261,7 +331,7 @@ FORMATS = (
     Format("email", r"[\pL\d._%+-]{1,64}+@(?:[\pL\d-]{1,63}+\.){1,8}\pL{2,63}", _email),
     Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBANS)})", _iban),
     Format("card", "|".join(_CARDS), _card),
-    Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
+    Format("ssn", rf"\d{{3}}(?:-\d\d-\d{{4}}| \d\d {_LAST_FOUR})", _ssn),
     Format("phone", "|".join(_PHONES), _phone),
     Format("ipv4", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ipv4),
     Format("ipv6", _IPV6, _hex_address),
@@ -285,8 +355,8 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     stays null and, like an empty one, has no replacements.
 
     Texts of any length are rewritten whole. Where formats overlap, the leftmost match wins and then
-    the first format. Repeated rows get equal results. Other columns are ignored, and an empty table
-    gives no rows.
+    the first format; in a row of groups of four digits, the leftmost valid card. Repeated rows get
+    equal results. Other columns are ignored, and an empty table gives no rows.
     """
     return _rewrite(docs, Feistel(secret))
 
@@ -301,32 +371,29 @@ def _rewrite(docs: DataFrame, permute: Feistel) -> DataFrame:
         raise ValueError("the secret must not be empty")
 
     def judge(value: Column) -> Column:
-        outcomes = (
-            F.when(
-                value.rlike(f"^(?:{form.pattern})$"),
-                F.struct(
-                    F.lit(form.kind).alias("kind"),
-                    form.rewrite(value, permute).alias("value"),
-                    value.alias("original"),
-                ),
-            )
-            for form in FORMATS
-        )
-        return F.coalesce(*outcomes)
-
-    def follow(gap: Column, outcome: Column) -> Column:
-        return F.concat_ws("", gap, F.coalesce(outcome["value"], outcome["original"]))
+        def outcome(kind: str | None, new: Column) -> Column:
+            return F.struct(F.lit(kind).alias("kind"), new.alias("value"), value.alias("original"))
+
+        fits = (value.rlike(f"^(?:{form.pattern})$") for form in FORMATS)
+        outcomes = (outcome(form.kind, form.rewrite(value, permute)) for form in FORMATS)
+        return F.coalesce(*map(F.when, fits, outcomes), outcome(None, F.lit(None)))
+
+    def follow(gap: Column, parts: Column) -> Column:
+        written = F.transform(parts, lambda part: F.coalesce(part["value"], part["original"]))
+        return F.concat_ws("", gap, written)
 
     text, outcomes = F.col("text"), F.col("outcomes")
-    candidates = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0))
+    may_have_one = text.rlike(r"[0-9@:]")
+    candidates = F.when(may_have_one, F.regexp_extract_all(text, F.lit(_CANDIDATE), 0))
+    in_parts = F.transform(candidates.otherwise(F.array()), _values)
     judged = frames.texts(docs).withColumn(
-        "outcomes", F.transform(candidates.otherwise(F.array()), judge)
+        "outcomes", F.transform(in_parts, lambda parts: F.transform(parts, judge))
     )
     rewritten = F.array_join(F.zip_with(F.split(text, _CANDIDATE), outcomes, follow), "")
-    replaced = F.filter(outcomes, lambda outcome: outcome["value"].isNotNull())
+    replaced = F.filter(F.flatten(outcomes), lambda part: part["value"].isNotNull())
     return judged.select(
         "doc_id",
         F.when(F.size(outcomes) > 0, rewritten).otherwise(text).alias("text"),
         F.size(replaced).cast("long").alias("n_replaced"),
-        F.transform(replaced, lambda outcome: outcome.dropFields("original")).alias("pseudonyms"),
+        F.transform(replaced, lambda part: part.dropFields("original")).alias("pseudonyms"),
     )

@@ -1,6 +1,9 @@
 """Pseudonyms: valid, linked, reversible and free of Python on the executors."""
 
+import hashlib
+import hmac
 import ipaddress
+import random
 import re
 from collections import Counter
 from datetime import datetime, timedelta
@@ -25,6 +28,11 @@ VALID = {
     "FR14 2004 1010 0505 0001 3M02 606": "iban",
     "BE68 5390 0754 7034": "iban",
     "123-45-6789": "ssn",
+    "123 45 6789": "ssn",
+    "4222222222222": "card",
+    "415 555 2671": "phone",
+    "aa:bb:cc:dd:ee:ff": "mac",
+    "иван.петров@example.ru": "email",
     "(202) 555 0147": "phone",
     "+44 (20) 7946 0958": "phone",
     "2001:db8::8a2e:370:7334": "ipv6",
@@ -54,14 +62,21 @@ INVALID = [
     "x4111111111111111",
     "version 4.0, 1999",
     "1700000000004",
+    "ᚠᚢᚦ@example.com",
+    "1001 1002 1003 1004 1005 1006",
     "items[1000::2] at 10:20:30",
 ]
 # Each valid value stands next to a number that could be taken for a part of it.
-BESIDE_NUMBERS = {"4111 1111 1111 1111": "since 2024 {}", "BE68 5390 0754 7034": "{} 100 EUR"}
+BESIDE_NUMBERS = [
+    ("4111 1111 1111 1111", "since 2024 {}"),
+    ("4111 1111 1111 1111", "order 5531 {0} {0} 0001"),
+    ("BE68 5390 0754 7034", "{} 100 EUR"),
+    ("+44 20 7946 0958", "{} 12 times"),
+]
 
 
 def shape(value):
-    return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", value)))
+    return re.sub("[a-zа-џ]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", value)))
 
 
 def digits(value):
@@ -71,8 +86,8 @@ def digits(value):
 @pytest.fixture(scope="module")
 def rows():
     crowded = " ".join(["+1 (202) 555-0147 198.51.100.7,", "; ".join(VALID), "2024-02-29T10:00"])
-    beside = (around.format(value) for value, around in BESIDE_NUMBERS.items())
-    endless = "9" * 50_000 + "@" + "a." * 50_000
+    beside = (around.format(value) for value, around in BESIDE_NUMBERS)
+    endless = "9" * 50_000 + "@" + "a." * 50_000 + " 1000" * 20_000
     return corpus.with_odd_rows([crowded, *VALID, *INVALID, *beside, endless])
 
 
@@ -124,10 +139,44 @@ def test_equal_values_stay_linked_across_formats_and_documents(new, rows):
 
 
 def test_a_neighbouring_number_hides_no_value(new):
-    for value, around in BESIDE_NUMBERS.items():
+    for value, around in BESIDE_NUMBERS:
         assert new[around.format(value)].text == around.format(new[value].text)
 
 
+def test_values_among_random_numbers_keep_one_pseudonym_and_are_restored(spark, new):
+    rng = random.Random(1)
+
+    def number():
+        return str(rng.randrange(10 ** rng.randint(1, 5)))
+
+    cases = [(f"{number()} {{}} {number()}", value) for value in VALID for _ in range(12)]
+    texts = dict(enumerate(around.format(value) for around, value in cases))
+    result = materialize(pseudonyms.pseudonymise(corpus.documents(spark, texts.items()), SECRET))
+    expected = [around.format(new[value].text) for around, value in cases]
+    assert [row.text for row in sorted(result.collect())] == expected
+    assert dict(pseudonyms.restore(result, SECRET).collect()) == texts
+
+
+def plain_feistel(number, tweak):
+    """The network on a string of decimal digits."""
+    state = list(map(int, number))
+    for turn in range(1, 11):
+        message = f"{tweak}|{[10] * len(state)}|{turn}|{state[1 - turn % 2 :: 2]}"
+        pad = hmac.new(SECRET.encode(), message.encode(), "sha256").hexdigest()
+        for place in range(turn % 2, len(state), 2):
+            offset = int(hashlib.sha256(f"{pad}{place}".encode()).hexdigest()[:15], 16)
+            state[place] = (state[place] + offset) % 10
+    return "".join(map(str, state))
+
+
+def test_pseudonyms_equal_those_of_a_plain_feistel_network(new):
+    assert digits(new["202.555.0147"].text) == plain_feistel("2025550147", "phone")
+    assert digits(new["+44 20 7946 0958"].text) == "44" + plain_feistel("2079460958", "phone")
+    assert digits(new["BE68 5390 0754 7034"].text)[2:] == plain_feistel("539007547034", "ibanBE")
+    free_digits = "".join(group[:3] for group in new["4111 1111 1111 1111"].text.split())
+    assert free_digits == "41" + plain_feistel("1" * 10, "card41")
+
+
 def test_both_spellings_of_an_ipv6_address_stay_one_address(new):
     spellings = [new[value].text for value, kind in VALID.items() if kind == "ipv6"]
     assert len(set(map(ipaddress.IPv6Address, spellings))) == 1
@@ -136,6 +185,7 @@ def test_both_spellings_of_an_ipv6_address_stay_one_address(new):
 def test_every_day_of_a_leap_year_keeps_its_layouts_and_is_restored(spark):
     def written(day):
         layouts = ["%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y", "%-m/%-d/%Y", "%-d.%-m.%Y", "%-d %B %Y"]
+        layouts += ["%-m/%d/%Y", "%m-%d-%Y", "%b %-d, %Y", "%d %b %Y"]
         return day.strftime(", ".join(layouts + ["%d/%m/%Y", "%d/%-m/%Y"] * (day.day > 12)))
 
     texts = {n: written(datetime(2024, 1, 1) + timedelta(n)) for n in range(366)}
