@@ -46,6 +46,8 @@ def load(path: str | None = None) -> Vocabulary:
     The model must be a lossless unigram or BPE model: byte fallback, no normalisation, no
     user-defined pieces, and no piece that joins two words. Others raise ``ValueError``.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"pass a model, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}")
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = sentencepiece_model_pb2.ModelProto.FromString(Path(path).read_bytes())
     kinds, trainer = model.SentencePiece, model.trainer_spec

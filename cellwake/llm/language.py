@@ -161,10 +161,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """The rows of ``docs`` whose language is identified with at least ``min_score``.
 
     They keep all their columns. Each row is judged by its own text, whatever its id, in one pass
-    without a shuffle.
+    without a shuffle. A model that had no labels to learn from rejects only texts without a letter.
     """
 
     def is_identified(texts: pa.Array) -> np.ndarray:
+        if not model.languages:
+            return strings.contains(texts, r"\pL")
         names, scores = model.predict(texts)
         return (names != UNDETERMINED) & (scores >= min_score)
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.llm import frames, golay
@@ -47,14 +47,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     )
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def keep_one_per_group(
+    docs: DataFrame,
+    shingle_words: int = 3,
+    max_distance: int = 2,
+    originals: DataFrame | None = None,
+) -> DataFrame:
     """Of each group of :func:`near_duplicates`, the one row of ``docs`` with the smallest id.
 
     It keeps all its columns, and stays once if it is repeated. A null id counts as the largest.
     Texts without words form one group.
+
+    Deleting shared lines leaves of a near copy only what differs. ``originals`` may hold the texts
+    from before such edits; documents are then also linked by those. An original counts only if its
+    id is in ``docs`` and has no other fingerprint.
     """
     document, copy = frames.unused_name(docs, "document"), frames.unused_name(docs, "copy")
-    grouped = _grouped(docs, shingle_words, max_distance)
+    grouped = _grouped(docs, shingle_words, max_distance, originals)
     tally = grouped.groupBy(F.col("document").alias(document)).agg(
         F.count_if(F.col("document") == F.col("first_document")).alias("n_first")
     )
@@ -63,9 +72,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: in
     kept = keyed.join(special, document, "left_anti")
     repeated = special.where("n_first > 1")
     if not repeated.isEmpty():
-        number = F.row_number().over(Window.partitionBy(document).orderBy(F.lit(0)))
-        copies = keyed.join(repeated, document, "left_semi").withColumn(copy, number)
-        kept = kept.union(copies.where(F.col(copy) == 1).drop(copy))
+        kept = kept.union(keyed.join(repeated, document, "left_semi").dropDuplicates([document]))
     return kept.drop(document)
 
 
@@ -134,10 +141,7 @@ def _crowd_links(crowded: DataFrame, max_distance: int) -> DataFrame:
     return met.where("size(members) > 1").selectExpr(f"{hub} AS a", "explode(members) AS b")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    if shingle_words < 1 or not 0 <= max_distance <= 2:
-        raise ValueError("shingle_words must be positive and max_distance between 0 and 2")
-
+def _hashed(docs: DataFrame, shingle_words: int) -> DataFrame:
     def hash_chunk(chunk: pa.RecordBatch) -> frames.Columns:
         hashed = fingerprints(chunk["text"], shingle_words)
         return {"doc_id": chunk["doc_id"], "document": chunk["document"], "fingerprint": hashed}
@@ -145,11 +149,34 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     key_type = "struct<id: long, digest: long>"
     keyed = frames.texts(docs).withColumn("document", frames.document_key().cast(key_type))
     schema = f"doc_id long, document {key_type}, fingerprint long"
-    hashed = materialize(frames.map_chunks(keyed, hash_chunk, schema))
+    return frames.map_chunks(keyed, hash_chunk, schema)
+
+
+def _edits(hashed: DataFrame, originals: DataFrame) -> DataFrame:
+    """Pairs of a document's present fingerprint ``a`` and its different original one ``b``."""
+    before = originals.groupBy("doc_id").agg(
+        F.min("fingerprint").alias("b"), F.max("fingerprint").alias("highest")
+    )
+    changed = hashed.join(before.where("b = highest"), "doc_id").where("fingerprint != b")
+    return changed.selectExpr("fingerprint AS a", "b")
+
+
+def _grouped(
+    docs: DataFrame, shingle_words: int, max_distance: int, originals: DataFrame | None = None
+) -> DataFrame:
+    if shingle_words < 1 or not 0 <= max_distance <= 2:
+        raise ValueError("shingle_words must be positive and max_distance between 0 and 2")
+    hashed = materialize(_hashed(docs, shingle_words))
     first = [F.min("doc_id").alias("doc_id"), F.min("document").alias("document")]
     with Scratch() as scratch:
         different = scratch.table(hashed.groupBy("fingerprint").agg(*first))
-        roots = components.smallest_reachable(links(different, max_distance, scratch), scratch)
+        if originals is None:
+            edges = links(different, max_distance, scratch)
+        else:
+            edits = scratch.table(_edits(hashed, _hashed(originals, shingle_words)))
+            versions = different.select("fingerprint").union(edits.select("b")).distinct()
+            edges = links(scratch.table(versions), max_distance, scratch).union(edits)
+        roots = components.smallest_reachable(edges, scratch)
         rooted = different.join(
             roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
         )

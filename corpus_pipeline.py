@@ -19,7 +19,10 @@ from cellwake.sources.workspace import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, null and empty ones included, or without a clear language."""
+    """Drop documents without letters, null and empty ones included, or without a clear language.
+
+    If no document has a ``lang`` to learn from, all that have a letter stay.
+    """
     return language.keep_identified(docs, language.fit(docs.where(~is_held_out())))
 
 
@@ -34,9 +37,11 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once.
 
-    Null and empty texts are one group.
+    The stage before leaves of a near copy only its edited lines, so the remaining documents are
+    also compared as they stand in ``documents``. Null and empty texts are one group.
     """
-    return simhash.keep_one_per_group(docs, shingle_words=3, max_distance=2)
+    originals = read(spark, sf_dir, "documents")
+    return simhash.keep_one_per_group(docs, shingle_words=3, max_distance=2, originals=originals)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The lattice sums against enumeration, and predictions against held-out labels."""
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -51,6 +52,25 @@ def test_forward_and_backward_sum_over_all_segmentations(pieces):
     np.testing.assert_allclose(graph.expected_counts(weights, repeats), counts)
 
 
+def test_predictions_equal_enumerating_every_segmentation(spark, model, pieces):
+    ids = {pieces.text(piece).encode(): piece for piece in pieces.searchable}
+    texts = ["tane Ung", "ritz", "e", "moch, keine!", "x"]
+    for row in language.identify(corpus.documents(spark, enumerate(texts)), model).collect():
+        chances = np.ones(len(model.languages))
+        for word in re.findall("[a-z]+", texts[row.doc_id].lower()):
+            paths = segmentations(f" {word}".encode(), ids)
+            chances *= sum(np.exp(model.log_probabilities[:, path].sum(1, float)) for path in paths)
+        chances /= chances.sum()
+        chosen = chances[model.languages.index(row.lang_pred)]
+        assert [row.score, chosen] == pytest.approx([chances.max()] * 2, rel=1e-4)
+
+
+def test_a_missing_tokenizer_folder_is_named(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        language.fit(corpus.documents(spark, []))
+
+
 def test_only_labels_with_words_are_learned(model):
     assert model.languages == ("aa", "bb", "cc")
     np.testing.assert_allclose(np.exp(model.log_probabilities).sum(axis=1), 1, rtol=1e-4)

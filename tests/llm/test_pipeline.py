@@ -23,7 +23,7 @@ def write_tables(spark, folder, rows, items):
 def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, model_path):
     rng = random.Random(17)
     clean, passage, item, own = (corpus.prose(rng, 60) for _ in range(4))
-    long_text = corpus.ODD_TEXTS[-1]
+    long_text, lines = corpus.ODD_TEXTS[-1], "\n".join(corpus.prose(rng, 150) for _ in range(60))
     texts = {
         1: f"{clean}\n{passage}",
         2: None,
@@ -34,6 +34,8 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, model_pa
         7: long_text,
         8: f"{long_text} and one more",
         9: f"as they say: {item.upper()}",
+        10: lines,
+        11: lines.replace("\n", " edited\n", 1),
         None: "baba koko without an id",
     }
     tables = write_tables(
@@ -49,12 +51,18 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, model_pa
     assert removed == {
         "language_id": {2, 3, 4},
         "line_dedup": {5},
-        "simhash_near_dedup": {1, 8},
+        "simhash_near_dedup": {1, 8, 11},
         "decontamination": {9},
     }
     library = SentencePieceProcessor(model_file=model_path)
     decoded = {row.doc_id: library.decode(row.ids) for row in encode(spark, docs, tables).collect()}
-    assert decoded == {1: texts[1], 6: own, 7: long_text, None: texts[None]}
+    assert decoded == {1: texts[1], 6: own, 7: long_text, 10: lines, None: texts[None]}
+
+
+def test_without_language_labels_only_texts_without_letters_go(spark):
+    docs = corpus.documents(spark, enumerate(["some words", "漢字", "123", "", None]))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "unused")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
 
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
