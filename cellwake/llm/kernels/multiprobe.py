@@ -95,7 +95,7 @@ class Hasher:
         return np.concatenate([self._project(part)[0] for part in parts])
 
     def probes(self, queries: np.ndarray) -> np.ndarray:
-        """For each query the buckets of all tables that most likely hold a neighbour, best first."""
+        """Per query, the buckets of all tables that most likely hold a neighbour, best first."""
         keys, place = self._project(lift(queries))
         border, step = np.minimum(place, 1 - place), np.where(place < 0.5, -1, 1) * self._factors
         by_border = np.argsort(border, axis=2)
@@ -130,7 +130,7 @@ class Tables:
         self._rows = (by_key // family.n_tables).astype(np.int32)
 
     def candidates(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """For each query the rows in its probed buckets, merged over the tables, in rising order."""
+        """Per query, the rows in its probed buckets, merged over the tables, in rising order."""
         for part in _in_parts(queries):
             probes = np.sort(self._hasher.probes(part))
             bucket = np.minimum(np.searchsorted(self._keys, probes), len(self._keys) - 1)

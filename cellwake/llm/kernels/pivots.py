@@ -37,8 +37,8 @@ class GramOrder:
     def prefixes(self, words: pa.Array) -> tuple[np.ndarray, ...]:
         """Per prefix gram: its word, where that word's prefix ends, its position, and if a pivot.
 
-        An edit moves a gram by one place, which can carry it past the end of the prefix. So an equal
-        gram that directly follows the last one belongs to the prefix too.
+        An edit moves a gram by one place, which can carry it past the end of the prefix. So an
+        equal gram that directly follows the last one belongs to the prefix too.
         """
         counts = np.zeros(N_SLOTS, np.int64)
         counts[self._slots] = self._counts

@@ -56,7 +56,7 @@ def build(turns: DataFrame, members: DataFrame | None = None) -> Trie:
 
     ``members(conv_id)`` may name further conversations; those without turns end at the root.
 
-    Turns are ordered by ``turn``, null first, and tied ones by the hash of their content. A repeated
+    Turns are ordered by ``turn``, null first, and tied ones by a hash of their content. A repeated
     row is a repeated turn. A null role or text counts as empty, and rows without ``conv_id`` are
     ignored. Texts of any length count whole; a conversation takes 20 bytes a turn in its task.
     Other columns are ignored, and an empty table has no nodes, not even a root.
@@ -68,7 +68,7 @@ def build(turns: DataFrame, members: DataFrame | None = None) -> Trie:
         )
     )
     first, longest = different.selectExpr("min(first_ending)", f"max({_N_TURNS})").first()
-    root = F.struct(F.lit(0).cast("long").alias("depth"), F.lit(first).cast("long").alias("conv_id"))
+    root = F.struct(F.lit(0), F.lit(first)).cast("struct<depth: long, conv_id: long>")
     whole = assign(different, conv_id="first_ending", n_convs="n_ending")
     whole = whole.select(F.array(root).alias("roots"), "symbols", *_MEMBERS)
     height = 1 << (max(longest or 0, 2) - 1).bit_length()

@@ -61,9 +61,10 @@ def group_variants(
             .groupBy("word")
             .agg(F.count("*").alias("n_near"), F.expr("min(struct(-form_n AS rank, form)) AS best"))
         )
+        is_usual = -F.col("best.rank") >= min_ratio * F.col("n")
         linked = materialize(
             words.join(best, "word", "left")
-            .withColumn("best", F.when(-F.col("best.rank") >= min_ratio * F.col("n"), F.col("best")))
+            .withColumn("best", F.when(is_usual, F.col("best")))
             .selectExpr("word", "best.form", "n", "coalesce(n_near, 0) n_near", "-best.rank form_n")
         )
     return linked.join(_roots(linked), "word", "left").selectExpr(

@@ -35,7 +35,8 @@ def clusters(n_rows, n_dimensions=24):
 
 
 def share_found(found, exact):
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) / len(exact)
+    found, exact = ({(row[0], row[2]) for row in rows} for rows in (found, exact))
+    return len(found & exact) / len(exact)
 
 
 def test_recall_on_the_sample_embeddings(spark, data_dir):
@@ -44,7 +45,7 @@ def test_recall_on_the_sample_embeddings(spark, data_dir):
     exact = brute_force(rows, [vec_id for vec_id, _ in rows if vec_id % 20 == 0], 20)
     found = queries.nearest_embeddings(spark, tables)
     assert found.count() == len(exact)
-    measured = neighbours.recall(found, spark.createDataFrame([(*r[:3], 0.0) for r in exact], found.schema))
+    measured = neighbours.recall(found, corpus.table(spark, exact, found.schema.toDDL()))
     assert measured == share_found(found.collect(), exact) >= 0.9
 
 

@@ -97,3 +97,37 @@ def test_the_sample_corpus_equals_plain_matching_and_its_prose_is_left_alone(spa
         assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
         assert row[1:4] == tuple(written.count(kind) for kind, *_ in PLAIN_RULES)
         assert row.spans == written
+
+
+def plain_bits(token, samples):
+    """The log-probability of a token under the interpolated Markov model of the samples."""
+    classes = ["^", "aeiouy", "bcdfghjklmnpqrstvwxz", string.digits, "+/_-"]
+    classes += [classes[1].upper(), classes[2].upper()]
+    class_of, n_codes = {char: own for own in classes for char in own}, len("".join(classes))
+
+    def trigrams(text):
+        return [f"^^{text}"[place : place + 3] for place in range(len(text))]
+
+    def estimate(gram, view, prior, weight):
+        seen = [view(other) for sample in samples for other in trigrams(sample)]
+        n_context = sum(other[:-1] == view(gram)[:-1] for other in seen)
+        return (seen.count(view(gram)) + weight * prior) / (n_context + weight)
+
+    bits = 0.0
+    for gram in trigrams(token):
+        size = len(class_of[gram[2]])
+        from_one = estimate(gram, lambda own: own[1:], 1 / n_codes, n_codes)
+        from_two = estimate(gram, str, from_one, n_codes)
+        by_class = estimate(gram, lambda own: [*map(class_of.get, own)], size / n_codes, 7)
+        bits += np.log2(0.4 * from_two + 0.3 * from_one + 0.3 * by_class / size)
+    return bits
+
+
+def test_markov_scores_equal_plain_counting(spark):
+    # These random-looking strings are made up for the test.
+    noise, words = ["x9Qz7+Kp", "Zq8/x9Qw", "77kQ-zx"], ["getUser", "user_name", "setName2"]
+    samples = [(token, token in noise) for token in noise + words]
+    model = randomness.fit(corpus.table(spark, samples, "token string, is_random boolean"))
+    tokens = ["userName", "x9Qk7", "e", "AEI_0"]
+    expected = [plain_bits(token, noise) - plain_bits(token, words) for token in tokens]
+    np.testing.assert_allclose(model.score(pa.array(tokens)), expected, atol=1e-4)

@@ -35,7 +35,10 @@ def brute_force(texts):
     def root(word):
         return root(forms[word]) if forms[word] else word
 
-    return [(w, forms[w], root(w), n, len(near[w]), counts.get(forms[w])) for w, n in counts.items()]
+    return [
+        (word, forms[word], root(word), n, len(near[word]), counts.get(forms[word]))
+        for word, n in counts.items()
+    ]
 
 
 def test_groups_equal_brute_force(spark):
@@ -43,7 +46,8 @@ def test_groups_equal_brute_force(spark):
     chain = [f"{'chainword'[:step]}{'x' * (9 - step)} " * (3 << step) for step in range(7)]
     ties = "tiedb " * 6 + "tieda " * 6 + "tiedÀ " * 6 + "tiedc " * 3 + "TIEDd," * 4 + "tiede " * 2
     signs = "a×b÷c abĀcde Éclair éclair éclair " * 3 + ("z" * 500 + " " + "z" * 501 + " ") * 3
-    dense = " ".join("".join(rng.choices("abÿ", [4, 2, 1], k=rng.randint(4, 8))) for _ in range(9000))
+    sizes = rng.choices(range(4, 9), k=9000)
+    dense = " ".join("".join(rng.choices("abÿ", [4, 2, 1], k=size)) for size in sizes)
     rows = corpus.with_odd_rows([*chain, ties, signs, dense])
     docs = corpus.documents(spark, rows).selectExpr("*", "1 AS word", "2 AS n")
     expected = brute_force(text for _, text in rows)
