@@ -12,7 +12,7 @@ from cellwake.settings import Period
 
 
 def hourly_loads(signals: DataFrame, cells: DataFrame, period: Period) -> DataFrame:
-    """The distinct ``n_users`` of every registered cell in every hour, ``slot_start``, of a period."""
+    """The distinct ``n_users`` of each registered cell and hour (``slot_start``) of a period."""
     first = clock.midnight(period.first_day)
     end = clock.shifted(clock.midnight(period.last_day), clock.DAY_S)
     counted = (

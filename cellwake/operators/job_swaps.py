@@ -56,7 +56,7 @@ def excess_commuting(users: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def shortest_assignment(flows: DataFrame, cells: DataFrame) -> DataFrame:
-    """Flows of ``n`` commuters with the cells' totals of the stored ``flows``, but least distance."""
+    """The shortest flows of ``n`` commuters that keep the cells' totals of the stored ``flows``."""
     with Scratch() as scratch:
         travelling, totals = scratch.table(_located(flows, cells)), []
         for round_no in itertools.count():
@@ -91,7 +91,8 @@ def _block_order(seed: int, n_layers: int) -> Column:
     """Deal flows into random layers, and order each along a randomly turned Z-shaped curve."""
     rng = random.Random(seed)
     end, angle = rng.choice(["home", "work"]), rng.uniform(0, 2 * math.pi)
-    bits = [f"shiftleft(pmod(xxhash64(home_cell, work_cell, {seed}), {n_layers}), {2 * _CURVE_BITS})"]
+    layer = f"pmod(xxhash64(home_cell, work_cell, {seed}), {n_layers})"
+    bits = [f"shiftleft({layer}, {2 * _CURVE_BITS})"]
     for axis, turn in enumerate((angle, angle + math.pi / 2)):
         along = f"{end}_lon * {math.cos(turn)}D + {end}_lat * {math.sin(turn)}D"
         steps = f"floor(({along} + {rng.uniform(360, 720)}D) / {_CURVE_STEP_DEGREES}D)"

@@ -46,7 +46,7 @@ def demand_clusters(
     # Masts with equal counts are one case, so an hour's task never has more rows than the register.
     cases = observed.groupBy(*_CASE).count()
     tested = cases.groupBy("hour_of_day").applyInPandas(
-        lambda hour: _with_p_values(hour, n_draws), cases.selectExpr("*", "1 / count p_value").schema
+        lambda hour: _with_p_values(hour, n_draws), f"{cases.schema.toDDL()}, p_value DOUBLE"
     )
     scored = assign(
         observed.join(hours, "hour_of_day").join(tested, _CASE),

@@ -152,7 +152,7 @@ def _swept(waiting: DataFrame, max_wait_s: int, max_walk_m: float, scratch: Scra
 
 
 def _certain_pairs(block: pd.DataFrame, max_wait_s: int, max_walk_m: float) -> pd.DataFrame:
-    """Pool a block's pairs in order. A trip that another block might take casts doubt on its pairs."""
+    """Pool a block's pairs in order, but none that depends on a trip another block might take."""
     own = block[block["is_own"]].sort_values(["user_id", "micros"])
     turns, users, micros = (own[name].to_numpy() for name in ("turn", "user_id", "micros"))
     waits = np.abs(micros[:, None] - micros)
@@ -212,10 +212,10 @@ def pool_rides(
             )
             pooled.append(choices.where("is_mutual AND trip < partner").drop("is_mutual"))
             waiting = choices.where("NOT is_mutual").select("trip")
-            n_choosing, n_waiting = choices.selectExpr("count(*)", "count_if(NOT is_mutual)").first()
+            n_all, n_waiting = choices.selectExpr("count(*)", "count_if(NOT is_mutual)").first()
             if not n_waiting:
                 break
-            if n_waiting > (1 - MIN_PROGRESS) * n_choosing:
+            if n_waiting > (1 - MIN_PROGRESS) * n_all:
                 stuck = _with_ends(long_trips, cells).join(waiting, "trip", "left_semi")
                 swept = scratch.table(_swept(stuck, max_wait_s, max_walk_m, scratch))
                 pooled.append(swept.where("trip < partner"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock
+from cellwake.functions.columns import assign
 from cellwake.operators import joins
 from cellwake.sources.workspace import materialize
 
@@ -115,7 +116,7 @@ def prefix_keys(ordered: DataFrame, n_places: int, least_share: float) -> DataFr
     share. The number of a set's keys depends on its own size alone.
     """
     least_shared = f"greatest({n_places}, ceil(size * {least_share - _ROUNDING}D))"
-    keys = ordered.where(f"size >= {n_places}").selectExpr("*", f"{n_places}L AS key", "-1L AS place")
+    keys = assign(ordered.where(f"size >= {n_places}"), key=f"{n_places}L", place="-1L")
     for step in range(n_places):
         later = f"explode(sequence(place + 1, size - {least_shared} + {step}))"
         keys = keys.withColumn("place", F.expr(later))

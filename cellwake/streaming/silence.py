@@ -4,7 +4,7 @@ A machine's state is its recent *spans*: stretches of time in which it was never
 long. Each task folds its records into spans before the shuffle, so a flooding modem sends its state
 a few rows, and the order in which records come does not matter.
 
-All other records count as one more device, which raises no alarm but shows how far the feed has got.
+All other records count as one more device, which raises no alarm but shows the feed's progress.
 """
 
 from __future__ import annotations
@@ -95,7 +95,8 @@ def read_alarms(spark: SparkSession, output: str) -> DataFrame:
 def _spans(records: DataFrame, subscribers: DataFrame, silence_s: int) -> DataFrame:
     """The first and last time of each device in each slot that is too short to hold a silence."""
     machines = subscribers.where(text.tidy("device_class") == "machine")
-    heard = records.join(machines.selectExpr("user_id", "true AS listed"), "user_id", "left").select(
+    machines = machines.selectExpr("user_id", "true AS listed")
+    heard = records.join(machines, "user_id", "left").select(
         F.isnotnull("listed").alias("is_machine"),
         F.expr("if(listed, user_id, 0) AS user_id"),
         clock.slot_no("ts", silence_s).alias("slot_no"),

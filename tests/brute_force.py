@@ -203,7 +203,7 @@ def least_assignment_cost(costs: np.ndarray, tolerance: float) -> float:
 
 
 def least_segmentation_costs(series: np.ndarray, min_size: int, penalty: float) -> np.ndarray:
-    """For each row of values, the least cost of cutting it, trying every start of a last segment."""
+    """The least cost of cutting each row of values, trying every start of a last segment."""
     sums, squares = (np.pad(np.cumsum(series**power, axis=1), ((0, 0), (1, 0))) for power in (1, 2))
     least = np.full(sums.shape, np.inf)
     least[:, 0] = -penalty

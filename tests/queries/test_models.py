@@ -238,7 +238,8 @@ def test_road_speeds_count_every_pass_and_beat_a_constant_on_unseen_drives(city,
     if len(tests) >= 1000:
         met = tests.merge(measured)
         assert len(met) >= 0.25 * len(tests)
-        error, constant = ((met.kmh - kmh).abs().mean() for kmh in (met.speed_kmh, met.kmh.median()))
+        answers = met.speed_kmh, met.kmh.median()
+        error, constant = ((met.kmh - kmh).abs().mean() for kmh in answers)
         assert error <= (0.9 if len(tests) >= 10_000 else 0.95) * constant
 
 

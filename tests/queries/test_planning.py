@@ -16,7 +16,8 @@ def test_released_groups_are_those_of_plain_median_splits(city, query, result):
     trips = city.sql(
         """
         SELECT user_id, a.lon, a.lat, b.lon, b.lat, epoch_us(depart_ts)
-        FROM user_trips JOIN cells a ON a.cell_id = origin_cell JOIN cells b ON b.cell_id = dest_cell
+        FROM user_trips
+        JOIN cells a ON a.cell_id = origin_cell JOIN cells b ON b.cell_id = dest_cell
         WHERE user_id NOT IN (SELECT user_id FROM subscribers WHERE opted_out_ts IS NOT NULL)
         """
     )
@@ -35,7 +36,8 @@ def test_released_groups_are_those_of_plain_median_splits(city, query, result):
 @checks("shared_travel_corridors")
 def test_leads_are_far_apart_and_every_trip_joins_its_nearest(city, query, result):
     paths = {row[:2]: np.stack(row.path) for row in tuples(city.sql("FROM long_trip_paths"))}
-    assert sorted(row[:3] for row in tuples(result)) == sorted((*t, len(p)) for t, p in paths.items())
+    expected = sorted((*trip, len(path)) for trip, path in paths.items())
+    assert sorted(row[:3] for row in tuples(result)) == expected
     leads = sorted({row[3:5] for row in tuples(result)})
     lead_ends = np.array([paths[lead][[0, -1]] for lead in leads])
 
@@ -144,4 +146,5 @@ def test_departure_chances_rank_and_match_the_later_stays(city, query, result):
         verdicts = [np.sign(r - risk[dwell > d]) for d, r in zip(dwell[departed], risk[departed])]
         assert (1 + sum(map(np.sum, verdicts)) / sum(map(len, verdicts))) / 2 >= 0.69
         for chances, horizon_s in ((result.leave_1h, 3600), (result.leave_3h, 10_800)):
-            assert abs(chances.mean() - brute_force.kaplan_meier(dwell, departed, horizon_s)) <= 0.08
+            observed = brute_force.kaplan_meier(dwell, departed, horizon_s)
+            assert chances.mean() == pytest.approx(observed, abs=0.08)

@@ -19,7 +19,7 @@ def test_large_groups_split_like_small_ones_and_a_crowd_stays_out_of_the_tasks(s
     monkeypatch.setattr(anonymity, "MAX_TASK_ROWS", 400)
     rng = np.random.default_rng(0)
     users = np.where(rng.random(1500) < 1 / 3, 0, rng.integers(60, size=1500))
-    rows = list(zip(users.tolist(), rng.integers(30, size=1500).tolist(), rng.random(1500).tolist()))
+    rows = [(user, int(rng.integers(30)), rng.random()) for user in users.tolist()]
     rows += [(user % 50, -1, 0.0) for user in range(1500)]
     stored = table(spark, "user_id LONG, x LONG, y DOUBLE", rows)
     found = anonymity.partition(stored, {"x": 10, "y": 0.5}, k=4).groupBy("group")
@@ -101,7 +101,8 @@ def test_pruning_starts_never_loses_the_best_cuts(min_size, penalty):
     rng = np.random.default_rng(4)
     steps = rng.normal(0, 2, (60, 200)) * (rng.random((60, 200)) < 0.06)
     series = steps.cumsum(axis=1) + rng.normal(size=steps.shape)
-    for values, least in zip(series, brute_force.least_segmentation_costs(series, min_size, penalty)):
+    least_costs = brute_force.least_segmentation_costs(series, min_size, penalty)
+    for values, least in zip(series, least_costs):
         starts = np.unique(change_points.best_segments(values, min_size, penalty))
         segments = np.split(values, starts[1:])
         assert min(map(len, segments)) >= min_size
@@ -135,11 +136,12 @@ def test_censored_stays_do_not_bias_the_chance_of_leaving(spark, tmp_path):
     )
     found = frame(departure.predict(departure.fit(stays, str(tmp_path)), stays)).groupby("user_id")
     for name, horizon_s in departure.HORIZONS_S.items():
-        np.testing.assert_allclose(found[name].mean(), -np.expm1(-horizon_s / mean_s[:2]), atol=0.04)
+        true_chances = -np.expm1(-horizon_s / mean_s[:2])
+        np.testing.assert_allclose(found[name].mean(), true_chances, atol=0.04)
 
 
 def test_training_stays_know_nothing_of_the_hold_out(spark, tmp_path):
     signals = track("A@-90 A@-60 C@-10 C@30", 1) + track("A@-50 A@-20 A@20", 2)
     data = Tables(spark, write_tables(tmp_path / "in", signals=signals, cells=CELLS))
     found = departure.episodes(data.before(MONDAY.date()).stays())
-    assert_same(found.select("user_id", "dwell_s", "departed"), [(1, 1800, False), (2, 1800, False)])
+    assert_same(found.select("dwell_s", "departed"), [(1800, False)] * 2)

@@ -27,6 +27,7 @@ from tests import brute_force
 from tests.build import CELLS, at, table, track, write_tables
 from tests.compare import assert_same, frame, tuples
 
+TRIPS = "user_id LONG, origin_cell LONG, dest_cell LONG, depart_ts TIMESTAMP, distance_m DOUBLE"
 CROWD = 200_000
 """So many people that listing their pairs would not end in any reasonable time."""
 
@@ -245,16 +246,14 @@ def test_sweeps_in_tiny_blocks_keep_the_order_of_tied_pairs(spark, monkeypatch):
         if wait.seconds <= 600 and abs(a[1] - b[1]) <= 1 and not taken & {a, b}:
             taken |= {a, b}
             expected.append((a[0], b[0]))
-    schema = "user_id LONG, origin_cell LONG, dest_cell LONG, depart_ts TIMESTAMP, distance_m DOUBLE"
-    pooled = pooling.pool_rides(table(spark, schema, rows), in_a_row)
+    pooled = pooling.pool_rides(table(spark, TRIPS, rows), in_a_row)
     assert_same(pooled.select("user_a", "user_b"), expected)
 
 
 def test_a_crowd_whose_ends_are_too_far_apart_is_pooled_by_first_choices(spark):
     in_a_row = table(spark, "cells", [*((n, 10 + n / 100, 50.0, 1) for n in range(3)), CELLS[-1]])
-    schema = "user_id LONG, origin_cell LONG, dest_cell LONG, depart_ts TIMESTAMP, distance_m DOUBLE"
     rows = [(user, origin, 26, at(0), 9000.0) for user, origin in enumerate([0, 2, 1, 0, 2, 1])]
-    pooled = pooling.pool_rides(table(spark, schema, rows), in_a_row)
+    pooled = pooling.pool_rides(table(spark, TRIPS, rows), in_a_row)
     assert_same(pooled.select("user_a", "user_b"), [(0, 2), (1, 4), (3, 5)])
 
 
