@@ -200,7 +200,10 @@ def _furniture_marks(
         is_wrapper = n_main[element.end] > n_main[element.first] and holds_most(element)
         return frozenset() if is_wrapper else element.marks
 
-    holds_most_left = holding_most(inherited(own_marks))
+    certain = inherited(own_marks)
+    if not any(element.hints for element in page.elements):
+        return certain
+    holds_most_left = holding_most(certain)
 
     def own_hints(element: Element) -> frozenset[bytes]:
         is_text = holds_most_left(element) or element.first in titles

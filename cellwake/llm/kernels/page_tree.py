@@ -46,6 +46,8 @@ _LAYOUT_WORDS = _names(
     "list main outer page panel posts primary reader right section site slot stories thread top "
     "unit user wrap wrapper"
 )
+_ARTICLE_TAGS = _names("article main")
+_TELLING_TAGS = _FURNITURE_TAGS | _ARTICLE_TAGS
 _NEVER_FURNITURE = _names("html body main")
 # These are named after their text, as in "binary-search", so a word in a longer name says nothing.
 _NAMED_BY_TEXT = HEADINGS | _names("article section")
@@ -59,6 +61,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(rb"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile(rb"class|role|id|hidden|style|itemprop", re.IGNORECASE)
 _NAME_WORD = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names such as "has-sidebar" or "tag-social" describe the content and are not furniture.
 _QUALIFIED = re.compile(rb"(?:^|(?<=[\s_-]))(?:has|with|no|tag|category)[_-]\S+")
@@ -112,11 +115,12 @@ class Page:
         self.elements, self.blocks = [top], []
         self._markup, self._current, self._open, self._runs = markup, top, Counter(), []
         self._hidden_by: Element | None = None
-        self._has_words = False
         position = 0
         for match in _MARKUP.finditer(markup):
-            self._text(position, match.start())
-            position = match.end()
+            start, end = match.span()
+            if position < start:
+                self._text(position, start)
+            position = end
             _, closes, name, attributes = match.groups()
             if name and closes:
                 self._close(name.lower())
@@ -128,14 +132,13 @@ class Page:
             self._current.end, self._current = len(self.blocks), self._current.parent
 
     def _text(self, start: int, end: int) -> None:
-        if start < end and self._hidden_by is None:
+        if self._hidden_by is None and (self._runs or self._markup[start:end].strip()):
             self._runs.append((start, end, self._current.in_link))
-            self._has_words = self._has_words or not self._markup[start:end].isspace()
 
     def _flush(self) -> None:
         if not self._runs:
             return
-        runs, self._runs, self._has_words = self._runs, [], False
+        runs, self._runs = self._runs, []
         written = b"".join([self._markup[start:end] for start, end, _ in runs])
         text = written.decode(errors="replace")
         if "&" in text:
@@ -154,21 +157,26 @@ class Page:
             return
         parent = self._current
         element = Element(tag, parent, len(self.blocks), article=parent.article)
-        _describe(element, attributes)
+        if tag in _TELLING_TAGS or attributes and _TELLING_ATTRIBUTE.search(attributes):
+            _describe(element, attributes)
         element.in_link = parent.in_link or (tag == b"a" and b"href" in attributes.lower())
         element.block = element if is_block else parent.block
         element.container = element if tag in _CONTAINERS else parent.container
-        # Names never cut words out of a paragraph, a listing or a sentence that has begun.
-        in_prose = parent.block is not parent.container or self._has_words
-        is_hidden = tag in _FURNITURE_TAGS or b"hidden" in element.marks
-        if element.marks and not is_block and (is_hidden or not in_prose):
-            self._hidden_by = self._hidden_by or element
-        elif not is_block:
-            element.marks = element.hints = frozenset()
+        if not is_block and (element.marks or element.hints):
+            self._judge_inline(element)
         self.elements.append(element)
         self._open[tag] += 1
         self._current = element
 
+    def _judge_inline(self, element: Element) -> None:
+        """Hide inline furniture. A name cuts nothing out of a paragraph, listing or sentence."""
+        in_prose = element.block is not element.container or self._runs
+        is_hidden = element.tag in _FURNITURE_TAGS or b"hidden" in element.marks
+        if element.marks and (is_hidden or not in_prose):
+            self._hidden_by = self._hidden_by or element
+        else:
+            element.marks = element.hints = frozenset()
+
     def _close(self, tag: bytes) -> None:
         if tag in _BLOCKS:
             self._flush()
@@ -187,7 +195,7 @@ class Page:
 def _describe(element: Element, attributes: bytes) -> None:
     """Set an element's class, marks and hints, and whether it declares itself the article."""
     marks, hints = _FURNITURE_TAGS & {element.tag}, frozenset()
-    is_article = element.tag in (b"article", b"main")
+    is_article = element.tag in _ARTICLE_TAGS
     for name, *quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), b"".join(quoted)
         if name == b"class":

@@ -13,10 +13,11 @@ _PASSAGE = re.compile(rb"<[^<>]*+>\s*+([^<]++)")
 _WORD_BYTES = 12
 
 
-def find(markup: bytes) -> Iterator[tuple[int, re.Match]]:
-    """Each passage's signed 64-bit hash, and its match, whose first group is the text."""
+def find(markup: bytes, host: str) -> Iterator[tuple[int, re.Match]]:
+    """Each passage's key on its host, an odd hash, and its match, whose group is the text."""
+    seed = xxh3_64_intdigest(host.encode())
     for match in _PASSAGE.finditer(markup):
-        yield xxh3_64_intdigest(match[0]) - (1 << 63), match
+        yield (xxh3_64_intdigest(match[0], seed) | 1) - (1 << 63), match
 
 
 def is_long(text: bytes, n_words: int) -> bool:
@@ -31,5 +32,10 @@ def covered_shares(spans: np.ndarray, ranges: Sequence[tuple[int, int]]) -> np.n
     cuts = np.ravel(ranges)
     steps = np.zeros(len(cuts))
     steps[1::2] = cuts[1::2] - cuts[::2]
-    before = np.interp(spans, cuts, steps.cumsum())
+    return shares(spans, cuts, steps.cumsum())
+
+
+def shares(spans: np.ndarray, cuts: np.ndarray, n_covered: np.ndarray) -> np.ndarray:
+    """The covered share of each of ``spans``, given the bytes covered before each of ``cuts``."""
+    before = np.interp(spans, cuts, n_covered)
     return (before[:, 1] - before[:, 0]) / (spans[:, 1] - spans[:, 0])

@@ -51,9 +51,9 @@ _LAYOUT = (
 _GROUP = """explode(array(xxhash64(1, host, section), xxhash64(2, host, layout),
                           xxhash64(3, host, section, layout))) AS group"""
 _SHARD = ("task", "host", "shard")
+# A short passage is listed with the lowest bit of its key cleared.
 _OUTLINES = (
-    "host string, section int, layout int, digest long, row long, size long, "
-    "passages array<struct<passage: long, is_long: boolean>>"
+    "host string, section int, layout int, digest long, row long, size long, passages array<long>"
 )
 _PROPOSALS = "host string, window long"
 _COUNTS = "host string, window long, n_having long"
@@ -134,24 +134,36 @@ def _recurrent(
         counts = rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
         return scratch.table(counts.where(F.col(name) >= repetition.pervasive_pages))
 
-    place, passage = ["host", "shard", "section", "layout"], ["host", "passage"]
-    listed = distinct.selectExpr("host", "section", "layout", "inline(passages)")
-    frequent = counted(listed.select(*passage), "n_having")
-    in_groups = counted(listed.join(frequent, passage).selectExpr(_GROUP, "passage"), "n_in_group")
-    shares = in_groups.join(counted(distinct.selectExpr(_GROUP), "group_size"), "group")
-    is_recurrent = F.col("is_long") & (F.col("n_having") >= repetition.recurrent_pages)
+    page = ["host", "section", "layout"]
+    frequent = counted(distinct.selectExpr("explode(passages) AS passage"), "n_having")
+    # Only distinct pages count, but all need the verdicts.
+    listed = distinct.selectExpr(*page, "passages", "1 AS n", "NULL AS shard").union(
+        placed.selectExpr(*page, "passages", "0", "shard")
+    )
+    recurring = scratch.table(
+        listed.selectExpr(*page, "shard", "n", "explode(passages) AS passage")
+        .join(frequent, "passage")
+        .groupBy(*page, "shard", "passage", "n_having")
+        .agg(F.sum("n").alias("n"))
+    )
+    in_groups = recurring.where("n > 0").selectExpr(_GROUP, "passage", "n")
+    shares = (
+        in_groups.join(counted(distinct.selectExpr(_GROUP), "group_size"), "group")
+        .groupBy("group", "passage")
+        .agg(F.sum("n").alias("n"), F.expr("sum(n) / min(group_size) AS share"))
+        .where(f"n >= {repetition.pervasive_pages} AND share >= {repetition.common_share}D")
+    )
+    is_recurrent = f"passage & 1 = 1 AND n_having >= {repetition.recurrent_pages}"
     return (
-        placed.selectExpr(*place, "inline(passages)")
-        .join(frequent, passage)
-        .distinct()
+        recurring.where("n = 0")
         .selectExpr("*", _GROUP)
-        .join(scratch.table(shares), ["group", "passage"], "left")
-        .groupBy(*place, "passage", "n_having", "is_long")
-        .agg(F.expr("coalesce(max(n_in_group / group_size), 0) AS share"))
-        .select(
-            *(*place, "passage", "n_having"),
-            (is_recurrent | (F.col("share") >= repetition.common_share)).alias("is_common"),
-            (F.col("share") >= repetition.pervasive_share).alias("is_pervasive"),
+        .join(scratch.table(shares.drop("n")), ["group", "passage"], "left")
+        .groupBy(*page, "shard", "passage", "n_having")
+        .agg(F.expr("coalesce(max(share), 0) AS share"))
+        .selectExpr(
+            *(*page, "shard", "passage | 1 AS passage", "n_having"),
+            f"{is_recurrent} OR share > 0 AS is_common",
+            f"share >= {repetition.pervasive_share}D AS is_pervasive",
         )
     )
 
@@ -243,9 +255,10 @@ class _Passes:
     def outline(self, chunk: pa.RecordBatch) -> frames.Columns:
         """Pages of any shards with their size and their different passages in place of the html."""
         n_words, listed = self.repetition.min_tokens - 1, []
-        for markup in chunk["html"].cast(pa.large_binary()).to_pylist():
-            found = dict(passages.find(markup)).items()
-            listed.append([(key, passages.is_long(match[1], n_words)) for key, match in found])
+        markups = chunk["html"].cast(pa.large_binary()).to_pylist()
+        for found in map(passages.find, markups, chunk["host"].to_pylist()):
+            found = dict(found).items()
+            listed.append([key - (not passages.is_long(match[1], n_words)) for key, match in found])
         size = pc.add(pc.binary_length(chunk["html"]), _ROW_BYTES)
         return {**dict(zip(chunk.column_names, chunk.columns)), "size": size, "passages": listed}
 
@@ -274,18 +287,18 @@ class _Passes:
         starts, which = stream.locate(template["window"].combine_chunks())
         is_pervasive = template["is_pervasive"].to_numpy()[which]
         covered = [stream.covered_bytes(starts), stream.covered_bytes(starts[is_pervasive])]
-        texts, n_blocks, n_template_blocks = [], [], []
+        host, texts, n_blocks, n_template_blocks = rows["host"][0].as_py(), [], [], []
         for number, markup in enumerate(rows["html"]):
-            page = Page(markup.as_buffer().to_pybytes())
+            markup = markup.as_buffer().to_pybytes()
+            page = Page(markup)
             tokens = slice(stream.bounds[number], stream.bounds[number + 1] + 1)
             cuts = stream.cuts[tokens] - stream.page_starts[number]
             spans = np.array([(block.start, block.end) for block in page.blocks]).reshape(-1, 2)
             common, pervasive = (
-                (np.diff(np.interp(spans, cuts, before[tokens])) / np.diff(spans)).ravel().tolist()
-                for before in covered
+                passages.shares(spans, cuts, before[tokens]).tolist() for before in covered
             )
             if verdicts := recurrent.get(groups[number]):
-                found = passages.find(markup.as_buffer().to_pybytes())
+                found = passages.find(markup, host)
                 found = [(match.span(), *verdicts[key]) for key, match in found if key in verdicts]
                 common, pervasive = _with_passages(page, spans, common, pervasive, found)
             article = Article(page, common, pervasive)
