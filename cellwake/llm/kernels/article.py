@@ -18,6 +18,7 @@ from cellwake.llm.kernels.page_tree import HEADINGS, Block, Element, Page
 MOSTLY = 0.7
 # Repeated text weighs this much against unique text, so that copies of an article still find it.
 _REPEATED_WEIGHT = 0.05
+_BYLINE_BLOCKS = 1
 # Articles have headers of their own, so this mark counts only before the headline.
 _HEADER = frozenset([b"header"])
 
@@ -67,13 +68,13 @@ class Article:
     def _headline(self, start: int) -> int:
         """The highest unique heading up to the body's ``start``, the nearest of equally high ones.
 
-        Any but an ``h1`` has to be connected with the body by unique text.
+        Any but an ``h1`` may be parted from the body by no more than a byline.
         """
-        candidates, is_connected = [], True
+        candidates, n_foreign = [], 0
         for i in range(start, -1, -1):
             if self._marks[i] <= _HEADER:
-                is_connected &= not self._is_common[i] and not self._is_link(i)
-                if i in self._titles and (is_connected or self._titles[i] == b"h1"):
+                n_foreign += self._is_common[i] or self._is_link(i)
+                if i in self._titles and (n_foreign <= _BYLINE_BLOCKS or self._titles[i] == b"h1"):
                     candidates.append(i)
         return min(candidates, key=self._titles.get, default=start)
 
@@ -119,20 +120,21 @@ class Article:
         # Like sections that follow each other are chapters, whatever their headings.
         later_parts = (i for i in stretch if self._flows[i] is not self._elements[i].container)
         chapters = {self._flows[i] for i in later_parts if self._flows[i].tag == b"section"}
-        run, own_flows, heading, in_box = [], set(), [], False
+        run, own_flows, heading, in_box = [], set(), None, False
         for i in stretch:
             element = self._elements[i]
             in_body = self._flows[i] is flow or self._flows[i] in own_flows
             if self._marks[i] - _HEADER or self._is_insert(i, body):
                 continue
             if not is_copy and (self._is_pervasive if in_body else self._is_common)[i]:
-                heading = [i] if element.tag in HEADINGS else []
-                in_box |= bool(own_flows and (heading or i > body[-1] and not is_enclosed))
-            elif in_box and self._flows[i] not in own_flows and self._flows[i] not in chapters:
-                heading = []
+                heading = i if element.tag in HEADINGS else None
+                opens_box = heading == i or i > body[-1] and not is_enclosed
+                in_box |= opens_box and bool(own_flows) and self._flows[i] not in chapters
+            elif in_box and self._flows[i] not in own_flows:
+                continue
             elif not self._is_link(i) or (in_body and element.tag == b"p"):
-                run += [*heading, i]
-                heading, in_box = [], False
+                run += [heading, i] if heading == i - 1 else [i]
+                in_box = False
                 if element.tag not in HEADINGS:
                     own_flows.add(self._flows[i])
         return run
@@ -174,15 +176,10 @@ def _furniture_marks(
 ) -> list[frozenset[bytes]]:
     """The marks around each block, as far as the page's unique text does not overrule them.
 
-    No mark counts on an element with a main heading and most of the text. Nor does a mere hint
-    on one with most of the remaining text, or with a unique heading at its start.
+    No mark counts on an element that holds a main heading and more text than the unmarked ones. A
+    hint does not count on one with most of the remaining text, or a unique heading at its start.
     """
 
-    def holding_most(marks: Sequence[frozenset]) -> Callable[[Element], bool]:
-        counted = (0 if marks[i] or i in titles else weight for i, weight in enumerate(weights))
-        before = list(accumulate(counted, initial=0))
-        return lambda element: 2 * (before[element.end] - before[element.first]) > before[-1]
-
     def inherited(own: Callable[[Element], frozenset]) -> list[frozenset[bytes]]:
         marks = {None: frozenset()}
         for element in page.elements:
@@ -191,22 +188,29 @@ def _furniture_marks(
                 marks[element] |= own(element)
         return [marks[block.element] for block in page.blocks]
 
-    top_rank = min(titles.values(), default=b"h1")
+    def text_before(marks: Sequence[frozenset]) -> list[float]:
+        counted = (0 if marks[i] or i in titles else weight for i, weight in enumerate(weights))
+        return list(accumulate(counted, initial=0))
+
+    def held(before: Sequence[float], element: Element) -> float:
+        return before[element.end] - before[element.first]
+
+    as_written = inherited(lambda element: element.marks)
     main = {e.first for e in page.elements if e.tag in (b"h1", b"main") and e.blocks}
-    is_main = (i in main or titles.get(i) == top_rank for i in range(len(weights)))
-    n_main, holds_most = list(accumulate(is_main, initial=0)), holding_most([()] * len(weights))
+    main.update(sorted(titles, key=titles.get)[:1])
+    if not any(as_written[i] for i in main) and not any(e.hints for e in page.elements):
+        return as_written
+    n_main = list(accumulate((i in main for i in range(len(weights))), initial=0))
+    all_text, unmarked = text_before([frozenset()] * len(weights)), text_before(as_written)[-1]
 
     def own_marks(element: Element) -> frozenset[bytes]:
-        is_wrapper = n_main[element.end] > n_main[element.first] and holds_most(element)
+        is_wrapper = held(n_main, element) and held(all_text, element) > unmarked
         return frozenset() if is_wrapper else element.marks
 
-    certain = inherited(own_marks)
-    if not any(element.hints for element in page.elements):
-        return certain
-    holds_most_left = holding_most(certain)
+    remaining = text_before(inherited(own_marks))
 
     def own_hints(element: Element) -> frozenset[bytes]:
-        is_text = holds_most_left(element) or element.first in titles
+        is_text = 2 * held(remaining, element) > remaining[-1] or element.first in titles
         return frozenset() if is_text else element.hints
 
     return inherited(lambda element: own_marks(element) | own_hints(element))

@@ -38,13 +38,14 @@ _FURNITURE_WORDS = _names(
     "sponsored nav navbar navigation menu topbar breadcrumb breadcrumbs pagination pager header "
     "masthead footer contentinfo copyright sidebar aside complementary widget related recommended "
     "share sharing social cookie cookies consent gdpr notice disclaimer alert dialog modal popup "
-    "newsletter subscribe signup login search comment comments replies reply responses disqus"
+    "newsletter subscribe signup login search comment comments commentlist replies reply "
+    "responses disqus"
 )
 # Words that only say where a thing is or how it is built, as in "top-nav" and "comment-list".
 _LAYOUT_WORDS = _names(
-    "area articles bar block bottom box buttons container form global inner item items left links "
-    "list main outer page panel posts primary reader right section site slot stories thread top "
-    "unit user wrap wrapper"
+    "area article articles bar block bottom box buttons container entry form global inner item "
+    "items left links list main outer page panel post posts primary reader right section site slot "
+    "stories thread top unit user wrap wrapper"
 )
 _ARTICLE_TAGS = _names("article main")
 _TELLING_TAGS = _FURNITURE_TAGS | _ARTICLE_TAGS

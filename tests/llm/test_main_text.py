@@ -121,6 +121,12 @@ MISLEADING = [
     "<div class=kommentare><p>{own}</div></article>",
     "<article><h1>{0}</h1><p>{1}<p>{2}<div class=kasten><h3>Lesen Sie auch</h3><p>{own}</div>"
     "<p>{3}<p>{4}</article>",
+    "<h2>{0}</h2><div class=by>Posted by the editors in the news</div><div class=text><p>{1}<p>{2}"
+    "<h4>Advertisement</h4><div class=ad>{own}</div><p>{3}<p>{4}</div>",
+    "<div class='widget Blog'><h3>{0}</h3><div class=post-body>{1}<br>{2}<br>{3}<br>{4}</div>"
+    "<div class=post-footer>{own}</div></div><div class=comments>{own}</div>",
+    "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}<h2>Kommentare</h2>"
+    "<section class=k><p>{own}</section><section class=k><p>{own}</section></article>",
 ]
 
 
