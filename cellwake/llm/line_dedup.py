@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 from cellwake.llm import frames, prefix_doubling
 from cellwake.sources.workspace import Scratch, materialize
 
+ANY_MARK = r"\S"
+LETTER_OR_DIGIT = r"[\pL\pN]"
+
 
 def deduplicate_lines(
-    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_copies: int = 3
+    docs: DataFrame,
+    min_chars: int = 50,
+    min_lines: int = 1,
+    min_copies: int = 3,
+    content: str = ANY_MARK,
 ) -> DataFrame:
     """Delete every run of lines that repeats an earlier run: one row per input row.
 
@@ -24,7 +31,8 @@ def deduplicate_lines(
     or an earlier start in the same document, so the first copy of every line survives. A run counts
     if it has at least ``min_lines`` lines, and either ``min_chars`` characters without the line
     ends or a frequent line: one that is not blank and occurs ``min_copies`` times in the corpus.
-    So the length only spares blank lines and rare short phrases that merely coincide.
+    So the length only spares blank lines and rare short phrases that merely coincide. A line is
+    blank without a match of ``content``; ``LETTER_OR_DIGIT`` spares the lone braces of programs.
 
     Returns ``doc_id``, the remaining ``text``, ``n_lines``, ``n_lines_removed`` and ``runs``: each
     maximal deleted run's ``first_line`` (from 0) and ``n_lines``, and the ``source_doc_id`` and
@@ -36,12 +44,16 @@ def deduplicate_lines(
     Other columns are ignored, and an empty table gives no rows.
     """
     rows = frames.texts(docs)
-    outcomes = _with_outcome(rows, "outcome", min_chars, min_lines, min_copies)
+    outcomes = _with_outcome(rows, "outcome", min_chars, min_lines, min_copies, content)
     return outcomes.select("doc_id", "outcome.*")
 
 
 def without_repeated_lines(
-    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_copies: int = 3
+    docs: DataFrame,
+    min_chars: int = 50,
+    min_lines: int = 1,
+    min_copies: int = 3,
+    content: str = ANY_MARK,
 ) -> DataFrame:
     """``docs`` with the texts of :func:`deduplicate_lines` and, if present, ``n_chars`` to match.
 
@@ -49,7 +61,7 @@ def without_repeated_lines(
     """
     name = frames.unused_name(docs, "outcome")
     text, is_changed = F.col(name)["text"], F.col(name)["n_lines_removed"] > 0
-    rows = _with_outcome(docs, name, min_chars, min_lines, min_copies)
+    rows = _with_outcome(docs, name, min_chars, min_lines, min_copies, content)
     rows = rows.where(~is_changed | text.rlike(r"\S"))
     if "n_chars" in docs.columns:
         n_chars = F.length(text).cast(docs.schema["n_chars"].dataType)
@@ -57,13 +69,13 @@ def without_repeated_lines(
     return rows.withColumn("text", text).drop(name)
 
 
-def maximal_repeats(docs: DataFrame, min_copies: int = 3) -> DataFrame:
+def maximal_repeats(docs: DataFrame, min_copies: int = 3, content: str = ANY_MARK) -> DataFrame:
     """Per ``document`` that repeats an earlier line: its maximal repeated ``runs`` of any size.
 
     A run ``has_frequent_line`` if a line of it is not blank and occurs ``min_copies`` times.
     """
     with Scratch() as scratch:
-        lines = scratch.table(_stretches(docs, scratch))
+        lines = scratch.table(_stretches(docs, content, scratch))
         symbols = lines.select("position", "symbol", "start", "stop")
         suffixes = prefix_doubling.suffix_array(symbols, scratch)
         copies = lines.where("NOT is_blank").groupBy("symbol").count()
@@ -92,13 +104,13 @@ def maximal_repeats(docs: DataFrame, min_copies: int = 3) -> DataFrame:
         return materialize(by_document.agg(F.sort_array(F.collect_list(run)).alias("runs")))
 
 
-def _stretches(docs: DataFrame, scratch: Scratch) -> DataFrame:
+def _stretches(docs: DataFrame, content: str, scratch: Scratch) -> DataFrame:
     """The repeated lines, numbered in corpus order, with the bounds of their unbroken stretch."""
     keyed = frames.texts(docs).withColumn("document", frames.document_key())
     split = keyed.select(
         "doc_id", "document", F.posexplode(F.split("text", "\n")).alias("line", "text")
     )
-    described = {"symbol": F.unhex(F.md5("text")), "is_blank": ~F.col("text").rlike(r"\S")}
+    described = {"symbol": F.unhex(F.md5("text")), "is_blank": ~F.col("text").rlike(content)}
     lines = scratch.table(split.withColumns(described).drop("text"))
     repeated = scratch.table(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
     numbered = (
@@ -115,11 +127,11 @@ def _stretches(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _with_outcome(
-    docs: DataFrame, name: str, min_chars: int, min_lines: int, min_copies: int
+    docs: DataFrame, name: str, min_chars: int, min_lines: int, min_copies: int, content: str
 ) -> DataFrame:
     """``docs`` with a struct column ``name`` that describes the deletions and what they leave."""
     document, lines, runs = (frames.unused_name(docs, n) for n in ("document", "lines", "runs"))
-    repeats = maximal_repeats(docs, min_copies).toDF(document, runs)
+    repeats = maximal_repeats(docs, min_copies, content).toDF(document, runs)
 
     def counts(run: Column) -> Column:
         content = F.array_join(F.slice(lines, run["first_line"] + 1, run["n_lines"]), "")

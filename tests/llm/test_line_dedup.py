@@ -100,3 +100,10 @@ def test_short_lines_go_if_frequent_and_stay_if_blank_or_rare(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert line_dedup.deduplicate_lines(corpus.documents(spark, [])).collect() == []
+
+
+def test_lines_without_a_letter_or_digit_can_be_spared(spark):
+    program = "\n".join(f"int f{n}() {{\n  // generated\n  return {n};\n}}" for n in range(3))
+    docs = corpus.documents(spark, [(1, program)])
+    (row,) = line_dedup.deduplicate_lines(docs, content=line_dedup.LETTER_OR_DIGIT).collect()
+    assert (row.text.count("}"), row.text.count("generated")) == (3, 1)
