@@ -2,8 +2,8 @@
 
 A hidden Markov model, after Newson and Krumm (2009): the hidden states are the junctions near each
 cell that a trip passed. A junction is the likelier the nearer it is to the cell, and a step between
-two junctions the likelier the faster it can be driven. The model may pass over a cell as radio
-noise, or break the route where no road leads on, each at a price.
+two junctions the likelier the shorter its way is. The model may pass over a cell as radio noise, or
+break the route where no road leads on, each at a price.
 """
 
 from __future__ import annotations
@@ -33,9 +33,11 @@ class MatchSettings:
     position_error_m: float = 400.0
     """Standard deviation, per axis, of a device's offset from its cell's position. The device
     may have been at any junction within 2.5 times this of being the nearest."""
-    detour_s: float = 150.0
+    cruising_kmh: int = 50
+    """All links count as this fast: in a city, traffic and not the speed limit sets the pace."""
+    detour_s: float = 75.0
     """Every so many seconds of further driving make a route less likely by a factor of e."""
-    outlier_s: float = 900.0
+    outlier_s: float = 450.0
     """Passing over a cell is as unlikely as so many seconds of further driving."""
     longest_jump: int = 2
     """How many cells in a row radio noise can visit."""
@@ -156,7 +158,7 @@ def _legs(visited: DataFrame) -> DataFrame:
 def _along_links(
     legs: DataFrame, trips: DataFrame, routes: DataFrame, links: DataFrame
 ) -> DataFrame:
-    """Replace legs with their links, sharing a leg's time in proportion to free-flow times."""
+    """Replace legs with their links, sharing a leg's time in proportion to their lengths."""
 
     def at_share(driven_ms: Column) -> Column:
         elapsed = clock.micros_between("since", "ts") * (driven_ms / F.col("route_ms"))
@@ -210,6 +212,7 @@ def match_trips(
     the way. Elsewhere the times may include a wait at the origin or destination.
     """
     settings, trips = settings or MatchSettings(), materialize(trips)
+    links = links.where("speed_kmh > 0").withColumn("speed_kmh", F.lit(settings.cruising_kmh))
     links = materialize(routing.usable_links(links, nodes))
     linked = links.selectExpr("explode(array(from_node, to_node)) AS node_id")
     near = spatial.nearest(

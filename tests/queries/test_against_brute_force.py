@@ -174,6 +174,28 @@ def test_link_volumes(city, query):
     assert_same(city.table(query), [(*key, n) for key, n in volumes.items()])
 
 
+@checks("map_match_trips")
+def test_matched_routes_agree_with_logged_drives_far_better_than_fastest_ones(city, query, result):
+    logged = city.sql(
+        "SELECT user_id, depart_ts, link_id FROM driven_links JOIN user_trips USING (user_id)"
+        " WHERE enter_ts BETWEEN depart_ts AND arrive_ts AND link_id IS NOT NULL"
+    )
+    logged, fastest = set(tuples(logged)), link_uses(city)
+    with_log, matched = {row[:2] for row in logged}, tuples(result[result.status == "matched"])
+
+    def agreement(uses):
+        routed = {(trip.user_id, trip.depart_ts, link) for trip, link in uses}
+        routed = {row for row in routed if row[:2] in with_log}
+        return 2 * len(routed & logged) / (len(routed) + len(logged))
+
+    routable = {(trip.user_id, trip.depart_ts) for trip, _ in fastest if trip.distance_m > 2000}
+    assert len(routable & {row[:2] for row in matched}) >= 0.9 * len(routable)
+    if len(with_log) >= 100:
+        (stored,) = city.sql(f"FROM '{city.output(query)}/*.parquet'").agreement
+        assert stored == agreement((row, row.link_id) for row in matched)
+        assert stored >= agreement(fastest) + 0.2
+
+
 @checks("busiest_link_flows")
 def test_flows_over_the_busiest_links(city, query):
     totals = Counter(link for _, link in link_uses(city))
