@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock
+from cellwake.functions.columns import assign
 from cellwake.operators import register
 from cellwake.sources.workspace import Scratch, materialize
 
 # A group is small if it is a core's share of all rows, within these limits.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 2000, 200_000
-# The median of a large group is off by at most one in so many rows.
-MEDIAN_ACCURACY = 10_000
+# A sketch places a rank to within one in so many rows.
+SKETCH_ACCURACY = 10_000
 
 _PLACES = ("origin_lon", "origin_lat", "dest_lon", "dest_lat")
 
@@ -98,12 +99,13 @@ def partition(rows: DataFrame, units: Mapping[str, float], k: int) -> DataFrame:
 
     with Scratch() as scratch:
         while True:
-            large = scratch.table(_medians(rows, units).where(F.col("n_rows") > task_rows))
+            large = scratch.table(_outlines(rows, units).where(F.col("n_rows") > task_rows))
             small.append(scratch.table(rows.join(large, "part", "left_anti")))
             if large.isEmpty():
                 break
             measured = rows.join(large, "part").withColumn("values", _values(units))
-            cuts = scratch.table(_widest_cuts(measured, k))
+            measured = measured.join(scratch.table(_medians(measured)), "part")
+            cuts = scratch.table(_widest_cuts(measured, k, scratch))
             if cuts.count() < large.count():
                 uncut = measured.join(cuts, "part", "left_anti").select(*rows.columns)
                 settled.append(scratch.table(uncut.withColumn("number", F.lit(0))))
@@ -122,24 +124,54 @@ def _values(units: Mapping[str, float]) -> Column:
     return F.array(*(F.col(name).cast("double") for name in units))
 
 
-def _medians(rows: DataFrame, units: Mapping[str, float]) -> DataFrame:
-    medians = (F.percentile_approx(name, 0.5, MEDIAN_ACCURACY).cast("double") for name in units)
+def _outlines(rows: DataFrame, units: Mapping[str, float]) -> DataFrame:
+    """Each part's ``n_rows``, its measures' ``widths``, and ``brackets`` around their medians."""
+    shares = [0.5 - 2 / SKETCH_ACCURACY, 0.5 + 2 / SKETCH_ACCURACY]
+    brackets = (F.percentile_approx(name, shares, SKETCH_ACCURACY) for name in units)
     widths = ((F.max(name) - F.min(name)) / unit for name, unit in units.items())
     return rows.groupBy("part").agg(
         F.count("*").alias("n_rows"),
-        F.array(*medians).alias("medians"),
+        F.array(*(bracket.cast("array<double>") for bracket in brackets)).alias("brackets"),
         F.array(*widths).alias("widths"),
     )
 
 
-def _widest_cuts(measured: DataFrame, k: int) -> DataFrame:
-    """The widest ``measure`` of each part whose median leaves ``k`` users on both sides."""
-    return (
+def _medians(measured: DataFrame) -> DataFrame:
+    """Each part's exact lower ``medians``. Only the values within the brackets are sorted."""
+    clamped = F.expr("least(greatest(value, brackets[measure][0]), brackets[measure][1]) AS value")
+    counts = (
         measured.select("*", F.posexplode("values").alias("measure", "value"))
-        .withColumn("width", F.expr("widths[measure]"))
-        .groupBy("part", "measure", "width", F.expr("value > medians[measure]"))
-        .agg(F.count_distinct("user_id").alias("n_users"))
-        .where(F.col("n_users") >= k)
+        .groupBy("part", "n_rows", "measure", clamped)
+        .count()
+    )
+    return (
+        assign(counts, n_up_to="sum(count) OVER (PARTITION BY part, measure ORDER BY value)")
+        .where("2 * n_up_to >= n_rows AND 2 * (n_up_to - count) < n_rows")
+        .groupBy("part")
+        .agg(F.expr("sort_array(collect_list(struct(measure, value))).value AS medians"))
+    )
+
+
+def _widest_cuts(measured: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+    """The widest ``measure`` of each part whose median leaves ``k`` users on both sides.
+
+    Each user sets one of 64 bits, and ``k`` set bits prove as many users without shuffling them.
+    Only the sides that this leaves in doubt are counted.
+    """
+    side = ["part", "measure", "width", "is_high"]
+    sides = assign(
+        measured.select("*", F.posexplode("values").alias("measure", "value")),
+        width="widths[measure]",
+        is_high="value > medians[measure]",
+    )
+    at_least = F.expr("bit_count(bit_or(shiftleft(1L, hash(user_id) & 63))) AS n_users")
+    proven = scratch.table(sides.groupBy(*side).agg(at_least))
+    doubtful = proven.where(F.col("n_users") < k)
+    if not doubtful.isEmpty():
+        counted = sides.join(doubtful, side, "left_semi").groupBy(*side)
+        proven = proven.union(counted.agg(F.count_distinct("user_id")))
+    return (
+        proven.where(F.col("n_users") >= k)
         .groupBy("part", "measure", "width")
         .count()
         .where("count = 2")

@@ -17,6 +17,7 @@ from tests.compare import assert_same, frame, haversine_m
 
 def test_large_groups_split_like_small_ones_and_a_crowd_stays_out_of_the_tasks(spark, monkeypatch):
     monkeypatch.setattr(anonymity, "MAX_TASK_ROWS", 400)
+    monkeypatch.setattr(anonymity, "SKETCH_ACCURACY", 20)
     rng = np.random.default_rng(0)
     users = np.where(rng.random(1500) < 1 / 3, 0, rng.integers(60, size=1500))
     rows = [(user, int(rng.integers(30)), rng.random()) for user in users.tolist()]
