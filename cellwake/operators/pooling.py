@@ -133,8 +133,8 @@ def _swept(waiting: DataFrame, max_wait_s: int, max_walk_m: float, scratch: Scra
     A block also gets the trips just before and after it, which show how near the other blocks are.
     """
     timed = assign(waiting, micros="unix_micros(trip.depart_ts)", one="1")
-    hour = clock.slot_no("trip.depart_ts", clock.HOUR_S)
-    numbered = ranking.running_total(timed, [], hour, ["micros", "user_id"], "one")
+    minute = clock.slot_no("trip.depart_ts", 60)
+    numbered = ranking.running_total(timed, [], minute, ["micros", "user_id"], "one")
     numbered = scratch.table(numbered.withColumnRenamed("running_total", "turn"))
     blocks = ", ".join(f"(turn + {step}) DIV {SWEEP_TRIPS}" for step in (-1, 0, 1))
     pairs = (

@@ -10,8 +10,6 @@ Several attempts run in the same jobs, as disjoint copies of the graph with thei
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +17,8 @@ from cellwake.functions.columns import assign
 from cellwake.operators import components
 from cellwake.sources.workspace import Scratch, materialize
 
+MAX_SWEEPS = 500
+
 
 def _sweep(edges: DataFrame, members: DataFrame, total: int, seed: int) -> DataFrame:
     """Let all nodes choose at once: ``node, region, size`` after the moves, and the ``gain`` asked.
@@ -68,10 +68,11 @@ def _move_nodes(
     Returns each node's region, and whether the start could be improved at all.
     """
     members = start.withColumn("size", F.sum("degree").over(Window.partitionBy("region")))
-    for sweep in count():
+    for sweep in range(MAX_SWEEPS):
         members = scratch.replace(members, _sweep(edges, members, total, sweep))
         if 2 * members.agg(F.sum("gain")).first()[0] / total <= tolerance:
             return members.select("node", "region"), sweep > 0
+    raise RuntimeError(f"the regions did not settle within {MAX_SWEEPS} sweeps")
 
 
 def _between_regions(edges: DataFrame, members: DataFrame) -> DataFrame:

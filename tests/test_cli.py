@@ -3,7 +3,7 @@
 import pytest
 
 from cellwake import cli
-from cellwake.streaming import presence
+from cellwake.streaming import presence, silence
 from tests.build import CELLS, at, track, write_tables
 from tests.compare import assert_same
 
@@ -19,7 +19,7 @@ def tables(spark, tmp_path):
         signals=ROWS,
         cells=CELLS,
         zones=zones,
-        subscribers=[(1, None, None, None, at(0))],
+        subscribers=[(1, "machine", None, None, at(0))],
         signal_lines=[(1, "a.csv", "csv", "7,,,,")],
     )
 
@@ -58,6 +58,15 @@ def test_a_live_job_reads_csv_until_the_feed_is_closed(spark, csv_inputs, tmp_pa
     assert_same(presence.read_presence(spark, f"{tmp_path}/out"), expected)
 
 
+def test_machines_are_watched_with_the_silence_that_is_allowed(spark, tables, tmp_path):
+    feed = f"--landing {tmp_path}/feed"
+    spark.read.parquet(f"{tables}/signals.parquet").write.parquet(f"{tmp_path}/feed")
+    run(f"close-feed {feed}")
+    subscribers = f"--subscribers {tables}/subscribers.parquet"
+    run(f"live-machines {feed} {subscribers} --output {tmp_path}/out --silence-s 3600")
+    assert_same(silence.read_alarms(spark, f"{tmp_path}/out"), [(1, at(70), at(130), at(600))])
+
+
 def test_a_named_query_takes_its_own_parameters(spark, tables, tmp_path):
     period = "--period 2025-03-03/2025-03-04"
     run(f"query presence_anomalies --tables {tables} {period} --result {tmp_path}/out")
