@@ -7,6 +7,9 @@ every piece is one edge. Last, each lower tree's totals are grafted onto the pat
 
 Both recursions are logarithmic in the longest conversation. Texts are hashed where they lie and
 never shuffled, and copies merge before the first cut, however many they are.
+
+No row holds more than a *segment* of turns. A longer conversation makes its first cuts as the
+sequence of its segments' hashes, and each edge of that trie is then opened into its segment again.
 """
 
 from __future__ import annotations
@@ -22,10 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions.columns import assign
+from cellwake.operators import ranking
 from cellwake.sources.workspace import Scratch, materialize
 
 # A turn's symbol is a 128-bit hash of its role and text, followed by the text's size.
 _HASH_BYTES, _SYMBOL_BYTES = 16, 20
+# A power of two, so that the recursion cuts at the borders of segments.
+SEGMENT_TURNS = 4096
 # Members are listed in blocks of ids that differ in so many low bits.
 ID_BLOCK_BITS = 14
 _DIGESTS_PER_BATCH = 10_000
@@ -33,6 +39,8 @@ _DIGESTS_PER_BATCH = 10_000
 _TOTALS = ("n_leaves", "saved_tokens")
 _MEMBERS = ("conv_id", "n_convs", "n_ending", "first_ending")
 _N_TURNS = f"length(symbols) DIV {_SYMBOL_BYTES}"
+_IN_ORDER = "transform(sort_array(collect_list(step)), step -> hex(step.symbol))"
+_PACKED = f"unhex(array_join({_IN_ORDER}, '')) AS symbols"
 
 
 @dataclass(frozen=True)
@@ -58,26 +66,16 @@ def build(turns: DataFrame, members: DataFrame | None = None) -> Trie:
 
     Turns are ordered by ``turn``, null first, and tied ones by a hash of their content. A repeated
     row is a repeated turn. A null role or text counts as empty, and rows without ``conv_id`` are
-    ignored. Texts of any length count whole; a conversation takes 20 bytes a turn in its task.
+    ignored. Texts and conversations of any length count whole, and no task holds a long one.
     Other columns are ignored, and an empty table has no nodes, not even a root.
     """
-    sequences = materialize(_sequences(turns, members))
-    different = materialize(
-        sequences.groupBy("symbols").agg(
-            F.min("conv_id").alias("first_ending"), F.count("*").alias("n_ending")
-        )
-    )
-    first, longest = different.selectExpr("min(first_ending)", f"max({_N_TURNS})").first()
-    root = F.struct(F.lit(0), F.lit(first)).cast("struct<depth: long, conv_id: long>")
-    whole = assign(different, conv_id="first_ending", n_convs="n_ending")
-    whole = whole.select(F.array(root).alias("roots"), "symbols", *_MEMBERS)
-    height = 1 << (max(longest or 0, 2) - 1).bit_length()
     with Scratch() as scratch:
-        edges = _edges(whole.where(f"{_N_TURNS} = {height}"), whole, height, scratch)
-        nodes = materialize(_with_lower_totals(_nodes(edges, whole)))
-    grafted = _graft(nodes, nodes.select("node", *_TOTALS).where("false"), height)
+        segments = scratch.table(_segments(scratch.table(_steps(turns, members)), scratch))
+        forest = _forest(segments, segments.agg(F.min("conv_id")).first()[0], scratch)
+        nodes = materialize(_with_lower_totals(_nodes(forest.edges, forest.whole)))
+        copies = materialize(forest.copies)
+    grafted = _graft(nodes, nodes.select("node", *_TOTALS).where("false"), forest.height)
     described = nodes.join(grafted.toDF("node", "all_leaves", "all_saved"), "node", "left")
-    endings = different.join(nodes.select("first_ending", "node"), "first_ending")
     return Trie(
         described.selectExpr(
             "node.conv_id",
@@ -89,24 +87,95 @@ def build(turns: DataFrame, members: DataFrame | None = None) -> Trie:
             "own_saved + coalesce(all_saved, saved_tokens, 0) AS saved_tokens",
             "n_ending",
         ),
-        sequences.join(endings, "symbols").selectExpr(
-            "conv_id AS member_id", "node.conv_id", "node.depth"
-        ),
+        copies.join(nodes, "first_ending").select("member_id", "node.conv_id", "node.depth"),
     )
 
 
-def _sequences(turns: DataFrame, members: DataFrame | None) -> DataFrame:
-    """Each conversation's ``symbols``, in order, as one string of bytes."""
+def _steps(turns: DataFrame, members: DataFrame | None) -> DataFrame:
+    """Each turn as a ``step`` of its number and symbol, and a null step for each of ``members``."""
     role, text = (f"coalesce(string({name}), '')" for name in ("role", "text"))
     digest = f"sha2(concat(octet_length({role}), ':', {role}, {text}), 256)"
     size = f"lpad(hex(octet_length({text})), {2 * (_SYMBOL_BYTES - _HASH_BYTES)}, '0')"
     symbol = f"unhex(concat(left({digest}, {2 * _HASH_BYTES}), {size}))"
     steps = turns.selectExpr("bigint(conv_id) conv_id", f"struct(turn, {symbol} AS symbol) step")
     if members is not None:
-        steps = steps.union(members.selectExpr("bigint(conv_id)", "NULL"))
-    in_order = "transform(sort_array(collect_list(step)), step -> hex(step.symbol))"
-    by_conversation = steps.where("conv_id IS NOT NULL").groupBy("conv_id")
-    return by_conversation.agg(F.expr(f"unhex(array_join({in_order}, '')) AS symbols"))
+        steps = steps.union(members.selectExpr("bigint(conv_id)", "NULL").distinct())
+    return steps.where("conv_id IS NOT NULL")
+
+
+def _segments(steps: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``symbols`` of each conversation in order, as one string of bytes per ``segment``."""
+    sizes = steps.groupBy("conv_id").agg(F.count("step").alias("n_turns"))
+    long = scratch.table(sizes.where(F.col("n_turns") > SEGMENT_TURNS).select("conv_id"))
+    short = steps.join(long, "conv_id", "left_anti")
+    segments = short.groupBy("conv_id", F.expr("0L AS segment")).agg(F.expr(_PACKED))
+    if long.isEmpty():
+        return segments
+    # Repeated rows may stand in any order. A stored number of their own lets ranges part them.
+    numbered = assign(steps.join(long, "conv_id").dropna(), copy="monotonically_increasing_id()")
+    ranges = scratch.table(numbered).repartitionByRange("conv_id", "step", "copy")
+    ranked = ranking.running_total(
+        assign(ranges, n="1"), ["conv_id"], F.spark_partition_id(), ["step"], "n"
+    )
+    return segments.union(_packed(ranked, "running_total - 1", "step.symbol"))
+
+
+def _packed(rows: DataFrame, place: str, symbol: str) -> DataFrame:
+    """The segments of sequences that have a ``symbol`` at every ``place`` from 0."""
+    segment, step = f"({place}) DIV {SEGMENT_TURNS}", f"struct({place} AS place, {symbol} AS symbol)"
+    steps = assign(rows, segment=segment, step=step)
+    return steps.groupBy("conv_id", "segment").agg(F.expr(_PACKED))
+
+
+@dataclass(frozen=True)
+class _Forest:
+    """Sequences that a recursion of ``height`` has cut into ``edges``.
+
+    ``whole`` has one piece for each distinct sequence, and ``copies`` gives every ``member_id`` the
+    ``first_ending`` of its piece.
+    """
+
+    edges: DataFrame
+    whole: DataFrame
+    copies: DataFrame
+    height: int
+
+
+def _forest(segments: DataFrame, first_id: int | None, scratch: Scratch) -> _Forest:
+    """Cut the sequences of ``segments`` into edges, below a root that is named ``first_id``."""
+    is_short = F.expr(f"segment = 0 AND {_N_TURNS} < {SEGMENT_TURNS}")
+    short = segments.where(is_short)
+    ending = F.min("conv_id").alias("first_ending"), F.count("*").alias("n_ending")
+    different = scratch.table(short.groupBy("symbols").agg(*ending))
+    copies = short.join(different, "symbols").selectExpr("conv_id AS member_id", "first_ending")
+    root = F.struct(F.lit(0), F.lit(first_id)).cast("struct<depth: long, conv_id: long>")
+    whole = assign(different, conv_id="first_ending", n_convs="n_ending")
+    whole = whole.select(F.array(root).alias("roots"), "symbols", *_MEMBERS)
+    longest = segments.selectExpr(f"max({_N_TURNS})").first()[0] or 0
+    if longest < SEGMENT_TURNS:
+        height = 1 << (max(longest, 2) - 1).bit_length()
+        edges = _edges(whole.where(f"{_N_TURNS} = {height}"), whole, height, scratch)
+        return _Forest(edges, whole, copies, height)
+    long = segments.where(~is_short)
+    hashes = _packed(long, "segment", f"unhex(left(sha2(symbols, 256), {2 * _SYMBOL_BYTES}))")
+    upper = _forest(scratch.table(hashes), first_id, scratch)
+    return _Forest(
+        _edges(scratch.table(_opened(upper.edges, long)), whole, SEGMENT_TURNS, scratch),
+        whole.union(upper.whole),
+        copies.union(upper.copies),
+        upper.height * SEGMENT_TURNS,
+    )
+
+
+def _opened(edges: DataFrame, segments: DataFrame) -> DataFrame:
+    """Edges of segments' hashes as pieces of turns, which are read from their smallest members."""
+    in_turns = f"struct(root.depth * {SEGMENT_TURNS} AS depth, root.conv_id AS conv_id)"
+    placed = assign(
+        edges.drop("symbols"),
+        segment="element_at(roots, -1).depth",
+        roots=f"transform(roots, root -> {in_turns})",
+    )
+    return placed.join(segments, ["conv_id", "segment"]).select("roots", "symbols", *_MEMBERS)
 
 
 def _edges(forest: DataFrame, whole: DataFrame, height: int, scratch: Scratch) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from cellwake.llm import prefix_trie
+from cellwake.sources.workspace import Scratch
 from tests.compare import assert_same
 from tests.llm import corpus
 
@@ -48,7 +49,9 @@ def assert_equals_brute_force(spark, rows, turnless=()):
     assert_same(trie.ends, ends)
 
 
-def test_a_branching_trie_with_odd_rows_equals_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("segment_turns", [4, prefix_trie.SEGMENT_TURNS])
+def test_a_branching_trie_with_odd_rows_equals_brute_force(spark, monkeypatch, segment_turns):
+    monkeypatch.setattr(prefix_trie, "SEGMENT_TURNS", segment_turns)
     monkeypatch.setattr(prefix_trie, "ID_BLOCK_BITS", 3)
     rng, said = random.Random(11), [[]]
     steps = [("user", "hi"), ("bot", "hi"), ("use", "rhi"), (None, "é🦖"), ("", "é🦖"), ("bot", None)]
@@ -71,5 +74,14 @@ def test_depths_at_the_borders_of_the_recursion(spark, longest):
     assert_equals_brute_force(spark, rows, turnless=range(12))
 
 
+def test_a_conversation_of_one_repeated_row_is_split_into_bounded_segments(spark):
+    n_turns = 10 * prefix_trie.SEGMENT_TURNS + 7
+    turns = spark.range(n_turns).selectExpr("7 conv_id", "int(NULL) turn", "'bot' role", "'hi' text")
+    with Scratch() as scratch:
+        segments = prefix_trie._segments(prefix_trie._steps(turns, turns), scratch).collect()
+    sizes = [len(row.symbols) // 20 for row in sorted(segments)]
+    assert sizes == [prefix_trie.SEGMENT_TURNS] * 10 + [7]
+
+
 def test_an_empty_table_has_no_nodes(spark):
     assert_equals_brute_force(spark, [])
