@@ -38,6 +38,8 @@ EXACT = HashFamily()
 
 _FOUND = "query_id long, vec_id long, score double"
 _SMALLEST_REACH = 1e-6
+# So many gathered rows stay in the processor's cache until they are scored.
+_CACHED_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -200,18 +202,36 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _within_unit_length(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, shrunk by one factor until the longest has the length 1."""
+    shrunk = vectors / np.abs(vectors).max()
+    return (shrunk / np.linalg.norm(shrunk, axis=-1).max()).astype(np.float32)
+
+
 class _Shard:
     """Rows in the order of their ids, with their hash tables."""
 
     def __init__(self, rows: pa.Table, family: HashFamily) -> None:
         self._ids, self._vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
         self._tables = multiprobe.Tables(family, self._vectors)
+        self._rough = _within_unit_length(self._vectors)
+
+    def _contenders(self, rows: np.ndarray, query: np.ndarray, n: int) -> np.ndarray:
+        """Those of ``rows`` that single precision, with its worst error, leaves in the top ``n``."""
+        if len(rows) <= n:
+            return rows
+        direction = _within_unit_length(query)
+        parts = (rows[first : first + _CACHED_ROWS] for first in range(0, len(rows), _CACHED_ROWS))
+        rough = np.concatenate([self._rough.take(part, 0) @ direction for part in parts])
+        error = (len(query) + 4) * np.finfo(np.float32).eps
+        return rows[rough >= np.partition(rough, -n)[-n] - 2 * error]
 
     def search(self, block: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """Each query's ``k`` best candidates, as far as they beat its last result so far."""
         vectors, found = _matrix(block["embedding"]), []
         queries = block.drop_columns("embedding").to_pylist()
         for query, vector, rows in zip(queries, vectors, self._tables.candidates(vectors)):
+            rows = self._contenders(rows, vector, k + 1)
             # Unlike a matrix product, this sums every row in one order, so copies tie exactly.
             ids, scores = self._ids[rows], np.einsum("rd,d->r", self._vectors.take(rows, 0), vector)
             counts = ids != query["vec_id"]

@@ -71,6 +71,15 @@ def test_odd_rows_take_no_part_and_empty_buckets_lose_no_query(spark, k):
     assert_same(found, brute_force(good, dict(good), k))
 
 
+def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly(spark):
+    rng = np.random.default_rng(14)
+    vectors = rng.standard_normal(48) * (1 + 3e-7 * rng.standard_normal((3000, 48)))
+    rows = list(enumerate(vectors.tolist()))
+    stored = table(spark, rows)
+    found = neighbours.search(stored, stored.where("vec_id < 20"), 5, neighbours.EXACT)
+    assert_same(found, brute_force(rows, range(20), 5))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(0, None)]])
 def test_tables_without_a_pair_give_no_rows(spark, rows):
     found = neighbours.search(table(spark, rows), table(spark, rows))
