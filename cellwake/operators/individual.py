@@ -126,6 +126,9 @@ def predictability(stays: DataFrame) -> DataFrame:
     """Each user's Lempel-Ziv entropy and the limit that it sets on predicting the next place.
 
     See Song et al., "Limits of predictability in human mobility", Science, 2010.
+
+    A user's stays form one array. They do not overlap and each lasts the minimum dwell, so at 20
+    minutes the array has at most 72 entries per day of the period, however many records they send.
     """
     novelty = F.pandas_udf(_novelty_totals, "long")
     fano_limit = F.pandas_udf(_fano_limit, "double")
