@@ -8,6 +8,7 @@ something else. Markup only adds what repetition cannot show, as adverts differ
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
@@ -21,6 +22,10 @@ _REPEATED_WEIGHT = 0.05
 _BYLINE_BLOCKS = 1
 # Articles have headers of their own, so this mark counts only before the headline.
 _HEADER = frozenset([b"header"])
+# Furniture that is made of links. On text without any, these words name a topic.
+_OF_LINKS = frozenset(b"navigation recommended related search share sharing social".split())
+# The title of readers' comments in English, German, French and Spanish.
+_COMMENTS = re.compile(r"[\W\d]*(comments|kommentare|commentaires|comentarios)[\W\d]*", re.I)
 
 
 class Article:
@@ -111,7 +116,7 @@ class Article:
 
         A repeated heading, or any repeated block after the body, opens a box such as the readers'
         comments. The box lasts until the text returns to a flow of the article. If that happens at
-        once, the heading was the article's own.
+        once, the heading was the article's own, unless it says that comments follow.
         """
         blocks, flow = self._page.blocks, self._flows[body[0]]
         n_unique = sum(len(blocks[i].text) for i in body if not self._is_common[i])
@@ -124,7 +129,7 @@ class Article:
         for i in stretch:
             element = self._elements[i]
             in_body = self._flows[i] is flow or self._flows[i] in own_flows
-            if self._marks[i] - _HEADER or self._is_insert(i, body):
+            if self._marks[i] - _HEADER or not is_enclosed and self._is_insert(i, body):
                 continue
             if not is_copy and (self._is_pervasive if in_body else self._is_common)[i]:
                 heading = i if element.tag in HEADINGS else None
@@ -132,6 +137,8 @@ class Article:
                 in_box |= opens_box and bool(own_flows) and self._flows[i] not in chapters
             elif in_box and self._flows[i] not in own_flows:
                 continue
+            elif heading == i - 1 and in_box and self._opens_comments(heading):
+                break
             elif not self._is_link(i) or (in_body and element.tag == b"p"):
                 run += [heading, i] if heading == i - 1 else [i]
                 in_box = False
@@ -139,6 +146,11 @@ class Article:
                     own_flows.add(self._flows[i])
         return run
 
+    def _opens_comments(self, heading: int) -> bool:
+        """Whether a heading calls the text after it, within its own parent, readers' comments."""
+        is_followed = heading + 1 < self._elements[heading].parent.end
+        return is_followed and bool(_COMMENTS.fullmatch(self._page.blocks[heading].text))
+
     def _is_insert(self, i: int, body: list[int]) -> bool:
         """Whether a block is bare text in a container of another kind between two of the body."""
         element, flow = self._elements[i], self._flows[body[0]]
@@ -178,6 +190,7 @@ def _furniture_marks(
 
     No mark counts on an element that holds a main heading and more text than the unmarked ones. A
     hint does not count on one with most of the remaining text, or a unique heading at its start.
+    Without a link, nothing is hinted to be furniture of links, nor marked so below such a heading.
     """
 
     def inherited(own: Callable[[Element], frozenset]) -> list[frozenset[bytes]]:
@@ -198,19 +211,25 @@ def _furniture_marks(
     as_written = inherited(lambda element: element.marks)
     main = {e.first for e in page.elements if e.tag in (b"h1", b"main") and e.blocks}
     main.update(sorted(titles, key=titles.get)[:1])
-    if not any(as_written[i] for i in main) and not any(e.hints for e in page.elements):
+    is_disputed = any(as_written[i] for i in main.union(titles))
+    if not is_disputed and not any(e.hints for e in page.elements):
         return as_written
     n_main = list(accumulate((i in main for i in range(len(weights))), initial=0))
     all_text, unmarked = text_before([frozenset()] * len(weights)), text_before(as_written)[-1]
+    n_linking = list(accumulate((block.link_share > 0 for block in page.blocks), initial=0))
+
+    def fitting(words: frozenset[bytes], element: Element) -> frozenset[bytes]:
+        return words if held(n_linking, element) else words - _OF_LINKS
 
     def own_marks(element: Element) -> frozenset[bytes]:
-        is_wrapper = held(n_main, element) and held(all_text, element) > unmarked
-        return frozenset() if is_wrapper else element.marks
+        if held(n_main, element) and held(all_text, element) > unmarked:
+            return frozenset()
+        return fitting(element.marks, element) if element.first in titles else element.marks
 
     remaining = text_before(inherited(own_marks))
 
     def own_hints(element: Element) -> frozenset[bytes]:
         is_text = 2 * held(remaining, element) > remaining[-1] or element.first in titles
-        return frozenset() if is_text else element.hints
+        return frozenset() if is_text else fitting(element.hints, element)
 
     return inherited(lambda element: own_marks(element) | own_hints(element))

@@ -127,6 +127,15 @@ MISLEADING = [
     "<div class=post-footer>{own}</div></div><div class=comments>{own}</div>",
     "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}<h2>Kommentare</h2>"
     "<section class=k><p>{own}</section><section class=k><p>{own}</section></article>",
+    "<article><h1>{0}</h1><p>{1}<p>{2}<div class=related-work><p>{3}<p>{4}</div>"
+    "<div class=related-teasers><p>{own:.200} <a href=/more>more</a></div></article>",
+    "<main><h1>{0}</h1><p class=search-intro>{1}<p>{2}"
+    "<blockquote class=social-quote><p>{3}</blockquote><p>{4}</main>",
+    "<article><h1>{0}</h1><p>{1}<p>{2}<section id=search><h2>{3}</h2><p>{4}</section></article>",
+    "<article><h1>{0}</h1><div class=p>{1}</div><div class=p>{2}</div><div class=quote>{3}</div>"
+    "<div class=p>{4}</div></article>",
+    "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}<h3>Kommentare</h3><ul><li>{own}</ul></article>",
+    "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}<h3>Comments:</h3><p>{own}</article>",
 ]
 
 
