@@ -217,7 +217,7 @@ class _Shard:
         self._rough = _within_unit_length(self._vectors)
 
     def _contenders(self, rows: np.ndarray, query: np.ndarray, n: int) -> np.ndarray:
-        """Those of ``rows`` that single precision, with its worst error, leaves in the top ``n``."""
+        """The ``rows`` that single precision, with its worst error, leaves in the top ``n``."""
         if len(rows) <= n:
             return rows
         direction = _within_unit_length(query)

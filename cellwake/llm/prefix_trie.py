@@ -122,8 +122,8 @@ def _segments(steps: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _packed(rows: DataFrame, place: str, symbol: str) -> DataFrame:
     """The segments of sequences that have a ``symbol`` at every ``place`` from 0."""
-    segment, step = f"({place}) DIV {SEGMENT_TURNS}", f"struct({place} AS place, {symbol} AS symbol)"
-    steps = assign(rows, segment=segment, step=step)
+    step = f"struct({place} AS place, {symbol} AS symbol)"
+    steps = assign(rows, segment=f"({place}) DIV {SEGMENT_TURNS}", step=step)
     return steps.groupBy("conv_id", "segment").agg(F.expr(_PACKED))
 
 

@@ -76,7 +76,7 @@ def test_depths_at_the_borders_of_the_recursion(spark, longest):
 
 def test_a_conversation_of_one_repeated_row_is_split_into_bounded_segments(spark):
     n_turns = 10 * prefix_trie.SEGMENT_TURNS + 7
-    turns = spark.range(n_turns).selectExpr("7 conv_id", "int(NULL) turn", "'bot' role", "'hi' text")
+    turns = spark.range(n_turns).selectExpr("7 conv_id", "int(NULL) turn", "'a' role", "'hi' text")
     with Scratch() as scratch:
         segments = prefix_trie._segments(prefix_trie._steps(turns, turns), scratch).collect()
     sizes = [len(row.symbols) // 20 for row in sorted(segments)]
