@@ -23,7 +23,7 @@ PLAIN_RULES = [
 
 def known_shapes(text):
     spans = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -75,7 +75,16 @@ def test_the_model_adds_only_what_the_shapes_miss(spark, model):
     text = f"größe {key} getUserAccountBalanceById 4111111111111111 token={other}"
     (row,) = secret_scan.find_secrets(corpus.documents(spark, [(1, text)]), model).collect()
     found = [(span.kind, text[span.start : span.end]) for span in row.spans]
-    assert found == [("random", key), ("assign", other)]
+    assert found == [("random", key), ("assign", f"token={other}")]
+
+
+def test_an_assignment_starts_at_its_keyword_and_is_judged_by_its_value(spark, model):
+    # The credentials are made up for the test.
+    value = "0123456789abcdef01234567"
+    docs = corpus.documents(spark, [(1, f'🦖 API_key": "{value}" password=short')])
+    (row,) = secret_scan.find_secrets(docs, model).collect()
+    assert [span[:3] for span in row.spans] == [("assign", 2, 37), ("hex", 13, 37)]
+    assert row.spans[0].bits == pytest.approx(model.score(pa.array([value]))[0])
 
 
 def test_empty_tables(spark):
