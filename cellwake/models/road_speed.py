@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cellwake.functions import clock
 from cellwake.models import factors
 from cellwake.models.factors import Factor
+from cellwake.operators import shuffles
 from cellwake.operators.flows import PEAK_HOURS
 from cellwake.sources.workspace import materialize
 
@@ -28,6 +29,7 @@ FACTORS = {
     "by_link": Factor(("link_id",), 700),
 }
 
+_TRIP = ["user_id", "depart_ts"]
 _SLOT = ["link_id", "slot_start"]
 # The time on a link at either end of a trip may include a wait, so it counts this much.
 _UNSIGHTED_WEIGHT = 0.25
@@ -52,14 +54,16 @@ def link_speeds(
     limit divided by the speed. The model of the usual speeds is saved at ``path``.
     """
     links = links.selectExpr("link_id", "length_m", "coalesce(speed_kmh, 0) AS limit_kmh")
-    passes = _timed(matched.where("is_timed"), links, slot_s).join(modes, ["user_id", "depart_ts"])
-    slots = materialize(_sensed_slots(passes, max_kmh))
+    passes, n_tasks = _timed(matched.where("is_timed"), links, slot_s), shuffles.n_tasks(matched, 2)
+    slots = _sensed_slots(passes, modes, max_kmh, n_tasks).join(links.drop("length_m"), "link_id")
+    slots = materialize(slots)
     logged = _timed(driven_links.distinct(), links, slot_s).where(F.col("kmh") <= max_kmh)
     logged = materialize(_dated(logged).selectExpr("*", "kmh AS observed", "1 AS exposure"))
     typical = slots.selectExpr("coalesce(exp(avg(log_kmh)), 1)").first()[0]
     usual = factors.fit(logged, FACTORS, path, default_rate=typical, sweeps=1)
-    slots = materialize(usual.with_rate(_dated(slots)).withColumn("surprise", _surprise()))
-    shift, trust = _calibration(logged.select(*_SLOT, "kmh").join(slots, _SLOT))
+    slots = usual.with_rate(_dated(slots)).withColumn("surprise", _surprise())
+    met = logged.select(*_SLOT, "kmh").join(shuffles.candidates(slots, logged, _SLOT), _SLOT)
+    shift, trust = _calibration(met)
     speed = F.col("rate") * F.exp(shift + trust * F.col("surprise"))
     counts = "n_passes", "n_users", "n_other_modes", "n_too_fast"
     return slots.select(
@@ -83,18 +87,22 @@ def _dated(slots: DataFrame) -> DataFrame:
     return slots.withColumns({"hour": hour, "is_weekday": is_weekday, "is_peak": is_peak})
 
 
-def _sensed_slots(passes: DataFrame, max_kmh: float) -> DataFrame:
+def _sensed_slots(passes: DataFrame, modes: DataFrame, max_kmh: float, n_tasks: int) -> DataFrame:
     """Each slot's counts, and the mean ``log_kmh`` of its trips, with buses scaled up to cars."""
-    trip = Window.partitionBy("user_id", "depart_ts")
+    passes = passes.withColumn("too_fast", F.col("kmh") > max_kmh).repartition(n_tasks, *_TRIP)
+    passes = passes.join(modes.repartition(n_tasks, *_TRIP), _TRIP)
+    trip = Window.partitionBy(*_TRIP)
     weight = F.when(F.col("is_sighted"), 1).otherwise(_UNSIGHTED_WEIGHT)
     metres, seconds = (F.sum(weight * F.col(name)).over(trip) for name in ("length_m", "seconds"))
-    passes = materialize(passes.withColumn("log_kmh", F.log(3.6 * metres / seconds)))
+    too_fast, by_motor = F.col("too_fast"), F.col("travel_mode").isin(*MOTOR_MODES)
+    sensed = {"user_id": F.col("user_id"), "log_kmh": F.log(3.6 * metres / seconds)}
+    of_motors = (F.when(by_motor, value).alias(name) for name, value in sensed.items())
+    passes = materialize(passes.select(*_SLOT, "travel_mode", "too_fast", *of_motors))
     means = (F.avg(F.when(F.col("travel_mode") == mode, F.col("log_kmh"))) for mode in MOTOR_MODES)
     car, bus = passes.agg(*means).first()
     lift = F.when(F.col("travel_mode") == "bus", car - bus if car and bus else 0.0).otherwise(0.0)
-    too_fast, by_motor = F.col("kmh") > max_kmh, F.col("travel_mode").isin(*MOTOR_MODES)
     counts = by_motor & ~too_fast
-    return passes.groupBy(*_SLOT, "limit_kmh").agg(
+    return passes.repartition(n_tasks, *_SLOT).groupBy(*_SLOT).agg(
         F.count_if(counts).alias("n_passes"),
         F.count_distinct(F.when(counts, F.col("user_id"))).alias("n_users"),
         F.count_if(~by_motor & ~too_fast).alias("n_other_modes"),
