@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cellwake.functions import clock, geo
 from cellwake.jobs import deliveries
-from cellwake.operators import cleaning, segmentation, timeline
+from cellwake.operators import cleaning, segmentation, shuffles, timeline
 from cellwake.settings import DEFAULTS, Thresholds
 from cellwake.sources.store import DeliveryLedger, PartitionedStore, partitions_of
 from cellwake.sources.workspace import Scratch, materialize
@@ -52,16 +52,13 @@ def _fresh_pieces(
     records: PartitionedStore, stale: DataFrame, cells: DataFrame, reach_s: int, limits: Thresholds
 ) -> DataFrame:
     """The pieces of the ``stale`` user-days, from their records and those within reach."""
-    needed = materialize(
-        stale.select(
-            F.col("user_id").alias("needed_user"),
-            clock.shifted(clock.midnight("day"), -reach_s).alias("from_ts"),
-            clock.shifted(clock.midnight("day"), clock.DAY_S + reach_s).alias("until_ts"),
-        ).withColumn("needed_day", _each_day(F.col("from_ts"), F.col("until_ts")))
-    )
-    stored = records.read(partitions_of(needed, "needed_day"))
-    is_needed = "user_id = needed_user AND day = needed_day AND ts BETWEEN from_ts AND until_ts"
-    context = stored.join(needed, F.expr(is_needed), "left_semi")
+    midnight = clock.midnight("day")
+    reach = clock.shifted(midnight, -reach_s), clock.shifted(midnight, clock.DAY_S + reach_s)
+    stored = records.read(partitions_of(stale.select(_each_day(*reach).alias("day"))))
+    # Records beyond the reach alter nothing, so a few too many are cheaper than an exact join.
+    of_day_s = clock.seconds_between(midnight, "ts")
+    reaches_out = F.least(of_day_s, clock.DAY_S - of_day_s) <= reach_s
+    context = shuffles.sift(stored, stale, _USER_DAY).where(F.col("may_match") | reaches_out)
     points = timeline.apply_cuts(cleaning.locate(context, cells), timeline.plan_cuts(stored))
     # Midnight becomes one more cut: both terms rise with time, so their sum numbers the slices.
     by_day = points.withColumn("slice_no", F.col("slice_no") + F.unix_date("day"))
