@@ -1,12 +1,15 @@
 """Live counts of distinct users, per zone and at venues.
 
-Both jobs aggregate twice: to one row per user, which collapses a busy device before the shuffle,
-and then to the count. A slot is emitted once, when the watermark has passed it.
+Both jobs keep the users of a place and slot as a few disjoint sets, whose sizes add up to the exact
+count. That collapses a busy device before the shuffle, and the state store is read and written once
+per set instead of once per user. A slot is emitted once, when the watermark has passed it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,12 +19,19 @@ from cellwake.sources import readers, writers
 from cellwake.sources.workspace import materialize
 from cellwake.streaming import feed
 
+# Must stay the same for the life of a checkpoint.
+USER_SHARDS = 8
+
 _PRESENCE = "slot_start TIMESTAMP, zone_id BIGINT, n_users BIGINT"
 _CROWDS = (
     "venue_id BIGINT, window_start TIMESTAMP, n_users BIGINT, users_before BIGINT, is_surge BOOLEAN"
 )
 
 
+def _shard() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARDS)).alias("shard")
+
+
 def stream_presence(points: DataFrame, slot_s: int = clock.HOUR_S) -> DataFrame:
     """The distinct users per zone and slot among :func:`feed.timely_points`."""
     return (
@@ -68,27 +78,33 @@ def stream_crowds(
 ) -> DataFrame:
     """The users at each venue in a sliding window and in the window just before it.
 
-    One window of double length serves both counts, as its second and its first half.
+    One window of double length serves both counts, as its second and its first half. It is put
+    together from the sets of short slots, so a record is not copied for each window that holds it.
     """
     venue_lists = materialize(
         cells_at_venues.groupBy("cell_id").agg(F.collect_list("venue_id").alias("venue_ids"))
     )
-    window = F.window("ts", f"{2 * window_s} seconds", f"{slide_s} seconds")
+    slot = F.window("ts", f"{math.gcd(window_s, slide_s)} seconds")
+    window = F.window("window", f"{2 * window_s} seconds", f"{slide_s} seconds")
     halfway = clock.shifted("window.start", window_s)
     n_users = F.col("n_users")
+
+    def users_of_half(is_second: bool) -> Column:
+        slots = F.filter("slots", lambda s: (s["seen"] >= F.unix_micros(halfway)) == is_second)
+        return F.sum(F.size(F.array_distinct(F.flatten(slots["users"]))))
+
     # Exploding an expression, not a column, keeps Spark from filtering below the watermark, which
     # has to see the records outside the venues too.
     return (
         points.join(venue_lists, "cell_id", "left")
         .withColumn("venue_id", F.expr("explode(coalesce(venue_ids, array()))"))
         .withColumn("micros", F.unix_micros("ts"))
-        .groupBy(window, "venue_id", "user_id")
-        .agg(F.min("micros").alias("first_seen"), F.max("micros").alias("last_seen"))
+        .groupBy(slot, "venue_id", _shard())
+        .agg(F.min("micros").alias("seen"), F.collect_set("user_id").alias("users"))
+        .groupBy(window, "venue_id", "shard")
+        .agg(F.collect_list(F.struct("seen", "users")).alias("slots"))
         .groupBy("window", "venue_id")
-        .agg(
-            F.count_if(F.timestamp_micros("last_seen") >= halfway).alias("n_users"),
-            F.count_if(F.timestamp_micros("first_seen") < halfway).alias("users_before"),
-        )
+        .agg(users_of_half(True).alias("n_users"), users_of_half(False).alias("users_before"))
         .where(n_users > 0)
         .select("venue_id", halfway.alias("window_start"), "n_users", "users_before")
         .withColumn(
