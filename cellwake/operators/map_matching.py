@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from cellwake.functions import clock
 from cellwake.functions.columns import assign
-from cellwake.operators import cleaning, routing, spatial
+from cellwake.operators import cleaning, routing, shuffles, spatial
 from cellwake.sources.workspace import materialize
 
+# Up to so many junctions near cells, the tasks share one matrix of the costs between them (72 MB).
+MAX_SHARED_JUNCTIONS = 3000
+
 _TRIP = ["user_id", "depart_ts"]
 _IN_TRIP = "PARTITION BY user_id, depart_ts"
 _NODES = ["origin_node", "dest_node"]
@@ -49,22 +52,30 @@ def _waypoints(points: DataFrame, trips: DataFrame) -> DataFrame:
     Points are ordered to the second: returns to a cell within one second are one run. So a trip's
     rows are bounded by its duration, however many records the device sends.
     """
-    seconds = (
-        points.groupBy("user_id", F.unix_seconds("ts"), "cell_id")
-        .agg(F.min("ts").alias("ts"), F.max("ts").alias("end_ts"))
-        .withColumn("hour_no", clock.slot_no("ts", clock.HOUR_S))
-    )
+    hour, n_tasks = ["user_id", "hour_no"], shuffles.n_tasks(points, 2)
+
+    def by_second(rows: DataFrame) -> DataFrame:
+        seconds = rows.groupBy(*hour, F.unix_seconds("ts").alias("second"), "cell_id")
+        return seconds.agg(F.min("ts").alias("ts"), F.max("end_ts").alias("end_ts")).drop("second")
+
+    # Only devices that may flood are folded before the shuffle in which points meet their trips.
+    may_flood = F.col("is_split") if "is_split" in points.columns else F.lit(True)
+    points = assign(points, end_ts="ts").withColumn("hour_no", clock.slot_no("ts", clock.HOUR_S))
+    folded = by_second(points.where(may_flood))
+    others = points.where(~may_flood).select(*folded.columns)
+    seconds = by_second(others.union(folded).repartition(n_tasks, *hour))
     hours = F.explode(clock.slots_touched("depart_ts", "arrive_ts", clock.HOUR_S))
     on_the_way = (
         trips.withColumn("hour_no", hours)
-        .join(seconds, ["user_id", "hour_no"])
+        .repartition(n_tasks, *hour)
+        .join(seconds.hint("merge"), hour)
         .where("depart_ts < ts AND ts < arrive_ts")
         .selectExpr(*_TRIP, "ts", "end_ts", "cell_id", "true AS is_moving")
     )
     ends = "stack(2, depart_ts, depart_ts, origin_cell, arrive_ts, arrive_ts, dest_cell)"
     order, run = f"OVER ({_IN_TRIP} ORDER BY ts)", "(cell_id, is_moving)"
     seen = assign(
-        on_the_way.union(trips.selectExpr(*_TRIP, ends, "false")),
+        on_the_way.union(trips.selectExpr(*_TRIP, ends, "false")).repartition(n_tasks, *_TRIP),
         goes_on=f"{run} <=> lag({run}) {order}",
         end_ts=f"least(end_ts, lead(ts) {order})",
     )
@@ -142,6 +153,54 @@ def _visited(steps: DataFrame, step_costs: DataFrame, settings: MatchSettings) -
     )
 
 
+def _visited_by_lookup(
+    waypoints: DataFrame, near: DataFrame, routes: DataFrame, settings: MatchSettings
+) -> DataFrame:
+    """The waypoints of :func:`_visited`, for junctions so few that their costs can be broadcast.
+
+    A trip then travels as its cells alone, instead of with a matrix for each of its steps.
+    """
+    skip_cost, n_back = settings.outlier_s / settings.detour_s, settings.longest_jump + 1
+    junctions = near.toArrow().to_pandas().sort_values("nearness")
+    node_ids, junctions["number"] = np.unique(junctions["node_id"], return_inverse=True)
+    times = routes.select(*_NODES, "time_ms").dropna().toArrow()
+    driving = np.full((len(node_ids), len(node_ids)), _BREAK_COST)
+    pairs = tuple(np.searchsorted(node_ids, times[end].to_numpy()) for end in _NODES)
+    driving[pairs] = times["time_ms"].to_numpy() / (1000 * settings.detour_s)
+    states = {
+        cell: (own["number"].to_numpy(), own["cost"].to_numpy())
+        for cell, own in junctions.groupby("cell_id")
+    }
+    shared = waypoints.sparkSession.sparkContext.broadcast((driving, states))
+
+    def likeliest(cells: np.ndarray) -> list[int]:
+        between, of_cell = shared.value
+        options, arrivals = [of_cell.get(cell) for cell in cells.tolist()], []
+        for place, dest in enumerate(options):
+            matrices = []
+            for earlier in reversed(range(max(0, place - n_back), place)):
+                if dest and (origin := options[earlier]):
+                    costs = between[origin[0][:, None], dest[0]] + dest[1]
+                    matrices.append(costs if earlier else costs + origin[1][:, None])
+            if matrices:
+                arrivals.append(matrices)
+        return _cheapest_states(arrivals, skip_cost) if arrivals else []
+
+    @F.pandas_udf("array<int>")
+    def decode(trips: pd.Series) -> pd.Series:
+        return trips.map(likeliest)
+
+    return (
+        waypoints.repartition(shuffles.n_tasks(waypoints, 4), *_TRIP)
+        .groupBy(*_TRIP)
+        .agg(F.expr("sort_array(collect_list(struct(place, cell_id, is_moving, ts))) AS waypoint"))
+        .withColumn("nearness", decode("waypoint.cell_id"))
+        .select(*_TRIP, F.inline_outer(F.arrays_zip("waypoint", "nearness")))
+        .where("nearness > 0")
+        .select(*_TRIP, "waypoint.*", "nearness")
+    )
+
+
 def _legs(visited: DataFrame) -> DataFrame:
     """The moves between the junctions visited, each leaving when the one before has arrived."""
     order = f"{_IN_TRIP} ORDER BY place"
@@ -156,7 +215,7 @@ def _legs(visited: DataFrame) -> DataFrame:
 
 
 def _along_links(
-    legs: DataFrame, trips: DataFrame, routes: DataFrame, links: DataFrame
+    legs: DataFrame, trips: DataFrame, routes: DataFrame, links: DataFrame, n_tasks: int
 ) -> DataFrame:
     """Replace legs with their links, sharing a leg's time in proportion to their lengths."""
 
@@ -164,11 +223,13 @@ def _along_links(
         elapsed = clock.micros_between("since", "ts") * (driven_ms / F.col("route_ms"))
         return F.timestamp_micros(F.unix_micros("since") + elapsed.cast("long"))
 
+    # Legs are gathered by trip while they are one row each, so their links need no shuffle.
     passes = (
         legs.join(routes.withColumnRenamed("time_ms", "route_ms"), _NODES, "left")
+        .repartition(n_tasks, *_TRIP)
+        .join(trips.select(*_TRIP).repartition(n_tasks, *_TRIP).hint("merge"), _TRIP, "right")
         .select("*", F.posexplode_outer("link_ids").alias("position", "link_id"))
         .join(links, "link_id", "left")
-        .join(trips.select(*_TRIP), _TRIP, "right")
     )
     n_links, n_rows = (f"count({name}) OVER ({_IN_TRIP})" for name in ("link_id", "place"))
     passes = assign(
@@ -234,18 +295,19 @@ def match_trips(
         .select(*_TRIP, "place", "cell_id", F.posexplode("earlier").alias("n_skipped", "from_cell"))
         .where("from_cell IS NOT NULL")
     )
-    options = materialize(
-        steps.select("from_cell", "cell_id")
-        .distinct()
-        .join(near.toDF("from_cell", "origin_node", "origin_cost", "i"), "from_cell")
-        .join(near.toDF("cell_id", "dest_node", "dest_cost", "j"), "cell_id")
-    )
-    routes = materialize(routing.fastest_routes(options, links))
-    visited = _visited(
-        steps, materialize(_step_costs(options, routes, settings.detour_s)), settings
-    )
-    visited = visited.join(waypoints, [*_TRIP, "place"]).join(near, ["cell_id", "nearness"])
-    return _along_links(_legs(visited), trips, routes, links)
+    cell_pairs = materialize(steps.select("from_cell", "cell_id").distinct())
+    starts = cell_pairs.join(near.toDF("from_cell", "origin_node", "origin_cost", "i"), "from_cell")
+    ends = near.toDF("cell_id", "dest_node", "dest_cost", "j")
+    wanted = starts.select("origin_node", "cell_id").distinct().repartition("origin_node")
+    wanted = materialize(wanted.join(ends, "cell_id").select(*_NODES).distinct())
+    routes = materialize(routing.fastest_routes(wanted, links))
+    if near.select("node_id").distinct().count() <= MAX_SHARED_JUNCTIONS:
+        visited = _visited_by_lookup(waypoints, near, routes, settings)
+    else:
+        costs = materialize(_step_costs(starts.join(ends, "cell_id"), routes, settings.detour_s))
+        visited = _visited(steps, costs, settings).join(waypoints, [*_TRIP, "place"])
+    legs = _legs(visited.join(near, ["cell_id", "nearness"]))
+    return _along_links(legs, trips, routes, links, shuffles.n_tasks(waypoints, 8))
 
 
 def agreement(matched: DataFrame, trips: DataFrame, driven_links: DataFrame) -> DataFrame:
