@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellwake.functions import clock
 from cellwake.functions.columns import assign
-from cellwake.operators import timeline
+from cellwake.operators import shuffles, timeline
 from cellwake.sources.workspace import materialize
 
 
@@ -23,7 +23,8 @@ def _busiest_windows(records: DataFrame, window_s: int) -> DataFrame:
     )
     sliced = timeline.with_slices(changes).withColumnRenamed("user_id", "cell_id")
     block = ["cell_id", "slice_no", "day"]
-    instants = sliced.withColumn("day", clock.day("ts")).groupBy(*block, "ts").agg(
+    dated = sliced.withColumn("day", clock.day("ts"))
+    instants = dated.repartition(shuffles.n_tasks(records, 4), *block).groupBy(*block, "ts").agg(
         F.sum("change").alias("change"), F.expr("count_if(change < 0) AS n_records")
     )
     in_block = f"sum(change) OVER (PARTITION BY {', '.join(block)} ORDER BY ts) - change"
@@ -49,8 +50,10 @@ def busy_hours(signals: DataFrame, cells: DataFrame, window_s: int = clock.HOUR_
     equally full windows the earliest wins.
     """
     dated = signals.where("ts IS NOT NULL").join(cells, "cell_id", "left_semi")
-    records = dated.select("record_id", "cell_id", "ts", "user_id").distinct().drop("record_id")
-    records = materialize(records)
+    # Nearly all rows are unique, so grouping before the shuffle would only hold whole input splits.
+    records = dated.select("record_id", "cell_id", "ts", "user_id")
+    records = records.repartition(shuffles.n_tasks(signals, 2), *records.columns)
+    records = materialize(records.distinct().drop("record_id"))
     windows = materialize(_busiest_windows(records, window_s))
     until = clock.shifted("busy_from", window_s)
     return (
