@@ -28,6 +28,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_HELD = "record_id BIGINT, user_id BIGINT, ts TIMESTAMP, cell_id BIGINT"
+
 END_OF_INPUT = "end_of_input"
 # The second time moves the watermark past the first, which thereby reaches the end of every job.
 _END_TIMES = ("9000-01-01T00:00:00Z", "9100-01-01T00:00:00Z")
@@ -72,21 +74,39 @@ def timely_points(
     return points.withWatermark("ts", f"{delay_s} seconds")
 
 
-def in_event_order(points: DataFrame, slot_s: int = clock.QUARTER_S) -> DataFrame:
-    """Hold records back until their slot is complete, keeping one per user and time.
+def in_event_order(
+    points: DataFrame,
+    output: str,
+    process: Callable[[DataFrame, int, int], None],
+    slot_s: int = clock.QUARTER_S,
+    delay_s: int = ALLOWED_DELAY_S,
+) -> DataStreamWriter:
+    """Hold :func:`timely_points` back until their slot is complete, and then ``process`` them.
 
-    Each batch of the result is a run of whole slots that follows those of the batch before, and
-    ``complete_until`` is the end of a row's slot. The state is keyed by user and instant, so a
-    flooding device spreads over all partitions.
+    ``process`` gets a run of whole slots that follows those of the call before, the microsecond at
+    which that run ends, and the number of the batch, which it may see twice. Only the records of
+    open slots are stored between batches; all others go straight from their files to ``process``.
     """
-    slot = F.window("ts", f"{slot_s} seconds")
-    return (
-        points.groupBy(slot, "user_id", F.unix_micros("ts").alias("micros"))
-        .agg(F.min_by("cell_id", "record_id").alias("cell_id"))
-        .selectExpr(
-            "user_id", "timestamp_micros(micros) AS ts", "cell_id", "window.end AS complete_until"
-        )
-    )
+    held = CarryOver(points.sparkSession, f"{output}/held", _HELD)
+    micros = F.unix_micros("ts")
+
+    def complete_until(rows: DataFrame) -> int | None:
+        watermark = clock.shifted(F.max("ts"), -delay_s)
+        return rows.agg(F.unix_micros(clock.slot_start(watermark, slot_s))).first()[0]
+
+    def release(batch: DataFrame, batch_no: int) -> None:
+        waiting = held.before(batch_no)
+        # The latest record is always held, so it tells which slots have been released.
+        if (released := complete_until(waiting)) is not None:
+            batch = batch.where(micros >= released)
+        rows = batch.select(*waiting.columns).union(waiting)
+        if (until := complete_until(rows)) is not None:
+            if until != released:
+                process(rows.where((micros < until) & F.isnotnull("user_id")), until, batch_no)
+            held.save(batch_no, rows.where(micros >= until))
+
+    writer = points.writeStream.option("checkpointLocation", f"{output}/checkpoint")
+    return writer.foreachBatch(release)
 
 
 def for_each_batch(

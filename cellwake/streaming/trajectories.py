@@ -22,12 +22,16 @@ _CROSSINGS = "slot_start TIMESTAMP, from_zone BIGINT, to_zone BIGINT, n_crossing
 _LAST_SEEN = "user_id BIGINT, ts TIMESTAMP, zone_id BIGINT"
 
 
-def _still_in_reach(stretch: DataFrame, ts: str, max_gap_s: int) -> Column:
+def _still_in_reach(complete_until: int, ts: str, max_gap_s: int) -> Column:
     """Whether a record of a later stretch could come within ``max_gap_s`` of ``ts``."""
-    complete_until = stretch.agg(F.unix_micros(F.max("complete_until"))).first()[0]
     return F.unix_micros(ts) >= complete_until - max_gap_s * clock.MICROS
 
 
+def _unique(records: DataFrame) -> DataFrame:
+    """One record per user and time, in the slices and the order that the operators work in."""
+    return cleaning.unique_in_slices(records, timeline.plan_cuts(records)).drop("has_rivals")
+
+
 def stays_job(
     spark: SparkSession,
     landing: str,
@@ -41,18 +45,18 @@ def stays_job(
     points = feed.timely_points(readers.read_signals(spark, landing, fmt, True), cells, delay_s)
     open_visits = feed.CarryOver(spark, f"{output}/open_visits", segmentation.STAY_SCHEMA)
 
-    def advance(stretch: DataFrame, batch_no: int) -> None:
-        pieces = segmentation.open_ended_pieces(cleaning.locate(stretch, cells), limits)
+    def advance(stretch: DataFrame, until: int, batch_no: int) -> None:
+        pieces = segmentation.open_ended_pieces(cleaning.locate(_unique(stretch), cells), limits)
         pieces = pieces.unionByName(open_visits.before(batch_no), allowMissingColumns=True)
         is_last = F.lead("start_ts").over(timeline.in_user("start_ts")).isNull()
-        is_open = is_last & _still_in_reach(stretch, "end_ts", limits.max_gap_s)
+        is_open = is_last & _still_in_reach(until, "end_ts", limits.max_gap_s)
         visits = segmentation.join_pieces(pieces, limits).withColumn("is_open", is_open)
         with cached(visits):
             closed = segmentation.stays(visits.where("NOT is_open"), limits.min_dwell_s)
             feed.append_once(closed.drop("is_open"), f"{output}/stays", batch_no)
             open_visits.save(batch_no, visits.where("is_open").drop("is_open"))
 
-    return feed.for_each_batch(feed.in_event_order(points), output, advance)
+    return feed.in_event_order(points, output, advance, delay_s=delay_s)
 
 
 def read_stays(spark: SparkSession, output: str) -> DataFrame:
@@ -74,11 +78,12 @@ def crossings_job(
     points = feed.timely_points(readers.read_signals(spark, landing, fmt, True), cells, delay_s)
     last_seen = feed.CarryOver(spark, f"{output}/last_seen", _LAST_SEEN)
 
-    def advance(stretch: DataFrame, batch_no: int) -> None:
+    def advance(stretch: DataFrame, until: int, batch_no: int) -> None:
         carried = last_seen.before(batch_no)
-        seen = cleaning.locate(stretch, cells).select(*carried.columns).union(carried)
+        seen = cleaning.locate(stretch, cells).select(*carried.columns, "record_id")
+        seen = seen.union(carried.withColumn("record_id", F.lit(0)))
         crossings = (
-            flows.moves(seen, "zone_id", max_gap_s)
+            flows.moves(_unique(seen), "zone_id", max_gap_s)
             .groupBy(
                 clock.slot_start("ts", slot_s).alias("slot_start"),
                 F.col("previous.zone_id").alias("from_zone"),
@@ -87,12 +92,13 @@ def crossings_job(
             .agg(F.count("*").alias("n_crossings"))
         )
         feed.append_once(crossings, f"{output}/crossings", batch_no)
-        latest = seen.groupBy("user_id").agg(
+        recent = cleaning.deduplicate(seen.where(_still_in_reach(until, "ts", max_gap_s)))
+        latest = recent.groupBy("user_id").agg(
             F.max("ts").alias("ts"), F.max_by("zone_id", "ts").alias("zone_id")
         )
-        last_seen.save(batch_no, latest.where(_still_in_reach(stretch, "ts", max_gap_s)))
+        last_seen.save(batch_no, latest)
 
-    return feed.for_each_batch(feed.in_event_order(points, slot_s), output, advance)
+    return feed.in_event_order(points, output, advance, slot_s, delay_s)
 
 
 def read_crossings(spark: SparkSession, output: str) -> DataFrame:
