@@ -21,3 +21,12 @@ def test_stays_hold_back_only_open_slots(spark, cells, tmp_path):
     job = trajectories.stays_job(spark, live.landing, cells, live.output)
     assert_only_open_slots_are_held(spark, live, job)
     assert_same(trajectories.read_stays(spark, live.output).select("end_ts"), [(at(30),)])
+
+
+def test_crossings_hold_back_only_open_slots_and_never_reopen_one(spark, cells, tmp_path):
+    live = Feed(spark, tmp_path)
+    job = trajectories.crossings_job(spark, live.landing, cells, live.output)
+    assert_only_open_slots_are_held(spark, live, job)
+    live.land(track("A@31 C@32", 2))
+    live.close(job)
+    assert_same(trajectories.read_crossings(spark, live.output), [(at(30), 101, 102, 1)])
