@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cellwake.functions import clock, geo
 from cellwake.functions.columns import assign
-from cellwake.operators import ranking, register, spatial
+from cellwake.operators import ranking, register, shuffles, spatial
 from cellwake.sources.workspace import Scratch, materialize
 
 SWEEP_TRIPS = 1024
@@ -79,10 +79,10 @@ def _first_choices(queues: DataFrame, max_wait_s: int) -> DataFrame:
         return f"nth_value({offered}, {place}) IGNORE NULLS OVER ({window})"
 
     neighbours = [last_offer("ASC"), last_offer("DESC"), simultaneous(1), simultaneous(2)]
+    # A task sorts its rows in three orders, and then once more with each of their neighbours.
+    queues = queues.repartition(shuffles.n_tasks(queues, 3 + len(neighbours)), *_QUEUE.split(", "))
     return (
-        assign(
-            queues.repartition(*_QUEUE.split(", ")), neighbours=f"array({', '.join(neighbours)})"
-        )
+        assign(queues, neighbours=f"array({', '.join(neighbours)})")
         .where("NOT offers")
         .selectExpr("trip", "explode(neighbours) AS partner")
         .withColumn("wait", F.abs(clock.micros_between("trip.depart_ts", "partner.depart_ts")))
@@ -100,7 +100,10 @@ def _simultaneous_crowds(queues: DataFrame) -> DataFrame:
     instant. Its trips all see the same offers, and are as many as those. First choices would take a
     round for each of its pairs.
     """
-    at_once = f"PARTITION BY {_QUEUE}, trip.depart_ts"
+    at_once = f"PARTITION BY {_QUEUE}, depart_ts"
+    queues = assign(queues, depart_ts="trip.depart_ts").repartition(
+        shuffles.n_tasks(queues, 2), *_QUEUE.split(", "), "depart_ts"
+    )
     seen = (
         assign(queues, n=f"count_if(offers) OVER ({at_once})")
         .where("NOT offers AND n > 0")
