@@ -35,10 +35,10 @@ def _shard() -> Column:
 def stream_presence(points: DataFrame, slot_s: int = clock.HOUR_S) -> DataFrame:
     """The distinct users per zone and slot among :func:`feed.timely_points`."""
     return (
-        points.groupBy(F.window("ts", f"{slot_s} seconds"), "zone_id", "user_id")
-        .count()
+        points.groupBy(F.window("ts", f"{slot_s} seconds"), "zone_id", _shard())
+        .agg(F.size(F.collect_set("user_id")).alias("n_users"))
         .groupBy("window", "zone_id")
-        .agg(F.count("user_id").alias("n_users"))
+        .agg(F.sum("n_users").alias("n_users"))
         .where("n_users > 0")
         .selectExpr("window.start AS slot_start", "zone_id", "n_users")
     )

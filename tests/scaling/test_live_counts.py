@@ -20,3 +20,10 @@ def test_a_crowd_at_a_venue_takes_few_rows_of_state(spark, cells, tmp_path):
     job = presence.surge_job(spark, live.landing, cells, venues, live.output)
     assert state_rows_for_a_crowd(live, job) < 100
     assert_same(presence.read_crowds(spark, live.output).select("n_users"), [(1000,)] * 4)
+
+
+def test_a_crowd_in_a_zone_takes_few_rows_of_state(spark, cells, tmp_path):
+    live = Feed(spark, tmp_path)
+    job = presence.presence_job(spark, live.landing, cells, live.output)
+    assert state_rows_for_a_crowd(live, job) < 100
+    assert_same(presence.read_presence(spark, live.output).select("n_users"), [(1000,)])
