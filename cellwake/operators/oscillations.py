@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellwake.functions import clock
 from cellwake.functions.columns import assign
-from cellwake.operators import cleaning, timeline
+from cellwake.operators import cleaning, shuffles, timeline
 from cellwake.settings import DEFAULTS
 from cellwake.sources.workspace import Scratch, materialize
 
@@ -81,8 +81,8 @@ def find_oscillations(points: DataFrame, max_span_s: int = DEFAULTS.max_span_s)
     the next sweep. ``points`` is read twice and should be stored.
     """
     points, dropped = _with_piece(points), []
-    active = _restless_pieces(points, max_span_s)
     with Scratch() as scratch:
+        active = scratch.table(_restless_pieces(points, max_span_s))
         for sweep in count(1):
             judged = scratch.table(_sweep(active, max_span_s))
             found = judged.where("bounces").select(
@@ -94,4 +94,5 @@ def find_oscillations(points: DataFrame, max_span_s: int = DEFAULTS.max_span_s)
             active = judged.where("NOT bounces").drop("bounces").join(found, "user_id", "left_semi")
         pieces = materialize(reduce(DataFrame.union, dropped))
     columns = ["record_id", "user_id", "ts", "cell_id", "round_no"]
-    return points.join(pieces, ["user_id", "start_ts"]).select(*columns)
+    piece = ["user_id", "start_ts"]
+    return shuffles.candidates(points, pieces, piece).join(pieces, piece).select(*columns)

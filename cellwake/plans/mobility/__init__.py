@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwake.jobs import deliveries, stay_refresh
-from cellwake.operators import distance_stays, individual, oscillations, places, routines
+from cellwake.operators import distance_stays, individual, oscillations, places, routines, shuffles
 from cellwake.operators.timeline import SLICE_COLUMNS
 from cellwake.plans.tables import Tables
 from cellwake.sources import writers
-from cellwake.sources.workspace import output_folder
+from cellwake.sources.workspace import materialize, output_folder
 
 
 def user_stays(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,8 +46,8 @@ def stays_by_distance(spark: SparkSession, tables: str) -> DataFrame:
 def resolve_oscillations(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the points without any nested ping-pong, and return the points that this drops."""
     points = Tables(spark, tables).stored_points("record_id", "event_type").drop(*SLICE_COLUMNS)
-    dropped = oscillations.find_oscillations(points)
-    remaining = points.join(dropped, "record_id", "left_anti")
+    dropped = materialize(oscillations.find_oscillations(points))
+    remaining = shuffles.without(points, dropped, ["record_id"])
     writers.write_by_day(remaining, output_folder(spark, output, "points"), keep_others=False)
     return dropped
 
