@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock
+from cellwake.operators import cleaning, shuffles
 from cellwake.sources import exports, schemas, workspace, writers
 from cellwake.sources.schemas import RECORD_COLUMNS
 from cellwake.sources.store import PartitionedStore, partitions_of
@@ -20,7 +21,9 @@ def feed_store(spark: SparkSession, path: str) -> PartitionedStore:
 
 def start_store(signals: DataFrame, path: str) -> None:
     """Fill the store with each record of ``signals`` once."""
-    writers.write_by_day(signals.select(*RECORD_COLUMNS).distinct(), path)
+    dated = signals.select(*RECORD_COLUMNS, clock.day("ts").alias("day"))
+    records = cleaning.unique_by_day(dated, *RECORD_COLUMNS)
+    writers.write_partitions(records, path, "day", rebalance=False)
 
 
 def _changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -29,8 +32,7 @@ def _changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     latest = workspace.materialize(
         accepted.groupBy("record_id").agg(F.max_by(record, "line_id").alias("new"))
     )
-    # The semi-join can run against a broadcast, which spares the store a shuffle.
-    known = stored.join(latest, "record_id", "left_semi").select(
+    known = shuffles.candidates(stored, latest, ["record_id"]).select(
         "record_id", record.alias("old"), "day"
     )
     is_known, new_day = F.isnotnull("old"), clock.day("new.ts")
@@ -74,7 +76,10 @@ def merge_corrections(lines: DataFrame, store_path: str, report: str) -> DataFra
     if not workspace.exists(spark, f"{report}/_applied"):
         # A corrected time can move a record from one day to another.
         days = partitions_of(changes.selectExpr("explode(array(day, former_day)) AS day"))
-        unchanged = store.read(days).join(changes, "record_id", "left_anti")
-        store.replace(days, unchanged.unionByName(changes.select(*RECORD_COLUMNS, "day")))
+        stored = shuffles.sift(store.read(days), changes, ["record_id"])
+        cleared = stored.where("may_match").join(changes, "record_id", "left_anti")
+        moved = cleared.drop("may_match").unionByName(changes.select(*RECORD_COLUMNS, "day"))
+        in_place = stored.where("NOT may_match").drop("may_match")
+        store.replace(days, in_place.unionByName(moved.hint("rebalance", "day")), rebalance=False)
         workspace.touch(spark, f"{report}/_applied")
     return changes.select(*RECORD_COLUMNS, "action")

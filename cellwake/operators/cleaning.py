@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellwake.functions import clock, geo
 from cellwake.functions.columns import assign
-from cellwake.operators import timeline
+from cellwake.operators import shuffles, timeline
 from cellwake.operators.timeline import Step
 from cellwake.settings import DEFAULTS, Thresholds
 from cellwake.sources.workspace import materialize
@@ -37,6 +37,21 @@ def deduplicate(signals: DataFrame) -> DataFrame:
     return _lowest_per_instant(signals).drop("has_rivals")
 
 
+def unique_by_day(records: DataFrame, *keys: str) -> DataFrame:
+    """Keep the lowest ``record_id`` per ``day`` and ``keys``, in tasks that each hold few days.
+
+    So one shuffle serves both to deduplicate and to write by day. ``records`` is read several
+    times. Only a flood of rows at one instant gets another shuffle, before which it collapses.
+    """
+    n_tasks, keys = shuffles.n_tasks(records), ("day", *keys)
+    if timeline.has_crowded_instant(timeline.plan_cuts(records)):
+        lowest = F.min_by(F.struct(*records.columns), "record_id")
+        records = records.groupBy(*keys).agg(lowest.alias("row")).select("row.*")
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY record_id)"
+    ranked = assign(records.repartitionByRange(n_tasks, *keys), place=place)
+    return ranked.where("place = 1").drop("place")
+
+
 def unique_in_slices(records: DataFrame, cuts: timeline.Cuts) -> DataFrame:
     """Slice and deduplicate valid records; ``has_rivals`` marks those that displaced others.
 

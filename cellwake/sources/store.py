@@ -39,15 +39,22 @@ class PartitionedStore:
         named = F.col(self.by).isin([value for value in partitions if value is not None])
         return rows.where(named | F.isnull(self.by) if None in partitions else named)
 
-    def replace(self, partitions: Sequence[Partition], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``partitions``. Other partitions are not touched."""
+    def replace(
+        self, partitions: Sequence[Partition], rows: DataFrame, rebalance: bool = True
+    ) -> None:
+        """Make ``rows`` the whole content of ``partitions``. Other partitions are not touched.
+
+        Rows whose tasks each hold few partitions already need no ``rebalance``.
+        """
         if not partitions:
             return
         stored = self._folder_names(self.path) & set(map(self._folder_name, partitions))
         if not stored:
-            writers.write_partitions(rows, self.path, self.by)
+            writers.write_partitions(rows, self.path, self.by, rebalance=rebalance)
             return
-        writers.write_partitions(rows, self._staged, self.by, keep_others=False)
+        writers.write_partitions(
+            rows, self._staged, self.by, keep_others=False, rebalance=rebalance
+        )
         for name in stored - self._folder_names(self._staged):
             workspace.touch(self.spark, f"{self._staged}/_emptied/{name}")
         workspace.touch(self.spark, f"{self._plan}/_ready")

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellwake.functions import clock
+from cellwake.session import set_unless_configured
 from cellwake.sources import workspace
 
 _TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
 
+# With a file open for each partition that it meets, a task need not sort and spill its rows.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that it enters."""
@@ -51,14 +55,18 @@ def write_partitions(
     """Replace the partitions that ``rows`` has rows for, or else the whole table.
 
     Rebalancing lets Spark split large partitions and merge small ones, so a date is neither
-    written by a single task nor scattered over one file per task.
+    written by a single task nor scattered over one file per task. With ``sort_by``, each file holds
+    one range of that order instead.
     """
     if not keep_others:
         _require_table(rows.sparkSession, path)
+    set_unless_configured(rows.sparkSession, OPEN_FILES)
+    if sort_by:
+        rows = rows.repartitionByRange(*by, *sort_by).sortWithinPartitions(*by, *sort_by)
+    elif rebalance:
+        rows = rows.hint("rebalance", *by)
     (
-        (rows.hint("rebalance", *by) if rebalance else rows)
-        .sortWithinPartitions(*by, *sort_by)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(*by)
         .parquet(path)
