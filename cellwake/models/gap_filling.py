@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellwake.functions import clock
 from cellwake.functions.columns import assign
+from cellwake.operators import shuffles
 from cellwake.sources.workspace import materialize
 
 # The votes of an hour in which a user was seen, for the hours of the day that lie 0, 1, 2... away.
@@ -19,10 +20,10 @@ HALF_LIFE_H = 1.0
 
 def hourly_zones(points: DataFrame) -> DataFrame:
     """All 24 hours of each user's days with points, and the ``observed_zone`` of most of them."""
+    slot = clock.slot_start("ts").alias("slot_start")
+    counts = materialize(points.groupBy("user_id", slot, "zone_id").count())
     observed = (
-        points.groupBy("user_id", clock.slot_start("ts").alias("slot_start"), "zone_id")
-        .count()
-        .repartition("user_id")
+        counts.repartition(shuffles.n_tasks(counts, 4), "user_id")
         .groupBy("user_id", "slot_start")
         .agg(F.expr("min_by(zone_id, (-count, zone_id)) AS zone_id"))
     )
@@ -83,20 +84,32 @@ def fill_gaps(hourly: DataFrame, cells: DataFrame, is_hidden: Column) -> DataFra
         for direction in ("ASC", "DESC")
     )
     hours = materialize(assign(hours, sightings=f"array_compact(array({', '.join(both_sides)}))"))
-    gaps, slot = hours.where("zone IS NULL").drop("zone"), ["user_id", "slot_start"]
-    hours_away = F.abs(clock.seconds_between("slot_start", "seen")) / clock.HOUR_S
-    nearby = gaps.select(*slot, F.inline("sightings")).select(
-        *slot, "zone", F.pow(0.5, hours_away / HALF_LIFE_H).alias("vote")
+    # Each hour casts and receives many votes, so the tasks are sized for those.
+    n_tasks, habit = shuffles.n_tasks(hours, 2 * len(HABIT_VOTES)), ["user_id", *time]
+    habits = (
+        _habits(hours.repartition(n_tasks, "user_id"))
+        .groupBy(*habit)
+        .agg(F.collect_list(F.struct("zone", "vote")).alias("habits"))
+        .repartition(n_tasks, *habit)
     )
-    habitual = gaps.join(_habits(hours), ["user_id", *time]).select(*nearby.columns)
+
+    def vote_of(sighting: Column) -> Column:
+        hours_away = F.abs(clock.seconds_between("slot_start", sighting["seen"])) / clock.HOUR_S
+        vote = F.pow(0.5, hours_away / HALF_LIFE_H)
+        return F.struct(sighting["zone"].alias("zone"), vote.alias("vote"))
+
+    votes = F.concat(F.transform("sightings", vote_of), F.coalesce("habits", F.array()))
+    slot = [*hourly.columns, "held_out", "zone", *time]
     # Rounding keeps ties independent of the order in which votes are added up.
     estimates = (
-        nearby.union(habitual)
-        .groupBy(*slot, "zone")
+        hours.repartition(n_tasks, *habit)
+        .join(habits.hint("merge"), habit, "left")
+        .select(*slot, F.inline_outer(F.when(F.isnull("zone"), votes)).alias("choice", "vote"))
+        .groupBy(*slot, "choice")
         .agg(F.round(F.sum("vote"), 12).alias("vote"))
         .groupBy(*slot)
-        .agg(F.expr("min_by(zone, (-vote, zone)) AS estimate"))
+        .agg(F.expr("min_by(choice, (-vote, choice)) AS estimate"))
     )
     fallback = F.lit(cells.agg(F.mode("zone_id", deterministic=True)).first()[0])
     filled = F.coalesce("zone", "estimate", fallback).alias("filled_zone")
-    return hours.join(estimates, slot, "left").select(*hourly.columns, "held_out", filled)
+    return estimates.select(*hourly.columns, "held_out", filled)
