@@ -80,6 +80,12 @@ class OwnFolder:
         file_system, location = _file_system(self.spark, f"{self.path}/{entry}")
         file_system.delete(location, True)
 
+    def hand_over(self, entry: str, path: str) -> bool:
+        """Move one entry to ``path``, to stay there. False if that is taken or the move fails."""
+        file_system, source = _file_system(self.spark, f"{self.path}/{entry}")
+        _, target = _file_system(self.spark, path)
+        return not file_system.exists(target) and file_system.rename(source, target)
+
     def remove_at_exit(self) -> None:
         """Remove the folder, which must exist by now, when the application ends."""
         file_system, location = _file_system(self.spark, self.path)

@@ -11,11 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellwake.functions import clock
+from cellwake.session import set_unless_configured
 from cellwake.sources import exports, readers, workspace, writers
 from cellwake.streaming import feed
 
@@ -53,31 +54,48 @@ def replay_signals(
     ``make_job`` builds the job in the session that it is given. The feed is closed at the end. A
     backfill that was stopped goes on after the last range that landed whole.
     """
-    spark, columns = signals.sparkSession, signals.columns
+    spark = signals.sparkSession
     markers = workspace.matching(spark, f"{landing}/*/_landed_through_*")
     landed = [int(marker.rpartition("_")[2]) for marker in markers]
     waiting = signals.withColumn("minute", clock.slot_no("received_ts", 60))
-    waiting = waiting.withColumn("hour", clock.slot_no("received_ts", clock.HOUR_S))
     if landed:
         waiting = waiting.where(F.col("minute") > max(landed))
-    sizes = dict(waiting.where("minute IS NOT NULL").groupBy("minute").count().collect())
+    waiting = waiting.where("minute IS NOT NULL")
+    sizes = dict(waiting.groupBy("minute").count().collect())
     n_rows = sum(sizes.values())
     n_ranges = max(n_waves, math.ceil(n_rows * BYTES_PER_ROW / readers.trigger_bytes(spark)))
     job = make_job(session_for(spark, n_rows // n_ranges))
-    with workspace.Scratch() as scratch:
-        if n_ranges > n_waves:
-            waiting = scratch.table(waiting.hint("rebalance", "hour"), partition_by="hour")
-        for number, (first, last) in enumerate(_even_ranges(sizes, n_ranges), len(landed)):
+    ranges = _even_ranges(sizes, n_ranges)
+    # One pass writes all ranges, where the stream does not look, and each then lands by a move.
+    staged = workspace.OwnFolder(spark, f"{landing}/_staged")
+    try:
+        if ranges:
+            set_unless_configured(spark, writers.OPEN_FILES)
+            dealt = waiting.select(*signals.columns, _range_no(ranges).alias("range_no"))
+            dealt.write.parquet(staged.path, partitionBy="range_no")
+        for range_no, (_, last) in enumerate(ranges):
+            number, entry = len(landed) + range_no, f"range_no={range_no}"
             if number:
                 feed.run_available(job)
-            in_range = F.col("minute").between(first, last)
-            rows = waiting.where(in_range & F.col("hour").between(first // 60, last // 60))
-            writers.write_table(rows.select(*columns), f"{landing}/{number}")
+            if not staged.hand_over(entry, f"{landing}/{number}"):
+                rows = spark.read.parquet(f"{staged.path}/{entry}")
+                writers.write_table(rows, f"{landing}/{number}")
             workspace.touch(spark, f"{landing}/{number}/_landed_through_{last}")
+    finally:
+        staged.remove()
     feed.close_feed(spark, landing)
     feed.run_available(job)
 
 
+def _range_no(ranges: list[tuple[int, int]], first_no: int = 0) -> Column:
+    """The number of the range that holds a row's ``minute``, by binary search."""
+    half = len(ranges) // 2
+    if not half:
+        return F.lit(first_no)
+    earlier, later = _range_no(ranges[:half], first_no), _range_no(ranges[half:], first_no + half)
+    return F.when(F.col("minute") < ranges[half][0], earlier).otherwise(later)
+
+
 def _even_ranges(sizes: dict[int, int], n_ranges: int) -> list[tuple[int, int]]:
     """The first and last minute of up to ``n_ranges`` ranges that hold about equally many rows."""
     ranges, n_before, n_rows = {}, 0, sum(sizes.values())
