@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock
-from cellwake.operators import cleaning
+from cellwake.operators import cleaning, shuffles
 from cellwake.sources import schemas, writers
 from cellwake.sources.store import DeliveryLedger, PartitionedStore, partitions_of
 
@@ -42,6 +42,15 @@ def record_store(spark: SparkSession, output: str) -> PartitionedStore:
     return PartitionedStore(spark, f"{output}/records", f"{schemas.SIGNALS}, day DATE")
 
 
+def _merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """One record per user and time. Stored records that nothing competes with are not shuffled."""
+    late = arrived.where(F.col("day").isin(partitions_of(stored)))
+    stored = shuffles.sift(stored, late, ["user_id", "ts"])
+    rivals = stored.where("may_match").drop("may_match").unionByName(arrived)
+    unopposed = stored.where("NOT may_match").drop("may_match")
+    return unopposed.unionByName(cleaning.unique_by_day(rivals, "user_id", "ts"))
+
+
 def merge_deliveries(signals: DataFrame, days: Iterable[date], output: str) -> None:
     """Merge the complete deliveries of ``days``, skipping those that are merged already.
 
@@ -60,5 +69,5 @@ def merge_deliveries(signals: DataFrame, days: Iterable[date], output: str) -> N
 
     valid = cleaning.drop_invalid(rows).withColumn("day", clock.day("ts"))
     touched = partitions_of(valid)
-    store.replace(touched, cleaning.deduplicate(store.read(touched).unionByName(valid)))
+    store.replace(touched, _merged(store.read(touched), valid), rebalance=False)
     ledger.record(new_days)
