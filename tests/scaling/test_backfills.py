@@ -20,3 +20,8 @@ def backfilled_in_three_ranges(spark, tmp_path, plans, query):
 def test_positions_are_backfilled_from_one_copy(spark, tmp_path, plans):
     found = backfilled_in_three_ranges(spark, tmp_path, plans, live.stream_last_position)
     assert_same(found.select("ts", "cell_id"), [(at(500), 3)])
+
+
+def test_alarms_are_backfilled_from_one_copy(spark, tmp_path, plans):
+    found = backfilled_in_three_ranges(spark, tmp_path, plans, live.stream_silent_machines)
+    assert_same(found, [(1, at(10), at(370), at(500))])
