@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock, geo, text
 from cellwake.models.forest import Classifier
-from cellwake.operators import calibration, timeline
+from cellwake.operators import calibration, shuffles
 from cellwake.sources.schemas import EVENT_TYPES
 from cellwake.sources.workspace import materialize
 
@@ -17,6 +17,9 @@ MODES = ("walk", "bike", "bus", "car", "rail")
 SLOT_S = 300
 CONTEXT_S = 2 * clock.HOUR_S
 
+_JOURNEY = ("entry_id", "start_ts", "end_ts")
+_SUMS = tuple(f"sum({name}) AS {name}" for name in ("lon", "lat", "n", "n_handovers"))
+
 MODE_CLASSIFIER = Classifier(
     features=(
         "duration_s",
@@ -36,47 +39,76 @@ MODE_CLASSIFIER = Classifier(
 )
 
 
-def _slots(points: DataFrame) -> DataFrame:
-    """Each user's mean position per five minutes, with the leg that leads to it."""
+def _tallies(points: DataFrame) -> DataFrame:
+    """Rows whose ``_SUMS`` add up to those of each user's five minutes, and are few per user."""
     is_handover = text.one_of("event_type", EVENT_TYPES) == "handover"
+    rows = points.select(
+        "user_id",
+        clock.slot_start("ts", SLOT_S).alias("ts"),
+        "lon",
+        "lat",
+        F.lit(1).alias("n"),
+        F.when(is_handover, 1).otherwise(0).alias("n_handovers"),
+        F.expr("is_split" if "is_split" in points.columns else "true").alias("may_flood"),
+    )
+    folded = rows.where("may_flood").groupBy("user_id", "ts").agg(*map(F.expr, _SUMS))
+    return rows.where("NOT may_flood").drop("may_flood").unionByName(folded)
+
+
+def _slots_around(journeys: DataFrame, points: DataFrame) -> DataFrame:
+    """Each journey with its user's mean positions per five minutes, and the legs that lead there.
+
+    Journeys and points share one shuffle by user, and then meet in tiles of time.
+    """
+    context = clock.shifted("start_ts", -CONTEXT_S), clock.shifted("end_ts", CONTEXT_S)
+    in_order = Window.partitionBy("user_id", "entry_id").orderBy("ts")
+    is_slot = F.isnull("entry_id")
+    tiles = F.when(is_slot, F.array(clock.slot_no("ts", CONTEXT_S)))
+    slot = F.struct("ts", "lon", "lat", "n", "n_handovers", "leg_m", "leg_kmh")
     return (
-        points.groupBy("user_id", clock.slot_start("ts", SLOT_S).alias("ts"))
-        .agg(
-            F.avg("lon").alias("lon"),
-            F.avg("lat").alias("lat"),
-            F.count("*").alias("n"),
-            F.count_if(is_handover).alias("n_handovers"),
-        )
-        .withColumn("prior", F.lag(F.struct("ts", "lon", "lat")).over(timeline.in_user()))
+        _tallies(points)
+        .unionByName(journeys.select("user_id", *_JOURNEY), allowMissingColumns=True)
+        .repartition(shuffles.n_tasks(points, 3), "user_id")
+        .groupBy("user_id", "ts", *_JOURNEY)
+        .agg(*map(F.expr, _SUMS))
+        .withColumns({name: F.col(name) / F.col("n") for name in ("lon", "lat")})
+        .withColumn("prior", F.lag(F.struct("ts", "lon", "lat")).over(in_order))
         .withColumn("leg_m", geo.distance_m("prior.lon", "prior.lat", "lon", "lat"))
         .withColumn("leg_kmh", F.col("leg_m") / clock.seconds_between("prior.ts", "ts") * 3.6)
+        .withColumn("tile", F.explode(tiles.otherwise(clock.slots_touched(*context, CONTEXT_S))))
+        .groupBy("user_id", "tile")
+        .agg(
+            F.collect_list(F.when(is_slot, slot)).alias("slots"),
+            F.collect_list(F.when(~is_slot, F.struct(*_JOURNEY))).alias("journeys"),
+        )
+        .select("user_id", "slots", F.inline("journeys"))
+        .select("user_id", *_JOURNEY, F.inline("slots"))
     )
 
 
 def _movement(journeys: DataFrame, points: DataFrame) -> DataFrame:
     """What the records from shortly before to shortly after each journey say about it."""
-    context = clock.shifted("start_ts", -CONTEXT_S), clock.shifted("end_ts", CONTEXT_S)
-    slots = _slots(points).withColumn("tile", clock.slot_no("ts", CONTEXT_S))
-    position = F.struct("ts", "lon", "lat")
-    before, after = F.col("ts") < F.col("start_ts"), F.col("ts") >= F.col("end_ts")
+    before = F.when(F.col("ts") < F.col("start_ts"), F.col("ts"))
+    after = F.when(F.col("ts") >= F.col("end_ts"), F.col("ts"))
+    first = (F.coalesce(F.max_by(x, before), F.min_by(x, "ts")).alias(x) for x in ("lon", "lat"))
+    last = (F.coalesce(F.min_by(x, after), F.max_by(x, "ts")).alias(x) for x in ("lon", "lat"))
 
     def on_the_way(name: str) -> Column:
         return F.when(F.col("ts").between(F.col("start_ts"), F.col("end_ts")), F.col(name))
 
     return (
-        journeys.withColumn("tile", F.explode(clock.slots_touched(*context, CONTEXT_S)))
-        .join(slots, ["user_id", "tile"])
-        .groupBy("entry_id")
+        _slots_around(journeys, points)
+        .groupBy("user_id", "entry_id")
         .agg(
-            F.coalesce(F.max(F.when(before, position)), F.min(position)).alias("a"),
-            F.coalesce(F.min(F.when(after, position)), F.max(position)).alias("b"),
+            F.struct(*first).alias("a"),
+            F.struct(*last).alias("b"),
             F.sum(on_the_way("leg_m")).alias("path_m"),
             F.max(on_the_way("leg_kmh")).alias("top_kmh"),
             F.sum(on_the_way("n")).alias("n_points"),
             F.sum(on_the_way("n_handovers")).alias("n_handovers"),
         )
         .withColumn("displacement_m", geo.distance_m("a.lon", "a.lat", "b.lon", "b.lat"))
-        .drop("a", "b")
+        .drop("user_id", "a", "b")
     )
 
 
@@ -84,6 +116,7 @@ def journey_features(journeys: DataFrame, points: DataFrame) -> DataFrame:
     """Add the classifier's features to journeys, which say in ``is_training`` if they may teach.
 
     The ``habit`` features are the shares of the modes among the user's other training journeys.
+    Both inputs are read several times and should be stored.
     """
     teaches = {mode: F.col("is_training") & (F.col("travel_mode") == mode) for mode in MODES}
     habits = journeys.groupBy("user_id").agg(
