@@ -147,15 +147,17 @@ def outcomes(signals: DataFrame, cells: DataFrame, limits: Thresholds = DEFAULTS
     drift_rule, ping_pong_rule = noise_rules(limits)
     valid = drop_invalid(signals)
     unique = unique_in_slices(valid, timeline.plan_cuts(signals))
-    unique = materialize(unique.join(usable_cells(cells), "cell_id", "left"))
-
     contested = unique.where("has_rivals").selectExpr("user_id", "ts", "record_id AS winner")
+    contested = materialize(contested)
     duplicates = (
-        valid.join(materialize(contested), ["user_id", "ts"])
+        shuffles.candidates(valid, contested, ["user_id", "ts"])
+        .join(contested, ["user_id", "ts"])
         .groupBy(*signals.columns, "winner")
         .agg(F.expr("count(*) - if(record_id = winner, 1, 0) AS n_rows"))
         .where("n_rows > 0")
     )
+    # The branches below read the same columns, so they share one shuffle of the records.
+    unique = unique.join(usable_cells(cells), "cell_id", "left")
     located = unique.where("zone_id IS NOT NULL")
     drifting = timeline.scan(located, [replace(drift_rule, drops=False)]).where("drift")
     steady = timeline.scan(located, [drift_rule, replace(ping_pong_rule, drops=False)])
