@@ -78,7 +78,7 @@ def travel_mode_model(
     """Learn modes of travel from the earlier diary entries and predict those of the later ones."""
     data = Tables(spark, tables)
     journeys = travel_mode.reported_journeys(data["travel_diaries"], holdout_from)
-    points = data.for_users_in(journeys).points()
+    points = data.for_users_in(journeys).stored_points("event_type")
     examples = materialize(travel_mode.journey_features(journeys, points))
     classifier = travel_mode.MODE_CLASSIFIER
     model = classifier.fit(examples.where("is_training"), output_folder(spark, output, "mode"))

@@ -18,3 +18,11 @@ def test_journeys_meet_their_points_without_a_join(spark, folder, plans):
     moved = materialize(travel_mode._movement(table(spark, "travel_diaries", [ENTRY]), points))
     assert_same(moved.selectExpr("entry_id", "n_points", "round(displacement_m)"), [(5, 3, 2144.0)])
     assert "Join" not in plans[-1] and "SortAggregate" not in plans[-1]
+
+
+def test_the_tasks_follow_the_number_of_the_volunteers_points(spark, tmp_path, plans, monkeypatch):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 1)
+    rows = {"signals": track("A@0 A@30 C@40 C@70"), "cells": CELLS, "travel_diaries": [ENTRY]}
+    learning.travel_mode_model(spark, write_tables(tmp_path / "in", **rows))
+    sizes = re.findall(r"hashpartitioning\(user_id, (\d+)\)", "".join(plans))
+    assert max(map(int, sizes)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
