@@ -35,12 +35,18 @@ def pseudonymise(points: DataFrame, secret: str, slot_s: int = clock.QUARTER_S)
     # The keys enter as data, not as literals, which keeps them out of query plans and event logs.
     inner, outer = text.hmac_keys(secret)
     keys = points.sparkSession.createDataFrame(pa.table({"inner": [inner], "outer": [outer]}))
-    message = F.concat_ws("/", "user_id", clock.day("slot_start"))
+    message = F.concat_ws("/", "user_id", "day")
     pseudonym = text.hmac_sha256(message, *(keys.select(name).scalar() for name in keys.columns))
+    # A user's day is gathered first: its pseudonym is computed once, and its copies compress away.
     return (
         points.groupBy("user_id", clock.slot_start("ts", slot_s).alias("slot_start"), "zone_id")
         .agg(F.count("*").alias("n_points"))
-        .select(pseudonym.alias("pseudonym"), "slot_start", "zone_id", "n_points")
+        .withColumn("day", clock.day("slot_start"))
+        .repartition("user_id", "day")
+        .groupBy("user_id", "day")
+        .agg(F.expr("sort_array(collect_list(struct(slot_start, zone_id, n_points))) AS slots"))
+        .select(pseudonym.alias("pseudonym"), "slots")
+        .select("pseudonym", F.inline("slots"))
     )
 
 
