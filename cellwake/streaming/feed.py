@@ -29,6 +29,8 @@ STATE_STORE = {
 }
 
 _HELD = "record_id BIGINT, user_id BIGINT, ts TIMESTAMP, cell_id BIGINT"
+# Identifiers and times hardly compress, and a batch is cached only while it is processed.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 END_OF_INPUT = "end_of_input"
 # The second time moves the watermark past the first, which thereby reaches the end of every job.
@@ -74,6 +76,11 @@ def timely_points(
     return points.withWatermark("ts", f"{delay_s} seconds")
 
 
+def at_or_after(ts: str, micros: int) -> Column:
+    """Whether ``ts`` has reached a microsecond, in the form by which Spark skips cached blocks."""
+    return F.col(ts) >= F.timestamp_micros(F.lit(micros))
+
+
 def in_event_order(
     points: DataFrame,
     output: str,
@@ -85,10 +92,10 @@ def in_event_order(
 
     ``process`` gets a run of whole slots that follows those of the call before, the microsecond at
     which that run ends, and the number of the batch, which it may see twice. Only the records of
-    open slots are stored between batches; all others go straight from their files to ``process``.
+    open slots are stored between batches. A batch's files are read once, however many passes
+    ``process`` makes.
     """
     held = CarryOver(points.sparkSession, f"{output}/held", _HELD)
-    micros = F.unix_micros("ts")
 
     def complete_until(rows: DataFrame) -> int | None:
         watermark = clock.shifted(F.max("ts"), -delay_s)
@@ -98,12 +105,14 @@ def in_event_order(
         waiting = held.before(batch_no)
         # The latest record is always held, so it tells which slots have been released.
         if (released := complete_until(waiting)) is not None:
-            batch = batch.where(micros >= released)
-        rows = batch.select(*waiting.columns).union(waiting)
-        if (until := complete_until(rows)) is not None:
-            if until != released:
-                process(rows.where((micros < until) & F.isnotnull("user_id")), until, batch_no)
-            held.save(batch_no, rows.where(micros >= until))
+            batch = batch.where(at_or_after("ts", released))
+        set_unless_configured(batch.sparkSession, _PLAIN_CACHE)
+        with workspace.cached(batch.select(*waiting.columns).union(waiting)) as rows:
+            if (until := complete_until(rows)) is not None:
+                is_open = at_or_after("ts", until)
+                if until != released:
+                    process(rows.where(~is_open & F.isnotnull("user_id")), until, batch_no)
+                held.save(batch_no, rows.where(is_open))
 
     writer = points.writeStream.option("checkpointLocation", f"{output}/checkpoint")
     return writer.foreachBatch(release)

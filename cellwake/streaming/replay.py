@@ -24,6 +24,8 @@ N_WAVES = 2
 ROWS_PER_PARTITION = 500_000
 # An estimate for a record in Parquet.
 BYTES_PER_ROW = 16
+# A range of a history in time order lands as one or two files, and a row group is read by one task.
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20}
 
 STORED_LINE_SEP = "\x1e\n"
 """Ends the lines of restored exports, so that a stray line break inside a line stays inside it."""
@@ -62,9 +64,8 @@ def replay_signals(
         waiting = waiting.where(F.col("minute") > max(landed))
     waiting = waiting.where("minute IS NOT NULL")
     sizes = dict(waiting.groupBy("minute").count().collect())
-    n_rows = sum(sizes.values())
-    n_ranges = max(n_waves, math.ceil(n_rows * BYTES_PER_ROW / readers.trigger_bytes(spark)))
-    job = make_job(session_for(spark, n_rows // n_ranges))
+    n_ranges = max(n_waves, _n_batches(spark, sizes))
+    job = make_job(session_for(spark, sum(sizes.values()) // n_ranges))
     ranges = _even_ranges(sizes, n_ranges)
     # One pass writes all ranges, where the stream does not look, and each then lands by a move.
     staged = workspace.OwnFolder(spark, f"{landing}/_staged")
@@ -72,14 +73,14 @@ def replay_signals(
         if ranges:
             set_unless_configured(spark, writers.OPEN_FILES)
             dealt = waiting.select(*signals.columns, _range_no(ranges).alias("range_no"))
-            dealt.write.parquet(staged.path, partitionBy="range_no")
+            dealt.write.options(**SMALL_ROW_GROUPS).parquet(staged.path, partitionBy="range_no")
         for range_no, (_, last) in enumerate(ranges):
             number, entry = len(landed) + range_no, f"range_no={range_no}"
             if number:
                 feed.run_available(job)
             if not staged.hand_over(entry, f"{landing}/{number}"):
                 rows = spark.read.parquet(f"{staged.path}/{entry}")
-                writers.write_table(rows, f"{landing}/{number}")
+                writers.write_table(rows, f"{landing}/{number}", **SMALL_ROW_GROUPS)
             workspace.touch(spark, f"{landing}/{number}/_landed_through_{last}")
     finally:
         staged.remove()
@@ -87,6 +88,18 @@ def replay_signals(
     feed.run_available(job)
 
 
+def _n_batches(spark: SparkSession, sizes: dict[int, int]) -> int:
+    """How many batches the rows per minute fill: at most one a day, unless their size is set.
+
+    Every batch goes over the open slots and the active users again. If batches became more numerous
+    as users join, that work would grow with the square of the users.
+    """
+    n_filled = math.ceil(sum(sizes.values()) * BYTES_PER_ROW / readers.trigger_bytes(spark))
+    if spark.conf.get(readers.TRIGGER_BYTES_SETTING, None) is not None:
+        return n_filled
+    return min(n_filled, len({minute * 60 // clock.DAY_S for minute in sizes}))
+
+
 def _range_no(ranges: list[tuple[int, int]], first_no: int = 0) -> Column:
     """The number of the range that holds a row's ``minute``, by binary search."""
     half = len(ranges) // 2

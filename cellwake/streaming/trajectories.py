@@ -24,7 +24,7 @@ _LAST_SEEN = "user_id BIGINT, ts TIMESTAMP, zone_id BIGINT"
 
 def _still_in_reach(complete_until: int, ts: str, max_gap_s: int) -> Column:
     """Whether a record of a later stretch could come within ``max_gap_s`` of ``ts``."""
-    return F.unix_micros(ts) >= complete_until - max_gap_s * clock.MICROS
+    return feed.at_or_after(ts, complete_until - max_gap_s * clock.MICROS)
 
 
 def _unique(records: DataFrame) -> DataFrame:

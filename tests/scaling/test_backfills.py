@@ -1,7 +1,10 @@
-"""A backfill writes its history once, however many ranges it lands."""
+"""A backfill writes its history once, in few ranges that many tasks can read."""
+
+import pyarrow.parquet as pq
 
 from cellwake.plans import live
 from cellwake.sources import readers
+from cellwake.streaming import feed, replay
 from tests.build import CELLS, at, track, write_tables
 from tests.compare import assert_same
 
@@ -25,3 +28,29 @@ def test_positions_are_backfilled_from_one_copy(spark, tmp_path, plans):
 def test_alarms_are_backfilled_from_one_copy(spark, tmp_path, plans):
     found = backfilled_in_three_ranges(spark, tmp_path, plans, live.stream_silent_machines)
     assert_same(found, [(1, at(10), at(370), at(500))])
+
+
+def land_three_days(spark, landing, monkeypatch, n_rows):
+    """The ranges of a history that one task reads in time order."""
+    monkeypatch.setattr(feed, "run_available", lambda job: None)
+    signals = spark.range(n_rows, numPartitions=1).selectExpr(
+        "xxhash64(id) AS record_id",
+        "xxhash64(id, 1) AS user_id",
+        f"timestamp_seconds(id * 3 * 86400 DIV {n_rows}) AS received_ts",
+    )
+    replay.replay_signals(signals, str(landing), lambda session: None, n_waves=1)
+    ranges = sorted(landing.glob("[0-9]*"))
+    assert spark.read.parquet(*map(str, ranges)).count() == n_rows
+    return ranges
+
+
+def test_a_busier_feed_is_backfilled_in_no_more_batches(spark, tmp_path, monkeypatch):
+    per_core = 1600 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(readers, "TRIGGER_BYTES_PER_CORE", per_core)
+    for n_rows in (300, 3000):
+        assert len(land_three_days(spark, tmp_path / str(n_rows), monkeypatch, n_rows)) == 3
+
+
+def test_a_range_that_one_task_wrote_can_be_read_by_several(spark, tmp_path, monkeypatch):
+    (only,) = land_three_days(spark, tmp_path, monkeypatch, 1_000_000)
+    assert sum(pq.read_metadata(file).num_row_groups for file in only.glob("*.parquet")) >= 3

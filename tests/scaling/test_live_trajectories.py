@@ -30,3 +30,13 @@ def test_crossings_hold_back_only_open_slots_and_never_reopen_one(spark, cells,
     live.land(track("A@31 C@32", 2))
     live.close(job)
     assert_same(trajectories.read_crossings(spark, live.output), [(at(30), 101, 102, 1)])
+
+
+def test_crossings_read_the_files_of_a_batch_once(spark, cells, tmp_path):
+    live = Feed(spark, tmp_path)
+    live.land(track("A@0 A@30 C@40 C@479 C@480 C@600"))
+    job = trajectories.crossings_job(spark, live.landing, cells, live.output)
+    running = job.trigger(availableNow=True).start()
+    running.awaitTermination()
+    assert sum(batch.numInputRows for batch in running.recentProgress) == 6
+    assert_same(trajectories.read_crossings(spark, live.output), [(at(30), 101, 102, 1)])
