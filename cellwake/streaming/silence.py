@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import zip_longest
+from itertools import islice, zip_longest
 
 import pandas as pd
 import pyarrow as pa
@@ -21,10 +21,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cellwake.functions import clock, text
+from cellwake.operators import shuffles
 from cellwake.sources import readers
 from cellwake.streaming import feed
 
 SILENCE_S = 6 * clock.HOUR_S
+# In a busy feed, a single Arrow batch seldom holds two records of one machine.
+BATCHES_PER_FOLD = 64
 
 # pandas cannot hold the times of the end markers, so they are moved here. A watermark of this
 # century or the next is a real one.
@@ -32,7 +35,8 @@ _MARKER_TS = datetime(2250, 1, 1, tzinfo=UTC)
 _CLOSED_FROM = int(datetime(2200, 1, 1, tzinfo=UTC).timestamp()) * clock.MICROS
 
 _DEVICE = ["is_machine", "user_id"]
-_SPANS = "is_machine BOOLEAN, user_id BIGINT, micros_min BIGINT, micros_max BIGINT"
+_ENDS = ["micros_min", "micros_max"]
+_SPANS = "user_id BIGINT, micros_min BIGINT, micros_max BIGINT"
 _STATE = "spans ARRAY<ARRAY<BIGINT>>, watermark BIGINT"
 _NEWS = "is_machine BOOLEAN, user_id BIGINT, last_seen BIGINT, resumed BIGINT, feed_reached BIGINT"
 _ALARMS = "user_id BIGINT, last_seen_ts TIMESTAMP, alarm_ts TIMESTAMP, resumed_ts TIMESTAMP"
@@ -93,23 +97,29 @@ def read_alarms(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _spans(records: DataFrame, subscribers: DataFrame, silence_s: int) -> DataFrame:
-    """The first and last time of each device in each slot that is too short to hold a silence."""
+    """The first and last time of each device in each slot that is too short to hold a silence.
+
+    Records are sifted and folded before they meet the machines. A register that is too large to be
+    broadcast would otherwise have the whole feed shuffled, and a flooding device put in one task.
+    """
     machines = subscribers.where(text.tidy("device_class") == "machine")
     machines = machines.selectExpr("user_id", "true AS listed")
-    heard = records.join(machines, "user_id", "left").select(
-        F.isnotnull("listed").alias("is_machine"),
-        F.expr("if(listed, user_id, 0) AS user_id"),
+    heard = shuffles.sift(records, machines, ["user_id"]).select(
+        F.expr("if(may_match, user_id, NULL) AS user_id"),
         clock.slot_no("ts", silence_s).alias("slot_no"),
         F.unix_micros(F.least("ts", F.lit(_MARKER_TS))).alias("micros"),
     )
-    return heard.mapInArrow(_fold, _SPANS)
+    spans = heard.mapInArrow(_fold, _SPANS).join(machines, "user_id", "left")
+    return spans.selectExpr(
+        "listed IS NOT NULL AS is_machine", "if(listed, user_id, 0) AS user_id", *_ENDS
+    )
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        slots = pa.table(batch).group_by([*_DEVICE, "slot_no"], use_threads=False)
+    while several := list(islice(batches, BATCHES_PER_FOLD)):
+        slots = pa.Table.from_batches(several).group_by(["user_id", "slot_no"], use_threads=False)
         spans = slots.aggregate([("micros", "min"), ("micros", "max")])
-        yield from spans.select([*_DEVICE, "micros_min", "micros_max"]).to_batches()
+        yield from spans.select(["user_id", *_ENDS]).to_batches()
 
 
 def _watch(
@@ -119,7 +129,7 @@ def _watch(
     spans, earlier = state.get if state.exists else ([], 0)
     reported, watermark = _alarms(spans, earlier, silence), 1000 * state.getCurrentWatermarkMs()
     for rows in () if state.hasTimedOut else arrived:
-        new = rows.loc[rows["micros_min"] < _CLOSED_FROM, ["micros_min", "micros_max"]]
+        new = rows.loc[rows["micros_min"] < _CLOSED_FROM, _ENDS]
         spans = _merged([*spans, *new.to_numpy().tolist()], silence)
     news = [
         (*device, last_seen, resumed, watermark if watermark < _CLOSED_FROM else last_seen)
