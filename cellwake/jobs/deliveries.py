merge_late_deliveries: size a merge from one count per day

Symptom: A merge into a filled store scanned its deliveries 12 times and the stored days 7 times, and built the same Bloom filter four times.
Evidence: Two counts and a sample, needed only to size tasks and spot floods, each ran the whole sift again. On 10.4 million records: 174.9 million rows read, 75 stages of which 41 scan, 305 MB shuffled, 246 s of task CPU.
Fix: The scans that list the touched days now also count their rows, and sift, n_tasks, plan_cuts and unique_by_day accept these counts. Floods are looked for in the arriving records alone, as stored ones are unique.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1554 -> 1185 s, shuffle 3.23 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 16.35 -> 10.17 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6376 -> 5065 s, shuffle 20.68 -> 19.66 GB, spill 0.00 -> 0.00 GB, read 98.20 -> 65.01 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1516 -> 1216 s, shuffle 3.13 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 16.09 -> 9.95 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -6,16 +6,16 @@ by the day of the event, ``quarantine``, partitioned by the day of delivery, and
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock
-from cellwake.operators import cleaning, shuffles
+from cellwake.operators import cleaning, shuffles, timeline
 from cellwake.sources import schemas, writers
-from cellwake.sources.store import DeliveryLedger, PartitionedStore, partitions_of
+from cellwake.sources.store import DeliveryLedger, PartitionedStore, partition_sizes, partitions_of
 
 
 def delivery_days(signals: DataFrame) -> list[date]:
@@ -42,13 +42,24 @@ def record_store(spark: SparkSession, output: str) -> PartitionedStore:
     return PartitionedStore(spark, f"{output}/records", f"{schemas.SIGNALS}, day DATE")
 
 
-def _merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """One record per user and time. Stored records that nothing competes with are not shuffled."""
-    late = arrived.where(F.col("day").isin(partitions_of(stored)))
-    stored = shuffles.sift(stored, late, ["user_id", "ts"])
+def _merged(stored: DataFrame, arrived: DataFrame, arrived_sizes: Mapping[date, int]) -> DataFrame:
+    """One record per user and time. Stored records that nothing competes with are not shuffled.
+
+    The filter and the tasks are sized from the rows per day, because every look at the rivals
+    themselves would build the filter and read both inputs again.
+    """
+    stored_sizes = partition_sizes(stored)
+    late = arrived.where(F.col("day").isin(list(stored_sizes)))
+    n_late = sum(arrived_sizes[day] for day in stored_sizes)
+    stored = shuffles.sift(stored, late, ["user_id", "ts"], n_late)
     rivals = stored.where("may_match").drop("may_match").unionByName(arrived)
     unopposed = stored.where("NOT may_match").drop("may_match")
-    return unopposed.unionByName(cleaning.unique_by_day(rivals, "user_id", "ts"))
+
+    n_arrived, n_stored = sum(arrived_sizes.values()), sum(stored_sizes.values())
+    # Stored records are unique, so only those that arrive can crowd an instant.
+    cuts = timeline.plan_cuts(arrived, n_arrived)
+    unique = cleaning.unique_by_day(rivals, "user_id", "ts", n_rows=n_arrived + n_stored, cuts=cuts)
+    return unopposed.unionByName(unique)
 
 
 def merge_deliveries(signals: DataFrame, days: Iterable[date], output: str) -> None:
@@ -68,6 +79,7 @@ def merge_deliveries(signals: DataFrame, days: Iterable[date], output: str) -> N
     writers.write_partitions(invalid, f"{output}/quarantine", "delivery_day")
 
     valid = cleaning.drop_invalid(rows).withColumn("day", clock.day("ts"))
-    touched = partitions_of(valid)
-    store.replace(touched, _merged(store.read(touched), valid), rebalance=False)
+    sizes = partition_sizes(valid)
+    touched = list(sizes)
+    store.replace(touched, _merged(store.read(touched), valid, sizes), rebalance=False)
     ledger.record(new_days)

@@ -37,14 +37,18 @@ def deduplicate(signals: DataFrame) -> DataFrame:
     return _lowest_per_instant(signals).drop("has_rivals")
 
 
-def unique_by_day(records: DataFrame, *keys: str) -> DataFrame:
+def unique_by_day(
+    records: DataFrame, *keys: str, n_rows: int | None = None, cuts: timeline.Cuts | None = None
+) -> DataFrame:
     """Keep the lowest ``record_id`` per ``day`` and ``keys``, in tasks that each hold few days.
 
-    So one shuffle serves both to deduplicate and to write by day. ``records`` is read several
-    times. Only a flood of rows at one instant gets another shuffle, before which it collapses.
+    So one shuffle serves both to deduplicate and to write by day. Only a flood of rows at one
+    instant gets another shuffle, before which it collapses. ``records`` is read several times, but
+    less often if the caller has an upper bound ``n_rows`` and the ``cuts`` that show such floods.
     """
-    n_tasks, keys = shuffles.n_tasks(records), ("day", *keys)
-    if timeline.has_crowded_instant(timeline.plan_cuts(records)):
+    cuts = timeline.plan_cuts(records, n_rows) if cuts is None else cuts
+    n_tasks, keys = shuffles.n_tasks(records, n_rows=n_rows), ("day", *keys)
+    if timeline.has_crowded_instant(cuts):
         lowest = F.min_by(F.struct(*records.columns), "record_id")
         records = records.groupBy(*keys).agg(lowest.alias("row")).select("row.*")
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY record_id)"

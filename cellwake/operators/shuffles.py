@@ -11,23 +11,29 @@ ROWS_PER_TASK = 1_000_000
 MAX_FILTER_WORDS = 1 << 21
 
 
-def n_tasks(stored: DataFrame, fan_out: int = 1) -> int:
+def n_tasks(stored: DataFrame, fan_out: int = 1, n_rows: int | None = None) -> int:
     """How many tasks should share a table whose rows each become ``fan_out`` rows in memory.
 
     Spark sizes tasks by compressed bytes and never makes more than the session's partitions, so
-    their memory would grow with the table. The table is counted, which should be cheap.
+    their memory would grow with the table. The table is counted, which should be cheap, unless the
+    caller knows that it has at most ``n_rows``.
     """
-    n_rows, n_cores = stored.count() * fan_out, stored.sparkSession.sparkContext.defaultParallelism
+    n_rows = (stored.count() if n_rows is None else n_rows) * fan_out
+    n_cores = stored.sparkSession.sparkContext.defaultParallelism
     return max(n_rows // ROWS_PER_TASK + 1, min(n_cores, 100 * n_rows // ROWS_PER_TASK))
 
 
-def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+def sift(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], n_keys: int | None = None
+) -> DataFrame:
     """Add ``may_match``, without a shuffle: true for all rows with a match in ``keys``, and a few.
 
-    The keys, which are read twice, are broadcast as a Bloom filter of at most ``MAX_FILTER_WORDS``
-    words. Beyond some ten keys a word it lets more rows pass, but it never loses a match.
+    The keys are counted, unless ``n_keys`` is given, and broadcast as a Bloom filter of at most
+    ``MAX_FILTER_WORDS`` words. Beyond some ten keys a word it lets more rows pass, but it never
+    loses a match.
     """
-    n_words = min(MAX_FILTER_WORDS, keys.count() // 4 + 1)
+    n_keys = keys.count() if n_keys is None else n_keys
+    n_words = min(MAX_FILTER_WORDS, n_keys // 4 + 1)
     typed = (f"CAST({name} AS {rows.schema[name].dataType.simpleString()})" for name in on)
     digest = f"xxhash64({', '.join(typed)})"
     word_no = F.expr(f"pmod(shiftright({digest}, 18), {n_words})")

@@ -42,15 +42,16 @@ def in_user(time: str = "ts") -> WindowSpec:
     return Window.partitionBy("user_id").orderBy(time)
 
 
-def plan_cuts(rows: DataFrame) -> Cuts:
+def plan_cuts(rows: DataFrame, n_rows: int | None = None) -> Cuts:
     """Choose cuts that keep every slice to a fraction of one shuffle partition.
 
     As in range partitioning, the cuts are quantiles of a sample. They follow bursts, and there are
-    about ``MAX_CUTS`` of them at most, however large the input is.
+    about ``MAX_CUTS`` of them at most, however large the input is. The rows are counted first,
+    unless ``n_rows`` is given.
     """
     conf = rows.sparkSession.conf
     n_slices = min(MAX_CUTS, SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     slice_rows = max(int(conf.get(SLICE_ROWS_SETTING, str(MIN_ROWS_PER_SLICE))), n_rows // n_slices)
     if n_rows <= slice_rows:
         return {}

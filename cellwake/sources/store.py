@@ -18,6 +18,11 @@ def partitions_of(rows: DataFrame, by: str = "day") -> list[Partition]:
     return [row[0] for row in rows.select(by).distinct().collect()]
 
 
+def partition_sizes(rows: DataFrame, by: str = "day") -> dict[Partition, int]:
+    """The values of :func:`partitions_of` with the number of rows of each, from the same scan."""
+    return dict(rows.groupBy(by).count().collect())
+
+
 class PartitionedStore:
     """A plain partitioned Parquet folder, with one writer at a time.
 

@@ -1,4 +1,4 @@
-"""Watching the plans of the tables that a job writes."""
+"""Watching the plans of the tables that a job writes, and of what it looks up on the way."""
 
 import re
 
@@ -22,6 +22,23 @@ def plans(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def lookups(spark, monkeypatch):
+    """The optimized plan of each DataFrame that is counted or collected during the test."""
+    seen, frame = [], type(spark.range(0))
+
+    def watching(action):
+        def watched(rows):
+            seen.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return action(rows)
+
+        return watched
+
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frame, name, watching(getattr(frame, name)))
+    return seen
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     """Tables in which two users make the same trip, one of them with every record sent twice."""

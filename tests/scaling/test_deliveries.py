@@ -3,7 +3,7 @@
 from datetime import date
 
 from cellwake.jobs import deliveries
-from tests.build import table, track
+from tests.build import at, table, track
 from tests.compare import assert_same
 
 
@@ -14,3 +14,24 @@ def test_a_late_record_does_not_shuffle_its_day_again(spark, plans, tmp_path):
         deliveries.merge_deliveries(signals, [date(2025, 3, day)], str(tmp_path))
     assert_same(deliveries.record_store(spark, str(tmp_path)).read().drop("day"), [winner, other])
     assert not any("hashpartitioning(day" in plan for plan in plans)
+
+
+def test_a_merge_is_sized_without_sifting_the_store(spark, lookups, tmp_path):
+    signals = table(spark, "signals", track("B@0+1440 A@0 A@5 A@1440 A@1441 A@1442 A@1443"))
+    deliveries.merge_deliveries(signals, [date(2025, 3, 3)], str(tmp_path))
+    lookups.clear()
+    deliveries.merge_deliveries(signals, [date(2025, 3, 4)], str(tmp_path))
+    # The days of the delivery, those of the store, and the sample that would show a flood.
+    assert len(lookups) == 3
+    assert not any("Join" in plan for plan in lookups)
+
+
+def test_floods_and_deliveries_without_valid_rows_are_merged(spark, plans, tmp_path):
+    winner, loser, other = track("B@0+4320 A@0 A@5")
+    invalid = [(1, None, at(0), 1, None, at(1440)), (2, 1, None, 1, None, at(1440))] * 2
+    signals = table(spark, "signals", [loser, other, *invalid, *[winner] * 40])
+    for day in (3, 4, 5, 6):
+        deliveries.merge_deliveries(signals, [date(2025, 3, day)], str(tmp_path))
+    assert_same(deliveries.record_store(spark, str(tmp_path)).read().drop("day"), [winner, other])
+    assert_same(spark.read.parquet(str(tmp_path / "quarantine")).drop("delivery_day"), invalid)
+    assert sum("partial_min_by" in plan for plan in plans) == 1
