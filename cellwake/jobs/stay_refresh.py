refresh_stays_daily: join pieces again only for unsettled users

Symptom: When one visit ran past the days that had been read, the pieces of all users were shuffled, joined and stored again.
Evidence: Three runs over 10.4 million records made eight full passes, which shuffled 629 MB. The whole job read 252.0 million rows in 306 stages, shuffled 1,723 MB and took 630 s of task CPU.
Fix: Users whose visits are complete keep the result of their pass. The next pass joins only the users whose visits ran out of the days read.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2698 -> 2338 s, shuffle 12.98 -> 11.22 GB, spill 0.00 -> 0.00 GB, read 24.47 -> 18.01 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13488 -> 9815 s, shuffle 121.47 -> 95.38 GB, spill 0.00 -> 0.00 GB, read 149.19 -> 115.60 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 2935 -> 2343 s, shuffle 11.48 -> 11.73 GB, spill 0.00 -> 0.00 GB, read 22.15 -> 16.49 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,18 +91,23 @@ def _rejoined_visits(
     """The current visits that depend on ``stale`` user-days, and the days that hold them.
 
     The user-days that are read grow, in doubling steps, only where such a visit runs out of them.
+    Visits depend on one user alone, so each further pass joins the pieces of just these users.
     """
     step = math.ceil(limits.max_gap_s / clock.DAY_S)
     scope = scratch.table(_widened(stale, step).distinct())
+    settled, days_read = [], set()
     while True:
         days = partitions_of(scope)
+        days_read.update(days)
         in_scope = pieces.read(days).join(scope, _USER_DAY, "left_semi")
         visits = scratch.table(_affected(segmentation.join_pieces(in_scope, limits), stale, limits))
-        beyond = _days_near(visits, limits).join(scope, _USER_DAY, "left_anti")
+        near = _days_near(visits, limits).select(*_USER_DAY)
+        beyond = scratch.table(near.join(scope, _USER_DAY, "left_anti"))
         if beyond.isEmpty():
-            return visits, days
-        scope = scratch.replace(scope, scope.union(_widened(beyond, step)).distinct())
-        scratch.release(visits)
+            return reduce(DataFrame.unionByName, settled, visits), sorted(days_read)
+        settled.append(visits.join(beyond, "user_id", "left_anti"))
+        unsettled = scope.join(beyond, "user_id", "left_semi")
+        scope = scratch.replace(scope, unsettled.union(_widened(beyond, step)).distinct())
         step = 2 * step + 1
 
 

@@ -1,9 +1,11 @@
-"""A refresh of the stays picks its records without shuffling them."""
+"""A refresh of the stays picks its records without shuffling them, and settles each user once."""
 
 from datetime import date
 
-from cellwake.jobs import stay_refresh
+from cellwake.jobs import deliveries, stay_refresh
+from cellwake.operators import segmentation
 from cellwake.plans.tables import Tables
+from tests.build import at, table, track
 from tests.compare import assert_same
 
 
@@ -13,3 +15,24 @@ def test_records_are_shuffled_only_to_be_cleaned(spark, folder, plans, tmp_path)
     assert_same(stay_refresh.stay_store(spark, output).read().drop("day"), data.stays())
     # The one exact join that is left picks pieces, which are far fewer than the records.
     assert [plan.count("LeftSemi") for plan in plans if "slice_no" in plan] == [1]
+
+
+def test_only_users_with_long_visits_are_joined_again(spark, cells, tmp_path, monkeypatch):
+    last_day = 3 * 1440
+    long_stay = track(" ".join(f"A@{minute}" for minute in range(600, last_day + 600, 50)), 1)
+    short_stays = track(f"B@600 B@630 C@{last_day + 600} C@{last_day + 630}", 2)
+    invalid = [(1, None, at(0), 1, None, at(last_day)), (2, 2, None, 1, None, at(last_day))]
+    signals = table(spark, "signals", long_stay + short_stays * 2 + invalid)
+    days = deliveries.delivery_days(signals)
+    stay_refresh.refresh_stays(signals, cells, days[:-1], str(tmp_path))
+    users_by_pass, join_pieces = [], segmentation.join_pieces
+
+    def watched(pieces, limits):
+        users_by_pass.append({row.user_id for row in pieces.collect()})
+        return join_pieces(pieces, limits)
+
+    monkeypatch.setattr(segmentation, "join_pieces", watched)
+    stay_refresh.refresh_stays(signals, cells, days, str(tmp_path))
+    assert users_by_pass == [{1, 2}, {1}]
+    stored = stay_refresh.stay_store(spark, str(tmp_path)).read().drop("day")
+    assert_same(stored, segmentation.stays_from_signals(signals, cells))
