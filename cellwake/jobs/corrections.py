@@ -9,7 +9,7 @@ from cellwake.functions import clock
 from cellwake.operators import cleaning, shuffles
 from cellwake.sources import exports, schemas, workspace, writers
 from cellwake.sources.schemas import RECORD_COLUMNS
-from cellwake.sources.store import PartitionedStore, partitions_of
+from cellwake.sources.store import PartitionedStore, partition_sizes, partitions_of
 
 _CHANGES = f"{schemas.RECORD}, action STRING, day DATE, former_day DATE"
 
@@ -48,6 +48,28 @@ def _changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def _merged(stored: DataFrame, changes: DataFrame, is_resumed: bool) -> DataFrame:
+    """The stored rows with ``changes`` in place of their former versions.
+
+    Only updated records have one, unless a merge that stopped has stored its inserts already.
+    Sifting reads the stored rows twice, so the ids themselves are broadcast if they are no more
+    than the words of the filter would be.
+    """
+    actions = ["updated", "inserted"] if is_resumed else ["updated"]
+    sizes = partition_sizes(changes, "action")
+    n_changes, n_outdated = sum(sizes.values()), sum(sizes.get(action, 0) for action in actions)
+    outdated = changes.where(F.col("action").isin(actions)).select("record_id")
+    moved = changes.select(*RECORD_COLUMNS, "day")
+    if n_outdated <= shuffles.filter_words(n_changes):
+        in_place = stored.join(F.broadcast(outdated), "record_id", "left_anti")
+    else:
+        sifted = shuffles.sift(stored, outdated, ["record_id"], n_outdated)
+        cleared = sifted.where("may_match").join(outdated, "record_id", "left_anti")
+        moved = cleared.drop("may_match").unionByName(moved)
+        in_place = sifted.where("NOT may_match").drop("may_match")
+    return in_place.unionByName(moved.hint("rebalance", "day"))
+
+
 def next_report(spark: SparkSession, reports: str) -> str:
     """The numbered folder under ``reports`` of the unfinished merge, or else of a new one."""
     applied = workspace.matching(spark, f"{reports}/*/_applied")
@@ -64,7 +86,8 @@ def merge_corrections(lines: DataFrame, store_path: str, report: str) -> DataFra
     spark = lines.sparkSession
     store = feed_store(spark, store_path)
     store.recover()
-    if not workspace.exists(spark, f"{report}/_planned"):
+    is_resumed = workspace.exists(spark, f"{report}/_planned")
+    if not is_resumed:
         parsed = workspace.materialize(exports.parse_lines(lines))
         rejected = parsed.where("status = 'rejected'").select(*lines.columns, "reason")
         writers.write_table(rejected, f"{report}/quarantine")
@@ -76,10 +99,6 @@ def merge_corrections(lines: DataFrame, store_path: str, report: str) -> DataFra
     if not workspace.exists(spark, f"{report}/_applied"):
         # A corrected time can move a record from one day to another.
         days = partitions_of(changes.selectExpr("explode(array(day, former_day)) AS day"))
-        stored = shuffles.sift(store.read(days), changes, ["record_id"])
-        cleared = stored.where("may_match").join(changes, "record_id", "left_anti")
-        moved = cleared.drop("may_match").unionByName(changes.select(*RECORD_COLUMNS, "day"))
-        in_place = stored.where("NOT may_match").drop("may_match")
-        store.replace(days, in_place.unionByName(moved.hint("rebalance", "day")), rebalance=False)
+        store.replace(days, _merged(store.read(days), changes, is_resumed), rebalance=False)
         workspace.touch(spark, f"{report}/_applied")
     return changes.select(*RECORD_COLUMNS, "action")

@@ -23,6 +23,11 @@ def n_tasks(stored: DataFrame, fan_out: int = 1, n_rows: int | None = None) -> i
     return max(n_rows // ROWS_PER_TASK + 1, min(n_cores, 100 * n_rows // ROWS_PER_TASK))
 
 
+def filter_words(n_keys: int) -> int:
+    """How many words :func:`sift` broadcasts for so many keys."""
+    return min(MAX_FILTER_WORDS, n_keys // 4 + 1)
+
+
 def sift(
     rows: DataFrame, keys: DataFrame, on: Sequence[str], n_keys: int | None = None
 ) -> DataFrame:
@@ -32,8 +37,7 @@ def sift(
     ``MAX_FILTER_WORDS`` words. Beyond some ten keys a word it lets more rows pass, but it never
     loses a match.
     """
-    n_keys = keys.count() if n_keys is None else n_keys
-    n_words = min(MAX_FILTER_WORDS, n_keys // 4 + 1)
+    n_words = filter_words(keys.count() if n_keys is None else n_keys)
     typed = (f"CAST({name} AS {rows.schema[name].dataType.simpleString()})" for name in on)
     digest = f"xxhash64({', '.join(typed)})"
     word_no = F.expr(f"pmod(shiftright({digest}, 18), {n_words})")

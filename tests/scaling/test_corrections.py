@@ -1,10 +1,46 @@
-"""The store of the feed is filled with one shuffle, and written without a further sort."""
+"""The store of the feed is filled with one shuffle and one sort, and corrected in one scan."""
+
+import pytest
 
 from cellwake.jobs import corrections
 from cellwake.plans.tables import Tables
+from cellwake.sources import workspace
+from tests.build import table, track
+from tests.compare import assert_same
 
 
 def test_a_store_is_filled_with_one_shuffle(spark, folder, plans, tmp_path):
     corrections.start_store(Tables(spark, folder)["signals"], str(tmp_path / "store"))
     assert corrections.feed_store(spark, str(tmp_path / "store")).read().count() == 10
     assert [(plan.count("Exchange"), plan.count("Sort [")) for plan in plans] == [(1, 1)]
+
+
+def test_records_are_counted_once_to_fill_a_store(spark, folder, lookups, tmp_path):
+    corrections.start_store(Tables(spark, folder)["signals"], str(tmp_path / "store"))
+    assert ["Sample" in plan for plan in lookups] == [False, True]
+
+
+def test_few_updates_are_applied_in_one_scan_of_the_store(spark, plans, tmp_path):
+    store, blank = str(tmp_path / "store"), (5, None, None, None, None, None)
+    corrections.start_store(table(spark, "signals", [*track("A@0 A@5"), blank] * 2), store)
+    # The export lines are made up for the test.
+    texts = ["1001,1,2025-03-03T00:00:00Z,9,data", "7,,,3,", "7,,,4,", None]
+    lines = table(spark, "signal_lines", [(i, "f", "csv", text) for i, text in enumerate(texts)])
+    corrections.merge_corrections(lines, store, str(tmp_path / "report"))
+    stored = corrections.feed_store(spark, store).read().select("record_id", "cell_id")
+    assert_same(stored, [(5, None), (7, 4), (1001, 9), (1002, 1)])
+    # One scan of the store, one of the outdated ids and one of the new rows.
+    assert [plan.count("FileScan") for plan in plans if "LeftAnti" in plan] == [3]
+
+
+def test_a_merge_that_stopped_after_publishing_doubles_no_insert(spark, tmp_path, stop_at):
+    store, report = str(tmp_path / "store"), str(tmp_path / "report")
+    corrections.start_store(table(spark, "signals", track("A@0")), store)
+    # The export lines are made up for the test.
+    lines = table(spark, "signal_lines", [(1, "f", "csv", "7,,,,"), (2, "f", "csv", "8,,,,")])
+    stop_at(workspace, "touch", lambda spark, path: path.endswith("_applied"))
+    with pytest.raises(InterruptedError):
+        corrections.merge_corrections(lines, store, report)
+    corrections.merge_corrections(lines, store, report)
+    stored = corrections.feed_store(spark, store).read()
+    assert_same(stored.select("record_id"), [(7,), (8,), (1001,)])
