@@ -7,9 +7,10 @@ by the day of the event, ``quarantine``, partitioned by the day of delivery, and
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellwake.functions import clock
@@ -18,6 +19,14 @@ from cellwake.sources import schemas, writers
 from cellwake.sources.store import DeliveryLedger, PartitionedStore, partition_sizes, partitions_of
 
 
+@dataclass(frozen=True)
+class Rewritten:
+    """The days of the store that a merge wrote, and how many records they now hold together."""
+
+    days: Sequence[date] = ()
+    n_records: int = 0
+
+
 def delivery_days(signals: DataFrame) -> list[date]:
     """The dates on which something was received, oldest first."""
     return sorted(partitions_of(signals.select(clock.day("received_ts").alias("day"))))
@@ -58,11 +67,17 @@ def _merged(stored: DataFrame, arrived: DataFrame, arrived_sizes: Mapping[date,
     n_arrived, n_stored = sum(arrived_sizes.values()), sum(stored_sizes.values())
     # Stored records are unique, so only those that arrive can crowd an instant.
     cuts = timeline.plan_cuts(arrived, n_arrived)
-    unique = cleaning.unique_by_day(rivals, "user_id", "ts", n_rows=n_arrived + n_stored, cuts=cuts)
+    # A record that arrives has one stored rival at most, but the filter lets a few others pass.
+    sizes, rate = dict(arrived_sizes), shuffles.false_match_rate(n_late)
+    for day, n_rows in stored_sizes.items():
+        sizes[day] += min(n_rows, arrived_sizes[day] + int(rate * n_rows))
+    unique = cleaning.unique_by_day(
+        rivals, "user_id", "ts", n_rows=n_arrived + n_stored, cuts=cuts, sizes=sizes
+    )
     return unopposed.unionByName(unique)
 
 
-def merge_deliveries(signals: DataFrame, days: Iterable[date], output: str) -> None:
+def merge_deliveries(signals: DataFrame, days: Iterable[date], output: str) -> Rewritten:
     """Merge the complete deliveries of ``days``, skipping those that are merged already.
 
     The lowest ``record_id`` wins whatever the order of merging, so a run that stopped before
@@ -73,13 +88,15 @@ def merge_deliveries(signals: DataFrame, days: Iterable[date], output: str) -> N
     store.recover()
     new_days = sorted(set(days) - ledger.applied())
     if not new_days:
-        return
+        return Rewritten()
     rows = delivered_on(signals, new_days)
     invalid = rows.where(~cleaning.is_valid()).withColumn("delivery_day", clock.day("received_ts"))
     writers.write_partitions(invalid, f"{output}/quarantine", "delivery_day")
 
     valid = cleaning.drop_invalid(rows).withColumn("day", clock.day("ts"))
     sizes = partition_sizes(valid)
-    touched = list(sizes)
-    store.replace(touched, _merged(store.read(touched), valid, sizes), rebalance=False)
+    touched, written = list(sizes), Observation()
+    merged = _merged(store.read(touched), valid, sizes).observe(written, F.count("*").alias("n"))
+    store.replace(touched, merged, rebalance=False)
     ledger.record(new_days)
+    return Rewritten(touched, written.get["n"]) if touched else Rewritten()

@@ -50,17 +50,26 @@ def _each_day(start: Column, end: Column) -> Column:
 
 
 def _fresh_pieces(
-    records: PartitionedStore, stale: DataFrame, cells: DataFrame, reach_s: int, limits: Thresholds
+    records: PartitionedStore,
+    rewritten: deliveries.Rewritten,
+    stale: DataFrame,
+    cells: DataFrame,
+    reach_s: int,
+    limits: Thresholds,
 ) -> DataFrame:
     """The pieces of the ``stale`` user-days, from their records and those within reach."""
     midnight = clock.midnight("day")
     reach = clock.shifted(midnight, -reach_s), clock.shifted(midnight, clock.DAY_S + reach_s)
-    stored = records.read(partitions_of(stale.select(_each_day(*reach).alias("day"))))
+    days = partitions_of(stale.select(_each_day(*reach).alias("day")))
+    stored = records.read(days)
+    # The merge has counted the days that it wrote, which are all among these.
+    uncounted = records.read([day for day in days if day not in rewritten.days])
+    cuts = timeline.plan_cuts(stored, rewritten.n_records + uncounted.count())
     # Records beyond the reach alter nothing, so a few too many are cheaper than an exact join.
     of_day_s = clock.seconds_between(midnight, "ts")
     reaches_out = F.least(of_day_s, clock.DAY_S - of_day_s) <= reach_s
     context = shuffles.sift(stored, stale, _USER_DAY).where(F.col("may_match") | reaches_out)
-    points = timeline.apply_cuts(cleaning.locate(context, cells), timeline.plan_cuts(stored))
+    points = timeline.apply_cuts(cleaning.locate(context, cells), cuts)
     # Midnight becomes one more cut: both terms rise with time, so their sum numbers the slices.
     by_day = points.withColumn("slice_no", F.col("slice_no") + F.unix_date("day"))
     pieces = segmentation.open_ended_pieces(by_day, limits, cleaning.noise_rules(limits))
@@ -138,14 +147,15 @@ def refresh_stays(
     new_days = sorted(set(days) - ledger.applied())
     if not new_days:
         return
-    deliveries.merge_deliveries(signals, new_days, output)
+    rewritten = deliveries.merge_deliveries(signals, new_days, output)
 
     reach_s = _reach_s(cells, limits)
     in_reach = _each_day(clock.shifted("ts", -reach_s), clock.shifted("ts", reach_s))
     arrived = cleaning.drop_invalid(deliveries.delivered_on(signals, new_days))
     stale = materialize(arrived.select("user_id", in_reach.alias("day")).distinct())
     stale_days = partitions_of(stale)
-    fresh = _fresh_pieces(deliveries.record_store(spark, output), stale, cells, reach_s, limits)
+    records = deliveries.record_store(spark, output)
+    fresh = _fresh_pieces(records, rewritten, stale, cells, reach_s, limits)
     still_valid = pieces.read(stale_days).join(stale, _USER_DAY, "left_anti")
     pieces.replace(stale_days, fresh.unionByName(still_valid))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
@@ -23,11 +25,40 @@ def n_tasks(stored: DataFrame, fan_out: int = 1, n_rows: int | None = None) -> i
     return max(n_rows // ROWS_PER_TASK + 1, min(n_cores, 100 * n_rows // ROWS_PER_TASK))
 
 
+def _of_day(values: Mapping[date | None, int]) -> Column:
+    """The value for each row's ``day``. Days that are not listed share that of the null day."""
+    days = [day for day in values if day is not None]
+    by_day = F.map_from_arrays(
+        F.lit(days).cast("array<date>"), F.lit([values[day] for day in days]).cast("array<long>")
+    )
+    return F.coalesce(by_day[F.col("day")], F.lit(values.get(None, 0)))
+
+
+def deal_by_day(
+    rows: DataFrame, keys: Sequence[str], sizes: Mapping[date | None, int], n_parts: int
+) -> DataFrame:
+    """Shuffle into even parts that each hold few days, and add the number of the ``part``.
+
+    The days are laid end to end by their ``sizes``, and the hash of ``keys`` places a row within
+    its day. Range partitioning would compute ``rows`` a second time to learn as much. The sizes
+    only balance the work: rows with the same day and keys always meet.
+    """
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    within_day = F.pmod(F.xxhash64(*keys), F.greatest(_of_day(sizes), F.lit(1)))
+    part = (_of_day(starts) + within_day) * n_parts / max(sum(sizes.values()), 1)
+    return rows.withColumn("part", part.cast("int")).repartitionById(n_parts, "part")
+
+
 def filter_words(n_keys: int) -> int:
     """How many words :func:`sift` broadcasts for so many keys."""
     return min(MAX_FILTER_WORDS, n_keys // 4 + 1)
 
 
+def false_match_rate(n_keys: int) -> float:
+    """About what share of the rows without a match :func:`sift` lets pass, at most."""
+    return min(1.0, 3 * n_keys / (64 * filter_words(n_keys))) ** 3
+
+
 def sift(
     rows: DataFrame, keys: DataFrame, on: Sequence[str], n_keys: int | None = None
 ) -> DataFrame:

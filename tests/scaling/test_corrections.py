@@ -1,6 +1,7 @@
 """The store of the feed is filled with one shuffle and one sort, and corrected in one scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellwake.jobs import corrections
 from cellwake.plans.tables import Tables
@@ -44,3 +45,20 @@ def test_a_merge_that_stopped_after_publishing_doubles_no_insert(spark, tmp_path
     corrections.merge_corrections(lines, store, report)
     stored = corrections.feed_store(spark, store).read()
     assert_same(stored.select("record_id"), [(7,), (8,), (1001,)])
+
+
+def test_a_store_is_filled_without_a_pass_for_range_bounds(spark, plans, tmp_path):
+    rows = [*track("A@0 A@5 A@1440"), (5, None, None, None, None, None)]
+    # The record from a broken clock is made up for the test.
+    far_future = F.timestamp_seconds(F.lit(300_000_000_000))
+    far = table(spark, "signals", track("A@0", 2)).withColumn("ts", far_future)
+    signals = table(spark, "signals", rows * 2).unionByName(far)
+    corrections.start_store(signals, str(tmp_path / "store"))
+    stored = corrections.feed_store(spark, str(tmp_path / "store")).read()
+    assert_same(stored.select("record_id"), signals.select("record_id").distinct())
+    assert not any("rangepartitioning" in plan for plan in plans)
+
+
+def test_an_empty_feed_gives_an_empty_store(spark, tmp_path):
+    corrections.start_store(table(spark, "signals", []), str(tmp_path / "store"))
+    assert corrections.feed_store(spark, str(tmp_path / "store")).read().isEmpty()

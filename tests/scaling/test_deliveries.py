@@ -3,6 +3,7 @@
 from datetime import date
 
 from cellwake.jobs import deliveries
+from cellwake.operators import shuffles
 from tests.build import at, table, track
 from tests.compare import assert_same
 
@@ -35,3 +36,24 @@ def test_floods_and_deliveries_without_valid_rows_are_merged(spark, plans, tmp_p
     assert_same(deliveries.record_store(spark, str(tmp_path)).read().drop("day"), [winner, other])
     assert_same(spark.read.parquet(str(tmp_path / "quarantine")).drop("delivery_day"), invalid)
     assert sum("partial_min_by" in plan for plan in plans) == 1
+
+
+def test_a_merge_does_not_sample_its_rivals_to_partition_them(spark, plans, tmp_path):
+    winner, loser, *others = track("B@0+1440 A@0 A@5 A@1440")
+    signals = table(spark, "signals", [winner, loser, *others] * 2)
+    for day in (3, 4):
+        deliveries.merge_deliveries(signals, [date(2025, 3, day)], str(tmp_path))
+    stored = deliveries.record_store(spark, str(tmp_path)).read().drop("day")
+    assert_same(stored, [winner, *others])
+    assert not any("rangepartitioning" in plan for plan in plans)
+
+
+def test_days_are_dealt_evenly_into_parts_that_hold_few_of_them(spark):
+    sizes = {date(2025, 3, 3): 3000, None: 500, date(2025, 3, 4): 500}
+    day = "CASE WHEN id < 3000 THEN DATE'2025-03-03' WHEN id < 3500 THEN DATE'2025-03-04' END"
+    rows = spark.range(4000).selectExpr("id", f"{day} AS day")
+    parts = shuffles.deal_by_day(rows, ["id"], sizes, 4).rdd.glom().collect()
+    assert sum(map(len, parts)) == 4000
+    assert all(850 < len(part) < 1150 for part in parts)
+    assert [len({row.day for row in part}) for part in parts] == [1, 1, 1, 2]
+    assert shuffles.deal_by_day(rows, ["id"], {}, 4).count() == 4000

@@ -3,7 +3,7 @@
 from datetime import date
 
 from cellwake.jobs import deliveries, stay_refresh
-from cellwake.operators import segmentation
+from cellwake.operators import segmentation, timeline
 from cellwake.plans.tables import Tables
 from tests.build import at, table, track
 from tests.compare import assert_same
@@ -36,3 +36,22 @@ def test_only_users_with_long_visits_are_joined_again(spark, cells, tmp_path, mo
     assert users_by_pass == [{1, 2}, {1}]
     stored = stay_refresh.stay_store(spark, str(tmp_path)).read().drop("day")
     assert_same(stored, segmentation.stays_from_signals(signals, cells))
+
+
+def test_records_that_a_merge_wrote_are_not_counted_again(spark, cells, tmp_path, monkeypatch):
+    invalid = [(1, None, at(0), 1, None, at(1440)), (2, 1, None, 1, None, at(2880))]
+    signals = table(spark, "signals", track("A@1400 A@1430 A@1441 A@1470 A@1500") * 2 + invalid)
+    sized, plan_cuts = [], timeline.plan_cuts
+
+    def watched(rows, n_rows=None):
+        sized.append((n_rows, rows.count()))
+        return plan_cuts(rows, n_rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(timeline, "plan_cuts", watched)
+        for day in deliveries.delivery_days(signals):
+            stay_refresh.refresh_stays(signals, cells, [day], str(tmp_path))
+    assert (5, 5) in sized
+    assert all(given == actual for given, actual in sized)
+    stored = stay_refresh.stay_store(spark, str(tmp_path)).read().drop("day")
+    assert_same(stored, segmentation.stays_from_signals(signals, cells))
